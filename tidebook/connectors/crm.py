@@ -14,8 +14,7 @@ from tidebook.functions.text import convert_text, folder_name
 from tidebook.operators.cursors import Cursor
 from tidebook.operators.fields import MAX_COLUMNS, FieldColumns, assign_column_names
 from tidebook.operators.graph import follow_chains
-from tidebook.sources.pages import ARRIVAL_ORDER, latest_arrival, page_items, pages_of, with_ids
-from tidebook.sources.scratch import materialize
+from tidebook.sources.pages import ARRIVAL_ORDER, latest_arrival, page_items, pages_of, typed_items, with_ids
 
 OBJECT_RESOURCES = ("companies", "contacts", "deals", "owners")
 
@@ -46,14 +45,16 @@ def objects(items: DataFrame) -> DataFrame:
     return item_rows(items, fields=fields, field_count=F.size(filled), is_deleted=F.col("archived"))
 
 
-def associations(companies: DataFrame) -> DataFrame:
+def _latest_objects(pages: DataFrame, resource: str, fields: str) -> DataFrame:
+    return latest_arrival(typed_items(pages, "crm", resource, f"id: string, {fields}").where("id IS NOT NULL"))
+
+
+def company_associations(pages: DataFrame) -> DataFrame:
     """The distinct links that each company's latest item names."""
-    latest = latest_arrival(item_rows(companies, links=payload.extract(F.col("item"), ("associations",), "variant")))
-    kinds = latest.select("id", F.explode(payload.members(F.col("links"))).alias("kind", "listed"))
-    ids = payload.extract(F.col("listed"), ("results",), "array<struct<id:string>>")["id"]
-    return kinds.select(
-        F.col("id").alias("company_id"), "kind", F.explode(F.array_distinct(F.array_compact(ids))).alias("associated_id")
-    )
+    links = "associations: map<string, struct<results: array<struct<id: string>>>>"
+    kinds = _latest_objects(pages, "companies", links).selectExpr("id", "explode(associations) AS (kind, listed)")
+    entries = kinds.selectExpr("id AS company_id", "kind", "explode(array_distinct(listed.results.id)) AS associated_id")
+    return entries.where("associated_id IS NOT NULL")
 
 
 def property_changes(deal_changes: DataFrame) -> DataFrame:
@@ -103,10 +104,10 @@ def web_events(items: DataFrame) -> DataFrame:
     )
 
 
-def property_catalog(catalog_items: DataFrame) -> dict[str, str]:
-    """The type of each property, from catalog items whose `id` is the property's name."""
-    typed = item_rows(catalog_items, type=payload.text(F.col("item"), "type"))
-    entries = latest_arrival(typed).select("id", "type").take(MAX_COLUMNS + 1)
+def property_catalog(pages: DataFrame, resource: str = "deal_properties") -> dict[str, str]:
+    """The latest type of each property in a landed catalog."""
+    items = typed_items(pages, "crm", resource, "name: string, type: string").where("name IS NOT NULL")
+    entries = latest_arrival(items, ["name"]).select("name", "type").take(MAX_COLUMNS + 1)
     if len(entries) > MAX_COLUMNS:
         raise ValueError(f"the property catalog has more than {MAX_COLUMNS} entries")
     return dict(sorted(map(tuple, entries)))
@@ -124,26 +125,21 @@ def typed_properties(
         raise ValueError(f"the property catalog has no {', '.join(unknown)}")
     if include_custom:
         names += [name for name in catalog if not name.startswith(BUILT_IN_PREFIX) and name not in names]
-    columns = assign_column_names({name: name for name in names}, {}, ("id", *ARRIVAL_ORDER))
-    values = (
-        payload.typed(F.col("item"), "properties", name, data_type=PROPERTY_TYPES.get(catalog[name], "string")).alias(
-            columns[name]
-        )
-        for name in names
-    )
-    return latest_arrival(items.select("id", *values, *ARRIVAL_ORDER)).drop(*ARRIVAL_ORDER)
+    columns = assign_column_names({name: name for name in names}, {}, ["id"])
+    types = {name: PROPERTY_TYPES.get(catalog[name], "string") for name in names}
+    values = (payload.typed(F.col("item"), "properties", n, data_type=types[n]).alias(columns[n]) for n in names)
+    return latest_arrival(items).select("id", *values)
 
 
-def merged_companies(companies: DataFrame) -> DataFrame:
+def merged_companies(pages: DataFrame) -> DataFrame:
     """Each absorbed `old_id`, who absorbed it, and the `surviving_id` at the end of the chain of merges.
 
     A chain that runs into a cycle has no survivor. This runs Spark jobs when called.
     """
-    merged_ids = payload.text(F.col("item"), "properties", MERGED_IDS_PROPERTY)
-    latest = latest_arrival(item_rows(companies, merged_ids=merged_ids))
-    claims = latest.select("id", F.explode(F.split("merged_ids", ";")).alias("node")).where("node NOT IN ('', id)")
-    links = materialize(claims.groupBy("node").agg(F.min("id").alias("target")))
-    return links.join(follow_chains(links), "node").toDF("old_id", "absorbed_by", "surviving_id", "hops")
+    latest = _latest_objects(pages, "companies", f"properties: struct<{MERGED_IDS_PROPERTY}: string>")
+    claims = latest.selectExpr("id", f"explode(split(properties.{MERGED_IDS_PROPERTY}, ';')) AS node")
+    links = claims.where("node NOT IN ('', id)").groupBy("node").agg(F.min("id").alias("target"))
+    return follow_chains(links).toDF("old_id", "absorbed_by", "surviving_id", "hops")
 
 
 OBJECTS = Load(Mode.MERGE, objects, fields=FieldColumns(as_text=True, omit=("id",)))

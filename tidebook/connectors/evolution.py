@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tidebook.connectors.sync import item_rows
 from tidebook.functions import payload
 from tidebook.functions.logic import column_named
-from tidebook.operators.fields import FieldColumns, field_paths
+from tidebook.operators.fields import FieldColumns, FieldTypes, field_paths, spread_fields
 from tidebook.operators.merge import SCHEMA_MODES, upsert
 from tidebook.operators.rows import literal_rows
 from tidebook.session import map_concurrently
@@ -34,22 +34,23 @@ def load_evolving(items: DataFrame, store: Store, modes: Sequence[str] = SCHEMA_
         items = items.where(F.col("run_at") > min(loaded))
     rows = item_rows(items, fields=payload.extract(F.col("item"), ("properties",), "variant"))
 
-    with cached(latest_arrival(rows, ["id", "run_at"])) as extracts:
-        runs = run_times(extracts)
+    with cached(latest_arrival(rows, ["id", "run_at"])) as latest:
+        extracts = {at: latest.where(F.col("run_at") == at).select("id", "fields") for at in run_times(latest)}
+        properties = map_concurrently(store.spark, FieldColumns(as_text=True).discover, extracts.values())
 
         def load(mode: str) -> None:
-            for run_at in runs:
-                _merge_run(tables[mode], extracts.where(F.col("run_at") == run_at), run_at, mode)
+            for (run_at, extract), named in zip(extracts.items(), properties, strict=True):
+                _merge_run(tables[mode], extract, named, run_at, mode)
 
         map_concurrently(store.spark, load, modes)
     return tables
 
 
-def _merge_run(table: Table, extract: DataFrame, run_at: datetime, mode: str) -> None:
+def _merge_run(table: Table, extract: DataFrame, properties: FieldTypes, run_at: datetime, mode: str) -> None:
     loaded = table.time_in_state("run_at")
     if loaded and loaded >= run_at:
         return
-    batch, columns = FieldColumns(as_text=True).spread(extract.select("id", "fields"), table.state.get("columns", {}))
+    batch, columns = spread_fields(extract, properties, table.state.get("columns", {}))
     state = {"run_at": run_at.isoformat(), "columns": columns}
     table.merge(batch, ["id"], state, combine=lambda stored, new, keys: upsert(stored, new, keys, mode))
 

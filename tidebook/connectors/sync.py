@@ -15,7 +15,7 @@ from tidebook.connectors.bookkeeping import Run, RunLog, after_marks, quarantine
 from tidebook.functions import payload
 from tidebook.functions.logic import column_named, first_match
 from tidebook.operators.cursors import Cursor
-from tidebook.operators.fields import FieldColumns
+from tidebook.operators.fields import FieldColumns, spread_fields
 from tidebook.operators.merge import stack
 from tidebook.operators.rows import literal_rows, union_all, with_columns_of
 from tidebook.session import run_concurrently
@@ -187,23 +187,27 @@ def _load_table(items: DataFrame, runs: Sequence[Run], load: Load, store: Store)
         return
 
     rows = load.shape(items.where(F.col("run_at") >= (good[-1] if load.mode is Mode.REPLACE else good[0])))
-    if load.mode is Mode.MERGE:
-        rows = rows.withColumn("first_run_at", F.col("run_at"))
     if load.cursor:
         rows, mark = load.cursor.take(rows, table.time_in_state("cursor"))
         state["cursor"] = mark.isoformat()
+    batch = _one_per_key(rows, load)
     if "fields" in rows.columns:
-        rows, state["columns"] = load.fields.spread(rows, table.state.get("columns", {}))
+        batch, state["columns"] = spread_fields(batch, load.fields.discover(rows), table.state.get("columns", {}))
 
     if load.mode is Mode.REPLACE:
-        table.replace(latest_arrival(rows, load.keys), state)
+        table.replace(batch, state)
     elif load.mode is Mode.APPEND:
-        table.append_new(earliest_arrival(rows, load.keys), load.keys, state)
+        table.append_new(batch, load.keys, state)
     else:
-        batch = _newest(rows, load.keys)
         table.merge(batch, load.keys, state, combine=lambda stored, new, keys: _newest(stack(stored, new), keys))
 
 
+def _one_per_key(rows: DataFrame, load: Load) -> DataFrame:
+    if load.mode is Mode.MERGE:
+        return _newest(rows.withColumn("first_run_at", F.col("run_at")), load.keys)
+    return earliest_arrival(rows, load.keys) if load.mode is Mode.APPEND else latest_arrival(rows, load.keys)
+
+
 def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The last row to arrive for each key, with the key's earliest `first_run_at`."""
     values = F.struct(*(column_named(name) for name in rows.columns if name not in (*keys, "first_run_at")))

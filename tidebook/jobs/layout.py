@@ -14,7 +14,9 @@ class Lake:
         root = Store(spark, path)
         self.spark = spark
         self.lookup_dir = f"{root.path}/lookups"
+        self.query_dir = f"{root.path}/queries"
         self.raw = root.area("raw")
+        self.backfills = root.area("backfills")
         self.connectors = root.area("connectors")
         self.history = root.area("history")
         self.marts = root.area("marts")

@@ -5,17 +5,17 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidebook.functions import payload
 from tidebook.functions.dates import days_between
 from tidebook.functions.logic import holds
+from tidebook.functions.text import convert_text
 from tidebook.models.sales import DEAL_STAGES, LOST, WON
 from tidebook.models.staging import TRUE_TEXTS
 from tidebook.operators.versions import transitions, with_version_at
 from tidebook.rules import Rules
-from tidebook.sources.pages import ARRIVAL_ORDER, latest_arrival, page_entries, pages_of
+from tidebook.sources.pages import ARRIVAL_ORDER, latest_arrival, typed_items
 from tidebook.sources.raw import id_column
 
 
@@ -24,7 +24,7 @@ class Entity:
     """A kind of record whose history is kept.
 
     `tracked` maps each versioned column to its field in the source and its type. Full snapshots come either from
-    the landed pages of a connector's resource, with fields under `field_path`, or from a raw table.
+    the landed pages of a connector's resource or from a raw table.
     """
 
     name: str
@@ -33,7 +33,6 @@ class Entity:
     connector: str
     resource: str
     raw_table: str
-    field_path: tuple[str, ...] = ()
 
     @property
     def key(self) -> str:
@@ -42,16 +41,15 @@ class Entity:
 
     def landed_snapshots(self, pages: DataFrame) -> DataFrame:
         """One snapshot per run with a good page of live objects, in the form that `fold_snapshots` takes."""
-        entries = page_entries(pages_of(pages, self.connector, self.resource).where(self._is_live()))
-        item = F.col("item")
-        values = (
-            payload.typed(item, *self.field_path, field, data_type=data_type).alias(name)
-            for name, (field, data_type) in self.tracked.items()
-        )
-        # Naming the position keeps this filter after the parse; on `problem` alone Spark would parse each page twice.
-        good = entries.where("position IS NOT NULL OR problem IS NULL")
-        rows = good.select(payload.text(item, "id").alias(self.key), *values, *ARRIVAL_ORDER)
-        return latest_arrival(rows, [self.key, "run_at"]).selectExpr(self.key, "run_at AS taken_at", *self.tracked)
+        fields = ", ".join(f"{field}: string" for field, _ in self.tracked.values())
+        if self.connector == "crm":
+            live = typed_items(pages.where("NOT archived"), "crm", self.resource, f"id: string, properties: struct<{fields}>")
+            items = live.select("*", "properties.*")
+        else:
+            items = typed_items(pages, self.connector, self.resource, f"id: string, {fields}")
+        values = (convert_text(F.col(field), to).alias(name) for name, (field, to) in self.tracked.items())
+        latest = latest_arrival(items.select("id", *values, *ARRIVAL_ORDER), ["id", "run_at"])
+        return latest.selectExpr(f"id AS {self.key}", "run_at AS taken_at", *self.tracked)
 
     def raw_snapshot(self, raw: DataFrame) -> DataFrame:
         """The snapshot that the entity's raw table holds."""
@@ -61,10 +59,6 @@ class Entity:
         )
         return raw.select(F.col(id_column(self.raw_table)).alias(self.key), *values)
 
-    def _is_live(self) -> Column:
-        """Only the CRM archives objects."""
-        return ~F.col("archived") if self.connector == "crm" else F.lit(True)
-
 
 SUBSCRIPTION = Entity(
     "subscription",
@@ -92,7 +86,6 @@ DEAL = Entity(
     connector="crm",
     resource="deals",
     raw_table="crm_deals",
-    field_path=("properties",),
 )
 COMPANY = Entity(
     "company",
@@ -101,7 +94,6 @@ COMPANY = Entity(
     connector="crm",
     resource="companies",
     raw_table="crm_companies",
-    field_path=("properties",),
 )
 ENTITIES = (SUBSCRIPTION, DEAL, COMPANY)
 

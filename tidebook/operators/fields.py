@@ -15,6 +15,8 @@ from tidebook.operators.nested import SEPARATOR
 # Field names become a schema, so their number is checked. More than this means that keys are being used as data.
 MAX_COLUMNS = 5_000
 
+FieldTypes = Mapping[tuple[str, ...], str]
+
 
 def assign_column_names(wanted: Mapping[str, str], assigned: Mapping[str, str], taken: Iterable[str]) -> dict[str, str]:
     """`assigned` extended by a column name for each new key of `wanted`.
@@ -45,16 +47,7 @@ class FieldColumns:
     as_text: bool = False
     omit: tuple[str, ...] = ()
 
-    def spread(self, rows: DataFrame, assigned: Mapping[str, str]) -> tuple[DataFrame, dict[str, str]]:
-        """`rows` with a column per field instead of `fields`, and the column names to pass in with the next batch."""
-        types = self.discover(rows)
-        kept = [name for name in rows.columns if name != "fields"]
-        names = assign_column_names({json.dumps(path): SEPARATOR.join(path) for path in types}, assigned, kept)
-        fields = F.col("fields")
-        columns = (payload.extract(fields, path, types[path]).alias(names[json.dumps(path)]) for path in sorted(types))
-        return rows.select(*kept, *columns), names
-
-    def discover(self, rows: DataFrame) -> dict[tuple[str, ...], str]:
+    def discover(self, rows: DataFrame) -> FieldTypes:
         """The column type of each field's path, from every row rather than a sample."""
         leaves = rows.select(F.explode(payload.members(F.col("fields")))).where(~F.col("key").isin(*self.omit))
         leaves = leaves.selectExpr("array(key) AS path", "value")
@@ -71,8 +64,17 @@ class FieldColumns:
         return {tuple(path): _column_type(types) for path, types in found}
 
 
+def spread_fields(rows: DataFrame, types: FieldTypes, assigned: Mapping[str, str]) -> tuple[DataFrame, dict[str, str]]:
+    """`rows` with a column per field instead of `fields`, and the column names to pass in with the next batch."""
+    kept = [name for name in rows.columns if name != "fields"]
+    names = assign_column_names({json.dumps(path): SEPARATOR.join(path) for path in types}, assigned, kept)
+    fields = F.col("fields")
+    columns = (payload.extract(fields, path, types[path]).alias(names[json.dumps(path)]) for path in sorted(types))
+    return rows.select(*kept, *columns), names
+
+
 def field_paths(assigned: Mapping[str, str]) -> dict[str, list[str]]:
-    """The path of the field behind each column name that `FieldColumns.spread` assigned."""
+    """The path of the field behind each column name that `spread_fields` assigned."""
     return {name: json.loads(path) for path, name in assigned.items()}
 
 

@@ -5,6 +5,15 @@ Each pass is written to the shared folder, which cuts the lineage and lets a los
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+from functools import partial
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,20 +21,29 @@ from tidebook.operators.joins import lookup
 from tidebook.operators.rows import union_all
 from tidebook.sources.scratch import materialize
 
+# A task holds at most this many Arrow batches of links at once: two million links at Spark's default batch size.
+BATCHES_PER_CHUNK = 200
+JUMPS_PER_PASS = 3
+
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Each `node` of the undirected `(source, target)` links with its `component`, named after one of its nodes.
+def connected_components(links: DataFrame, batches_per_chunk: int = BATCHES_PER_CHUNK) -> DataFrame:
+    """Each `node` of undirected `(source, target)` links with its `component`, which is named after one of its nodes.
 
-    A link from a node to itself just declares the node. This is randomised contraction (Bögeholz, Brand and Todor,
-    2020): every node is replaced by its neighbour with the lowest hash, so the graph shrinks by a constant factor
-    per pass, whatever its shape, and finished components drop out. A hub's neighbours are reduced by a
-    partial aggregate and never gathered.
+    Nodes are text, and a link from a node to itself just declares the node. In each pass every task contracts the
+    links it holds; the pieces that share a node then form the next, smaller graph, from which finished components
+    have dropped out. Links are sent to their end with the higher hash, and a piece is named after its lowest, so
+    each pass does at least a step of randomised contraction (Bögeholz, Brand and Todor, 2020): the graph shrinks by
+    a constant factor whatever its shape. A hub's links are split over tasks like any oversized partition.
     """
     levels = []
-    while not levels or not links.isEmpty():
-        leaders = _leaders(links, seed=len(levels))
+    while True:
+        pieces = materialize(_contract_locally(links, len(levels), batches_per_chunk))
+        leaders = pieces.groupBy("node").agg(F.min("piece").alias("component"))
         levels.append(leaders)
-        links = materialize(_contract(links, leaders))
+        touching = lookup(pieces, leaders, "node", "inner").where("piece != component")
+        links = materialize(touching.selectExpr("piece AS source", "component AS target").distinct())
+        if links.isEmpty():
+            break
 
     components = levels.pop()
     for leaders in reversed(levels):
@@ -36,46 +54,70 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    better_end = F.least(
-        *(F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in ("source", "target"))
+def _contract_locally(links: DataFrame, seed: int, batches_per_chunk: int) -> DataFrame:
+    ranked = links.selectExpr(
+        "source", "target", f"xxhash64({seed}, source) AS source_rank", f"xxhash64({seed}, target) AS target_rank"
     )
-    candidates = links.select(F.explode(F.array("source", "target")).alias("node"), better_end.alias("candidate"))
-    return candidates.groupBy("node").agg(F.min("candidate")["id"].alias("component"))
+    spread = ranked.withColumn("home", F.greatest("source_rank", "target_rank")).hint("rebalance", "home")
+    return spread.mapInArrow(partial(_pieces, batches_per_chunk=batches_per_chunk), "node string, piece string")
 
 
-def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
-    contracted = links.where("source != target")
-    for end in ("source", "target"):
-        led = lookup(contracted.withColumnRenamed(end, "node"), leaders, "node", "inner")
-        contracted = led.drop("node").withColumnRenamed("component", end)
-    between = contracted.where("source != target")
-    return between.selectExpr("least(source, target) AS source", "greatest(source, target) AS target").distinct()
+def _pieces(batches: Iterator[pa.RecordBatch], batches_per_chunk: int) -> Iterator[pa.RecordBatch]:
+    """For each chunk of links, its nodes with the lowest-ranked node that they are connected to within the chunk."""
+    while chunk := list(islice(batches, batches_per_chunk)):
+        links = pa.Table.from_batches(chunk)
+        ends = pc.dictionary_encode(pa.concat_arrays(links["source"].chunks + links["target"].chunks))
+        codes = ends.indices.to_numpy()
+        ranks = np.empty(len(ends.dictionary), np.int64)
+        ranks[codes] = np.concatenate([links["source_rank"].to_numpy(), links["target_rank"].to_numpy()])
+        by_rank = np.argsort(ranks)
+        nodes = ends.dictionary.take(by_rank)
+        roots = _lowest_connected(len(nodes), np.argsort(by_rank)[codes].reshape(2, -1))
+        yield pa.record_batch({"node": nodes, "piece": nodes.take(roots)})
+
+
+def _lowest_connected(size: int, pairs: np.ndarray) -> np.ndarray:
+    """For the numbers below `size`, the lowest number that `pairs` (two rows of ends) connect each to."""
+    root = np.arange(size)
+    while pairs.size:
+        np.minimum.at(root, pairs.max(axis=0), pairs.min(axis=0))
+        while not np.array_equal(shortened := root[root], root):
+            root = shortened
+        pairs = root[pairs]
+        pairs = pairs[:, pairs[0] != pairs[1]]
+    return root
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
-    """For `(node, target)` links, one per node, each node's `chain_end` and the `hops` to it.
+    """`(node, target)` links, one per node, with each node's `chain_end` and the `hops` to it.
 
-    Both are null where the chain runs into a cycle. Every pass doubles the distance that unfinished nodes have
-    covered. If any chain is still on its way, some node on it finishes in the next pass; so when a pass finishes
-    none, only cycles remain.
+    Both are null where the chain runs into a cycle. In each pass an unfinished node jumps several times by what the
+    node it has reached has covered so far, which multiplies the distances. Of the nodes that lead to an end, the
+    unfinished one closest to it always finishes in the next pass; so when a pass finishes none, only cycles remain.
     """
-    linked = links.selectExpr("node AS target", "true AS continues")
-    progress = materialize(
-        lookup(links, linked, "target").selectExpr("node", "target", "1L AS hops", "continues IS NULL AS is_finished")
-    )
+    unfinished = materialize(links.selectExpr("*", "target AS reached", "1L AS hops", "false AS is_finished"))
     finished = []
     while True:
+        onward = union_all([*finished, unfinished]).selectExpr(
+            "node AS reached", "reached AS next_reached", "hops AS next_hops", "is_finished AS next_is_finished"
+        )
+        progress = unfinished
+        for _ in range(JUMPS_PER_PASS):
+            progress = lookup(progress, onward, "reached").selectExpr(
+                "node",
+                "target",
+                "coalesce(next_reached, reached) AS reached",
+                "hops + coalesce(next_hops, 0) AS hops",
+                "coalesce(next_is_finished, true) AS is_finished",
+            )
+        progress = materialize(progress)
         finished.append(progress.where("is_finished"))
         unfinished = progress.where("NOT is_finished")
         some_finished, all_finished = progress.agg(F.bool_or("is_finished"), F.bool_and("is_finished")).first()
         if all_finished or not some_finished:
-            break
-        onward = union_all([*finished, unfinished]).toDF("target", "next_target", "next_hops", "next_is_finished")
-        progress = materialize(
-            lookup(unfinished, onward, "target").selectExpr(
-                "node", "next_target AS target", "hops + next_hops AS hops", "next_is_finished AS is_finished"
-            )
-        )
-    ends = union_all(finished).selectExpr("node", "target AS chain_end", "int(hops) AS hops")
-    return union_all([ends, unfinished.select("node")])
+            ends = union_all(finished).selectExpr("node", "target", "reached AS chain_end", "int(hops) AS hops")
+            return union_all([ends, unfinished.select("node", "target")])
+
+
+# `_pieces` runs on executors. Shipping it with each task spares them an installed library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1 +1 @@
-"""How the models feed each other, which of them are published as marts, and checks on the plans Spark makes."""
+"""How the models feed each other, and which of them are stored as marts."""

@@ -60,13 +60,13 @@ def unique(table: str, *key: str, severity: str = ERROR) -> TableCheck:
 
 
 def row_violations(rows: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
-    """One row per row and check that it breaks, with `check_name` and `severity`. All checks share one scan."""
+    """One row per row and check that it breaks: `check_name`, `severity` and the row as `record`, from one scan."""
     broken = (
         f"if({check.violation}, named_struct('check_name', {check.name!r}, 'severity', {check.severity!r}), NULL)"
         for check in checks
     )
     failing = rows.where(" OR ".join(f"({check.violation})" for check in checks))
-    return failing.selectExpr(f"inline(array({', '.join(broken)}))", "*").where("check_name IS NOT NULL")
+    return failing.selectExpr(f"inline(array_compact(array({', '.join(broken)})))", "struct(*) AS record")
 
 
 def failures(read: Callable[[str], DataFrame], checks: Sequence[Check]) -> DataFrame:
@@ -76,9 +76,10 @@ def failures(read: Callable[[str], DataFrame], checks: Sequence[Check]) -> DataF
         if isinstance(check, RowCheck):
             row_checks[check.table].append(check)
         else:
-            found.append(check.violations(read(check.table)).select(F.lit(check.name).alias("check_name"), "*"))
-    found += [row_violations(read(table), listed).drop("severity") for table, listed in row_checks.items()]
-    return union_all(rows.selectExpr("check_name", "to_json(struct(* EXCEPT (check_name))) AS record") for rows in found)
+            violations = check.violations(read(check.table))
+            found.append(violations.selectExpr(f"{check.name!r} AS check_name", "struct(*) AS record"))
+    found += [row_violations(read(table), listed) for table, listed in row_checks.items()]
+    return union_all(rows.selectExpr("check_name", "to_json(record) AS record") for rows in found)
 
 
 def report(failing_rows: DataFrame, checks: Sequence[Check]) -> DataFrame:

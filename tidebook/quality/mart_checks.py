@@ -80,8 +80,8 @@ def check_account_rules(accounts: DataFrame, rules: Rules, store: Store, by: Seq
     `by` names columns that tell apart several account tables that are checked together.
     """
     failing = store.save("account_rule_failures", row_violations(accounts, account_rules(rules)))
-    groups = failing.groupBy(*by, F.col("check_name").alias("rule_name"), "account_id", "severity")
-    return groups.agg(F.count("*").alias("failing_rows"))
+    named = failing.selectExpr("check_name AS rule_name", "severity", "record.*")
+    return named.groupBy(*by, "rule_name", "account_id", "severity").agg(F.count("*").alias("failing_rows"))
 
 
 def _per_key(waterfall: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -109,13 +109,13 @@ def crm_stage_timing(spark: SparkSession, data_dir: str, options: Options = SAMP
 def crm_typed_properties(spark: SparkSession, data_dir: str, options: Options = SAMPLE) -> DataFrame:
     """Each deal's standard and custom properties, converted from text to the types in the CRM's own catalog."""
     pages = Extract(spark, data_dir).pages()
-    catalog = CUSTOM_DEAL_PROPERTIES | crm.property_catalog(crm.crm_items(pages, "deal_properties", id_field="name"))
+    catalog = CUSTOM_DEAL_PROPERTIES | crm.property_catalog(pages)
     return with_columns_of(crm.typed_properties(crm.crm_items(pages, "deals"), catalog), DEAL_PROPERTY_COLUMNS)
 
 
 def crm_associations(spark: SparkSession, data_dir: str, options: Options = SAMPLE) -> DataFrame:
     """The current links from each CRM company to its deals and contacts."""
-    return crm.associations(crm.crm_items(Extract(spark, data_dir).pages(), "companies"))
+    return crm.company_associations(Extract(spark, data_dir).pages())
 
 
 def crm_property_history(spark: SparkSession, data_dir: str, options: Options = SAMPLE) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidebook.connectors.crm import crm_items, merged_companies
+from tidebook.connectors.crm import merged_companies
 from tidebook.models.identity import identity_clusters
 from tidebook.operators.joins import remap
 from tidebook.operators.rows import union_all
@@ -69,7 +69,7 @@ def account_identity_clusters(spark: SparkSession, data_dir: str, options: Optio
 
 def merged_company_resolution(spark: SparkSession, data_dir: str, options: Options = SAMPLE) -> DataFrame:
     """Each company id that the CRM merged away, and the record that survives at the end of its chain of merges."""
-    return merged_companies(crm_items(Extract(spark, data_dir).pages(), "companies"))
+    return merged_companies(Extract(spark, data_dir).pages())
 
 
 def remap_company_ids(spark: SparkSession, data_dir: str, options: Options = SAMPLE) -> DataFrame:

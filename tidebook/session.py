@@ -22,10 +22,12 @@ REQUIRED_SETTINGS = {
 PREFERRED_SETTINGS = {
     # Split a hot join key even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Size the partitions of a cached batch by its data, as for any other shuffle.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # By default each path of a partitioned table is listed by a task of its own, up to ten thousand.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # Unlike the legacy encoding this one has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Compressed JSON is costly per byte: spread even a small file over the cores.
-    "spark.sql.files.openCostInBytes": "256k",
 }
 
 # Read once when Spark starts, so they apply only to sessions made by `get_session`.
@@ -51,7 +53,11 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's runtime settings to a session that was started elsewhere."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    for key, value in PREFERRED_SETTINGS.items():
+    preferred = dict(PREFERRED_SETTINGS)
+    if spark.sparkContext.master.startswith("local["):
+        # Spark's default of 200 is meant for a cluster; on one machine it mostly makes empty files and tasks.
+        preferred["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in preferred.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -1,10 +1,15 @@
-"""Small bookkeeping files, on whichever file system Spark itself reads and writes."""
+"""Small bookkeeping files and input sizes: the only things for which PySpark's JVM handles are needed."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate of the size of `rows`; for a scan, the size of its files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 class Folder:
@@ -12,13 +17,11 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._to_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._location = self._to_path(self.path)
         self._fs = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def _child(self, name: str):
-        return self._to_path(self._location, name)
-
     def has(self, name: str) -> bool:
         """Whether a file or folder of this name is inside."""
         return self._fs.exists(self._child(name))
@@ -33,19 +36,30 @@ class Folder:
 
     def create_text(self, name: str, content: str) -> None:
         """Make a new file appear whole or not at all. An existing file is never replaced."""
-        draft = self._child(f"_draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        files, draft = self._without_checksum_files(), self._child(f"_draft-{uuid.uuid4().hex}")
+        stream = files.create(draft, False)
         try:
             stream.write(content.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._fs.rename(draft, self._child(name)):
-            self._fs.delete(draft, False)
+        if self.has(name) or not files.rename(draft, self._child(name)):
+            files.delete(draft, False)
             raise FileExistsError(f"{self.path}/{name} already exists")
 
     def new_temporary_path(self, prefix: str) -> str:
-        """A path inside that nothing else uses. What is written there is removed when the application ends."""
+        """A path in a new folder that nothing else uses, and that is removed when the application ends."""
         name = f"{prefix}-{uuid.uuid4().hex}"
         self._fs.mkdirs(self._child(name))
         self._fs.deleteOnExit(self._child(name))
         return f"{self.path}/{name}/rows"
+
+    def _child(self, name: str):
+        return self._to_path(self._location, name)
+
+    def _without_checksum_files(self):
+        """On a local disk Hadoop keeps a hidden checksum, which would make a lookup unreadable once edited by hand."""
+        if self._fs.getUri().getScheme() != "file":
+            return self._fs
+        plain = getattr(self._jvm, "org.apache.hadoop.fs.RawLocalFileSystem")()
+        plain.initialize(self._fs.getUri(), self._fs.getConf())
+        return plain

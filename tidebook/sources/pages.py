@@ -14,13 +14,19 @@ from pyspark.sql import functions as F
 
 from tidebook.functions import payload
 from tidebook.functions.dates import from_micros
-from tidebook.functions.logic import first_match
+from tidebook.functions.logic import first_match, quoted, translate
 from tidebook.operators.rows import first_per_key, latest_per_key
+from tidebook.sources.files import estimated_bytes
 
 # Items are ordered by run, then page, then place in the page's list.
 ARRIVAL_ORDER = ("run_at", "page_id", "position")
+# Where a connector's pages keep their items. Support pages use the resource's name, and the change log 'messages'.
+LIST_KEYS = {"crm": "results", "telemetry": "results", "billing": "data", "app_db": "rows"}
 END_MARK = "end of page"
 
+MIN_BYTES_PER_TASK = 512 * 1024
+AMPLE_BYTES_PER_CORE = 128 * 1024 * 1024
+
 
 def pages_of(pages: DataFrame, connector: str, *resources: str) -> DataFrame:
     """A connector's pages, of all its resources or of the named ones."""
@@ -31,45 +37,83 @@ def pages_of(pages: DataFrame, connector: str, *resources: str) -> DataFrame:
 def _list_key() -> Column:
     connector, resource = F.col("connector"), F.col("resource")
     return first_match(
-        (connector.isin("crm", "telemetry"), "results"),
-        (connector == "billing", "data"),
         (connector == "support", resource),
-        (connector == "app_db", F.when(resource == "changes", "messages").otherwise("rows")),
+        ((connector == "app_db") & (resource == "changes"), "messages"),
+        default=translate(connector, LIST_KEYS),
     )
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """Add `items`, null on a bad page, and `problem`, null on a good one.
+def _spread(pages: DataFrame) -> DataFrame:
+    """Share a modest input between the cores.
 
-    Pages that hold rows of bare values name them once, in `columns`; those names are added as `value_names`.
+    Spark splits files by their compressed size and a resource's pages lie together, so a few tasks would do all the
+    parsing. A large input has tasks enough and is not shuffled.
+    """
+    size, cores = estimated_bytes(pages), pages.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // MIN_BYTES_PER_TASK)
+    return pages.repartition(tasks, "page_id") if tasks > 1 and size < cores * AMPLE_BYTES_PER_CORE else pages
+
+
+def _framed_body() -> Column:
+    """Spark ignores whatever follows the first JSON value, so a body is parsed inside a list with a known end."""
+    return F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{END_MARK}"]')))
+
+
+def _document(framed: Column) -> Column:
+    is_whole = F.try_variant_get(framed, "$[1]", "string") == END_MARK
+    return F.when(is_whole, F.try_variant_get(framed, "$[0]", "map<string,variant>"))
+
+
+def page_entries(pages: DataFrame) -> DataFrame:
+    """One row per `item`, plus one with a null `position` for each bad or empty page.
+
+    A bad page has a `problem` and keeps its `body`. Pages that hold rows of bare values name them once, in
+    `columns`; those names are added as `value_names`.
     """
-    # Spark ignores whatever follows the first JSON value, so the body is parsed inside a list with a known last entry.
-    framed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{END_MARK}"]')))
-    is_whole = F.try_variant_get("_framed", "$[1]", "string") == END_MARK
-    document = F.when(is_whole, F.try_variant_get("_framed", "$[0]", "map<string,variant>"))
     problem = first_match(
-        (F.isnotnull("items"), None),
+        (F.isnotnull("_items"), None),
         (F.isnull("_list_key"), "unknown connector"),
         (F.isnull("body"), "no body"),
         (F.isnull("_document"), "not one JSON object"),
         default="no item list",
     )
-    return (
-        pages.select("*", framed.alias("_framed"), _list_key().alias("_list_key"))
-        .select("*", document.alias("_document"))
+    parsed = (
+        _spread(pages)
+        .select("*", _framed_body().alias("_framed"), _list_key().alias("_list_key"))
+        .select("*", _document(F.col("_framed")).alias("_document"))
         .select(
             "*",
-            payload.elements(F.try_element_at("_document", "_list_key")).alias("items"),
+            payload.elements(F.try_element_at("_document", "_list_key")).alias("_items"),
             payload.extract(F.col("_document")["columns"], (), "array<string>").alias("value_names"),
         )
-        .select(*pages.columns, "items", "value_names", problem.alias("problem"))
+        .withColumns({"problem": problem, "body": F.expr("if(_items IS NULL, body, NULL)")})
     )
+    return parsed.select(*pages.columns, "value_names", "problem", F.posexplode_outer("_items").alias("position", "item"))
 
 
-def page_entries(pages: DataFrame) -> DataFrame:
-    """One row per item, plus one with a null `position` for each bad or empty page. Only bad pages keep `body`."""
-    parsed = parse_pages(pages).withColumn("body", F.when(F.isnotnull("problem"), F.col("body")))
-    return parsed.select("*", F.posexplode_outer("items").alias("position", "item")).drop("items")
+def typed_items(pages: DataFrame, connector: str, resource: str, fields: str) -> DataFrame:
+    """The declared `fields` (DDL with text leaves) of a resource's items, as columns beside their arrival order.
+
+    A good page without items leaves one row of nulls. Where the fields are known this is several times cheaper than
+    `page_items`: a page is parsed straight into columns, and as a VARIANT only if something in it doesn't fit them.
+    """
+    key, items_type = LIST_KEYS.get(connector, resource), f"array<struct<{fields}>>"
+    direct = F.from_json(
+        F.concat(F.lit('{"values":['), "body", F.lit('],"is_whole":true}')),
+        f"values array<struct<{quoted(key)}: {items_type}>>, is_whole boolean, misfit string",
+        {"columnNameOfCorruptRecord": "misfit", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
+    )
+    fits = F.expr("_direct.misfit IS NULL AND _direct.is_whole AND size(_direct.values) = 1")
+    lenient = payload.extract(F.try_element_at(_document(_framed_body()), _list_key()), (), items_type)
+    items = F.coalesce(F.when(fits, F.get("_direct.values", 0)[key]), lenient)
+    # Bad pages are dropped by exploding nothing; Spark would push a filter below the parse and so parse twice.
+    good = (
+        _spread(pages_of(pages, connector, resource))
+        .withColumn("_direct", direct)
+        .select("run_at", "page_id", F.explode(F.array_compact(F.array(items))).alias("_items"))
+    )
+    listed = good.select("run_at", "page_id", F.posexplode_outer("_items").alias("position", "item"))
+    return listed.select("item.*", *ARRIVAL_ORDER)
 
 
 def page_items(pages: DataFrame) -> DataFrame:

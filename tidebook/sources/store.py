@@ -27,6 +27,8 @@ from tidebook.sources.files import Folder
 from tidebook.sources.scratch import cached
 
 WRITE_COLUMN = "_write"
+# A merge into a table with no more files than this rewrites them all, which is quicker than searching them first.
+FEW_FILES = 16
 
 State = Mapping[str, Any]
 Combine = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
@@ -100,27 +102,31 @@ class Table:
         else:
             self.replace(rows, state)
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str], state: State | None = None) -> None:
+    def append_new(
+        self, rows: DataFrame, keys: Sequence[str], state: State | None = None, within_partition: bool = False
+    ) -> None:
         """Add those of `rows` (unique by `keys`) whose key the table lacks, so that a replay adds nothing.
 
-        In a partitioned table a key must always fall in the same partition: only the batch's partitions are searched.
+        If a key always falls in the same partition, `within_partition` searches only the batch's partitions.
         """
         if not self.exists:
             self.replace(rows, state)
             return
         with cached(rows) as batch:
-            stored = self.read(self._partitions_of(batch) if self.partition_by else None)
+            stored = self.read(self._partitions_of(batch) if within_partition else None)
             # Narrowing the stored keys to the batch's first lets a small batch be checked without shuffling the table.
             self.append(without_keys_in(batch, with_keys_in(stored, batch, keys), keys), state)
 
-    def merge(self, rows: DataFrame, keys: Sequence[str], state: State | None = None, combine: Combine = upsert) -> None:
+    def merge(
+        self, rows: DataFrame, keys: Sequence[str], state: State | None = None, combine: Combine = upsert
+    ) -> None:
         """Merge `rows` (unique by `keys`), rewriting only the files that hold one of their keys.
 
         `combine(stored, batch, keys)` decides what those files and the batch become; by default the batch row wins.
         """
         if not self.exists:
             self.replace(rows, state)
-        elif len(self._current.files) <= 1:
+        elif len(self._current.files) <= FEW_FILES:
             self._rewrite(set(self._current.files), lambda stored: combine(stored, rows, keys), state)
         else:
             with cached(rows) as batch:

@@ -125,5 +125,5 @@ def deliver(requests: DataFrame, send: Sender, policy: DeliveryPolicy) -> DataFr
     return queues.select(*REQUEST_FIELDS).mapInArrow(deliver_partition, from_arrow_schema(OUTCOME_SCHEMA))
 
 
-# This is the only module that runs on executors. Shipping it with each task spares them an installed library.
+# This module runs on executors. Shipping it with each task spares them an installed library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
