@@ -15,7 +15,7 @@ from tidebook.connectors.evolution import load_evolving
 from tidebook.connectors.support import SUPPORT
 from tidebook.connectors.sync import stored_resources, sync
 from tidebook.connectors.telemetry import TELEMETRY
-from tidebook.sources.pages import run_times
+from tidebook.operators.series import distinct_instants
 
 JANUARY = int(at("2025-01-01").timestamp())
 
@@ -26,7 +26,7 @@ def company(company_id, **properties):
 
 def test_run_by_run_with_a_stop_equals_one_catch_up(spark, odd_dir, store):
     pages = Extract(spark, odd_dir).pages()
-    pages = pages.where(F.col("run_at") <= run_times(pages)[2])
+    pages = pages.where(F.col("run_at") <= distinct_instants(pages, "run_at")[2])
     at_once, stepwise = store.area("at_once"), store.area("stepwise")
     sync(pages, SUPPORT, at_once)
     with stopping_before_commit("ticket_events", after=1):

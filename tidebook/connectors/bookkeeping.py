@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tidebook.functions.dates import from_micros
 from tidebook.functions.logic import any_of
 from tidebook.functions.text import folder_name
-from tidebook.operators.rows import literal_rows
+from tidebook.operators.rows import collect_few, literal_rows
 from tidebook.sources.pages import quarantined, run_summary
 from tidebook.sources.store import Store
 
@@ -60,7 +60,8 @@ def runs_in(entries: DataFrame) -> list[Run]:
     summary = run_summary(entries).withColumns(
         {"folder": folder_name(F.col("resource")), **{name: F.unix_micros(name) for name in times}}
     )
-    runs = [Run(**row.asDict() | {name: from_micros(row[name]) for name in times}) for row in summary.collect()]
+    records = collect_few(summary, "pending runs")
+    runs = [Run(**row.asDict() | {name: from_micros(row[name]) for name in times}) for row in records]
     return sorted(runs, key=lambda run: run.run_at)
 
 

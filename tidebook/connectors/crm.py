@@ -14,6 +14,7 @@ from tidebook.functions.text import convert_text, folder_name
 from tidebook.operators.cursors import Cursor
 from tidebook.operators.fields import MAX_COLUMNS, FieldColumns, assign_column_names
 from tidebook.operators.graph import follow_chains
+from tidebook.operators.rows import collect_few
 from tidebook.sources.pages import ARRIVAL_ORDER, latest_arrival, page_items, pages_of, typed_items, with_ids
 
 OBJECT_RESOURCES = ("companies", "contacts", "deals", "owners")
@@ -31,9 +32,9 @@ WEB_EVENTS_START = datetime(2024, 2, 10, tzinfo=UTC)
 WEB_EVENT_ROUTE_PREFIX = "contact_events_"
 
 
-def crm_items(pages: DataFrame, resource: str, id_field: str = "id") -> DataFrame:
+def crm_items(pages: DataFrame, resource: str) -> DataFrame:
     """The items of a resource that have an id, live and archived."""
-    return with_ids(page_items(pages_of(pages, "crm", resource)), id_field)
+    return with_ids(page_items(pages_of(pages, "crm", resource)))
 
 
 def objects(items: DataFrame) -> DataFrame:
@@ -53,8 +54,8 @@ def company_associations(pages: DataFrame) -> DataFrame:
     """The distinct links that each company's latest item names."""
     links = "associations: map<string, struct<results: array<struct<id: string>>>>"
     kinds = _latest_objects(pages, "companies", links).selectExpr("id", "explode(associations) AS (kind, listed)")
-    entries = kinds.selectExpr("id AS company_id", "kind", "explode(array_distinct(listed.results.id)) AS associated_id")
-    return entries.where("associated_id IS NOT NULL")
+    linked_ids = F.array_distinct(F.array_compact("listed.results.id"))
+    return kinds.select("id", "kind", F.explode(linked_ids)).toDF("company_id", "kind", "associated_id")
 
 
 def property_changes(deal_changes: DataFrame) -> DataFrame:
@@ -107,9 +108,7 @@ def web_events(items: DataFrame) -> DataFrame:
 def property_catalog(pages: DataFrame, resource: str = "deal_properties") -> dict[str, str]:
     """The latest type of each property in a landed catalog."""
     items = typed_items(pages, "crm", resource, "name: string, type: string").where("name IS NOT NULL")
-    entries = latest_arrival(items, ["name"]).select("name", "type").take(MAX_COLUMNS + 1)
-    if len(entries) > MAX_COLUMNS:
-        raise ValueError(f"the property catalog has more than {MAX_COLUMNS} entries")
+    entries = collect_few(latest_arrival(items, ["name"]).select("name", "type"), "catalog properties", MAX_COLUMNS)
     return dict(sorted(map(tuple, entries)))
 
 

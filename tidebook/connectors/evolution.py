@@ -14,12 +14,13 @@ from tidebook.functions.logic import column_named
 from tidebook.operators.fields import FieldColumns, FieldTypes, field_paths, spread_fields
 from tidebook.operators.merge import SCHEMA_MODES, upsert
 from tidebook.operators.rows import literal_rows
+from tidebook.operators.series import distinct_instants
 from tidebook.session import map_concurrently
-from tidebook.sources.pages import latest_arrival, run_times
+from tidebook.sources.pages import latest_arrival
 from tidebook.sources.scratch import cached
 from tidebook.sources.store import Store, Table
 
-PROFILE_COLUMNS = {"column_name": "string", "table_rows": "bigint", "filled_rows": "bigint", "distinct_values": "bigint"}
+PROFILE_COLUMNS = {"column_name": "string", **dict.fromkeys(("table_rows", "filled_rows", "distinct_values"), "bigint")}
 
 
 def load_evolving(items: DataFrame, store: Store, modes: Sequence[str] = SCHEMA_MODES) -> dict[str, Table]:
@@ -35,7 +36,8 @@ def load_evolving(items: DataFrame, store: Store, modes: Sequence[str] = SCHEMA_
     rows = item_rows(items, fields=payload.extract(F.col("item"), ("properties",), "variant"))
 
     with cached(latest_arrival(rows, ["id", "run_at"])) as latest:
-        extracts = {at: latest.where(F.col("run_at") == at).select("id", "fields") for at in run_times(latest)}
+        runs = distinct_instants(latest, "run_at")
+        extracts = {run_at: latest.where(F.col("run_at") == run_at).select("id", "fields") for run_at in runs}
         properties = map_concurrently(store.spark, FieldColumns(as_text=True).discover, extracts.values())
 
         def load(mode: str) -> None:

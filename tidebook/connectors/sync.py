@@ -18,6 +18,7 @@ from tidebook.operators.cursors import Cursor
 from tidebook.operators.fields import FieldColumns, spread_fields
 from tidebook.operators.merge import stack
 from tidebook.operators.rows import literal_rows, union_all, with_columns_of
+from tidebook.operators.series import distinct_instants
 from tidebook.session import run_concurrently
 from tidebook.sources.pages import (
     ARRIVAL_ORDER,
@@ -26,7 +27,6 @@ from tidebook.sources.pages import (
     latest_arrival,
     page_entries,
     pages_of,
-    run_times,
     with_ids,
 )
 from tidebook.sources.scratch import cached
@@ -157,7 +157,7 @@ def _in_batches(pages: DataFrame, runs_per_commit: int | None) -> Iterator[DataF
     if runs_per_commit is None:
         yield pages
         return
-    times = run_times(pages)
+    times = distinct_instants(pages, "run_at")
     for start in range(0, len(times), runs_per_commit):
         batch = times[start : start + runs_per_commit]
         yield pages.where(F.col("run_at").between(batch[0], batch[-1]))

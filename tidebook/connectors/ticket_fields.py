@@ -10,7 +10,7 @@ from tidebook.functions import payload
 from tidebook.functions.logic import first_match, holds
 from tidebook.operators.fields import MAX_COLUMNS, assign_column_names
 from tidebook.operators.joins import lookup
-from tidebook.operators.rows import first_per_key
+from tidebook.operators.rows import collect_few, first_per_key
 from tidebook.sources.pages import ARRIVAL_ORDER, earliest_arrival, latest_arrival, page_items, pages_of, with_ids
 
 LIST_SEPARATOR = "|"
@@ -71,10 +71,9 @@ def field_entries(pages: DataFrame, labels: DataFrame) -> DataFrame:
 
 def pivot_entries(entries: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per ticket with a column per known field; entries of unknown fields stay in a list."""
-    titles = labels.select("field_id", F.coalesce("title", "field_id")).distinct().take(MAX_COLUMNS + 1)
-    if len(titles) > MAX_COLUMNS:
-        raise ValueError(f"tickets have more than {MAX_COLUMNS} custom fields")
-    columns = assign_column_names(dict(map(tuple, titles)), {}, ("ticket_id", UNKNOWN_FIELDS_COLUMN))
+    titles = labels.select("field_id", F.coalesce("title", "field_id")).distinct()
+    wanted = dict(map(tuple, collect_few(titles, "custom ticket fields", MAX_COLUMNS)))
+    columns = assign_column_names(wanted, {}, ("ticket_id", UNKNOWN_FIELDS_COLUMN))
     known = (
         F.max_by("field_value", F.when(F.col("field_id") == field_id, F.col("entry_position"))).alias(column)
         for field_id, column in columns.items()

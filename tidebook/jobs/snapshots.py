@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tidebook.models.history import ENTITIES, Entity
 from tidebook.operators.rows import literal_rows, union_all
+from tidebook.operators.series import distinct_instants
 from tidebook.operators.versions import apply_snapshot, first_versions, snapshot_effects
 from tidebook.session import map_concurrently
-from tidebook.sources.pages import run_times
 from tidebook.sources.scratch import cached
 from tidebook.sources.store import Store
 
@@ -45,10 +45,12 @@ class History:
         key, tracked = self.entity.key, list(self.entity.tracked)
         state = {"snapshots": [time.isoformat() for time in (*applied, taken_at)]}
         flag = {"is_current": F.isnull("valid_to")}
+
+        def advance(current: DataFrame) -> DataFrame:
+            return apply_snapshot(current, snapshot, key, tracked, taken_at).withColumns(flag)
+
         if applied:
-            self._table.update(
-                ["true"], lambda current: apply_snapshot(current, snapshot, key, tracked, taken_at).withColumns(flag), state
-            )
+            self._table.update(["true"], advance, state)
         else:
             self._table.replace(first_versions(snapshot, key, tracked, taken_at).withColumns(flag), state)
 
@@ -61,7 +63,7 @@ def snapshot_landed_runs(pages: DataFrame, store: Store, entities: Sequence[Enti
         applied = history.snapshot_times
         pending = pages.where(F.col("run_at") > applied[-1]) if applied else pages
         with cached(entity.landed_snapshots(pending)) as snapshots:
-            for taken_at in run_times(snapshots, "taken_at"):
+            for taken_at in distinct_instants(snapshots, "taken_at"):
                 history.apply(snapshots.where((F.col("taken_at") == taken_at) & F.isnotnull(entity.key)), taken_at)
 
     map_concurrently(store.spark, catch_up, entities)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tidebook.functions.dates import from_micros, to_micros
 from tidebook.functions.logic import translate
+from tidebook.operators.rows import collect_few
 
 
 @dataclass(frozen=True)
@@ -31,7 +32,7 @@ class Cursor:
         over one number per run. Any number of runs is therefore filtered in a single pass.
         """
         run, value = F.unix_micros("run_at"), F.unix_micros(self.column)
-        peaks = rows.where(value.isNotNull()).groupBy(run).agg(F.max(value)).collect()
+        peaks = collect_few(rows.where(value.isNotNull()).groupBy(run).agg(F.max(value)), "pending runs")
         reached, mark_before = to_micros(mark or self.start), {}
         for run_at, peak in sorted(peaks):
             mark_before[run_at] = reached

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidebook.functions import payload
 from tidebook.operators.nested import SEPARATOR
+from tidebook.operators.rows import collect_few
 
 # Field names become a schema, so their number is checked. More than this means that keys are being used as data.
 MAX_COLUMNS = 5_000
@@ -58,9 +59,7 @@ class FieldColumns:
             )
         inferred = F.lit("STRING") if self.as_text else F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0)
         seen = leaves.select("path", inferred.alias("type")).where("type != 'VOID'")
-        found = seen.groupBy("path").agg(F.collect_set("type")).take(MAX_COLUMNS + 1)
-        if len(found) > MAX_COLUMNS:
-            raise ValueError(f"the items have more than {MAX_COLUMNS} distinct fields")
+        found = collect_few(seen.groupBy("path").agg(F.collect_set("type")), "distinct fields", MAX_COLUMNS)
         return {tuple(path): _column_type(types) for path, types in found}
 
 

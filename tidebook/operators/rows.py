@@ -7,9 +7,11 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+MAX_COLLECTED_ROWS = 100_000
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key in `order`.
@@ -44,6 +46,14 @@ def with_columns_of(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     )
 
 
+def collect_few(rows: DataFrame, what: str, limit: int = MAX_COLLECTED_ROWS) -> list[Row]:
+    """Collect metadata, such as run times or column names. More than `limit` rows is an error, never a cut."""
+    collected = rows.take(limit + 1)
+    if len(collected) > limit:
+        raise ValueError(f"more than {limit} {what}")
+    return collected
+
+
 def literal_rows(spark: SparkSession, columns: Mapping[str, str], rows: Iterable[Sequence[Any]] = ()) -> DataFrame:
     """A few rows of settings or bookkeeping as a constant in the plan, so no Python worker has to produce them."""
     records = json.dumps([dict(zip(columns, row, strict=True)) for row in rows], default=lambda v: v.isoformat())

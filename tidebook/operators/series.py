@@ -1,4 +1,4 @@
-"""Gap-free runs of periods."""
+"""Sequences of instants and gap-free periods."""
 
 from __future__ import annotations
 
@@ -8,11 +8,18 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidebook.functions.dates import bucket_number, interval, period_start
+from tidebook.functions.dates import bucket_number, from_micros, interval, period_start
+from tidebook.operators.rows import collect_few
 
 STEPS_PER_BLOCK = 10_000
 
 
+def distinct_instants(rows: DataFrame, column: str) -> list[datetime]:
+    """The values of a column that has few, such as the time of a run, oldest first."""
+    found = collect_few(rows.select(F.unix_micros(column)).distinct(), f"values of {column}")
+    return sorted(from_micros(micros) for (micros,) in found)
+
+
 def fill_months(rows: DataFrame, key: str, last_month: date, measures: Sequence[str]) -> DataFrame:
     """Give each key a row for every month from its first `month_date` to `last_month`, with 0 in the gaps.
 

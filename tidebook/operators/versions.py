@@ -9,13 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidebook.functions.keys import surrogate_key
 from tidebook.operators.joins import lookup
-from tidebook.operators.rows import union_all
+from tidebook.operators.rows import literal_rows, union_all
+from tidebook.operators.series import distinct_instants
 
 
 def _as_versions(rows: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
@@ -50,10 +52,11 @@ def fold_snapshots(snapshots: DataFrame, key: str, tracked: Sequence[str]) -> Da
 
     `snapshots` has at most one row per key and `taken_at`, so a key's window holds no more rows than there are
     snapshots. A row with a null key only records that its snapshot was taken, which matters if it was empty.
+    The snapshots' times are listed first, so pass rows that are cheap to read twice.
     """
-    taken_at = F.col("taken_at")
-    times = snapshots.select(taken_at).distinct().withColumn("valid_to", F.lead(taken_at).over(Window.orderBy(taken_at)))
-    sightings = lookup(snapshots.where(F.isnotnull(key)), times, "taken_at")
+    taken_at, columns = F.col("taken_at"), {"taken_at": "timestamp", "valid_to": "timestamp"}
+    spans = literal_rows(snapshots.sparkSession, columns, pairwise([*distinct_instants(snapshots, "taken_at"), None]))
+    sightings = snapshots.where(F.isnotnull(key)).join(F.broadcast(spans), "taken_at")
 
     # A sighting continues the one before it if that one ends where this one starts, with the same values.
     timeline = Window.partitionBy(key).orderBy(taken_at)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidebook.connectors.bookkeeping import quarantine
 from tidebook.operators.rows import with_columns_of
@@ -51,9 +50,7 @@ def cdc_typed_rows(spark: SparkSession, data_dir: str, options: Options = SAMPLE
     """The committed changes of `seats` as typed rows, following its changing definition. Rejects are stored."""
     store = options.store(spark, "change_log")
     log = _distinct_messages(Extract(spark, data_dir).pages(), store)
-    layouts = messages.relation_layouts(log).where(F.col("relation_name") == SEATS.name)
-    changes = messages.committed_changes(log, layouts)
-    typed = values.typed_changes(changes, values.collect_layouts(layouts, SEATS.name), SEATS.key)
+    typed = values.typed_changes(log, values.collect_layouts(messages.relation_layouts(log), SEATS.name), SEATS.key)
     store.table("seats_rejected").replace(values.rejected(typed))
     return with_columns_of(values.accepted(typed), SEAT_COLUMNS | {"op": "string", "deleted_ts": "timestamp"})
 

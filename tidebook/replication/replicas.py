@@ -18,21 +18,15 @@ from pyspark.sql import functions as F
 from tidebook.connectors.bookkeeping import QUARANTINE_KEY, RunLog, after_marks, quarantine, runs_in
 from tidebook.functions import payload
 from tidebook.functions.logic import all_of
-from tidebook.operators.merge import stack, with_keys_in
-from tidebook.operators.rows import latest_per_key, literal_rows
-from tidebook.replication.messages import (
-    LAYOUT_COLUMNS,
-    committed_changes,
-    decode_messages,
-    distinct_messages,
-    message_problem,
-    relation_layouts,
-)
+from tidebook.operators.joins import lookup
+from tidebook.operators.merge import stack
+from tidebook.operators.rows import latest_per_key
+from tidebook.replication.messages import decode_messages, distinct_messages, message_problem, relation_layouts
 from tidebook.replication.values import accepted, collect_layouts, convert_cell, rejected, typed_changes
 from tidebook.session import map_concurrently, run_concurrently
 from tidebook.sources.pages import ARRIVAL_ORDER, entry_items, latest_arrival, page_entries, pages_of
 from tidebook.sources.scratch import cached
-from tidebook.sources.store import Store, Table
+from tidebook.sources.store import State, Store, Table
 
 CONNECTOR = "app_db"
 LOG_RESOURCE = "changes"
@@ -62,6 +56,10 @@ class Replica:
         """The stored table. Tombstones lie in a partition of their own, which readers never open."""
         return store.table(self.name, partition_by="_is_deleted")
 
+    def rejects(self, store: Store) -> Table:
+        """The quarantine of committed changes that couldn't be applied."""
+        return store.table(f"{self.name}_rejected")
+
     def read(self, store: Store) -> DataFrame:
         """The replica's rows, each with the `lsn` that last changed it."""
         return self.table(store).read(["false"]).drop("_is_deleted")
@@ -92,7 +90,8 @@ def replicate(pages: DataFrame, store: Store, replicas: Sequence[Replica] = REPL
     awaited = awaited_snapshots(store, replicas)
     marks = {resource: mark for resource, mark in runs_loaded.marks.items() if resource not in awaited}
     with cached(page_entries(after_marks(pages_of(pages, CONNECTOR), marks))) as entries:
-        runs, _ = run_concurrently(store.spark, partial(runs_in, entries), partial(apply_entries, entries, store, replicas))
+        apply = partial(apply_entries, entries, store, replicas)
+        runs, _ = run_concurrently(store.spark, partial(runs_in, entries), apply)
     runs_loaded.record(runs)
 
 
@@ -143,40 +142,52 @@ def _catch_up(log: Table, store: Store, replica: Replica) -> None:
     arrivals = log.appended_since(table.state.get("log_version", 0))
     position = table.state.get("commit_lsn", 0)
     extent, layouts = run_concurrently(store.spark, partial(_extent, arrivals), partial(_layouts, stored, replica))
-    rebuild = (
-        not table.exists
-        or _definitions_before(layouts, position) != table.state["definitions"]
-        or _has_contradiction(with_keys_in(stored.where(F.col("lsn") >= extent.first_lsn), arrivals, ["lsn"]))
+    was_misread = table.exists and (
+        _definitions_before(layouts, position) != table.state["definitions"]
+        or _has_contradiction(_sharing("lsn", stored, arrivals, extent.first_lsn))
     )
-    due = stored if rebuild else with_keys_in(stored.where(F.col("xid") >= extent.first_xid), arrivals, ["xid"])
-
-    known_layouts = literal_rows(store.spark, LAYOUT_COLUMNS, (row.asDict(True).values() for row in layouts))
-    changes = committed_changes(distinct_messages(due), F.broadcast(known_layouts))
     position = max(position, extent.last_commit_lsn or 0)
     state = {"log_version": log.version, "commit_lsn": position, "definitions": _definitions_before(layouts, position)}
-    with cached(typed_changes(changes, layouts, replica.key, replica.allowed_columns)) as typed:
-        rejects = store.table(f"{replica.name}_rejected")
-        rows = accepted(typed).withColumn("_is_deleted", F.expr("op = 'D'"))
-        rows = (rows if replica.key else rows.where("op = 'I'")).drop("op", "deleted_ts")
-        if rebuild:
-            rejects.replace(rejected(typed))
-            if replica.snapshot_columns:
-                rows = stack(store.read(replica.snapshot_resource), rows)
-            table.replace(_winners(rows, replica), state)
-        else:
-            rejects.append_new(rejected(typed), QUARANTINE_KEY)
-            table.merge(
-                _winners(rows, replica),
-                list(replica.key) or ["lsn"],
-                state,
-                combine=lambda old, new, keys: latest_per_key(stack(old, new), keys, ["lsn"]),
-            )
-
-
-def _winners(rows: DataFrame, replica: Replica) -> DataFrame:
+
+    if was_misread or not table.exists:
+        due, apply = stored, _rebuild
+    else:
+        due, apply = _sharing("xid", stored, arrivals, extent.first_xid), _merge
+    with cached(typed_changes(distinct_messages(due), layouts, replica.key, replica.allowed_columns)) as changes:
+        apply(changes, store, replica, state)
+
+
+def _rebuild(changes: DataFrame, store: Store, replica: Replica, state: State) -> None:
+    replica.rejects(store).replace(rejected(changes))
+    rows = _row_images(changes, replica)
+    if replica.snapshot_columns:
+        rows = stack(store.read(replica.snapshot_resource), rows)
+    replica.table(store).replace(_newest_images(rows, replica), state)
+
+
+def _merge(changes: DataFrame, store: Store, replica: Replica, state: State) -> None:
+    replica.rejects(store).append_new(rejected(changes), QUARANTINE_KEY)
+    table, rows = replica.table(store), _newest_images(_row_images(changes, replica), replica)
+    if replica.key:
+        table.merge(rows, list(replica.key), state, lambda old, new, _: _newest_images(stack(old, new), replica))
+    else:
+        table.append_new(rows, ["lsn"], state)
+
+
+def _row_images(changes: DataFrame, replica: Replica) -> DataFrame:
+    applied = accepted(changes) if replica.key else accepted(changes).where("op = 'I'")
+    return applied.withColumn("_is_deleted", F.expr("op = 'D'")).drop("op", "deleted_ts")
+
+
+def _newest_images(rows: DataFrame, replica: Replica) -> DataFrame:
     return latest_per_key(rows, list(replica.key), ["lsn"]) if replica.key else rows
 
 
+def _sharing(column: str, stored: DataFrame, arrivals: DataFrame, lowest: int | None) -> DataFrame:
+    """The stored messages that share `column` with an arrival, whose `lowest` value is known."""
+    return lookup(stored.where(F.col(column) >= lowest), arrivals.select(column).distinct(), column, "left_semi")
+
+
 def _extent(messages: DataFrame) -> Row:
     """Where messages start in the log, which lets Parquet statistics skip its older files, and their last commit."""
     return messages.selectExpr(

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tidebook.functions.logic import any_of, first_match, holds
 from tidebook.functions.text import convert_text
+from tidebook.operators.rows import collect_few, literal_rows
+from tidebook.replication.messages import LAYOUT_COLUMNS, committed_changes
 from tidebook.sources.pages import ARRIVAL_ORDER, quarantined
 
 # PostgreSQL type ids with a Spark counterpart. Text, time, JSON and every other type stay text.
@@ -53,19 +55,17 @@ def convert_cell(text: Column, data_type: str) -> Column:
 
 def collect_layouts(layouts: DataFrame, relation_name: str) -> list[Row]:
     """The `relation_layouts` of one table, oldest first."""
-    found = layouts.where(F.col("relation_name") == relation_name).take(MAX_LAYOUTS + 1)
-    if len(found) > MAX_LAYOUTS:
-        raise ValueError(f"table {relation_name} has changed its definition more than {MAX_LAYOUTS} times")
-    return sorted(found, key=lambda layout: layout.layout_from)
+    own = layouts.where(F.col("relation_name") == relation_name)
+    return sorted(collect_few(own, f"definitions of {relation_name}", MAX_LAYOUTS), key=lambda row: row.layout_from)
 
 
 def typed_changes(
-    changes: DataFrame,
+    messages: DataFrame,
     layouts: Sequence[Row],
     key: Mapping[str, str],
     allowed_columns: Collection[str] | None = None,
 ) -> DataFrame:
-    """One table's committed changes with a column for every column it ever had, under its newest type.
+    """The committed changes of the table with these `layouts`, with every column it ever had under its newest type.
 
     `key` gives the name and type of the columns that identify a row. A change that lacks one, or has a cell that the
     database didn't send, has a `rejection`. Deletes get the commit time as `deleted_ts`.
@@ -88,7 +88,8 @@ def typed_changes(
         return first_match(*cases).cast(types[name]).alias(name)
 
     has_unsent_cell = F.exists("cells", lambda entry: ~holds(entry["col_data_category"].isin("t", "n")))
-    typed = changes.select(
+    known = literal_rows(messages.sparkSession, LAYOUT_COLUMNS, (row.asDict(True).values() for row in layouts))
+    typed = committed_changes(messages, F.broadcast(known)).select(
         *map(column, types),
         "lsn",
         "op",

@@ -9,6 +9,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidebook.operators.rows import collect_few
 from tidebook.rules import Rules
 from tidebook.session import map_concurrently
 from tidebook.sources.files import Folder
@@ -46,9 +47,7 @@ def with_lookups(spark: SparkSession, folder: str, rules: Rules, names: Iterable
     """`rules` with the named lookups taken from the files in `folder`, which are seeded from `rules` if missing."""
 
     def entries(name: str) -> tuple | dict:
-        rows = read_lookup(spark, folder, name).take(MAX_LOOKUP_ROWS + 1)
-        if len(rows) > MAX_LOOKUP_ROWS:
-            raise ValueError(f"lookup {name} has more than {MAX_LOOKUP_ROWS} rows")
+        rows = collect_few(read_lookup(spark, folder, name), f"rows in lookup {name}", MAX_LOOKUP_ROWS)
         if any(None in tuple(row) for row in rows):
             raise ValueError(f"lookup {name} has an empty cell")
         return tuple(row[0] for row in rows) if len(LOOKUP_COLUMNS[name]) == 1 else dict(map(tuple, rows))

@@ -7,13 +7,11 @@ items. Each body is parsed once, into a VARIANT from which any field can be read
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.functions import payload
-from tidebook.functions.dates import from_micros
 from tidebook.functions.logic import first_match, quoted, translate
 from tidebook.operators.rows import first_per_key, latest_per_key
 from tidebook.sources.files import estimated_bytes
@@ -88,7 +86,7 @@ def page_entries(pages: DataFrame) -> DataFrame:
         )
         .withColumns({"problem": problem, "body": F.expr("if(_items IS NULL, body, NULL)")})
     )
-    return parsed.select(*pages.columns, "value_names", "problem", F.posexplode_outer("_items").alias("position", "item"))
+    return parsed.selectExpr(*pages.columns, "value_names", "problem", "posexplode_outer(_items) AS (position, item)")
 
 
 def typed_items(pages: DataFrame, connector: str, resource: str, fields: str) -> DataFrame:
@@ -141,11 +139,6 @@ def earliest_arrival(rows: DataFrame, keys: Sequence[str] = ("id",)) -> DataFram
     return first_per_key(rows, keys, ARRIVAL_ORDER)
 
 
-def run_times(rows: DataFrame, column: str = "run_at") -> list[datetime]:
-    """The distinct runs among some rows, oldest first."""
-    return sorted(from_micros(row[0]) for row in rows.select(F.unix_micros(column)).distinct().collect())
-
-
 def run_summary(entries: DataFrame) -> DataFrame:
     """What each run of each resource brought, from its `page_entries`."""
     opens_page = F.coalesce("position", F.lit(0)) == 0
