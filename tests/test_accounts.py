@@ -52,8 +52,12 @@ def test_every_health_reason_in_order_of_precedence(spark):
         spark,
         **teams(*names),
         crm_companies=[{"hs_object_id": "prospect"}],
-        billing_subscriptions=[subscription(n, status=statuses.get(n, "active"), cancel_at_period_end="1") for n in names],
-        support_tickets=[{"requester_email": f"{n}@X", "status": "open"} for n, k in open_tickets.items() for _ in range(k)],
+        billing_subscriptions=[
+            subscription(n, status=statuses.get(n, "active"), cancel_at_period_end="1") for n in names
+        ],
+        support_tickets=[
+            {"requester_email": f"{n}@X", "status": "open"} for n, k in open_tickets.items() for _ in range(k)
+        ],
         product_events=[{"workspace_id": name, "occurred_at": time} for name, time in last_event.items()],
         crm_deals=[{"associated_company_id": name, "dealstage": "contractsent"} for name in ("growing", "quiet")],
     )
@@ -90,7 +94,12 @@ def test_a_ticket_counts_once_for_each_account_of_its_address(spark):
 
 
 def test_intent_thresholds(spark):
-    cases = {"hot": (50, GIT_CONNECTED), "git": (49, GIT_CONNECTED), "warm": (10, SPRINT_STARTED), "few": (9, SPRINT_STARTED)}
+    cases = {
+        "hot": (50, GIT_CONNECTED),
+        "git": (49, GIT_CONNECTED),
+        "warm": (10, SPRINT_STARTED),
+        "few": (9, SPRINT_STARTED),
+    }
     events = [{"workspace_id": name, "event_name": event} for name, (n, event) in cases.items() for _ in range(n)]
     intent = warehouse_of(spark, **teams(*cases), product_events=events).pql_intent
     assert by_key(intent, "workspace_id", "intent_tier") == {"hot": "HOT", "git": "COLD", "warm": "WARM", "few": "COLD"}
@@ -116,8 +125,12 @@ def test_priorities_and_actions(spark):
 
 def test_usage_weeks_start_on_monday_and_repeats_count_once(spark):
     times = ["2025-06-02T00:00", "2025-06-02T09:00", "2025-06-08T23:59:59", "2025-06-09T00:00"]
-    events = [{"id": time, "workspace_id": "w", "event_name": "task_completed", "occurred_at": at(time)} for time in times]
-    usage = warehouse_of(spark, product_events=[*events, *events, {"event_name": "task_completed"}]).weekly_feature_usage
+    events = [
+        {"id": time, "workspace_id": "w", "event_name": "task_completed", "occurred_at": at(time)} for time in times
+    ]
+    usage = warehouse_of(
+        spark, product_events=[*events, *events, {"event_name": "task_completed"}]
+    ).weekly_feature_usage
     assert rows(usage, "feature_category", "usage_week", "total_events", "active_days", "account_id") == [
         ("Core Features", date(2025, 6, 2), 3, 2, None),
         ("Core Features", date(2025, 6, 9), 1, 1, None),

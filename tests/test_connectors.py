@@ -65,10 +65,16 @@ def test_crm_objects_win_whole_and_can_be_archived_and_restored(spark, store):
 
 def test_a_table_added_to_a_connector_is_backfilled(spark, store):
     entered = {"hs_v2_date_entered_won": "2025-01-01T00:00:00Z", "hs_v2_date_entered_odd stage": "soon"}
-    pages = [page("crm", "deals", [company(1, **entered)]), page("crm", "deals", [company(1, hs_v2_date_entered_won=None)], 2)]
+    pages = [
+        page("crm", "deals", [company(1, **entered)]),
+        page("crm", "deals", [company(1, hs_v2_date_entered_won=None)], 2),
+    ]
     for connector in (crm.CRM_OBJECTS, crm.CRM):
         sync(pages_frame(spark, pages), connector, store)
-    assert rows(store.read("deal_stage_timing"), "stage", "entered_at") == [("odd stage", None), ("won", at("2025-01-01"))]
+    assert rows(store.read("deal_stage_timing"), "stage", "entered_at") == [
+        ("odd stage", None),
+        ("won", at("2025-01-01")),
+    ]
 
 
 def test_billing_appends_from_an_inclusive_cursor_and_replaces_the_rest(spark, store):
@@ -85,7 +91,10 @@ def test_billing_appends_from_an_inclusive_cursor_and_replaces_the_rest(spark, s
         page("billing", "Coupon", [], 2),
     ]
     sync(pages_frame(spark, pages), billing_connector(NOW), store, runs_per_commit=1)
-    assert rows(store.read("Event"), "id", "status", "data__object__id") == [("a", "first", "ch"), ("tied", "first", "ch")]
+    assert rows(store.read("Event"), "id", "status", "data__object__id") == [
+        ("a", "first", "ch"),
+        ("tied", "first", "ch"),
+    ]
     assert store.table("Event").time_in_state("cursor") == at("2025-01-01T00:00:10")
     assert rows(store.read("Price"), "id", "status") == [("new", "last")]
     assert store.read("Coupon").count() == 0
@@ -103,7 +112,11 @@ def test_tickets_keep_lists_as_json_and_drop_the_copy(spark, store):
 
 
 def test_a_resource_name_cannot_leave_the_connectors_folder(spark, store, tmp_path):
-    sync(pages_frame(spark, [page("support", "../x", [{"id": 1}]), page("support", "run-log", [{"id": 2}])]), SUPPORT, store)
+    sync(
+        pages_frame(spark, [page("support", "../x", [{"id": 1}]), page("support", "run-log", [{"id": 2}])]),
+        SUPPORT,
+        store,
+    )
     assert rows(stored_resources(SUPPORT, store, {"id": "string"})) == [("../x", "1"), ("run-log", "2")]
     assert [path.name for path in tmp_path.iterdir()] == ["a store"]
 
@@ -114,11 +127,16 @@ def test_telemetry_names_values_per_page_and_its_cursor_is_strict(spark, store):
 
     noon, later = "2025-01-01T12:00:00Z", "2025-01-01T12:00:01Z"
     pages = [
-        export(["uuid", "timestamp", "event"], [["a", noon, ""], [None, "2026-01-01T00:00:00Z", "x"], ["b", "?", "x"]], 1),
+        export(
+            ["uuid", "timestamp", "event"], [["a", noon, ""], [None, "2026-01-01T00:00:00Z", "x"], ["b", "?", "x"]], 1
+        ),
         export(["timestamp", "uuid"], [[noon, "tied"], [later, "c"], [later, "a"]], 2),
     ]
     sync(pages_frame(spark, pages), TELEMETRY, store)
-    assert rows(store.read("events"), "uuid", "event_name", "run_at") == [("a", "", run_time(1)), ("c", None, run_time(2))]
+    assert rows(store.read("events"), "uuid", "event_name", "run_at") == [
+        ("a", "", run_time(1)),
+        ("c", None, run_time(2)),
+    ]
 
 
 def test_web_events_get_one_folder_per_type(spark, store):
@@ -133,7 +151,9 @@ def test_web_events_get_one_folder_per_type(spark, store):
 
 
 def test_properties_take_the_catalogs_types(spark):
-    catalog = [{"name": n, "type": t} for n, t in [("seats", "string"), ("seats", "number"), ("hs_x", "bool"), ("vip", "bool")]]
+    catalog = [
+        {"name": n, "type": t} for n, t in [("seats", "string"), ("seats", "number"), ("hs_x", "bool"), ("vip", "bool")]
+    ]
     deals = [company(1, seats="2.5", vip="TRUE", hs_x="true"), company(2, seats="n/a", vip="yes")]
     pages = pages_frame(spark, [page("crm", "deal_properties", catalog), page("crm", "deals", deals)])
     items, types = crm.crm_items(pages, "deals"), crm.property_catalog(pages)

@@ -57,7 +57,9 @@ def test_resolution_quantiles_are_within_one_percent_of_rank(spark, odd_dir):
                list_sort(list(date_diff('hour', created_at::TIMESTAMP, solved_at::TIMESTAMP)))
         FROM ({specifications()["stage_tickets"]}) WHERE solved_at > created_at
         GROUP BY ALL ORDER BY 1 NULLS FIRST, 2""")
-    for estimated, (*group, hours) in zip(rows(resolution_time_quantiles(spark, odd_dir)), exact.fetchall(), strict=True):
+    for estimated, (*group, hours) in zip(
+        rows(resolution_time_quantiles(spark, odd_dir)), exact.fetchall(), strict=True
+    ):
         n = len(hours)
         assert estimated[:4] == (*group, n, hours[-1])
         for value, q in zip(estimated[4:], (0.5, 0.9, 0.99), strict=True):

@@ -17,7 +17,9 @@ def paying(spark, monthly_dollars, first_month=(2024, 1), rules=RULES):
             year, month = divmod(first_month[0] * 12 + first_month[1] - 1 + offset, 12)
             created = at(f"{year}-{month + 1:02d}-15")
             if dollars is not None:
-                invoices.append({"subscription_id": name, "status": "paid", "amount_paid": dollars * 100, "created": created})
+                invoices.append(
+                    {"subscription_id": name, "status": "paid", "amount_paid": dollars * 100, "created": created}
+                )
     return warehouse_of(
         spark,
         rules,

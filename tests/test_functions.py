@@ -107,7 +107,10 @@ def test_flattening_stops_at_the_depth_limit(spark):
 
 
 def test_fields_become_typed_columns(spark):
-    texts = ['{"n": 1, "x": 1, "mixed": 1, "o": {"flag": true}, "id": 5}', '{"x": 0.5, "mixed": "a", "N": [1], "v": null}']
+    texts = [
+        '{"n": 1, "x": 1, "mixed": 1, "o": {"flag": true}, "id": 5}',
+        '{"x": 0.5, "mixed": "a", "N": [1], "v": null}',
+    ]
     items = frame(spark, "id int, text string", ({"id": n, "text": t} for n, t in enumerate(texts)))
     items = items.select("id", F.parse_json("text").alias("fields"))
     spread, _ = spread_fields(items, FieldColumns(depth=2).discover(items), {})

@@ -37,7 +37,10 @@ def test_contraction_within_a_task(pairs):
 
 def test_components_of_a_graph_spread_over_many_small_chunks(spark, spark_settings):
     spark_settings(
-        {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "200"}
+        {
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.execution.arrow.maxRecordsPerBatch": "200",
+        }
     )
     rng = random.Random(1)
     links = [(f"chain{n}", f"chain{n + 1}") for n in range(40)]

@@ -14,7 +14,12 @@ ABSENT = "absent"
 
 def company_pages(snapshots):
     return [
-        page("crm", "companies", [{"id": i, "properties": {"lifecyclestage": s, "name": run}} for i, s in held.items()], run)
+        page(
+            "crm",
+            "companies",
+            [{"id": i, "properties": {"lifecyclestage": s, "name": run}} for i, s in held.items()],
+            run,
+        )
         for run, held in enumerate(snapshots, 1)
     ]
 
@@ -37,7 +42,9 @@ def versions_by_brute_force(snapshots):
 
 def test_folding_and_applying_agree_with_brute_force_across_a_stop(spark, store):
     rng = random.Random(3)
-    snapshots = [{f"c{n}": rng.choice(["a", "a", "b", None]) for n in range(60) if rng.random() < 0.8} for _ in range(5)]
+    snapshots = [
+        {f"c{n}": rng.choice(["a", "a", "b", None]) for n in range(60) if rng.random() < 0.8} for _ in range(5)
+    ]
     snapshots[2] = {}
     pages = company_pages(snapshots)
     with stopping_before_commit("crm_companies", after=2):

@@ -42,7 +42,9 @@ def write_exports(folder, **tables):
 def test_ingestion_flattens_stamps_and_survives_a_broken_export(lake, command, tmp_path):
     exports = write_exports(
         tmp_path / "exports",
-        billing_subscriptions=[{"id": "s", "metadata": {"workspace_id": " W "}, "created": "2025-01-01T00:00:00.000001Z"}],
+        billing_subscriptions=[
+            {"id": "s", "metadata": {"workspace_id": " W "}, "created": "2025-01-01T00:00:00.000001Z"}
+        ],
         support_tickets=[{"id": "t", "tags": ["a", None, "a"]}, {"id": "t", "tags": []}, {"id": "u"}],
     )
     assert command("ingest", exports) == 0
@@ -103,7 +105,11 @@ def test_the_activity_refresh_looks_back_three_days(spark, store):
     later = [engagement("newest", 0, "second"), engagement("in time", 72), engagement("too late", 72.01)]
     for engagements in ([], [engagement("newest", 0), engagement("old", 999)], later, later):
         refresh_activities(warehouse_of(spark, crm_engagements=engagements), store.table("t"))
-    assert by_key(store.read("t"), "activity_id", "owner_id") == {"newest": "second", "old": "first", "in time": "first"}
+    assert by_key(store.read("t"), "activity_id", "owner_id") == {
+        "newest": "second",
+        "old": "first",
+        "in time": "first",
+    }
 
 
 def test_the_usage_refresh_never_replaces_a_week_by_part_of_it(spark, store):

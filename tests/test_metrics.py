@@ -20,7 +20,9 @@ def warehouse(spark):
         crm_companies=[{"hs_object_id": "c", "industry": "FinTech"}, {"hs_object_id": "lone", "industry": "Retail"}],
         app_workspaces=[{"id": "w1", "hubspot_company_id": "c"}, {"id": "w2", "hubspot_company_id": "c"}],
         billing_subscriptions=[subscription("w1", 100), subscription("w2", 5000)],
-        crm_deals=[{"associated_company_id": "c", "dealstage": s} for s in ("closedwon", "closedlost", None, None)] + [{}],
+        crm_deals=[
+            {"associated_company_id": "c", "dealstage": s} for s in ("closedwon", "closedlost", None, None)
+        ] + [{}],
         crm_engagements=[
             {"associated_company_id": "c", "created_at": at(day)} for day in ("2024-06-29", "2024-06-30", "2025-01-05")
         ],
@@ -32,7 +34,9 @@ def test_every_metric_evaluates_and_adds_up_to_its_marts_control_total(spark, sm
     totals = overview.groupby(["mart", "metric"]).metric_value.sum().to_dict()
     assert totals.keys() == {(model, name) for model, mart in catalog.MARTS.items() for name in mart.metrics}
 
-    controls = {name: figures for name, *figures in duckdb_over(small_dir).sql(specifications()["transform_job"]).fetchall()}
+    controls = {
+        name: figures for name, *figures in duckdb_over(small_dir).sql(specifications()["transform_job"]).fetchall()
+    }
     sums = {
         "account_dimension": "total_mrr",
         "mrr_waterfall": "total_waterfall_mrr",
@@ -46,14 +50,22 @@ def test_every_metric_evaluates_and_adds_up_to_its_marts_control_total(spark, sm
         "product_activation": "sum_total_users",
         "deal_facts": "total_pipeline_value",
     }
-    counts = {"user_dimension": "total_users", "sales_activities": "total_activities", "trial_conversion": "total_trials"}
+    counts = {
+        "user_dimension": "total_users",
+        "sales_activities": "total_activities",
+        "trial_conversion": "total_trials",
+    }
     assert [totals[pair] for pair in sums.items()] == pytest.approx([float(controls[mart][1]) for mart in sums])
     assert [totals[pair] for pair in counts.items()] == [controls[mart][0] for mart in counts]
 
 
 def test_revenue_is_not_counted_once_per_deal_nor_deals_once_per_workspace(warehouse):
     query = MetricQuery(["total_accounts", "total_mrr", "total_deals", "win_rate"], by=["industry"])
-    assert rows(explore(warehouse, query)) == [(None, 0, 0, 1, 0.0), ("FinTech", 1, 5100, 4, 0.25), ("Retail", 1, 0, 0, None)]
+    assert rows(explore(warehouse, query)) == [
+        (None, 0, 0, 1, 0.0),
+        ("FinTech", 1, 5100, 4, 0.25),
+        ("Retail", 1, 0, 0, None),
+    ]
 
 
 def test_account_rows_find_their_own_attributes(warehouse):
@@ -64,7 +76,9 @@ def test_account_rows_find_their_own_attributes(warehouse):
 
 def test_filters_gap_filling_and_limits(warehouse):
     filters = [Equals("industry", "FINTECH"), InPastMonths("activity_at", 12)]
-    query = MetricQuery(["total_activities"], filters=filters, grain="quarter", fill_gaps=True, sort=["-total_activities"], limit=3)
+    query = MetricQuery(
+        ["total_activities"], filters=filters, grain="quarter", fill_gaps=True, sort=["-total_activities"], limit=3
+    )
     assert rows(explore(warehouse, query), "sort_position", "period_start", "total_activities") == [
         (1, date(2024, 4, 1), 1),
         (2, date(2025, 1, 1), 1),

@@ -14,8 +14,12 @@ PROBLEMS = {
     '{"results": []}': None,
     '{"results": 1, "results": [null]}': None,
     None: "no body",
-    **dict.fromkeys(["", "null", "<html>", GOOD[:-1], GOOD[:-9], f"[{GOOD}]", "{'results': []}"], "not one JSON object"),
-    **dict.fromkeys([GOOD + tail for tail in (" x", "}", "]", "]}", GOOD, f",{GOOD}", ',"a":1')], "not one JSON object"),
+    **dict.fromkeys(
+        ["", "null", "<html>", GOOD[:-1], GOOD[:-9], f"[{GOOD}]", "{'results': []}"], "not one JSON object"
+    ),
+    **dict.fromkeys(
+        [GOOD + tail for tail in (" x", "}", "]", "]}", GOOD, f",{GOOD}", ',"a":1')], "not one JSON object"
+    ),
     **dict.fromkeys(['{"Results": []}', '{"results": {}}', '{"results": "[1]"}', '{"results": null}'], "no item list"),
 }
 
@@ -23,7 +27,12 @@ PROBLEMS = {
 def test_a_page_is_good_only_as_one_object_with_a_list(spark):
     pages = pages_frame(spark, [page("crm", "deals", body) for body in PROBLEMS])
     assert by_key(page_entries(pages), "page_id", "problem") == dict(enumerate(PROBLEMS.values()))
-    assert rows(typed_items(pages, "crm", "deals", "id: string"), "page_id", "id") == [(0, "1"), (1, "1"), (2, None), (3, None)]
+    assert rows(typed_items(pages, "crm", "deals", "id: string"), "page_id", "id") == [
+        (0, "1"),
+        (1, "1"),
+        (2, None),
+        (3, None),
+    ]
 
 
 def test_both_ways_of_parsing_agree_on_odd_pages(spark, odd_dir):

@@ -30,7 +30,9 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, spark_setti
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
         }
     )
-    facts = spark.range(0, 90_000, numPartitions=8).selectExpr(f"if(id % 3 = 0, {hot_key}, id % 999) AS k", "hash(id) AS v")
+    facts = spark.range(0, 90_000, numPartitions=8).selectExpr(
+        f"if(id % 3 = 0, {hot_key}, id % 999) AS k", "hash(id) AS v"
+    )
     dimension = spark.range(2000).groupBy(F.expr("id % 999 AS k")).agg(F.max("id").alias("newest"))
     result = lookup(facts, dimension, "k").groupBy("k").agg(F.sum("v"), F.max("newest"), F.count("*").alias("n"))
     assert sum(row.n for row in result.collect()) == 90_000

@@ -77,11 +77,18 @@ def test_an_outage_and_a_surge_are_anomalies(spark):
     per_day = [2] * 14 + [0] + [2] * 3 + [40]
     workspaces = [{"created_at": run_time(day)} for day, count in enumerate(per_day, 1) for _ in range(count)]
     found = monitors.volume_anomalies(warehouse_of(spark, app_workspaces=workspaces).raw)
-    assert rows(found, "bucket_start", "row_count", "direction") == [(run_time(15), 0, "low"), (run_time(19), 40, "high")]
+    assert rows(found, "bucket_start", "row_count", "direction") == [
+        (run_time(15), 0, "low"),
+        (run_time(19), 40, "high"),
+    ]
 
 
 def test_drift_compares_each_run_with_the_last_one_that_had_items(spark):
-    runs = [[{"same": 1, "gone": True, "mixed": 1, "null": None}], [], [{"same": 2.5, "mixed": "1", "new": []}, {"mixed": 1}]]
+    runs = [
+        [{"same": 1, "gone": True, "mixed": 1, "null": None}],
+        [],
+        [{"same": 2.5, "mixed": "1", "new": []}, {"mixed": 1}],
+    ]
     pages = pages_frame(spark, [page("support", "tickets", items, run) for run, items in enumerate(runs, 1)])
     assert [row[2:] for row in rows(drift.schema_drift(drift.field_types(pages)))] == [
         (run_time(3), "gone", "removed", "boolean", None),

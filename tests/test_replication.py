@@ -16,7 +16,9 @@ BIGINT, TEXT = 20, 25
 
 
 def relation(lsn, name="things", **types):
-    columns = [{"name": n, "type_id": t, "atttypmod": 655366} for n, t in (types or {"id": BIGINT, "name": TEXT}).items()]
+    columns = [
+        {"name": n, "type_id": t, "atttypmod": 655366} for n, t in (types or {"id": BIGINT, "name": TEXT}).items()
+    ]
     return {"lsn": lsn, "xid": 0, "op": "R", "relation_id": 1, "relation_name": name, "columns": columns}
 
 
@@ -36,7 +38,9 @@ def land(spark, store):
 
     def land_run(*messages, snapshot=(), replica=THINGS):
         run = len(landed) + 1
-        landed.extend([page("app_db", "changes", list(messages), run), page("app_db", "things_snapshot", [*snapshot], run)])
+        landed.extend(
+            [page("app_db", "changes", list(messages), run), page("app_db", "things_snapshot", [*snapshot], run)]
+        )
         replicate(pages_frame(spark, landed), store, [replica])
         return replica.read(store)
 

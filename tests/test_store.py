@@ -49,7 +49,9 @@ def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, store):
     table, files = store.table("t"), FEW_FILES + 4
     table.replace(spark.range(0, files * 10, numPartitions=files).selectExpr("id", "'old' AS value"))
     before = set(table.live_files())
-    table.merge(frame(spark, "id bigint, value string", [{"id": 5, "value": "new"}, {"id": -1, "value": "new"}]), ["id"])
+    table.merge(
+        frame(spark, "id bigint, value string", [{"id": 5, "value": "new"}, {"id": -1, "value": "new"}]), ["id"]
+    )
     assert len(before - set(table.live_files())) == 1
     assert rows(table.read().groupBy("value").count()) == [("new", 2), ("old", files * 10 - 1)]
 

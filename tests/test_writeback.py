@@ -9,8 +9,12 @@ from tidebook.writeback.requests import build_requests
 
 
 def requests_frame(spark, bodies):
-    records = ({"kind": "company", "object_id": i, "method": "PATCH", "path": f"/{i}", "body": b} for i, b in bodies.items())
-    return frame(spark, "kind string, object_id string, method string, path string, body string, urgency double", records)
+    records = (
+        {"kind": "company", "object_id": i, "method": "PATCH", "path": f"/{i}", "body": b} for i, b in bodies.items()
+    )
+    return frame(
+        spark, "kind string, object_id string, method string, path string, body string, urgency double", records
+    )
 
 
 def test_the_body_of_a_company_request(spark):

@@ -46,8 +46,6 @@ def refresh_feature_usage(warehouse: Warehouse, table: Table, lookback: timedelt
     """
     events = warehouse.events
     if newest := _newest(table, "usage_week"):
-        cut_off = newest - lookback
-        monday = datetime.combine(cut_off.date() - timedelta(days=cut_off.weekday()), datetime.min.time(), cut_off.tzinfo)
-        events = events.where(F.col("occurred_at") >= monday)
+        events = events.where(F.col("occurred_at") >= F.date_trunc("week", F.lit(newest - lookback)))
     usage = product.weekly_feature_usage(events, warehouse.workspace_segments, warehouse.rules)
     _merge_in_time_order(table, usage, "usage_id", "usage_week")

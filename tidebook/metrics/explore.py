@@ -85,7 +85,7 @@ def explore(warehouse: Warehouse, query: MetricQuery) -> DataFrame:
         everything = {name: metric for metrics in wanted.values() for name, metric in metrics.items()}
         result = side_by_side([result, periods_spanned(result, "period_start", query.grain)], everything, groups)
 
-    order = [F.desc_nulls_last(name[1:]) if name[0] == "-" else F.asc_nulls_last(name) for name in (*query.sort, *groups)]
+    order = [F.desc_nulls_last(key[1:]) if key[0] == "-" else F.asc_nulls_last(key) for key in (*query.sort, *groups)]
     if query.limit is not None:
         return top_rows(result, order or [F.lit(True)], query.limit)
     return result.orderBy(*order) if query.sort else result
@@ -106,7 +106,8 @@ def with_account_attributes(
     rows: DataFrame, warehouse: Warehouse, key: tuple[str, ...], attributes: Collection[str]
 ) -> DataFrame:
     """Rows with attributes of their account, taken from its primary row if `key` is just the account id."""
-    accounts = next((table for table in map(warehouse.model, ACCOUNT_MODELS) if {*attributes} <= {*table.columns}), None)
+    candidates = map(warehouse.model, ACCOUNT_MODELS)
+    accounts = next((table for table in candidates if set(attributes) <= set(table.columns)), None)
     if accounts is None:
         raise ValueError(f"unknown dimension among {', '.join(sorted(attributes))}")
     if key == BY_ACCOUNT:
@@ -117,7 +118,9 @@ def with_account_attributes(
     return linked.drop("_link")
 
 
-def additive_series(rows: DataFrame, time_column: str, metrics: Mapping[str, Metric], grains: Sequence[str]) -> DataFrame:
+def additive_series(
+    rows: DataFrame, time_column: str, metrics: Mapping[str, Metric], grains: Sequence[str]
+) -> DataFrame:
     """Gap-free series of row counts and sums at several grains, which are added up from one daily series."""
     daily = evaluate(rows.withColumn("day", F.to_date(time_column)), metrics, ["day"])
     days = union_all([daily, periods_spanned(rows, time_column, "day").toDF("day")])

@@ -43,8 +43,9 @@ class Entity:
         """One snapshot per run with a good page of live objects, in the form that `fold_snapshots` takes."""
         fields = ", ".join(f"{field}: string" for field, _ in self.tracked.values())
         if self.connector == "crm":
-            live = typed_items(pages.where("NOT archived"), "crm", self.resource, f"id: string, properties: struct<{fields}>")
-            items = live.select("*", "properties.*")
+            # Only the CRM archives objects, and it keeps their fields under `properties`.
+            live, nested = pages.where("NOT archived"), f"id: string, properties: struct<{fields}>"
+            items = typed_items(live, self.connector, self.resource, nested).select("*", "properties.*")
         else:
             items = typed_items(pages, self.connector, self.resource, f"id: string, {fields}")
         values = (convert_text(F.col(field), to).alias(name) for name, (field, to) in self.tracked.items())

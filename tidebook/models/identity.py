@@ -65,7 +65,7 @@ def account_rows(profiles: DataFrame, workspaces: DataFrame, companies: DataFram
 
 
 def account_spine(accounts: DataFrame, links: DataFrame) -> DataFrame:
-    """The `account_rows` with `is_primary`, true for an account's lowest workspace id among the `workspace_accounts`."""
+    """The `account_rows` with `is_primary`, true for each account's lowest workspace id."""
     lowest = links.groupBy("account_id").agg(F.min("workspace_id").alias("lowest_workspace_id"))
     flagged = lookup(accounts, lowest, "account_id")
     return flagged.withColumn("is_primary", F.equal_null("workspace_id", "lowest_workspace_id")).drop(

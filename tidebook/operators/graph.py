@@ -29,11 +29,11 @@ JUMPS_PER_PASS = 3
 def connected_components(links: DataFrame, batches_per_chunk: int = BATCHES_PER_CHUNK) -> DataFrame:
     """Each `node` of undirected `(source, target)` links with its `component`, which is named after one of its nodes.
 
-    Nodes are text, and a link from a node to itself just declares the node. In each pass every task contracts the
-    links it holds; the pieces that share a node then form the next, smaller graph, from which finished components
-    have dropped out. Links are sent to their end with the higher hash, and a piece is named after its lowest, so
-    each pass does at least a step of randomised contraction (Bögeholz, Brand and Todor, 2020): the graph shrinks by
-    a constant factor whatever its shape. A hub's links are split over tasks like any oversized partition.
+    Nodes are text, and a link from a node to itself just declares the node. In each pass every task joins the
+    links it holds into pieces; pieces that share a node then form the next, smaller graph, from which finished
+    components have dropped out. Links are sent to their end with the higher hash, and a piece is named after its
+    lowest, so each pass does at least a step of randomised contraction (Bögeholz, Brand and Todor, 2020): the graph
+    shrinks by a constant factor whatever its shape. A hub's links are split over tasks like any oversized partition.
     """
     levels = []
     while True:

@@ -20,7 +20,7 @@ def lookup(
     that shuffle; a broadcast join pays nothing for it.
     """
     keyed = dimension.withColumnRenamed(key, "_key")
-    condition = F.col(key) == F.greatest("_key", "_key")
+    condition = F.expr(f"{key} = greatest(_key, _key)")
     return facts.join(keyed, condition if where is None else condition & where, how).drop("_key")
 
 

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from tidebook.functions.logic import column_named
+from tidebook.functions.logic import quoted
 
 SEPARATOR = "__"
 
@@ -16,20 +16,19 @@ SEPARATOR = "__"
 def flatten_structs(rows: DataFrame, max_depth: int | None = None) -> DataFrame:
     """Replace each struct by `parent__child` columns. Structs more than `max_depth` levels down stay as JSON text."""
 
-    def leaves(name: str, value: Column, data_type: DataType, depth: int) -> Iterator[Column]:
+    def leaves(path: tuple[str, ...], data_type: DataType) -> Iterator[str]:
+        value, name = ".".join(map(quoted, path)), quoted(SEPARATOR.join(path))
         if not isinstance(data_type, StructType):
-            yield value.alias(name)
-        elif depth == max_depth:
-            yield F.to_json(value).alias(name)
+            yield f"{value} AS {name}"
+        elif len(path) - 1 == max_depth:
+            yield f"to_json({value}) AS {name}"
         else:
             for child in data_type:
-                yield from leaves(name + SEPARATOR + child.name, value[child.name], child.dataType, depth + 1)
+                yield from leaves((*path, child.name), child.dataType)
 
     if not any(isinstance(column.dataType, StructType) for column in rows.schema):
         return rows
-    return rows.select(
-        *(leaf for top in rows.schema for leaf in leaves(top.name, column_named(top.name), top.dataType, 0))
-    )
+    return rows.selectExpr(*(leaf for column in rows.schema for leaf in leaves((column.name,), column.dataType)))
 
 
 def child_table(rows: DataFrame, key: str, array_column: str, parent_key: str) -> DataFrame:

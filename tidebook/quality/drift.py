@@ -36,7 +36,7 @@ def schema_drift(types: DataFrame) -> DataFrame:
     types = materialize(types)
     in_order = Window.partitionBy("run.connector", "run.resource").orderBy("run.run_at")
     runs = types.select("run").distinct()
-    neighbours = runs.select("run", F.lead("run").over(in_order).alias("next"), F.lag("run").over(in_order).alias("last"))
+    neighbours = runs.withColumns({"next": F.lead("run").over(in_order), "last": F.lag("run").over(in_order)})
     # Each type is the new one in its own run, unless that is the first, and the old one in the next.
     sides = lookup(types, neighbours, "run").selectExpr(
         "field_name",
@@ -50,7 +50,7 @@ def schema_drift(types: DataFrame) -> DataFrame:
     return compared.where("NOT old_type <=> new_type").selectExpr(
         "compared.*",
         "field_name",
-        "CASE WHEN old_type IS NULL THEN 'added' WHEN new_type IS NULL THEN 'removed' ELSE 'retyped' END AS change_type",
+        "if(old_type IS NULL, 'added', if(new_type IS NULL, 'removed', 'retyped')) AS change_type",
         "old_type",
         "new_type",
     )

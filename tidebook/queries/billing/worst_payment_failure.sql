@@ -1,5 +1,6 @@
 SELECT s.metadata.workspace_id AS workspace_id,
-       CASE WHEN bool_or(failure_code IN ('fraudulent', 'issuer_declined', 'stolen_card', 'lost_card')) THEN 'fraud_risk'
+       CASE WHEN bool_or(failure_code IN ('fraudulent', 'issuer_declined', 'stolen_card', 'lost_card'))
+           THEN 'fraud_risk'
             WHEN bool_or(failure_code IN ('insufficient_funds', 'balance_insufficient')) THEN 'funds_issue'
             WHEN bool_or(failure_code IN ('card_declined', 'expired_card', 'card_velocity_exceeded')) THEN 'card_issue'
             ELSE 'other' END AS payment_failure_category,

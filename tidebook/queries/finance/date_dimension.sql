@@ -8,7 +8,8 @@ SELECT d AS date_day, year(d)::INT AS calendar_year, quarter(d)::INT AS calendar
        dayname(d) AS day_of_week_name, dayofyear(d)::INT AS day_of_year, isodow(d) > 5 AS is_weekend,
        CASE WHEN year(d) > 2026 THEN NULL
             WHEN month(d) = 11 AND dayname(d) = 'Thursday' AND day(d) BETWEEN 22 AND 28 THEN 'Thanksgiving'
-            ELSE MAP {'01-01': 'New Year''s Day', '07-04': 'Independence Day', '12-25': 'Christmas'}[strftime(d, '%m-%d')]
+            ELSE MAP {'01-01': 'New Year''s Day', '07-04': 'Independence Day',
+            '12-25': 'Christmas'}[strftime(d, '%m-%d')]
        END AS holiday_name,
        holiday_name IS NOT NULL AS is_holiday
 FROM days

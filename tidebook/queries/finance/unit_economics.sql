@@ -15,5 +15,6 @@ SELECT account_segment, n AS active_accounts, total::DECIMAL(18, 2) AS total_seg
        (SELECT round(avg((100 * nrr_pct)::BIGINT)) / 100 FROM recent)::DECIMAL(18, 2) AS avg_nrr_pct,
        (SELECT round(avg((100 * grr_pct)::BIGINT)) / 100 FROM recent)::DECIMAL(18, 2) AS avg_grr_pct,
        if(churn_points > 0, round(10000 * cents / n / churn_points) / 100, NULL)::DECIMAL(18, 2) AS estimated_ltv,
-       if(churn_points > 0 AND cents > 0, round(1000000 / 12 / churn_points) / 100, NULL)::DECIMAL(18, 2) AS ltv_arr_ratio
+       if(churn_points > 0 AND cents > 0, round(1000000 / 12 / churn_points) / 100, NULL)::DECIMAL(18, 2)
+           AS ltv_arr_ratio
 FROM segments

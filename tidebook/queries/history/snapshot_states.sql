@@ -21,4 +21,5 @@ WITH runs AS (
     ORDER BY arrival DESC
 )
 SELECT resource, id, run_at, tracked, lag(tracked) OVER (PARTITION BY resource, id ORDER BY run_at) AS earlier
-FROM runs LEFT JOIN (SELECT DISTINCT resource, id FROM seen) USING (resource) LEFT JOIN seen USING (resource, id, run_at)
+FROM runs LEFT JOIN (SELECT DISTINCT resource, id FROM seen) USING (resource) LEFT JOIN seen
+    USING (resource, id, run_at)

@@ -15,11 +15,13 @@ WITH loaded(output_name, row_count) AS (
 SELECT *
 FROM (
     SELECT 'load' AS stage, * FROM loaded
-    UNION ALL SELECT 'history', * FROM loaded WHERE output_name IN ('billing_subscriptions', 'crm_deals', 'crm_companies')
+    UNION ALL SELECT 'history', * FROM loaded WHERE output_name IN ('billing_subscriptions', 'crm_deals',
+                     'crm_companies')
     UNION ALL SELECT 'mart', table_name, row_count FROM transform_job
     UNION ALL SELECT 'quality', check_name, failures FROM quality_report_job
     UNION ALL SELECT 'sync', kind, count(object_id)
-              FROM (VALUES ('company'), ('contact'), ('link')) feeds(kind) LEFT JOIN sync_requests USING (kind) GROUP BY kind
+              FROM (VALUES ('company'), ('contact'), ('link')) feeds(kind) LEFT JOIN sync_requests USING (kind)
+              GROUP BY kind
 )
 WHERE stage = 'load'
    OR NOT EXISTS (FROM source_freshness WHERE status = 'error' AND checked_at = '2025-06-30 07:00:00+00')

@@ -6,7 +6,8 @@ WITH counted AS (
     WHERE associated_company_id IS NOT NULL GROUP BY ALL
 ), periods AS (
     SELECT grain,
-           unnest(generate_series(min(period_start), max(period_start), ('1 ' || grain)::INTERVAL))::DATE AS period_start
+           unnest(generate_series(min(period_start), max(period_start), ('1 ' || grain)::INTERVAL))::DATE
+               AS period_start
     FROM counted GROUP BY grain
 )
 SELECT grain, period_start, ifnull(activities, 0) AS total_activities, ifnull(calls, 0) AS total_calls,

@@ -10,5 +10,6 @@ cells(chart, label, metrics, amounts) AS (
               FROM subscribers GROUP BY 2
 )
 SELECT chart, label, unnest(metrics) AS metric, sort_position, unnest(amounts)::DOUBLE AS metric_value
-FROM (SELECT *, (row_number() OVER (PARTITION BY chart ORDER BY amounts[1] DESC, label))::INT AS sort_position FROM cells)
+FROM (SELECT *, (row_number() OVER (PARTITION BY chart ORDER BY amounts[1] DESC, label))::INT AS sort_position
+FROM cells)
 WHERE sort_position <= 500

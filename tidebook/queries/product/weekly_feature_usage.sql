@@ -10,5 +10,6 @@ WITH counted AS (
            count(DISTINCT id) AS total_events, count(DISTINCT occurred_at::DATE) AS active_days
     FROM product_events WHERE workspace_id IS NOT NULL GROUP BY ALL
 )
-SELECT md5(concat_ws('-', workspace_id, feature_category, usage_week)) AS usage_id, counted.*, account_id, account_segment
+SELECT md5(concat_ws('-', workspace_id, feature_category, usage_week)) AS usage_id, counted.*, account_id,
+       account_segment
 FROM counted LEFT JOIN icp_score USING (workspace_id)

@@ -29,7 +29,8 @@ WITH ids(name, value) AS (
            'salesqualifiedlead', 'opportunity', 'customer', 'evangelist', 'other') FROM crm_companies
     UNION ALL SELECT 'crm_companies.hs_lead_status', hs_lead_status IN ('NEW', 'OPEN', 'IN_PROGRESS',
                      'ATTEMPTED_TO_CONTACT', 'CONNECTED', 'BAD_TIMING', 'UNQUALIFIED') FROM crm_companies
-    UNION ALL SELECT 'crm_engagements.engagement_type', engagement_type IN ('CALL', 'EMAIL', 'MEETING') FROM crm_engagements
+    UNION ALL SELECT 'crm_engagements.engagement_type', engagement_type IN ('CALL', 'EMAIL', 'MEETING')
+              FROM crm_engagements
     UNION ALL SELECT 'app_users.role', role IN ('admin', 'member', 'viewer', 'billing', 'owner') FROM app_users
     UNION ALL SELECT 'billing_subscriptions.status', status IN ('active', 'trialing', 'past_due', 'canceled',
                      'incomplete', 'incomplete_expired', 'unpaid') FROM billing_subscriptions
@@ -37,14 +38,16 @@ WITH ids(name, value) AS (
               FROM billing_invoices
     UNION ALL SELECT 'billing_payments.status', status IN ('requires_payment_method', 'requires_confirmation',
                      'requires_action', 'processing', 'succeeded', 'canceled', 'failed') FROM billing_payments
-    UNION ALL SELECT 'support_tickets.status', status IN ('new', 'open', 'pending', 'hold', 'solved', 'closed', 'deleted')
+    UNION ALL SELECT 'support_tickets.status', status IN ('new', 'open', 'pending', 'hold', 'solved', 'closed',
+                     'deleted')
               FROM support_tickets
     UNION ALL SELECT 'support_tickets.priority', priority IN ('urgent', 'high', 'normal', 'low') FROM support_tickets
 ), tallies(check_name, severity, failures) AS (
     SELECT name || '.unique', 'error', count(*) FILTER (copies > 1)
     FROM (SELECT name, count(*) AS copies FROM ids GROUP BY name, value) GROUP BY name
     UNION ALL SELECT name || '.not_null', 'error', count(*) - count(value) FROM required GROUP BY name
-    UNION ALL SELECT name || '.accepted_values', if(name LIKE 'billing%', 'warn', 'error'), count(*) FILTER (NOT is_listed)
+    UNION ALL SELECT name || '.accepted_values', if(name LIKE 'billing%', 'warn', 'error'),
+                     count(*) FILTER (NOT is_listed)
               FROM coded GROUP BY name
 )
 SELECT *, if(failures = 0, 'pass', severity) AS status FROM tallies

@@ -26,16 +26,18 @@ PREFERRED_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # By default each path of a partitioned table is listed by a task of its own, up to ten thousand.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
-    # Unlike the legacy encoding this one has min/max statistics, so time filters skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-# Read once when Spark starts, so they apply only to sessions made by `get_session`.
+# These apply only to sessions made by `get_session`.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
+    # The marts' plans are large: don't record a call site for every column, and keep their generated code.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Unlike the legacy encoding this one has min/max statistics, so time filters skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 MAX_CONCURRENT_ACTIONS = 12
