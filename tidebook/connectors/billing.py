@@ -21,7 +21,13 @@ def billing_connector(end: datetime, start: datetime = BILLING_START) -> Connect
     """The connector for the billing objects created from `start` up to, not including, `end`."""
 
     def created_in_period(items: DataFrame) -> DataFrame:
-        rows = item_rows(items, created_at=payload.epoch_instant(F.col("item"), "created"), fields=F.col("item"))
+        item = F.col("item")
+        rows = item_rows(
+            items,
+            created_at=payload.epoch_instant(item, "created"),
+            amount_cents=payload.typed(item, "amount", data_type="bigint"),
+            fields=item,
+        )
         return rows.where((F.col("created_at") >= start) & (F.col("created_at") < end))
 
     appended = Resource((Load(Mode.APPEND, created_in_period, cursor=Cursor("created_at", start), fields=FLATTENED),))

@@ -6,9 +6,9 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,7 +49,8 @@ class Scorecard:
             array_to_vector(F.array(*features).cast("array<double>")).alias("features"),
             F.col(label).cast("double").alias("label"),
         )
-        model = LogisticRegression(regParam=PRIOR_STRENGTH / total, tol=1e-5).fit(vectors)
+        # With few features, this solver's Newton steps need a handful of passes where gradient steps need dozens.
+        model = GeneralizedLinearRegression(family="binomial", regParam=PRIOR_STRENGTH / total).fit(vectors)
         weights = (round(float(weight), WEIGHT_DIGITS) for weight in model.coefficients.toArray())
         return cls(round(model.intercept, WEIGHT_DIGITS), dict(zip(features, weights, strict=True)))
 

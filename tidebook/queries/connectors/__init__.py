@@ -69,10 +69,8 @@ def crm_connector_sync(spark: SparkSession, data_dir: str, options: Options = SA
 
 def billing_connector_sync(spark: SparkSession, data_dir: str, options: Options = SAMPLE) -> DataFrame:
     """Replace editable billing resources and append immutable ones from their cursor; list what is stored."""
-    columns = {"id": "string", "created_at": "timestamp", "status": "string", "amount": "string", "run_at": "timestamp"}
-    return _synced(spark, data_dir, options, billing_connector(options.rules.as_of), columns).selectExpr(
-        "resource", "id", "created_at", "status", "try_cast(amount AS bigint) AS amount_cents", "run_at"
-    )
+    columns = {"id": "string", "created_at": "timestamp", "status": "string", "amount_cents": "bigint"}
+    return _synced(spark, data_dir, options, billing_connector(options.rules.as_of), columns | {"run_at": "timestamp"})
 
 
 def support_connector_sync(spark: SparkSession, data_dir: str, options: Options = SAMPLE) -> DataFrame:

@@ -13,4 +13,4 @@ SELECT * EXCLUDE (cells, names),
            if((cells[i] ->> 'col_data_category') = 't', cells[i] ->> 'col_data', NULL))) AS texts,
        len(list_filter(cells, lambda cell: ifnull(cell ->> 'col_data_category', '') NOT IN ('t', 'n'))) = 0 AS is_whole
 FROM described
-WHERE NOT starts_with(relation_name, '_')
+WHERE starts_with(relation_name, '_') IS NOT TRUE

@@ -86,5 +86,5 @@ def committed_changes(messages: DataFrame, layouts: DataFrame) -> DataFrame:
     )
     changes = messages.where(F.col("op").isin(*CHANGE_OPS)).drop("relation_name", "columns", "commit_ts")
     in_layout = F.expr("lsn > layout_from AND (layout_to IS NULL OR lsn < layout_to)")
-    replicated = layouts.where(~F.col("relation_name").startswith(INTERNAL_PREFIX))
+    replicated = layouts.where(~holds(F.col("relation_name").startswith(INTERNAL_PREFIX)))
     return lookup(lookup(changes, commits, "xid", "inner"), replicated, "relation_id", "inner", where=in_layout)

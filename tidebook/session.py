@@ -24,9 +24,9 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Size the partitions of a cached batch by its data, as for any other shuffle.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # By default each path of a partitioned table is listed by a task of its own, up to ten thousand.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
+# Spark's defaults for these are meant for a cluster. On one machine they are set to its number of cores.
+TASK_COUNT_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
 
 # These apply only to sessions made by `get_session`.
 STARTUP_SETTINGS = {
@@ -57,8 +57,7 @@ def configure(spark: SparkSession) -> SparkSession:
         spark.conf.set(key, value)
     preferred = dict(PREFERRED_SETTINGS)
     if spark.sparkContext.master.startswith("local["):
-        # Spark's default of 200 is meant for a cluster; on one machine it mostly makes empty files and tasks.
-        preferred["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        preferred |= dict.fromkeys(TASK_COUNT_SETTINGS, str(spark.sparkContext.defaultParallelism))
     for key, value in preferred.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

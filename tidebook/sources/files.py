@@ -26,6 +26,10 @@ class Folder:
         """Whether a file or folder of this name is inside."""
         return self._fs.exists(self._child(name))
 
+    def names(self, pattern: str) -> list[str]:
+        """The last part of each path inside that matches a glob pattern."""
+        return [status.getPath().getName() for status in self._fs.globStatus(self._child(pattern))]
+
     def read_text(self, name: str) -> str:
         """The whole of a small UTF-8 file."""
         stream = self._fs.open(self._child(name))
@@ -36,7 +40,7 @@ class Folder:
 
     def create_text(self, name: str, content: str) -> None:
         """Make a new file appear whole or not at all. An existing file is never replaced."""
-        files, draft = self._without_checksum_files(), self._child(f"_draft-{uuid.uuid4().hex}")
+        files, draft = self._without_checksum_files(), self._child(f"{name}.draft-{uuid.uuid4().hex}")
         stream = files.create(draft, False)
         try:
             stream.write(content.encode())

@@ -1,8 +1,8 @@
 """Parquet tables that change all at once or not at all.
 
 Overwriting a Parquet folder destroys the old rows before the new ones exist. Here every write goes to a folder of its
-own and is then published by a small numbered commit file, which lists the table's live files together with the job's
-progress (`state`). A job that stops anywhere leaves the previous table and the matching progress in place.
+own and is then published by a small numbered commit file, which lists the table's live folders together with the
+job's progress (`state`). A job that stops anywhere leaves the previous table and the matching progress in place.
 
 Nothing is ever deleted. Each table expects one writer at a time.
 """
@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
+from posixpath import dirname
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from pyspark.sql.types import BooleanType, StructType
 
 from tidebook.functions.logic import quoted
 from tidebook.operators.merge import stack, upsert, with_keys_in, without_keys_in
+from tidebook.operators.rows import collect_few
 from tidebook.session import configure
 from tidebook.sources.files import Folder
 from tidebook.sources.scratch import cached
@@ -31,15 +33,16 @@ WRITE_COLUMN = "_write"
 FEW_FILES = 16
 
 State = Mapping[str, Any]
+Change = Callable[[DataFrame], DataFrame]
 Combine = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One version of a table. File names are relative to its data folder."""
+    """One version of a table. Its `paths` are folders under `data`, or single files where a merge took the others."""
 
     schema: dict | None = None
-    files: list[str] = field(default_factory=list)
+    paths: list[str] = field(default_factory=list)
     state: dict[str, Any] = field(default_factory=dict)
 
 
@@ -55,7 +58,7 @@ class Table:
         self.path = path.rstrip("/")
         self.partition_by = partition_by
         self._data = f"{self.path}/data"
-        self._commits = Folder(spark, f"{self.path}/commits")
+        self._folder = Folder(spark, self.path)
         self.version = self._newest_version()
         self._current = self._read_commit(self.version)
 
@@ -80,25 +83,24 @@ class Table:
 
     def live_files(self) -> list[str]:
         """The files of the current version. A retention policy may remove any other file under `data`."""
-        return [f"{self._data}/{name}" for name in self._current.files]
+        return self.read().inputFiles()
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of the partitions with the given values (as text) without listing the others."""
-        return self._scan(self._current.files if partitions is None else self._files_in(partitions))
+        return self._scan(self._current.paths if partitions is None else self._paths_in(partitions))
 
     def appended_since(self, version: int) -> DataFrame:
         """The rows that an append-only table gained after `version`."""
-        seen = set(self._read_commit(version).files)
-        return self._scan(name for name in self._current.files if name not in seen)
+        return self._scan(set(self._current.paths) - set(self._read_commit(version).paths))
 
     def replace(self, rows: DataFrame, state: State | None = None) -> None:
         """Make `rows` the whole table."""
-        self._write(rows, [], state)
+        self._write(rows, (), state)
 
     def append(self, rows: DataFrame, state: State | None = None) -> None:
         """Add `rows`. New columns are null in older rows."""
         if self.exists:
-            self._rewrite(set(), lambda stored: stack(stored, rows), state)
+            self._rewrite((), self._current.paths, lambda stored: stack(stored, rows), state)
         else:
             self.replace(rows, state)
 
@@ -126,72 +128,78 @@ class Table:
         """
         if not self.exists:
             self.replace(rows, state)
-        elif len(self._current.files) <= FEW_FILES:
-            self._rewrite(set(self._current.files), lambda stored: combine(stored, rows, keys), state)
-        else:
-            with cached(rows) as batch:
-                self._rewrite(self._files_holding(batch, keys), lambda stored: combine(stored, batch, keys), state)
-
-    def update(
-        self, partitions: Collection[str], change: Callable[[DataFrame], DataFrame], state: State | None = None
-    ) -> None:
+            return
+        with cached(rows) as batch:
+            files = set(map(_relative, self.live_files()))
+            hit = files if len(files) <= FEW_FILES else self._files_holding(batch, keys)
+            hit_folders = set(map(dirname, hit))
+            spared = {name for name in files - hit if dirname(name) in hit_folders}
+            kept = spared | (set(self._current.paths) - hit_folders - hit)
+            self._rewrite(hit, kept, lambda stored: combine(stored, batch, keys), state)
+
+    def update(self, partitions: Collection[str], change: Change, state: State | None = None) -> None:
         """Replace the rows of some partitions by `change` of them. The result may add rows to any partition."""
-        self._rewrite(set(self._files_in(partitions)), change, state)
+        replaced = self._paths_in(partitions)
+        self._rewrite(replaced, set(self._current.paths) - replaced, change, state)
 
     def record(self, state: State) -> None:
         """Record progress that changed no rows."""
-        self._publish(self._current.schema, self._current.files, state)
+        self._publish(self._current.schema, self._current.paths, state)
 
-    def _files_in(self, partitions: Collection[str]) -> list[str]:
+    def _paths_in(self, partitions: Collection[str]) -> set[str]:
         folders = {f"{self.partition_by}={value}" for value in partitions}
-        return [name for name in self._current.files if name.split("/")[1] in folders]
+        return {path for path in self._current.paths if path.split("/")[1] in folders}
 
     def _partitions_of(self, rows: DataFrame) -> list[str]:
-        return [row[0] for row in rows.select(F.col(self.partition_by).cast("string")).distinct().collect()]
+        values = rows.select(F.col(self.partition_by).cast("string")).distinct()
+        return [value for (value,) in collect_few(values, "partitions in one batch")]
 
     def _files_holding(self, batch: DataFrame, keys: Sequence[str]) -> set[str]:
         located = self.read().select(*keys, "_metadata.file_path")
         paths = with_keys_in(located, batch, keys).select("file_path").distinct().collect()
         return {_relative(row.file_path) for row in paths}
 
-    def _rewrite(self, files: set[str], change: Callable[[DataFrame], DataFrame], state: State | None) -> None:
-        """Replace `files` by `change` of their rows. If a column goes or changes type, every file has to follow."""
-        rows = change(self._scan(sorted(files)))
+    def _rewrite(self, replaced: Iterable[str], kept: Iterable[str], change: Change, state: State | None) -> None:
+        """Write `change` of the `replaced` paths' rows. If a column goes or changes type, no path can be `kept`."""
+        rows = change(self._scan(replaced))
         new_types = dict(rows.dtypes)
         if any(new_types.get(column.name) != column.dataType.simpleString() for column in self.schema):
-            files, rows = set(self._current.files), change(self.read())
-        self._write(rows, [name for name in self._current.files if name not in files], state)
+            rows, kept = change(self.read()), ()
+        self._write(rows, kept, state)
 
-    def _scan(self, files: Iterable[str]) -> DataFrame:
+    def _scan(self, paths: Iterable[str]) -> DataFrame:
         if not self.exists:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        schema, paths = self.schema, [f"{self._data}/{name}" for name in files]
-        rows = self.spark.read.schema(schema).option("basePath", self._data).parquet(*paths)
-        return rows.selectExpr(*map(quoted, schema.names))
+        reader = self.spark.read.schema(self.schema).option("basePath", self._data)
+        rows = reader.parquet(*(f"{self._data}/{path}" for path in sorted(paths)))
+        return rows.selectExpr(*map(quoted, self.schema.names))
 
-    def _write(self, rows: DataFrame, kept_files: list[str], state: State | None) -> None:
-        folder = f"{self._data}/{WRITE_COLUMN}=v{self.version + 1}-{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, kept: Iterable[str], state: State | None) -> None:
+        name = f"{WRITE_COLUMN}=v{self.version + 1}-{uuid.uuid4().hex}"
         if self.partition_by and rows.schema[self.partition_by].dataType != BooleanType():
             # Otherwise every task writes a file into every partition. A large partition is still split over tasks.
             rows = rows.hint("rebalance", self.partition_by)
-        rows.write.parquet(folder, partitionBy=self.partition_by)
-        written = self.spark.read.schema(rows.schema).parquet(folder).inputFiles()
-        self._publish(rows.schema.jsonValue(), kept_files + sorted(map(_relative, written)), state)
+        rows.write.parquet(f"{self._data}/{name}", partitionBy=self.partition_by)
+        if self.partition_by:
+            written = [f"{name}/{partition}" for partition in self._folder.names(f"data/{name}/{self.partition_by}=*")]
+        else:
+            written = [name]
+        self._publish(rows.schema.jsonValue(), sorted([*kept, *written]), state)
 
-    def _publish(self, schema: dict | None, files: list[str], state: State | None) -> None:
-        commit = Commit(schema, files, {**self.state, **(state or {})})
-        self._commits.create_text(_commit_name(self.version + 1), json.dumps(asdict(commit)))
+    def _publish(self, schema: dict | None, paths: list[str], state: State | None) -> None:
+        commit = Commit(schema, paths, {**self.state, **(state or {})})
+        self._folder.create_text(_commit_name(self.version + 1), json.dumps(asdict(commit)))
         self.version += 1
         self._current = commit
 
     def _read_commit(self, version: int) -> Commit:
-        return Commit(**json.loads(self._commits.read_text(_commit_name(version)))) if version else Commit()
+        return Commit(**json.loads(self._folder.read_text(_commit_name(version)))) if version else Commit()
 
     def _newest_version(self) -> int:
         """Versions have no gaps, so the newest is found in a few probes instead of by listing them all."""
         version, stride = 0, 1
         while stride:
-            if self._commits.has(_commit_name(version + stride)):
+            if self._folder.has(_commit_name(version + stride)):
                 version, stride = version + stride, stride * 2
             else:
                 stride //= 2
@@ -199,7 +207,7 @@ class Table:
 
 
 def _commit_name(version: int) -> str:
-    return f"{version:010d}.json"
+    return f"commits/{version:010d}.json"
 
 
 def _relative(file_path: str) -> str:
@@ -225,8 +233,8 @@ class Store:
         """The current rows of a table."""
         return self.table(name).read()
 
-    def save(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table with `rows` and return them as stored."""
-        table = self.table(name, partition_by)
+        table = self.table(name)
         table.replace(rows)
         return table.read()
