@@ -42,12 +42,12 @@ def test_every_metric_evaluates_and_adds_up_to_its_marts_control_total(spark, sm
         "mrr_waterfall": "total_waterfall_mrr",
         "arr_movements": "total_current_arr",
         "revenue_retention": "sum_ending_mrr",
-        "subscription_facts": "subscription_mrr",
-        "unit_economics": "segment_mrr",
+        "subscription_facts": "total_active_mrr",
+        "unit_economics": "sum_segment_mrr",
         "first_touch_attribution": "attributed_revenue",
         "lead_funnel": "pipeline_mrr",
         "weekly_feature_usage": "sum_feature_events",
-        "product_activation": "sum_total_users",
+        "product_activation": "total_users_sum",
         "deal_facts": "total_pipeline_value",
     }
     counts = {
@@ -69,8 +69,8 @@ def test_revenue_is_not_counted_once_per_deal_nor_deals_once_per_workspace(wareh
 
 
 def test_account_rows_find_their_own_attributes(warehouse):
-    query = MetricQuery(["first_touch_attribution.attributed_account_count"], by=["account_segment"])
-    result = by_key(explore(warehouse, query), "account_segment", "first_touch_attribution_attributed_account_count")
+    query = MetricQuery(["first_touch_attribution.attributed_accounts_count"], by=["account_segment"])
+    result = by_key(explore(warehouse, query), "account_segment", "first_touch_attribution_attributed_accounts_count")
     assert result == {"Enterprise": 1, "SMB": 1, "Trial/Free": 1}
 
 

@@ -42,7 +42,7 @@ def objects(items: DataFrame) -> DataFrame:
     item = F.col("item")
     properties = payload.extract(item, ("properties",), "variant")
     fields = F.when(payload.members(properties).isNotNull(), properties).otherwise(item)
-    filled = F.array_compact(F.map_values(payload.extract(fields, (), "map<string,string>")))
+    filled = F.filter(F.map_values(payload.members(fields)), lambda value: ~F.is_variant_null(value))
     return item_rows(items, fields=fields, field_count=F.size(filled), is_deleted=F.col("archived"))
 
 

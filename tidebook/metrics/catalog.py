@@ -50,38 +50,26 @@ ACCOUNTS = Mart(
     main_dimension="account_segment",
     account_key=None,
     measures={
-        "account_count": distinct("account_id"),
-        "accounts_mrr": money("mrr"),
-        "accounts_active_mrr": money("active_mrr"),
-        "accounts_arr": money("arr"),
-        "accounts_mrr_at_risk": money("mrr_at_risk"),
-        "accounts_avg_seat_util": mean("seat_utilization"),
+        "total_accounts": distinct("account_id"),
+        "total_mrr": money("mrr"),
+        "total_active_mrr": money("active_mrr"),
+        "total_arr": money("arr"),
+        "total_mrr_at_risk": money("mrr_at_risk"),
+        "avg_seat_utilization": mean("seat_utilization"),
         "total_product_events": total("total_product_events"),
         "total_open_deals": total("open_deals_count"),
         "total_lifetime_revenue": money("lifetime_revenue"),
         "total_tickets": total("total_tickets"),
         "open_tickets": total("open_tickets"),
-        "at_risk_account_count": distinct("account_id", AT_RISK),
-        "churned_account_count": distinct("account_id", CHURNED),
-        "pql_count": distinct("account_id", "is_pql"),
-        "accounts_upsell_ready": distinct("account_id", "is_ready_for_upsell"),
+        "at_risk_accounts": distinct("account_id", AT_RISK),
+        "churned_accounts": distinct("account_id", CHURNED),
+        "total_pqls": distinct("account_id", "is_pql"),
+        "upsell_ready_accounts": distinct("account_id", "is_ready_for_upsell"),
         "avg_mrr": mean("mrr"),
         "sum_total_users": total("total_users"),
         "sum_activated_users": total("activated_users"),
     },
-    aliases={
-        "total_accounts": "account_count",
-        "total_mrr": "accounts_mrr",
-        "total_arr": "accounts_arr",
-        "total_active_mrr": "accounts_active_mrr",
-        "total_mrr_at_risk": "accounts_mrr_at_risk",
-        "at_risk_accounts": "at_risk_account_count",
-        "churned_accounts": "churned_account_count",
-        "total_pqls": "pql_count",
-        "upsell_ready_accounts": "accounts_upsell_ready",
-        "avg_seat_utilization": "accounts_avg_seat_util",
-        "sum_product_events": "total_product_events",
-    },
+    aliases={"sum_product_events": "total_product_events"},
     ratios={
         "at_risk_rate": ("at_risk_accounts", "total_accounts"),
         "churn_rate_accounts": ("churned_accounts", "total_accounts"),
@@ -96,14 +84,9 @@ USERS = Mart(
     main_dimension="user_role",
     account_key=BY_ACCOUNT,
     measures={
-        "user_count": count(),
-        "activated_user_count": count(where="is_activated"),
-        "active_user_30d_count": count(where="is_active_last_30d"),
-    },
-    aliases={
-        "total_users": "user_count",
-        "activated_users": "activated_user_count",
-        "active_users_30d": "active_user_30d_count",
+        "total_users": count(),
+        "activated_users": count(where="is_activated"),
+        "active_users_30d": count(where="is_active_last_30d"),
     },
     ratios={"user_activation_rate": ("activated_users", "total_users")},
 )
@@ -114,17 +97,17 @@ CUSTOMER_SUCCESS = Mart(
     main_dimension="health_reason",
     account_key=BY_WORKSPACE,
     measures={
-        "cs_account_count": distinct("account_id"),
+        "cs_total_accounts": distinct("account_id"),
         "cs_total_mrr": money("mrr"),
         "cs_total_arr": money("arr"),
         "cs_mrr_at_risk": money("mrr_at_risk"),
-        "at_risk_count": distinct("account_id", AT_RISK),
-        "churned_count": distinct("account_id", CHURNED),
-        "healthy_count": distinct("account_id", HEALTHY),
-        "payment_failing_count": distinct("account_id", "is_payment_failing = 1"),
-        "churning_soon_count": distinct("account_id", "is_churning_soon = 1"),
-        "low_engagement_count": distinct("account_id", "is_low_engagement"),
-        "cs_upsell_ready_count": distinct("account_id", "is_ready_for_upsell"),
+        "cs_at_risk_accounts": distinct("account_id", AT_RISK),
+        "churned_accounts_count": distinct("account_id", CHURNED),
+        "healthy_accounts_count": distinct("account_id", HEALTHY),
+        "payment_failing_accounts": distinct("account_id", "is_payment_failing = 1"),
+        "churning_soon_accounts": distinct("account_id", "is_churning_soon = 1"),
+        "low_engagement_accounts": distinct("account_id", "is_low_engagement"),
+        "cs_upsell_ready": distinct("account_id", "is_ready_for_upsell"),
         "sum_total_tickets": total("total_tickets"),
         "sum_open_tickets": total("open_tickets"),
         "sum_high_priority_tickets": total("high_priority_tickets"),
@@ -134,18 +117,7 @@ CUSTOMER_SUCCESS = Mart(
         "cs_subscription_count": count(),
         "cs_active_mrr": money("active_mrr"),
     },
-    aliases={
-        "cs_total_accounts": "cs_account_count",
-        "cs_at_risk_accounts": "at_risk_count",
-        "payment_failing_accounts": "payment_failing_count",
-        "churning_soon_accounts": "churning_soon_count",
-        "low_engagement_accounts": "low_engagement_count",
-        "cs_upsell_ready": "cs_upsell_ready_count",
-        "at_risk_accounts": "at_risk_count",
-        "churned_accounts_count": "churned_count",
-        "healthy_accounts_count": "healthy_count",
-        "total_mrr_at_risk": "cs_mrr_at_risk",
-    },
+    aliases={"at_risk_accounts": "cs_at_risk_accounts", "total_mrr_at_risk": "cs_mrr_at_risk"},
     ratios={
         "cs_at_risk_rate": ("cs_at_risk_accounts", "cs_total_accounts"),
         "cs_upsell_readiness_rate": ("cs_upsell_ready", "cs_total_accounts"),
@@ -160,7 +132,7 @@ MRR_MOVEMENTS = Mart(
     measures={
         "total_mrr": money("mrr"),
         # The waterfall counts cash that was collected, and none of that is at risk.
-        "total_at_risk_mrr": money("0"),
+        "waterfall_at_risk_mrr": money("0"),
         "net_mrr_change": money("mrr_change_amount"),
         "new_mrr": money("mrr_change_amount", "mrr_movement_type = 'new'"),
         "expansion_mrr": money("mrr_change_amount", "mrr_movement_type = 'expansion'"),
@@ -169,11 +141,7 @@ MRR_MOVEMENTS = Mart(
         "resurrection_mrr": money("mrr_change_amount", "mrr_movement_type = 'resurrection'"),
         "total_previous_mrr": money("previous_month_mrr"),
     },
-    aliases={
-        "total_waterfall_mrr": "total_mrr",
-        "waterfall_at_risk_mrr": "total_at_risk_mrr",
-        "total_mrr_change": "net_mrr_change",
-    },
+    aliases={"total_waterfall_mrr": "total_mrr", "total_mrr_change": "net_mrr_change"},
 )
 
 SUBSCRIPTIONS = Mart(
@@ -182,15 +150,14 @@ SUBSCRIPTIONS = Mart(
     main_dimension="subscription_status",
     account_key=BY_WORKSPACE,
     measures={
-        "subscription_count": count(),
-        "subscription_mrr": money("mrr_amount"),
+        "total_subscriptions": count(),
+        "total_active_mrr": money("mrr_amount"),
         "avg_active_mrr": mean("mrr_amount"),
         "total_active_arr": money("arr_amount"),
         "total_seats_purchased": total("seats_purchased"),
         "total_seats_used": total("seats_used"),
         "avg_seat_utilization_pct": mean("seat_utilization_pct"),
     },
-    aliases={"total_subscriptions": "subscription_count", "total_active_mrr": "subscription_mrr"},
 )
 
 ARR_MOVEMENTS = Mart(
@@ -199,11 +166,10 @@ ARR_MOVEMENTS = Mart(
     main_dimension="arr_movement_type",
     account_key=BY_ACCOUNT,
     measures={
-        "total_arr": money("current_arr"),
-        "net_arr_change": money("arr_amount"),
+        "total_current_arr": money("current_arr"),
+        "total_arr_change": money("arr_amount"),
         "total_previous_arr": money("previous_arr"),
     },
-    aliases={"total_arr_change": "net_arr_change", "total_current_arr": "total_arr"},
 )
 
 # The columns of the monthly retention table that dashboards add up, each as `sum_<column>`.
@@ -232,14 +198,7 @@ RETENTION = Mart(
         **{f"sum_{column}": money(column) for column in RETENTION_AMOUNTS},
         **{f"sum_{column}": total(column) for column in RETENTION_COUNTS},
     },
-    aliases={
-        "total_churned_mrr": "sum_churned_mrr",
-        "total_expansion_mrr": "sum_expansion_mrr",
-        "total_new_mrr": "sum_new_mrr",
-        "total_ending_mrr": "sum_ending_mrr",
-        "avg_monthly_churn_rate": "avg_churn_rate",
-        "avg_logo_churn_rate": "avg_logo_churn",
-    },
+    aliases={"avg_monthly_churn_rate": "avg_churn_rate", "avg_logo_churn_rate": "avg_logo_churn"},
 )
 
 UNIT_ECONOMICS = Mart(
@@ -250,7 +209,7 @@ UNIT_ECONOMICS = Mart(
     measures={
         "avg_ltv": mean("estimated_ltv"),
         "avg_ltv_arr_ratio": mean("ltv_arr_ratio"),
-        "segment_mrr": money("total_segment_mrr"),
+        "sum_segment_mrr": money("total_segment_mrr"),
         "total_active_accounts_sum": total("active_accounts"),
         "average_mrr_per_account": mean("avg_mrr_per_account"),
         "average_arr_per_account": mean("avg_arr_per_account"),
@@ -258,7 +217,7 @@ UNIT_ECONOMICS = Mart(
         "unit_econ_avg_nrr": mean("avg_nrr_pct"),
         "sum_pct_of_total_mrr": total("pct_of_total_mrr", data_type="decimal(18,2)"),
     },
-    aliases={"sum_segment_mrr": "segment_mrr", "avg_estimated_ltv": "avg_ltv"},
+    aliases={"avg_estimated_ltv": "avg_ltv"},
 )
 
 LEADS = Mart(
@@ -267,19 +226,13 @@ LEADS = Mart(
     main_dimension="lifecycle_stage",
     account_key=BY_ACCOUNT,
     measures={
-        "lead_count": count(),
-        "mql_count": count(where="is_mql_or_beyond"),
-        "sql_count": count(where="is_sql_or_beyond"),
-        "customer_count": count(where="is_customer"),
+        "total_leads": count(),
+        "total_mqls": count(where="is_mql_or_beyond"),
+        "total_sqls": count(where="is_sql_or_beyond"),
+        "total_customers": count(where="is_customer"),
         "pipeline_mrr": money("current_mrr"),
         "avg_lead_age": mean("lead_age_days"),
     },
-    aliases={
-        "total_leads": "lead_count",
-        "total_mqls": "mql_count",
-        "total_sqls": "sql_count",
-        "total_customers": "customer_count",
-    },
     ratios={
         "mql_to_sql_rate": ("total_sqls", "total_mqls"),
         "lead_to_customer_rate": ("total_customers", "total_leads"),
@@ -296,10 +249,9 @@ ATTRIBUTION = Mart(
         "attributed_mrr": money("mrr"),
         "attributed_revenue": money("lifetime_revenue"),
         "total_won_deals": total("won_deals_count"),
-        "attributed_account_count": distinct("account_id"),
+        "attributed_accounts_count": distinct("account_id"),
     },
     aliases={
-        "attributed_accounts_count": "attributed_account_count",
         "attribution_total_mrr": "attributed_mrr",
         "total_lifetime_revenue": "attributed_revenue",
         "total_won_deals_sum": "total_won_deals",
@@ -312,24 +264,16 @@ ACTIVATION = Mart(
     main_dimension="workspace_plan",
     account_key=BY_ACCOUNT_ROW,
     measures={
-        "workspace_count": count("workspace_id"),
-        "pql_workspace_count": count("workspace_id", "is_pql"),
-        "converted_workspace_count": count("workspace_id", "is_converted"),
-        "sum_total_users": total("total_users"),
-        "sum_activated_users": total("activated_users"),
-        "sum_active_30d": total("active_users_last_30d"),
+        "total_workspaces": count("workspace_id"),
+        "pql_workspaces": count("workspace_id", "is_pql"),
+        "converted_workspaces": count("workspace_id", "is_converted"),
+        "total_users_sum": total("total_users"),
+        "activated_users_sum": total("activated_users"),
+        "sum_active_users_30d": total("active_users_last_30d"),
         "avg_activation_rate": mean("activation_rate"),
         "ws_product_events": total("total_product_events"),
     },
-    aliases={
-        "total_workspaces": "workspace_count",
-        "pql_workspaces": "pql_workspace_count",
-        "converted_workspaces": "converted_workspace_count",
-        "total_activated_workspaces": "workspace_count",
-        "total_users_sum": "sum_total_users",
-        "activated_users_sum": "sum_activated_users",
-        "sum_active_users_30d": "sum_active_30d",
-    },
+    aliases={"total_activated_workspaces": "total_workspaces"},
     ratios={
         "workspace_conversion_rate": ("converted_workspaces", "total_workspaces"),
         # Counts every conversion, not only those of PQLs, so it can exceed 1.
@@ -357,12 +301,11 @@ PQL_SIGNALS = Mart(
     main_dimension="gtm_priority",
     account_key=BY_ACCOUNT_ROW,
     measures={
-        "pql_signal_count": count("workspace_id"),
-        "must_win_count": count("workspace_id", "gtm_priority = 'MUST WIN'"),
+        "pql_workspaces": count("workspace_id"),
+        "must_win_accounts": count("workspace_id", "gtm_priority = 'MUST WIN'"),
         "hot_intent_count": count("workspace_id", "intent_tier = 'HOT'"),
         "high_fit_count": count("workspace_id", "icp_tier = 'High Fit'"),
     },
-    aliases={"must_win_accounts": "must_win_count", "pql_workspaces": "pql_signal_count"},
 )
 
 TRIALS = Mart(
@@ -371,17 +314,14 @@ TRIALS = Mart(
     main_dimension="plan_id",
     account_key=BY_WORKSPACE,
     measures={
-        "trial_count": count(),
-        "converted_trial_count": count(where="is_converted"),
-        "at_risk_trial_count": count(where="is_trial_at_risk"),
+        "total_trials": count(),
+        "converted_trials_count": count(where="is_converted"),
+        "at_risk_trials": count(where="is_trial_at_risk"),
         "avg_time_to_convert": mean("time_to_convert_days"),
     },
     aliases={
-        "total_trials": "trial_count",
-        "converted_trials_count": "converted_trial_count",
-        "at_risk_trials": "at_risk_trial_count",
         # Despite its name this counts every trial, as the dashboards that use it expect.
-        "trials_at_risk": "trial_count",
+        "trials_at_risk": "total_trials",
     },
     ratios={"trial_conversion_rate": ("converted_trials_count", "total_trials")},
 )
@@ -392,24 +332,17 @@ DEALS = Mart(
     main_dimension="deal_stage",
     account_key=BY_ACCOUNT,
     measures={
-        "deal_count": count(),
+        "total_deals": count(),
         "total_pipeline_value": money("deal_amount"),
-        "total_weighted_pipeline": total("weighted_amount", data_type=WEIGHTED_MONEY),
-        "won_deal_count": count(where="is_won"),
-        "lost_deal_count": count(where="is_lost"),
-        "stale_deal_count": count(where="is_stale"),
+        "weighted_pipeline": total("weighted_amount", data_type=WEIGHTED_MONEY),
+        "won_deals": count(where="is_won"),
+        "lost_deals": count(where="is_lost"),
+        "stale_deals": count(where="is_stale"),
         "avg_deal_size": mean("deal_amount"),
-        "avg_days_to_close": mean("days_to_close"),
+        "avg_sales_cycle_days": mean("days_to_close"),
         "avg_days_open": mean("days_open"),
     },
-    aliases={
-        "total_deals": "deal_count",
-        "weighted_pipeline": "total_weighted_pipeline",
-        "weighted_pipeline_value": "total_weighted_pipeline",
-        "won_deals": "won_deal_count",
-        "stale_deals": "stale_deal_count",
-        "avg_sales_cycle_days": "avg_days_to_close",
-    },
+    aliases={"weighted_pipeline_value": "weighted_pipeline"},
     # Open deals count in both divisors.
     ratios={"win_rate": ("won_deals", "total_deals"), "stale_deal_rate": ("stale_deals", "total_deals")},
 )
@@ -420,16 +353,10 @@ ACTIVITIES = Mart(
     main_dimension="activity_type",
     account_key=BY_ACCOUNT,
     measures={
-        "activity_count": count(),
-        "call_count": count(where="activity_type = 'CALL'"),
-        "email_count": count(where="activity_type = 'EMAIL'"),
-        "meeting_count": count(where="activity_type = 'MEETING'"),
-    },
-    aliases={
-        "total_activities": "activity_count",
-        "total_calls": "call_count",
-        "total_emails": "email_count",
-        "total_meetings": "meeting_count",
+        "total_activities": count(),
+        "total_calls": count(where="activity_type = 'CALL'"),
+        "total_emails": count(where="activity_type = 'EMAIL'"),
+        "total_meetings": count(where="activity_type = 'MEETING'"),
     },
 )
 

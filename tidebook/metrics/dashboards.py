@@ -113,7 +113,7 @@ def finance(warehouse: Warehouse) -> DataFrame:
 
 def product(warehouse: Warehouse) -> DataFrame:
     """The activation funnel, intent tiers and trials about to expire."""
-    funnel = ACTIVATION.pick(total_users="sum_total_users", activated_users="sum_activated_users")
+    funnel = ACTIVATION.pick(total_users="total_users_sum", activated_users="activated_users_sum")
     tiers = Chart("intent_tiers", PQL_SIGNALS.pick(workspaces="pql_workspaces"), "intent_tier", sort_by="workspaces")
     trials = TRIALS.pick("at_risk_trials", trials="total_trials")
     return union_all(

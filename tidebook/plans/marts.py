@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,6 +71,8 @@ BUILD_WAVES = (
     ),
     ("account_dimension", "deal_facts", "pql_signals", "unit_economics"),
 )
+
+# The models worth sharing when many marts are needed without a build.
 COMMON_MODELS = (
     ("product_summary", "user_identity", "mrr_waterfall", "account_spine", "current_subscriptions"),
     ("account_health", "product_activation"),
@@ -96,9 +98,9 @@ def adopt_built(warehouse: Warehouse, store: Store) -> Warehouse:
     return warehouse
 
 
-def share_common_models(spark: SparkSession, warehouse: Warehouse) -> Warehouse:
-    """`warehouse` with the models that many marts read computed once, for work on all marts without a build."""
-    for wave in COMMON_MODELS:
+def share_models(spark: SparkSession, warehouse: Warehouse, *waves: Sequence[str]) -> Warehouse:
+    """`warehouse` with some models computed now, so that the several models that read them don't each do it again."""
+    for wave in waves:
         computed = map_concurrently(spark, lambda name: materialize(warehouse.model(name)), wave)
         for name, rows in zip(wave, computed, strict=True):
             adopt(warehouse, name, rows)

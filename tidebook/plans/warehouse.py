@@ -21,7 +21,6 @@ from tidebook.models import (
     support,
 )
 from tidebook.rules import Rules
-from tidebook.sources.scratch import materialize
 
 STAGING_MODELS = (
     "companies",
@@ -59,10 +58,6 @@ class Warehouse:
         self._require_model(name)
         setattr(self, name, rows)
 
-    def share(self, name: str) -> None:
-        """Compute a model now, so that the several models that read it don't each compute it again."""
-        self.use(name, materialize(self.model(name)))
-
     def create_staging_views(self) -> None:
         """Make the staged tables available to SQL as `stg_companies`, `stg_users` and so on."""
         for name in STAGING_MODELS:

@@ -19,7 +19,7 @@ from tidebook.metrics.explore import (
 from tidebook.metrics.measures import evaluate, evaluate_across
 from tidebook.models.product import weekly_feature_usage
 from tidebook.operators.joins import lookup
-from tidebook.plans.marts import share_common_models
+from tidebook.plans.marts import COMMON_MODELS, share_models
 from tidebook.queries.options import SAMPLE, Options
 
 TOP_FINTECH_FEATURE_USE = MetricQuery(
@@ -36,7 +36,7 @@ def named_metric_catalog(
 ) -> DataFrame:
     """Any catalog metrics as `query` asks; without one, all of them by quarter and by their mart's main dimension."""
     warehouse = options.warehouse(spark, data_dir)
-    return explore(warehouse, query) if query else catalog_overview(share_common_models(spark, warehouse))
+    return explore(warehouse, query) if query else catalog_overview(share_models(spark, warehouse, *COMMON_MODELS))
 
 
 def metric_explore(
@@ -102,7 +102,7 @@ def marketing_metrics(spark: SparkSession, data_dir: str, options: Options = SAM
     warehouse = options.warehouse(spark, data_dir)
     funnel = catalog.LEADS.pick("total_leads", "total_mqls", "total_sqls", "total_customers", "avg_lead_age")
     rates = catalog.LEADS.pick(*catalog.LEADS.ratios)
-    revenue = catalog.ATTRIBUTION.pick(attributed_accounts="attributed_account_count")
+    revenue = catalog.ATTRIBUTION.pick(attributed_accounts="attributed_accounts_count")
     revenue |= catalog.ATTRIBUTION.pick("attributed_mrr", "attributed_revenue", "total_won_deals")
     sources = [
         (warehouse.funnel_positions.withColumnRenamed("utm_source", "acquisition_channel"), funnel | rates),
@@ -113,8 +113,7 @@ def marketing_metrics(spark: SparkSession, data_dir: str, options: Options = SAM
 
 def product_metrics(spark: SparkSession, data_dir: str, options: Options = SAMPLE) -> DataFrame:
     """Activation, lead and trial metrics by the month in which workspaces signed up."""
-    warehouse = options.warehouse(spark, data_dir)
-    warehouse.share("product_activation")
+    warehouse = share_models(spark, options.warehouse(spark, data_dir), ["product_activation"])
     month = {"signup_month": period_start("workspace_created_at", "month")}
     signups = warehouse.workspaces.selectExpr("workspace_id", "created_at AS workspace_created_at")
 
@@ -122,7 +121,7 @@ def product_metrics(spark: SparkSession, data_dir: str, options: Options = SAMPL
     rates = catalog.ACTIVATION.pick("avg_activation_rate", *catalog.ACTIVATION.ratios)
     leads = catalog.PQL_SIGNALS.pick("hot_intent_count", "must_win_accounts")
     trials = catalog.TRIALS.pick(
-        total_trials="trial_count", converted_trials="converted_trial_count", at_risk_trials="at_risk_trial_count"
+        "total_trials", converted_trials="converted_trials_count", at_risk_trials="at_risk_trials"
     )
     trial_rate = catalog.TRIALS.pick("trial_conversion_rate")
     sources = [
@@ -137,10 +136,8 @@ def deal_metrics(spark: SparkSession, data_dir: str, options: Options = SAMPLE)
     """Deal metrics beside account metrics by industry; an account's revenue counts once, however many deals it has."""
     warehouse = options.warehouse(spark, data_dir)
     deals = lookup(warehouse.deals_enriched, warehouse.companies.select("company_id", "industry"), "company_id")
-    outcomes = catalog.DEALS.pick("total_deals", "won_deals", lost_deals="lost_deal_count")
-    values = catalog.DEALS.pick(
-        "stale_deals", total_deal_value="total_pipeline_value", weighted_deal_value="weighted_pipeline"
-    )
+    outcomes = catalog.DEALS.pick("total_deals", "won_deals", "lost_deals", "stale_deals")
+    values = catalog.DEALS.pick(total_deal_value="total_pipeline_value", weighted_deal_value="weighted_pipeline")
     averages = catalog.DEALS.pick("avg_deal_size", "avg_sales_cycle_days", "avg_days_open", *catalog.DEALS.ratios)
     sources = [
         (warehouse.scored_accounts, catalog.ACCOUNTS.pick("total_accounts", "total_mrr")),
@@ -174,9 +171,7 @@ def finance_dashboard(spark: SparkSession, data_dir: str, options: Options = SAM
 
 def product_dashboard(spark: SparkSession, data_dir: str, options: Options = SAMPLE) -> DataFrame:
     """The product dashboard: the activation funnel, intent tiers and trials at risk."""
-    warehouse = options.warehouse(spark, data_dir)
-    warehouse.share("product_activation")
-    return dashboards.product(warehouse)
+    return dashboards.product(share_models(spark, options.warehouse(spark, data_dir), ["product_activation"]))
 
 
 def sales_dashboard(spark: SparkSession, data_dir: str, options: Options = SAMPLE) -> DataFrame:

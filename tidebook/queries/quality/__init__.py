@@ -6,7 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidebook.plans.marts import share_common_models
+from tidebook.plans.marts import COMMON_MODELS, share_models
 from tidebook.quality import drift, monitors, source_checks
 from tidebook.quality.checks import run_checks
 from tidebook.quality.mart_checks import mart_checks
@@ -23,7 +23,7 @@ def quality_report_job(spark: SparkSession, data_dir: str, options: Options = SA
 
 def mart_quality_report(spark: SparkSession, data_dir: str, options: Options = SAMPLE) -> DataFrame:
     """Run the business rules and label checks on the marts, store the failing rows and report each check."""
-    warehouse = share_common_models(spark, options.warehouse(spark, data_dir))
+    warehouse = share_models(spark, options.warehouse(spark, data_dir), *COMMON_MODELS)
     return run_checks(warehouse.model, mart_checks(options.rules), options.store(spark, "mart_quality"))
 
 

@@ -8,11 +8,10 @@ from tidebook.connectors.bookkeeping import quarantine
 from tidebook.operators.rows import with_columns_of
 from tidebook.queries.options import SAMPLE, Options
 from tidebook.replication import messages, values
-from tidebook.replication.replicas import AUDIT_LOG, CONNECTOR, LOG_RESOURCE, SEATS, replicate
+from tidebook.replication.replicas import AUDIT_LOG, SEATS, replicate
 from tidebook.session import run_concurrently
-from tidebook.sources.pages import entry_items, page_entries, pages_of
+from tidebook.sources.pages import CHANGE_LOG, page_entries, pages_of
 from tidebook.sources.raw import Extract
-from tidebook.sources.scratch import cached
 from tidebook.sources.store import Store
 
 SEAT_COLUMNS = {**SEATS.key, **SEATS.snapshot_columns, "score": "double", "lsn": "bigint"}
@@ -28,14 +27,12 @@ AUDIT_COLUMNS = {
 
 
 def _distinct_messages(pages: DataFrame, store: Store) -> DataFrame:
-    """The whole log, parsed once and stored; bad pages and unknown operations go to the quarantine."""
-    with cached(page_entries(pages_of(pages, CONNECTOR, LOG_RESOURCE))) as entries:
-        log = messages.distinct_messages(messages.decode_messages(entry_items(entries)))
-        stored, _ = run_concurrently(
-            store.spark,
-            lambda: store.save("messages", log),
-            lambda: quarantine(entries, store, messages.message_problem()),
-        )
+    """The whole log, stored; bad pages and unknown operations go to the quarantine."""
+    stored, _ = run_concurrently(
+        store.spark,
+        lambda: store.save("messages", messages.distinct_messages(messages.decode_messages(pages))),
+        lambda: quarantine(page_entries(pages_of(pages, *CHANGE_LOG)), store, messages.message_problem()),
+    )
     return stored
 
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidebook.plans.marts import share_models
 from tidebook.queries.options import SAMPLE, Options
 from tidebook.writeback import feeds
-from tidebook.writeback.requests import REQUEST_COLUMNS, build_requests
+from tidebook.writeback.requests import REQUEST_COLUMNS, SHARED_INPUTS, build_requests
 
 
 def company_sync_feed(spark: SparkSession, data_dir: str, options: Options = SAMPLE) -> DataFrame:
@@ -29,4 +30,5 @@ def association_sync_feed(spark: SparkSession, data_dir: str, options: Options =
 
 def sync_requests(spark: SparkSession, data_dir: str, options: Options = SAMPLE) -> DataFrame:
     """All three feeds as CRM requests: method, path and JSON body."""
-    return build_requests(options.warehouse(spark, data_dir)).select(*REQUEST_COLUMNS)
+    warehouse = share_models(spark, options.warehouse(spark, data_dir), SHARED_INPUTS)
+    return build_requests(warehouse).select(*REQUEST_COLUMNS)

@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from tidebook.functions import payload
 from tidebook.functions.logic import first_match, holds
+from tidebook.functions.text import convert_text
 from tidebook.operators.joins import lookup
-from tidebook.sources.pages import ARRIVAL_ORDER, earliest_arrival
+from tidebook.sources.pages import ARRIVAL_ORDER, CHANGE_LOG, earliest_arrival, typed_items
+
+CONNECTOR, LOG_RESOURCE = CHANGE_LOG
 
 # Message kinds: insert, update and delete; then begin, commit, relation and truncate.
 CHANGE_OPS = ("I", "U", "D")
@@ -20,8 +23,11 @@ KNOWN_OPS = (*CHANGE_OPS, "B", "C", "R", "T")
 # Tables whose name starts with this are the loader's own bookkeeping.
 INTERNAL_PREFIX = "_"
 
+MESSAGE_FIELDS = """
+    lsn: string, xid: string, op: string, commit_ts: string, relation_id: string, relation_name: string,
+    columns: array<struct<name: string, type_id: string, atttypmod: string>>,
+    tuple: array<struct<col_data_category: string, col_data: string>>"""
 COLUMNS_TYPE = "array<struct<name:string,type_id:int,atttypmod:int>>"
-CELLS_TYPE = "array<struct<col_data_category:string,col_data:string>>"
 LAYOUT_COLUMNS = {
     "relation_id": "string",
     "layout_from": "bigint",
@@ -32,29 +38,31 @@ LAYOUT_COLUMNS = {
 
 
 def message_problem() -> Column:
-    """Why a log item can't be used, or null."""
+    """Why an item of the log can't be used, or null."""
     item = F.col("item")
     return first_match(
+        (F.col("resource") != LOG_RESOURCE, None),
         (~holds(payload.text(item, "op").isin(*KNOWN_OPS)), "unknown operation"),
         (payload.typed(item, "lsn", data_type="bigint").isNull(), "message without lsn"),
     )
 
 
-def decode_messages(items: DataFrame) -> DataFrame:
-    """Log items that have a position, as typed rows; repeated deliveries are still there."""
-    item = F.col("item")
-    return items.select(
-        payload.typed(item, "lsn", data_type="bigint").alias("lsn"),
-        payload.typed(item, "xid", data_type="bigint").alias("xid"),
-        payload.text(item, "op").alias("op"),
-        payload.text(item, "relation_id").alias("relation_id"),
-        payload.text(item, "relation_name").alias("relation_name"),
-        payload.extract(item, ("columns",), COLUMNS_TYPE).alias("columns"),
-        payload.extract(item, ("tuple",), CELLS_TYPE).alias("cells"),
-        payload.instant(item, "commit_ts").alias("commit_ts"),
-        "resource",
-        *ARRIVAL_ORDER,
-    ).where("lsn IS NOT NULL")
+def decode_messages(pages: DataFrame) -> DataFrame:
+    """The messages on the log's pages that have a position, as typed rows; repeated deliveries are still there."""
+    return (
+        typed_items(pages, *CHANGE_LOG, MESSAGE_FIELDS)
+        .select(
+            *(convert_text(F.col(name), "bigint").alias(name) for name in ("lsn", "xid")),
+            "op",
+            "relation_id",
+            "relation_name",
+            F.col("columns").try_cast(COLUMNS_TYPE).alias("columns"),
+            F.col("tuple").alias("cells"),
+            convert_text(F.col("commit_ts"), "timestamp").alias("commit_ts"),
+            *ARRIVAL_ORDER,
+        )
+        .where("lsn IS NOT NULL")
+    )
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:

@@ -16,20 +16,23 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tidebook.connectors.bookkeeping import QUARANTINE_KEY, RunLog, after_marks, quarantine, runs_in
-from tidebook.functions import payload
-from tidebook.functions.logic import all_of
+from tidebook.functions.logic import all_of, quoted
 from tidebook.operators.joins import lookup
 from tidebook.operators.merge import stack
 from tidebook.operators.rows import latest_per_key
-from tidebook.replication.messages import decode_messages, distinct_messages, message_problem, relation_layouts
+from tidebook.replication.messages import (
+    CONNECTOR,
+    decode_messages,
+    distinct_messages,
+    message_problem,
+    relation_layouts,
+)
 from tidebook.replication.values import accepted, collect_layouts, convert_cell, rejected, typed_changes
 from tidebook.session import map_concurrently, run_concurrently
-from tidebook.sources.pages import ARRIVAL_ORDER, entry_items, latest_arrival, page_entries, pages_of
+from tidebook.sources.pages import ARRIVAL_ORDER, latest_arrival, page_entries, pages_of, typed_items
 from tidebook.sources.scratch import cached
 from tidebook.sources.store import State, Store, Table
 
-CONNECTOR = "app_db"
-LOG_RESOURCE = "changes"
 LOG_TABLE = "change_log"
 
 
@@ -86,49 +89,47 @@ REPLICAS = (SEATS, AUDIT_LOG)
 
 def replicate(pages: DataFrame, store: Store, replicas: Sequence[Replica] = REPLICAS) -> None:
     """Bring the replicas in `store` up to date with the runs that have landed since the last call."""
-    runs_loaded = RunLog(store)
-    awaited = awaited_snapshots(store, replicas)
-    marks = {resource: mark for resource, mark in runs_loaded.marks.items() if resource not in awaited}
-    with cached(page_entries(after_marks(pages_of(pages, CONNECTOR), marks))) as entries:
-        apply = partial(apply_entries, entries, store, replicas)
-        runs, _ = run_concurrently(store.spark, partial(runs_in, entries), apply)
-    runs_loaded.record(runs)
-
-
-def awaited_snapshots(store: Store, replicas: Sequence[Replica]) -> list[str]:
-    """The snapshot resources that haven't been loaded yet. Each is loaded once, by the first run."""
-    resources = (replica.snapshot_resource for replica in replicas if replica.snapshot_columns)
-    return [resource for resource in resources if not store.table(resource).exists]
-
-
-def apply_entries(entries: DataFrame, store: Store, replicas: Sequence[Replica]) -> None:
-    """Store some page entries and apply them. Passing the same entries again changes no replica."""
-    items, is_message = entry_items(entries), F.col("resource") == LOG_RESOURCE
-    log = store.table(LOG_TABLE)
-    run_concurrently(
-        store.spark,
-        partial(log.append, decode_messages(items.where(is_message))),
-        partial(quarantine, entries, store, F.when(is_message, message_problem())),
-        *(partial(_load_snapshot, items, store, replica) for replica in replicas if replica.snapshot_columns),
-    )
-    map_concurrently(store.spark, partial(_catch_up, log, store), replicas)
-
-
-def snapshot_rows(items: DataFrame, replica: Replica) -> DataFrame:
+    run_log = RunLog(store)
+    pending = after_marks(pages_of(pages, CONNECTOR), run_log.marks)
+    with cached(page_entries(pending)) as entries:
+        runs, *_ = run_concurrently(
+            store.spark,
+            lambda: runs_in(entries),
+            lambda: quarantine(entries, store, message_problem()),
+            lambda: load_snapshots(pages, store, replicas),
+            lambda: store_messages(pending, store),
+        )
+    apply_log(store, replicas)
+    run_log.record(runs)
+
+
+def load_snapshots(pages: DataFrame, store: Store, replicas: Sequence[Replica]) -> None:
+    """Store each replica's snapshot, on the first call only."""
+    for replica in replicas:
+        table = store.table(replica.snapshot_resource)
+        if replica.snapshot_columns and not table.exists:
+            table.replace(snapshot_rows(pages, replica))
+
+
+def snapshot_rows(pages: DataFrame, replica: Replica) -> DataFrame:
     """A table's state before any change: the latest snapshot item per key, typed, at log position 0."""
     allowed = replica.allowed_columns
     types = {**replica.key, **{n: t for n, t in replica.snapshot_columns.items() if allowed is None or n in allowed}}
-    columns = (convert_cell(payload.text(F.col("item"), name), to).alias(name) for name, to in types.items())
-    rows = items.where(F.col("resource") == replica.snapshot_resource).select(*columns, *ARRIVAL_ORDER)
+    items = typed_items(pages, CONNECTOR, replica.snapshot_resource, ", ".join(f"{quoted(n)}: string" for n in types))
+    rows = items.withColumns({name: convert_cell(F.col(name), data_type) for name, data_type in types.items()})
     if replica.key:
         rows = latest_arrival(rows.where(all_of(map(F.isnotnull, replica.key))), list(replica.key))
     return rows.drop(*ARRIVAL_ORDER).selectExpr("*", "0L AS lsn", "false AS _is_deleted")
 
 
-def _load_snapshot(items: DataFrame, store: Store, replica: Replica) -> None:
-    table = store.table(replica.snapshot_resource)
-    if not table.exists:
-        table.replace(snapshot_rows(items, replica))
+def store_messages(pages: DataFrame, store: Store) -> None:
+    """Append the messages on some pages to the stored log. Appending them twice changes no replica."""
+    store.table(LOG_TABLE).append(decode_messages(pages))
+
+
+def apply_log(store: Store, replicas: Sequence[Replica]) -> None:
+    """Bring the replicas up to the stored log."""
+    map_concurrently(store.spark, partial(_catch_up, store.table(LOG_TABLE), store), replicas)
 
 
 def _catch_up(log: Table, store: Store, replica: Replica) -> None:

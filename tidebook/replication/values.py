@@ -94,7 +94,7 @@ def typed_changes(
         "lsn",
         "op",
         F.expr("if(op = 'D', commit_ts, NULL) AS deleted_ts"),
-        F.struct("resource", *ARRIVAL_ORDER, "cells").alias("origin"),
+        F.struct(F.col("relation_name").alias("resource"), *ARRIVAL_ORDER, "cells").alias("origin"),
         F.when(has_unsent_cell, "cell not sent").alias("rejection"),
     )
     return typed.withColumn("rejection", F.coalesce("rejection", F.when(any_of(map(F.isnull, key)), "null key")))

@@ -22,6 +22,8 @@ REQUIRED_SETTINGS = {
 PREFERRED_SETTINGS = {
     # Split a hot join key even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join without sorting where every partition of one side turns out to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Size the partitions of a cached batch by its data, as for any other shuffle.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }

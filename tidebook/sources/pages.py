@@ -18,8 +18,9 @@ from tidebook.sources.files import estimated_bytes
 
 # Items are ordered by run, then page, then place in the page's list.
 ARRIVAL_ORDER = ("run_at", "page_id", "position")
-# Where a connector's pages keep their items. Support pages use the resource's name, and the change log 'messages'.
+# Where a connector's pages keep their items. Support pages use the resource's name, and the change log has its own key.
 LIST_KEYS = {"crm": "results", "telemetry": "results", "billing": "data", "app_db": "rows"}
+CHANGE_LOG, LOG_LIST_KEY = ("app_db", "changes"), "messages"
 END_MARK = "end of page"
 
 MIN_BYTES_PER_TASK = 512 * 1024
@@ -36,7 +37,7 @@ def _list_key() -> Column:
     connector, resource = F.col("connector"), F.col("resource")
     return first_match(
         (connector == "support", resource),
-        ((connector == "app_db") & (resource == "changes"), "messages"),
+        ((connector == CHANGE_LOG[0]) & (resource == CHANGE_LOG[1]), LOG_LIST_KEY),
         default=translate(connector, LIST_KEYS),
     )
 
@@ -95,7 +96,8 @@ def typed_items(pages: DataFrame, connector: str, resource: str, fields: str) ->
     A good page without items leaves one row of nulls. Where the fields are known this is several times cheaper than
     `page_items`: a page is parsed straight into columns, and as a VARIANT only if something in it doesn't fit them.
     """
-    key, items_type = LIST_KEYS.get(connector, resource), f"array<struct<{fields}>>"
+    key = LOG_LIST_KEY if (connector, resource) == CHANGE_LOG else LIST_KEYS.get(connector, resource)
+    items_type = f"array<struct<{fields}>>"
     direct = F.from_json(
         F.concat(F.lit('{"values":['), "body", F.lit('],"is_whole":true}')),
         f"values array<struct<{quoted(key)}: {items_type}>>, is_whole boolean, misfit string",

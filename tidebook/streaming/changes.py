@@ -6,9 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tidebook.replication.replicas import CONNECTOR, LOG_RESOURCE, REPLICAS, Replica, apply_entries, awaited_snapshots
-from tidebook.sources.pages import page_entries, pages_of
-from tidebook.sources.scratch import cached
+from tidebook.connectors.bookkeeping import quarantine
+from tidebook.replication.messages import LOG_RESOURCE, message_problem
+from tidebook.replication.replicas import LOG_TABLE, REPLICAS, Replica, apply_log, load_snapshots, store_messages
+from tidebook.session import run_concurrently
+from tidebook.sources.pages import CHANGE_LOG, page_entries, pages_of
 from tidebook.sources.store import Store
 from tidebook.streaming.runtime import run_stream
 
@@ -26,11 +28,15 @@ def track_changes(
     """
 
     def apply_batch(pages: DataFrame) -> None:
-        if awaited := awaited_snapshots(store, replicas):
-            pages = pages.unionByName(pages_of(snapshot_pages, CONNECTOR, *awaited))
-        with cached(page_entries(pages)) as entries:
-            apply_entries(entries, store, replicas)
-
-    run_stream(pages_of(stream, CONNECTOR, LOG_RESOURCE), store, LOG_RESOURCE, apply_batch, every)
-    if not all(replica.table(store).exists for replica in replicas):
+        run_concurrently(
+            store.spark,
+            lambda: store_messages(pages, store),
+            lambda: quarantine(page_entries(pages), store, message_problem()),
+        )
+        apply_log(store, replicas)
+
+    load_snapshots(snapshot_pages, store, replicas)
+    run_stream(pages_of(stream, *CHANGE_LOG), store, LOG_RESOURCE, apply_batch, every)
+    if not store.table(LOG_TABLE).exists:
+        # No page has arrived yet, and the replicas should still show their snapshots.
         apply_batch(snapshot_pages.limit(0))

@@ -14,6 +14,8 @@ from tidebook.sources.store import State, Table
 from tidebook.writeback import feeds
 
 KINDS = ("company", "contact", "link")
+# The costly models that more than one feed reads.
+SHARED_INPUTS = ("product_summary", "user_identity")
 REQUEST_KEY = ("kind", "object_id")
 REQUEST_COLUMNS = (*REQUEST_KEY, "method", "path", "body")
 # The CRM's id for the link from a contact to its company.
