@@ -52,6 +52,26 @@ def subscription(workspace_id, dollars=10, quantity=1, status="active", **more):
     return {**link, "unit_amount": cents, "quantity": quantity, "status": status, **more}
 
 
+def paying(spark, monthly_dollars, first_month=(2024, 1), rules=RULES):
+    """One workspace per name, paying the listed amounts in consecutive months."""
+    invoices = []
+    for name, amounts in monthly_dollars.items():
+        for offset, dollars in enumerate(amounts):
+            year, month = divmod(first_month[0] * 12 + first_month[1] - 1 + offset, 12)
+            created = at(f"{year}-{month + 1:02d}-15")
+            if dollars is not None:
+                invoices.append(
+                    {"subscription_id": name, "status": "paid", "amount_paid": dollars * 100, "created": created}
+                )
+    return warehouse_of(
+        spark,
+        rules,
+        app_workspaces=[{"id": name} for name in monthly_dollars],
+        billing_subscriptions=[subscription(name, 100, id=name) for name in monthly_dollars],
+        billing_invoices=invoices,
+    )
+
+
 def run_time(run):
     return at(f"2025-05-{run:02d}T00:00")
 

@@ -5,30 +5,10 @@ from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
-from tests.helpers import RULES, at, by_key, rows, subscription, warehouse_of
+from tests.helpers import RULES, by_key, paying, rows, warehouse_of
 from tidebook.quality.mart_checks import waterfall_balance
 
 
-def paying(spark, monthly_dollars, first_month=(2024, 1), rules=RULES):
-    """One workspace per name, paying the listed amounts in consecutive months."""
-    invoices = []
-    for name, amounts in monthly_dollars.items():
-        for offset, dollars in enumerate(amounts):
-            year, month = divmod(first_month[0] * 12 + first_month[1] - 1 + offset, 12)
-            created = at(f"{year}-{month + 1:02d}-15")
-            if dollars is not None:
-                invoices.append(
-                    {"subscription_id": name, "status": "paid", "amount_paid": dollars * 100, "created": created}
-                )
-    return warehouse_of(
-        spark,
-        rules,
-        app_workspaces=[{"id": name} for name in monthly_dollars],
-        billing_subscriptions=[subscription(name, 100, id=name) for name in monthly_dollars],
-        billing_invoices=invoices,
-    )
-
-
 def test_every_movement_type(spark):
     waterfall = paying(spark, {"w": [0, 100, 100, 150, 120, None, None, 80]}, (2024, 11)).mrr_waterfall
     assert [row[1:] for row in rows(waterfall, "month_date", "mrr_movement_type", "mrr_change_amount")] == [

@@ -78,7 +78,8 @@ def test_a_day_that_is_stopped_resumes_and_serves_the_other_commands(spark, smal
     assert "sort_position" in capsys.readouterr().out
     assert command("writeback", "--feed", "company", "--dry-run") == 0
     assert "company" in capsys.readouterr().out
-    assert command("refresh") == 0
+    assert command("refresh") == command("transform", "--only", "deal_facts") == 0
+    assert (lake.marts.table("deal_facts").version, lake.marts.table("mrr_waterfall").version) == (2, 1)
     assert rows(control_totals(lake.marts.read)) == sorted(expected)
 
 

@@ -5,8 +5,7 @@ from datetime import timedelta
 
 from pyspark.sql import functions as F
 
-from tests.helpers import NOW, RULES, by_key, frame, page, pages_frame, rows, run_time, warehouse_of
-from tests.test_finance import paying
+from tests.helpers import NOW, RULES, by_key, frame, page, pages_frame, paying, rows, run_time, warehouse_of
 from tidebook.quality import checks, drift, monitors
 from tidebook.quality.mart_checks import check_account_rules, check_waterfall, mart_checks
 from tidebook.queries.quality import mart_quality_report

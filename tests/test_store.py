@@ -53,7 +53,10 @@ def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, store):
         frame(spark, "id bigint, value string", [{"id": 5, "value": "new"}, {"id": -1, "value": "new"}]), ["id"]
     )
     assert len(before - set(table.live_files())) == 1
-    assert rows(table.read().groupBy("value").count()) == [("new", 2), ("old", files * 10 - 1)]
+    again = frame(spark, "id bigint, value string", [{"id": 5, "value": "new"}, {"id": 25, "value": "new"}])
+    table.merge(again, ["id"], within="id < 30")
+    assert len(before - set(table.live_files())) == 2
+    assert rows(table.read().groupBy("value").count()) == [("new", 3), ("old", files * 10 - 2)]
 
 
 def test_columns_may_appear_and_change_type(spark, store):

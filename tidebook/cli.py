@@ -8,6 +8,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 from functools import cached_property
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +21,7 @@ from tidebook.metrics.explore import Equals, InPastMonths, MetricQuery, explore
 from tidebook.ml.churn import score_churn_risk
 from tidebook.ml.trials import score_trials
 from tidebook.operators.rows import union_all
-from tidebook.plans.marts import adopt_built, control_totals
+from tidebook.plans.marts import MARTS, adopt_built, control_totals
 from tidebook.plans.warehouse import Warehouse
 from tidebook.quality import monitors
 from tidebook.quality.checks import ERROR, PASS, run_checks
@@ -49,15 +50,15 @@ class Context:
 
     @cached_property
     def spark(self) -> SparkSession:
-        return get_session(self.args.master)
+        return get_session(self.args.master, dict(setting.split("=", 1) for setting in self.args.conf))
 
     @cached_property
     def lake(self) -> Lake:
-        return Lake(self.spark, self._required("lake"))
+        return Lake(self.spark, self.required("lake"))
 
     @cached_property
     def extract(self) -> Extract:
-        return Extract(self.spark, self._required("data"))
+        return Extract(self.spark, self.required("data"))
 
     @cached_property
     def rules(self) -> Rules:
@@ -75,7 +76,8 @@ class Context:
         warehouse = Warehouse(self.sources.raw, self.rules)
         return adopt_built(warehouse, self.lake.marts) if self.args.lake else warehouse
 
-    def _required(self, option: str) -> str:
+    def required(self, option: str) -> str:
+        """The value of an option that this command can't do without."""
         if not getattr(self.args, option):
             raise SystemExit(f"tidebook {self.args.command} needs --{option}")
         return getattr(self.args, option)
@@ -101,7 +103,7 @@ def run_ingest(context: Context, args: Namespace) -> bool:
 
 def run_connect(context: Context, args: Namespace) -> bool:
     """Load the landed pages of some connectors, or of all."""
-    outcomes = run_connectors(context.extract.pages(), context.lake.connectors, args.as_of, args.connector or ())
+    outcomes = run_connectors(context.extract.pages(), context.lake.connectors, args.as_of, args.connector)
     for outcome in outcomes:
         print(f"{outcome.connector}: {outcome.error or 'loaded'}")
     return all(outcome.succeeded for outcome in outcomes)
@@ -109,8 +111,8 @@ def run_connect(context: Context, args: Namespace) -> bool:
 
 def run_transform(context: Context, args: Namespace) -> bool:
     """Build every mart from the raw tables."""
-    lake = context.lake
-    built = transform.build_marts(context.sources.raw, lake.marts, context.rules, lake.lookup_dir, args.resume)
+    lake, read_raw = context.lake, context.sources.raw
+    built = transform.build_marts(read_raw, lake.marts, context.rules, lake.lookup_dir, args.resume, args.only)
     _show(control_totals(built.model))
     return True
 
@@ -166,8 +168,8 @@ def run_writeback(context: Context, args: Namespace) -> bool:
     if args.dry_run:
         _show(writeback.dry_run(requests, store).groupBy("kind", "change_type").count())
         return True
-    policy = DeliveryPolicy(senders=args.senders)
-    outcomes = writeback.write_back(requests, store, pkgutil.resolve_name(args.sender), args.as_of, policy)
+    send = pkgutil.resolve_name(context.required("sender"))
+    outcomes = writeback.write_back(requests, store, send, args.as_of, DeliveryPolicy(senders=args.senders))
     _show(outcomes.groupBy("kind", "outcome").count())
     return outcomes.where("outcome IN ('failed', 'gave_up')").isEmpty()
 
@@ -238,73 +240,79 @@ def _instant(text: str) -> datetime:
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
 
 
+def _option(*flags: str, **settings: Any) -> Callable[[ArgumentParser], object]:
+    return lambda parser: parser.add_argument(*flags, **settings)
+
+
+COMMON_OPTIONS = (
+    _option("--lake", help="root folder of the stored tables"),
+    _option("--data", help="folder of <table>.parquet; the default input is the lake's raw tables"),
+    _option("--as-of", type=_instant, help="the run time, in UTC unless it says otherwise; default now"),
+    _option("--master", help="Spark master, unless spark-submit sets it"),
+    _option("--conf", action="append", default=[], metavar="KEY=VALUE", help="overrides a Spark setting"),
+)
+RESUME = _option("--resume", action="store_true", help="keep the marts already built for this run time")
+SAVE = _option("--save", metavar="PATH", help="write the whole result as Parquet to this new folder")
+
+COMMANDS = {
+    run_daily: (RESUME,),
+    run_ingest: (
+        _option("exports", help="folder with <table>.json, or a folder of JSON files, per raw table"),
+        _option("--json-lines", action="store_true", help="files hold one record per line, not an array"),
+    ),
+    run_connect: (_option("--connector", action="append", default=[], choices=CONNECTOR_NAMES),),
+    run_transform: (RESUME, _option("--only", nargs="+", default=[], choices=MARTS, metavar="MART")),
+    run_refresh: (),
+    run_snapshot: (_option("--from-pages", action="store_true", help="apply the landed extracts, not the raw tables"),),
+    run_backfill: (
+        _option("table", choices=RAW_TABLES),
+        _option("time_column"),
+        _option("--start", type=_instant, required=True),
+        _option("--step-days", type=int, default=7),
+        _option("--ranges-per-commit", type=int),
+        _option("--reload", type=_instant, nargs="+", metavar="RANGE_START"),
+    ),
+    run_check: (),
+    run_writeback: (
+        _option("--feed", action="append", choices=KINDS),
+        _option("--sender", metavar="MODULE:FUNCTION", help="the function that makes the calls"),
+        _option("--senders", type=int, help="how many tasks may call the CRM at once"),
+        _option("--dry-run", action="store_true", help="count what would be sent; send and record nothing"),
+    ),
+    run_stream: (
+        _option("stream", choices=("events", "feature-usage", "pql-alerts", "activities", "changes")),
+        _option("landing"),
+        _option("--files-per-batch", type=int),
+        _option("--every", help="keep running, with a batch at this interval, such as '5 minutes'"),
+    ),
+    run_score: (_option("--trial-days", type=int, default=90, help="score the trials started in this many days"),),
+    run_metrics: (
+        _option("metric", nargs="*"),
+        _option("--by", nargs="+", default=[], metavar="DIMENSION"),
+        _option("--where", nargs=2, action="append", default=[], metavar=("DIMENSION", "VALUE")),
+        _option("--past-months", nargs=2, action="append", default=[], metavar=("DIMENSION", "MONTHS")),
+        _option("--grain", choices=GRAINS),
+        _option("--fill-gaps", action="store_true"),
+        _option("--top-by", nargs="+", default=[], metavar="METRIC", help="sort by these, descending"),
+        _option("--limit", type=int),
+        SAVE,
+    ),
+    run_query: (_option("name", nargs="?", choices=named_queries(), metavar="name"), SAVE),
+}
+
+
 def build_parser() -> ArgumentParser:
     """The parser of all subcommands."""
-    common = ArgumentParser(add_help=False)
-    common.add_argument("--lake", help="root folder of the stored tables")
-    common.add_argument("--data", help="folder of <table>.parquet; the default input is the lake's raw tables")
-    common.add_argument("--as-of", type=_instant, default=datetime.now(UTC), help="the run time; default now, in UTC")
-    common.add_argument("--master", help="Spark master, unless spark-submit sets it")
     parser = ArgumentParser(prog="tidebook", description="Revenue analytics for subscription businesses.")
-    commands = parser.add_subparsers(dest="command", required=True)
-
-    def command(run: Callable[[Context, Namespace], bool]) -> ArgumentParser:
-        added = commands.add_parser(run.__name__.removeprefix("run_"), parents=[common], help=run.__doc__)
-        added.set_defaults(run=run)
-        return added
-
-    for build in (command(run_daily), command(run_transform)):
-        build.add_argument("--resume", action="store_true", help="keep the marts already built for this run time")
-    for plain in (run_refresh, run_check):
-        command(plain)
-    _add_loading_options(command(run_ingest), command(run_connect), command(run_snapshot), command(run_backfill))
-    _add_serving_options(command(run_writeback), command(run_stream), command(run_score))
-    _add_query_options(command(run_metrics), command(run_query))
+    subparsers = parser.add_subparsers(dest="command", required=True)
+    for run, options in COMMANDS.items():
+        command = subparsers.add_parser(run.__name__.removeprefix("run_"), help=run.__doc__, description=run.__doc__)
+        for add_to in (*options, *COMMON_OPTIONS):
+            add_to(command)
+        command.set_defaults(run=run, as_of=datetime.now(UTC))
     return parser
 
 
-def _add_loading_options(
-    exports: ArgumentParser, connect: ArgumentParser, snapshot: ArgumentParser, ranges: ArgumentParser
-) -> None:
-    exports.add_argument("exports", help="folder with <table>.json, or a folder of JSON files, per raw table")
-    exports.add_argument("--json-lines", action="store_true", help="files hold one record per line, not an array")
-    connect.add_argument("--connector", action="append", choices=CONNECTOR_NAMES)
-    snapshot.add_argument("--from-pages", action="store_true", help="apply the landed extracts, not the raw tables")
-    ranges.add_argument("table", choices=RAW_TABLES)
-    ranges.add_argument("time_column")
-    ranges.add_argument("--start", type=_instant, required=True)
-    ranges.add_argument("--step-days", type=int, default=7)
-    ranges.add_argument("--ranges-per-commit", type=int)
-    ranges.add_argument("--reload", type=_instant, nargs="+", metavar="RANGE_START")
-
-
-def _add_serving_options(send: ArgumentParser, stream: ArgumentParser, score: ArgumentParser) -> None:
-    send.add_argument("--feed", action="append", choices=KINDS)
-    send.add_argument("--senders", type=int, help="how many tasks may call the CRM at once")
-    target = send.add_mutually_exclusive_group(required=True)
-    target.add_argument("--sender", metavar="MODULE:FUNCTION", help="the function that makes the calls")
-    target.add_argument("--dry-run", action="store_true", help="count what would be sent; send and record nothing")
-    stream.add_argument("stream", choices=("events", "feature-usage", "pql-alerts", "activities", "changes"))
-    stream.add_argument("landing")
-    stream.add_argument("--files-per-batch", type=int)
-    stream.add_argument("--every", help="keep running, with a batch at this interval, such as '5 minutes'")
-    score.add_argument("--trial-days", type=int, default=90, help="score the trials started in this many days")
-
-
-def _add_query_options(metrics: ArgumentParser, query: ArgumentParser) -> None:
-    metrics.add_argument("metric", nargs="*")
-    metrics.add_argument("--by", nargs="+", default=[], metavar="DIMENSION")
-    metrics.add_argument("--where", nargs=2, action="append", default=[], metavar=("DIMENSION", "VALUE"))
-    metrics.add_argument("--past-months", nargs=2, action="append", default=[], metavar=("DIMENSION", "MONTHS"))
-    metrics.add_argument("--grain", choices=GRAINS)
-    metrics.add_argument("--fill-gaps", action="store_true")
-    metrics.add_argument("--top-by", nargs="+", default=[], metavar="METRIC", help="sort by these, descending")
-    metrics.add_argument("--limit", type=int)
-    query.add_argument("name", nargs="?", choices=named_queries(), metavar="name")
-    for reader in (metrics, query):
-        reader.add_argument("--save", metavar="PATH", help="write the whole result as Parquet to this new folder")
-
-
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     logging.basicConfig(level=logging.WARNING)

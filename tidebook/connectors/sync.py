@@ -166,7 +166,8 @@ def _in_batches(pages: DataFrame, runs_per_commit: int | None) -> Iterator[DataF
 def _load_entries(entries: DataFrame, runs: Sequence[Run], connector: Connector, store: Store) -> None:
     actions, problems = [], []
     for name in dict.fromkeys(run.resource for run in runs):
-        resource, own_runs = connector.resources.get(name, connector.other), [r for r in runs if r.resource == name]
+        resource = connector.resources.get(name, connector.other)
+        own_runs = [run for run in runs if run.resource == name]
         items = entry_items(entries.where(F.col("resource") == name))
         if resource.id_field:
             items = with_ids(items, resource.id_field)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,6 @@ from tidebook.jobs.writeback import dry_run
 from tidebook.models.history import ENTITIES
 from tidebook.operators.rows import union_all
 from tidebook.plans.marts import MARTS
-from tidebook.plans.warehouse import Warehouse
 from tidebook.quality.checks import ERROR, run_checks
 from tidebook.quality.mart_checks import mart_checks
 from tidebook.quality.monitors import freshness
@@ -47,7 +47,7 @@ def run_day(extract: Extract, lake: Lake, rules: Rules, resume: bool = False) ->
     Failed quality checks don't end it. The write-back is prepared as `pending_requests`, not sent.
     """
     ingest_extract(extract, lake.raw)
-    read_raw = Warehouse(lake.raw.read, rules).raw
+    read_raw = cache(lake.raw.read)
     outputs = [_count("load", name, read_raw(name)) for name in RAW_TABLES]
 
     ages = lake.quality.save("freshness", freshness(read_raw, [rules.as_of]))

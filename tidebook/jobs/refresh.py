@@ -26,17 +26,18 @@ def _newest(table: Table, time_column: str) -> datetime | None:
     return None if micros is None else from_micros(micros)
 
 
-def _merge_in_time_order(table: Table, rows: DataFrame, key: str, time_column: str) -> None:
-    """A first build is clustered by time, so that later merges find their keys in the few newest files."""
-    table.merge(rows if table.exists else rows.repartitionByRange(time_column, key), [key])
+def _build(table: Table, rows: DataFrame, period_column: str) -> None:
+    """Keeping each period's rows together lets later merges find their keys in a few files."""
+    table.replace(rows.hint("rebalance", period_column))
 
 
 def refresh_activities(warehouse: Warehouse, table: Table, lookback: timedelta = LOOKBACK) -> None:
     """Merge the sales activities from `lookback` before the newest stored one; all of them if none is stored."""
     activities = warehouse.sales_activities
     if newest := _newest(table, "activity_at"):
-        activities = activities.where(F.col("activity_at") >= newest - lookback)
-    _merge_in_time_order(table, activities, "activity_id", "activity_at")
+        table.merge(activities.where(F.col("activity_at") >= newest - lookback), ["activity_id"])
+    else:
+        _build(table, activities, "activity_date")
 
 
 def refresh_feature_usage(warehouse: Warehouse, table: Table, lookback: timedelta = LOOKBACK) -> None:
@@ -44,8 +45,10 @@ def refresh_feature_usage(warehouse: Warehouse, table: Table, lookback: timedelt
 
     The cut-off moves back to a Monday, so that no week is replaced by a count of only its last days.
     """
-    events = warehouse.events
     if newest := _newest(table, "usage_week"):
-        events = events.where(F.col("occurred_at") >= F.date_trunc("week", F.lit(newest - lookback)))
-    usage = product.weekly_feature_usage(events, warehouse.workspace_segments, warehouse.rules)
-    _merge_in_time_order(table, usage, "usage_id", "usage_week")
+        cut_off = F.date_trunc("week", F.lit(newest - lookback))
+        events = warehouse.events.where(F.col("occurred_at") >= cut_off)
+        usage = product.weekly_feature_usage(events, warehouse.workspace_segments, warehouse.rules)
+        table.merge(usage, ["usage_id"], within=F.col("usage_week") >= F.to_date(cut_off))
+    else:
+        _build(table, warehouse.weekly_feature_usage, "usage_week")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 
@@ -20,19 +20,26 @@ CUSTOMER_SUCCESS_VIEW = "customer_success_accounts"
 
 
 def build_marts(
-    read_raw: Callable[[str], DataFrame], store: Store, rules: Rules, lookup_dir: str, resume: bool = False
+    read_raw: Callable[[str], DataFrame],
+    store: Store,
+    rules: Rules,
+    lookup_dir: str,
+    resume: bool = False,
+    only: Collection[str] = (),
 ) -> Warehouse:
     """Replace every mart in `store`, and return a warehouse that reads the stored ones.
 
     Lookups come from the CSV files in `lookup_dir`. Repeated keys don't stop the build; they are stored in
     `key_violations`. With `resume`, tables already built for this run time are kept, so a restart does only the rest.
+    With `only`, just those marts are rebuilt, from what is stored of the others.
     """
     warehouse = Warehouse(read_raw, with_lookups(store.spark, lookup_dir, rules))
     warehouse.create_staging_views()
 
     def build(name: str) -> DataFrame:
         table = store.table(name)
-        if not (resume and table.time_in_state("as_of") == rules.as_of):
+        is_wanted = not only or name in only or not table.exists
+        if is_wanted and not (resume and table.time_in_state("as_of") == rules.as_of):
             table.replace(warehouse.model(name), {"as_of": rules.as_of.isoformat()})
         return table.read()
 

@@ -10,14 +10,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.functions.dates import period_start, periods_holding
+from tidebook.functions.logic import all_of
 from tidebook.metrics.catalog import BY_ACCOUNT, MARTS, Mart, find_metric
 from tidebook.metrics.measures import Metric, evaluate, evaluate_across, side_by_side
 from tidebook.models.identity import primary_rows
+from tidebook.models.product import weekly_feature_usage
 from tidebook.operators.joins import lookup
 from tidebook.operators.rows import top_rows, union_all
 from tidebook.operators.series import periods_spanned
 from tidebook.plans.warehouse import Warehouse
 from tidebook.rules import Rules
+from tidebook.sources.scratch import materialize
 
 # The account tables from narrowest to widest; an attribute is taken from the first that has it.
 ACCOUNT_MODELS = ("account_rows", "scored_accounts", "account_health", "account_dimension")
@@ -118,6 +121,19 @@ def with_account_attributes(
     return linked.drop("_link")
 
 
+def filtered_usage(warehouse: Warehouse, query: MetricQuery) -> DataFrame:
+    """Weekly feature usage for a query that can't read the built mart, with each workspace's company attributes.
+
+    Filters on those attributes are applied to the events before they are counted, which Spark can't do by itself.
+    """
+    events, profiles, rules = warehouse.events, warehouse.workspace_profiles, warehouse.rules
+    if conditions := [wanted.condition(rules) for wanted in query.filters if wanted.dimension in profiles.columns]:
+        # Once stored, the matches have a known size: if they are few, the other events are never shuffled.
+        profiles = materialize(profiles.where(all_of(conditions)))
+        events = lookup(events, profiles.select("workspace_id"), "workspace_id", "left_semi")
+    return weekly_feature_usage(events, profiles, rules)
+
+
 def additive_series(
     rows: DataFrame, time_column: str, metrics: Mapping[str, Metric], grains: Sequence[str]
 ) -> DataFrame:

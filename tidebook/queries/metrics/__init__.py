@@ -14,10 +14,10 @@ from tidebook.metrics.explore import (
     additive_series,
     catalog_overview,
     explore,
+    filtered_usage,
     with_account_attributes,
 )
 from tidebook.metrics.measures import evaluate, evaluate_across
-from tidebook.models.product import weekly_feature_usage
 from tidebook.operators.joins import lookup
 from tidebook.plans.marts import COMMON_MODELS, share_models
 from tidebook.queries.options import SAMPLE, Options
@@ -44,9 +44,7 @@ def metric_explore(
 ) -> DataFrame:
     """An ad hoc metric request; by default, the 500 heaviest uses of a feature category among fintech accounts."""
     warehouse = options.warehouse(spark, data_dir)
-    # Usage that carries the company's attributes can be filtered by them without a second join, or reading billing.
-    usage = weekly_feature_usage(warehouse.events, warehouse.workspace_profiles, options.rules)
-    warehouse.use("weekly_feature_usage", usage)
+    warehouse.use("weekly_feature_usage", filtered_usage(warehouse, query))
     return explore(warehouse, query)
 
 

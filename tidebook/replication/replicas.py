@@ -33,8 +33,6 @@ from tidebook.sources.pages import ARRIVAL_ORDER, latest_arrival, page_entries,
 from tidebook.sources.scratch import cached
 from tidebook.sources.store import State, Store, Table
 
-LOG_TABLE = "change_log"
-
 
 @dataclass(frozen=True)
 class Replica:
@@ -116,20 +114,26 @@ def snapshot_rows(pages: DataFrame, replica: Replica) -> DataFrame:
     allowed = replica.allowed_columns
     types = {**replica.key, **{n: t for n, t in replica.snapshot_columns.items() if allowed is None or n in allowed}}
     items = typed_items(pages, CONNECTOR, replica.snapshot_resource, ", ".join(f"{quoted(n)}: string" for n in types))
-    rows = items.withColumns({name: convert_cell(F.col(name), data_type) for name, data_type in types.items()})
+    typed = {name: convert_cell(F.col(name), data_type) for name, data_type in types.items()}
+    rows = items.where("position IS NOT NULL").withColumns(typed)
     if replica.key:
         rows = latest_arrival(rows.where(all_of(map(F.isnotnull, replica.key))), list(replica.key))
     return rows.drop(*ARRIVAL_ORDER).selectExpr("*", "0L AS lsn", "false AS _is_deleted")
 
 
+def stored_log(store: Store) -> Table:
+    """Every landed message. The few relation messages, which each catch-up needs, have a partition of their own."""
+    return store.table("change_log", partition_by="is_relation")
+
+
 def store_messages(pages: DataFrame, store: Store) -> None:
     """Append the messages on some pages to the stored log. Appending them twice changes no replica."""
-    store.table(LOG_TABLE).append(decode_messages(pages))
+    stored_log(store).append(decode_messages(pages).withColumn("is_relation", F.expr("op <=> 'R'")))
 
 
 def apply_log(store: Store, replicas: Sequence[Replica]) -> None:
     """Bring the replicas up to the stored log."""
-    map_concurrently(store.spark, partial(_catch_up, store.table(LOG_TABLE), store), replicas)
+    map_concurrently(store.spark, partial(_catch_up, stored_log(store), store), replicas)
 
 
 def _catch_up(log: Table, store: Store, replica: Replica) -> None:
@@ -143,6 +147,8 @@ def _catch_up(log: Table, store: Store, replica: Replica) -> None:
     arrivals = log.appended_since(table.state.get("log_version", 0))
     position = table.state.get("commit_lsn", 0)
     extent, layouts = run_concurrently(store.spark, partial(_extent, arrivals), partial(_layouts, stored, replica))
+    if table.exists and extent.first_lsn is None:
+        return
     was_misread = table.exists and (
         _definitions_before(layouts, position) != table.state["definitions"]
         or _has_contradiction(_sharing("lsn", stored, arrivals, extent.first_lsn))
@@ -197,7 +203,7 @@ def _extent(messages: DataFrame) -> Row:
 
 
 def _layouts(messages: DataFrame, replica: Replica) -> list[Row]:
-    return collect_layouts(relation_layouts(distinct_messages(messages.where("op = 'R'"))), replica.name)
+    return collect_layouts(relation_layouts(distinct_messages(messages.where("is_relation"))), replica.name)
 
 
 def _definitions_before(layouts: Sequence[Row], position: int) -> str:

@@ -22,13 +22,10 @@ REQUIRED_SETTINGS = {
 PREFERRED_SETTINGS = {
     # Split a hot join key even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Join without sorting where every partition of one side turns out to be this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Size the partitions of a cached batch by its data, as for any other shuffle.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
-# Spark's defaults for these are meant for a cluster. On one machine they are set to its number of cores.
-TASK_COUNT_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
+MIN_LISTING_TASKS = 16
 
 # These apply only to sessions made by `get_session`.
 STARTUP_SETTINGS = {
@@ -40,6 +37,10 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Unlike the legacy encoding this one has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Join without sorting where every partition of one side turns out to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Beyond 2,000 partitions Spark reports only average block sizes, which would hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
 }
 
 MAX_CONCURRENT_ACTIONS = 12
@@ -57,9 +58,12 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's runtime settings to a session that was started elsewhere."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    preferred = dict(PREFERRED_SETTINGS)
+    cores = spark.sparkContext.defaultParallelism
+    # By default every folder of a partitioned table is listed by a task of its own.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(cores, MIN_LISTING_TASKS))}
+    preferred = PREFERRED_SETTINGS | listing
     if spark.sparkContext.master.startswith("local["):
-        preferred |= dict.fromkeys(TASK_COUNT_SETTINGS, str(spark.sparkContext.defaultParallelism))
+        preferred["spark.sql.shuffle.partitions"] = str(cores)
     for key, value in preferred.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -17,7 +17,7 @@ from datetime import datetime
 from posixpath import dirname
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
@@ -120,18 +120,24 @@ class Table:
             self.append(without_keys_in(batch, with_keys_in(stored, batch, keys), keys), state)
 
     def merge(
-        self, rows: DataFrame, keys: Sequence[str], state: State | None = None, combine: Combine = upsert
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        state: State | None = None,
+        combine: Combine = upsert,
+        within: Column | str = "true",
     ) -> None:
         """Merge `rows` (unique by `keys`), rewriting only the files that hold one of their keys.
 
         `combine(stored, batch, keys)` decides what those files and the batch become; by default the batch row wins.
+        A condition `within` that holds for every stored row with such a key lets the search skip the other files.
         """
         if not self.exists:
             self.replace(rows, state)
             return
         with cached(rows) as batch:
             files = set(map(_relative, self.live_files()))
-            hit = files if len(files) <= FEW_FILES else self._files_holding(batch, keys)
+            hit = files if len(files) <= FEW_FILES else _files_holding(self.read().where(within), batch, keys)
             hit_folders = set(map(dirname, hit))
             spared = {name for name in files - hit if dirname(name) in hit_folders}
             kept = spared | (set(self._current.paths) - hit_folders - hit)
@@ -154,11 +160,6 @@ class Table:
         values = rows.select(F.col(self.partition_by).cast("string")).distinct()
         return [value for (value,) in collect_few(values, "partitions in one batch")]
 
-    def _files_holding(self, batch: DataFrame, keys: Sequence[str]) -> set[str]:
-        located = self.read().select(*keys, "_metadata.file_path")
-        paths = with_keys_in(located, batch, keys).select("file_path").distinct().collect()
-        return {_relative(row.file_path) for row in paths}
-
     def _rewrite(self, replaced: Iterable[str], kept: Iterable[str], change: Change, state: State | None) -> None:
         """Write `change` of the `replaced` paths' rows. If a column goes or changes type, no path can be `kept`."""
         rows = change(self._scan(replaced))
@@ -210,6 +211,11 @@ def _commit_name(version: int) -> str:
     return f"commits/{version:010d}.json"
 
 
+def _files_holding(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> set[str]:
+    matched = with_keys_in(stored.select(*keys, "_metadata.file_path"), batch, keys)
+    return {_relative(path) for (path,) in matched.select("file_path").distinct().collect()}
+
+
 def _relative(file_path: str) -> str:
     return file_path[file_path.rindex(f"/{WRITE_COLUMN}=") + 1 :]
 

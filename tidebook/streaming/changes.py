@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tidebook.connectors.bookkeeping import quarantine
 from tidebook.replication.messages import LOG_RESOURCE, message_problem
-from tidebook.replication.replicas import LOG_TABLE, REPLICAS, Replica, apply_log, load_snapshots, store_messages
+from tidebook.replication.replicas import REPLICAS, Replica, apply_log, load_snapshots, store_messages, stored_log
 from tidebook.session import run_concurrently
 from tidebook.sources.pages import CHANGE_LOG, page_entries, pages_of
 from tidebook.sources.store import Store
@@ -37,6 +37,6 @@ def track_changes(
 
     load_snapshots(snapshot_pages, store, replicas)
     run_stream(pages_of(stream, *CHANGE_LOG), store, LOG_RESOURCE, apply_batch, every)
-    if not store.table(LOG_TABLE).exists:
+    if not stored_log(store).exists:
         # No page has arrived yet, and the replicas should still show their snapshots.
         apply_batch(snapshot_pages.limit(0))
