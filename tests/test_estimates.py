@@ -1,12 +1,13 @@
 """Sketches against exact answers, and the learned models against held-out outcomes."""
 
 import math
+import random
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import at, by_key, duckdb_over, rows, subscription, warehouse_of
+from tests.helpers import at, by_key, duckdb_over, frame, rows, subscription, warehouse_of
 from tidebook import Extract, Warehouse
 from tidebook.ml.churn import score_churn_risk
 from tidebook.ml.scorecard import Scorecard
@@ -66,6 +67,24 @@ def test_resolution_quantiles_are_within_one_percent_of_rank(spark, odd_dir):
             assert value in hours[max(math.floor((q - 0.01) * n), 1) - 1 : math.ceil((q + 0.01) * n)]
 
 
+def test_a_scorecard_finds_a_planted_signal_and_survives_storage(spark, store):
+    rng = random.Random(2)
+    signals = [rng.gauss(0, 1) for _ in range(600)]
+    records = [
+        {"signal": signal, "noise": rng.random(), "constant": 1, "outcome": signal + rng.gauss(0, 0.5) > 0}
+        for signal in signals
+    ]
+    schema = "signal double, noise double, constant int, outcome boolean"
+    model = Scorecard.fit(frame(spark, schema, records[:400]), ["signal", "noise", "constant"], "outcome")
+    model.save(store.table("model"))
+    assert Scorecard.load(store.table("model")) == model
+
+    extremes = [{"signal": signal, "noise": 0, "constant": 1, "outcome": signal > 0} for signal in (-1e9, 1e9)]
+    held_out = rows(frame(spark, schema, records[400:] + extremes), "outcome", model.probability())
+    assert area_under_roc(held_out) > 0.9
+    assert (held_out[0], held_out[-1]) == ((False, 0.0), (True, 1.0))
+
+
 def test_churn_scores_predict_and_ignore_the_future(spark, large_dir, store):
     scores = score_churn_risk(SAMPLE.warehouse(spark, large_dir), store, CUT_OFF)
     area = area_under_roc(rows(scores, "churned", "churn_probability"))
@@ -85,7 +104,7 @@ def test_churn_scores_predict_and_ignore_the_future(spark, large_dir, store):
         billing_subscriptions=lambda table: table.withColumn("status", F.lit("active")),
     )
     blind = by_key(score_churn_risk(past, store, CUT_OFF), "workspace_id", "churn_probability")
-    assert blind == pytest.approx(by_key(scores, "workspace_id", "churn_probability"), abs=1e-5)
+    assert blind == by_key(scores, "workspace_id", "churn_probability")
 
 
 def test_trial_scores_predict_and_ignore_outcomes_and_repeats(spark, large_dir, store):
@@ -100,7 +119,7 @@ def test_trial_scores_predict_and_ignore_outcomes_and_repeats(spark, large_dir,
         product_events=lambda table: table.union(table),
     )
     blind = by_key(score_trials(hidden, store, SCORED_FROM, MATURE_BEFORE), "workspace_id", "conversion_probability")
-    assert blind == pytest.approx(by_key(scores, "workspace_id", "conversion_probability"), abs=1e-5)
+    assert blind == by_key(scores, "workspace_id", "conversion_probability")
 
 
 def test_with_nothing_to_learn_from_the_score_is_a_constant(spark, store):

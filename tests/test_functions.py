@@ -92,6 +92,7 @@ def test_payload_reads_names_exactly(apply):
     assert read(lambda v: payload.text(v, "name")) is None
     assert read(lambda v: payload.typed(v, "n", data_type="int")) == 12
     assert read(lambda v: payload.typed(v, "half", data_type="int")) is None
+    assert (read(lambda v: payload.is_object(v, "a.b")), read(lambda v: payload.is_object(v, "n"))) == (True, False)
     assert read(lambda v: payload.epoch_instant(v, "far")) is None
 
 

@@ -84,3 +84,15 @@ def test_only_undelivered_and_changed_requests_are_sent_again(spark, store):
     assert rows(dry_run(later, store), "object_id") == [("broken",)]
     reverted = dry_run(requests_frame(spark, bodies), store)
     assert by_key(reverted, "object_id", "change_type") == {"edited": "changed", "broken": "new"}
+
+
+def test_a_restart_skips_the_instalments_already_delivered(spark, store):
+    requests = requests_frame(spark, {str(n): "{}" for n in range(30)})
+
+    def send(batch):
+        return [Response(200)] * len(batch)
+
+    with stopping_before_commit(OUTCOMES_TABLE, after=2):
+        write_back(requests, store, send, NOW, requests_per_instalment=10)
+    assert 0 < write_back(requests, store, send, NOW).count() < 30
+    assert rows(store.read(OUTCOMES_TABLE), "object_id") == rows(requests, "object_id")

@@ -41,7 +41,7 @@ def objects(items: DataFrame) -> DataFrame:
     """Objects with their properties as fields, or their own fields if they have none. Archived means soft-deleted."""
     item = F.col("item")
     properties = payload.extract(item, ("properties",), "variant")
-    fields = F.when(payload.members(properties).isNotNull(), properties).otherwise(item)
+    fields = F.when(payload.is_object(item, "properties"), properties).otherwise(item)
     filled = F.filter(F.map_values(payload.members(fields)), lambda value: ~F.is_variant_null(value))
     return item_rows(items, fields=fields, field_count=F.size(filled), is_deleted=F.col("archived"))
 

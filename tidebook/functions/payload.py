@@ -58,9 +58,9 @@ def members(value: Column, *path: str) -> Column:
     return extract(value, path, "map<string,variant>")
 
 
-def elements(value: Column, *path: str) -> Column:
-    """A list as an array of values; null for anything else."""
-    return extract(value, path, "array<variant>")
+def is_object(value: Column, *path: str) -> Column:
+    """Whether a member is an object, found without copying it."""
+    return extract(value, path, "struct<>").isNotNull()
 
 
 def json_kind(value: Column) -> Column:

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidebook.sources.scratch import cached
 from tidebook.sources.store import Store, Table
 from tidebook.writeback.delivery import DeliveryPolicy, Sender, deliver
-from tidebook.writeback.requests import record_sent, unsent
+from tidebook.writeback.requests import REQUEST_KEY, record_sent, unsent
 
 SENT_TABLE = "sent"
 OUTCOMES_TABLE = "outcomes"
 
+# Each instalment scans the pending requests, so a very large sync makes larger instalments rather than more.
+REQUESTS_PER_INSTALMENT = 100_000
+MAX_INSTALMENTS = 50
+
 
 def dry_run(requests: DataFrame, store: Store) -> DataFrame:
     """The requests that `write_back` would send. Nothing is sent or recorded."""
@@ -21,17 +27,27 @@ def dry_run(requests: DataFrame, store: Store) -> DataFrame:
 
 
 def write_back(
-    requests: DataFrame, store: Store, send: Sender, as_of: datetime, policy: DeliveryPolicy | None = None
+    requests: DataFrame,
+    store: Store,
+    send: Sender,
+    as_of: datetime,
+    policy: DeliveryPolicy | None = None,
+    requests_per_instalment: int = REQUESTS_PER_INSTALMENT,
 ) -> DataFrame:
     """Deliver the requests that changed since they were last sent, and return this run's stored outcomes.
 
+    They go out in instalments whose outcomes are stored one by one, so a restart repeats at most one instalment.
     Only delivered requests are recorded as sent; the others are attempted again by the next run.
     """
     outcomes, sent = store.table(OUTCOMES_TABLE), store.table(SENT_TABLE)
     _record_deliveries(outcomes, sent)
     earlier = outcomes.version
-    delivered = deliver(unsent(requests, sent), send, policy or DeliveryPolicy())
-    outcomes.append(delivered.withColumn("run_at", F.lit(as_of)))
+    with cached(unsent(requests, sent)) as pending:
+        instalments = min(math.ceil(pending.count() / requests_per_instalment) or 1, MAX_INSTALMENTS)
+        instalment_of = F.pmod(F.xxhash64(*REQUEST_KEY), F.lit(instalments))
+        for instalment in range(instalments):
+            delivered = deliver(pending.where(instalment_of == instalment), send, policy or DeliveryPolicy())
+            outcomes.append(delivered.withColumn("run_at", F.lit(as_of)))
     _record_deliveries(outcomes, sent)
     return outcomes.appended_since(earlier)
 

@@ -47,4 +47,6 @@ def date_dimension(run: DataFrame, rules: Rules) -> DataFrame:
         "weekday(date_day) >= 5 AS is_weekend",
         "holiday_name IS NOT NULL AS is_holiday",
         "holiday_name",
+        "year(date_day) AS fiscal_year",
+        "quarter(date_day) AS fiscal_quarter",
     )

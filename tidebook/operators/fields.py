@@ -35,6 +35,12 @@ def assign_column_names(wanted: Mapping[str, str], assigned: Mapping[str, str],
     return names
 
 
+def one_per_shape(rows: DataFrame, *by: str) -> DataFrame:
+    """One example of `fields` for each combination of names and types. Most objects look alike, so few remain."""
+    shapes = rows.groupBy(*by, F.schema_of_variant("fields").alias("shape"))
+    return shapes.agg(F.any_value("fields").alias("fields")).drop("shape")
+
+
 @dataclass(frozen=True)
 class FieldColumns:
     """How the JSON object in a `fields` column is spread into columns.
@@ -50,8 +56,8 @@ class FieldColumns:
 
     def discover(self, rows: DataFrame) -> FieldTypes:
         """The column type of each field's path, from every row rather than a sample."""
-        leaves = rows.select(F.explode(payload.members(F.col("fields")))).where(~F.col("key").isin(*self.omit))
-        leaves = leaves.selectExpr("array(key) AS path", "value")
+        members = one_per_shape(rows).select(F.explode(payload.members(F.col("fields"))))
+        leaves = members.where(~F.col("key").isin(*self.omit)).selectExpr("array(key) AS path", "value")
         for _ in range(self.depth - 1):
             nested = leaves.select("*", F.explode_outer(payload.members(F.col("value"))).alias("key", "child"))
             leaves = nested.selectExpr(

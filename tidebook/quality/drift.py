@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidebook.functions import payload
 from tidebook.functions.logic import any_of
+from tidebook.operators.fields import one_per_shape
 from tidebook.operators.joins import lookup
 from tidebook.sources.pages import page_items
 from tidebook.sources.scratch import materialize
@@ -23,10 +24,12 @@ def field_types(pages: DataFrame, resources: Mapping[str, Sequence[str]] = WATCH
     """
     connector, item = F.col("connector"), F.col("item")
     watched = any_of((connector == name) & F.col("resource").isin(*listed) for name, listed in resources.items())
-    fields = F.when(connector == "crm", payload.members(item, "properties")).otherwise(payload.members(item))
-    values = page_items(pages.where(watched & ~F.col("archived"))).select(
-        F.struct("connector", "resource", "run_at").alias("run"), F.explode_outer(fields).alias("field_name", "value")
+    fields = F.when(connector == "crm", payload.extract(item, ("properties",), "variant")).otherwise(item)
+    objects = page_items(pages.where(watched & ~F.col("archived"))).select(
+        F.struct("connector", "resource", "run_at").alias("run"), fields.alias("fields")
     )
+    members = F.explode_outer(payload.members(F.col("fields")))
+    values = one_per_shape(objects, "run").select("run", members.alias("field_name", "value"))
     kinds = F.array_join(F.sort_array(F.collect_set(payload.json_kind(F.col("value")))), ",")
     return values.groupBy("run", "field_name").agg(F.nullif(kinds, F.lit("")).alias("type"))
 

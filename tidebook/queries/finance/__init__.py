@@ -57,4 +57,4 @@ def date_dimension(spark: SparkSession, data_dir: str, options: Options = SAMPLE
     rules = with_lookups(spark, f"{store.path}/lookups", options.rules, ["holidays"])
     warehouse = replace(options, rules=rules).warehouse(spark, data_dir)
     store.table("time_spine").replace(warehouse.time_spine)
-    return warehouse.date_dimension
+    return warehouse.date_dimension.drop("fiscal_year", "fiscal_quarter")

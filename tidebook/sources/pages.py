@@ -58,9 +58,16 @@ def _framed_body() -> Column:
     return F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{END_MARK}"]')))
 
 
-def _document(framed: Column) -> Column:
-    is_whole = F.try_variant_get(framed, "$[1]", "string") == END_MARK
-    return F.when(is_whole, F.try_variant_get(framed, "$[0]", "map<string,variant>"))
+def _is_whole(framed: Column) -> Column:
+    return F.try_variant_get(framed, "$[1]", "string") == END_MARK
+
+
+def _items(framed: Column, key: Column, items_type: str) -> Column:
+    """The list under `key`. A path reaches it without copying the page, but can't spell every key."""
+    by_path = F.try_variant_get(framed, F.concat(F.lit("$[0]."), key), items_type)
+    by_name = F.try_element_at(F.try_variant_get(framed, "$[0]", "map<string,variant>"), key)
+    is_plain = key.rlike(rf"\A{payload.PLAIN_NAME.pattern}\z")
+    return F.when(_is_whole(framed), F.when(is_plain, by_path).otherwise(payload.extract(by_name, (), items_type)))
 
 
 def page_entries(pages: DataFrame) -> DataFrame:
@@ -69,25 +76,24 @@ def page_entries(pages: DataFrame) -> DataFrame:
     A bad page has a `problem` and keeps its `body`. Pages that hold rows of bare values name them once, in
     `columns`; those names are added as `value_names`.
     """
+    framed = F.col("_framed")
+    header = F.when(_is_whole(framed), F.try_variant_get(framed, "$[0]", "struct<columns: array<string>>"))
     problem = first_match(
         (F.isnotnull("_items"), None),
         (F.isnull("_list_key"), "unknown connector"),
         (F.isnull("body"), "no body"),
-        (F.isnull("_document"), "not one JSON object"),
+        (F.isnull("_header"), "not one JSON object"),
         default="no item list",
     )
     parsed = (
         _spread(pages)
-        .select("*", _framed_body().alias("_framed"), _list_key().alias("_list_key"))
-        .select("*", _document(F.col("_framed")).alias("_document"))
-        .select(
-            "*",
-            payload.elements(F.try_element_at("_document", "_list_key")).alias("_items"),
-            payload.extract(F.col("_document")["columns"], (), "array<string>").alias("value_names"),
-        )
+        .withColumns({"_framed": _framed_body(), "_list_key": _list_key()})
+        .withColumns({"_header": header, "_items": _items(framed, F.col("_list_key"), "array<variant>")})
         .withColumns({"problem": problem, "body": F.expr("if(_items IS NULL, body, NULL)")})
     )
-    return parsed.selectExpr(*pages.columns, "value_names", "problem", "posexplode_outer(_items) AS (position, item)")
+    return parsed.selectExpr(
+        *pages.columns, "_header.columns AS value_names", "problem", "posexplode_outer(_items) AS (position, item)"
+    )
 
 
 def typed_items(pages: DataFrame, connector: str, resource: str, fields: str) -> DataFrame:
@@ -104,7 +110,7 @@ def typed_items(pages: DataFrame, connector: str, resource: str, fields: str) ->
         {"columnNameOfCorruptRecord": "misfit", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
     fits = F.expr("_direct.misfit IS NULL AND _direct.is_whole AND size(_direct.values) = 1")
-    lenient = payload.extract(F.try_element_at(_document(_framed_body()), _list_key()), (), items_type)
+    lenient = _items(_framed_body(), F.lit(key), items_type)
     items = F.coalesce(F.when(fits, F.get("_direct.values", 0)[key]), lenient)
     # Bad pages are dropped by exploding nothing; Spark would push a filter below the parse and so parse twice.
     good = (
