@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tidebook.operators.joins import lookup
 from tidebook.queries import connectors, finance, metrics, product, staging
+from tidebook.sources.scratch import cached
+from tidebook.sources.store import _matches
 
 
 @pytest.fixture
@@ -39,6 +41,13 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, spark_setti
     assert "skew=true" in plan_of(result)
 
 
+def test_a_small_batch_is_matched_without_shuffling_the_table(spark, plan_of):
+    table = spark.range(10**10)
+    with cached(spark.range(10**7).where("id < 5")) as batch:
+        plan = plan_of(_matches(table, batch, ["id"]))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_latest_rows_and_chart_cuts_are_reduced_before_the_shuffle(spark, small_dir, plan_of):
     assert re.search(r"WindowGroupLimit .* 1, Partial", plan_of(staging.stage_tickets(spark, small_dir)))
     assert re.search(r"WindowGroupLimit .* 500, Partial", plan_of(metrics.sales_dashboard(spark, small_dir)))

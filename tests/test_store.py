@@ -54,7 +54,7 @@ def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, store):
     )
     assert len(before - set(table.live_files())) == 1
     again = frame(spark, "id bigint, value string", [{"id": 5, "value": "new"}, {"id": 25, "value": "new"}])
-    table.merge(again, ["id"], within="id < 30")
+    table.merge(again, ["id"], among=table.read().where("id < 30"))
     assert len(before - set(table.live_files())) == 2
     assert rows(table.read().groupBy("value").count()) == [("new", 3), ("old", files * 10 - 2)]
 

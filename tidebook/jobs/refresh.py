@@ -49,6 +49,6 @@ def refresh_feature_usage(warehouse: Warehouse, table: Table, lookback: timedelt
         cut_off = F.date_trunc("week", F.lit(newest - lookback))
         events = warehouse.events.where(F.col("occurred_at") >= cut_off)
         usage = product.weekly_feature_usage(events, warehouse.workspace_segments, warehouse.rules)
-        table.merge(usage, ["usage_id"], within=F.col("usage_week") >= F.to_date(cut_off))
+        table.merge(usage, ["usage_id"], among=table.read().where(F.col("usage_week") >= F.to_date(cut_off)))
     else:
         _build(table, warehouse.weekly_feature_usage, "usage_week")

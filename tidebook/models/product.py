@@ -96,7 +96,7 @@ def product_activation(accounts: DataFrame, product: DataFrame, stitched_users:
     )
 
 
-def usage_counters(events: DataFrame, rules: Rules) -> DataFrame:
+def usage_counters(events: DataFrame, rules: Rules, has_repeats: bool = True) -> DataFrame:
     """Distinct events per workspace, feature category and week, and a bit for each weekday that had one.
 
     The bits replace a second distinct count, which would double the rows shuffled, and let counters of disjoint
@@ -107,7 +107,7 @@ def usage_counters(events: DataFrame, rules: Rules) -> DataFrame:
         "workspace_id", category.alias("feature_category"), period_start("occurred_at", "week").alias("usage_week")
     )
     return groups.agg(
-        F.count_distinct("event_id").alias("total_events"),
+        (F.count_distinct("event_id") if has_repeats else F.count("*")).alias("total_events"),
         F.expr("bit_or(shiftleft(1, weekday(occurred_at))) AS weekday_bits"),
     )
 

@@ -4,7 +4,8 @@ SELECT try_cast(texts['id'] AS BIGINT) AS id, texts['workspace_id'] AS workspace
        MAP {'t': true, 'f': false}[texts['is_active']] AS is_active,
        try_cast(texts['login_count'] AS INT) AS login_count,
        try_cast(texts['price'] AS DECIMAL(10, 2)) AS price, try_cast(texts['renews_on'] AS DATE) AS renews_on,
-       try_cast(texts['last_seen_at'] AS TIMESTAMPTZ) AS last_seen_at, try(unhex(texts['badge'][3:])) AS badge,
+       try_cast(texts['last_seen_at'] AS TIMESTAMPTZ) AS last_seen_at,
+       if(length(texts['badge']) % 2 = 0, try(unhex(texts['badge'][3:])), NULL) AS badge,
        texts['prefs'] AS prefs, if(op = 'S', NULL, try_cast(texts['score'] AS DOUBLE)) AS score, lsn, op,
        if(op = 'D', commit_ts, NULL) AS deleted_ts, arrival
 FROM (

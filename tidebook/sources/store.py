@@ -17,13 +17,11 @@ from datetime import datetime
 from posixpath import dirname
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, StructType
 
 from tidebook.functions.logic import quoted
 from tidebook.operators.merge import stack, upsert, with_keys_in, without_keys_in
-from tidebook.operators.rows import collect_few
 from tidebook.session import configure
 from tidebook.sources.files import Folder
 from tidebook.sources.scratch import cached
@@ -104,20 +102,13 @@ class Table:
         else:
             self.replace(rows, state)
 
-    def append_new(
-        self, rows: DataFrame, keys: Sequence[str], state: State | None = None, within_partition: bool = False
-    ) -> None:
-        """Add those of `rows` (unique by `keys`) whose key the table lacks, so that a replay adds nothing.
-
-        If a key always falls in the same partition, `within_partition` searches only the batch's partitions.
-        """
+    def append_new(self, rows: DataFrame, keys: Sequence[str], state: State | None = None) -> None:
+        """Add those of `rows` (unique by `keys`) whose key the table lacks, so that a replay adds nothing."""
         if not self.exists:
             self.replace(rows, state)
             return
         with cached(rows) as batch:
-            stored = self.read(self._partitions_of(batch) if within_partition else None)
-            # Narrowing the stored keys to the batch's first lets a small batch be checked without shuffling the table.
-            self.append(without_keys_in(batch, with_keys_in(stored, batch, keys), keys), state)
+            self.append(without_keys_in(batch, _matches(self.read(), batch, keys), keys), state)
 
     def merge(
         self,
@@ -125,19 +116,22 @@ class Table:
         keys: Sequence[str],
         state: State | None = None,
         combine: Combine = upsert,
-        within: Column | str = "true",
+        among: DataFrame | None = None,
     ) -> None:
         """Merge `rows` (unique by `keys`), rewriting only the files that hold one of their keys.
 
         `combine(stored, batch, keys)` decides what those files and the batch become; by default the batch row wins.
-        A condition `within` that holds for every stored row with such a key lets the search skip the other files.
+        `among` narrows the search to the part of `read()` in which such keys can be.
         """
         if not self.exists:
             self.replace(rows, state)
             return
         with cached(rows) as batch:
             files = set(map(_relative, self.live_files()))
-            hit = files if len(files) <= FEW_FILES else _files_holding(self.read().where(within), batch, keys)
+            if among is None and len(files) <= FEW_FILES:
+                hit = files
+            else:
+                hit = _files_holding(self.read() if among is None else among, batch, keys)
             hit_folders = set(map(dirname, hit))
             spared = {name for name in files - hit if dirname(name) in hit_folders}
             kept = spared | (set(self._current.paths) - hit_folders - hit)
@@ -156,10 +150,6 @@ class Table:
         folders = {f"{self.partition_by}={value}" for value in partitions}
         return {path for path in self._current.paths if path.split("/")[1] in folders}
 
-    def _partitions_of(self, rows: DataFrame) -> list[str]:
-        values = rows.select(F.col(self.partition_by).cast("string")).distinct()
-        return [value for (value,) in collect_few(values, "partitions in one batch")]
-
     def _rewrite(self, replaced: Iterable[str], kept: Iterable[str], change: Change, state: State | None) -> None:
         """Write `change` of the `replaced` paths' rows. If a column goes or changes type, no path can be `kept`."""
         rows = change(self._scan(replaced))
@@ -211,8 +201,16 @@ def _commit_name(version: int) -> str:
     return f"commits/{version:010d}.json"
 
 
+def _matches(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows with a key of a cached batch.
+
+    Counting fills the cache, so Spark knows the batch's size and checks a small one without shuffling the table.
+    """
+    return with_keys_in(stored, batch, keys) if batch.count() else stored.limit(0)
+
+
 def _files_holding(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> set[str]:
-    matched = with_keys_in(stored.select(*keys, "_metadata.file_path"), batch, keys)
+    matched = _matches(stored.select(*keys, "_metadata.file_path"), batch, keys)
     return {_relative(path) for (path,) in matched.select("file_path").distinct().collect()}
 
 
