@@ -14,19 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidebook.connectors.runner import CONNECTOR_NAMES, run_connectors
 from tidebook.functions.dates import GRAINS
-from tidebook.jobs import backfill, daily, ingest, refresh, snapshots, transform, writeback
+from tidebook.jobs import backfill, daily, ingest, quality, refresh, snapshots, transform, writeback
 from tidebook.jobs.layout import Lake
 from tidebook.metrics import catalog
 from tidebook.metrics.explore import Equals, InPastMonths, MetricQuery, explore
 from tidebook.ml.churn import score_churn_risk
 from tidebook.ml.trials import score_trials
-from tidebook.operators.rows import union_all
 from tidebook.plans.marts import MARTS, adopt_built, control_totals
 from tidebook.plans.warehouse import Warehouse
-from tidebook.quality import monitors
-from tidebook.quality.checks import ERROR, PASS, run_checks
-from tidebook.quality.mart_checks import mart_checks
-from tidebook.quality.source_checks import check_sources, orphan_references
+from tidebook.quality.checks import ERROR, PASS
 from tidebook.queries.options import Options
 from tidebook.queries.registry import named_queries
 from tidebook.rules import Rules
@@ -60,6 +56,12 @@ class Context:
     def extract(self) -> Extract:
         return Extract(self.spark, self.required("data"))
 
+    @cached_property
+    def pages(self) -> DataFrame:
+        """The landed pages of the runs started by the run time; an earlier `--as-of` leaves out one still landing."""
+        pages = self.extract.pages()
+        return pages.where(pages.run_at <= self.args.as_of)
+
     @cached_property
     def rules(self) -> Rules:
         rules = Rules(as_of=self.args.as_of)
@@ -103,7 +105,7 @@ def run_ingest(context: Context, args: Namespace) -> bool:
 
 def run_connect(context: Context, args: Namespace) -> bool:
     """Load the landed pages of some connectors, or of all."""
-    outcomes = run_connectors(context.extract.pages(), context.lake.connectors, args.as_of, args.connector)
+    outcomes = run_connectors(context.pages, context.lake.connectors, args.as_of, args.connector)
     for outcome in outcomes:
         print(f"{outcome.connector}: {outcome.error or 'loaded'}")
     return all(outcome.succeeded for outcome in outcomes)
@@ -127,7 +129,7 @@ def run_refresh(context: Context, args: Namespace) -> bool:
 def run_snapshot(context: Context, args: Namespace) -> bool:
     """Add to the histories of subscriptions, deals and companies."""
     if args.from_pages:
-        snapshots.snapshot_landed_runs(context.extract.pages(), context.lake.history)
+        snapshots.snapshot_landed_runs(context.pages, context.lake.history)
     else:
         snapshots.snapshot_raw_tables(context.sources.raw, context.lake.history, args.as_of)
     _show(snapshots.snapshot_report(context.lake.history))
@@ -147,17 +149,7 @@ def run_backfill(context: Context, args: Namespace) -> bool:
 
 def run_check(context: Context, args: Namespace) -> bool:
     """Check the raw tables and the marts, and store what was found."""
-    warehouse, store = context.marts, context.lake.quality
-    store.table("volume_anomalies").replace(monitors.volume_anomalies(warehouse.raw))
-    store.table("orphan_references").replace(orphan_references(warehouse.raw))
-    ages = store.save("freshness", monitors.freshness(warehouse.raw, [args.as_of]))
-    report = union_all(
-        [
-            check_sources(warehouse, store.area("sources")),
-            run_checks(warehouse.model, mart_checks(context.rules), store.area("marts")),
-            ages.selectExpr("table_name || '.freshness' AS check_name", "status"),
-        ]
-    )
+    report = quality.check_everything(context.marts, context.lake.quality)
     _show(report.where(report.status != PASS))
     return report.where(report.status == ERROR).isEmpty()
 

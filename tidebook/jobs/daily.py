@@ -4,23 +4,21 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.jobs.ingest import ingest_extract
 from tidebook.jobs.layout import Lake
+from tidebook.jobs.quality import check_freshness, check_marts, check_sources
 from tidebook.jobs.snapshots import History, snapshot_raw_tables
 from tidebook.jobs.transform import build_marts
 from tidebook.jobs.writeback import dry_run
 from tidebook.models.history import ENTITIES
 from tidebook.operators.rows import union_all
 from tidebook.plans.marts import MARTS
-from tidebook.quality.checks import ERROR, run_checks
-from tidebook.quality.mart_checks import mart_checks
-from tidebook.quality.monitors import freshness
-from tidebook.quality.source_checks import check_sources
+from tidebook.plans.warehouse import Warehouse
+from tidebook.quality.checks import ERROR
 from tidebook.rules import Rules
 from tidebook.session import run_concurrently
 from tidebook.sources.raw import RAW_TABLES, Extract
@@ -47,23 +45,23 @@ def run_day(extract: Extract, lake: Lake, rules: Rules, resume: bool = False) ->
     Failed quality checks don't end it. The write-back is prepared as `pending_requests`, not sent.
     """
     ingest_extract(extract, lake.raw)
-    read_raw = cache(lake.raw.read)
-    outputs = [_count("load", name, read_raw(name)) for name in RAW_TABLES]
+    loaded = Warehouse(lake.raw.read, rules)
+    outputs = [_count("load", name, loaded.raw(name)) for name in RAW_TABLES]
 
-    ages = lake.quality.save("freshness", freshness(read_raw, [rules.as_of]))
+    ages = check_freshness(loaded, lake.quality)
     if stale := tuple(sorted(row.table_name for row in ages.where(F.col("status") == ERROR).collect())):
         logger.error("not building: %s too old", ", ".join(stale))
         return DailyRun(union_all(outputs), stale)
 
     warehouse, _ = run_concurrently(
         lake.spark,
-        lambda: build_marts(read_raw, lake.marts, rules, lake.lookup_dir, resume),
-        lambda: snapshot_raw_tables(read_raw, lake.history, rules.as_of),
+        lambda: build_marts(loaded.raw, lake.marts, rules, lake.lookup_dir, resume),
+        lambda: snapshot_raw_tables(loaded.raw, lake.history, rules.as_of),
     )
     report, _, pending = run_concurrently(
         lake.spark,
-        lambda: check_sources(warehouse, lake.quality.area("sources")),
-        lambda: run_checks(warehouse.model, mart_checks(rules), lake.quality.area("marts")),
+        lambda: check_sources(warehouse, lake.quality),
+        lambda: check_marts(warehouse, lake.quality),
         lambda: lake.writeback.save("pending_requests", dry_run(build_requests(warehouse), lake.writeback)),
     )
 

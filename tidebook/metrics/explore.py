@@ -6,7 +6,7 @@ from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.functions.dates import period_start, periods_holding
@@ -20,6 +20,7 @@ from tidebook.operators.rows import top_rows, union_all
 from tidebook.operators.series import periods_spanned
 from tidebook.plans.warehouse import Warehouse
 from tidebook.rules import Rules
+from tidebook.session import map_concurrently
 from tidebook.sources.scratch import materialize
 
 # The account tables from narrowest to widest; an attribute is taken from the first that has it.
@@ -144,8 +145,11 @@ def additive_series(
     return periods.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in metrics))
 
 
-def catalog_overview(warehouse: Warehouse, grain: str = "quarter") -> DataFrame:
-    """Every metric of every mart, by the mart's main dimension and period: one row per value."""
+def catalog_overview(spark: SparkSession, warehouse: Warehouse, grain: str = "quarter") -> DataFrame:
+    """Every metric of every mart, by the mart's main dimension and period: one row per value.
+
+    The marts are evaluated side by side when this is called, because one plan over all of them is slow to optimise.
+    """
 
     def values_of(mart: Mart) -> DataFrame:
         by = [mart.main_dimension] if mart.main_dimension else []
@@ -159,4 +163,4 @@ def catalog_overview(warehouse: Warehouse, grain: str = "quarter") -> DataFrame:
             F.expr(f"stack({len(mart.metrics)}, {values}) AS (metric, metric_value)"),
         )
 
-    return union_all(map(values_of, MARTS.values()))
+    return union_all(map_concurrently(spark, lambda mart: materialize(values_of(mart)), MARTS.values()))

@@ -9,10 +9,8 @@ from pyspark.sql import functions as F
 
 from tidebook.models.sales import ENGAGEMENT_TYPES
 from tidebook.operators.rows import union_all
-from tidebook.plans.warehouse import Warehouse
-from tidebook.quality.checks import ERROR, WARN, accepted_values, not_null, run_checks, unique
+from tidebook.quality.checks import ERROR, WARN, accepted_values, not_null, unique
 from tidebook.sources.raw import RAW_TABLES, id_column
-from tidebook.sources.store import Store
 
 # These tables hold several versions of a record, so their ids repeat by design.
 VERSIONED_TABLES = ("crm_contacts", "support_tickets")
@@ -104,15 +102,6 @@ SOURCE_CHECKS = (
 )
 
 
-def check_sources(warehouse: Warehouse, store: Store) -> DataFrame:
-    """Run the `SOURCE_CHECKS` over all raw rows, store their failures and return the stored report."""
-
-    def read(table: str) -> DataFrame:
-        return warehouse.raw(table) if table in RAW_TABLES else warehouse.model(table)
-
-    return run_checks(read, SOURCE_CHECKS, store)
-
-
 def orphan_references(read_raw: Callable[[str], DataFrame]) -> DataFrame:
     """Each non-null foreign key that its parent table lacks, and how many rows hold it.
 

@@ -36,7 +36,9 @@ def named_metric_catalog(
 ) -> DataFrame:
     """Any catalog metrics as `query` asks; without one, all of them by quarter and by their mart's main dimension."""
     warehouse = options.warehouse(spark, data_dir)
-    return explore(warehouse, query) if query else catalog_overview(share_models(spark, warehouse, *COMMON_MODELS))
+    if query:
+        return explore(warehouse, query)
+    return catalog_overview(spark, share_models(spark, warehouse, *COMMON_MODELS))
 
 
 def metric_explore(

@@ -6,10 +6,9 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidebook.jobs.quality import check_marts, check_sources
 from tidebook.plans.marts import COMMON_MODELS, share_models
 from tidebook.quality import drift, monitors, source_checks
-from tidebook.quality.checks import run_checks
-from tidebook.quality.mart_checks import mart_checks
 from tidebook.queries.options import SAMPLE, Options
 from tidebook.sources.raw import Extract
 
@@ -18,13 +17,13 @@ FORECAST_HOURS = (0, 6, 24, 48)
 
 def quality_report_job(spark: SparkSession, data_dir: str, options: Options = SAMPLE) -> DataFrame:
     """Run the key, null and accepted-value checks on the raw tables, store the failing rows and report each check."""
-    return source_checks.check_sources(options.warehouse(spark, data_dir), options.store(spark, "source_quality"))
+    return check_sources(options.warehouse(spark, data_dir), options.store(spark, "quality"))
 
 
 def mart_quality_report(spark: SparkSession, data_dir: str, options: Options = SAMPLE) -> DataFrame:
     """Run the business rules and label checks on the marts, store the failing rows and report each check."""
     warehouse = share_models(spark, options.warehouse(spark, data_dir), *COMMON_MODELS)
-    return run_checks(warehouse.model, mart_checks(options.rules), options.store(spark, "mart_quality"))
+    return check_marts(warehouse, options.store(spark, "quality"))
 
 
 def source_freshness(spark: SparkSession, data_dir: str, options: Options = SAMPLE) -> DataFrame:
