@@ -13,7 +13,7 @@ from tidebook.functions.dates import days_between
 from tidebook.functions.logic import first_match, holds, translate
 from tidebook.functions.money import annualized
 from tidebook.models.billing import with_seat_signals
-from tidebook.models.product import MILESTONES, USER_TOTALS
+from tidebook.models.product import NO_EVENTS, USER_TOTALS
 from tidebook.models.sales import DEAL_TOTALS, ENGAGEMENT_TOTALS
 from tidebook.models.support import TICKET_TOTALS
 from tidebook.operators.joins import lookup
@@ -97,12 +97,10 @@ def account_health(
     Every input is rolled up to one row per key beforehand. No sign of product use counts as low engagement.
     """
     joined = lookup(lookup(lookup(scored, product, "workspace_id"), support, "account_id"), deal_totals, "company_id")
-    filled = (
-        joined.fillna(0, [*USER_TOTALS, "total_product_events", *TICKET_TOTALS, *DEAL_TOTALS])
-        .fillna({"is_low_engagement": True, "is_pql": False, **dict.fromkeys(MILESTONES, False)})
-        .withColumn("seats_used", F.expr("if(subscription_status IS NULL, 0, total_users)"))
-    )
-    return with_health(with_seat_signals(filled, rules), rules)
+    zeros = dict.fromkeys((*USER_TOTALS, *TICKET_TOTALS, *DEAL_TOTALS), 0)
+    filled = joined.fillna({**zeros, **NO_EVENTS, "is_low_engagement": True})
+    seated = filled.withColumn("seats_used", F.expr("if(subscription_status IS NULL, 0, total_users)"))
+    return with_health(with_seat_signals(seated, rules), rules)
 
 
 def subscribers(accounts: DataFrame) -> DataFrame:

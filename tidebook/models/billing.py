@@ -91,10 +91,9 @@ def with_seat_signals(rows: DataFrame, rules: Rules) -> DataFrame:
 
 
 def seat_utilization(current: DataFrame, users: DataFrame, rules: Rules) -> DataFrame:
-    """Seats used against seats bought, per workspace with a subscription. Every user takes a seat, active or not."""
+    """The `current_subscriptions` with seats used against seats bought. Every user takes a seat, active or not."""
     used = users.groupBy("workspace_id").agg(F.count("*").alias("seats_used"))
-    seats = current.select("workspace_id", "seats_purchased").join(used, "workspace_id", "left")
-    return with_seat_signals(seats.fillna(0, ["seats_used"]), rules)
+    return with_seat_signals(current.join(used, "workspace_id", "left").fillna(0, ["seats_used"]), rules)
 
 
 def failure_category(code: Column) -> Column:
@@ -154,10 +153,9 @@ def unmatched_payments(invoices: DataFrame, payments: DataFrame) -> DataFrame:
     return lookup(payments, invoices.select("invoice_id"), "invoice_id", "left_anti")
 
 
-def subscription_facts(current: DataFrame, seats: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The finance view of `current_subscriptions`: only active ones carry revenue, and seat use is a percentage."""
-    joined = current.drop("seats_purchased").join(seats, "workspace_id")
-    return joined.join(profiles.select("workspace_id", *ACCOUNT_COLUMNS), "workspace_id", "left").select(
+def subscription_facts(seats: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The finance view of `seat_utilization`: only active subscriptions carry revenue; seat use is a percentage."""
+    return seats.join(profiles.select("workspace_id", *ACCOUNT_COLUMNS), "workspace_id", "left").select(
         "workspace_id",
         "customer_id",
         *ACCOUNT_COLUMNS,

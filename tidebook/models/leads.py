@@ -19,7 +19,7 @@ PRIORITY_MATRIX = {
 
 
 def pql_intent(activation: DataFrame, rules: Rules) -> DataFrame:
-    """The unconverted rows of `product_activation`, graded HOT, WARM or COLD by how much and how deeply they use it."""
+    """The unconverted rows of `trial_progress`, graded HOT, WARM or COLD by how much and how deeply they use it."""
     events, has_git, has_sprint = F.col("total_product_events"), F.col("has_connected_git"), F.col("has_started_sprint")
     days_left = days_between(F.lit(rules.today), "trial_ended_at")
     return activation.where("NOT is_converted").withColumns(

@@ -20,6 +20,7 @@ MILESTONES = {
     "has_started_sprint": SPRINT_STARTED,
     "has_used_ai": "ai_prioritization_used",
 }
+NO_EVENTS = {"total_product_events": 0, "is_pql": False, **dict.fromkeys(MILESTONES, False)}
 USER_TOTALS = ("total_users", "activated_users", "active_users_last_30d", "activation_rate")
 USAGE_KEY = ("workspace_id", "feature_category", "usage_week")
 
@@ -71,31 +72,28 @@ def product_summary(flagged_users: DataFrame, events: DataFrame, rules: Rules) -
     return (
         count_users(flagged_users, "workspace_id")
         .join(event_milestones(events), "workspace_id", "left")
-        .fillna({"total_product_events": 0, "is_pql": False, **dict.fromkeys(MILESTONES, False)})
+        .fillna(NO_EVENTS)
         .withColumn("is_low_engagement", ~is_engaged)
     )
 
 
-def product_activation(accounts: DataFrame, product: DataFrame, stitched_users: DataFrame, rules: Rules) -> DataFrame:
-    """An account-level table with how far each row has come: users, milestones and the end of its trial.
-
-    Users are counted per account, so those matched by email domain count too; milestones are the workspace's own.
-    """
+def trial_progress(accounts: DataFrame, product: DataFrame, rules: Rules) -> DataFrame:
+    """An account-level table with each workspace's milestones, and whether its trial converted or expired."""
     milestones = product.drop(*USER_TOTALS, "is_low_engagement")
     is_converted = F.isnotnull("converted_at")
+    is_expired = ~is_converted & holds(F.col("trial_ended_at") < rules.as_of)
     return (
-        lookup(lookup(accounts, milestones, "workspace_id"), count_users(stitched_users, "account_id"), "account_id")
-        .fillna(0, [*USER_TOTALS, "total_product_events"])
-        .fillna(False, [*MILESTONES, "is_pql"])
-        .withColumns(
-            {
-                "is_converted": is_converted,
-                "is_trial_expired_no_convert": ~is_converted & holds(F.col("trial_ended_at") < rules.as_of),
-            }
-        )
+        lookup(accounts, milestones, "workspace_id")
+        .fillna(NO_EVENTS)
+        .withColumns({"is_converted": is_converted, "is_trial_expired_no_convert": is_expired})
     )
 
 
+def product_activation(progress: DataFrame, stitched_users: DataFrame) -> DataFrame:
+    """The `trial_progress` with user counts. They are per account, so users matched by email domain count too."""
+    return lookup(progress, count_users(stitched_users, "account_id"), "account_id").fillna(0, USER_TOTALS)
+
+
 def usage_counters(events: DataFrame, rules: Rules, has_repeats: bool = True) -> DataFrame:
     """Distinct events per workspace, feature category and week, and a bit for each weekday that had one.
 

@@ -87,6 +87,8 @@ def adopt(warehouse: Warehouse, name: str, stored: DataFrame) -> None:
         warehouse.use("workspace_profiles", warehouse.account_rows.where("workspace_id IS NOT NULL"))
     elif name == "user_identity":
         warehouse.use("user_accounts", stored)
+    elif name == "product_activation":
+        warehouse.use("trial_progress", stored)
 
 
 def adopt_built(warehouse: Warehouse, store: Store) -> Warehouse:

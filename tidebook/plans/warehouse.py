@@ -179,7 +179,7 @@ class Warehouse:
 
     @cached_property
     def subscription_facts(self) -> DataFrame:
-        return billing.subscription_facts(self.current_subscriptions, self.seat_utilization, self.workspace_profiles)
+        return billing.subscription_facts(self.seat_utilization, self.workspace_profiles)
 
     @cached_property
     def trial_conversion(self) -> DataFrame:
@@ -235,9 +235,13 @@ class Warehouse:
     def product_summary(self) -> DataFrame:
         return product.product_summary(self.flagged_users, self.events, self.rules)
 
+    @cached_property
+    def trial_progress(self) -> DataFrame:
+        return product.trial_progress(self.account_rows, self.product_summary, self.rules)
+
     @cached_property
     def product_activation(self) -> DataFrame:
-        return product.product_activation(self.account_rows, self.product_summary, self.user_accounts, self.rules)
+        return product.product_activation(self.trial_progress, self.user_accounts)
 
     @cached_property
     def weekly_feature_usage(self) -> DataFrame:
@@ -245,7 +249,7 @@ class Warehouse:
 
     @cached_property
     def pql_intent(self) -> DataFrame:
-        return leads.pql_intent(self.product_activation, self.rules)
+        return leads.pql_intent(self.trial_progress, self.rules)
 
     @cached_property
     def pql_signals(self) -> DataFrame:

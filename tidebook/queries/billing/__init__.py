@@ -22,7 +22,9 @@ def first_payments(spark: SparkSession, data_dir: str, options: Options = SAMPLE
 
 def seat_utilization(spark: SparkSession, data_dir: str, options: Options = SAMPLE) -> DataFrame:
     """Seats used against seats bought: nearly full workspaces can be upsold, mostly empty ones may shrink."""
-    return options.warehouse(spark, data_dir).seat_utilization
+    return options.warehouse(spark, data_dir).seat_utilization.select(
+        "workspace_id", "seats_purchased", "seats_used", "seat_utilization", "is_ready_for_upsell", "is_downsell_risk"
+    )
 
 
 def worst_payment_failure(spark: SparkSession, data_dir: str, options: Options = SAMPLE) -> DataFrame:

@@ -68,7 +68,7 @@ def typed_changes(
     """The committed changes of the table with these `layouts`, with every column it ever had under its newest type.
 
     `key` gives the name and type of the columns that identify a row. A change that lacks one, or has a cell that the
-    database didn't send, has a `rejection`. Deletes get the commit time as `deleted_ts`.
+    database didn't send, is `rejected`. The columns `lsn`, `op` and, for deletes, `deleted_ts` are added.
     """
     types = dict(key)
     places = defaultdict(lambda: defaultdict(list))
@@ -94,17 +94,17 @@ def typed_changes(
         "lsn",
         "op",
         F.expr("if(op = 'D', commit_ts, NULL) AS deleted_ts"),
-        F.struct(F.col("relation_name").alias("resource"), *ARRIVAL_ORDER, "cells").alias("origin"),
-        F.when(has_unsent_cell, "cell not sent").alias("rejection"),
+        F.struct(F.col("relation_name").alias("resource"), *ARRIVAL_ORDER, "cells").alias("_origin"),
+        F.when(has_unsent_cell, "cell not sent").alias("_rejection"),
     )
-    return typed.withColumn("rejection", F.coalesce("rejection", F.when(any_of(map(F.isnull, key)), "null key")))
+    return typed.withColumn("_rejection", F.coalesce("_rejection", F.when(any_of(map(F.isnull, key)), "null key")))
 
 
 def accepted(typed: DataFrame) -> DataFrame:
     """The `typed_changes` that can be applied."""
-    return typed.where("rejection IS NULL").drop("origin", "rejection")
+    return typed.where("_rejection IS NULL").drop("_origin", "_rejection")
 
 
 def rejected(typed: DataFrame) -> DataFrame:
     """The other `typed_changes`, in the shape of a quarantine table."""
-    return quarantined(typed.select("origin.*", "rejection"), F.col("rejection"), F.to_json("cells"))
+    return quarantined(typed.select("_origin.*", "_rejection"), F.col("_rejection"), F.to_json("cells"))

@@ -1,7 +1,7 @@
 """API response pages as the connectors land them: one row per page, with the JSON body as text.
 
 A page is good if its body is one JSON object with a list under the connector's key. The list's elements are its
-items. Each body is parsed once, into a VARIANT from which any field can be read without parsing again.
+items. `page_items` gives each as a VARIANT, from which any field can be read; `typed_items` reads known fields only.
 """
 
 from __future__ import annotations
@@ -35,9 +35,10 @@ def pages_of(pages: DataFrame, connector: str, *resources: str) -> DataFrame:
 
 def _list_key() -> Column:
     connector, resource = F.col("connector"), F.col("resource")
+    log_connector, log_resource = CHANGE_LOG
     return first_match(
         (connector == "support", resource),
-        ((connector == CHANGE_LOG[0]) & (resource == CHANGE_LOG[1]), LOG_LIST_KEY),
+        ((connector == log_connector) & (resource == log_resource), LOG_LIST_KEY),
         default=translate(connector, LIST_KEYS),
     )
 
@@ -161,6 +162,5 @@ def run_summary(entries: DataFrame) -> DataFrame:
 
 def quarantined(rows: DataFrame, reason: Column, content: Column) -> DataFrame:
     """The rows that have a `reason`, in the shape of a quarantine table, keyed by `page_id` and `position`."""
-    return rows.select("resource", *ARRIVAL_ORDER, reason.alias("reason"), content.alias("content")).where(
-        "reason IS NOT NULL"
-    )
+    judged = rows.select("resource", *ARRIVAL_ORDER, reason.alias("reason"), content.alias("content"))
+    return judged.where("reason IS NOT NULL")
