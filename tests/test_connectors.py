@@ -167,9 +167,9 @@ def test_custom_fields_use_first_seen_names(spark):
     def field(field_id, title, *options):
         return {"id": field_id, "title": title, "custom_field_options": [{"value": v, "name": n} for v, n in options]}
 
-    values = ["a", "zzz", ["b", "zzz"], [], False, 0, "", None]
+    values = ["a", "zzz", ["b", "zzz"], [], False, 0, "0", "", None]
     tickets = [{"id": n, "custom_fields": [{"id": 1, "value": value}]} for n, value in enumerate(values)]
-    tickets += [{"id": "more", "custom_fields": [{"id": "2", "value": 2.5}, {"id": 9, "value": "a"}]}, {"id": "none"}]
+    tickets += [{"id": "more", "custom_fields": [{"id": "2", "value": 2.0}, {"id": 9, "value": "a"}]}, {"id": "none"}]
     pages = [
         page("support", "ticket_fields", [field(1, "Area", ("a", "Draft"), ("a", "A")), field(2, "area")]),
         page("support", "ticket_fields", [field(1, "Renamed", ("a", "New A"), ("b", "B"))], 2),
@@ -179,9 +179,9 @@ def test_custom_fields_use_first_seen_names(spark):
     assert rows(labels) == [("1", "a", "Area", "A"), ("1", "b", "Area", "B"), ("2", None, "area", None)]
     wide = ticket_fields.pivot_entries(ticket_fields.field_entries(pages_frame(spark, pages), labels), labels)
     found = by_key(wide, "ticket_id", "Area", "area_", "custom_fields")
-    assert [found[str(n)][0] for n in range(len(values))] == ["A", None, "B|zzz", "", "false", "0", "", None]
+    assert [found[str(n)][0] for n in range(len(values))] == ["A", None, "B|zzz", "", "false", "0", None, "", None]
     unknown = {"entry_position": 1, "ticket_id": "more", "field_id": "9", "field_value": "a"}
-    assert (found["more"], found["none"]) == ((None, "2.5", [unknown]), (None, None, []))
+    assert (found["more"], found["none"]) == ((None, "2.0", [unknown]), (None, None, []))
 
 
 def test_a_dropped_column_comes_back_empty(spark, store):

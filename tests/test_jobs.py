@@ -6,7 +6,7 @@ from datetime import date, timedelta
 import pytest
 
 from tests.helpers import NOW, at, by_key, duckdb_over, raw_table, rows, stopping_before_commit, warehouse_of
-from tidebook import cli
+from tidebook import Store, cli
 from tidebook.jobs.backfill import Backfill
 from tidebook.jobs.ingest import ingest_exports
 from tidebook.jobs.layout import Lake
@@ -98,6 +98,22 @@ def test_the_command_line_lists_and_runs_named_queries(spark, small_dir, command
         cli.main(["refresh"])
 
 
+@pytest.mark.parametrize(
+    ("arguments", "table", "exit_status"),
+    [
+        (["connect", "--connector", "telemetry"], "connectors/telemetry/events", 0),
+        (["snapshot"], "history/crm_deals", 0),
+        (["backfill", "support_tickets", "updated_at", "--start", "2025-05-01"], "backfills/support_tickets", 0),
+        (["stream", "pql-alerts", "{data}/product_events.*"], "streams/pql_alerts", 0),
+        (["score"], "scores/churn_risk/scores", 0),
+        (["check"], "quality/sources/failures", 1),
+    ],
+)
+def test_each_command_fills_its_table(spark, small_dir, command, tmp_path, arguments, table, exit_status):
+    assert command(*(argument.format(data=small_dir) for argument in arguments), "--data", small_dir) == exit_status
+    assert Store(spark, str(tmp_path / "lake")).read(table).count() > 0
+
+
 def test_the_activity_refresh_looks_back_three_days(spark, store):
     def engagement(name, hours_before, owner="first"):
         created_at = NOW - timedelta(hours=hours_before)

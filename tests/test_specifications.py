@@ -1,5 +1,7 @@
 """Every named query against the SQL that states its result, on an extract full of odd rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.helpers import assert_same_rows, duckdb_over
@@ -11,10 +13,24 @@ SQL = {name: sql for name, sql in specifications().items() if name in QUERIES}
 FORBIDDEN_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
 
+@pytest.fixture(scope="module")
+def results(spark, odd_dir, request):
+    """The selected queries, started a few at a time: on data this small, one alone leaves most cores idle."""
+
+    def run(name):
+        result = QUERIES[name](spark, odd_dir)
+        return result, result.toArrow()
+
+    selected = (item for item in request.session.items if item.originalname == "test_query_matches_its_sql")
+    pool = ThreadPoolExecutor(4)
+    yield {item.callspec.id: pool.submit(run, item.callspec.id) for item in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", SQL)
-def test_query_matches_its_sql(spark, odd_dir, name, capsys):
-    result = QUERIES[name](spark, odd_dir)
-    assert_same_rows(result.toArrow(), duckdb_over(odd_dir).sql(SQL[name]).to_arrow_table())
+def test_query_matches_its_sql(results, odd_dir, name, capsys):
+    result, collected = results[name].result()
+    assert_same_rows(collected, duckdb_over(odd_dir).sql(SQL[name]).to_arrow_table())
     result.explain()
     plan = capsys.readouterr().out
     assert [operator for operator in FORBIDDEN_OPERATORS if operator in plan] == []

@@ -5,29 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.connectors.sync import item_rows
 from tidebook.functions import payload
-from tidebook.functions.logic import first_match, holds
+from tidebook.functions.logic import any_of, first_match
 from tidebook.operators.fields import MAX_COLUMNS, assign_column_names
 from tidebook.operators.joins import lookup
 from tidebook.operators.rows import collect_few, first_per_key
-from tidebook.sources.pages import ARRIVAL_ORDER, earliest_arrival, latest_arrival, page_items, pages_of, with_ids
+from tidebook.sources.pages import ARRIVAL_ORDER, earliest_arrival, latest_arrival, typed_items
 
+FIELD_DEFINITION = "id: string, title: string, custom_field_options: array<struct<value: string, name: string>>"
 LIST_SEPARATOR = "|"
 # JSON values that mean "nothing chosen" rather than an option's code.
-UNSET_VALUES = ("null", "false", "0", '""', "{}")
+UNSET_VALUES = {"boolean": ("false",), "number": ("0", "0.0"), "string": ("",), "object": ("{}",)}
 UNKNOWN_FIELDS_COLUMN = "custom_fields"
 
 
 def field_labels(pages: DataFrame) -> DataFrame:
     """One row per field and option it ever had, under the first title and label seen; one row if it had none."""
-    item = F.col("item")
-    versions = item_rows(
-        with_ids(page_items(pages_of(pages, "support", "ticket_fields"))),
-        title=payload.text(item, "title"),
-        options=payload.extract(item, ("custom_field_options",), "array<struct<value:string,name:string>>"),
-    )
-    offered = versions.select("id", *ARRIVAL_ORDER, F.posexplode("options").alias("place", "option"))
+    versions = typed_items(pages, "support", "ticket_fields", FIELD_DEFINITION).where("id IS NOT NULL")
+    offered = versions.select("id", *ARRIVAL_ORDER, F.posexplode("custom_field_options").alias("place", "option"))
     coded = offered.select("*", "option.*").where("value IS NOT NULL")
     labels = first_per_key(coded, ["id", "value"], [*ARRIVAL_ORDER, F.desc("place")]).select("id", "value", "name")
     titles = earliest_arrival(versions).select("id", "title")
@@ -36,12 +31,16 @@ def field_labels(pages: DataFrame) -> DataFrame:
     )
 
 
-def _labelled(value: Column, labels: Column) -> Column:
-    """A field's value as text, with option codes replaced by their `labels`."""
-    text, codes = payload.text(value), payload.extract(value, (), "array<string>")
+def _labelled(text: Column, kind: Column, labels: Column) -> Column:
+    """A field's value, given as `text` and its JSON `kind`, with option codes replaced by their `labels`."""
+    codes = F.from_json(text, "array<string>")
     listed = F.transform(codes, lambda code: F.when(F.map_contains_key(labels, code), labels[code]).otherwise(code))
-    is_code = holds(F.size(labels) > 0) & ~F.to_json(value).isin(*UNSET_VALUES)
-    return first_match((codes.isNotNull(), F.array_join(listed, LIST_SEPARATOR)), (is_code, labels[text]), default=text)
+    is_unset = any_of((kind == name) & text.isin(*texts) for name, texts in UNSET_VALUES.items())
+    return first_match(
+        (kind == "array", F.array_join(listed, LIST_SEPARATOR)),
+        ((F.size(labels) > 0) & ~is_unset, labels[text]),
+        default=text,
+    )
 
 
 def field_entries(pages: DataFrame, labels: DataFrame) -> DataFrame:
@@ -52,19 +51,19 @@ def field_entries(pages: DataFrame, labels: DataFrame) -> DataFrame:
     """
     options = F.collect_list(F.when(F.isnotnull("option_value"), F.struct("option_value", "option_label")))
     fields = labels.groupBy("field_id", "title").agg(F.map_from_entries(options).alias("labels"))
-    custom_fields = payload.extract(F.col("item"), ("custom_fields",), "array<struct<id:string,value:variant>>")
-    tickets = item_rows(with_ids(page_items(pages_of(pages, "support", "tickets"))), entries=custom_fields)
+    tickets = typed_items(pages, "support", "tickets", "id: string, custom_fields: array<string>")
     entries = (
-        latest_arrival(tickets)
-        .selectExpr("id AS ticket_id", "posexplode_outer(entries) AS (entry_position, entry)")
-        .selectExpr("ticket_id", "entry_position", "entry.id AS field_id", "entry.value")
+        latest_arrival(tickets.where("id IS NOT NULL"))
+        .selectExpr("id AS ticket_id", "posexplode_outer(custom_fields) AS (entry_position, entry)")
+        .selectExpr("*", "json_tuple(entry, 'id', 'value') AS (field_id, text)")
     )
+    kind = payload.json_kind(payload.extract(F.try_parse_json("entry"), ("value",), "variant"))
     return lookup(entries, fields, "field_id").select(
         "ticket_id",
         "entry_position",
         "field_id",
         F.col("title").alias("column_name"),
-        _labelled(F.col("value"), F.col("labels")).alias("field_value"),
+        _labelled(F.col("text"), kind, F.col("labels")).alias("field_value"),
         F.isnotnull("labels").alias("is_known"),
     )
 
