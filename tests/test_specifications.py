@@ -41,7 +41,6 @@ def test_queries_without_sql_are_the_ones_tested_another_way():
         "account_identity_clusters",
         "active_users_approx",
         "churn_risk_model",
-        "mart_quality_report",
         "named_metric_catalog",
         "resolution_time_quantiles",
         "trial_conversion_model",

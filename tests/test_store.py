@@ -81,6 +81,17 @@ def test_appending_new_keys_to_partitions(spark, store):
     assert store.read("t").count() == 5
 
 
+def test_compaction_keeps_rows_and_is_not_seen_as_an_append(spark, store):
+    table = store.table("t", partition_by="day")
+    for n, day in enumerate([1, 1, 2, 1]):
+        table.append(frame(spark, "day int, n int", [{"day": day, "n": n}]))
+        version = table.version
+        table.compact(appends=2)
+        assert table.appended_since(version).count() == 0
+    assert rows(table.read()) == [(1, 0), (1, 1), (1, 3), (2, 2)]
+    assert len(table.live_files()) == 3
+
+
 def test_scratch_space_is_the_sessions_checkpoint_folder(spark):
     kept = materialize(spark.range(3))
     assert all(shared_root(spark).removeprefix("file:") in path for path in kept.inputFiles())

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
-from posixpath import dirname
+from posixpath import basename, dirname
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,8 @@ from tidebook.sources.scratch import cached
 WRITE_COLUMN = "_write"
 # A merge into a table with no more files than this rewrites them all, which is quicker than searching them first.
 FEW_FILES = 16
+COMPACTED = "compacted"
+APPENDS_PER_COMPACTION = 64
 
 State = Mapping[str, Any]
 Change = Callable[[DataFrame], DataFrame]
@@ -88,8 +91,8 @@ class Table:
         return self._scan(self._current.paths if partitions is None else self._paths_in(partitions))
 
     def appended_since(self, version: int) -> DataFrame:
-        """The rows that an append-only table gained after `version`."""
-        return self._scan(set(self._current.paths) - set(self._read_commit(version).paths))
+        """The rows that an append-only table gained after `version`. Read them before the table is compacted."""
+        return self._scan(self._uncompacted_paths() - set(self._read_commit(version).paths))
 
     def replace(self, rows: DataFrame, state: State | None = None) -> None:
         """Make `rows` the whole table."""
@@ -142,10 +145,20 @@ class Table:
         replaced = self._paths_in(partitions)
         self._rewrite(replaced, set(self._current.paths) - replaced, change, state)
 
+    def compact(self, appends: int = APPENDS_PER_COMPACTION) -> None:
+        """In each partition that has gathered this many appends, rewrite them as one. No row is rewritten twice."""
+        loose = self._uncompacted_paths()
+        per_partition = Counter(map(basename, loose))
+        if crowded := {path for path in loose if per_partition[basename(path)] >= appends}:
+            self._write(self._scan(crowded), set(self._current.paths) - crowded, None, COMPACTED)
+
     def record(self, state: State) -> None:
         """Record progress that changed no rows."""
         self._publish(self._current.schema, self._current.paths, state)
 
+    def _uncompacted_paths(self) -> set[str]:
+        return {path for path in self._current.paths if not path.startswith(f"{WRITE_COLUMN}={COMPACTED}")}
+
     def _paths_in(self, partitions: Collection[str]) -> set[str]:
         folders = {f"{self.partition_by}={value}" for value in partitions}
         return {path for path in self._current.paths if path.split("/")[1] in folders}
@@ -165,8 +178,8 @@ class Table:
         rows = reader.parquet(*(f"{self._data}/{path}" for path in sorted(paths)))
         return rows.selectExpr(*map(quoted, self.schema.names))
 
-    def _write(self, rows: DataFrame, kept: Iterable[str], state: State | None) -> None:
-        name = f"{WRITE_COLUMN}=v{self.version + 1}-{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, kept: Iterable[str], state: State | None, kind: str = "version") -> None:
+        name = f"{WRITE_COLUMN}={kind}-{self.version + 1}-{uuid.uuid4().hex}"
         if self.partition_by and rows.schema[self.partition_by].dataType != BooleanType():
             # Otherwise every task writes a file into every partition. A large partition is still split over tasks.
             rows = rows.hint("rebalance", self.partition_by)
