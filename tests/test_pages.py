@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from tests.helpers import NOW, by_key, page, pages_frame, rows, run_time
 from tidebook import Extract
 from tidebook.functions import payload
-from tidebook.sources.pages import page_entries, run_summary, typed_items
+from tidebook.sources.pages import page_entries, run_summary, typed_entries, typed_items
 
 GOOD = '{"results": [{"id": 1}]}'
 PROBLEMS = {
@@ -26,7 +26,8 @@ PROBLEMS = {
 
 def test_a_page_is_good_only_as_one_object_with_a_list(spark):
     pages = pages_frame(spark, [page("crm", "deals", body) for body in PROBLEMS])
-    assert by_key(page_entries(pages), "page_id", "problem") == dict(enumerate(PROBLEMS.values()))
+    for entries in (page_entries(pages), typed_entries(pages, "crm", "deals", "id: string")):
+        assert by_key(entries, "page_id", "problem") == dict(enumerate(PROBLEMS.values()))
     assert rows(typed_items(pages, "crm", "deals", "id: string"), "page_id", "id") == [
         (0, "1"),
         (1, "1"),

@@ -98,16 +98,19 @@ def usage_counters(events: DataFrame, rules: Rules, has_repeats: bool = True) ->
     """Distinct events per workspace, feature category and week, and a bit for each weekday that had one.
 
     The bits replace a second distinct count, which would double the rows shuffled, and let counters of disjoint
-    events be added up later. The distinct count shuffles by event id, so a very busy workspace is spread out.
+    events be added up later. Removing repeats is the one shuffle of all events, so they travel as narrow as they can,
+    with a number for their category. It goes by event id, which spreads out a very busy workspace.
     """
-    category = categorize(F.col("event_name"), rules.feature_categories, default="General Usage")
-    groups = events.where("workspace_id IS NOT NULL").groupBy(
-        "workspace_id", category.alias("feature_category"), period_start("occurred_at", "week").alias("usage_week")
+    named = rules.feature_categories
+    category = categorize(F.col("event_name"), dict(enumerate(named.values())), default=len(named))
+    narrow = events.where("workspace_id IS NOT NULL").select(
+        "event_id", "workspace_id", category.alias("feature_category"), F.to_date("occurred_at").alias("day")
     )
-    return groups.agg(
-        (F.count_distinct("event_id") if has_repeats else F.count("*")).alias("total_events"),
-        F.expr("bit_or(shiftleft(1, weekday(occurred_at))) AS weekday_bits"),
+    weeks = (narrow.distinct() if has_repeats else narrow).withColumn("usage_week", period_start("day", "week"))
+    counters = weeks.groupBy(*USAGE_KEY).agg(
+        F.count("*").alias("total_events"), F.expr("bit_or(shiftleft(1, weekday(day))) AS weekday_bits")
     )
+    return counters.withColumn("feature_category", F.get(F.lit([*named, "General Usage"]), "feature_category"))
 
 
 def with_active_days(counters: DataFrame) -> DataFrame:

@@ -10,8 +10,9 @@ from tidebook.queries.options import SAMPLE, Options
 from tidebook.replication import messages, values
 from tidebook.replication.replicas import AUDIT_LOG, SEATS, replicate
 from tidebook.session import run_concurrently
-from tidebook.sources.pages import CHANGE_LOG, page_entries, pages_of
+from tidebook.sources.pages import CHANGE_LOG, pages_of
 from tidebook.sources.raw import Extract
+from tidebook.sources.scratch import cached
 from tidebook.sources.store import Store
 
 SEAT_COLUMNS = {**SEATS.key, **SEATS.snapshot_columns, "score": "double", "lsn": "bigint"}
@@ -28,11 +29,12 @@ AUDIT_COLUMNS = {
 
 def _distinct_messages(pages: DataFrame, store: Store) -> DataFrame:
     """The whole log, stored; bad pages and unknown operations go to the quarantine."""
-    stored, _ = run_concurrently(
-        store.spark,
-        lambda: store.save("messages", messages.distinct_messages(messages.decode_messages(pages))),
-        lambda: quarantine(page_entries(pages_of(pages, *CHANGE_LOG)), store, messages.message_problem()),
-    )
+    with cached(messages.log_entries(pages_of(pages, *CHANGE_LOG))) as entries:
+        stored, _ = run_concurrently(
+            store.spark,
+            lambda: store.save("messages", messages.distinct_messages(messages.decode_messages(entries))),
+            lambda: quarantine(entries, store, messages.message_problem()),
+        )
     return stored
 
 

@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidebook.functions import payload
 from tidebook.functions.logic import first_match, holds
 from tidebook.functions.text import convert_text
 from tidebook.operators.joins import lookup
-from tidebook.sources.pages import ARRIVAL_ORDER, CHANGE_LOG, earliest_arrival, typed_items
+from tidebook.operators.rows import union_all
+from tidebook.sources.pages import ARRIVAL_ORDER, CHANGE_LOG, earliest_arrival, page_entries, pages_of, typed_entries
 
 CONNECTOR, LOG_RESOURCE = CHANGE_LOG
 
@@ -37,32 +37,34 @@ LAYOUT_COLUMNS = {
 }
 
 
+def log_entries(pages: DataFrame) -> DataFrame:
+    """The entries of all the application database's pages. Only those of the log have an `item`."""
+    others = page_entries(pages_of(pages, CONNECTOR).where(F.col("resource") != LOG_RESOURCE))
+    return union_all([typed_entries(pages, *CHANGE_LOG, MESSAGE_FIELDS), others.drop("item", "value_names")])
+
+
 def message_problem() -> Column:
-    """Why an item of the log can't be used, or null."""
-    item = F.col("item")
+    """Why an item of the `log_entries` can't be used, or null."""
     return first_match(
         (F.col("resource") != LOG_RESOURCE, None),
-        (~holds(payload.text(item, "op").isin(*KNOWN_OPS)), "unknown operation"),
-        (payload.typed(item, "lsn", data_type="bigint").isNull(), "message without lsn"),
+        (~holds(F.col("item.op").isin(*KNOWN_OPS)), "unknown operation"),
+        (convert_text(F.col("item.lsn"), "bigint").isNull(), "message without lsn"),
     )
 
 
-def decode_messages(pages: DataFrame) -> DataFrame:
-    """The messages on the log's pages that have a position, as typed rows; repeated deliveries are still there."""
-    return (
-        typed_items(pages, *CHANGE_LOG, MESSAGE_FIELDS)
-        .select(
-            *(convert_text(F.col(name), "bigint").alias(name) for name in ("lsn", "xid")),
-            "op",
-            "relation_id",
-            "relation_name",
-            F.col("columns").try_cast(COLUMNS_TYPE).alias("columns"),
-            F.col("tuple").alias("cells"),
-            convert_text(F.col("commit_ts"), "timestamp").alias("commit_ts"),
-            *ARRIVAL_ORDER,
-        )
-        .where("lsn IS NOT NULL")
+def decode_messages(entries: DataFrame) -> DataFrame:
+    """The messages among `log_entries` that have a position, as typed rows; repeated deliveries are still there."""
+    decoded = entries.select("item.*", *ARRIVAL_ORDER).select(
+        *(convert_text(F.col(name), "bigint").alias(name) for name in ("lsn", "xid")),
+        "op",
+        "relation_id",
+        "relation_name",
+        F.col("columns").try_cast(COLUMNS_TYPE).alias("columns"),
+        F.col("tuple").alias("cells"),
+        convert_text(F.col("commit_ts"), "timestamp").alias("commit_ts"),
+        *ARRIVAL_ORDER,
     )
+    return decoded.where("lsn IS NOT NULL")
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:

@@ -24,12 +24,13 @@ from tidebook.replication.messages import (
     CONNECTOR,
     decode_messages,
     distinct_messages,
+    log_entries,
     message_problem,
     relation_layouts,
 )
 from tidebook.replication.values import accepted, collect_layouts, convert_cell, rejected, typed_changes
 from tidebook.session import map_concurrently, run_concurrently
-from tidebook.sources.pages import ARRIVAL_ORDER, latest_arrival, page_entries, pages_of, typed_items
+from tidebook.sources.pages import ARRIVAL_ORDER, latest_arrival, typed_items
 from tidebook.sources.scratch import cached
 from tidebook.sources.store import State, Store, Table
 
@@ -88,14 +89,12 @@ REPLICAS = (SEATS, AUDIT_LOG)
 def replicate(pages: DataFrame, store: Store, replicas: Sequence[Replica] = REPLICAS) -> None:
     """Bring the replicas in `store` up to date with the runs that have landed since the last call."""
     run_log = RunLog(store)
-    pending = after_marks(pages_of(pages, CONNECTOR), run_log.marks)
-    with cached(page_entries(pending)) as entries:
+    with cached(log_entries(after_marks(pages, run_log.marks))) as entries:
         runs, *_ = run_concurrently(
             store.spark,
             lambda: runs_in(entries),
-            lambda: quarantine(entries, store, message_problem()),
             lambda: load_snapshots(pages, store, replicas),
-            lambda: store_messages(pending, store),
+            lambda: store_messages(entries, store),
         )
     apply_log(store, replicas)
     run_log.record(runs)
@@ -126,9 +125,12 @@ def stored_log(store: Store) -> Table:
     return store.table("change_log", partition_by="is_relation")
 
 
-def store_messages(pages: DataFrame, store: Store) -> None:
-    """Append the messages on some pages to the stored log. Appending them twice changes no replica."""
-    stored_log(store).append(decode_messages(pages).withColumn("is_relation", F.expr("op <=> 'R'")))
+def store_messages(entries: DataFrame, store: Store) -> None:
+    """Append the messages among `log_entries` to the stored log and quarantine the unusable. Repeats do no harm."""
+    messages = decode_messages(entries).withColumn("is_relation", F.expr("op <=> 'R'"))
+    run_concurrently(
+        store.spark, lambda: stored_log(store).append(messages), lambda: quarantine(entries, store, message_problem())
+    )
 
 
 def apply_log(store: Store, replicas: Sequence[Replica]) -> None:

@@ -71,6 +71,24 @@ def _items(framed: Column, key: Column, items_type: str) -> Column:
     return F.when(_is_whole(framed), F.when(is_plain, by_path).otherwise(payload.extract(by_name, (), items_type)))
 
 
+def _header(framed: Column) -> Column:
+    """What a page says besides its items; null unless it is one JSON object."""
+    return F.when(_is_whole(framed), F.try_variant_get(framed, "$[0]", "struct<columns: array<string>>"))
+
+
+def _entries(parsed: DataFrame, header: Column, *page_columns: str) -> DataFrame:
+    """Explode pages whose `_items` are null if they are bad."""
+    problem = first_match(
+        (F.isnotnull("_items"), None),
+        (_list_key().isNull(), "unknown connector"),
+        (F.isnull("body"), "no body"),
+        (header.isNull(), "not one JSON object"),
+        default="no item list",
+    )
+    judged = parsed.withColumns({"problem": problem, "body": F.expr("if(_items IS NULL, body, NULL)")})
+    return judged.selectExpr(*page_columns, "problem", "posexplode_outer(_items) AS (position, item)")
+
+
 def page_entries(pages: DataFrame) -> DataFrame:
     """One row per `item`, plus one with a null `position` for each bad or empty page.
 
@@ -78,30 +96,16 @@ def page_entries(pages: DataFrame) -> DataFrame:
     `columns`; those names are added as `value_names`.
     """
     framed = F.col("_framed")
-    header = F.when(_is_whole(framed), F.try_variant_get(framed, "$[0]", "struct<columns: array<string>>"))
-    problem = first_match(
-        (F.isnotnull("_items"), None),
-        (F.isnull("_list_key"), "unknown connector"),
-        (F.isnull("body"), "no body"),
-        (F.isnull("_header"), "not one JSON object"),
-        default="no item list",
-    )
-    parsed = (
-        _spread(pages)
-        .withColumns({"_framed": _framed_body(), "_list_key": _list_key()})
-        .withColumns({"_header": header, "_items": _items(framed, F.col("_list_key"), "array<variant>")})
-        .withColumns({"problem": problem, "body": F.expr("if(_items IS NULL, body, NULL)")})
-    )
-    return parsed.selectExpr(
-        *pages.columns, "_header.columns AS value_names", "problem", "posexplode_outer(_items) AS (position, item)"
-    )
+    contents = {"_items": _items(framed, _list_key(), "array<variant>"), "value_names": _header(framed)["columns"]}
+    parsed = _spread(pages).withColumn("_framed", _framed_body()).withColumns(contents)
+    return _entries(parsed, _header(framed), *pages.columns, "value_names")
 
 
-def typed_items(pages: DataFrame, connector: str, resource: str, fields: str) -> DataFrame:
-    """The declared `fields` (DDL with text leaves) of a resource's items, as columns beside their arrival order.
+def typed_entries(pages: DataFrame, connector: str, resource: str, fields: str) -> DataFrame:
+    """The `page_entries` of one resource, with each `item` as a struct of `fields` (DDL with text leaves).
 
-    A good page without items leaves one row of nulls. Where the fields are known this is several times cheaper than
-    `page_items`: a page is parsed straight into columns, and as a VARIANT only if something in it doesn't fit them.
+    Where the fields are known this is several times cheaper: a page is parsed straight into columns, and as a
+    VARIANT only if something in it doesn't fit them.
     """
     key = LOG_LIST_KEY if (connector, resource) == CHANGE_LOG else LIST_KEYS.get(connector, resource)
     items_type = f"array<struct<{fields}>>"
@@ -111,16 +115,16 @@ def typed_items(pages: DataFrame, connector: str, resource: str, fields: str) ->
         {"columnNameOfCorruptRecord": "misfit", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
     fits = F.expr("_direct.misfit IS NULL AND _direct.is_whole AND size(_direct.values) = 1")
-    lenient = _items(_framed_body(), F.lit(key), items_type)
-    items = F.coalesce(F.when(fits, F.get("_direct.values", 0)[key]), lenient)
-    # Bad pages are dropped by exploding nothing; Spark would push a filter below the parse and so parse twice.
-    good = (
-        _spread(pages_of(pages, connector, resource))
-        .withColumn("_direct", direct)
-        .select("run_at", "page_id", F.explode(F.array_compact(F.array(items))).alias("_items"))
-    )
-    listed = good.select("run_at", "page_id", F.posexplode_outer("_items").alias("position", "item"))
-    return listed.select("item.*", *ARRIVAL_ORDER)
+    items = F.when(fits, F.get("_direct.values", 0)[key]).otherwise(_items(_framed_body(), F.lit(key), items_type))
+    parsed = _spread(pages_of(pages, connector, resource)).withColumn("_direct", direct).withColumn("_items", items)
+    return _entries(parsed, _header(_framed_body()), *pages.columns)
+
+
+def typed_items(pages: DataFrame, connector: str, resource: str, fields: str) -> DataFrame:
+    """The `fields` of a resource's items beside their arrival order. A good, empty page leaves one row of nulls."""
+    # A filter on `problem` alone would be pushed below the parse, and each page parsed twice.
+    good = typed_entries(pages, connector, resource, fields).where("position IS NOT NULL OR problem IS NULL")
+    return good.select("item.*", *ARRIVAL_ORDER)
 
 
 def page_items(pages: DataFrame) -> DataFrame:

@@ -6,11 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tidebook.connectors.bookkeeping import quarantine
-from tidebook.replication.messages import LOG_RESOURCE, message_problem
+from tidebook.replication.messages import LOG_RESOURCE, log_entries
 from tidebook.replication.replicas import REPLICAS, Replica, apply_log, load_snapshots, store_messages, stored_log
-from tidebook.session import run_concurrently
-from tidebook.sources.pages import CHANGE_LOG, page_entries, pages_of
+from tidebook.sources.pages import CHANGE_LOG, pages_of
+from tidebook.sources.scratch import cached
 from tidebook.sources.store import Store
 from tidebook.streaming.runtime import run_stream
 
@@ -28,11 +27,8 @@ def track_changes(
     """
 
     def apply_batch(pages: DataFrame) -> None:
-        run_concurrently(
-            store.spark,
-            lambda: store_messages(pages, store),
-            lambda: quarantine(page_entries(pages), store, message_problem()),
-        )
+        with cached(log_entries(pages)) as entries:
+            store_messages(entries, store)
         apply_log(store, replicas)
 
     load_snapshots(snapshot_pages, store, replicas)
