@@ -1,6 +1,7 @@
 """The batch jobs and their command line: stops, restarts and reruns."""
 
 import json
+from dataclasses import replace
 from datetime import date, timedelta
 
 import pytest
@@ -157,3 +158,11 @@ def test_a_backfill_resumes_and_reloads_one_range_alone(spark, store):
     backfill.reload(tickets(*days, *days), [at("2025-01-15")])
     assert [count for _, count in rows(backfill.report("id"), "range_end", "row_count")] == [2, 0, 2]
     assert set(first_range) < set(store.table("t").live_files())
+
+    extended = replace(backfill, end=at("2025-01-20"))
+    extended.run(tickets(*days))
+    assert rows(extended.report("id"), "range_end", "high_water_mark")[-1] == (at("2025-01-20"), at("2025-01-17"))
+    with pytest.raises(ValueError, match="other ranges"):
+        replace(backfill, step=timedelta(days=3)).run(tickets(*days))
+    with pytest.raises(ValueError, match="no range starts"):
+        backfill.reload(tickets(*days), [at("2025-01-02")])

@@ -36,7 +36,8 @@ class Backfill:
 
     def ranges(self) -> dict[datetime, datetime]:
         """The end of each range, by its start; the last one is cut short."""
-        starts = (self.start + index * self.step for index in range(-((self.start - self.end) // self.step)))
+        first = self.start.astimezone(UTC)
+        starts = (first + index * self.step for index in range(-((first - self.end) // self.step)))
         return {start: min(start + self.step, self.end) for start in starts}
 
     def run(self, rows: DataFrame, ranges_per_commit: int | None = None) -> None:
@@ -50,6 +51,12 @@ class Backfill:
     def reload(self, rows: DataFrame, starts: Sequence[datetime]) -> None:
         """Replace the ranges with these starts, leaving all others untouched."""
         table, ends, instant = self._table(), self.ranges(), F.col(self.time_column)
+        layout = [self.time_column, _range_name(self.start), self.step.total_seconds()]
+        if table.state.get("layout", layout) != layout:
+            raise ValueError(f"{self.table_name} was cut into other ranges; loading these would store rows twice")
+        if strays := set(starts) - ends.keys():
+            raise ValueError(f"no range starts at {min(strays).isoformat()}")
+
         loaded = {_range_name(start): ends[start].isoformat() for start in starts}
         assigned = (
             rows.where((instant >= min(starts)) & (instant < ends[max(starts)]))
@@ -57,7 +64,7 @@ class Backfill:
             .withColumn(PARTITION_COLUMN, F.date_format("range_start", "yyyyMMdd'T'HHmmss"))
             .where(F.col(PARTITION_COLUMN).isin(*loaded))
         )
-        state = {"finished": {**table.state.get("finished", {}), **loaded}}
+        state = {"layout": layout, "finished": {**table.state.get("finished", {}), **loaded}}
         if table.exists:
             table.update(loaded, lambda _: assigned, state)
         else:
