@@ -10,8 +10,13 @@ from tidebook import Store, get_session
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = get_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+def spark(tmp_path_factory):
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+    }
+    session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.helpers import by_key, duckdb_over, frame, rows
-from tidebook.operators.graph import _lowest_connected, connected_components, follow_chains
+from tidebook.operators.graph import connected_components, follow_chains, lowest_connected
 from tidebook.queries.identity import account_identity_clusters
 from tidebook.queries.options import SAMPLE
 
@@ -31,7 +31,7 @@ def groups_by_flooding(linked_groups):
 
 @given(st.lists(st.tuples(st.integers(0, 30), st.integers(0, 30)), min_size=1))
 def test_contraction_within_a_task(pairs):
-    roots = _lowest_connected(31, np.array(pairs).T)
+    roots = lowest_connected(31, np.array(pairs).T)
     assert all(roots[node] == min(group) for group in groups_by_flooding(pairs) for node in group)
 
 

@@ -29,7 +29,7 @@ JUMPS_PER_PASS = 3
 def connected_components(links: DataFrame, batches_per_chunk: int = BATCHES_PER_CHUNK) -> DataFrame:
     """Each `node` of undirected `(source, target)` links with its `component`, which is named after one of its nodes.
 
-    Nodes are text, and a link from a node to itself just declares the node. In each pass every task joins the
+    Nodes are text or numbers; a link from a node to itself just declares the node. In each pass every task joins the
     links it holds into pieces; pieces that share a node then form the next, smaller graph, from which finished
     components have dropped out. Links are sent to their end with the higher hash, and a piece is named after its
     lowest, so each pass does at least a step of randomised contraction (Bögeholz, Brand and Todor, 2020): the graph
@@ -59,7 +59,8 @@ def _contract_locally(links: DataFrame, seed: int, batches_per_chunk: int) -> Da
         "source", "target", f"xxhash64({seed}, source) AS source_rank", f"xxhash64({seed}, target) AS target_rank"
     )
     spread = ranked.withColumn("home", F.greatest("source_rank", "target_rank")).hint("rebalance", "home")
-    return spread.mapInArrow(partial(_pieces, batches_per_chunk=batches_per_chunk), "node string, piece string")
+    kind = links.schema["source"].dataType.simpleString()
+    return spread.mapInArrow(partial(_pieces, batches_per_chunk=batches_per_chunk), f"node {kind}, piece {kind}")
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], batches_per_chunk: int) -> Iterator[pa.RecordBatch]:
@@ -72,11 +73,11 @@ def _pieces(batches: Iterator[pa.RecordBatch], batches_per_chunk: int) -> Iterat
         ranks[codes] = np.concatenate([links["source_rank"].to_numpy(), links["target_rank"].to_numpy()])
         by_rank = np.argsort(ranks)
         nodes = ends.dictionary.take(by_rank)
-        roots = _lowest_connected(len(nodes), np.argsort(by_rank)[codes].reshape(2, -1))
+        roots = lowest_connected(len(nodes), np.argsort(by_rank)[codes].reshape(2, -1))
         yield pa.record_batch({"node": nodes, "piece": nodes.take(roots)})
 
 
-def _lowest_connected(size: int, pairs: np.ndarray) -> np.ndarray:
+def lowest_connected(size: int, pairs: np.ndarray) -> np.ndarray:
     """For the numbers below `size`, the lowest number that `pairs` (two rows of ends) connect each to."""
     root = np.arange(size)
     while pairs.size:
