@@ -68,3 +68,14 @@ def test_the_calendar(spark):
     assert (min(days), max(days)) == (date(2020, 1, 1), date(2027, 6, 29))
     assert days[date(2024, 12, 30)] == ("2024-W01", 1, None)
     assert days[date(2023, 11, 23)] == ("2023-W47", 4, "Thanksgiving")
+
+
+def test_the_grid_keeps_accounts_that_paid_before_the_report_opened(spark):
+    warehouse = paying(spark, {"only in 2022": [10], "silent in early 2023": [10, None, None, None, 7]}, (2022, 11))
+    months = warehouse.account_month_grid.groupBy("account_id").agg({"month_date": "min", "mrr": "sum", "*": "count"})
+    opening = date(2023, 1, 1)
+    assert rows(months, "sum(mrr)", "min(month_date)", "count(1)") == [(0, opening, 30), (7, opening, 30)]
+    assert by_key(warehouse.mrr_waterfall, "month_date", "mrr_movement_type") == {
+        date(2023, 3, 1): "new",
+        date(2023, 4, 1): "churn",
+    }

@@ -38,15 +38,29 @@ def monthly_mrr(invoices: DataFrame, subscriptions: DataFrame) -> DataFrame:
     return _paid_by_month(invoices, subscription_workspaces(subscriptions), "workspace_id")
 
 
+def _report_opens(rules: Rules) -> datetime:
+    return datetime(rules.today.year - rules.waterfall_years, 1, 1, tzinfo=UTC)
+
+
+def reported_invoices(invoices: DataFrame, rules: Rules) -> DataFrame:
+    """The invoices since the report opens. Older ones add only silent months, of which the waterfall shows none."""
+    return invoices.where(F.col("created_at") >= _report_opens(rules))
+
+
 def account_month_grid(invoices: DataFrame, subscriptions: DataFrame, links: DataFrame, rules: Rules) -> DataFrame:
     """Each account's revenue in every reported month since its first paid invoice, beside the month before.
 
-    The report opens on a 1 January; older invoices are not read, so an older customer first shows up as new.
+    The report opens on a 1 January. An account that paid before then is there from the first month, even if it never
+    paid again, but that older revenue is not shown.
     """
-    opens = datetime(rules.today.year - rules.waterfall_years, 1, 1, tzinfo=UTC)
     next_month = rules.this_month + timedelta(days=31)
-    closes = datetime(next_month.year, next_month.month, 1, tzinfo=UTC)
-    reported = invoices.where((F.col("created_at") >= opens) & (F.col("created_at") < closes))
+    opens, closes = _report_opens(rules), datetime(next_month.year, next_month.month, 1, tzinfo=UTC)
+    reported = invoices.where(F.col("created_at") < closes).withColumns(
+        {
+            "created_at": F.greatest("created_at", F.lit(opens)),
+            "amount_paid": F.when(F.col("created_at") >= opens, F.col("amount_paid")).otherwise(0),
+        }
+    )
     owners = lookup(subscription_workspaces(subscriptions), links, "workspace_id", "inner")
     grid = fill_months(_paid_by_month(reported, owners, "account_id"), "account_id", rules.this_month, ["mrr"])
     months = Window.partitionBy("account_id").orderBy("month_date")

@@ -303,7 +303,9 @@ class Warehouse:
 
     @cached_property
     def mrr_waterfall(self) -> DataFrame:
-        return finance.mrr_waterfall(self.account_month_grid)
+        invoices = finance.reported_invoices(self.invoices, self.rules)
+        grid = finance.account_month_grid(invoices, self.subscriptions, self.workspace_accounts, self.rules)
+        return finance.mrr_waterfall(grid)
 
     @cached_property
     def arr_movements(self) -> DataFrame:

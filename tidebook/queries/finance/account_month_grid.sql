@@ -1,12 +1,11 @@
--- uses: monthly_mrr
+-- uses: account_payments
 WITH paid AS (
-    SELECT md5(coalesce(w.hubspot_company_id, w.id)) AS account_id, month_date, sum(mrr)::DECIMAL(18, 2) AS mrr
-    FROM monthly_mrr JOIN app_workspaces w ON w.id = workspace_id
-    WHERE month_date BETWEEN '2023-01-01' AND '2025-06-01'
-    GROUP BY ALL
+    FROM account_payments WHERE month_date >= '2023-01-01'
 ), months AS (
-    SELECT account_id, unnest(generate_series(min(month_date), DATE '2025-06-01', INTERVAL 1 MONTH))::DATE AS month_date
-    FROM paid GROUP BY account_id
+    SELECT account_id,
+           unnest(generate_series(greatest(min(month_date), DATE '2023-01-01'), DATE '2025-06-01', INTERVAL 1 MONTH))
+               ::DATE AS month_date
+    FROM account_payments GROUP BY account_id
 )
 SELECT m.*, ifnull(this.mrr, 0) AS mrr, ifnull(prior.mrr, 0) AS previous_month_mrr
 FROM months m
