@@ -1,5 +1,6 @@
 """Requests, retries and the record of what was sent. The CRM's answers are made up; nothing uses a network."""
 
+from collections import Counter
 from decimal import Decimal
 
 from tests.helpers import NOW, by_key, frame, rows, stopping_before_commit, subscription, warehouse_of
@@ -32,13 +33,12 @@ def test_the_body_of_a_company_request(spark):
     assert rows(build_requests(warehouse, ["company"]), "path", "body") == [("/companies/123456789", body)]
 
 
-def test_retries_waits_and_isolation_of_a_crash():
+def test_retries_and_waits():
     answers = {
         "recovers": [Response(429, 5), Response(200)],
         "throttled": [Response(429)] * 3,
         "link": [Response(429, 60)],
         "missing": [Response(404)],
-        "crashes": [],
     }
     requests = [Request("k", name, "PUT" if name == "link" else "PATCH", "/", None) for name in answers]
     waits = []
@@ -52,11 +52,27 @@ def test_retries_waits_and_isolation_of_a_crash():
         "throttled": (3, 429),
         "link": (1, 429),
         "missing": (1, 404),
-        "crashes": (1, None),
     }
     assert waits == [5, 2]
 
 
+def test_a_crash_fails_only_its_request_every_send_counts_and_no_put_is_repeated():
+    names = ("PUT a", "PUT crashes", "PUT b", "PATCH a", "PATCH crashes", "PATCH throttled")
+    sends = Counter()
+
+    def send(batch):
+        sends.update(request.object_id for request in batch)
+        if any("crashes" in request.object_id for request in batch):
+            raise ConnectionError
+        return [Response(429 if "throttled" in request.object_id else 200, 0) for request in batch]
+
+    final = list(send_batch([Request("k", name, name.split()[0], "/", None) for name in names], send, DeliveryPolicy()))
+    assert {request.object_id: request.attempt for request, _ in final} == sends
+    statuses = {request.object_id: response.status for request, response in final}
+    expected = [(1, 200), (1, None), (1, 200), (2, 200), (2, None), (3, 429)]
+    assert [(sends[name], statuses[name]) for name in names] == expected
+
+
 def test_batches_hold_at_most_twenty_requests(spark, store):
     requests = requests_frame(spark, {str(n): "{}" for n in range(45)})
 

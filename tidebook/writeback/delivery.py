@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 TOO_MANY_REQUESTS = 429
 OUTCOME_OF_STATUS = {200: "sent", 204: "sent", 404: "not_found", TOO_MANY_REQUESTS: "gave_up"}
+OUTCOMES = ("sent", "not_found", "gave_up", "failed")
 
 REQUEST_FIELDS = ("kind", "object_id", "method", "path", "body")
 OUTCOME_SCHEMA = pa.schema(
@@ -65,39 +66,44 @@ class DeliveryPolicy:
     default_wait_seconds: float = 2.0
     senders: int | None = None
 
-    def wait_before_retry(self, request: Request, response: Response) -> float | None:
-        """The seconds to wait before trying a request again, or None if its answer is final."""
-        if response.status != TOO_MANY_REQUESTS or request.method != "PATCH" or request.attempt >= self.patch_attempts:
-            return None
-        return self.default_wait_seconds if response.retry_after is None else response.retry_after
+    def may_repeat(self, request: Request) -> bool:
+        """Whether a request has an attempt left after this one. A PUT gets only one."""
+        return request.method == "PATCH" and request.attempt < self.patch_attempts
 
 
-def _ask(send: Sender, requests: Sequence[Request]) -> list[Response]:
-    """The sender's answers. If it raises, the requests are tried singly, so that only the culprit fails."""
+def _ask(send: Sender, requests: Sequence[Request]) -> list[tuple[Request, Response]]:
+    """The requests with the sender's answers.
+
+    If the sender raises on several, any of them may have reached the CRM, so that counts as an attempt at each. They
+    then go again singly, so that only the culprit fails.
+    """
     try:
-        return [response for _, response in zip(requests, send(requests), strict=True)]
+        return list(zip(requests, send(requests), strict=True))
     except Exception as error:
         if len(requests) == 1:
-            return [Response(None, error=f"{type(error).__name__}: {error}")]
-        return [_ask(send, [request])[0] for request in requests]
+            return [(requests[0], Response(None, error=f"{type(error).__name__}: {error}"))]
+        return [_ask(send, [replace(request, attempt=request.attempt + 1)])[0] for request in requests]
 
 
 def send_batch(
     requests: Sequence[Request], send: Sender, policy: DeliveryPolicy, sleep: Callable[[float], None] = time.sleep
 ) -> Iterator[tuple[Request, Response]]:
-    """The last attempt at each request with its answer. Throttled requests wait together and go again."""
+    """The last attempt at each request with its answer. Throttled requests wait together and go again.
+
+    A request on its last attempt is sent alone, so that another's crash can't use that attempt up.
+    """
     while requests:
-        retries, waits = [], []
-        for request, response in zip(requests, _ask(send, requests), strict=True):
-            wait = policy.wait_before_retry(request, response)
-            if wait is None:
-                yield request, response
+        together = [request for request in requests if policy.may_repeat(request)]
+        calls = [together, *([request] for request in requests if not policy.may_repeat(request))]
+        requests, waits = [], []
+        for request, response in (answered for call in calls if call for answered in _ask(send, call)):
+            if response.status == TOO_MANY_REQUESTS and policy.may_repeat(request):
+                requests.append(replace(request, attempt=request.attempt + 1))
+                waits.append(policy.default_wait_seconds if response.retry_after is None else response.retry_after)
             else:
-                retries.append(replace(request, attempt=request.attempt + 1))
-                waits.append(wait)
+                yield request, response
         if any(waits):
             sleep(max(waits))
-        requests = retries
 
 
 def _outcome(request: Request, response: Response) -> dict:
