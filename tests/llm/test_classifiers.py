@@ -13,8 +13,9 @@ from tidebook.llm.block_max import BlockMaxIndex, build_index
 from tidebook.llm.documents import read_table
 from tidebook.llm.examples import in_fold, labelled_examples
 from tidebook.llm.quality import fit_quality_model, score_quality
-from tidebook.llm.terms import SparseRows, term_space
+from tidebook.llm.terms import OTHER_TERMS, SparseRows, term_space
 from tidebook.llm.toxicity import drop_toxic, fit_toxicity_model, isotonic_curve, score_toxicity
+from tidebook.sources.scratch import materialize
 
 INSULTS = ("numbskull", "dolt", "ninny")
 
@@ -28,14 +29,27 @@ def sparse(matrix):
     return SparseRows(offsets_of(np.count_nonzero(matrix, axis=1)), columns, matrix[owners, columns])
 
 
-@pytest.mark.parametrize(("query", "label"), [(queries.quality_scores, "quality"), (queries.toxicity_scores, "toxic")])
-def test_both_classes_are_recognised_among_held_out_documents(spark, data_root, query, label):
-    folder = str(data_root / "sf0.1")
-    judged = query(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id")
-    recall = dict(judged.groupBy(label).agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).collect())
+def held_out(spark, query, folder):
+    return materialize(query(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id"))
+
+
+def recall_by_class(judged, label):
+    return dict(judged.groupBy(label).agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).collect())
+
+
+def test_good_and_poor_documents_are_recognised_among_those_held_out(spark, data_root):
+    recall = recall_by_class(held_out(spark, queries.quality_scores, str(data_root / "sf0.1")), "quality")
     assert min(recall[0], recall[1]) > 0.95
 
 
+def test_toxic_and_clean_documents_are_recognised_among_those_held_out(spark, data_root):
+    judged = held_out(spark, queries.toxicity_scores, str(data_root / "sf0.1"))
+    recall = recall_by_class(judged, "toxic")
+    # One in twenty toxic labels is on a junk page whose text shows no insult. Of the intact pages none may be missed.
+    assert recall[0] > 0.99 and recall[1] >= 0.95
+    assert recall_by_class(judged.where("quality = 1"), "toxic")[1] == 1
+
+
 def test_held_out_labels_change_no_score(spark, small_dir, tmp_path):
     read_table(spark, small_dir, "documents").write.parquet(f"{tmp_path}/documents.parquet")
     flipped = F.when(in_fold(*queries.QUALITY_HOLD_OUT), 1 - F.col("quality")).otherwise(F.col("quality"))
@@ -107,7 +121,7 @@ def test_toxic_texts_come_with_evidence_and_others_are_left_alone(spark):
     known = [(n, prose(n, 80, 300) + (f" {INSULTS[n % 3]}!" if n % 5 == 0 else "")) for n in range(300)]
     docs = documents(spark, [*known, (1000, prose("clean", 80, 300)), *odd_rows("You NINNY.")])
     model = fit_toxicity_model(docs, labels_of(spark, ((n, int(n % 5 == 0)) for n, _ in known)))
-    assert model.space.terms.to_pylist() == ["!", *sorted(INSULTS)]
+    assert model.space.terms.to_pylist() == ["!", OTHER_TERMS, *sorted(INSULTS)]
 
     fresh = docs.where("doc_id IS NULL OR doc_id >= 1000")
     found = rows(score_toxicity(fresh, model), "doc_id", "score", "terms")

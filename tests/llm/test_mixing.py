@@ -60,7 +60,8 @@ def test_the_order_follows_the_seed_and_not_the_partitioning(docs):
 
 
 def test_tempered_weights(docs):
-    assert tempered_weights(docs, resolution=61) == {"web": 30, "code": 15, "books": 10, None: 3, "spam": 2, "unlisted": 1}
+    roots = {"web": 30, "code": 15, "books": 10, None: 3, "spam": 2, "unlisted": 1}
+    assert tempered_weights(docs, resolution=61) == roots
 
 
 def test_odd_rows_and_no_rows(spark):

@@ -14,6 +14,8 @@ from tests.llm.corpora import stated_result
 from tidebook.llm import queries
 from tidebook.llm.top_k import SortedLists, quantize, top_inner_products
 
+MATRICES = arrays(np.int64, st.tuples(st.integers(1, 60), st.integers(1, 4)), elements=st.integers(-3, 3))
+
 
 def embeddings(spark, pairs):
     records = [{"vec_id": vec_id, "embedding": vector, "vector": "x", "rank": "x"} for vec_id, vector in pairs]
@@ -22,7 +24,7 @@ def embeddings(spark, pairs):
 
 
 @settings(deadline=None)
-@given(arrays(np.int64, st.tuples(st.integers(1, 60), st.integers(1, 4)), elements=st.integers(-3, 3)), st.integers(1, 5))
+@given(MATRICES, st.integers(1, 5))
 def test_a_search_equals_sorting_all_scores(vectors, k):
     found, scores, _ = SortedLists.of(vectors).search(vectors[0], k, np.arange(len(vectors)) == 0)
     expected = sorted((-vector @ vectors[0], row) for row, vector in enumerate(vectors) if row)[:k]

@@ -15,7 +15,7 @@ from tidebook.sources.scratch import materialize
 
 SKETCH_SHINGLE_WORDS = 5
 # Odd multipliers, each of which reorders the shingle hashes for one minimum of the sketch.
-SKETCH_MULTIPLIERS = np.array([1, 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
+SKETCH_MULTIPLIERS = np.array([pow(0x9E3779B97F4A7C15, power, 2**64) for power in range(16)], np.uint64)
 
 
 def in_fold(folds: int, fold: int) -> Column:
@@ -29,8 +29,8 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int) ->
     `labels` has `doc_id` and a `label` of 0 or 1. Other labels and null ids are ignored; an id labelled both ways
     counts as 1, and an id with several texts is represented by the first of them in text order.
 
-    A page that was copied a thousand times is one piece of evidence, not a thousand. So of examples that share a
-    minimum shingle hash, as copies and near copies do, only the first is kept.
+    A page that was copied a thousand times is one piece of evidence, not a thousand. So an example is kept only
+    if most of its min-hash sketch occurs in no example with a smaller id, which leaves out copies and near copies.
     """
     known = labels.where("doc_id IS NOT NULL AND int(label) IN (0, 1)")
     known = known.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.expr("max(int(label)) AS label"))
@@ -40,7 +40,7 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int) ->
     sample = materialize(texts.withColumn("sketch", sketch("text")))
 
     firsts = sample.select("doc_id", F.posexplode("sketch")).groupBy("pos", "col").agg(F.min("doc_id").alias("doc_id"))
-    originals = firsts.groupBy("doc_id").count().where(F.col("count") == len(SKETCH_MULTIPLIERS))
+    originals = firsts.groupBy("doc_id").count().where(F.col("count") > len(SKETCH_MULTIPLIERS) / 2)
     return sample.join(F.broadcast(materialize(originals)), "doc_id", "left_semi").select("doc_id", "label", "text")
 
 

@@ -17,6 +17,8 @@ from tidebook.llm.tokens import positions_in, split_words
 
 # Longer runs are encoded data rather than words. Leaving them out bounds the size of a vocabulary.
 MAX_TERM_LENGTH = 64
+# If a vocabulary has this term, it stands for all the terms that the vocabulary lacks.
+OTHER_TERMS = "<other>"
 
 
 class SparseRows(NamedTuple):
@@ -75,7 +77,7 @@ def term_space(docs: DataFrame, vocabulary: list[str], with_style: bool = False)
 
 
 def label_counts(examples: DataFrame, with_style: bool = False) -> DataFrame:
-    """Each `term` of the examples, with the number of them that hold it (`holders`) and are labelled 1 (`positives`)."""
+    """Each `term` of the examples, with how many hold it (`holders`) and how many of those are `positives`."""
     counts = map_slices(examples, partial(_label_counts, with_style=with_style), "term string, n long, ones long")
     return (
         counts.where(F.length("term") <= MAX_TERM_LENGTH)
@@ -120,7 +122,8 @@ def _terms(texts: pa.Array, with_style: bool) -> tuple[np.ndarray, pa.Array]:
 
 def _count(vocabulary: pa.Array, texts: pa.Array, with_style: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     owners, terms = _terms(texts, with_style)
-    return _count_pairs(owners, positions_in(vocabulary, terms))
+    columns = positions_in(vocabulary, terms)
+    return _count_pairs(owners, np.where(columns < 0, vocabulary.index(OTHER_TERMS).as_py(), columns))
 
 
 def _count_pairs(owners: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

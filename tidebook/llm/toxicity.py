@@ -9,11 +9,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.llm.batches import text_function
+from tidebook.llm.batches import offsets_of, text_function
 from tidebook.llm.block_max import BlockMaxIndex, build_index
 from tidebook.llm.documents import ids_and_texts
 from tidebook.llm.examples import labelled_examples
-from tidebook.llm.terms import SparseRows, TermSpace, example_vectors, label_counts, term_space
+from tidebook.llm.terms import OTHER_TERMS, SparseRows, TermSpace, example_vectors, label_counts, term_space
 from tidebook.sources.scratch import materialize
 
 THRESHOLD = 0.3
@@ -21,6 +21,8 @@ THRESHOLD = 0.3
 DISTANCE_FLOOR = 0.1
 # The weight of "no evidence" in each vote, which keeps a few distant neighbours from deciding it.
 ABSTENTION = 0.5
+# A bound on the expected share of the vocabulary that is there by chance.
+FALSE_DISCOVERY_RATE = 0.2
 
 ASSESSMENT = """struct<score double, terms array<string>,
     evidence array<struct<example_id long, label int, similarity double>>>"""
@@ -38,16 +40,18 @@ class ToxicityModel(NamedTuple):
     calibration: tuple[np.ndarray, np.ndarray]
 
     def assess(self, texts: pa.Array) -> pa.Array:
-        """Each text's score, the vocabulary's terms in it, and its nearest examples."""
+        """Each text's score, the telling terms in it, and its nearest examples."""
         vectors = self.space.vectors(texts)
         votes, evidence = np.zeros(len(texts)), [()] * len(texts)
-        for row in np.flatnonzero(np.diff(vectors.bounds)):
+        is_telling = _is_telling(vectors, self.space)
+        for row in np.unique(vectors.owners()[is_telling]):
             _, terms, weights = vectors.rows(row, row + 1)
             nearest, cosines = self.index.nearest(terms, weights, self.neighbours)
             votes[row] = _vote(self.labels[nearest], cosines)
             evidence[row] = list(zip(self.example_ids[nearest], self.labels[nearest], cosines, strict=True))
         scores = pa.array(np.interp(votes, *self.calibration))
-        found = pa.ListArray.from_arrays(vectors.bounds.astype(np.int32), self.space.terms.take(vectors.columns))
+        bounds = offsets_of(is_telling)[vectors.bounds].astype(np.int32)
+        found = pa.ListArray.from_arrays(bounds, self.space.terms.take(vectors.columns[is_telling]))
         fields = {"score": scores, "terms": found, "evidence": pa.array(evidence, EVIDENCE_TYPE)}
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
@@ -57,16 +61,22 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from at most `max_examples` of `labels` (`doc_id`, `label`), where 1 marks a toxic document.
 
-    A few words make a text toxic, but a cosine over all words measures its topic. The vocabulary is therefore the
-    terms that go with label 1 too strongly for chance, `max_terms` at most; their document frequencies are counted
-    over all `docs`. The two limits bound the index, which is broadcast. Votes are calibrated by isotonic regression
-    on the vote that each example gets from the others.
+    A few words make a text toxic, but a cosine over all words measures its topic. So only the telling terms, which go
+    with label 1 too strongly for chance, get a dimension each, `max_terms` at most. All others share one, which sets a
+    stray word in a long text apart from the same word in a short one. Document frequencies are counted over all
+    `docs`. The two limits bound the index, which is broadcast. Votes are calibrated by isotonic regression on the vote
+    that each example gets from the others.
     """
     examples = labelled_examples(docs, labels, max_examples)
-    space = term_space(docs, _telling_terms(examples, max_terms))
+    space = term_space(docs, [OTHER_TERMS, *_telling_terms(examples, max_terms)])
     ids, known, vectors = example_vectors(examples, space)
     index = build_index(vectors, len(space.terms))
-    votes = _votes_of_the_others(index, vectors, known, neighbours)
+    votes = np.zeros(len(ids))
+    for row in np.unique(vectors.owners()[_is_telling(vectors, space)]):
+        _, terms, weights = vectors.rows(row, row + 1)
+        nearest, cosines = index.nearest(terms, weights, neighbours + 1)
+        others = np.flatnonzero(nearest != row)[:neighbours]
+        votes[row] = _vote(known[nearest[others]], cosines[others])
     return ToxicityModel(space, index, ids, known, neighbours, isotonic_curve(votes, known))
 
 
@@ -74,8 +84,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """For each row its `doc_id`, a `score` from 0 to 1, the `terms` behind it, and the nearest examples as `evidence`.
 
     A score depends on the text alone, and nothing is shuffled. Of equally near examples those with smaller ids are
-    taken. A text that shares no term with any example, such as a null or empty one, has no evidence and gets the rate
-    of toxicity among examples of that kind. A model without examples scores everything 0.
+    taken. A text without a telling term, such as a null or empty one, has no evidence and gets the rate of toxicity
+    among examples of that kind. A model without examples scores everything 0.
     """
     return ids_and_texts(docs).select("doc_id", _assessment(docs, model).alias("found")).select("doc_id", "found.*")
 
@@ -106,7 +116,7 @@ def _assessment(docs: DataFrame, model: ToxicityModel) -> Column:
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
-    """The terms whose holders are mostly toxic, and so often that chance would explain less than one such term.
+    """The terms whose holders are mostly toxic, and that pass Benjamini and Hochberg's test against chance.
 
     `exp(-surprise)` is Chernoff's bound on the chance that a term unrelated to the label has that many positives.
     """
@@ -119,10 +129,11 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
         return F.when(count > 0, count * F.ln(count / F.col("holders") / rate)).otherwise(0.0)
 
     surprise = excess(F.col("positives"), base_rate) + excess(F.expr("holders - positives"), 1 - base_rate)
-    telling = candidates.where(F.col("positives") > F.col("holders") * max(0.5, base_rate)).where(
-        surprise >= float(np.log(max(candidates.count(), 1)))
-    )
-    return [row.term for row in telling.orderBy(surprise.desc(), "term").limit(max_terms).collect()]
+    leaning = candidates.where(F.col("positives") > F.col("holders") * max(0.5, base_rate))
+    ranked = leaning.select("term", surprise.alias("surprise")).orderBy(F.desc("surprise"), "term").take(max_terms)
+    by_chance = candidates.count() * np.exp([-row.surprise for row in ranked])
+    passing = np.flatnonzero(by_chance <= FALSE_DISCOVERY_RATE * np.arange(1, len(ranked) + 1))
+    return [row.term for row in ranked[: passing.max(initial=-1) + 1]]
 
 
 def _vote(labels: np.ndarray, cosines: np.ndarray) -> float:
@@ -130,11 +141,5 @@ def _vote(labels: np.ndarray, cosines: np.ndarray) -> float:
     return weights @ labels / (weights.sum() + ABSTENTION)
 
 
-def _votes_of_the_others(index: BlockMaxIndex, vectors: SparseRows, labels: np.ndarray, neighbours: int) -> np.ndarray:
-    votes = np.zeros(vectors.height)
-    for row in np.flatnonzero(np.diff(vectors.bounds)):
-        _, terms, weights = vectors.rows(row, row + 1)
-        nearest, cosines = index.nearest(terms, weights, neighbours + 1)
-        others = np.flatnonzero(nearest != row)[:neighbours]
-        votes[row] = _vote(labels[nearest[others]], cosines[others])
-    return votes
+def _is_telling(vectors: SparseRows, space: TermSpace) -> np.ndarray:
+    return vectors.columns != space.terms.index(OTHER_TERMS).as_py()
