@@ -50,6 +50,12 @@ class InPastMonths:
         """The filter as an expression."""
         return F.to_date(self.dimension).between(F.add_months(F.lit(rules.today), -self.months), rules.today)
 
+    def holds_for_week_of(self, instant: Column, rules: Rules) -> Column:
+        """Whether the Monday of an instant's week passes the filter, as plain bounds that reach the scan."""
+        day_before = F.date_sub(F.add_months(F.lit(rules.today), -self.months), 1)
+        first, end = (F.next_day(day, "Monday").cast("timestamp") for day in (day_before, F.lit(rules.today)))
+        return (instant >= first) & (instant < end)
+
 
 @dataclass(frozen=True)
 class MetricQuery:
@@ -125,9 +131,13 @@ def with_account_attributes(
 def filtered_usage(warehouse: Warehouse, query: MetricQuery) -> DataFrame:
     """Weekly feature usage for a query that can't read the built mart, with each workspace's company attributes.
 
-    Filters on those attributes are applied to the events before they are counted, which Spark can't do by itself.
+    Filters on those attributes and on the week are applied to the events before they are counted, which Spark can't
+    do by itself.
     """
     events, profiles, rules = warehouse.events, warehouse.workspace_profiles, warehouse.rules
+    for wanted in query.filters:
+        if isinstance(wanted, InPastMonths) and wanted.dimension == "usage_week":
+            events = events.where(wanted.holds_for_week_of(F.col("occurred_at"), rules))
     if conditions := [wanted.condition(rules) for wanted in query.filters if wanted.dimension in profiles.columns]:
         # Once stored, the matches have a known size: if they are few, the other events are never shuffled.
         profiles = materialize(profiles.where(all_of(conditions)))

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.functions.logic import first_match
 from tidebook.functions.text import company_domain, email_domain, email_key, mask_email, mask_name
 from tidebook.operators.graph import connected_components
 from tidebook.operators.joins import lookup
@@ -17,6 +16,7 @@ from tidebook.operators.rows import first_per_key, latest_per_key, union_all
 from tidebook.rules import Rules
 
 ACCOUNT_ID = "md5(coalesce(company_id, workspace_id)) AS account_id"
+MATCH_METHODS = DIRECT_MATCH, DOMAIN_MATCH, UNMATCHED = ("direct_match", "domain_match", "unmatched")
 
 
 def workspace_accounts(workspaces: DataFrame) -> DataFrame:
@@ -88,30 +88,22 @@ def company_accounts(companies: DataFrame, workspaces: DataFrame) -> DataFrame:
 def user_accounts(users: DataFrame, links: DataFrame, companies: DataFrame, rules: Rules) -> DataFrame:
     """Each user with an account: their workspace's, else that of the company owning their email's domain.
 
-    Where companies share a domain the lowest account id takes it, so a user is never doubled.
+    Where companies share a domain the lowest account id takes it, so a user is never doubled. Only the few users
+    without a known workspace go into the join on the domain.
     """
     owners = (
         companies.groupBy(company_domain(F.col("domain"), rules.generic_domains).alias("email_domain"))
-        .agg(F.min_by("company_id", F.md5("company_id")).alias("domain_company_id"))
+        .agg(F.min_by("company_id", F.md5("company_id")).alias("stitched_company_id"))
         .where("email_domain IS NOT NULL")
     )
-    normalized = email_key("email", rules.trim_emails)
-    direct = lookup(users, links, "workspace_id").withColumns(
-        {"normalized_email": normalized, "email_domain": F.when(F.isnull("account_id"), email_domain(normalized))}
+    keyed = users.withColumn("normalized_email", email_key("email", rules.trim_emails))
+    direct = lookup(keyed, links.withColumnRenamed("company_id", "stitched_company_id"), "workspace_id", "inner")
+    strays = lookup(keyed, links, "workspace_id", "left_anti")
+    by_domain = lookup(strays.withColumn("email_domain", email_domain("normalized_email")), owners, "email_domain")
+    method = F.when(F.isnotnull("stitched_company_id"), DOMAIN_MATCH).otherwise(UNMATCHED)
+    return direct.withColumn("match_method", F.lit(DIRECT_MATCH)).unionByName(
+        by_domain.withColumns({"account_id": F.md5("stitched_company_id"), "match_method": method}).drop("email_domain")
     )
-    method = first_match(
-        (F.isnotnull("account_id"), "direct_match"),
-        (F.isnotnull("domain_company_id"), "domain_match"),
-        default="unmatched",
-    )
-    stitched = lookup(direct, owners, "email_domain").withColumns(
-        {
-            "match_method": method,
-            "account_id": F.coalesce("account_id", F.md5("domain_company_id")),
-            "stitched_company_id": F.coalesce("company_id", "domain_company_id"),
-        }
-    )
-    return stitched.drop("company_id", "domain_company_id", "email_domain")
 
 
 def primary_contacts(contacts: DataFrame, rules: Rules) -> DataFrame:

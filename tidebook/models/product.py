@@ -55,10 +55,8 @@ def count_users(flagged_users: DataFrame, key: str) -> DataFrame:
     )
 
 
-def event_milestones(events: DataFrame) -> DataFrame:
-    """Each workspace's event deliveries and milestones. Git and a sprint make it a product-qualified lead (PQL)."""
-    by_workspace = events.where("workspace_id IS NOT NULL").groupBy("workspace_id")
-    reached = by_workspace.agg(
+def _activity(events: DataFrame) -> DataFrame:
+    reached = events.groupBy("workspace_id").agg(
         F.count("*").alias("total_product_events"),
         F.max("occurred_at").alias("last_activity_at"),
         *(F.bool_or(F.col("event_name").eqNullSafe(event)).alias(flag) for flag, event in MILESTONES.items()),
@@ -66,12 +64,22 @@ def event_milestones(events: DataFrame) -> DataFrame:
     return reached.selectExpr("*", "has_connected_git AND has_started_sprint AS is_pql")
 
 
+def event_milestones(events: DataFrame) -> DataFrame:
+    """Each workspace's event deliveries and milestones. Git and a sprint make it a product-qualified lead (PQL)."""
+    return _activity(events.where("workspace_id IS NOT NULL"))
+
+
 def product_summary(flagged_users: DataFrame, events: DataFrame, rules: Rules) -> DataFrame:
-    """Users, milestones and engagement of each workspace that has users."""
-    is_engaged = holds(F.col("last_activity_at") >= _recent_since(events, "occurred_at", rules))
+    """Users, milestones and engagement of each workspace that has users.
+
+    The newest event, which may be one without a workspace, comes from the same aggregate as the milestones. Packing
+    that aggregate in a form the planner can't see through keeps both uses alike, so that events are scanned once.
+    """
+    activity = _activity(events).select(F.greatest(F.struct("*"), F.struct("*")).alias("all")).select("all.*")
+    is_engaged = holds(F.col("last_activity_at") >= _recent_since(activity, "last_activity_at", rules))
     return (
         count_users(flagged_users, "workspace_id")
-        .join(event_milestones(events), "workspace_id", "left")
+        .join(activity, "workspace_id", "left")
         .fillna(NO_EVENTS)
         .withColumn("is_low_engagement", ~is_engaged)
     )
