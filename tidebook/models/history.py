@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidebook.functions.dates import days_between
@@ -13,6 +13,7 @@ from tidebook.functions.logic import holds
 from tidebook.functions.text import convert_text
 from tidebook.models.sales import DEAL_STAGES, LOST, WON
 from tidebook.models.staging import TRUE_TEXTS
+from tidebook.operators.joins import lookup
 from tidebook.operators.versions import transitions, with_version_at
 from tidebook.rules import Rules
 from tidebook.sources.pages import ARRIVAL_ORDER, latest_arrival, typed_items
@@ -98,6 +99,10 @@ COMPANY = Entity(
 )
 ENTITIES = (SUBSCRIPTION, DEAL, COMPANY)
 
+# The lifecycle stages that a lead passes, by their short names, and the steps between them that are timed.
+LEAD_STAGES = {"lead": "lead", "mql": "marketingqualifiedlead", "sql": "salesqualifiedlead", "customer": "customer"}
+LEAD_STEPS = (("lead", "mql"), ("mql", "sql"), ("sql", "customer"), ("lead", "customer"))
+
 
 def time_in_stage(history: DataFrame, entity: Entity, stage_column: str, rules: Rules) -> DataFrame:
     """The days that each version lasted, up to the run date if current, and the object's total in that stage."""
@@ -133,3 +138,53 @@ def invoices_with_subscription_version(invoices: DataFrame, subscription_history
         "quantity",
         "if(valid_from IS NULL, NULL, valid_to IS NULL) AS is_current_version",
     )
+
+
+def forecast_revisions(deal_history: DataFrame) -> DataFrame:
+    """How far and how often each deal's amount and close date moved between its first and its last version."""
+    in_order = Window.partitionBy("deal_id").orderBy("valid_from")
+
+    def is_revised(name: str) -> Column:
+        return (F.row_number().over(in_order) > 1) & ~F.equal_null(name, F.lag(name).over(in_order))
+
+    def course(name: str) -> list[Column]:
+        return [
+            F.min_by(name, "valid_from").alias(f"first_{name}"),
+            F.max_by(name, "valid_from").alias(f"last_{name}"),
+            F.count_if(f"is_{name}_revised").alias(f"{name}_revisions"),
+        ]
+
+    flagged = deal_history.withColumns({f"is_{name}_revised": is_revised(name) for name in ("amount", "closedate")})
+    deals = flagged.groupBy("deal_id").agg(
+        F.max_by("dealstage", "valid_from").alias("last_stage"), *course("amount"), *course("closedate")
+    )
+    return deals.select(
+        "deal_id",
+        "last_stage",
+        "first_amount",
+        "last_amount",
+        F.expr("last_amount - first_amount AS amount_change"),
+        "amount_revisions",
+        "first_closedate",
+        "last_closedate",
+        days_between("first_closedate", "last_closedate").alias("slip_days"),
+        "closedate_revisions",
+    )
+
+
+def conversion_times(company_history: DataFrame, companies: DataFrame) -> DataFrame:
+    """When each company was first recorded in each lead stage, the days between them, and its first touch.
+
+    A stage that was skipped stays null, and so does a step that went backwards.
+    """
+    entered = (
+        F.min(F.when(F.col("lifecyclestage") == stage, F.col("valid_from"))).alias(f"{name}_at")
+        for name, stage in LEAD_STAGES.items()
+    )
+    steps = (
+        F.when(F.expr(f"{to}_at >= {start}_at"), days_between(f"{start}_at", f"{to}_at")).alias(f"days_{start}_to_{to}")
+        for start, to in LEAD_STEPS
+    )
+    first_touches = companies.select("company_id", "utm_source", "utm_campaign")
+    timed = lookup(company_history.groupBy("company_id").agg(*entered), first_touches, "company_id")
+    return timed.select(*first_touches.columns, *(f"{name}_at" for name in LEAD_STAGES), *steps)

@@ -58,6 +58,16 @@ def history_transitions(spark: SparkSession, data_dir: str, options: Options = S
     return union_all(map_concurrently(spark, moves, ENTITIES))
 
 
+def deal_forecast_revisions(spark: SparkSession, data_dir: str, options: Options = SAMPLE) -> DataFrame:
+    """How far and how often each deal's amount and close date moved, to judge how much forecasts can be trusted."""
+    return history.forecast_revisions(_versions(spark, data_dir, DEAL))
+
+
+def lead_conversion_times(spark: SparkSession, data_dir: str, options: Options = SAMPLE) -> DataFrame:
+    """How many days each lead took to qualify and to become a customer, with the campaign that brought it."""
+    return history.conversion_times(_versions(spark, data_dir, COMPANY), options.warehouse(spark, data_dir).companies)
+
+
 def history_snapshot_job(spark: SparkSession, data_dir: str, options: Options = SAMPLE) -> DataFrame:
     """Apply each new full extract to the three stored histories, and report what every extract changed."""
     store = options.store(spark, "history")
