@@ -9,6 +9,7 @@ from tidebook.plans.warehouse import Warehouse
 from tidebook.quality import monitors
 from tidebook.quality.checks import run_checks
 from tidebook.quality.mart_checks import mart_checks
+from tidebook.quality.model_checks import MODEL_CHECKS, WAREHOUSE_NAMES
 from tidebook.quality.source_checks import SOURCE_CHECKS, orphan_references
 from tidebook.session import run_concurrently
 from tidebook.sources.raw import RAW_TABLES
@@ -24,6 +25,11 @@ def check_sources(warehouse: Warehouse, store: Store) -> DataFrame:
     return run_checks(read, SOURCE_CHECKS, store.area("sources"))
 
 
+def check_models(warehouse: Warehouse, store: Store) -> DataFrame:
+    """Run the checks on the staged and intermediate models, store their failures and return the stored report."""
+    return run_checks(lambda name: warehouse.model(WAREHOUSE_NAMES.get(name, name)), MODEL_CHECKS, store.area("models"))
+
+
 def check_marts(warehouse: Warehouse, store: Store) -> DataFrame:
     """Run the business rules and label checks over the marts, store their failures and return the stored report."""
     return run_checks(warehouse.model, mart_checks(warehouse.rules), store.area("marts"))
@@ -36,12 +42,13 @@ def check_freshness(warehouse: Warehouse, store: Store) -> DataFrame:
 
 def check_everything(warehouse: Warehouse, store: Store) -> DataFrame:
     """The `status` of every check. Volume anomalies and orphaned keys are stored too, but fail nothing."""
-    sources, marts, ages, *_ = run_concurrently(
+    sources, models, marts, ages, *_ = run_concurrently(
         store.spark,
         lambda: check_sources(warehouse, store),
+        lambda: check_models(warehouse, store),
         lambda: check_marts(warehouse, store),
         lambda: check_freshness(warehouse, store),
         lambda: store.save("volume_anomalies", monitors.volume_anomalies(warehouse.raw)),
         lambda: store.save("orphan_references", orphan_references(warehouse.raw)),
     )
-    return union_all([sources, marts, ages.selectExpr("table_name || '.freshness' AS check_name", "status")])
+    return union_all([sources, models, marts, ages.selectExpr("table_name || '.freshness' AS check_name", "status")])

@@ -19,6 +19,8 @@ from tidebook.models.support import TICKET_TOTALS
 from tidebook.operators.joins import lookup
 from tidebook.rules import Rules
 
+SEGMENTS = ("Enterprise", "Mid-Market", "SMB", "Trial/Free")
+
 # Points towards the ideal-customer score for monthly revenue above each amount.
 REVENUE_POINTS = {1000: 20, 500: 10}
 

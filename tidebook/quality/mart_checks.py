@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tidebook.functions.logic import first_match, holds
 from tidebook.functions.money import MONEY, money_sum
-from tidebook.models.accounts import HEALTH_STATUS_OF_REASON
+from tidebook.models.accounts import HEALTH_STATUS_OF_REASON, SEGMENTS
 from tidebook.models.finance import MOVEMENT_TYPES
+from tidebook.models.identity import MATCH_METHODS
 from tidebook.models.leads import PRIORITIES, PRIORITY_MATRIX
 from tidebook.plans.marts import MARTS
 from tidebook.quality.checks import (
@@ -60,10 +61,10 @@ def mart_checks(rules: Rules) -> list[Check]:
         *(not_null("account_dimension", column) for column in ("account_id", "mrr", "arr", "health_status")),
         accepted_values("account_dimension", "health_reason", list(HEALTH_STATUS_OF_REASON)),
         accepted_values("account_dimension", "health_status", sorted(set(HEALTH_STATUS_OF_REASON.values()))),
-        accepted_values("account_dimension", "account_segment", ("Enterprise", "Mid-Market", "SMB", "Trial/Free")),
+        accepted_values("account_dimension", "account_segment", SEGMENTS),
         accepted_values("account_dimension", "icp_tier", list(PRIORITY_MATRIX["HOT"])),
         not_null("user_dimension", "global_user_id"),
-        accepted_values("user_dimension", "match_method", ("direct_match", "domain_match", "unmatched")),
+        accepted_values("user_dimension", "match_method", MATCH_METHODS),
         not_null("pql_signals", "gtm_priority"),
         accepted_values("pql_signals", "intent_tier", list(PRIORITY_MATRIX)),
         accepted_values("pql_signals", "gtm_priority", PRIORITIES),

@@ -6,7 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidebook.jobs.quality import check_marts, check_sources
+from tidebook.jobs.quality import check_marts, check_models, check_sources
 from tidebook.plans.marts import COMMON_MODELS, share_models
 from tidebook.quality import drift, monitors, source_checks
 from tidebook.queries.options import SAMPLE, Options
@@ -20,6 +20,12 @@ def quality_report_job(spark: SparkSession, data_dir: str, options: Options = SA
     return check_sources(options.warehouse(spark, data_dir), options.store(spark, "quality"))
 
 
+def model_quality_report(spark: SparkSession, data_dir: str, options: Options = SAMPLE) -> DataFrame:
+    """Check the keys, required values and labels of the staged and intermediate models, and report each check."""
+    warehouse = share_models(spark, options.warehouse(spark, data_dir), ("product_summary", "user_identity"))
+    return check_models(warehouse, options.store(spark, "quality"))
+
+
 def mart_quality_report(spark: SparkSession, data_dir: str, options: Options = SAMPLE) -> DataFrame:
     """Run the business rules and label checks on the marts, store the failing rows and report each check."""
     warehouse = share_models(spark, options.warehouse(spark, data_dir), *COMMON_MODELS)
