@@ -6,16 +6,17 @@ THINGS = Replica("things", key={"id": "bigint"}, snapshot_columns={"name": "stri
 BIGINT, TEXT = 20, 25
 
 
-def relation(lsn, name="things", **types):
+def relation(lsn, name="things", key=(), **types):
     columns = [
-        {"name": n, "type_id": t, "atttypmod": 655366} for n, t in (types or {"id": BIGINT, "name": TEXT}).items()
+        {"name": n, "type_id": t, "atttypmod": 655366, "part_of_pkey": int(n in key)}
+        for n, t in (types or {"id": BIGINT, "name": TEXT}).items()
     ]
-    return {"lsn": lsn, "xid": 0, "op": "R", "relation_id": 1, "relation_name": name, "columns": columns}
+    return {"lsn": lsn, "xid": 0, "op": "R", "relation_id": name, "relation_name": name, "columns": columns}
 
 
-def change(lsn, xid, op, *values):
+def change(lsn, xid, op, *values, table="things"):
     cells = [{"col_data_category": {None: "n", ...: "u"}.get(value, "t"), "col_data": str(value)} for value in values]
-    return {"lsn": lsn, "xid": xid, "op": op, "relation_id": 1, "tuple": cells}
+    return {"lsn": lsn, "xid": xid, "op": op, "relation_id": table, "tuple": cells}
 
 
 def commit(lsn, xid):

@@ -12,9 +12,10 @@ from tidebook.connectors import crm, runner, ticket_fields
 from tidebook.connectors.billing import billing_connector
 from tidebook.connectors.bookkeeping import QUARANTINE_TABLE, RunLog
 from tidebook.connectors.evolution import load_evolving
-from tidebook.connectors.support import SUPPORT
-from tidebook.connectors.sync import stored_resources, sync
+from tidebook.connectors.support import SUPPORT, VOICE_AND_LISTS
+from tidebook.connectors.sync import Load, Mode, Resource, stored_resources, sync
 from tidebook.connectors.telemetry import TELEMETRY
+from tidebook.operators.fields import MAX_COLUMNS, column_name
 from tidebook.operators.series import distinct_instants
 
 JANUARY = int(at("2025-01-01").timestamp())
@@ -52,7 +53,8 @@ def test_crm_objects_win_whole_and_can_be_archived_and_restored(spark, store):
         page("crm", "companies", [company(1, name="A2", Name="upper"), {"properties": {"id": 4}}], 3),
     ]
     sync(pages_frame(spark, pages), crm.CRM_OBJECTS, store, runs_per_commit=2)
-    assert rows(store.read("companies"), "id", "name", "Name_", "city", "is_deleted", "first_run_at", "run_at") == [
+    upper = column_name(("Name",), [])
+    assert rows(store.read("companies"), "id", "name", upper, "city", "is_deleted", "first_run_at", "run_at") == [
         ("1", "A2", "upper", None, False, run_time(1), run_time(3)),
         ("2", "B", None, None, True, run_time(1), run_time(2)),
         ("3", "C", None, None, False, run_time(1), run_time(1)),
@@ -147,7 +149,7 @@ def test_web_events_get_one_folder_per_type(spark, store):
     sync(pages, crm.CRM, store, runs_per_commit=1)
     table = store.table("web_events")
     assert by_key(table.read(), "id", "route") == {str(n): f"contact_events_{kind}" for n, kind in enumerate(kinds)}
-    assert len({path.split("/")[-2] for path in table.live_files()}) == 5
+    assert len({path.split("/")[-2] for path in table.read().inputFiles()}) == 5
 
 
 def test_properties_take_the_catalogs_types(spark):
@@ -194,7 +196,7 @@ def test_a_dropped_column_comes_back_empty(spark, store):
 
 
 def test_a_failing_connector_does_not_stop_the_others(spark, store, monkeypatch):
-    monkeypatch.setattr(runner, "SUPPORT", replace(SUPPORT, other="not a resource"))
+    monkeypatch.setattr(runner, "SUPPORT", replace(SUPPORT, other=Resource((Load(Mode.REPLACE, keys=("absent",)),))))
     pages = pages_frame(spark, [page("support", "groups", [{"id": 1}]), page("crm", "owners", [{"id": 1}])])
     outcomes = runner.run_connectors(pages, store, NOW, ["support", "crm"])
     assert [(outcome.connector, outcome.succeeded) for outcome in outcomes] == [("support", False), ("crm", True)]
@@ -202,3 +204,110 @@ def test_a_failing_connector_does_not_stop_the_others(spark, store, monkeypatch)
     assert store.area("crm").read("owners").count() == 1
     with pytest.raises(ValueError, match="unknown connector fax"):
         runner.run_connectors(pages, store, NOW, ["fax"])
+
+
+@pytest.mark.parametrize(
+    ("connector", "resource", "field"),
+    [
+        (crm.CRM_OBJECTS, "companies", "name"),
+        (billing_connector(NOW), "Event", "status"),
+        (SUPPORT, "tickets", "status"),
+        (TELEMETRY, "persons", "name"),
+    ],
+)
+def test_a_rival_spelling_blanks_no_column_however_runs_are_committed(spark, store, connector, resource, field):
+    times = {"created": JANUARY, "updated_at": "2025-01-01T00:00:00Z"}
+    runs = [[{"id": 1, field.title(): "stray"}], [{"id": 2, field: "b", field.title(): "B"}, {"id": 3, field: "c"}]]
+    pages = [page(connector.name, resource, [item | times for item in run], n) for n, run in enumerate(runs, 1)]
+    at_once, stepwise = store.area("at_once"), store.area("stepwise")
+    sync(pages_frame(spark, pages), connector, at_once)
+    sync(pages_frame(spark, pages), connector, stepwise, runs_per_commit=1)
+    found = stored_resources(connector, at_once, {"id": "string", field: "string"})
+    assert by_key(found, "id", field) == {"1": None, "2": "b", "3": "c"}
+    assert sorted(stepwise.read(resource).dtypes) == sorted(at_once.read(resource).dtypes)
+    assert rows(stepwise.read(resource), *at_once.read(resource).columns) == rows(at_once.read(resource))
+
+
+def test_free_form_keys_stay_in_one_column(spark, store):
+    events = [
+        {"id": n, "created": JANUARY, "data": {"object": {"metadata": {f"k{n}": n}}}} for n in range(MAX_COLUMNS + 1)
+    ]
+    sync(pages_frame(spark, [page("billing", "Event", events)]), billing_connector(NOW), store)
+    stored = by_key(store.read("Event"), "id", "data__object__metadata")
+    assert (len(stored), stored["7"]) == (len(events), '{"k7":7}')
+
+
+def test_a_late_page_is_loaded_as_if_it_had_come_in_time(spark, store):
+    def event(name, second, run):
+        return page("billing", "Event", [{"id": name, "created": JANUARY + second}], run)
+
+    pages, connector = [event("first", 1, 1), event("overtaken", 5, 2), event("late", 9, 1)], billing_connector(NOW)
+    sync(pages_frame(spark, pages[:2]), connector, store)
+    with pytest.raises(ValueError, match="earlier pages are gone"):
+        sync(pages_frame(spark, pages).where("page_id != 1"), connector, store)
+    sync(pages_frame(spark, pages), connector, store)
+    assert rows(store.read("Event"), "id") == [("first",), ("late",)]
+    assert by_key(RunLog(store).read(), "run_at", "pages") == {run_time(1): 2, run_time(2): 1}
+
+
+def test_a_caller_chooses_the_period_and_a_backfill_recovers_stragglers(spark, store):
+    def event(name, day, run):
+        return page("billing", "Event", [{"id": name, "created": int(at(day).timestamp())}], run)
+
+    days = [("old", "2020-01-01", 1), ("at the end", "2021-01-01", 1), ("b", "2020-06-01", 2), ("a", "2020-03-01", 3)]
+    pages = pages_frame(spark, [event(*each) for each in days])
+    plan = runner.LoadPlan(at("2020-01-01"), at("2021-01-01"))
+    runner.run_connectors(pages, store, NOW, ["billing"], plan)
+    backfilled = runner.backfill_range(pages, store, plan, ["billing"])
+    assert rows(backfilled, "id") == [("a",), ("b",), ("old",)]
+    assert rows(runner.backfill_range(pages, store, plan, ["billing"])) == rows(backfilled)
+    assert rows(store.area("billing").read("Event"), "id") == [("b",), ("old",)]
+
+
+def test_declared_list_keys_and_pages_that_are_one_item(spark, store):
+    labels = {"object_type": "contact", "name": "status", "options": [{"value": "NEW", "label": "New"}]}
+    history = [{"id": 1, "propertiesWithHistory": {"status": [{"value": "NEW"}, {"value": "new"}]}}]
+    pages = pages_frame(
+        spark,
+        [
+            page("support", "job_status", '{"job_statuses": [{"id": 1}]}'),
+            page("support", "job_status", [{"id": "under the wrong key"}]),
+            page("crm", "property_labels", json.dumps(labels)),
+            page("crm", "property_labels", "[]"),
+            *(page("crm", "contact_changes", history, run) for run in (1, 2)),
+            page("crm", "company_changes", history),
+        ],
+    )
+    sync(pages, SUPPORT.extended(VOICE_AND_LISTS.resources), store.area("support"))
+    assert rows(store.area("support").read("job_status"), "id") == [("1",)]
+    assert rows(store.area("support").read(QUARANTINE_TABLE), "reason") == [("no item list",)]
+    sync(pages, crm.history_connector(["contact"]), store, runs_per_commit=1)
+    found = rows(crm.labelled_history(store), "object_type", "new_value", "times_fetched", "value_label")
+    assert found == [("contact", "NEW", 2, "New"), ("contact", "new", 2, None)]
+    assert rows(store.read(QUARANTINE_TABLE), "content") == [("[]",)]
+
+
+def test_a_property_named_only_by_a_superseded_item_keeps_its_column(spark, store):
+    runs = [[company(1, a="x", b="y")], [company(2, a="old", b="old", c="old"), company(2, a="z")]]
+    pages = pages_frame(spark, [page("crm", "companies", items, run) for run, items in enumerate(runs, 1)])
+    for table in load_evolving(crm.crm_items(pages, "companies"), store).values():
+        assert rows(table.read(), "id", "a", "b", "c") == [("1", "x", "y", None), ("2", "z", None, None)]
+
+
+def test_numbers_in_custom_fields_stay_as_written(spark):
+    written = ["12345678.9", "0.0005", "19.90", "-1E+3", '[1.50, "a\\"1.0,", 2]', '{"n": 1.50}', '"2.50"']
+    entries = [f'{{"id": 9, "value": {value}}}' for value in written]
+    entries += [f'{{"id": 1, "value": {value} }}' for value in ("1.50", "1.5", "0.00")]
+    fields = [{"id": 1, "title": "Size", "custom_field_options": [{"value": "1.50", "name": "Large"}]}]
+    body = '{"tickets": [{"id": 1, "custom_fields": [' + ", ".join(entries) + "]}]}"
+    pages = pages_frame(spark, [page("support", "tickets", body), page("support", "ticket_fields", fields)])
+    resolved = ticket_fields.field_entries(pages, ticket_fields.field_labels(pages))
+    found = by_key(resolved, "entry_position", "field_value")
+    assert list(found.values()) == [*written[:4], '1.50|a"1.0,|2', '{"n":1.50}', "2.50", "Large", None, "0.00"]
+
+
+def test_an_assumed_property_type_is_reported_and_yields_to_the_catalog(spark, caplog):
+    items = crm.crm_items(pages_frame(spark, [page("crm", "deals", [company(1, seats="2", vip="true")])]), "deals")
+    typed = crm.typed_properties(items, {"seats": "string"}, [], assumed_types={"seats": "number", "vip": "bool"})
+    assert rows(typed) == [("1", "2", True)]
+    assert caplog.messages == ["the property catalog has no vip; reading it as bool"]

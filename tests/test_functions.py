@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.helpers import at, frame, rows
 from tidebook.functions import dates, money, payload, text
 from tidebook.functions.keys import surrogate_key
-from tidebook.operators.fields import FieldColumns, assign_column_names, spread_fields
+from tidebook.operators.fields import FieldColumns, assign_column_names, column_name, spread_fields
 from tidebook.operators.joins import remap
 from tidebook.operators.merge import upsert
 from tidebook.operators.nested import flatten_structs
@@ -117,18 +117,25 @@ def test_fields_become_typed_columns(spark):
     spread, _ = spread_fields(items, FieldColumns(depth=2).discover(items), {})
     assert dict(spread.dtypes) == {
         "id": "int",
-        "N": "string",
-        "id_": "bigint",
+        column_name(("N",), []): "string",
+        column_name(("id",), ["id"]): "bigint",
         "mixed": "string",
-        "n_": "bigint",
+        "n": "bigint",
         "o__flag": "boolean",
         "x": "double",
     }
     assert rows(spread) == [(0, None, 5, "1", 1, True, 1.0), (1, "[1]", None, "a", None, None, 0.5)]
 
 
-def test_a_column_keeps_its_name_when_a_rival_appears():
-    assert assign_column_names({"A": "Name", "b": "name"}, {"b": "name"}, []) == {"b": "name", "A": "Name_"}
+def test_no_two_fields_share_a_column_and_plain_ones_keep_their_name():
+    paths = [("name",), ("a", "b"), ("Name",), ("NAME",), ("name_",), ("a__b",), ("a_", "b"), ("",), ("id",)]
+    names = [column_name(path, ["id"]).lower() for path in paths]
+    assert names[:2] == ["name", "a__b"]
+    assert len({"id", *names}) == len(paths) + 1
+
+
+def test_a_title_that_is_taken_gains_underscores():
+    assert assign_column_names({"b": "name", "A": "Name", "c": "ID"}, ["id"]) == {"b": "name", "A": "Name_", "c": "ID_"}
 
 
 def test_upsert_modes(spark):

@@ -1,8 +1,11 @@
 """The batch jobs and their command line: stops, restarts and reruns."""
 
 import json
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date, timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -13,7 +16,7 @@ from tidebook.jobs.ingest import ingest_exports
 from tidebook.jobs.layout import Lake
 from tidebook.jobs.refresh import refresh_activities, refresh_feature_usage
 from tidebook.jobs.transform import KEY_VIOLATIONS_TABLE
-from tidebook.plans.marts import control_totals
+from tidebook.plans.marts import WEEKLY_MARTS, control_totals, mart_table
 from tidebook.queries.options import SAMPLE
 from tidebook.queries.specification import specifications
 from tidebook.sources.lookups import seed_lookups
@@ -40,6 +43,24 @@ def write_exports(folder, **tables):
     return str(folder)
 
 
+@contextmanager
+def unreadable_old_weeks(store):
+    """Blank all but the newest weeks of the weekly marts for a block, which must neither read nor replace them."""
+
+    def old_files():
+        tables = (mart_table(store, name) for name in WEEKLY_MARTS)
+        return {path for table in tables for path in table.read(table.partitions()[:-2]).inputFiles()}
+
+    before = old_files()
+    contents = {file: file.read_bytes() for file in (Path(urlparse(path).path) for path in before)}
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+    assert before and old_files() == before
+
+
 def test_ingestion_flattens_stamps_and_survives_a_broken_export(lake, command, tmp_path):
     exports = write_exports(
         tmp_path / "exports",
@@ -79,7 +100,9 @@ def test_a_day_that_is_stopped_resumes_and_serves_the_other_commands(spark, smal
     assert "sort_position" in capsys.readouterr().out
     assert command("writeback", "--feed", "company", "--dry-run") == 0
     assert "company" in capsys.readouterr().out
-    assert command("refresh") == command("transform", "--only", "deal_facts") == 0
+    assert command("transform", "--only", "deal_facts") == 0
+    with unreadable_old_weeks(lake.marts):
+        assert command("refresh") == 0
     assert (lake.marts.table("deal_facts").version, lake.marts.table("mrr_waterfall").version) == (2, 1)
     assert rows(control_totals(lake.marts.read)) == sorted(expected)
 
@@ -95,6 +118,9 @@ def test_the_command_line_lists_and_runs_named_queries(spark, small_dir, command
     assert "monthly_mrr: The recurring revenue" in capsys.readouterr().out
     assert command("query", "monthly_mrr", "--data", small_dir, "--save", str(tmp_path / "out")) == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() > 0
+    by_day = ("total_activities", "--grain", "day", "--fill-gaps", "--data", small_dir, "--show-rows", "5")
+    assert command("metrics", *by_day, "--limit", "250") == 0
+    assert "|250 " in capsys.readouterr().out
     with pytest.raises(SystemExit, match="needs --lake"):
         cli.main(["refresh"])
 
@@ -122,8 +148,8 @@ def test_the_activity_refresh_looks_back_three_days(spark, store):
 
     later = [engagement("newest", 0, "second"), engagement("in time", 72), engagement("too late", 72.01)]
     for engagements in ([], [engagement("newest", 0), engagement("old", 999)], later, later):
-        refresh_activities(warehouse_of(spark, crm_engagements=engagements), store.table("t"))
-    assert by_key(store.read("t"), "activity_id", "owner_id") == {
+        refresh_activities(warehouse_of(spark, crm_engagements=engagements), store)
+    assert by_key(store.read("sales_activities"), "activity_id", "owner_id") == {
         "newest": "second",
         "old": "first",
         "in time": "first",
@@ -135,8 +161,8 @@ def test_the_usage_refresh_never_replaces_a_week_by_part_of_it(spark, store):
     later = [*first, "2025-05-27", "2025-06-03", "2025-06-10"]
     for days in (first, later, later):
         events = [{"id": day, "workspace_id": "w", "occurred_at": at(day)} for day in days]
-        refresh_feature_usage(warehouse_of(spark, product_events=events), store.table("t"))
-    weeks = by_key(store.read("t"), "usage_week", "total_events")
+        refresh_feature_usage(warehouse_of(spark, product_events=events), store)
+    weeks = by_key(store.read("weekly_feature_usage"), "usage_week", "total_events")
     assert weeks == {date(2025, 5, 26): 1, date(2025, 6, 2): 3, date(2025, 6, 9): 2}
 
 
@@ -148,7 +174,7 @@ def test_a_backfill_resumes_and_reloads_one_range_alone(spark, store):
     days = (None, "2024-12-31", "2025-01-01", "2025-01-07T23:59", "2025-01-15", "2025-01-17")
     with stopping_before_commit("t", after=1):
         backfill.run(tickets(*days), ranges_per_commit=1)
-    first_range = store.table("t").live_files()
+    first_range = store.read("t").inputFiles()
     backfill.run(tickets(*days))
     assert rows(backfill.report("id"), "range_end", "row_count", "key_count") == [
         (at("2025-01-08"), 2, 1),
@@ -157,7 +183,7 @@ def test_a_backfill_resumes_and_reloads_one_range_alone(spark, store):
     ]
     backfill.reload(tickets(*days, *days), [at("2025-01-15")])
     assert [count for _, count in rows(backfill.report("id"), "range_end", "row_count")] == [2, 0, 2]
-    assert set(first_range) < set(store.table("t").live_files())
+    assert set(first_range) < set(store.read("t").inputFiles())
 
     extended = replace(backfill, end=at("2025-01-20"))
     extended.run(tickets(*days))

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidebook.operators.joins import lookup
-from tidebook.queries import connectors, finance, metrics, product, staging
+from tidebook.operators.merge import MAX_SPANS, near_values_of, stored_matches
+from tidebook.queries import connectors, finance, identity, metrics, product, staging
 from tidebook.sources.scratch import cached
-from tidebook.sources.store import _matches
+from tidebook.streaming.events import stored_copies
 
 
 @pytest.fixture
@@ -44,7 +45,7 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, spark_setti
 def test_a_small_batch_is_matched_without_shuffling_the_table(spark, plan_of):
     table = spark.range(10**10)
     with cached(spark.range(10**7).where("id < 5")) as batch:
-        plan = plan_of(_matches(table, batch, ["id"]))
+        plan = plan_of(stored_matches(table, batch, ["id"]))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
@@ -71,3 +72,49 @@ def test_pages_are_filtered_in_the_scan_and_parsed_once(spark, small_dir, plan_o
     assert "EqualTo(resource,deal_changes)" in plan
     assert plan.count("parseJson") == 1
     assert plan_of(connectors.crm_associations(spark, small_dir)).count("from_json") == 1
+
+
+def test_one_old_repeat_does_not_draw_in_the_events_since(spark, store, plan_of):
+    events = spark.range(1000).selectExpr("string(id) AS event_id", "timestamp_seconds(id * 8640) AS loaded_at")
+    events = events.withColumn("p", F.lit(1))
+    table = store.table("events", partition_by="p")
+    table.replace(events.where("int(event_id) < 995"))
+    with cached(events.where("int(event_id) >= 990 OR event_id = '3'")) as batch:
+        assert events.where(near_values_of(batch, F.col("loaded_at"), F.dayofyear("loaded_at"))).count() == 11
+        copies = stored_copies(table, batch)
+        assert len(copies.collect()) == 6
+        plan = plan_of(copies)
+    assert "hashpartitioning" not in plan and "PushedFilters: [Or(And(GreaterThanOrEqual(loaded_at" in plan
+
+
+def test_scattered_values_are_all_covered_by_a_bounded_filter(spark):
+    squares = spark.range(100).selectExpr("id * id AS id")
+    nearby = near_values_of(squares, F.col("id"), F.col("id"))
+    assert squares.where(nearby).count() == 100
+    assert str(nearby).count(">=") == MAX_SPANS
+
+
+def test_a_relative_period_reaches_the_event_scan(spark, small_dir, plan_of):
+    plan = plan_of(metrics.metric_explore(spark, small_dir))
+    scan = next(line for line in plan.splitlines() if "product_events" in line)
+    assert "GreaterThanOrEqual(occurred_at,2024-0" in scan and "LessThan(occurred_at,2025-07" in scan
+
+
+def test_the_product_summary_scans_events_once(spark, small_dir, spark_settings):
+    spark_settings({"spark.sql.maxMetadataStringLength": "10000"})
+    summary = product.product_summary(spark, small_dir)
+    summary.collect()
+    executed, skipped_depth = [], None
+    for line in summary._jdf.queryExecution().executedPlan().toString().splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if skipped_depth is None or depth < skipped_depth:
+            skipped_depth = depth if "== Initial Plan ==" in line else None
+            executed.append(line)
+    assert sum("product_events.parquet" in line for line in executed) == 1
+
+
+def test_only_users_without_a_workspace_are_joined_on_their_domain(spark, small_dir):
+    plan = identity.user_identity(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join " in line]
+    domain_join = next(n for n, line in enumerate(joins) if "email_domain" in line)
+    assert "Join LeftAnti, (workspace_id" in joins[domain_join + 1]

@@ -3,13 +3,22 @@
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
 from tests.change_log import BIGINT, TEXT, THINGS, change, commit, relation
 from tests.helpers import at, by_key, page, pages_frame, rows, stopping_before_commit
 from tidebook.connectors.bookkeeping import QUARANTINE_TABLE
-from tidebook.replication.replicas import Replica, replicate
+from tidebook.replication.replicas import (
+    REPORT_TABLE,
+    Publication,
+    Replica,
+    fold_replicas,
+    replica_profile,
+    replicate,
+    require_replicated,
+)
 from tidebook.replication.values import column_type
 
 
@@ -23,7 +32,7 @@ def land(spark, store):
         landed.extend(
             [page("app_db", "changes", list(messages), run), page("app_db", "things_snapshot", [*snapshot], run)]
         )
-        replicate(pages_frame(spark, landed), store, [replica])
+        require_replicated(replicate(pages_frame(spark, landed), store, Publication.of(replica)))
         return replica.read(store)
 
     return land_run
@@ -64,7 +73,7 @@ def test_values_convert_by_type_and_unusable_changes_are_quarantined(land, store
         (1, True, Decimal("19.99"), date(2025, 5, 6), at("2025-05-01T09:30"), b"\x00\xff"),
         (2, None, None, None, None, None),
     ]
-    assert rows(store.read("things_rejected"), "reason") == [("cell not sent",), ("null key",)]
+    assert rows(THINGS.rejects(store).read(), "reason") == [("cell not sent",), ("null key",)]
     assert rows(store.read(QUARANTINE_TABLE), "reason") == [("unknown operation",)]
 
 
@@ -75,13 +84,64 @@ def test_an_allow_list_keeps_columns_out(land):
 
 
 def test_an_insert_only_table_keeps_equal_ids_but_not_repeats(land):
-    journal = Replica("things", key={})
+    journal = Replica("things", insert_only=True)
     first = [relation(1), change(2, 1, "I", 1, "a"), change(3, 1, "D", 1, None), commit(4, 1)]
     land(*first, *first, replica=journal)
     replica = land(*first, change(5, 2, "I", 1, "b"), commit(6, 2), replica=journal)
     assert by_key(replica, "lsn", "id", "name") == {2: (1, "a"), 5: (1, "b")}
 
 
+def test_any_table_in_the_log_is_replicated_or_reported(spark, store):
+    stock = partial(change, table="../stock")
+    messages = [
+        relation(1, "../stock", ("site", "part.no"), site=TEXT, **{"part.no": 23, "position": 1700}),
+        relation(2, "keyless"),
+        relation(3, "_internal", ("id",)),
+        *(stock(4, 1, "U", "a", 1, "2.50"), stock(5, 1, "I", "b", 1, None), stock(6, 1, "D", "a", 2, None)),
+        stock(7, 1, "I", "c", None, 1),
+        commit(8, 1),
+    ]
+    snapshot = [{"site": "a", "part.no": str(number), "position": "1"} for number in (1, 2, 3)]
+    pages = [page("app_db", "changes", messages), page("app_db", "../stock_snapshot", snapshot)]
+    problems = replicate(pages_frame(spark, pages), store)
+    assert problems == {"keyless": "it has no key and is not declared insert-only"}
+    assert by_key(store.read(REPORT_TABLE), "table_name", "problem") == problems | {"../stock": None}
+
+    pages.append(page("app_db", "changes", [stock(9, 2, "U", "a", 3, 4), commit(10, 2)], 2))
+    assert replicate(pages_frame(spark, pages), store, Publication(("../stock", "typo"))).keys() == {"typo"}
+    assert rows(Replica("../stock").read(store)) == [("a", 1, Decimal("2.5"), 4), ("a", 3, 4, 9), ("b", 1, None, 5)]
+    assert rows(replica_profile(store).drop("table_name")) == [
+        ("part.no", True, 3, 3, 2, 5),
+        ("position", False, 3, 2, 2, Decimal("6.5")),
+        ("site", True, 3, 3, 2, None),
+    ]
+
+
+def test_a_small_batch_rewrites_nothing_until_the_replica_is_folded(land, store):
+    first = [relation(1), change(2, 1, "U", 1, "first"), commit(3, 1)]
+    land(*first, snapshot=[{"id": n} for n in range(50)])
+    files = set(THINGS.table(store).read().inputFiles())
+    contradiction = change(2, 1, "U", 1, "a later copy")
+    before = rows(land(contradiction, change(4, 2, "U", 2, "second"), change(5, 2, "D", 0, None), commit(6, 2)))
+    assert (len(before), before[:2]) == (49, [(1, "first", 2), (2, "second", 4)])
+    assert files < set(THINGS.table(store).read().inputFiles())
+    assert THINGS.table(store).read(["false"]).count() == 2
+    fold_replicas(store)
+    assert (rows(THINGS.read(store)), THINGS.table(store).partitions()) == (before, ["true"])
+
+
+def test_late_pages_of_a_loaded_run_are_applied(spark, store):
+    pages = [
+        page("app_db", "changes", [relation(1), change(2, 1, "I", 1, "waiting")]),
+        page("app_db", "things_snapshot", [{"id": 7}]),
+        page("app_db", "changes", [commit(3, 1)]),
+        page("app_db", "things_snapshot", [{"id": 8}]),
+    ]
+    for landed, ids in ((2, [7]), (3, [1, 7]), (4, [1, 7, 8])):
+        replicate(pages_frame(spark, pages[:landed]), store, Publication.of(THINGS))
+        assert rows(THINGS.read(store), "id") == list(zip(ids))
+
+
 def test_numeric_modifiers():
     modifiers = (655366, -1, (100 << 16) + 4)
     assert [column_type(1700, modifier) for modifier in modifiers] == ["decimal(10,2)", "decimal(38,9)", "string"]

@@ -1,16 +1,18 @@
 """Stored tables, scratch space and lookup files."""
 
+import json
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import RULES, frame, rows, stopping_before_commit
 from tidebook.sources import lookups
 from tidebook.sources.scratch import materialize, shared_root
-from tidebook.sources.store import FEW_FILES
 
 
 def test_a_failed_write_leaves_rows_and_state(spark, store):
@@ -45,18 +47,17 @@ def test_the_newest_of_many_versions_is_found(store):
         store.read("t")
 
 
-def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, store):
-    table, files = store.table("t"), FEW_FILES + 4
-    table.replace(spark.range(0, files * 10, numPartitions=files).selectExpr("id", "'old' AS value"))
-    before = set(table.live_files())
-    table.merge(
-        frame(spark, "id bigint, value string", [{"id": 5, "value": "new"}, {"id": -1, "value": "new"}]), ["id"]
-    )
-    assert len(before - set(table.live_files())) == 1
-    again = frame(spark, "id bigint, value string", [{"id": 5, "value": "new"}, {"id": 25, "value": "new"}])
-    table.merge(again, ["id"], among=table.read().where("id < 30"))
-    assert len(before - set(table.live_files())) == 2
-    assert rows(table.read().groupBy("value").count()) == [("new", 3), ("old", files * 10 - 2)]
+def test_a_merge_rewrites_only_the_partitions_of_its_rows(spark, store):
+    def merge(*ids):
+        table.merge(frame(spark, "id bigint, value string", ({"id": n, "value": "new"} for n in ids)), ["id"])
+        return len(before - set(table.read().inputFiles()))
+
+    table = store.table("t", "tens", F.floor(F.col("id") / 10))
+    table.replace(spark.range(200).selectExpr("id", "'old' AS value"))
+    before = set(table.read().inputFiles())
+    assert [merge(5, -1), merge(5, 25), merge()] == [1, 2, 2]
+    assert rows(store.read("t").groupBy("value").count()) == [("new", 3), ("old", 198)]
+    assert (store.read("t").columns, len(table.partitions())) == (["id", "value"], 21)
 
 
 def test_columns_may_appear_and_change_type(spark, store):
@@ -81,15 +82,12 @@ def test_appending_new_keys_to_partitions(spark, store):
     assert store.read("t").count() == 5
 
 
-def test_compaction_keeps_rows_and_is_not_seen_as_an_append(spark, store):
-    table = store.table("t", partition_by="day")
-    for n, day in enumerate([1, 1, 2, 1]):
-        table.append(frame(spark, "day int, n int", [{"day": day, "n": n}]))
-        version = table.version
-        table.compact(appends=2)
-        assert table.appended_since(version).count() == 0
-    assert rows(table.read()) == [(1, 0), (1, 1), (1, 3), (2, 2)]
-    assert len(table.live_files()) == 3
+def test_a_commit_names_an_append_once_however_many_partitions_it_fills(spark, store):
+    table = store.table("t", "day", F.col("id"))
+    for _ in range(3):
+        table.append(spark.range(10))
+    assert len(json.loads(max(Path(table.path, "commits").glob("*.json")).read_text())["paths"]) == 3
+    assert rows(table.read(["7", "no such day"])) == [(7,)] * 3
 
 
 def test_scratch_space_is_the_sessions_checkpoint_folder(spark):
@@ -104,6 +102,15 @@ def test_a_cluster_must_name_a_shared_folder():
     assert shared_root(SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs://x/"}, sparkContext=context)) == "hdfs://x"
 
 
+def test_a_local_session_without_one_works_in_its_warehouse(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", "")
+    with mock.patch.object(spark.sparkContext, "getCheckpointDir", lambda: None):
+        assert shared_root(session).startswith(spark.conf.get("spark.sql.warehouse.dir"))
+        assert materialize(session.range(3)).count() == 3
+
+
 def test_lookups_survive_their_files_and_edits_win(spark, tmp_path):
     rules = replace(RULES, industry_points={'Food, "fresh"': 7})
     (tmp_path / "generic_domains.csv").write_text("domain\nmail.example\n")

@@ -12,7 +12,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidebook.connectors.runner import CONNECTOR_NAMES, run_connectors
+from tidebook.connectors.crm import HISTORY_OBJECT_TYPES, history_connector
+from tidebook.connectors.runner import CONNECTOR_NAMES, LoadPlan, backfill_range, run_connectors
+from tidebook.connectors.support import VOICE_AND_LISTS
 from tidebook.functions.dates import GRAINS
 from tidebook.jobs import backfill, daily, ingest, quality, refresh, snapshots, transform, writeback
 from tidebook.jobs.layout import Lake
@@ -25,6 +27,7 @@ from tidebook.plans.warehouse import Warehouse
 from tidebook.quality.checks import ERROR, PASS
 from tidebook.queries.options import Options
 from tidebook.queries.registry import named_queries
+from tidebook.replication.replicas import AUDIT_LOG, Publication, Replica, fold_replicas
 from tidebook.rules import Rules
 from tidebook.session import get_session
 from tidebook.sources.lookups import with_lookups
@@ -34,7 +37,6 @@ from tidebook.streaming.runtime import read_landing
 from tidebook.writeback.delivery import DeliveryPolicy
 from tidebook.writeback.requests import KINDS, build_requests
 
-SHOWN_ROWS = 200
 TRIAL_MATURITY = timedelta(days=30)
 
 
@@ -58,7 +60,7 @@ class Context:
 
     @cached_property
     def pages(self) -> DataFrame:
-        """The landed pages of the runs started by the run time; an earlier `--as-of` leaves out one still landing."""
+        """The landed pages of the runs started by the run time."""
         pages = self.extract.pages()
         return pages.where(pages.run_at <= self.args.as_of)
 
@@ -78,6 +80,16 @@ class Context:
         warehouse = Warehouse(self.sources.raw, self.rules)
         return adopt_built(warehouse, self.lake.marts) if self.args.lake else warehouse
 
+    @cached_property
+    def publication(self) -> Publication:
+        """The application tables chosen for replication."""
+        declared = tuple(Replica(name, insert_only=True) for name in self.args.insert_only)
+        return Publication(tuple(self.args.tables), declared)
+
+    def show(self, rows: DataFrame) -> None:
+        """Print as many rows as were asked for. Spark says so if there are more."""
+        rows.show(max(self.args.show_rows, getattr(self.args, "limit", None) or 0), truncate=False)
+
     def required(self, option: str) -> str:
         """The value of an option that this command can't do without."""
         if not getattr(self.args, option):
@@ -85,27 +97,31 @@ class Context:
         return getattr(self.args, option)
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(SHOWN_ROWS, truncate=False)
-
-
 def run_daily(context: Context, args: Namespace) -> bool:
-    """Run the whole day: load, freshness gate, history, marts, quality checks and prepared write-back."""
-    run = daily.run_day(context.extract, context.lake, context.rules, args.resume)
-    _show(run.outputs)
+    """Run the whole day: load, freshness gate, history, marts, quality checks and write-back."""
+    source = daily.Exports(args.exports, args.json_lines) if args.exports else context.extract
+    send, policy = args.sender and pkgutil.resolve_name(args.sender), DeliveryPolicy(senders=args.senders)
+    run = daily.run_day(source, context.lake, context.rules, args.resume, args.incremental, send, policy)
+    context.show(run.outputs)
     return not run.stale_sources
 
 
 def run_ingest(context: Context, args: Namespace) -> bool:
     """Replace the lake's raw tables with JSON exports."""
     tables = ingest.ingest_exports(args.exports, context.lake.raw, args.as_of, args.json_lines)
-    _show(ingest.load_profile(context.lake.raw.read, tables))
+    context.show(ingest.load_profile(context.lake.raw.read, tables))
     return True
 
 
 def run_connect(context: Context, args: Namespace) -> bool:
     """Load the landed pages of some connectors, or of all."""
-    outcomes = run_connectors(context.pages, context.lake.connectors, args.as_of, args.connector)
+    extensions = (history_connector(args.history), VOICE_AND_LISTS)
+    plan = LoadPlan(args.start, args.end, args.runs_per_commit, extensions, context.publication)
+    if args.backfill:
+        stored = backfill_range(context.pages, context.lake.backfills.area("connectors"), plan, args.connector)
+        context.show(stored.groupBy("connector", "resource").count())
+        return True
+    outcomes = run_connectors(context.pages, context.lake.connectors, args.as_of, args.connector, plan)
     for outcome in outcomes:
         print(f"{outcome.connector}: {outcome.error or 'loaded'}")
     return all(outcome.succeeded for outcome in outcomes)
@@ -115,14 +131,22 @@ def run_transform(context: Context, args: Namespace) -> bool:
     """Build every mart from the raw tables."""
     lake, read_raw = context.lake, context.sources.raw
     built = transform.build_marts(read_raw, lake.marts, context.rules, lake.lookup_dir, args.resume, args.only)
-    _show(control_totals(built.model))
+    context.show(control_totals(built.model))
     return True
 
 
 def run_refresh(context: Context, args: Namespace) -> bool:
     """Bring sales activities and weekly feature usage up to date from their newest rows only."""
-    refresh.refresh_activities(context.sources, context.lake.marts.table("sales_activities"))
-    refresh.refresh_feature_usage(context.sources, context.lake.marts.table("weekly_feature_usage"))
+    for refresh_mart in refresh.REFRESHES.values():
+        refresh_mart(context.sources, context.lake.marts)
+    return True
+
+
+def run_fold(context: Context, args: Namespace) -> bool:
+    """Settle what has been appended to replicas, usage counters and lead alerts, so that they are quick to read."""
+    fold_replicas(context.lake.connectors.area("app_db"))
+    fold_replicas(context.lake.streamed_replicas)
+    events.fold_tables(context.lake.streams)
     return True
 
 
@@ -132,7 +156,7 @@ def run_snapshot(context: Context, args: Namespace) -> bool:
         snapshots.snapshot_landed_runs(context.pages, context.lake.history)
     else:
         snapshots.snapshot_raw_tables(context.sources.raw, context.lake.history, args.as_of)
-    _show(snapshots.snapshot_report(context.lake.history))
+    context.show(snapshots.snapshot_report(context.lake.history))
     return True
 
 
@@ -150,7 +174,7 @@ def run_backfill(context: Context, args: Namespace) -> bool:
 def run_check(context: Context, args: Namespace) -> bool:
     """Check the raw tables and the marts, and store what was found."""
     report = quality.check_everything(context.marts, context.lake.quality)
-    _show(report.where(report.status != PASS))
+    context.show(report.where(report.status != PASS))
     return report.where(report.status == ERROR).isEmpty()
 
 
@@ -158,11 +182,11 @@ def run_writeback(context: Context, args: Namespace) -> bool:
     """Send the CRM the account figures, lead signals and links that it doesn't have yet."""
     requests, store = build_requests(context.marts, args.feed or KINDS), context.lake.writeback
     if args.dry_run:
-        _show(writeback.dry_run(requests, store).groupBy("kind", "change_type").count())
+        context.show(writeback.dry_run(requests, store).groupBy("kind", "change_type").count())
         return True
     send = pkgutil.resolve_name(context.required("sender"))
     outcomes = writeback.write_back(requests, store, send, args.as_of, DeliveryPolicy(senders=args.senders))
-    _show(outcomes.groupBy("kind", "outcome").count())
+    context.show(outcomes.groupBy("kind", "outcome").count())
     return outcomes.where("outcome IN ('failed', 'gave_up')").isEmpty()
 
 
@@ -183,7 +207,8 @@ def run_stream(context: Context, args: Namespace) -> bool:
         case "activities":
             activities.track_activities(landed("crm_engagements"), context.sources.company_accounts, store, every)
         case "changes":
-            changes.track_changes(landed(PAGES_TABLE), context.extract.pages(), store, every=every)
+            replicas = context.lake.streamed_replicas
+            changes.track_changes(landed(PAGES_TABLE), context.extract.pages(), replicas, context.publication, every)
     return True
 
 
@@ -205,7 +230,7 @@ def run_metrics(context: Context, args: Namespace) -> bool:
     filters += [InPastMonths(dimension, int(months)) for dimension, months in args.past_months]
     sort = [f"-{name}" for name in args.top_by]
     query = MetricQuery(args.metric, args.by, filters, args.grain, args.fill_gaps, sort, args.limit)
-    _emit(explore(context.marts, query), args)
+    _emit(context, explore(context.marts, query))
     return True
 
 
@@ -216,15 +241,15 @@ def run_query(context: Context, args: Namespace) -> bool:
             print(f"{name}: {query.__doc__.splitlines()[0]}")
         return True
     options = Options(context.rules, context.lake.query_dir if args.lake else None)
-    _emit(named_queries()[args.name](context.spark, context.extract.path, options), args)
+    _emit(context, named_queries()[args.name](context.spark, context.extract.path, options))
     return True
 
 
-def _emit(rows: DataFrame, args: Namespace) -> None:
-    if args.save:
-        rows.write.parquet(args.save)
+def _emit(context: Context, rows: DataFrame) -> None:
+    if context.args.save:
+        rows.write.parquet(context.args.save)
     else:
-        _show(rows)
+        context.show(rows)
 
 
 def _instant(text: str) -> datetime:
@@ -242,19 +267,44 @@ COMMON_OPTIONS = (
     _option("--as-of", type=_instant, help="the run time, in UTC unless it says otherwise; default now"),
     _option("--master", help="Spark master, unless spark-submit sets it"),
     _option("--conf", action="append", default=[], metavar="KEY=VALUE", help="overrides a Spark setting"),
+    _option("--show-rows", type=int, default=2000, metavar="N", help="print at most this many rows of a result"),
+)
+JSON_LINES = _option("--json-lines", action="store_true", help="export files hold one record per line, not an array")
+SENDING = (
+    _option("--sender", metavar="MODULE:FUNCTION", help="the function that makes the calls to the CRM"),
+    _option("--senders", type=int, help="how many tasks may call the CRM at once"),
+)
+REPLICATED_TABLES = (
+    _option("--tables", nargs="+", default=[], help="the application tables to replicate; default all"),
+    _option("--insert-only", nargs="*", default=[AUDIT_LOG.name], metavar="TABLE", help="append these, never merge"),
 )
 RESUME = _option("--resume", action="store_true", help="keep the marts already built for this run time")
 SAVE = _option("--save", metavar="PATH", help="write the whole result as Parquet to this new folder")
 
 COMMANDS = {
-    run_daily: (RESUME,),
+    run_daily: (
+        RESUME,
+        _option("--exports", help="start from this folder of JSON exports instead of --data"),
+        JSON_LINES,
+        _option("--incremental", action="store_true", help="refresh the two largest marts instead of rebuilding them"),
+        *SENDING,
+    ),
     run_ingest: (
         _option("exports", help="folder with <table>.json, or a folder of JSON files, per raw table"),
-        _option("--json-lines", action="store_true", help="files hold one record per line, not an array"),
+        JSON_LINES,
+    ),
+    run_connect: (
+        _option("--connector", action="append", default=[], choices=CONNECTOR_NAMES),
+        _option("--start", type=_instant, help="take time-stamped items from here instead of the usual start"),
+        _option("--end", type=_instant, help="take time-stamped items up to here"),
+        _option("--backfill", action="store_true", help="load that range into tables of its own, ignoring cursors"),
+        _option("--runs-per-commit", type=int, help="bounds the pages held at once; default all pending runs"),
+        _option("--history", nargs="*", default=HISTORY_OBJECT_TYPES, metavar="TYPE", help="CRM histories to keep"),
+        *REPLICATED_TABLES,
     ),
-    run_connect: (_option("--connector", action="append", default=[], choices=CONNECTOR_NAMES),),
     run_transform: (RESUME, _option("--only", nargs="+", default=[], choices=MARTS, metavar="MART")),
     run_refresh: (),
+    run_fold: (),
     run_snapshot: (_option("--from-pages", action="store_true", help="apply the landed extracts, not the raw tables"),),
     run_backfill: (
         _option("table", choices=RAW_TABLES),
@@ -267,8 +317,7 @@ COMMANDS = {
     run_check: (),
     run_writeback: (
         _option("--feed", action="append", choices=KINDS),
-        _option("--sender", metavar="MODULE:FUNCTION", help="the function that makes the calls"),
-        _option("--senders", type=int, help="how many tasks may call the CRM at once"),
+        *SENDING,
         _option("--dry-run", action="store_true", help="count what would be sent; send and record nothing"),
     ),
     run_stream: (
@@ -276,6 +325,7 @@ COMMANDS = {
         _option("landing"),
         _option("--files-per-batch", type=int),
         _option("--every", help="keep running, with a batch at this interval, such as '5 minutes'"),
+        *REPLICATED_TABLES,
     ),
     run_score: (_option("--trial-days", type=int, default=90, help="score the trials started in this many days"),),
     run_metrics: (

@@ -14,22 +14,20 @@ from tidebook.operators.fields import FieldColumns
 
 IMMUTABLE_RESOURCES = ("Event", "BalanceTransaction")
 BILLING_START = datetime(2023, 1, 1, tzinfo=UTC)
-FLATTENED = FieldColumns(depth=4, omit=("id", "created"))
+# The keys of these objects are chosen by users, or mirror whatever changed, so they make no columns.
+OPEN_ENDED_OBJECTS = ("metadata", "previous_attributes")
+FLATTENED = FieldColumns(depth=4, omit=("id", "created"), open_ended=OPEN_ENDED_OBJECTS)
+
+
+def objects(items: DataFrame) -> DataFrame:
+    """Billing objects with their creation time, which comes in epoch seconds, and their amount."""
+    item = F.col("item")
+    amount = payload.typed(item, "amount", data_type="bigint")
+    return item_rows(items, created_at=payload.epoch_instant(item, "created"), amount_cents=amount, fields=item)
 
 
 def billing_connector(end: datetime, start: datetime = BILLING_START) -> Connector:
     """The connector for the billing objects created from `start` up to, not including, `end`."""
-
-    def created_in_period(items: DataFrame) -> DataFrame:
-        item = F.col("item")
-        rows = item_rows(
-            items,
-            created_at=payload.epoch_instant(item, "created"),
-            amount_cents=payload.typed(item, "amount", data_type="bigint"),
-            fields=item,
-        )
-        return rows.where((F.col("created_at") >= start) & (F.col("created_at") < end))
-
-    appended = Resource((Load(Mode.APPEND, created_in_period, cursor=Cursor("created_at", start), fields=FLATTENED),))
-    replaced = Resource((Load(Mode.REPLACE, created_in_period, fields=FLATTENED),))
-    return Connector("billing", dict.fromkeys(IMMUTABLE_RESOURCES, appended), other=replaced)
+    appended = Load(Mode.APPEND, objects, cursor=Cursor("created_at", start, end), fields=FLATTENED)
+    replaced = Load(Mode.REPLACE, objects, cursor=Cursor("created_at", start, end, advances=False), fields=FLATTENED)
+    return Connector("billing", dict.fromkeys(IMMUTABLE_RESOURCES, Resource((appended,))), other=Resource((replaced,)))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import astuple, dataclass
 from datetime import datetime
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tidebook.functions.dates import from_micros
 from tidebook.functions.logic import any_of
 from tidebook.functions.text import folder_name
-from tidebook.operators.rows import collect_few, literal_rows
+from tidebook.operators.rows import collect_few, literal_rows, union_all
 from tidebook.sources.pages import quarantined, run_summary
 from tidebook.sources.store import Store
 
@@ -65,11 +66,16 @@ def runs_in(entries: DataFrame) -> list[Run]:
     return sorted(runs, key=lambda run: run.run_at)
 
 
-def after_marks(pages: DataFrame, marks: Mapping[str, datetime]) -> DataFrame:
-    """The pages of runs after their resource's mark, and all pages of resources without one."""
+def is_after_marks(marks: Mapping[str, datetime]) -> Column:
+    """Whether a page is of a run after its resource's mark, or of a resource without one."""
     resource = F.col("resource")
     newer = ((resource == name) & (F.col("run_at") > mark) for name, mark in marks.items())
-    return pages.where(any_of(newer) | ~resource.isin(*marks))
+    return any_of(newer) | ~resource.isin(*marks)
+
+
+def in_runs(runs: Mapping[str, Collection[datetime]]) -> Column:
+    """Whether a page is of one of its resource's listed runs."""
+    return any_of((F.col("resource") == name) & F.col("run_at").isin(*times) for name, times in runs.items())
 
 
 class RunLog:
@@ -93,17 +99,38 @@ class RunLog:
         logged = self._table.read() if self._table.exists else literal_rows(self._table.spark, RUN_LOG_COLUMNS)
         return logged.drop("folder")
 
+    def reopened(self, pages: DataFrame) -> dict[str, list[datetime]]:
+        """Each resource's loaded runs of which more pages have landed since. No page body is read."""
+        return self._runs_where(pages, "surplus > 0")
+
+    def purged(self, pages: DataFrame) -> dict[str, list[datetime]]:
+        """Each resource's loaded runs of which pages are no longer among `pages`."""
+        return self._runs_where(pages, "surplus < 0")
+
     def record(self, runs: Sequence[Run]) -> None:
-        """Log those of `runs`, oldest first, that aren't logged yet."""
+        """Log `runs`; a run that was loaded again replaces its earlier entry."""
+        if not runs:
+            return
         marks = self.marks
-        new = [run for run in runs if run.resource not in marks or run.run_at > marks[run.resource]]
-        if new:
-            marks |= {run.resource: run.run_at for run in new}
-            state = {
-                "marks": {name: mark.isoformat() for name, mark in marks.items()},
-                "folders": {**self.folders, **{run.resource: run.folder for run in new}},
-            }
-            self._table.append(literal_rows(self._table.spark, RUN_LOG_COLUMNS, map(astuple, new)), state)
+        for run in runs:
+            marks[run.resource] = max(run.run_at, marks.get(run.resource, run.run_at))
+        state = {
+            "marks": {name: mark.isoformat() for name, mark in marks.items()},
+            "folders": {**self.folders, **{run.resource: run.folder for run in runs}},
+        }
+        rows = literal_rows(self._table.spark, RUN_LOG_COLUMNS, map(astuple, runs))
+        self._table.merge(rows, ("connector", "resource", "run_at"), state)
+
+    def _runs_where(self, pages: DataFrame, condition: str) -> dict[str, list[datetime]]:
+        if not self.marks:
+            return {}
+        landed = pages.where(~is_after_marks(self.marks)).selectExpr("resource", "run_at", "1L AS surplus")
+        counts = union_all([landed, self.read().selectExpr("resource", "run_at", "-pages AS surplus")])
+        runs = counts.groupBy("resource", F.unix_micros("run_at")).agg(F.sum("surplus").alias("surplus"))
+        found = defaultdict(list)
+        for resource, run_at, _ in collect_few(runs.where(condition), "runs whose pages have changed"):
+            found[resource].append(from_micros(run_at))
+        return dict(found)
 
 
 def quarantine(entries: DataFrame, store: Store, item_problem: Column) -> None:

@@ -2,22 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+import logging
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.connectors.sync import Connector, Load, Mode, Resource, item_rows
+from tidebook.connectors.sync import Connector, Load, Mode, Resource, item_rows, stored_resources
 from tidebook.functions import payload
 from tidebook.functions.text import convert_text, folder_name
 from tidebook.operators.cursors import Cursor
 from tidebook.operators.fields import MAX_COLUMNS, FieldColumns, assign_column_names
 from tidebook.operators.graph import follow_chains
+from tidebook.operators.joins import lookup
 from tidebook.operators.rows import collect_few
-from tidebook.sources.pages import ARRIVAL_ORDER, latest_arrival, page_items, pages_of, typed_items, with_ids
+from tidebook.sources.pages import (
+    ARRIVAL_ORDER,
+    WHOLE_PAGE,
+    latest_arrival,
+    page_items,
+    pages_of,
+    typed_items,
+    with_ids,
+)
+from tidebook.sources.store import Store
+
+logger = logging.getLogger(__name__)
 
 OBJECT_RESOURCES = ("companies", "contacts", "deals", "owners")
+# The history of each of these object types lands as the resource `<type>_changes`.
+HISTORY_OBJECT_TYPES = ("company", "contact", "deal")
+LABELS_RESOURCE = "property_labels"
+OPTIONS_TYPE = "array<struct<value:string,label:string>>"
 
 # The CRM's own property names start with this; all others were added by the team.
 BUILT_IN_PREFIX = "hs_"
@@ -58,13 +76,13 @@ def company_associations(pages: DataFrame) -> DataFrame:
     return kinds.select("id", "kind", F.explode(linked_ids)).toDF("company_id", "kind", "associated_id")
 
 
-def property_changes(deal_changes: DataFrame) -> DataFrame:
-    """One row per entry of each item's property history."""
+def property_changes(items: DataFrame, id_column: str = "deal_id") -> DataFrame:
+    """One row per entry of each item's property history, with the item's id as `id_column`."""
     entries = "map<string,array<struct<value:string,timestamp:string,sourceType:string>>>"
     history = payload.extract(F.col("item"), ("propertiesWithHistory",), entries)
-    lists = deal_changes.select("id", *ARRIVAL_ORDER, F.explode(history).alias("property_name", "entries"))
+    lists = items.select("id", *ARRIVAL_ORDER, F.explode(history).alias("property_name", "entries"))
     return lists.select("*", F.inline("entries")).select(
-        F.col("id").alias("deal_id"),
+        F.col("id").alias(id_column),
         "property_name",
         convert_text(F.col("timestamp"), "timestamp").alias("changed_at"),
         F.col("value").alias("new_value"),
@@ -78,6 +96,46 @@ def property_history(deal_changes: DataFrame) -> DataFrame:
     return property_changes(deal_changes).groupBy(*PROPERTY_CHANGE_KEY).agg(F.count("*").alias("times_fetched"))
 
 
+def property_labels(items: DataFrame) -> DataFrame:
+    """One row per page that labels the `options` of an object type's property."""
+    item = F.col("item")
+    options = payload.extract(item, ("options",), OPTIONS_TYPE)
+    rows = item_rows(items, object_type=payload.text(item, "object_type"), options=options)
+    return rows.withColumnRenamed("id", "property_name")
+
+
+def history_connector(object_types: Sequence[str] = HISTORY_OBJECT_TYPES) -> Connector:
+    """The connector that appends every fetched change to a table per object type, and keeps the newest labels."""
+    entries = partial(property_changes, id_column="object_id")
+    histories = {
+        f"{name}_changes": Resource((Load(Mode.APPEND, entries, keys=(), table=f"{name}-history"),))
+        for name in object_types
+    }
+    labels = Load(Mode.REPLACE, property_labels, keys=("object_type", "property_name"))
+    return Connector("crm", {**histories, LABELS_RESOURCE: Resource((labels,), "name", WHOLE_PAGE)})
+
+
+def labelled_history(store: Store, object_types: Sequence[str] = HISTORY_OBJECT_TYPES) -> DataFrame:
+    """Each distinct change that a `history_connector` has stored, how often it was fetched, and its value's label."""
+    connector = history_connector(object_types)
+    columns = dict.fromkeys(("object_id", *PROPERTY_CHANGE_KEY[1:]), "string") | {"changed_at": "timestamp"}
+    changes = (
+        stored_resources(connector.without(LABELS_RESOURCE), store, columns)
+        .groupBy(F.regexp_replace("resource", "_changes$", "").alias("object_type"), *columns)
+        .agg(F.count("*").alias("times_fetched"))
+    )
+    columns = {"object_type": "string", "property_name": "string", "options": OPTIONS_TYPE}
+    option = F.struct("object_type", "property_name", "new_value").alias("option")
+    labels = (
+        stored_resources(connector.only(LABELS_RESOURCE), store, columns)
+        .selectExpr("*", "inline(options) AS (new_value, label)")
+        .where("new_value IS NOT NULL")
+        .groupBy(option)
+        .agg(F.max("label").alias("value_label"))
+    )
+    return lookup(changes.select("*", option), labels, "option").drop("option")
+
+
 def stage_entries(deals: DataFrame) -> DataFrame:
     """One row per item and stage that it has an entry date for. The CRM keeps one property per stage."""
     properties = payload.extract(F.col("item"), ("properties",), "map<string,string>")
@@ -113,18 +171,28 @@ def property_catalog(pages: DataFrame, resource: str = "deal_properties") -> dic
 
 
 def typed_properties(
-    items: DataFrame, catalog: Mapping[str, str], wanted: Iterable[str] = DEAL_PROPERTIES, include_custom: bool = True
+    items: DataFrame,
+    catalog: Mapping[str, str],
+    wanted: Iterable[str] = DEAL_PROPERTIES,
+    include_custom: bool = True,
+    assumed_types: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Each object's latest wanted and custom properties, as columns of their catalog types.
 
-    A wanted property that the catalog lacks is refused: it is more likely a typo than a column of nulls.
+    A wanted property that the catalog lacks is refused: it is more likely a typo than a column of nulls. A custom one
+    that it lacks is still returned if `assumed_types` gives its type, and a warning says so.
     """
     names = list(wanted)
     if unknown := [name for name in names if name not in catalog]:
         raise ValueError(f"the property catalog has no {', '.join(unknown)}")
     if include_custom:
-        names += [name for name in catalog if not name.startswith(BUILT_IN_PREFIX) and name not in names]
-    columns = assign_column_names({name: name for name in names}, {}, ["id"])
+        assumed = {name: kind for name, kind in (assumed_types or {}).items() if name not in catalog}
+        for name, kind in assumed.items():
+            logger.warning("the property catalog has no %s; reading it as %s", name, kind)
+        catalog = {**catalog, **assumed}
+        custom = (name for name in catalog if not name.startswith(BUILT_IN_PREFIX) and name not in names)
+        names += sorted(custom, key=lambda name: (name != name.lower(), name))
+    columns = assign_column_names({name: name for name in names}, ["id"])
     types = {name: PROPERTY_TYPES.get(catalog[name], "string") for name in names}
     values = (payload.typed(F.col("item"), "properties", n, data_type=types[n]).alias(columns[n]) for n in names)
     return latest_arrival(items).select("id", *values)

@@ -26,8 +26,8 @@ PROFILE_COLUMNS = {"column_name": "string", **dict.fromkeys(("table_rows", "fill
 def load_evolving(items: DataFrame, store: Store, modes: Sequence[str] = SCHEMA_MODES) -> dict[str, Table]:
     """Merge CRM items run by run into one table per schema mode, with a text column per property.
 
-    Mode 'add' keeps every column ever seen. Mode 'sync' follows the newest extract and drops the columns that it
-    doesn't name, for good. Runs that a table already has are skipped.
+    Mode 'add' keeps every column ever seen. Mode 'sync' follows the newest extract and drops the columns that none of
+    its items names, for good. Runs that a table already has are skipped.
     """
     tables = {mode: store.table(mode) for mode in modes}
     loaded = [table.time_in_state("run_at") for table in tables.values()]
@@ -35,14 +35,13 @@ def load_evolving(items: DataFrame, store: Store, modes: Sequence[str] = SCHEMA_
         items = items.where(F.col("run_at") > min(loaded))
     rows = item_rows(items, fields=payload.extract(F.col("item"), ("properties",), "variant"))
 
-    with cached(latest_arrival(rows, ["id", "run_at"])) as latest:
-        runs = distinct_instants(latest, "run_at")
-        extracts = {run_at: latest.where(F.col("run_at") == run_at).select("id", "fields") for run_at in runs}
+    with cached(rows):
+        extracts = {run_at: rows.where(F.col("run_at") == run_at) for run_at in distinct_instants(rows, "run_at")}
         properties = map_concurrently(store.spark, FieldColumns(as_text=True).discover, extracts.values())
 
         def load(mode: str) -> None:
             for (run_at, extract), named in zip(extracts.items(), properties, strict=True):
-                _merge_run(tables[mode], extract, named, run_at, mode)
+                _merge_run(tables[mode], latest_arrival(extract).select("id", "fields"), named, run_at, mode)
 
         map_concurrently(store.spark, load, modes)
     return tables

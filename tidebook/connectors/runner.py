@@ -3,31 +3,38 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.connectors.billing import billing_connector
-from tidebook.connectors.bookkeeping import RunLog, after_marks, quarantine, runs_in
+from tidebook.connectors.bookkeeping import RunLog, in_runs, is_after_marks, quarantine, runs_in
 from tidebook.connectors.crm import CRM
 from tidebook.connectors.support import SUPPORT
-from tidebook.connectors.sync import sync
+from tidebook.connectors.sync import Connector, stored_tables, sync
 from tidebook.connectors.telemetry import TELEMETRY
 from tidebook.operators.rows import literal_rows, union_all
-from tidebook.replication.replicas import replicate
+from tidebook.replication.replicas import ALL_TABLES, Publication, replicate, require_replicated
 from tidebook.session import map_concurrently
 from tidebook.sources.pages import page_entries
 from tidebook.sources.store import Store
 
 logger = logging.getLogger(__name__)
 
-CONNECTOR_NAMES = ("crm", "billing", "support", "telemetry", "app_db")
+API_CONNECTOR_NAMES = ("crm", "billing", "support", "telemetry")
+CONNECTOR_NAMES = (*API_CONNECTOR_NAMES, "app_db")
 # Stands for every connector name that nothing here can load; such pages go straight to a quarantine.
 UNKNOWN = "unknown"
 OUTCOMES_TABLE = "outcomes"
+BACKFILLED_COLUMNS = {
+    **dict.fromkeys(("connector", "resource", "id"), "string"),
+    **dict.fromkeys(("cursor_at", "run_at"), "timestamp"),
+    "page_id": "bigint",
+}
 
 Loader = Callable[[DataFrame, Store], None]
 
@@ -45,32 +52,62 @@ class Outcome:
         return self.error is None
 
 
-def loaders(as_of: datetime) -> dict[str, Loader]:
+@dataclass(frozen=True)
+class LoadPlan:
+    """What a caller may choose about a load.
+
+    `start` and `end` replace the bounds of the time-stamped resources. Each of `extensions` declares further resources
+    for the connector of its name, and `publication` chooses the application tables.
+    """
+
+    start: datetime | None = None
+    end: datetime | None = None
+    runs_per_commit: int | None = None
+    extensions: tuple[Connector, ...] = ()
+    publication: Publication = ALL_TABLES
+
+    def api_connectors(self, as_of: datetime) -> dict[str, Connector]:
+        """The connectors that load API pages, by name."""
+        connectors = {connector.name: connector for connector in (CRM, billing_connector(as_of), SUPPORT, TELEMETRY)}
+        for extension in self.extensions:
+            connectors[extension.name] = connectors[extension.name].extended(extension.resources)
+        return {name: connector.between(self.start, self.end) for name, connector in connectors.items()}
+
+
+def loaders(as_of: datetime, plan: LoadPlan) -> dict[str, Loader]:
     """The function that loads each connector's pages into a store."""
+
+    def syncing(connector: Connector) -> Loader:
+        return lambda pages, store: sync(pages, connector, store, plan.runs_per_commit)
+
     return {
-        "crm": lambda pages, store: sync(pages, CRM, store),
-        "billing": lambda pages, store: sync(pages, billing_connector(as_of), store),
-        "support": lambda pages, store: sync(pages, SUPPORT, store),
-        "telemetry": lambda pages, store: sync(pages, TELEMETRY, store),
-        "app_db": replicate,
+        **{name: syncing(connector) for name, connector in plan.api_connectors(as_of).items()},
+        "app_db": lambda pages, store: require_replicated(replicate(pages, store, plan.publication)),
         UNKNOWN: _quarantine_unknown,
     }
 
 
 def _quarantine_unknown(pages: DataFrame, store: Store) -> None:
-    log = RunLog(store)
-    entries = page_entries(after_marks(pages.where(~F.col("connector").isin(*CONNECTOR_NAMES)), log.marks))
+    log, strays = RunLog(store), pages.where(~F.col("connector").isin(*CONNECTOR_NAMES))
+    entries = page_entries(strays.where(is_after_marks(log.marks) | in_runs(log.reopened(strays))))
     if runs := runs_in(entries):
         quarantine(entries, store, F.lit(None))
         log.record(runs)
 
 
-def run_connectors(pages: DataFrame, store: Store, as_of: datetime, names: Iterable[str] = ()) -> list[Outcome]:
-    """Run the named connectors, or all, side by side. The outcomes are returned and added to the `outcomes` table."""
-    available = loaders(as_of)
+def _chosen(names: Iterable[str], available: Collection[str]) -> list[str]:
     chosen = list(names) or list(available)
     if unknown := [name for name in chosen if name not in available]:
-        raise ValueError(f"unknown connector {', '.join(unknown)}; choose from {', '.join(CONNECTOR_NAMES)}")
+        raise ValueError(f"unknown connector {', '.join(unknown)}; choose from {', '.join(available)}")
+    return chosen
+
+
+def run_connectors(
+    pages: DataFrame, store: Store, as_of: datetime, names: Iterable[str] = (), plan: LoadPlan = LoadPlan()
+) -> list[Outcome]:
+    """Run the named connectors, or all, side by side. The outcomes are returned and added to the `outcomes` table."""
+    available = loaders(as_of, plan)
+    chosen = _chosen(names, available)
     outcomes = map_concurrently(store.spark, lambda name: _attempt(name, available, pages, store), chosen)
     columns = {"connector": "string", "as_of": "timestamp", "succeeded": "boolean", "error": "string"}
     rows = [(outcome.connector, as_of, outcome.succeeded, outcome.error) for outcome in outcomes]
@@ -90,3 +127,28 @@ def _attempt(name: str, available: Mapping[str, Loader], pages: DataFrame, store
 def loaded_runs(store: Store) -> DataFrame:
     """What each loaded run of each resource brought, over all connectors."""
     return union_all(RunLog(store.area(name)).read() for name in (*CONNECTOR_NAMES, UNKNOWN))
+
+
+def backfill_range(pages: DataFrame, store: Store, plan: LoadPlan, names: Iterable[str] = ()) -> DataFrame:
+    """Load the time-stamped resources from the plan's start up to its end out of all runs, and list the stored items.
+
+    This recovers what regular runs miss: items from before a connector's usual start, and stragglers behind a cursor.
+    Each range has a folder of its own in `store`, so regular tables and cursors stay as they are, and a range that is
+    loaded again only gains what has landed since.
+    """
+    if not (plan.start and plan.end and plan.start < plan.end):
+        raise ValueError("a backfill needs a start before its end")
+    available = plan.api_connectors(plan.end)
+    area = store.area("-".join(f"{instant.astimezone(UTC):%Y%m%dT%H%M%S%f}" for instant in (plan.start, plan.end)))
+
+    def backfill(name: str) -> list[DataFrame]:
+        connector = available[name].for_backfill(plan.start, plan.end)
+        sync(pages, connector, area.area(name), plan.runs_per_commit)
+        return [
+            table.read().select(F.lit(name), F.lit(resource), *load.keys, load.cursor.column, "run_at", "page_id")
+            for resource, load, table in stored_tables(connector, area.area(name))
+        ]
+
+    stored = chain.from_iterable(map_concurrently(store.spark, backfill, _chosen(names, available)))
+    listed = (rows.toDF(*BACKFILLED_COLUMNS) for rows in stored)
+    return union_all([literal_rows(store.spark, BACKFILLED_COLUMNS), *listed])

@@ -1,4 +1,4 @@
-"""The support connector: tickets, chats and ticket events by their cursors, list resources whole."""
+"""The support connector: tickets, chats, ticket events and voice calls by their cursors, list resources whole."""
 
 from __future__ import annotations
 
@@ -37,6 +37,14 @@ def chats(items: DataFrame) -> DataFrame:
     return item_rows(items, cursor_at=updated_at, fields=item)
 
 
+def voice_records(items: DataFrame) -> DataFrame:
+    """Calls or their legs, with their update time parsed."""
+    updated_at = payload.instant(F.col("item"), "updated_at")
+    return item_rows(items, cursor_at=updated_at, updated_at=updated_at, fields=F.col("item"))
+
+
+VOICE = Load(Mode.MERGE, voice_records, cursor=CURSOR, fields=FieldColumns(omit=("id", "updated_at")))
+
 SUPPORT = Connector(
     "support",
     {
@@ -46,3 +54,15 @@ SUPPORT = Connector(
     },
     other=Resource((Load(Mode.REPLACE),)),
 )
+
+# The resources whose pages keep their items under another key than the resource's name.
+VOICE_AND_LISTS = Connector(
+    "support",
+    {
+        "calls_incremental": Resource((VOICE,), list_key="calls"),
+        "legs_incremental": Resource((VOICE,), list_key="legs"),
+        "custom_agent_roles": Resource((Load(Mode.REPLACE),), list_key="custom_roles"),
+        "dynamic_content": Resource((Load(Mode.REPLACE),), list_key="items"),
+        "job_status": Resource((Load(Mode.REPLACE),), list_key="job_statuses"),
+    },
+)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
@@ -11,7 +12,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.connectors.bookkeeping import Run, RunLog, after_marks, quarantine, runs_in
+from tidebook.connectors.bookkeeping import Run, RunLog, is_after_marks, quarantine, runs_in
 from tidebook.functions import payload
 from tidebook.functions.logic import column_named, first_match
 from tidebook.operators.cursors import Cursor
@@ -32,13 +33,15 @@ from tidebook.sources.pages import (
 from tidebook.sources.scratch import cached
 from tidebook.sources.store import Store, Table
 
+logger = logging.getLogger(__name__)
+
 
 class Mode(Enum):
     """What a run's rows do to the stored table."""
 
     REPLACE = auto()  # The newest run with a good page is the table.
     MERGE = auto()  # The latest row of a key wins whole; keys missing from a run stay.
-    APPEND = auto()  # The earliest row of a key stays.
+    APPEND = auto()  # The earliest row of a key stays; without keys, every row does.
 
 
 def item_rows(items: DataFrame, **columns: Column) -> DataFrame:
@@ -74,10 +77,14 @@ class Load:
 
 @dataclass(frozen=True)
 class Resource:
-    """The loads of a resource. Items without `id_field` are quarantined; the others get it as the column `id`."""
+    """The loads of a resource. Items without `id_field` are quarantined; the others get it as the column `id`.
+
+    `list_key` says where its pages keep their items, if that is not the connector's usual place.
+    """
 
     loads: tuple[Load, ...]
     id_field: str | None = "id"
+    list_key: str | None = None
 
     def item_problem(self) -> Column:
         """Why an item can't be loaded, or null."""
@@ -103,6 +110,42 @@ class Connector:
         """The connector for everything but some resources."""
         return replace(self, ignored=self.ignored + names)
 
+    def extended(self, resources: Mapping[str, Resource]) -> Connector:
+        """The connector with more resources declared. One that it has already keeps its tables beside the new ones."""
+        both = {
+            name: replace(resource, loads=self.resources[name].loads + resource.loads)
+            for name, resource in resources.items()
+            if name in self.resources
+        }
+        return replace(self, resources={**self.resources, **resources, **both})
+
+    def between(self, start: datetime | None, end: datetime | None) -> Connector:
+        """The connector with another start or end, where given, for the items of its time-stamped resources."""
+
+        def bounded(load: Load) -> Load:
+            cursor = load.cursor
+            return replace(load, cursor=cursor and replace(cursor, start=start or cursor.start, end=end or cursor.end))
+
+        return self._with_loads(bounded)
+
+    def for_backfill(self, start: datetime, end: datetime) -> Connector:
+        """Only the time-stamped resources, each taking all its items from `start` up to `end` from every run."""
+
+        def ranged(load: Load) -> Load | None:
+            mode = Mode.APPEND if load.mode is Mode.APPEND else Mode.MERGE
+            cursor = load.cursor and Cursor(load.cursor.column, start, end, advances=False)
+            return cursor and replace(load, mode=mode, cursor=cursor)
+
+        return self._with_loads(ranged)
+
+    def _with_loads(self, change: Callable[[Load], Load | None]) -> Connector:
+        def changed(resource: Resource | None) -> Resource | None:
+            loads = resource and tuple(filter(None, map(change, resource.loads)))
+            return replace(resource, loads=loads) if loads else None
+
+        kept = {name: resource for name in self.resources if (resource := changed(self.resources[name]))}
+        return Connector(self.name, kept, changed(self.other), (*self.ignored, *sorted(self.resources.keys() - kept)))
+
     def loads_of(self, resource: str) -> tuple[Load, ...]:
         """The tables that a resource fills."""
         declared = self.resources.get(resource, self.other)
@@ -115,30 +158,38 @@ class Connector:
 
 
 def sync(pages: DataFrame, connector: Connector, store: Store, runs_per_commit: int | None = None) -> None:
-    """Load the runs that `store` lacks, oldest first. A run must have landed completely before it is passed in.
+    """Load the runs that `store` lacks, oldest first.
 
     Each table is committed together with its cursor and its newest run, so after a stop every table goes on from
     the first run it hasn't got. The tables don't depend on `runs_per_commit`. By default all pending runs go into
     one commit, so that catching up rewrites a table once; a smaller number bounds the work that a stop can lose.
+
+    A page that lands after its run was loaded can change what every later run takes, so its resource is loaded anew
+    from all its pages. That is refused if some of them have been removed in the meantime.
     """
-    log = RunLog(store)
-    pending = after_marks(connector.own_pages(pages), _loaded_marks(connector, store, log))
-    for batch in _in_batches(pending, runs_per_commit):
-        with cached(page_entries(batch)) as entries:
-            runs = runs_in(entries)
-            if runs:
-                _load_entries(entries, runs, connector, store)
-                log.record(runs)
+    log, own = RunLog(store), connector.own_pages(pages)
+    if late := sorted(log.reopened(own)):
+        if incomplete := sorted(log.purged(own).keys() & late):
+            raise ValueError(f"late pages of {', '.join(incomplete)} can't be loaded, as earlier pages are gone")
+        logger.warning("loading %s anew, as pages have landed late", ", ".join(late))
+        _load_pages(own.where(F.col("resource").isin(late)), connector, store, log, anew=True)
+    for batch in _in_batches(own.where(is_after_marks(_loaded_marks(connector, store, log))), runs_per_commit):
+        _load_pages(batch, connector, store, log)
+
+
+def stored_tables(connector: Connector, store: Store) -> Iterator[tuple[str, Load, Table]]:
+    """Each loaded resource's name, its first load and that load's table."""
+    for name, folder in RunLog(store).folders.items():
+        for load in connector.loads_of(name)[:1]:
+            if (table := load.open(store, folder)).exists:
+                yield name, load, table
 
 
 def stored_resources(connector: Connector, store: Store, columns: Mapping[str, str]) -> DataFrame:
     """The `resource` and the given columns (name to type) of each resource's first table, stacked."""
-    folders = RunLog(store).folders
-    tables = {name: loads[0].open(store, folders[name]) for name in folders if (loads := connector.loads_of(name))}
     stored = (
         with_columns_of(table.read(), columns).select(F.lit(name).alias("resource"), "*")
-        for name, table in tables.items()
-        if table.exists
+        for name, _, table in stored_tables(connector, store)
     )
     return union_all([literal_rows(store.spark, {"resource": "string", **columns}), *stored])
 
@@ -163,22 +214,27 @@ def _in_batches(pages: DataFrame, runs_per_commit: int | None) -> Iterator[DataF
         yield pages.where(F.col("run_at").between(batch[0], batch[-1]))
 
 
-def _load_entries(entries: DataFrame, runs: Sequence[Run], connector: Connector, store: Store) -> None:
-    actions, problems = [], []
-    for name in dict.fromkeys(run.resource for run in runs):
-        resource = connector.resources.get(name, connector.other)
-        own_runs = [run for run in runs if run.resource == name]
-        items = entry_items(entries.where(F.col("resource") == name))
-        if resource.id_field:
-            items = with_ids(items, resource.id_field)
-        problems.append((F.col("resource") == name, resource.item_problem()))
-        actions += [partial(_load_table, items, own_runs, load, store) for load in resource.loads]
-    run_concurrently(store.spark, partial(quarantine, entries, store, first_match(*problems)), *actions)
-
-
-def _load_table(items: DataFrame, runs: Sequence[Run], load: Load, store: Store) -> None:
+def _load_pages(pages: DataFrame, connector: Connector, store: Store, log: RunLog, anew: bool = False) -> None:
+    list_keys = {name: resource.list_key for name, resource in connector.resources.items() if resource.list_key}
+    with cached(page_entries(pages, list_keys)) as entries:
+        if not (runs := runs_in(entries)):
+            return
+        actions, problems = [], []
+        for name in dict.fromkeys(run.resource for run in runs):
+            resource = connector.resources.get(name, connector.other)
+            own_runs = [run for run in runs if run.resource == name]
+            items = entry_items(entries.where(F.col("resource") == name))
+            if resource.id_field:
+                items = with_ids(items, resource.id_field)
+            problems.append((F.col("resource") == name, resource.item_problem()))
+            actions += [partial(_load_table, items, own_runs, load, store, anew) for load in resource.loads]
+        run_concurrently(store.spark, partial(quarantine, entries, store, first_match(*problems)), *actions)
+        log.record(runs)
+
+
+def _load_table(items: DataFrame, runs: Sequence[Run], load: Load, store: Store, anew: bool) -> None:
     table = load.open(store, runs[0].folder)
-    loaded = table.time_in_state("run_at")
+    loaded, mark = (None, None) if anew else map(table.time_in_state, ("run_at", "cursor"))
     if loaded and loaded >= runs[-1].run_at:
         return
     state = {"run_at": runs[-1].run_at.isoformat()}
@@ -189,18 +245,20 @@ def _load_table(items: DataFrame, runs: Sequence[Run], load: Load, store: Store)
 
     rows = load.shape(items.where(F.col("run_at") >= (good[-1] if load.mode is Mode.REPLACE else good[0])))
     if load.cursor:
-        rows, mark = load.cursor.take(rows, table.time_in_state("cursor"))
+        rows, mark = load.cursor.take(rows, mark)
         state["cursor"] = mark.isoformat()
-    batch = _one_per_key(rows, load)
+    batch = _one_per_key(rows, load) if load.keys else rows
     if "fields" in rows.columns:
         batch, state["columns"] = spread_fields(batch, load.fields.discover(rows), table.state.get("columns", {}))
 
-    if load.mode is Mode.REPLACE:
+    if anew or load.mode is Mode.REPLACE:
         table.replace(batch, state)
-    elif load.mode is Mode.APPEND:
+    elif load.mode is Mode.MERGE:
+        table.merge(batch, load.keys, state, combine=lambda stored, new, keys: _newest(stack(stored, new), keys))
+    elif load.keys:
         table.append_new(batch, load.keys, state)
     else:
-        table.merge(batch, load.keys, state, combine=lambda stored, new, keys: _newest(stack(stored, new), keys))
+        table.append(batch, state)
 
 
 def _one_per_key(rows: DataFrame, load: Load) -> DataFrame:

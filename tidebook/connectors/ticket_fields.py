@@ -14,10 +14,16 @@ from tidebook.sources.pages import ARRIVAL_ORDER, earliest_arrival, latest_arriv
 
 FIELD_DEFINITION = "id: string, title: string, custom_field_options: array<struct<value: string, name: string>>"
 LIST_SEPARATOR = "|"
-# JSON values that mean "nothing chosen" rather than an option's code.
-UNSET_VALUES = {"boolean": ("false",), "number": ("0", "0.0"), "string": ("",), "object": ("{}",)}
+# JSON values that mean "nothing chosen" rather than an option's code, as the number zero does.
+UNSET_VALUES = {"boolean": ("false",), "number": ("0",), "string": ("",), "object": ("{}",)}
 UNKNOWN_FIELDS_COLUMN = "custom_fields"
 
+# Spark's JSON parsers respell fractions, 19.90 as 19.9. So before a page is parsed they become strings behind a mark.
+NUMBER_MARK = "﷐"
+_INTEGER = r"-?(?:0|[1-9][0-9]*+)"
+_UP_TO_FRACTION = rf"""(?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|{_INTEGER}(?![.eE0-9]))*+"""
+NEXT_FRACTION = rf"\G({_UP_TO_FRACTION})({_INTEGER}(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*[,\]}}])"
+
 
 def field_labels(pages: DataFrame) -> DataFrame:
     """One row per field and option it ever had, under the first title and label seen; one row if it had none."""
@@ -31,14 +37,20 @@ def field_labels(pages: DataFrame) -> DataFrame:
     )
 
 
-def _labelled(text: Column, kind: Column, labels: Column) -> Column:
-    """A field's value, given as `text` and its JSON `kind`, with option codes replaced by their `labels`."""
-    codes = F.from_json(text, "array<string>")
+def _unmarked(text: Column) -> Column:
+    """A value, or the JSON text of a nested one, with its fractions as they were written."""
+    return F.regexp_replace(text, f'^{NUMBER_MARK}|"{NUMBER_MARK}([^"]*)"', "$1")
+
+
+def _labelled(marked: Column, kind: Column, labels: Column) -> Column:
+    """A field's value, given as `marked` text and its JSON `kind`, with option codes replaced by their `labels`."""
+    text, codes = _unmarked(marked), F.transform(F.from_json(marked, "array<string>"), _unmarked)
     listed = F.transform(codes, lambda code: F.when(F.map_contains_key(labels, code), labels[code]).otherwise(code))
     is_unset = any_of((kind == name) & text.isin(*texts) for name, texts in UNSET_VALUES.items())
+    is_zero = marked.rlike(f"^{NUMBER_MARK}[-0.]+($|[eE])")
     return first_match(
         (kind == "array", F.array_join(listed, LIST_SEPARATOR)),
-        ((F.size(labels) > 0) & ~is_unset, labels[text]),
+        ((F.size(labels) > 0) & ~is_unset & ~is_zero, labels[text]),
         default=text,
     )
 
@@ -51,11 +63,13 @@ def field_entries(pages: DataFrame, labels: DataFrame) -> DataFrame:
     """
     options = F.collect_list(F.when(F.isnotnull("option_value"), F.struct("option_value", "option_label")))
     fields = labels.groupBy("field_id", "title").agg(F.map_from_entries(options).alias("labels"))
-    tickets = typed_items(pages, "support", "tickets", "id: string, custom_fields: array<string>")
+    marked = pages.withColumn("body", F.regexp_replace("body", NEXT_FRACTION, f'$1"{NUMBER_MARK}$2"'))
+    tickets = typed_items(marked, "support", "tickets", "id: string, custom_fields: array<string>")
     entries = (
         latest_arrival(tickets.where("id IS NOT NULL"))
         .selectExpr("id AS ticket_id", "posexplode_outer(custom_fields) AS (entry_position, entry)")
         .selectExpr("*", "json_tuple(entry, 'id', 'value') AS (field_id, text)")
+        .withColumns({name: _unmarked(F.col(name)) for name in ("ticket_id", "field_id")})
     )
     kind = payload.json_kind(payload.extract(F.try_parse_json("entry"), ("value",), "variant"))
     return lookup(entries, fields, "field_id").select(
@@ -71,8 +85,8 @@ def field_entries(pages: DataFrame, labels: DataFrame) -> DataFrame:
 def pivot_entries(entries: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per ticket with a column per known field; entries of unknown fields stay in a list."""
     titles = labels.select("field_id", F.coalesce("title", "field_id")).distinct()
-    wanted = dict(map(tuple, collect_few(titles, "custom ticket fields", MAX_COLUMNS)))
-    columns = assign_column_names(wanted, {}, ("ticket_id", UNKNOWN_FIELDS_COLUMN))
+    wanted = dict(sorted(collect_few(titles, "custom ticket fields", MAX_COLUMNS)))
+    columns = assign_column_names(wanted, ("ticket_id", UNKNOWN_FIELDS_COLUMN))
     known = (
         F.max_by("field_value", F.when(F.col("field_id") == field_id, F.col("entry_position"))).alias(column)
         for field_id, column in columns.items()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from functools import reduce
 from itertools import chain
-from operator import and_, or_
+from operator import and_
 from typing import Any
 
 from pyspark.sql import Column
@@ -41,8 +41,9 @@ def all_of(conditions: Iterable[Column]) -> Column:
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    """True when some condition is."""
-    return reduce(or_, conditions, F.lit(False))
+    """True when some condition is. The expression is balanced, so that many conditions don't make a deep one."""
+    first, *others = list(conditions) or [F.lit(False)]
+    return any_of([first, *others[: len(others) // 2]]) | any_of(others[len(others) // 2 :]) if others else first
 
 
 def holds(condition: Column) -> Column:

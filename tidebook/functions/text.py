@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -12,6 +14,7 @@ from tidebook.functions.logic import first_match
 MASK = "***"
 ISO_DATE = r"^\d{4}-\d{2}-\d{2}"
 MAX_FOLDER_NAME = 100
+UNSAFE_IN_FOLDER_NAME = r"[^A-Za-z0-9_]"
 
 
 def email_key(email: Column | str, trim: bool = False) -> Column:
@@ -69,5 +72,11 @@ def convert_text(text: Column, data_type: str) -> Column:
 
 def folder_name(text: Column) -> Column:
     """Text made safe as one path element. Text that had to change gains a hash, so no two texts share a folder."""
-    plain = F.substring(F.regexp_replace(text, r"[^A-Za-z0-9_]", "_"), 1, MAX_FOLDER_NAME)
+    plain = F.substring(F.regexp_replace(text, UNSAFE_IN_FOLDER_NAME, "_"), 1, MAX_FOLDER_NAME)
     return F.when((plain == text) & (text != ""), text).otherwise(F.concat(plain, F.lit("-"), F.md5(text)))
+
+
+def plain_folder_name(text: str) -> str:
+    """The `folder_name` of a name that is already at hand."""
+    plain = re.sub(UNSAFE_IN_FOLDER_NAME, "_", text)[:MAX_FOLDER_NAME]
+    return text if text and plain == text else f"{plain}-{hashlib.md5(text.encode()).hexdigest()}"

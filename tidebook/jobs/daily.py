@@ -1,4 +1,4 @@
-"""The scheduled day from end to end: load, freshness gate, history, marts, quality and the write-back's requests."""
+"""The scheduled day from end to end: load, freshness gate, history, marts, quality and the write-back."""
 
 from __future__ import annotations
 
@@ -8,12 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.jobs.ingest import ingest_extract
+from tidebook.jobs.ingest import ingest_exports, ingest_extract
 from tidebook.jobs.layout import Lake
 from tidebook.jobs.quality import check_freshness, check_marts, check_sources
 from tidebook.jobs.snapshots import History, snapshot_raw_tables
 from tidebook.jobs.transform import build_marts
-from tidebook.jobs.writeback import dry_run
+from tidebook.jobs.writeback import dry_run, write_back
 from tidebook.models.history import ENTITIES
 from tidebook.operators.rows import union_all
 from tidebook.plans.marts import MARTS
@@ -22,6 +22,7 @@ from tidebook.quality.checks import ERROR
 from tidebook.rules import Rules
 from tidebook.session import run_concurrently
 from tidebook.sources.raw import RAW_TABLES, Extract
+from tidebook.writeback.delivery import OUTCOMES, DeliveryPolicy, Sender
 from tidebook.writeback.requests import KINDS, build_requests
 
 logger = logging.getLogger(__name__)
@@ -38,15 +39,36 @@ class DailyRun:
     stale_sources: tuple[str, ...] = ()
 
 
-def run_day(extract: Extract, lake: Lake, rules: Rules, resume: bool = False) -> DailyRun:
-    """Run the day `rules.as_of` into `lake`.
+@dataclass(frozen=True)
+class Exports:
+    """A folder of JSON exports, as `ingest_exports` reads it."""
+
+    path: str
+    json_lines: bool = False
+
+
+def run_day(
+    source: Extract | Exports,
+    lake: Lake,
+    rules: Rules,
+    resume: bool = False,
+    incremental: bool = False,
+    send: Sender | None = None,
+    policy: DeliveryPolicy | None = None,
+) -> DailyRun:
+    """Run the day `rules.as_of` into `lake`, from a Parquet extract or from JSON exports.
 
     Marts built from stale data would look current, so a freshness error ends the run and yesterday's marts stay.
-    Failed quality checks don't end it. The write-back is prepared as `pending_requests`, not sent.
+    Failed quality checks don't end it. With `incremental`, the two largest marts are refreshed rather than rebuilt.
+    What the CRM lacks is stored as `pending_requests` and, given a sender, delivered once everything else is done.
     """
-    ingest_extract(extract, lake.raw)
+    if isinstance(source, Exports):
+        tables = ingest_exports(source.path, lake.raw, rules.as_of, source.json_lines)
+    else:
+        tables = RAW_TABLES
+        ingest_extract(source, lake.raw)
     loaded = Warehouse(lake.raw.read, rules)
-    outputs = [_count("load", name, loaded.raw(name)) for name in RAW_TABLES]
+    outputs = [_count("load", name, loaded.raw(name)) for name in tables]
 
     ages = check_freshness(loaded, lake.quality)
     if stale := tuple(sorted(row.table_name for row in ages.where(F.col("status") == ERROR).collect())):
@@ -55,7 +77,7 @@ def run_day(extract: Extract, lake: Lake, rules: Rules, resume: bool = False) ->
 
     warehouse, _ = run_concurrently(
         lake.spark,
-        lambda: build_marts(loaded.raw, lake.marts, rules, lake.lookup_dir, resume),
+        lambda: build_marts(loaded.raw, lake.marts, rules, lake.lookup_dir, resume, incremental=incremental),
         lambda: snapshot_raw_tables(loaded.raw, lake.history, rules.as_of),
     )
     report, _, pending = run_concurrently(
@@ -69,6 +91,9 @@ def run_day(extract: Extract, lake: Lake, rules: Rules, resume: bool = False) ->
     outputs += [_count("mart", name, warehouse.model(name)) for name in MARTS]
     outputs += [report.selectExpr("'quality' AS stage", "check_name AS output_name", "failures AS row_count")]
     outputs += [_count("sync", kind, pending.where(F.col("kind") == kind)) for kind in KINDS]
+    if send:
+        outcomes = write_back(pending, lake.writeback, send, rules.as_of, policy)
+        outputs += [_count("send", outcome, outcomes.where(F.col("outcome") == outcome)) for outcome in OUTCOMES]
     return DailyRun(union_all(outputs))
 
 

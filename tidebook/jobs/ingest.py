@@ -8,15 +8,25 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidebook.functions.dates import period_start
 from tidebook.operators.nested import SEPARATOR, child_table, flatten_structs
 from tidebook.operators.rows import union_all
 from tidebook.session import map_concurrently
 from tidebook.sources.exports import read_export
 from tidebook.sources.raw import LOAD_STAMP, RAW_TABLES, Extract, id_column
-from tidebook.sources.store import Store
+from tidebook.sources.store import Store, Table
 
 # List columns that move to a child table, `<table>__<column>`, and the name of the parent's id there.
 CHILD_TABLES = {"support_tickets": {"tags": "ticket_id"}}
+# The tables from which refreshes read only the newest rows are stored by the month of this column.
+MONTHLY_TABLES = {"product_events": "occurred_at", "crm_engagements": "created_at"}
+
+
+def raw_table(store: Store, name: str) -> Table:
+    """The stored raw table of this name."""
+    if name in MONTHLY_TABLES:
+        return store.table(name, "month", period_start(MONTHLY_TABLES[name], "month"))
+    return store.table(name)
 
 
 def ingest_exports(export_dir: str, store: Store, loaded_at: datetime, json_lines: bool = False) -> list[str]:
@@ -33,7 +43,7 @@ def ingest_exports(export_dir: str, store: Store, loaded_at: datetime, json_line
             tables[name + SEPARATOR + column] = child_table(rows, id_column(name), column, parent_key)
 
     def load(name: str) -> None:
-        store.table(name).replace(tables[name].withColumn(LOAD_STAMP, F.lit(loaded_at)))
+        raw_table(store, name).replace(tables[name].withColumn(LOAD_STAMP, F.lit(loaded_at)))
 
     map_concurrently(store.spark, load, tables)
     return list(tables)
@@ -41,7 +51,7 @@ def ingest_exports(export_dir: str, store: Store, loaded_at: datetime, json_line
 
 def ingest_extract(extract: Extract, store: Store) -> None:
     """Replace each raw table with that of a Parquet extract, whose rows keep their own load stamps."""
-    map_concurrently(store.spark, lambda name: store.table(name).replace(extract.read(name)), RAW_TABLES)
+    map_concurrently(store.spark, lambda name: raw_table(store, name).replace(extract.read(name)), RAW_TABLES)
 
 
 def load_profile(read: Callable[[str], DataFrame], tables: Iterable[str]) -> DataFrame:

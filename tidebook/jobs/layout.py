@@ -21,6 +21,7 @@ class Lake:
         self.history = root.area("history")
         self.marts = root.area("marts")
         self.streams = root.area("streams")
+        self.streamed_replicas = root.area("streamed_replicas")
         self.quality = root.area("quality")
         self.writeback = root.area("writeback")
         self.scores = root.area("scores")

@@ -1,54 +1,49 @@
 """Refreshing the two largest marts from their newest rows only.
 
-Both look back a few days from what is stored, to catch late rows. Rows that arrive later still are missed until the
-next full build; the jobs in `tidebook.streaming` miss none.
+Both are stored by week and look back a few days from what is stored, to catch late rows. Only the weeks that the
+look-back reaches are read and rewritten. Rows that arrive later still are missed until the next full build; the jobs in
+`tidebook.streaming` miss none.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.functions.dates import from_micros
 from tidebook.models import product
+from tidebook.plans.marts import mart_table
 from tidebook.plans.warehouse import Warehouse
-from tidebook.sources.store import Table
+from tidebook.sources.store import State, Store
 
 LOOKBACK = timedelta(days=3)
 
 
-def _newest(table: Table, time_column: str) -> datetime | None:
-    if not table.exists:
-        return None
-    micros = table.read().agg(F.unix_micros(F.max(time_column).cast("timestamp"))).first()[0]
-    return None if micros is None else from_micros(micros)
-
-
-def _build(table: Table, rows: DataFrame, period_column: str) -> None:
-    """Keeping each period's rows together lets later merges find their keys in a few files."""
-    table.replace(rows.hint("rebalance", period_column))
-
-
-def refresh_activities(warehouse: Warehouse, table: Table, lookback: timedelta = LOOKBACK) -> None:
+def refresh_activities(
+    warehouse: Warehouse, store: Store, state: State | None = None, lookback: timedelta = LOOKBACK
+) -> None:
     """Merge the sales activities from `lookback` before the newest stored one; all of them if none is stored."""
-    activities = warehouse.sales_activities
-    if newest := _newest(table, "activity_at"):
-        table.merge(activities.where(F.col("activity_at") >= newest - lookback), ["activity_id"])
-    else:
-        _build(table, activities, "activity_date")
+    table, activities = mart_table(store, "sales_activities"), warehouse.sales_activities
+    if weeks := table.partitions():
+        newest = from_micros(table.read(weeks[-1:]).agg(F.unix_micros(F.max("activity_at"))).first()[0])
+        activities = activities.where(F.col("activity_at") >= newest - lookback)
+    table.merge(activities, ["activity_id"], state)
 
 
-def refresh_feature_usage(warehouse: Warehouse, table: Table, lookback: timedelta = LOOKBACK) -> None:
+def refresh_feature_usage(
+    warehouse: Warehouse, store: Store, state: State | None = None, lookback: timedelta = LOOKBACK
+) -> None:
     """Recompute and merge the weeks from `lookback` before the newest stored one; all of them if none is stored.
 
     The cut-off moves back to a Monday, so that no week is replaced by a count of only its last days.
     """
-    if newest := _newest(table, "usage_week"):
-        cut_off = F.date_trunc("week", F.lit(newest - lookback))
-        events = warehouse.events.where(F.col("occurred_at") >= cut_off)
-        usage = product.weekly_feature_usage(events, warehouse.workspace_segments, warehouse.rules)
-        table.merge(usage, ["usage_id"], among=table.read().where(F.col("usage_week") >= F.to_date(cut_off)))
-    else:
-        _build(table, warehouse.weekly_feature_usage, "usage_week")
+    table, events = mart_table(store, "weekly_feature_usage"), warehouse.events
+    if weeks := table.partitions():
+        reach = datetime.fromisoformat(weeks[-1]).replace(tzinfo=UTC) - lookback
+        events = events.where(F.col("occurred_at") >= F.date_trunc("week", F.lit(reach)))
+    usage = product.weekly_feature_usage(events, warehouse.workspace_segments, warehouse.rules)
+    table.merge(usage, ["usage_id"], state)
+
+
+REFRESHES = {"sales_activities": refresh_activities, "weekly_feature_usage": refresh_feature_usage}

@@ -6,7 +6,8 @@ from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 
-from tidebook.plans.marts import BUILD_WAVES, adopt
+from tidebook.jobs.refresh import REFRESHES
+from tidebook.plans.marts import BUILD_WAVES, adopt, mart_table
 from tidebook.plans.warehouse import Warehouse
 from tidebook.quality.checks import failures
 from tidebook.quality.mart_checks import KEY_CHECKS
@@ -26,21 +27,26 @@ def build_marts(
     lookup_dir: str,
     resume: bool = False,
     only: Collection[str] = (),
+    incremental: bool = False,
 ) -> Warehouse:
     """Replace every mart in `store`, and return a warehouse that reads the stored ones.
 
     Lookups come from the CSV files in `lookup_dir`. Repeated keys don't stop the build; they are stored in
     `key_violations`. With `resume`, tables already built for this run time are kept, so a restart does only the rest.
-    With `only`, just those marts are rebuilt, from what is stored of the others.
+    With `only`, just those marts are rebuilt, from what is stored of the others. With `incremental`, the two marts
+    that are stored by week are refreshed from their newest rows instead.
     """
     warehouse = Warehouse(read_raw, with_lookups(store.spark, lookup_dir, rules))
     warehouse.create_staging_views()
 
     def build(name: str) -> DataFrame:
-        table = store.table(name)
+        table, state = mart_table(store, name), {"as_of": rules.as_of.isoformat()}
         is_wanted = not only or name in only or not table.exists
         if is_wanted and not (resume and table.time_in_state("as_of") == rules.as_of):
-            table.replace(warehouse.model(name), {"as_of": rules.as_of.isoformat()})
+            if incremental and name in REFRESHES:
+                REFRESHES[name](warehouse, store, state)
+                return store.read(name)
+            table.replace(warehouse.model(name), state)
         return table.read()
 
     for wave in BUILD_WAVES:

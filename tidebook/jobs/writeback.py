@@ -15,10 +15,9 @@ from tidebook.writeback.requests import REQUEST_KEY, record_sent, unsent
 
 SENT_TABLE = "sent"
 OUTCOMES_TABLE = "outcomes"
+INSTALMENTS_TABLE = "instalments"
 
-# Each instalment scans the pending requests, so a very large sync makes larger instalments rather than more.
 REQUESTS_PER_INSTALMENT = 100_000
-MAX_INSTALMENTS = 50
 
 
 def dry_run(requests: DataFrame, store: Store) -> DataFrame:
@@ -43,11 +42,12 @@ def write_back(
     _record_deliveries(outcomes, sent)
     earlier = outcomes.version
     with cached(unsent(requests, sent)) as pending:
-        instalments = min(math.ceil(pending.count() / requests_per_instalment) or 1, MAX_INSTALMENTS)
-        instalment_of = F.pmod(F.xxhash64(*REQUEST_KEY), F.lit(instalments))
-        for instalment in range(instalments):
-            delivered = deliver(pending.where(instalment_of == instalment), send, policy or DeliveryPolicy())
-            outcomes.append(delivered.withColumn("run_at", F.lit(as_of)))
+        instalments = math.ceil(pending.count() / requests_per_instalment) or 1
+        queue = store.table(INSTALMENTS_TABLE, "instalment", F.pmod(F.xxhash64(*REQUEST_KEY), F.lit(instalments)))
+        queue.replace(pending)
+    for instalment in range(instalments):
+        delivered = deliver(queue.read([str(instalment)]), send, policy or DeliveryPolicy())
+        outcomes.append(delivered.withColumn("run_at", F.lit(as_of)))
     _record_deliveries(outcomes, sent)
     return outcomes.appended_since(earlier)
 

@@ -18,12 +18,15 @@ class Cursor:
     """A run takes the rows whose `column` has reached the greatest value taken so far, or `start` at first.
 
     An inclusive cursor takes rows at the mark again and leaves it to the table's key to drop the repeats. Rows that
-    arrive below the mark, or without a value, are not taken.
+    arrive below the mark, at or after `end`, or without a value, are not taken. A cursor that never `advances` stays
+    at `start`, and so takes a fixed range from every run.
     """
 
     column: str
     start: datetime
+    end: datetime | None = None
     inclusive: bool = True
+    advances: bool = True
 
     def take(self, rows: DataFrame, mark: datetime | None = None) -> tuple[DataFrame, datetime]:
         """The rows that their runs (`run_at`) take, one run after the other from `mark`, and the mark afterwards.
@@ -32,10 +35,14 @@ class Cursor:
         over one number per run. Any number of runs is therefore filtered in a single pass.
         """
         run, value = F.unix_micros("run_at"), F.unix_micros(self.column)
-        peaks = collect_few(rows.where(value.isNotNull()).groupBy(run).agg(F.max(value)), "pending runs")
-        reached, mark_before = to_micros(mark or self.start), {}
-        for run_at, peak in sorted(peaks):
-            mark_before[run_at] = reached
-            reached = max(reached, peak)
-        threshold = translate(run, mark_before)
+        if self.end:
+            rows = rows.where(F.col(self.column) < self.end)
+        threshold = reached = to_micros(self.start)
+        if self.advances:
+            peaks = collect_few(rows.where(value.isNotNull()).groupBy(run).agg(F.max(value)), "pending runs")
+            reached, mark_before = max(reached, to_micros(mark or self.start)), {}
+            for run_at, peak in sorted(peaks):
+                mark_before[run_at] = reached
+                reached = max(reached, peak)
+            threshold = translate(run, mark_before)
         return rows.where(value >= threshold if self.inclusive else value > threshold), from_micros(reached)

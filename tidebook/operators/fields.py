@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
+import re
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 
@@ -13,21 +15,21 @@ from tidebook.functions import payload
 from tidebook.operators.nested import SEPARATOR
 from tidebook.operators.rows import collect_few
 
-# Field names become a schema, so their number is checked. More than this means that keys are being used as data.
+# Field names become a schema, so their number is checked. More than this means that keys are being used as data,
+# and that their object should be declared `open_ended`.
 MAX_COLUMNS = 5_000
+PLAIN_FIELD = re.compile(r"[a-z0-9]+(_[a-z0-9]+)*")
 
 FieldTypes = Mapping[tuple[str, ...], str]
 
 
-def assign_column_names(wanted: Mapping[str, str], assigned: Mapping[str, str], taken: Iterable[str]) -> dict[str, str]:
-    """`assigned` extended by a column name for each new key of `wanted`.
+def assign_column_names(wanted: Mapping[str, str], taken: Iterable[str]) -> dict[str, str]:
+    """A column name for each key of `wanted`, in that order of precedence.
 
     A key gets the name it wants, followed by as many underscores as make it unique; Spark ignores case in names.
     """
-    names = dict(assigned)
-    in_use = {"", *(name.lower() for name in (*taken, *names.values()))}
-    for key in sorted(wanted.keys() - names.keys()):
-        name = wanted[key]
+    names, in_use = {}, {"", *(name.lower() for name in taken)}
+    for key, name in wanted.items():
         while name.lower() in in_use:
             name += "_"
         names[key] = name
@@ -45,7 +47,8 @@ def one_per_shape(rows: DataFrame, *by: str) -> DataFrame:
 class FieldColumns:
     """How the JSON object in a `fields` column is spread into columns.
 
-    Objects are followed `depth` levels down into `parent__child` columns; lists and deeper objects stay JSON text.
+    Objects are followed `depth` levels down into `parent__child` columns. Lists, deeper objects and the `open_ended`
+    objects, whose keys are chosen by users, stay JSON text.
     A field is a boolean or a number if all its values are, else text. With `as_text` every field is text, and one
     that is always null still gets its column. Top-level fields in `omit` are left out.
     """
@@ -53,13 +56,15 @@ class FieldColumns:
     depth: int = 1
     as_text: bool = False
     omit: tuple[str, ...] = ()
+    open_ended: tuple[str, ...] = ()
 
     def discover(self, rows: DataFrame) -> FieldTypes:
         """The column type of each field's path, from every row rather than a sample."""
         members = one_per_shape(rows).select(F.explode(payload.members(F.col("fields"))))
         leaves = members.where(~F.col("key").isin(*self.omit)).selectExpr("array(key) AS path", "value")
         for _ in range(self.depth - 1):
-            nested = leaves.select("*", F.explode_outer(payload.members(F.col("value"))).alias("key", "child"))
+            children = F.when(~F.element_at("path", -1).isin(*self.open_ended), payload.members(F.col("value")))
+            nested = leaves.select("*", F.explode_outer(children).alias("key", "child"))
             leaves = nested.selectExpr(
                 "if(key IS NULL, path, array_append(path, key)) AS path", "if(key IS NULL, value, child) AS value"
             )
@@ -69,13 +74,24 @@ class FieldColumns:
         return {tuple(path): _column_type(types) for path, types in found}
 
 
+def column_name(path: tuple[str, ...], reserved: Collection[str]) -> str:
+    """The column of the field at `path`. It depends on no other field, so it is the same in every batch.
+
+    A path in lower snake case is its own name, unless that is `reserved`. Any other could clash, as Spark ignores case
+    in names, and gains a hash between underscores.
+    """
+    name = SEPARATOR.join(path)
+    if all(map(PLAIN_FIELD.fullmatch, path)) and name not in reserved:
+        return name
+    return f"{name}_{hashlib.md5(json.dumps(path).encode()).hexdigest()[:8]}_"
+
+
 def spread_fields(rows: DataFrame, types: FieldTypes, assigned: Mapping[str, str]) -> tuple[DataFrame, dict[str, str]]:
-    """`rows` with a column per field instead of `fields`, and the column names to pass in with the next batch."""
+    """`rows` with a column per field instead of `fields`, and `assigned` with the path and name of each such column."""
     kept = [name for name in rows.columns if name != "fields"]
-    names = assign_column_names({json.dumps(path): SEPARATOR.join(path) for path in types}, assigned, kept)
-    fields = F.col("fields")
-    columns = (payload.extract(fields, path, types[path]).alias(names[json.dumps(path)]) for path in sorted(types))
-    return rows.select(*kept, *columns), names
+    names = {path: column_name(path, kept) for path in sorted(types)}
+    columns = (payload.extract(F.col("fields"), path, types[path]).alias(name) for path, name in names.items())
+    return rows.select(*kept, *columns), {**assigned, **{json.dumps(path): name for path, name in names.items()}}
 
 
 def field_paths(assigned: Mapping[str, str]) -> dict[str, list[str]]:

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType
 
-from tidebook.functions.logic import all_of, column_named
+from tidebook.functions.logic import all_of, any_of, column_named
+from tidebook.operators.rows import collect_few
 
 SCHEMA_MODES = ("add", "sync")
+MAX_SPANS = 32
 
 
 def with_keys_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -24,8 +27,35 @@ def without_keys_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) ->
 
 
 def _filter_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    renamed = others.select(*keys).toDF(*(f"_other_{key}" for key in keys))
-    return rows.join(renamed, all_of(F.equal_null(key, f"_other_{key}") for key in keys), how)
+    renamed = others.select(*keys).toDF(*(f"_other_{place}" for place in range(len(keys))))
+    return rows.join(renamed, all_of(map(F.equal_null, keys, renamed.columns)), how)
+
+
+def stored_matches(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows with a key of a cached batch. The first key, a number or text, is never null.
+
+    Only the batch's range of that key is read, so Parquet statistics skip the older files of a key that grows. Finding
+    the range fills the cache; Spark then knows the batch's size, and checks a small one without shuffling the table.
+    """
+    lowest, highest = batch.agg(F.min(keys[0]), F.max(keys[0])).first()
+    return with_keys_in(stored.where(F.col(keys[0]).between(lowest, highest)), batch, keys)
+
+
+def near_values_of(batch: DataFrame, value: Column, stretch: Column) -> Column:
+    """A filter that passes every `value` of a batch and little else, in a form that Parquet statistics can apply.
+
+    `stretch` numbers ranges of the value, such as its days. Each of the batch's stretches gives a span, so one old
+    value adds a short span of its own instead of widening the others. Beyond `MAX_SPANS`, the closest are joined.
+    """
+    data_type = batch.select(value).schema[0].dataType
+    bounds = (F.min(value).cast("string"), F.max(value).cast("string"))
+    spans = sorted(collect_few(batch.where(value.isNotNull()).groupBy(stretch).agg(*bounds), "stretches in one batch"))
+    gaps = {place: spans[place][0] - spans[place - 1][0] for place in range(1, len(spans))}
+    cuts = sorted(sorted((place for place in gaps if gaps[place] > 1), key=gaps.get)[1 - MAX_SPANS :])
+    return any_of(
+        value.between(F.lit(spans[first][1]).cast(data_type), F.lit(spans[end - 1][2]).cast(data_type))
+        for first, end in pairwise([0, *cuts, len(spans)] if spans else [])
+    )
 
 
 def stack(stored: DataFrame, batch: DataFrame) -> DataFrame:

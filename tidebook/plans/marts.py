@@ -7,11 +7,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidebook.functions.dates import period_start
 from tidebook.operators.rows import union_all
 from tidebook.plans.warehouse import Warehouse
 from tidebook.session import map_concurrently
 from tidebook.sources.scratch import materialize
-from tidebook.sources.store import Store
+from tidebook.sources.store import Store, Table
 
 
 @dataclass(frozen=True)
@@ -44,6 +45,9 @@ MARTS = {
     "sales_activities": PublishedMart(("activity_id",)),
 }
 
+# The marts that grow with every event or engagement are stored by the week of this column.
+WEEKLY_MARTS = {"weekly_feature_usage": "usage_week", "sales_activities": "activity_at"}
+
 # The models of one wave are written side by side and read only what earlier waves stored. Those that aren't marts
 # are stored because several marts need them.
 BUILD_WAVES = (
@@ -79,6 +83,13 @@ COMMON_MODELS = (
 )
 
 
+def mart_table(store: Store, name: str) -> Table:
+    """The stored table of a model."""
+    if name in WEEKLY_MARTS:
+        return store.table(name, "week", period_start(WEEKLY_MARTS[name], "week"))
+    return store.table(name)
+
+
 def adopt(warehouse: Warehouse, name: str, stored: DataFrame) -> None:
     """Let a stored model stand for itself and for the narrower models that it contains."""
     warehouse.use(name, stored)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tidebook.connectors import crm, ticket_fields
 from tidebook.connectors.billing import billing_connector
 from tidebook.connectors.evolution import column_profile, load_evolving
-from tidebook.connectors.runner import loaded_runs, run_connectors
+from tidebook.connectors.runner import LoadPlan, backfill_range, loaded_runs, run_connectors
 from tidebook.connectors.support import SUPPORT
 from tidebook.connectors.sync import Connector, stored_resources, sync
 from tidebook.connectors.telemetry import EVENT_COLUMNS, TELEMETRY
@@ -18,8 +19,10 @@ from tidebook.operators.rows import union_all, with_columns_of
 from tidebook.queries.options import SAMPLE, Options
 from tidebook.sources.raw import Extract
 
+BACKFILL_PLAN = LoadPlan(start=datetime(2022, 10, 1, tzinfo=UTC), end=datetime(2025, 6, 20, tzinfo=UTC))
+
 # The team's own deal properties with their catalog types, assumed if the catalog page that lists them was lost.
-CUSTOM_DEAL_PROPERTIES = {"is_renewal": "bool", "seat_estimate": "number", "desk_phone": "phone_number"}
+CUSTOM_DEAL_PROPERTIES = {"is_renewal": "bool", "seat_estimate": "number", "desk_phone": "string"}
 DEAL_PROPERTY_COLUMNS = {
     "id": "string",
     "dealname": "string",
@@ -52,6 +55,11 @@ def connectors_run_all(spark: SparkSession, data_dir: str, options: Options = SA
     return loaded_runs(store)
 
 
+def connector_range_backfill(spark: SparkSession, data_dir: str, options: Options = SAMPLE) -> DataFrame:
+    """Load every time-stamped resource for a fixed range, old items and stragglers included; list what is stored."""
+    return backfill_range(Extract(spark, data_dir).pages(), options.store(spark, "connector_backfill"), BACKFILL_PLAN)
+
+
 def crm_connector_sync(spark: SparkSession, data_dir: str, options: Options = SAMPLE) -> DataFrame:
     """Merge companies, contacts, deals and owners into a table each, archived ones as soft deletes; list them all."""
     columns = _texts("id", "name", "dealname", "email", "lifecyclestage", "dealstage")
@@ -107,8 +115,9 @@ def crm_stage_timing(spark: SparkSession, data_dir: str, options: Options = SAMP
 def crm_typed_properties(spark: SparkSession, data_dir: str, options: Options = SAMPLE) -> DataFrame:
     """Each deal's standard and custom properties, converted from text to the types in the CRM's own catalog."""
     pages = Extract(spark, data_dir).pages()
-    catalog = CUSTOM_DEAL_PROPERTIES | crm.property_catalog(pages)
-    return with_columns_of(crm.typed_properties(crm.crm_items(pages, "deals"), catalog), DEAL_PROPERTY_COLUMNS)
+    deals, catalog = crm.crm_items(pages, "deals"), crm.property_catalog(pages)
+    typed = crm.typed_properties(deals, catalog, assumed_types=CUSTOM_DEAL_PROPERTIES)
+    return with_columns_of(typed, DEAL_PROPERTY_COLUMNS)
 
 
 def crm_associations(spark: SparkSession, data_dir: str, options: Options = SAMPLE) -> DataFrame:

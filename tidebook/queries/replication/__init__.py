@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidebook.connectors.bookkeeping import quarantine
 from tidebook.operators.rows import with_columns_of
 from tidebook.queries.options import SAMPLE, Options
 from tidebook.replication import messages, values
-from tidebook.replication.replicas import AUDIT_LOG, SEATS, replicate
-from tidebook.session import run_concurrently
+from tidebook.replication.log import ChangeLog
+from tidebook.replication.replicas import AUDIT_LOG, SEATS, Publication, replicate, require_replicated
 from tidebook.sources.pages import CHANGE_LOG, pages_of
 from tidebook.sources.raw import Extract
 from tidebook.sources.scratch import cached
@@ -27,42 +26,38 @@ AUDIT_COLUMNS = {
 }
 
 
-def _distinct_messages(pages: DataFrame, store: Store) -> DataFrame:
+def _stored_log(pages: DataFrame, store: Store) -> ChangeLog:
     """The whole log, stored; bad pages and unknown operations go to the quarantine."""
+    log = ChangeLog(store)
     with cached(messages.log_entries(pages_of(pages, *CHANGE_LOG))) as entries:
-        stored, _ = run_concurrently(
-            store.spark,
-            lambda: store.save("messages", messages.distinct_messages(messages.decode_messages(entries))),
-            lambda: quarantine(entries, store, messages.message_problem()),
-        )
-    return stored
+        log.add(entries)
+    return log
 
 
 def cdc_committed_changes(spark: SparkSession, data_dir: str, options: Options = SAMPLE) -> DataFrame:
     """The inserts, updates and deletes of committed transactions, each with its table and its commit."""
-    log = _distinct_messages(Extract(spark, data_dir).pages(), options.store(spark, "change_log"))
-    changes = messages.committed_changes(log, messages.relation_layouts(log))
+    changes = _stored_log(Extract(spark, data_dir).pages(), options.store(spark, "change_log")).committed_changes()
     return changes.select("lsn", "xid", "op", "relation_name", "commit_lsn", "commit_ts")
 
 
 def cdc_typed_rows(spark: SparkSession, data_dir: str, options: Options = SAMPLE) -> DataFrame:
     """The committed changes of `seats` as typed rows, following its changing definition. Rejects are stored."""
     store = options.store(spark, "change_log")
-    log = _distinct_messages(Extract(spark, data_dir).pages(), store)
-    typed = values.typed_changes(log, values.collect_layouts(messages.relation_layouts(log), SEATS.name), SEATS.key)
-    store.table("seats_rejected").replace(values.rejected(typed))
+    log = _stored_log(Extract(spark, data_dir).pages(), store)
+    typed = values.typed_changes(log.read(), log.layouts().get(SEATS.name, []), SEATS.key)
+    SEATS.rejects(store).replace(values.rejected(typed))
     return with_columns_of(values.accepted(typed), SEAT_COLUMNS | {"op": "string", "deleted_ts": "timestamp"})
 
 
 def cdc_replication_job(spark: SparkSession, data_dir: str, options: Options = SAMPLE) -> DataFrame:
     """Replicate `seats`: its snapshot first, then every committed change. Returns the stored replica."""
     store = options.store(spark, "seats_replica")
-    replicate(Extract(spark, data_dir).pages(), store, [SEATS])
+    require_replicated(replicate(Extract(spark, data_dir).pages(), store, Publication.of(SEATS)))
     return with_columns_of(SEATS.read(store), SEAT_COLUMNS)
 
 
 def cdc_append_only(spark: SparkSession, data_dir: str, options: Options = SAMPLE) -> DataFrame:
     """Replicate the insert-only `audit_log` by appending its committed inserts. Returns the stored replica."""
     store = options.store(spark, "audit_log_replica")
-    replicate(Extract(spark, data_dir).pages(), store, [AUDIT_LOG])
+    require_replicated(replicate(Extract(spark, data_dir).pages(), store, Publication.of(AUDIT_LOG)))
     return with_columns_of(AUDIT_LOG.read(store), AUDIT_COLUMNS)

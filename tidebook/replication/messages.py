@@ -22,12 +22,14 @@ CHANGE_OPS = ("I", "U", "D")
 KNOWN_OPS = (*CHANGE_OPS, "B", "C", "R", "T")
 # Tables whose name starts with this are the loader's own bookkeeping.
 INTERNAL_PREFIX = "_"
+# Log positions that agree above this many bits, four gigabytes of log, are treated as one stretch.
+STRETCH_BITS = 32
 
 MESSAGE_FIELDS = """
     lsn: string, xid: string, op: string, commit_ts: string, relation_id: string, relation_name: string,
-    columns: array<struct<name: string, type_id: string, atttypmod: string>>,
+    columns: array<struct<name: string, type_id: string, atttypmod: string, part_of_pkey: string>>,
     tuple: array<struct<col_data_category: string, col_data: string>>"""
-COLUMNS_TYPE = "array<struct<name:string,type_id:int,atttypmod:int>>"
+COLUMNS_TYPE = "array<struct<name:string,type_id:int,atttypmod:int,part_of_pkey:boolean>>"
 LAYOUT_COLUMNS = {
     "relation_id": "string",
     "layout_from": "bigint",
@@ -76,12 +78,14 @@ def relation_layouts(messages: DataFrame) -> DataFrame:
     """Each table's name and columns with the log positions between which they applied.
 
     The source repeats a table's relation message in every session. Only those that change something start a layout,
-    so a table has as many layouts as it had schema changes.
+    so a table has as many layouts as it had schema changes. Repeats are first dropped within stretches of the log, so
+    that a table's messages never all meet in one task.
     """
+    definition, redefinitions = F.struct("relation_name", "columns"), messages.where("op = 'R'")
     in_order = Window.partitionBy("relation_id").orderBy("lsn")
-    definition = F.struct("relation_name", "columns")
-    repeats = F.equal_null(definition, F.lag(definition).over(in_order))
-    redefinitions = messages.where("op = 'R'").withColumn("repeats", repeats).where("NOT repeats")
+    for window in (Window.partitionBy("relation_id", F.shiftright("lsn", STRETCH_BITS)).orderBy("lsn"), in_order):
+        repeats = F.equal_null(definition, F.lag(definition).over(window))
+        redefinitions = redefinitions.withColumn("repeats", repeats).where("NOT repeats")
     return redefinitions.select("relation_id", "lsn", F.lead("lsn").over(in_order), "relation_name", "columns").toDF(
         *LAYOUT_COLUMNS
     )

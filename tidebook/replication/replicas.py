@@ -1,70 +1,110 @@
 """Keeping stored replicas current from landed snapshot and change log pages.
 
-Landed messages are first appended to a stored log, where changes wait for their commit however long it takes. A
-replica then applies the transactions that the new messages belong to. Per key the highest log position wins, and
-deleted keys leave a tombstone, so neither order nor repetition matters.
+Landed messages are first added to a stored log, where changes wait for their commit however long it takes. A replica
+then appends the row images of the transactions that the new messages belong to, so a batch costs what it holds and not
+what the replica holds. Per key the highest log position wins when the replica is read, and deleted keys leave a
+tombstone, so neither order nor repetition matters. `fold_replicas` settles the appended images from time to time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import partial
+import logging
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-
-from tidebook.connectors.bookkeeping import QUARANTINE_KEY, RunLog, after_marks, quarantine, runs_in
-from tidebook.functions.logic import all_of, quoted
-from tidebook.operators.joins import lookup
-from tidebook.operators.merge import stack
-from tidebook.operators.rows import latest_per_key
-from tidebook.replication.messages import (
-    CONNECTOR,
-    decode_messages,
-    distinct_messages,
-    log_entries,
-    message_problem,
-    relation_layouts,
-)
-from tidebook.replication.values import accepted, collect_layouts, convert_cell, rejected, typed_changes
+from pyspark.sql.types import DecimalType, IntegralType, StructField
+
+from tidebook.connectors.bookkeeping import QUARANTINE_KEY, RunLog, in_runs, is_after_marks, runs_in
+from tidebook.functions.logic import all_of, column_named, quoted
+from tidebook.functions.text import plain_folder_name
+from tidebook.operators.merge import stack, with_keys_in, without_keys_in
+from tidebook.operators.rows import latest_per_key, literal_rows, union_all
+from tidebook.replication.log import ChangeLog
+from tidebook.replication.messages import CONNECTOR, LOG_RESOURCE, log_entries
+from tidebook.replication.values import accepted, column_types, convert_cell, key_columns, rejected, typed_changes
 from tidebook.session import map_concurrently, run_concurrently
-from tidebook.sources.pages import ARRIVAL_ORDER, latest_arrival, typed_items
+from tidebook.sources.pages import ARRIVAL_ORDER, latest_arrival, pages_of, typed_entries
 from tidebook.sources.scratch import cached
 from tidebook.sources.store import State, Store, Table
 
+logger = logging.getLogger(__name__)
+
+REPORT_TABLE = "replication-report"
+PROFILE_COLUMNS = {
+    "table_name": "string",
+    "column_name": "string",
+    "is_key": "boolean",
+    **dict.fromkeys(("table_rows", "filled_rows", "distinct_values"), "bigint"),
+    "value_total": "decimal(38,2)",
+}
+
 
 @dataclass(frozen=True)
 class Replica:
-    """An application table to replicate.
+    """An application table to replicate. Whatever is left unsaid is taken from the log's relation messages.
 
-    `key` names and types its identifying columns; without one the table is insert-only and nothing is merged.
-    `snapshot_columns` types the other columns of its snapshot, which lands as the resource `<name>_snapshot`; from
-    then on the log's relation messages decide. `allowed_columns` keeps every other non-key column out of the replica.
+    `key` names and types the identifying columns. An `insert_only` table needs none, as nothing in it is merged.
+    `snapshot_columns` types the columns of its snapshot, which lands as the resource `<name>_snapshot`.
+    `allowed_columns` keeps every other non-key column out of the replica.
     """
 
     name: str
-    key: Mapping[str, str]
+    key: Mapping[str, str] | None = None
+    insert_only: bool = False
     snapshot_columns: Mapping[str, str] | None = None
     allowed_columns: tuple[str, ...] | None = None
 
     @property
     def snapshot_resource(self) -> str:
-        """The resource, and the table, that holds the rows from before the log began."""
+        """The resource that holds the rows from before the log began."""
         return f"{self.name}_snapshot"
 
+    def described_by(self, layouts: Sequence[Row]) -> Replica:
+        """The replica with its key and snapshot columns filled in from the table's layouts."""
+        if self.insert_only:
+            return replace(self, key={})
+        types = column_types(layouts)
+        key = self.key or {name: types[name] for name in key_columns(layouts)}
+        if not key:
+            raise ValueError("it has no key and is not declared insert-only" if layouts else "it is not in the log")
+        return replace(self, key=key, snapshot_columns=self.snapshot_columns or types)
+
     def table(self, store: Store) -> Table:
-        """The stored table. Tombstones lie in a partition of their own, which readers never open."""
-        return store.table(self.name, partition_by="_is_deleted")
+        """The stored row images. Those appended since the last fold lie in a partition of their own."""
+        return store.table(plain_folder_name(self.name), partition_by="_is_folded")
 
     def rejects(self, store: Store) -> Table:
         """The quarantine of committed changes that couldn't be applied."""
-        return store.table(f"{self.name}_rejected")
+        return store.table(f"{plain_folder_name(self.name)}-rejected")
+
+    def snapshot(self, store: Store) -> Table:
+        """The rows from before the log began."""
+        return store.table(f"{plain_folder_name(self.name)}-snapshot")
 
     def read(self, store: Store) -> DataFrame:
         """The replica's rows, each with the `lsn` that last changed it."""
-        return self.table(store).read(["false"]).drop("_is_deleted")
+        return _winning_images(self.table(store)).where("NOT _is_deleted").drop("_is_deleted")
+
+
+@dataclass(frozen=True)
+class Publication:
+    """The `tables` to replicate, or all that the log defines. Only those that need more than that are `declared`."""
+
+    tables: tuple[str, ...] = ()
+    declared: tuple[Replica, ...] = ()
+
+    @classmethod
+    def of(cls, *replicas: Replica) -> Publication:
+        """Exactly these replicas."""
+        return cls(tuple(replica.name for replica in replicas), replicas)
+
+    def replicas(self, defined: Collection[str]) -> list[Replica]:
+        """The chosen replicas, given the names that the log defines."""
+        declared = {replica.name: replica for replica in self.declared}
+        return [declared.get(name) or Replica(name) for name in self.tables or sorted(defined)]
 
 
 SEATS = Replica(
@@ -82,130 +122,156 @@ SEATS = Replica(
         "prefs": "string",
     },
 )
-AUDIT_LOG = Replica("audit_log", key={})
-REPLICAS = (SEATS, AUDIT_LOG)
-
-
-def replicate(pages: DataFrame, store: Store, replicas: Sequence[Replica] = REPLICAS) -> None:
-    """Bring the replicas in `store` up to date with the runs that have landed since the last call."""
-    run_log = RunLog(store)
-    with cached(log_entries(after_marks(pages, run_log.marks))) as entries:
-        runs, *_ = run_concurrently(
-            store.spark,
-            lambda: runs_in(entries),
-            lambda: load_snapshots(pages, store, replicas),
-            lambda: store_messages(entries, store),
-        )
-    apply_log(store, replicas)
-    run_log.record(runs)
-
-
-def load_snapshots(pages: DataFrame, store: Store, replicas: Sequence[Replica]) -> None:
-    """Store each replica's snapshot, on the first call only."""
-    for replica in replicas:
-        table = store.table(replica.snapshot_resource)
-        if replica.snapshot_columns and not table.exists:
-            table.replace(snapshot_rows(pages, replica))
-
-
-def snapshot_rows(pages: DataFrame, replica: Replica) -> DataFrame:
-    """A table's state before any change: the latest snapshot item per key, typed, at log position 0."""
-    allowed = replica.allowed_columns
-    types = {**replica.key, **{n: t for n, t in replica.snapshot_columns.items() if allowed is None or n in allowed}}
-    items = typed_items(pages, CONNECTOR, replica.snapshot_resource, ", ".join(f"{quoted(n)}: string" for n in types))
-    typed = {name: convert_cell(F.col(name), data_type) for name, data_type in types.items()}
-    rows = items.where("position IS NOT NULL").withColumns(typed)
-    if replica.key:
-        rows = latest_arrival(rows.where(all_of(map(F.isnotnull, replica.key))), list(replica.key))
-    return rows.drop(*ARRIVAL_ORDER).selectExpr("*", "0L AS lsn", "false AS _is_deleted")
+AUDIT_LOG = Replica("audit_log", insert_only=True)
+ALL_TABLES = Publication(declared=(AUDIT_LOG,))
 
 
-def stored_log(store: Store) -> Table:
-    """Every landed message. The few relation messages, which each catch-up needs, have a partition of their own."""
-    return store.table("change_log", partition_by="is_relation")
+def replicate(pages: DataFrame, store: Store, publication: Publication = ALL_TABLES) -> dict[str, str]:
+    """Bring the replicas in `store` up to date with what has landed since the last call, late pages included.
 
+    Returns the reason for each chosen table that could not be replicated; such a table doesn't stop the others.
+    """
+    run_log, pages = RunLog(store), pages_of(pages, CONNECTOR)
+    reopened = run_log.reopened(pages)
+    with cached(log_entries(pages.where(is_after_marks(run_log.marks) | in_runs(reopened)))) as entries:
+        runs, _ = run_concurrently(store.spark, lambda: runs_in(entries), lambda: ChangeLog(store).add(entries))
+    problems = apply_log(pages, store, publication, stale_snapshots=reopened.keys() - {LOG_RESOURCE})
+    run_log.record(runs)
+    return problems
 
-def store_messages(entries: DataFrame, store: Store) -> None:
-    """Append the messages among `log_entries` to the stored log and quarantine the unusable. Repeats do no harm."""
-    messages = decode_messages(entries).withColumn("is_relation", F.expr("op <=> 'R'"))
-    run_concurrently(
-        store.spark, lambda: stored_log(store).append(messages), lambda: quarantine(entries, store, message_problem())
-    )
 
+def apply_log(
+    snapshot_pages: DataFrame, store: Store, publication: Publication, stale_snapshots: Collection[str] = ()
+) -> dict[str, str]:
+    """Bring the replicas up to the stored log. The problem of each that failed is logged, stored and returned."""
+    log = ChangeLog(store)
+    layouts = log.layouts()
 
-def apply_log(store: Store, replicas: Sequence[Replica]) -> None:
-    """Bring the replicas up to the stored log."""
-    map_concurrently(store.spark, partial(_catch_up, stored_log(store), store), replicas)
+    def attempt(replica: Replica) -> tuple[str, str | None]:
+        own_layouts = layouts.get(replica.name, [])
+        try:
+            replica = replica.described_by(own_layouts)
+            snapshot = replica.snapshot(store)
+            if replica.snapshot_columns and (not snapshot.exists or replica.snapshot_resource in stale_snapshots):
+                snapshot.replace(snapshot_rows(snapshot_pages, replica))
+            _catch_up(log, store, replica, own_layouts)
+        except Exception as error:
+            logger.exception("table %s could not be replicated", replica.name)
+            return replica.name, str(error)
+        return replica.name, None
 
+    outcomes = dict(map_concurrently(store.spark, attempt, publication.replicas(layouts)))
+    report = store.table(REPORT_TABLE)
+    if (everything := report.state.get("tables", {}) | outcomes) != report.state.get("tables"):
+        rows = literal_rows(store.spark, {"table_name": "string", "problem": "string"}, everything.items())
+        report.replace(rows, {"tables": everything})
+    return {name: problem for name, problem in outcomes.items() if problem is not None}
 
-def _catch_up(log: Table, store: Store, replica: Replica) -> None:
-    """Apply what the log has gained since the replica's stored position.
 
-    Usually that is the transactions with a new message: those committed since, and any that a straggler completes.
-    A straggler can also show that applied changes were misread, by redefining the table before the last applied
-    commit or by contradicting a stored message. Then the replica is rebuilt from the snapshot and the whole log.
-    """
-    table, stored = replica.table(store), log.read()
-    arrivals = log.appended_since(table.state.get("log_version", 0))
-    position = table.state.get("commit_lsn", 0)
-    extent, layouts = run_concurrently(store.spark, partial(_extent, arrivals), partial(_layouts, stored, replica))
-    if table.exists and extent.first_lsn is None:
-        return
-    was_misread = table.exists and (
-        _definitions_before(layouts, position) != table.state["definitions"]
-        or _has_contradiction(_sharing("lsn", stored, arrivals, extent.first_lsn))
-    )
-    position = max(position, extent.last_commit_lsn or 0)
-    state = {"log_version": log.version, "commit_lsn": position, "definitions": _definitions_before(layouts, position)}
+def require_replicated(problems: Mapping[str, str]) -> None:
+    """Raise if `replicate` or `apply_log` returned any problem."""
+    if problems:
+        raise RuntimeError("; ".join(f"{name} was not replicated: {problem}" for name, problem in problems.items()))
 
-    if was_misread or not table.exists:
-        due, apply = stored, _rebuild
-    else:
-        due, apply = _sharing("xid", stored, arrivals, extent.first_xid), _merge
-    with cached(typed_changes(distinct_messages(due), layouts, replica.key, replica.allowed_columns)) as changes:
-        apply(changes, store, replica, state)
 
+def stored_replicas(store: Store) -> list[Replica]:
+    """The replicas in `store` whose last catch-up succeeded."""
+    return [Replica(name) for name, problem in store.table(REPORT_TABLE).state.get("tables", {}).items() if not problem]
 
-def _rebuild(changes: DataFrame, store: Store, replica: Replica, state: State) -> None:
-    replica.rejects(store).replace(rejected(changes))
-    rows = _row_images(changes, replica)
-    if replica.snapshot_columns:
-        rows = stack(store.read(replica.snapshot_resource), rows)
-    replica.table(store).replace(_newest_images(rows, replica), state)
 
+def fold_replicas(store: Store) -> None:
+    """Rewrite each keyed replica that has gained row images, so that its readers no longer have to resolve them."""
+    for table in (replica.table(store) for replica in stored_replicas(store)):
+        if table.state["key"] and "false" in table.partitions():
+            table.replace(_winning_images(table).withColumn("_is_folded", F.lit(True)))
 
-def _merge(changes: DataFrame, store: Store, replica: Replica, state: State) -> None:
-    replica.rejects(store).append_new(rejected(changes), QUARANTINE_KEY)
-    table, rows = replica.table(store), _newest_images(_row_images(changes, replica), replica)
-    if replica.key:
-        table.merge(rows, list(replica.key), state, lambda old, new, _: _newest_images(stack(old, new), replica))
-    else:
-        table.append_new(rows, ["lsn"], state)
 
+def replica_profile(store: Store) -> DataFrame:
+    """Figures to compare with the source database, for each column of each stored replica's newest definition."""
+    layouts = ChangeLog(store).layouts()
 
-def _row_images(changes: DataFrame, replica: Replica) -> DataFrame:
-    applied = accepted(changes) if replica.key else accepted(changes).where("op = 'I'")
-    return applied.withColumn("_is_deleted", F.expr("op = 'D'")).drop("op", "deleted_ts")
+    def profile(replica: Replica) -> DataFrame:
+        rows, own = replica.read(store), layouts[replica.name]
 
+        def figures(field: StructField) -> list:
+            column = column_named(field.name)
+            is_exact_number = isinstance(field.dataType, IntegralType | DecimalType)
+            total = F.try_sum(column.try_cast("decimal(38,9)")) if is_exact_number else F.lit(None)
+            names = map(F.lit, (replica.name, field.name, field.name in key_columns(own)))
+            return [*names, F.count("*"), F.count(column), F.count_distinct(column), total.cast("decimal(38,2)")]
 
-def _newest_images(rows: DataFrame, replica: Replica) -> DataFrame:
-    return latest_per_key(rows, list(replica.key), ["lsn"]) if replica.key else rows
+        columns = (F.struct(*figures(rows.schema[name])) for name in column_types(own[-1:]) if name in rows.columns)
+        return rows.agg(F.array(*columns).alias("figures")).select(F.inline("figures")).toDF(*PROFILE_COLUMNS)
 
+    described = (replica for replica in stored_replicas(store) if column_types(layouts.get(replica.name, [])[-1:]))
+    return union_all([literal_rows(store.spark, PROFILE_COLUMNS), *map(profile, described)])
 
-def _sharing(column: str, stored: DataFrame, arrivals: DataFrame, lowest: int | None) -> DataFrame:
-    """The stored messages that share `column` with an arrival, whose `lowest` value is known."""
-    return lookup(stored.where(F.col(column) >= lowest), arrivals.select(column).distinct(), column, "left_semi")
 
+def snapshot_rows(pages: DataFrame, replica: Replica) -> DataFrame:
+    """A table's state before any change: the latest snapshot item per key, typed, at log position 0."""
+    allowed = replica.allowed_columns
+    types = {**replica.key, **{n: t for n, t in replica.snapshot_columns.items() if allowed is None or n in allowed}}
+    fields = ", ".join(f"{quoted(name)} string" for name in types)
+    entries = typed_entries(pages, CONNECTOR, replica.snapshot_resource, fields)
+    cells = {name: convert_cell(F.col("item")[name], data_type).alias(name) for name, data_type in types.items()}
+    key = [cells[name] for name in replica.key]
+    rows = entries.where(F.isnotnull("position") & all_of(map(F.isnotnull, key))).select(
+        F.struct(*cells.values()).alias("row"), F.struct(*key).alias("key"), *ARRIVAL_ORDER
+    )
+    return (latest_arrival(rows, ["key"]) if key else rows).selectExpr("row.*", "0L AS lsn", "false AS _is_deleted")
 
-def _extent(messages: DataFrame) -> Row:
-    """Where messages start in the log, which lets Parquet statistics skip its older files, and their last commit."""
-    return messages.selectExpr(
-        "min(lsn) AS first_lsn", "min(xid) AS first_xid", "max(if(op = 'C', lsn, NULL)) AS last_commit_lsn"
-    ).first()
 
+def _catch_up(log: ChangeLog, store: Store, replica: Replica, layouts: Sequence[Row]) -> None:
+    """Apply what the log has gained since the replica's stored position.
 
-def _layouts(messages: DataFrame, replica: Replica) -> list[Row]:
-    return collect_layouts(relation_layouts(distinct_messages(messages.where("is_relation"))), replica.name)
+    Usually that is the transactions with a new message: those committed since, and any that a straggler completes.
+    If the applied changes turn out to rest on something that no longer holds, such as the table's definition at their
+    time or a message that an earlier copy has replaced, the replica is rebuilt from the snapshot and the whole log.
+    """
+    table = replica.table(store)
+    applied_version, position = table.state.get("log_version", 0), table.state.get("commit_lsn", 0)
+
+    def premises(up_to: int) -> State:
+        return {
+            "key": list(replica.key),
+            "definitions": _definitions_before(layouts, up_to),
+            "log_revision": log.revision,
+            "snapshot_version": replica.snapshot(store).version,
+        }
+
+    types = column_types(layouts)
+    is_sound = all(table.state.get(name) == value for name, value in premises(position).items()) and all(
+        types.get(column.name) in (None, column.dataType.simpleString()) for column in table.schema
+    )
+    if is_sound and applied_version == log.version:
+        return
+    state = {"log_version": log.version, "commit_lsn": log.last_commit_lsn, **premises(log.last_commit_lsn)}
+    due = log.transactions_since(applied_version) if is_sound else log.read()
+    with cached(typed_changes(due, layouts, replica.key, replica.allowed_columns)) as changes:
+        applied = accepted(changes).where("op = 'I'") if replica.insert_only else accepted(changes)
+        images = applied.withColumn("_is_deleted", F.expr("op = 'D'")).drop("op", "deleted_ts")
+        if is_sound:
+            replica.rejects(store).append_new(rejected(changes), QUARANTINE_KEY)
+            table.append_new(images.withColumn("_is_folded", F.lit(False)), ["lsn"], state)
+        else:
+            replica.rejects(store).replace(rejected(changes))
+            if replica.snapshot_columns:
+                images = stack(replica.snapshot(store).read(), images)
+            table.replace(_newest(images, list(replica.key)).withColumn("_is_folded", F.lit(True)), state)
+
+
+def _winning_images(table: Table) -> DataFrame:
+    """The newest image of each key. Only the folded rows whose key has a later image are compared."""
+    key = [quoted(name) for name in table.state.get("key", ())]
+    if not key or "false" not in table.partitions():
+        return table.read().drop("_is_folded")
+    folded, recent = (table.read([is_folded]).drop("_is_folded") for is_folded in ("true", "false"))
+    contested = with_keys_in(folded, recent, key).unionByName(recent)
+    return without_keys_in(folded, recent, key).unionByName(latest_per_key(contested, key, ["lsn"]))
+
+
+def _newest(images: DataFrame, key: Sequence[str]) -> DataFrame:
+    return latest_per_key(images, [quoted(name) for name in key], ["lsn"]) if key else images
 
 
 def _definitions_before(layouts: Sequence[Row], position: int) -> str:
@@ -217,9 +283,3 @@ def _definitions_before(layouts: Sequence[Row], position: int) -> str:
             if layout.layout_from < position
         ]
     )
-
-
-def _has_contradiction(messages: DataFrame) -> bool:
-    """Whether two deliveries of one log position differ."""
-    content = F.xxhash64(*(name for name in messages.columns if name not in ARRIVAL_ORDER))
-    return not messages.groupBy("lsn").agg((F.min(content) < F.max(content)).alias("differ")).where("differ").isEmpty()

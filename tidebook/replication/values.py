@@ -8,9 +8,9 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tidebook.functions.logic import any_of, first_match, holds
+from tidebook.functions.logic import any_of, column_named, first_match, holds
 from tidebook.functions.text import convert_text
-from tidebook.operators.rows import collect_few, literal_rows
+from tidebook.operators.rows import literal_rows
 from tidebook.replication.messages import LAYOUT_COLUMNS, committed_changes
 from tidebook.sources.pages import ARRIVAL_ORDER, quarantined
 
@@ -29,9 +29,8 @@ TYPES_BY_ID = {
 NUMERIC_TYPE_ID = 1700
 UNCONSTRAINED_NUMERIC = "decimal(38,9)"
 MAX_PRECISION = 38
-
-# Layouts decide the output's schema, so they are collected, and their number is checked.
-MAX_LAYOUTS = 10_000
+# Changes and replicas have columns of their own under these names.
+RESERVED_COLUMNS = {"lsn", "op", "deleted_ts"}
 
 
 def column_type(type_id: int | None, modifier: int | None) -> str:
@@ -53,10 +52,16 @@ def convert_cell(text: Column, data_type: str) -> Column:
     return convert_text(text, data_type)
 
 
-def collect_layouts(layouts: DataFrame, relation_name: str) -> list[Row]:
-    """The `relation_layouts` of one table, oldest first."""
-    own = layouts.where(F.col("relation_name") == relation_name)
-    return sorted(collect_few(own, f"definitions of {relation_name}", MAX_LAYOUTS), key=lambda row: row.layout_from)
+def column_types(layouts: Sequence[Row]) -> dict[str, str]:
+    """Every column that a table's layouts name, with its newest type."""
+    columns = (column for layout in layouts for column in layout.columns or () if column and column.name is not None)
+    return {column.name: column_type(column.type_id, column.atttypmod) for column in columns}
+
+
+def key_columns(layouts: Sequence[Row]) -> list[str]:
+    """The columns of the primary key in a table's newest layout."""
+    columns = (column for layout in layouts[-1:] for column in layout.columns or () if column)
+    return [column.name for column in columns if column.part_of_pkey and column.name is not None]
 
 
 def typed_changes(
@@ -73,10 +78,13 @@ def typed_changes(
     types = dict(key)
     places = defaultdict(lambda: defaultdict(list))
     for layout in layouts:
-        for position, (name, type_id, modifier) in enumerate(layout.columns or ()):
+        for position, described in enumerate(layout.columns or ()):
+            name = described and described.name
             if name is not None and (name in key or allowed_columns is None or name in allowed_columns):
-                types[name] = column_type(type_id, modifier)
+                types[name] = column_type(described.type_id, described.atttypmod)
                 places[name][position, types[name]].append(layout.layout_from)
+    if clashing := RESERVED_COLUMNS.intersection(map(str.lower, types)):
+        raise ValueError(f"the column name {min(clashing)} is reserved")
 
     def cell(position: int, sent_as: str, data_type: str) -> Column:
         entry = F.get("cells", position)
@@ -97,7 +105,8 @@ def typed_changes(
         F.struct(F.col("relation_name").alias("resource"), *ARRIVAL_ORDER, "cells").alias("_origin"),
         F.when(has_unsent_cell, "cell not sent").alias("_rejection"),
     )
-    return typed.withColumn("_rejection", F.coalesce("_rejection", F.when(any_of(map(F.isnull, key)), "null key")))
+    lacks_key = any_of(column_named(name).isNull() for name in key)
+    return typed.withColumn("_rejection", F.coalesce("_rejection", F.when(lacks_key, "null key")))
 
 
 def accepted(typed: DataFrame) -> DataFrame:

@@ -1,15 +1,10 @@
-"""Small bookkeeping files and input sizes: the only things for which PySpark's JVM handles are needed."""
+"""Small bookkeeping files: the only things for which PySpark's JVM handles are needed."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's own estimate of the size of `rows`; for a scan, the size of its files."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+from pyspark.sql import SparkSession
 
 
 class Folder:

@@ -6,7 +6,7 @@ items. `page_items` gives each as a VARIANT, from which any field can be read; `
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tidebook.functions import payload
 from tidebook.functions.logic import first_match, quoted, translate
 from tidebook.operators.rows import first_per_key, latest_per_key
-from tidebook.sources.files import estimated_bytes
 
 # Items are ordered by run, then page, then place in the page's list.
 ARRIVAL_ORDER = ("run_at", "page_id", "position")
@@ -22,9 +21,8 @@ ARRIVAL_ORDER = ("run_at", "page_id", "position")
 LIST_KEYS = {"crm": "results", "telemetry": "results", "billing": "data", "app_db": "rows"}
 CHANGE_LOG, LOG_LIST_KEY = ("app_db", "changes"), "messages"
 END_MARK = "end of page"
-
-MIN_BYTES_PER_TASK = 512 * 1024
-AMPLE_BYTES_PER_CORE = 128 * 1024 * 1024
+# As a resource's list key, this says that each of its pages is one item rather than a list of them.
+WHOLE_PAGE = "$"
 
 
 def pages_of(pages: DataFrame, connector: str, *resources: str) -> DataFrame:
@@ -43,17 +41,6 @@ def _list_key() -> Column:
     )
 
 
-def _spread(pages: DataFrame) -> DataFrame:
-    """Share a modest input between the cores.
-
-    Spark splits files by their compressed size and a resource's pages lie together, so a few tasks would do all the
-    parsing. A large input has tasks enough and is not shuffled.
-    """
-    size, cores = estimated_bytes(pages), pages.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // MIN_BYTES_PER_TASK)
-    return pages.repartition(tasks, "page_id") if tasks > 1 and size < cores * AMPLE_BYTES_PER_CORE else pages
-
-
 def _framed_body() -> Column:
     """Spark ignores whatever follows the first JSON value, so a body is parsed inside a list with a known end."""
     return F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{END_MARK}"]')))
@@ -71,6 +58,10 @@ def _items(framed: Column, key: Column, items_type: str) -> Column:
     return F.when(_is_whole(framed), F.when(is_plain, by_path).otherwise(payload.extract(by_name, (), items_type)))
 
 
+def _page_as_item(framed: Column) -> Column:
+    return F.array(F.try_variant_get(framed, "$[0]", "variant"))
+
+
 def _header(framed: Column) -> Column:
     """What a page says besides its items; null unless it is one JSON object."""
     return F.when(_is_whole(framed), F.try_variant_get(framed, "$[0]", "struct<columns: array<string>>"))
@@ -89,15 +80,18 @@ def _entries(parsed: DataFrame, header: Column, *page_columns: str) -> DataFrame
     return judged.selectExpr(*page_columns, "problem", "posexplode_outer(_items) AS (position, item)")
 
 
-def page_entries(pages: DataFrame) -> DataFrame:
+def page_entries(pages: DataFrame, list_keys: Mapping[str, str] | None = None) -> DataFrame:
     """One row per `item`, plus one with a null `position` for each bad or empty page.
 
     A bad page has a `problem` and keeps its `body`. Pages that hold rows of bare values name them once, in
-    `columns`; those names are added as `value_names`.
+    `columns`; those names are added as `value_names`. `list_keys` overrides the usual key for some resources.
     """
-    framed = F.col("_framed")
-    contents = {"_items": _items(framed, _list_key(), "array<variant>"), "value_names": _header(framed)["columns"]}
-    parsed = _spread(pages).withColumn("_framed", _framed_body()).withColumns(contents)
+    framed, declared = F.col("_framed"), translate(F.col("resource"), list_keys or {})
+    items = F.when(declared == WHOLE_PAGE, F.when(_header(framed).isNotNull(), _page_as_item(framed))).otherwise(
+        _items(framed, F.coalesce(declared, _list_key()), "array<variant>")
+    )
+    contents = {"_items": items, "value_names": _header(framed)["columns"]}
+    parsed = pages.withColumn("_framed", _framed_body()).withColumns(contents)
     return _entries(parsed, _header(framed), *pages.columns, "value_names")
 
 
@@ -116,7 +110,7 @@ def typed_entries(pages: DataFrame, connector: str, resource: str, fields: str)
     )
     fits = F.expr("_direct.misfit IS NULL AND _direct.is_whole AND size(_direct.values) = 1")
     items = F.when(fits, F.get("_direct.values", 0)[key]).otherwise(_items(_framed_body(), F.lit(key), items_type))
-    parsed = _spread(pages_of(pages, connector, resource)).withColumn("_direct", direct).withColumn("_items", items)
+    parsed = pages_of(pages, connector, resource).withColumn("_direct", direct).withColumn("_items", items)
     return _entries(parsed, _header(_framed_body()), *pages.columns)
 
 

@@ -1,37 +1,35 @@
 """Parquet tables that change all at once or not at all.
 
 Overwriting a Parquet folder destroys the old rows before the new ones exist. Here every write goes to a folder of its
-own and is then published by a small numbered commit file, which lists the table's live folders together with the
-job's progress (`state`). A job that stops anywhere leaves the previous table and the matching progress in place.
+own and is then published by a small numbered commit file, which names the table's live folders together with the job's
+progress (`state`). A job that stops anywhere leaves the previous table and the matching progress in place.
 
-Nothing is ever deleted. Each table expects one writer at a time.
+The unit of change is a partition, or the whole table if it has none. Nothing is ever deleted, and each table expects
+one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
-from posixpath import basename, dirname
+from posixpath import dirname
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from tidebook.functions.logic import quoted
-from tidebook.operators.merge import stack, upsert, with_keys_in, without_keys_in
+from tidebook.operators.merge import stack, stored_matches, upsert, without_keys_in
+from tidebook.operators.rows import collect_few
 from tidebook.session import configure
 from tidebook.sources.files import Folder
 from tidebook.sources.scratch import cached
 
 WRITE_COLUMN = "_write"
-# A merge into a table with no more files than this rewrites them all, which is quicker than searching them first.
-FEW_FILES = 16
-COMPACTED = "compacted"
-APPENDS_PER_COMPACTION = 64
 
 State = Mapping[str, Any]
 Change = Callable[[DataFrame], DataFrame]
@@ -40,7 +38,7 @@ Combine = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
 @dataclass(frozen=True)
 class Commit:
-    """One version of a table. Its `paths` are folders under `data`, or single files where a merge took the others."""
+    """One version of a table. Its `paths` under `data` are whole writes, or the partitions that are left of one."""
 
     schema: dict | None = None
     paths: list[str] = field(default_factory=list)
@@ -50,16 +48,20 @@ class Commit:
 class Table:
     """A stored table as of the moment it was opened, plus the writes made through this object.
 
-    `partition_by` names a non-null column whose values are safe as folder names: dates, numbers or plain words.
-    Each write takes a `state` to record with its rows; entries that it doesn't mention are kept.
+    `partition_by` names a non-null column whose values are safe as folder names: dates, numbers or plain words. With
+    `partition_value` that column is computed for the folders only, and readers don't see it. Each write takes a
+    `state` to record with its rows; entries that it doesn't mention are kept.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: str | None = None, partition_value: Column | None = None
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = partition_by
-        self._data = f"{self.path}/data"
+        self._derived = {} if partition_value is None else {partition_by: partition_value}
         self._folder = Folder(spark, self.path)
+        self._data = f"{self.path}/data"
         self.version = self._newest_version()
         self._current = self._read_commit(self.version)
 
@@ -82,17 +84,19 @@ class Table:
         """An instant that was recorded in the state as ISO-8601 text, if it was."""
         return datetime.fromisoformat(self.state[name]) if name in self.state else None
 
-    def live_files(self) -> list[str]:
-        """The files of the current version. A retention policy may remove any other file under `data`."""
-        return self.read().inputFiles()
+    def partitions(self) -> list[str]:
+        """The values, as sorted text, of the partitions that hold rows."""
+        return sorted({folder.rpartition("=")[2] for folder in self._partition_folders()})
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """All rows, or those of the partitions with the given values (as text) without listing the others."""
-        return self._scan(self._current.paths if partitions is None else self._paths_in(partitions))
+        """All rows, or those of the partitions with the given values (as text) without opening the others."""
+        if partitions is None:
+            return self._scan(self._current.paths)
+        return self._scan(_among(self._partition_folders(), partitions))
 
     def appended_since(self, version: int) -> DataFrame:
-        """The rows that an append-only table gained after `version`. Read them before the table is compacted."""
-        return self._scan(self._uncompacted_paths() - set(self._read_commit(version).paths))
+        """The rows that the table gained after `version`, if it has only been appended to since."""
+        return self._scan(set(self._current.paths) - set(self._read_commit(version).paths))
 
     def replace(self, rows: DataFrame, state: State | None = None) -> None:
         """Make `rows` the whole table."""
@@ -111,57 +115,41 @@ class Table:
             self.replace(rows, state)
             return
         with cached(rows) as batch:
-            self.append(without_keys_in(batch, _matches(self.read(), batch, keys), keys), state)
+            self.append(without_keys_in(batch, stored_matches(self.read(), batch, keys), keys), state)
 
     def merge(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        state: State | None = None,
-        combine: Combine = upsert,
-        among: DataFrame | None = None,
+        self, rows: DataFrame, keys: Sequence[str], state: State | None = None, combine: Combine = upsert
     ) -> None:
-        """Merge `rows` (unique by `keys`), rewriting only the files that hold one of their keys.
+        """Merge `rows` (unique by `keys`) into the partitions that they belong to. A key must keep its partition.
 
-        `combine(stored, batch, keys)` decides what those files and the batch become; by default the batch row wins.
-        `among` narrows the search to the part of `read()` in which such keys can be.
+        `combine(stored, batch, keys)` decides what those partitions and the batch become; by default the batch wins.
         """
         if not self.exists:
             self.replace(rows, state)
-            return
-        with cached(rows) as batch:
-            files = set(map(_relative, self.live_files()))
-            if among is None and len(files) <= FEW_FILES:
-                hit = files
-            else:
-                hit = _files_holding(self.read() if among is None else among, batch, keys)
-            hit_folders = set(map(dirname, hit))
-            spared = {name for name in files - hit if dirname(name) in hit_folders}
-            kept = spared | (set(self._current.paths) - hit_folders - hit)
-            self._rewrite(hit, kept, lambda stored: combine(stored, batch, keys), state)
+        elif not self.partition_by:
+            self.replace(combine(self.read(), rows, keys), state)
+        else:
+            with cached(rows) as batch:
+                values = batch.withColumns(self._derived).select(F.col(self.partition_by).cast("string")).distinct()
+                touched = [value for (value,) in collect_few(values, "partitions in one batch")]
+                self.update(touched, lambda stored: combine(stored, batch, keys), state)
 
     def update(self, partitions: Collection[str], change: Change, state: State | None = None) -> None:
         """Replace the rows of some partitions by `change` of them. The result may add rows to any partition."""
-        replaced = self._paths_in(partitions)
-        self._rewrite(replaced, set(self._current.paths) - replaced, change, state)
-
-    def compact(self, appends: int = APPENDS_PER_COMPACTION) -> None:
-        """In each partition that has gathered this many appends, rewrite them as one. No row is rewritten twice."""
-        loose = self._uncompacted_paths()
-        per_partition = Counter(map(basename, loose))
-        if crowded := {path for path in loose if per_partition[basename(path)] >= appends}:
-            self._write(self._scan(crowded), set(self._current.paths) - crowded, None, COMPACTED)
+        folders = self._partition_folders()
+        replaced = _among(folders, partitions)
+        split = set(map(dirname, replaced))
+        kept = (set(self._current.paths) - split) | {folder for folder in folders if dirname(folder) in split}
+        self._rewrite(replaced, kept - replaced, change, state)
 
     def record(self, state: State) -> None:
         """Record progress that changed no rows."""
         self._publish(self._current.schema, self._current.paths, state)
 
-    def _uncompacted_paths(self) -> set[str]:
-        return {path for path in self._current.paths if not path.startswith(f"{WRITE_COLUMN}={COMPACTED}")}
-
-    def _paths_in(self, partitions: Collection[str]) -> set[str]:
-        folders = {f"{self.partition_by}={value}" for value in partitions}
-        return {path for path in self._current.paths if path.split("/")[1] in folders}
+    def _partition_folders(self) -> set[str]:
+        whole = {path for path in self._current.paths if not dirname(path)}
+        listed = {f"{write}/{name}" for write in whole for name in self._folder.names(f"data/{write}/*=*")}
+        return (set(self._current.paths) - whole) | listed
 
     def _rewrite(self, replaced: Iterable[str], kept: Iterable[str], change: Change, state: State | None) -> None:
         """Write `change` of the `replaced` paths' rows. If a column goes or changes type, no path can be `kept`."""
@@ -178,17 +166,14 @@ class Table:
         rows = reader.parquet(*(f"{self._data}/{path}" for path in sorted(paths)))
         return rows.selectExpr(*map(quoted, self.schema.names))
 
-    def _write(self, rows: DataFrame, kept: Iterable[str], state: State | None, kind: str = "version") -> None:
-        name = f"{WRITE_COLUMN}={kind}-{self.version + 1}-{uuid.uuid4().hex}"
-        if self.partition_by and rows.schema[self.partition_by].dataType != BooleanType():
+    def _write(self, rows: DataFrame, kept: Iterable[str], state: State | None) -> None:
+        name = f"{WRITE_COLUMN}=version-{self.version + 1}-{uuid.uuid4().hex}"
+        arranged = rows.withColumns(self._derived)
+        if self.partition_by and arranged.schema[self.partition_by].dataType != BooleanType():
             # Otherwise every task writes a file into every partition. A large partition is still split over tasks.
-            rows = rows.hint("rebalance", self.partition_by)
-        rows.write.parquet(f"{self._data}/{name}", partitionBy=self.partition_by)
-        if self.partition_by:
-            written = [f"{name}/{partition}" for partition in self._folder.names(f"data/{name}/{self.partition_by}=*")]
-        else:
-            written = [name]
-        self._publish(rows.schema.jsonValue(), sorted([*kept, *written]), state)
+            arranged = arranged.hint("rebalance", self.partition_by)
+        arranged.write.parquet(f"{self._data}/{name}", partitionBy=self.partition_by)
+        self._publish(rows.schema.jsonValue(), sorted([*kept, name]), state)
 
     def _publish(self, schema: dict | None, paths: list[str], state: State | None) -> None:
         commit = Commit(schema, paths, {**self.state, **(state or {})})
@@ -214,21 +199,9 @@ def _commit_name(version: int) -> str:
     return f"commits/{version:010d}.json"
 
 
-def _matches(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows with a key of a cached batch.
-
-    Counting fills the cache, so Spark knows the batch's size and checks a small one without shuffling the table.
-    """
-    return with_keys_in(stored, batch, keys) if batch.count() else stored.limit(0)
-
-
-def _files_holding(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> set[str]:
-    matched = _matches(stored.select(*keys, "_metadata.file_path"), batch, keys)
-    return {_relative(path) for (path,) in matched.select("file_path").distinct().collect()}
-
-
-def _relative(file_path: str) -> str:
-    return file_path[file_path.rindex(f"/{WRITE_COLUMN}=") + 1 :]
+def _among(folders: Iterable[str], partitions: Collection[str]) -> set[str]:
+    wanted = set(partitions)
+    return {folder for folder in folders if folder.rpartition("=")[2] in wanted}
 
 
 class Store:
@@ -238,9 +211,9 @@ class Store:
         self.spark = configure(spark)
         self.path = path.rstrip("/")
 
-    def table(self, name: str, partition_by: str | None = None) -> Table:
+    def table(self, name: str, partition_by: str | None = None, partition_value: Column | None = None) -> Table:
         """Open the table of this name, which need not exist yet."""
-        return Table(self.spark, f"{self.path}/{name}", partition_by)
+        return Table(self.spark, f"{self.path}/{name}", partition_by, partition_value)
 
     def area(self, name: str) -> Store:
         """The folder of tables with this name inside this one."""

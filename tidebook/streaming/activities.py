@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from tidebook.models import staging
 from tidebook.models.sales import sales_activities
 from tidebook.operators.rows import latest_per_key
+from tidebook.plans.marts import mart_table
 from tidebook.sources.raw import LOAD_STAMP, id_column
 from tidebook.sources.scratch import cached
 from tidebook.sources.store import Store
@@ -16,9 +17,9 @@ ACTIVITIES_TABLE = "sales_activities"
 
 
 def merge_activities(batch: DataFrame, known_companies: DataFrame, store: Store) -> None:
-    """Merge a batch of raw engagements on their id, with the account of each from `company_accounts`."""
+    """Merge a batch of raw engagements into their weeks, with the account of each from `company_accounts`."""
     engagements = staging.engagements(latest_per_key(batch, [id_column("crm_engagements")], [LOAD_STAMP]))
-    store.table(ACTIVITIES_TABLE).merge(sales_activities(engagements, known_companies), ["activity_id"])
+    mart_table(store, ACTIVITIES_TABLE).merge(sales_activities(engagements, known_companies), ["activity_id"])
 
 
 def track_activities(stream: DataFrame, known_companies: DataFrame, store: Store, every: str | None = None) -> None:

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
+from tidebook.replication.log import ChangeLog
 from tidebook.replication.messages import LOG_RESOURCE, log_entries
-from tidebook.replication.replicas import REPLICAS, Replica, apply_log, load_snapshots, store_messages, stored_log
+from tidebook.replication.replicas import ALL_TABLES, Publication, apply_log, require_replicated
 from tidebook.sources.pages import CHANGE_LOG, pages_of
 from tidebook.sources.scratch import cached
 from tidebook.sources.store import Store
@@ -18,21 +17,21 @@ def track_changes(
     stream: DataFrame,
     snapshot_pages: DataFrame,
     store: Store,
-    replicas: Sequence[Replica] = REPLICAS,
+    publication: Publication = ALL_TABLES,
     every: str | None = None,
 ) -> None:
     """Start each replica from its snapshot among `snapshot_pages`, once, and apply the log pages as they arrive.
 
     A change, its commit and its table's definition may come in different batches, in any order and more than once.
+    A table that can't be replicated stops the stream, once the batch has been applied to the others.
     """
 
     def apply_batch(pages: DataFrame) -> None:
         with cached(log_entries(pages)) as entries:
-            store_messages(entries, store)
-        apply_log(store, replicas)
+            ChangeLog(store).add(entries)
+        require_replicated(apply_log(snapshot_pages, store, publication))
 
-    load_snapshots(snapshot_pages, store, replicas)
     run_stream(pages_of(stream, *CHANGE_LOG), store, LOG_RESOURCE, apply_batch, every)
-    if not stored_log(store).exists:
+    if not ChangeLog(store).version:
         # No page has arrived yet, and the replicas should still show their snapshots.
         apply_batch(snapshot_pages.limit(0))
