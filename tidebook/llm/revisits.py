@@ -42,7 +42,7 @@ def resolve_revisits(
         linked = lookup(revisits, _originals(index, period_seconds), "moment")
         responses = index.where("NOT is_revisit").groupBy(F.col("capture_key").alias("original_key"))
         originals = responses.agg(
-            F.any_value(F.struct("record_id", "captured_at", "payload_digest", "headers")).alias("original"),
+            F.max(F.struct("record_id", "captured_at", "payload_digest", "headers")).alias("original"),
             F.count("*").alias("copies"),
         )
         judged = lookup(linked, originals, "original_key").withColumn("outcome", _outcome())
@@ -66,8 +66,8 @@ def resolve_revisits(
 
 def _capture_key() -> Column:
     """Equal for repeated rows, and different for captures that only share an id."""
-    described = F.to_json(F.struct("record_id", "url", F.unix_micros("captured_at"), "payload_digest", "headers"))
-    return F.unhex(F.md5(F.concat(described, F.xxhash64("payload").cast("string"))))
+    parts = ("record_id", F.unix_micros("captured_at"), F.xxhash64("payload"), "url")
+    return F.unhex(F.md5(F.concat_ws(" ", *parts)))
 
 
 def _index(captures: DataFrame) -> DataFrame:
@@ -150,6 +150,6 @@ def _with_payloads(revisits: DataFrame, captures: DataFrame) -> DataFrame:
     """Payloads are shuffled once, in a join that can split a hot original; only repeated ones are shuffled again."""
     payloads = captures.where(IS_FULL_RESPONSE).select(_capture_key().alias("original_key"), "payload")
     of_single, of_repeated = revisits.where("NOT has_copies"), revisits.where("has_copies")
-    repeated = lookup(payloads, of_repeated.select("original_key").distinct(), "original_key", "left_semi")
+    repeated = lookup(of_repeated.select("original_key").distinct(), payloads, "original_key", "inner")
     once = first_per_key(repeated, ["original_key"], [F.length("payload")])
     return lookup(of_single, payloads, "original_key").unionByName(lookup(of_repeated, once, "original_key"))

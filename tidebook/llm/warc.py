@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidebook.functions.logic import holds
 from tidebook.llm.batches import SLICE_BYTES
 
 BLANK_LINE = "\r\n\r\n"
@@ -58,30 +59,33 @@ def parse_records(records: DataFrame) -> DataFrame:
     as a list of lower-cased `name` and `value`, the `payload` as it was sent, and `is_complete`. What a null, empty or
     malformed record doesn't state is null. A record that is cut short or marked as truncated is not complete.
     """
-    record = F.col("record")
-    declared = header(F.col("fields"), "content-length").try_cast("int")
-    block = F.substring(record, F.octet_length(_head(record)) + len(BLANK_LINE) + 1, declared)
-    blocks = (
-        records.select(record.cast("binary"))
-        .withColumn("fields", F.when(F.startswith(record, F.lit(b"WARC/")), _fields(_head(record))))
-        .select("fields", declared.alias("declared"), block.alias("block"))
-    )
-    fields, block = F.col("fields"), F.col("block")
-    is_http = F.startswith(block, F.lit(b"HTTP/"))
-    body = F.substring(block, F.octet_length(_head(block)) + len(BLANK_LINE) + 1, F.length(block))
-    status = F.regexp_extract(F.make_valid_utf8(_head(block)), r"^HTTP/\S+ +([0-9]{3})", 1).try_cast("int")
-    is_complete = (F.length(block) == F.col("declared")) & header(fields, "warc-truncated").isNull()
-    return blocks.select(
+    record, fields, block = F.col("record"), F.col("fields"), F.col("block")
+    declared = header(fields, "content-length").try_cast("int")
+    is_complete = (F.length(block) == declared) & header(fields, "warc-truncated").isNull()
+    envelope = F.struct(
         header(fields, "warc-record-id").alias("record_id"),
         F.lower(header(fields, "warc-type")).alias("warc_type"),
         F.btrim(header(fields, "warc-target-uri"), F.lit("<>")).alias("url"),
         header(fields, "warc-date").try_cast("timestamp").alias("captured_at"),
         header(fields, "warc-payload-digest").alias("payload_digest"),
-        F.when(is_http, status).alias("status"),
-        F.when(is_http, _fields(_head(block))).alias("headers"),
-        F.when(is_http, body).otherwise(block).alias("payload"),
-        F.coalesce(is_complete, F.lit(False)).alias("is_complete"),
+        holds(is_complete).alias("is_complete"),
+        block,
+    )
+    # No filter is pushed below a generator, where it would parse the record again for every column that it names.
+    envelopes = (
+        records.select(record.cast("binary"))
+        .withColumn("fields", F.when(F.startswith(record, F.lit(b"WARC/")), _fields(_head(record))))
+        .withColumn("block", _body(record, declared))
+        .select(F.inline(F.array(envelope)))
     )
+    status_line = F.make_valid_utf8(F.substring(block, 1, len("HTTP/1.1 200")).cast("string"))
+    is_http = F.startswith(block, F.lit(b"HTTP/"))
+    http = {
+        "status": F.regexp_extract(status_line, r"^HTTP/\S+ ([0-9]{3})", 1).try_cast("int"),
+        "headers": F.when(is_http, _fields(_head(block))),
+        "payload": F.when(is_http, _body(block, F.length(block))).otherwise(block),
+    }
+    return envelopes.withColumns(http).drop("block")
 
 
 def header(headers: Column, name: str) -> Column:
@@ -109,6 +113,10 @@ def _head(message: Column) -> Column:
     return F.substring_index(message.cast("string"), BLANK_LINE, 1)
 
 
+def _body(message: Column, length: Column) -> Column:
+    return F.substring(message, F.octet_length(_head(message)) + len(BLANK_LINE) + 1, length)
+
+
 def _fields(head: Column) -> Column:
     unfolded = F.regexp_replace(F.make_valid_utf8(head), r"\r\n[ \t]+", " ")
     lines = F.filter(F.split(unfolded, "\r\n"), lambda line, number: (number > 0) & line.contains(":"))
