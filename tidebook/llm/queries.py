@@ -26,7 +26,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be of good quality, by the vote of the labelled documents most like it."""
     docs = read_table(spark, data_dir, "documents")
     model = quality.fit_quality_model(docs, _training_labels(spark, data_dir, "quality", QUALITY_HOLD_OUT))
-    return _with_verdicts(quality.score_quality(docs, model), QUALITY_HOLD_OUT, QUALITY_THRESHOLD)
+    return _with_predictions(quality.score_quality(docs, model), QUALITY_HOLD_OUT, QUALITY_THRESHOLD)
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
@@ -38,7 +38,7 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be toxic, with the terms and labelled examples that say so."""
     scores = toxicity.score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
-    return _with_verdicts(scores, TOXICITY_HOLD_OUT, toxicity.THRESHOLD)
+    return _with_predictions(scores, TOXICITY_HOLD_OUT, toxicity.THRESHOLD)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ def _training_labels(spark: SparkSession, data_dir: str, label: str, hold_out: t
     return labels.select("doc_id", F.col(label).alias("label"))
 
 
-def _with_verdicts(scores: DataFrame, hold_out: tuple[int, int], threshold: float) -> DataFrame:
+def _with_predictions(scores: DataFrame, hold_out: tuple[int, int], threshold: float) -> DataFrame:
     return scores.select(
         "doc_id",
         in_fold(*hold_out).alias("held_out"),

@@ -58,8 +58,10 @@ class TermSpace(NamedTuple):
     with_style: bool
 
     def vectors(self, texts: pa.Array) -> SparseRows:
-        """Unit vectors of `(1 + ln(count)) * idf`. A text without any of the terms has an empty row."""
+        """Unit vectors of `(1 + ln(count)) * idf`. A text with no term but `OTHER_TERMS` has an empty row."""
         owners, columns, counts = _count(self.terms, texts, self.with_style)
+        has_terms = np.isin(owners, owners[columns != self.terms.index(OTHER_TERMS).as_py()])
+        owners, columns, counts = owners[has_terms], columns[has_terms], counts[has_terms]
         weights = (1 + np.log(counts)) * self.idf[columns]
         weights /= np.sqrt(np.bincount(owners, weights**2))[owners]
         return SparseRows(offsets_of(np.bincount(owners, minlength=len(texts))), columns, weights)

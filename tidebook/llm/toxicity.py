@@ -13,7 +13,7 @@ from tidebook.llm.batches import offsets_of, text_function
 from tidebook.llm.block_max import BlockMaxIndex, build_index
 from tidebook.llm.documents import ids_and_texts
 from tidebook.llm.examples import labelled_examples
-from tidebook.llm.terms import OTHER_TERMS, SparseRows, TermSpace, example_vectors, label_counts, term_space
+from tidebook.llm.terms import OTHER_TERMS, TermSpace, example_vectors, label_counts, term_space
 from tidebook.sources.scratch import materialize
 
 THRESHOLD = 0.3
@@ -43,13 +43,13 @@ class ToxicityModel(NamedTuple):
         """Each text's score, the telling terms in it, and its nearest examples."""
         vectors = self.space.vectors(texts)
         votes, evidence = np.zeros(len(texts)), [()] * len(texts)
-        is_telling = _is_telling(vectors, self.space)
-        for row in np.unique(vectors.owners()[is_telling]):
+        for row in np.flatnonzero(np.diff(vectors.bounds)):
             _, terms, weights = vectors.rows(row, row + 1)
             nearest, cosines = self.index.nearest(terms, weights, self.neighbours)
             votes[row] = _vote(self.labels[nearest], cosines)
             evidence[row] = list(zip(self.example_ids[nearest], self.labels[nearest], cosines, strict=True))
         scores = pa.array(np.interp(votes, *self.calibration))
+        is_telling = vectors.columns != self.space.terms.index(OTHER_TERMS).as_py()
         bounds = offsets_of(is_telling)[vectors.bounds].astype(np.int32)
         found = pa.ListArray.from_arrays(bounds, self.space.terms.take(vectors.columns[is_telling]))
         fields = {"score": scores, "terms": found, "evidence": pa.array(evidence, EVIDENCE_TYPE)}
@@ -72,7 +72,7 @@ def fit_toxicity_model(
     ids, known, vectors = example_vectors(examples, space)
     index = build_index(vectors, len(space.terms))
     votes = np.zeros(len(ids))
-    for row in np.unique(vectors.owners()[_is_telling(vectors, space)]):
+    for row in np.flatnonzero(np.diff(vectors.bounds)):
         _, terms, weights = vectors.rows(row, row + 1)
         nearest, cosines = index.nearest(terms, weights, neighbours + 1)
         others = np.flatnonzero(nearest != row)[:neighbours]
@@ -139,7 +139,3 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
 def _vote(labels: np.ndarray, cosines: np.ndarray) -> float:
     weights = cosines / (1 - cosines + DISTANCE_FLOOR)
     return weights @ labels / (weights.sum() + ABSTENTION)
-
-
-def _is_telling(vectors: SparseRows, space: TermSpace) -> np.ndarray:
-    return vectors.columns != space.terms.index(OTHER_TERMS).as_py()
