@@ -18,6 +18,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
 from tidebook.operators.rows import collect_few, literal_rows
 
@@ -74,7 +75,7 @@ def mix_sources(
 
     A null source is a source like any other, named None in `weights`. Rows of a source without a positive weight are
     not `in_mix` and have a null schedule. A source's order is a hash of `seed` and `doc_id`; rows that share an id, or
-    have none, take consecutive places. Texts are not looked at.
+    have none, take consecutive places, in the order of a hash of their other numbers and texts.
     """
     sources = sorted((name for name in weights if weights[name] > 0), key=lambda name: (name is None, name))
     divisor = math.gcd(*(weights[name] for name in sources))
@@ -142,5 +143,8 @@ def _number_within_streams(rows: DataFrame, seed: int, n_rows: int) -> DataFrame
             F.sum("count").over(stream).alias("size"),
         )
     )
-    place = F.row_number().over(Window.partitionBy("stream", "shard").orderBy("lot", "row.doc_id"))
+    fields = rows.schema["row"].dataType
+    plain = (field.name for field in fields if isinstance(field.dataType, NumericType | StringType))
+    content = F.xxhash64(*(F.col("row")[name] for name in plain))
+    place = F.row_number().over(Window.partitionBy("stream", "shard").orderBy("lot", content))
     return sharded.join(shards, ["stream", "shard"]).withColumn("number", F.col("before") + place - 1)

@@ -72,8 +72,10 @@ def remove_repeated_passages(
         code, hot = _census(texts.select("text"), window_words, bucket_windows, slice_bytes)
         split = partial(_super_kmers, width=window_words, code=code, hot=hot)
         returns = f"{RUN_COLUMNS}, bucket long, packed binary"
+        # Which windows travel depends on the slices, so a task that is run again must cut the same ones.
+        in_order = texts.select("key.*", "text").sortWithinPartitions("id", "text_hash")
         repeats = materialize(
-            map_slices(texts.select("key.*", "text"), split, returns, slice_bytes)
+            map_slices(in_order, split, returns, slice_bytes)
             .repartition("bucket")
             .sortWithinPartitions("bucket")
             .mapInArrow(partial(_repeats_in_buckets, width=window_words, slice_bytes=slice_bytes), RUN_COLUMNS)
