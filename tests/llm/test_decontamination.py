@@ -50,7 +50,8 @@ def test_items_are_found_only_with_consistent_slots(spark, spark_settings, items
     report = contamination_report(docs, items, matching)
     expected = {n: (bool(held), held, changed) for n, (_, held, changed) in enumerate(CASES)}
     assert by_key(report, "doc_id", "contaminated", "item_ids", "is_reparameterised") == expected
-    assert ("Broadcast" in plan_of(report)) == bool(matching.max_broadcast_windows)
+    assert ("BroadcastHashJoin [window_hash" in plan_of(report)) == bool(matching.max_broadcast_windows)
+    assert ("sieve_bits" in plan_of(report)) == (not matching.max_broadcast_windows)
     assert "Python" not in plan_of(report)
 
 

@@ -45,6 +45,8 @@ SENTENCE_OPENERS = """
 
 # In a template a slot is its kind, and any other word is its hash.
 NUMBER, NAME, UNIT = range(3)
+# The bitmap that stands in for a benchmark too large to broadcast has at most two to this power of 64-bit words.
+SIEVE_BITS = 22
 
 
 @dataclass(frozen=True)
@@ -72,13 +74,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     """
     windows = materialize(_item_windows(benchmark, matching))
     counts = dict(windows.groupBy("width").count().collect())
-    if sum(counts.values()) <= matching.max_broadcast_windows:
-        windows = F.broadcast(windows)
-
     tokens = ids_and_texts(docs).select(document_key().alias("key"), "doc_id", _tokens().alias("tokens"))
     templates = tokens.withColumn("template", _template(F.lit(True)))
     sized = templates.withColumn("width", F.explode(F.lit(sorted(counts) or [matching.window])))
     found = _windows(sized, matching).select("key", "doc_id", F.col("start").alias("found_at"), "window_hash", "words")
+    if sum(counts.values()) <= matching.max_broadcast_windows:
+        windows = F.broadcast(windows)
+    else:
+        found = _sieve(found, windows)
     hits = found.join(windows, "window_hash").selectExpr(
         "key",
         "doc_id",
@@ -186,6 +189,15 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     )
 
 
+def _sieve(found: DataFrame, windows: DataFrame) -> DataFrame:
+    """The `found` windows whose bit is set in a bitmap of the benchmark's, so that few others have to be shuffled."""
+    word = F.shiftrightunsigned("window_hash", 64 - SIEVE_BITS)
+    bit = F.expr("shiftleft(1L, int(window_hash & 63))")
+    bitmap = windows.groupBy(word.alias("sieve_word")).agg(F.bit_or(bit).alias("sieve_bits"))
+    is_set = (word == F.col("sieve_word")) & (F.col("sieve_bits").bitwiseAND(bit) != 0)
+    return found.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def _keep_consistent(alignments: DataFrame) -> DataFrame:
     """The item's positions that each alignment `covers`.
 
