@@ -8,12 +8,15 @@ them; rows without an id take part like any other; and no rows in gives no rows
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.llm import decontamination, mixing, pii, simhash, toxicity
 from tidebook.llm.documents import read_table
 from tidebook.llm.queries import toxicity_model
+from tidebook.session import get_session
 from tidebook.sources.scratch import materialize, releasing_shuffles
 
 
@@ -62,3 +65,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in STAGES:
             docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline from the command line, and write the training mix to a new folder."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the training mix")
+    paths = parser.parse_args(arguments)
+    run(get_session(), paths.corpus).write.parquet(paths.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -1,4 +1,4 @@
-"""The stages from raw documents to a training mix."""
+"""The stages from raw documents to a training mix. The insult and the address are made up for the test."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -42,7 +42,8 @@ def test_each_stage_does_its_part_and_keeps_the_rest(spark, folder):
 
     before, after = (dict(result.groupBy("source").count().collect()) for result in (masked, mix))
     assert after["large"] < before["large"] and after["small"] > before["small"]
-    assert rows(corpus_pipeline.run(spark, folder), "position", "doc_id") == rows(mix, "position", "doc_id")
+    corpus_pipeline.main([folder, f"{folder}/mix"])
+    assert rows(spark.read.parquet(f"{folder}/mix"), "position", "doc_id") == rows(mix, "position", "doc_id")
 
 
 @pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES])
