@@ -131,4 +131,4 @@ def test_with_nothing_to_learn_from_the_score_is_a_constant(spark, store):
     )
     assert rows(score_churn_risk(warehouse, store, CUT_OFF), "churned", "churn_probability") == [(True, 0.5)]
     assert rows(score_trials(warehouse, store, SCORED_FROM, MATURE_BEFORE)) == [("w", False, True, 0.5)]
-    assert store.read("quality").first().area_under_roc is None
+    assert rows(store.read("quality"), "area_under_roc", "is_base_rate") == [(None, True)]

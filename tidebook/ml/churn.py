@@ -95,5 +95,5 @@ def score_churn_risk(warehouse: Warehouse, store: Store, cut_off: date) -> DataF
     model.save(store.table("model"))
     current = examples.where(F.col("cut_off") == cut_off)
     scores = store.save("scores", current.select(*NON_FEATURES, model.probability().alias("churn_probability")))
-    store.save("quality", score_quality(scores, "churn_probability", "churned"))
+    store.save("quality", score_quality(model, scores, "churn_probability", "churned"))
     return scores

@@ -29,6 +29,7 @@ QUALITY_COLUMNS = {
     "mean_probability": "double",
     "brier_score": "double",
     "area_under_roc": "double",
+    "is_base_rate": "boolean",
 }
 
 
@@ -71,11 +72,15 @@ class Scorecard:
         return 1 / (1 + F.exp(-log_odds))
 
 
-def score_quality(scored: DataFrame, probability: str, label: str) -> DataFrame:
-    """One row on how well probabilities match outcomes. The area under the ROC curve needs both outcomes."""
+def score_quality(model: Scorecard, scored: DataFrame, probability: str, label: str) -> DataFrame:
+    """One row on how well a model's probabilities match outcomes, and whether it had too few examples to learn from.
+
+    The area under the ROC curve needs both outcomes.
+    """
     pairs = scored.select(F.col(probability).alias("rawPrediction"), F.col(label).cast("double").alias("label"))
     total, positives, mean, brier = pairs.selectExpr(
         "count(*)", "count_if(label = 1)", "avg(rawPrediction)", "avg(pow(rawPrediction - label, 2))"
     ).first()
     area = BinaryClassificationEvaluator().evaluate(pairs) if 0 < positives < total else None
-    return literal_rows(scored.sparkSession, QUALITY_COLUMNS, [(total, positives, mean, brier, area)])
+    figures = (total, positives, mean, brier, area, not model.weights)
+    return literal_rows(scored.sparkSession, QUALITY_COLUMNS, [figures])

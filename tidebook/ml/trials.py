@@ -66,5 +66,5 @@ def score_trials(warehouse: Warehouse, store: Store, scored_from: datetime, matu
         model.probability().alias("conversion_probability"),
     )
     scores = store.save("scores", scored)
-    store.save("quality", score_quality(scores.where("is_mature"), "conversion_probability", "converted"))
+    store.save("quality", score_quality(model, scores.where("is_mature"), "conversion_probability", "converted"))
     return scores
