@@ -23,15 +23,17 @@ def track_changes(
     """Start each replica from its snapshot among `snapshot_pages`, once, and apply the log pages as they arrive.
 
     A change, its commit and its table's definition may come in different batches, in any order and more than once.
-    A table that can't be replicated stops the stream, once the batch has been applied to the others.
+    A table that can't be replicated is reported and tried again with each batch; if it still can't when the stream
+    ends, that is an error.
     """
 
     def apply_batch(pages: DataFrame) -> None:
         with cached(log_entries(pages)) as entries:
             ChangeLog(store).add(entries)
-        require_replicated(apply_log(snapshot_pages, store, publication))
+        apply_log(snapshot_pages, store, publication)
 
     run_stream(pages_of(stream, *CHANGE_LOG), store, LOG_RESOURCE, apply_batch, every)
     if not ChangeLog(store).version:
         # No page has arrived yet, and the replicas should still show their snapshots.
         apply_batch(snapshot_pages.limit(0))
+    require_replicated(apply_log(snapshot_pages, store, publication))
