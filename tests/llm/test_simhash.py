@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tests.helpers import rows
-from tests.llm.corpora import MANY_PARTITIONS, documents, odd_rows, prose
+from tests.llm.corpora import MANY_PARTITIONS, documents, odd_rows, plan_of, prose
 from tidebook.llm.gray_index import gray_rank, near_links
 from tidebook.llm.simhash import drop_near_duplicates, near_duplicate_groups
 
@@ -76,10 +76,12 @@ def test_neighbours_in_gray_order_differ_in_one_bit(spark):
     assert ordered == [n ^ n >> 1 for n in range(64)]
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+def test_exactly_one_row_of_each_group_stays_after_one_shuffle_of_the_texts(spark, spark_settings):
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     docs = documents(spark, [(7, "a b c"), (5, "A b  c"), (5, "other text"), (None, "no id"), *odd_rows("copied")])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
+    assert plan_of(kept).partition("LocalTableScan")[0].count("Exchange") == 1
     assert rows(kept, "doc_id", "key") == [(doc_id, "key") for doc_id in (None, 5, 5, 9000, 9003, 9004)]
 
 

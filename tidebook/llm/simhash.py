@@ -41,15 +41,15 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Exactly one row of each near-duplicate group: that with the smallest id, and one of them if it is repeated."""
-    key, copy = unused_name(docs, "key"), unused_name(docs, "copy")
-    grouped = _with_leaders(docs, shingle_words, max_distance, PAGE_SIZE)
-    leaders = grouped.where("key = leader").select(F.col("key").alias(key)).distinct()
+    *key, copy = (unused_name(docs, name) for name in ("id", "text_hash", "copy"))
+    leaders = _with_leaders(docs, shingle_words, max_distance, PAGE_SIZE).where("key = leader").select("key.*")
+    # As two plain columns the key needs no cast, so the join reuses the window's shuffle of the texts.
     return (
-        docs.withColumn(key, document_key())
-        .withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy("doc_id")))
+        docs.withColumns(dict(zip(key, (document_key()[part] for part in leaders.columns), strict=True)))
+        .withColumn(copy, F.row_number().over(Window.partitionBy(*key).orderBy("doc_id")))
         .where(F.col(copy) == 1)
-        .join(leaders, key, "left_semi")
-        .drop(key, copy)
+        .join(leaders.toDF(*key).distinct(), key, "left_semi")
+        .drop(*key, copy)
     )
 
 
