@@ -60,6 +60,13 @@ def test_a_merge_rewrites_only_the_partitions_of_its_rows(spark, store):
     assert (store.read("t").columns, len(table.partitions())) == (["id", "value"], 21)
 
 
+def test_a_merge_into_a_table_stored_without_partitions_doubles_nothing(spark, store):
+    store.save("t", spark.range(4))
+    table = store.table("t", "half", F.col("id") % 2)
+    table.merge(spark.range(3, 5), ["id"])
+    assert (rows(table.read()), table.partitions()) == (list(zip(range(5))), ["0", "1"])
+
+
 def test_columns_may_appear_and_change_type(spark, store):
     table = store.table("t")
     table.append(frame(spark, "id int, code bigint, size int", [{"id": 1, "code": 7, "size": 1}]))

@@ -143,7 +143,7 @@ def run_refresh(context: Context, args: Namespace) -> bool:
 
 
 def run_fold(context: Context, args: Namespace) -> bool:
-    """Settle what has been appended to replicas, usage counters and lead alerts, so that they are quick to read."""
+    """Settle what has been appended to replicas and streamed tables, so that they are quick to read."""
     fold_replicas(context.lake.connectors.area("app_db"))
     fold_replicas(context.lake.streamed_replicas)
     events.fold_tables(context.lake.streams)

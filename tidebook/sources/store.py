@@ -43,6 +43,7 @@ class Commit:
     schema: dict | None = None
     paths: list[str] = field(default_factory=list)
     state: dict[str, Any] = field(default_factory=dict)
+    partition_by: str | None = None
 
 
 class Table:
@@ -88,6 +89,11 @@ class Table:
         """The values, as sorted text, of the partitions that hold rows."""
         return sorted({folder.rpartition("=")[2] for folder in self._partition_folders()})
 
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The values, as text, of the partitions to which `rows` belong."""
+        values = rows.withColumns(self._derived).select(F.col(self.partition_by).cast("string")).distinct()
+        return [value for (value,) in collect_few(values, "partitions in one batch")]
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of the partitions with the given values (as text) without opening the others."""
         if partitions is None:
@@ -126,13 +132,11 @@ class Table:
         """
         if not self.exists:
             self.replace(rows, state)
-        elif not self.partition_by:
+        elif not self.partition_by or self.partition_by != self._current.partition_by:
             self.replace(combine(self.read(), rows, keys), state)
         else:
             with cached(rows) as batch:
-                values = batch.withColumns(self._derived).select(F.col(self.partition_by).cast("string")).distinct()
-                touched = [value for (value,) in collect_few(values, "partitions in one batch")]
-                self.update(touched, lambda stored: combine(stored, batch, keys), state)
+                self.update(self.partitions_of(batch), lambda stored: combine(stored, batch, keys), state)
 
     def update(self, partitions: Collection[str], change: Change, state: State | None = None) -> None:
         """Replace the rows of some partitions by `change` of them. The result may add rows to any partition."""
@@ -144,7 +148,7 @@ class Table:
 
     def record(self, state: State) -> None:
         """Record progress that changed no rows."""
-        self._publish(self._current.schema, self._current.paths, state)
+        self._publish(self._current.schema, self._current.paths, state, self._current.partition_by)
 
     def _partition_folders(self) -> set[str]:
         whole = {path for path in self._current.paths if not dirname(path)}
@@ -173,10 +177,10 @@ class Table:
             # Otherwise every task writes a file into every partition. A large partition is still split over tasks.
             arranged = arranged.hint("rebalance", self.partition_by)
         arranged.write.parquet(f"{self._data}/{name}", partitionBy=self.partition_by)
-        self._publish(rows.schema.jsonValue(), sorted([*kept, name]), state)
+        self._publish(rows.schema.jsonValue(), sorted([*kept, name]), state, self.partition_by)
 
-    def _publish(self, schema: dict | None, paths: list[str], state: State | None) -> None:
-        commit = Commit(schema, paths, {**self.state, **(state or {})})
+    def _publish(self, schema: dict | None, paths: list[str], state: State | None, partition_by: str | None) -> None:
+        commit = Commit(schema, paths, {**self.state, **(state or {})}, partition_by)
         self._folder.create_text(_commit_name(self.version + 1), json.dumps(asdict(commit)))
         self.version += 1
         self._current = commit
