@@ -64,6 +64,25 @@ def test_tempered_weights(docs):
     assert tempered_weights(docs, resolution=61) == roots
 
 
+def test_a_tiny_source_is_not_rounded_out_of_the_mix(docs):
+    weights = tempered_weights(docs, resolution=10)
+    assert weights == {"web": 5, "code": 2, "books": 2, None: 1, "spam": 1, "unlisted": 1}
+
+
+def test_rows_that_share_an_id_are_numbered_by_several_tasks(spark, spark_settings):
+    spark_settings(MANY_PARTITIONS)
+    crowd = spark.range(1200).selectExpr(
+        "CASE WHEN id < 400 THEN NULL WHEN id < 1000 THEN 7 ELSE id END AS doc_id",
+        "'web' AS source",
+        "if(id < 500, string(id), 'repeated') AS text",
+    )
+    mix = mix_sources(crowd, {"web": 1}, max_shard_rows=100).withColumn("task", F.spark_partition_id())
+    split = rows(mix, "position", "doc_id", "text", "task")
+    assert [row[:3] for row in split] == rows(mix_sources(crowd, {"web": 1}), "position", "doc_id", "text")
+    assert len({task for _, doc_id, text, task in split if (doc_id, text) == (7, "repeated")}) > 1
+    assert len({task for _, doc_id, _, task in split if doc_id is None}) > 1
+
+
 def test_odd_rows_and_no_rows(spark):
     odd = documents(spark, odd_rows("text")).withColumn("source", F.lit(None).cast("string"))
     assert rows(mix_sources(odd, tempered_weights(odd)), "position", "epoch") == [(n, 0) for n in range(8)]

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from tidebook.operators.rows import collect_few, literal_rows
+from tidebook.sources.scratch import materialize
 
 BLOCK_DOCS = 8
 RESOLUTION = 10_000
@@ -29,6 +30,8 @@ MAX_PERIOD = 100_000
 # A source is numbered in shards of about this many rows, and in no fewer shards than these bits give.
 SHARD_ROWS = 20_000
 MIN_SHARD_BITS = 8
+# Only rows that share an id, or have none, can crowd a shard beyond this.
+MAX_SHARD_ROWS = 100_000
 
 SCHEDULE_COLUMNS = ("target_weight", "epoch", "block", "release", "deadline", "slot", "position", "in_mix")
 
@@ -36,12 +39,13 @@ SCHEDULE_COLUMNS = ("target_weight", "epoch", "block", "release", "deadline", "s
 def tempered_weights(docs: DataFrame, exponent: float = 0.5, resolution: int = RESOLUTION) -> dict[str | None, int]:
     """Weights in proportion to each source's number of rows raised to `exponent`, rounded to parts of `resolution`.
 
-    An exponent of 1 keeps the natural mix, and 0 gives all sources the same weight.
+    An exponent of 1 keeps the natural mix, and 0 gives all sources the same weight. However small a source is, it
+    gets at least one part.
     """
     sizes = docs.groupBy(F.col("source").cast("string")).count()
     strengths = {source: size**exponent for source, size in collect_few(sizes, "sources", MAX_PERIOD)}
     total = math.fsum(strengths.values())
-    return {source: round(resolution * strength / total) for source, strength in strengths.items()}
+    return {source: max(1, round(resolution * strength / total)) for source, strength in strengths.items()}
 
 
 def fair_period(weights: Sequence[int]) -> list[list[int]]:
@@ -66,6 +70,7 @@ def mix_sources(
     block_docs: int = BLOCK_DOCS,
     n_blocks: int | None = None,
     seed: int = 0,
+    max_shard_rows: int = MAX_SHARD_ROWS,
 ) -> DataFrame:
     """Schedule `docs` (`doc_id`, `source`, ...) into a mix of `n_blocks` blocks, by default as many as they fill.
 
@@ -75,7 +80,8 @@ def mix_sources(
 
     A null source is a source like any other, named None in `weights`. Rows of a source without a positive weight are
     not `in_mix` and have a null schedule. A source's order is a hash of `seed` and `doc_id`; rows that share an id, or
-    have none, take consecutive places, in the order of a hash of their other numbers and texts.
+    have none, take consecutive places, in the order of a hash of their other numbers and texts. More than
+    `max_shard_rows` of them are numbered by several tasks, which changes no result.
     """
     sources = sorted((name for name in weights if weights[name] > 0), key=lambda name: (name is None, name))
     divisor = math.gcd(*(weights[name] for name in sources))
@@ -101,7 +107,7 @@ def mix_sources(
     rows = docs.drop(*SCHEDULE_COLUMNS).select(F.struct("*").alias("row"))
     rows = rows.join(F.broadcast(streams), F.expr("string(row.source) <=> name"), "left")
     draws = (
-        _number_within_streams(rows.fillna({"stream": -1}), seed, n_rows)
+        _number_within_streams(rows.fillna({"stream": -1}), seed, n_rows, max_shard_rows)
         .selectExpr("*", "explode(sequence(0L, greatest(0L, (quota - 1 - number) div size))) AS epoch")
         .selectExpr("*", "epoch * size + number AS draw")
         .selectExpr("*", f"draw div {block_docs} AS block")
@@ -122,29 +128,42 @@ def mix_sources(
     )
 
 
-def _number_within_streams(rows: DataFrame, seed: int, n_rows: int) -> DataFrame:
+def _number_within_streams(rows: DataFrame, seed: int, n_rows: int, max_shard_rows: int) -> DataFrame:
     """Add each row's `number` from 0 in its stream's shuffled order, and the stream's `size`.
 
     A window over a whole stream would put the largest source in one task. Instead the order is cut into shards by its
     leading bits: only the shards' sizes are summed per stream, and rows are numbered within their shard.
     """
     shard_bits = max(MIN_SHARD_BITS, (n_rows // SHARD_ROWS).bit_length())
-    sharded = rows.withColumn("lot", F.xxhash64(F.lit(seed), "row.doc_id")).withColumn(
-        "shard", F.shiftrightunsigned("lot", 64 - shard_bits)
-    )
+    fields = rows.schema["row"].dataType
+    plain = (field.name for field in fields if isinstance(field.dataType, NumericType | StringType))
+    lot, content = F.xxhash64(F.lit(seed), "row.doc_id"), F.xxhash64(*(F.col("row")[name] for name in plain))
+    sharded = rows.withColumns({"lot": lot, "content": content, "shard": F.shiftrightunsigned(lot, 64 - shard_bits)})
+    pieces, piece = _cut_crowded_shards(sharded, max_shard_rows), ["stream", "shard", "piece"]
+
     stream = Window.partitionBy("stream")
-    shards = (
-        sharded.groupBy("stream", "shard")
+    offsets = (
+        pieces.groupBy(*piece)
         .count()
         .select(
-            "stream",
-            "shard",
-            (F.sum("count").over(stream.orderBy("shard")) - F.col("count")).alias("before"),
+            *piece,
+            (F.sum("count").over(stream.orderBy("shard", "piece")) - F.col("count")).alias("before"),
             F.sum("count").over(stream).alias("size"),
         )
     )
-    fields = rows.schema["row"].dataType
-    plain = (field.name for field in fields if isinstance(field.dataType, NumericType | StringType))
-    content = F.xxhash64(*(F.col("row")[name] for name in plain))
-    place = F.row_number().over(Window.partitionBy("stream", "shard").orderBy("lot", content))
-    return sharded.join(shards, ["stream", "shard"]).withColumn("number", F.col("before") + place - 1)
+    place = F.row_number().over(Window.partitionBy(*piece).orderBy("lot", "content"))
+    return pieces.join(offsets, piece).withColumn("number", F.col("before") + place - 1)
+
+
+def _cut_crowded_shards(rows: DataFrame, max_shard_rows: int) -> DataFrame:
+    """Add the `piece` of its shard that each row is in. A crowded shard is cut into ranges; any other is one piece."""
+    shard = ["stream", "shard"]
+    crowded = materialize(rows.groupBy(*shard).count().where(F.col("count") > max_shard_rows))
+    whole = rows.withColumn("piece", F.lit(0))
+    if crowded.isEmpty():
+        return whole
+    # Serial numbers let a range end among identical rows. Once stored, they are the same for a task that is run again.
+    serial = materialize(rows.join(crowded, shard, "left_semi").withColumn("serial", F.monotonically_increasing_id()))
+    ranges = serial.repartitionByRange("stream", "lot", "content", "serial").drop("serial")
+    cut = materialize(ranges.withColumn("piece", F.spark_partition_id()))
+    return whole.join(crowded, shard, "left_anti").unionByName(cut)
