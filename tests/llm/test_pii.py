@@ -108,3 +108,20 @@ def test_the_query_counts_and_digests_base_kinds_and_lists_all(spark, tmp_path):
         (1, 1, 1, 0, 0, hashlib.sha256(base.encode()).hexdigest(), f"{base},secret:29:38"),
         (2, 0, 0, 0, 0, hashlib.sha256(b"").hexdigest(), ""),
     ]
+
+
+@pytest.mark.parametrize(
+    ("text", "masked"),
+    [
+        ("pay with 4111 1111 1111 1111 12/27", "pay with [ADJOINED_CARD] 12/27"),
+        ("4111111111111111 3782-822463-10005", "[ADJOINED_CARD] [ADJOINED_CARD]"),
+        ("item 4002 5555 5555 5555 4444", "item 4002 [ADJOINED_CARD]"),
+        ("+1 (202) 555-0143 192.0.2.17", "[ADJOINED_PHONE] [IP]"),
+        ("Call +1 202 555 0143. 250000 did.", "Call [ADJOINED_PHONE]. 250000 did."),
+        ("4111111111111112 123456", "4111111111111112 123456"),
+        ("2019 2020 2021 2022 2023 2024", "2019 2020 2021 2022 2023 2024"),
+        ("+3.14159265358979323846 or so", "+3.14159265358979323846 or so"),
+    ],
+)
+def test_a_neighbouring_number_does_not_hide_a_card_or_a_phone(text, masked):
+    assert SCANNER.mask(text) == masked

@@ -22,6 +22,15 @@ SPELLED_DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:(?:\.| ?[\[(]dot[\])] ?)[A-Za-z0-
 DOTTED_QUAD = re.compile(r"[0-9]++(?:\.[0-9]++){3}")
 GROUPED_DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])++")
 INTERNATIONAL_NUMBER = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+# Sixteen digits of a Visa, Mastercard or Discover number, or fifteen of an American Express one, grouped as printed.
+PRINTED_CARD = re.compile(
+    r"(?<![0-9])(?:(?=4|5[1-5]|6011|65)[0-9]{4}([ -]?)(?:[0-9]{4}\1){2}[0-9]{4}"
+    r"|3[47][0-9]{2}([ -]?)[0-9]{6}\2[0-9]{5})(?![0-9])"
+)
+# The longest phone number of 9 to 15 digits that ends before a space.
+LEADING_PHONE = re.compile(r"\+[0-9](?:[ ().-]*+[0-9]){8,14}(?=[).]*+ )")
+# A lone digit is taken for the prefix or check digit of one longer number, not for a neighbour.
+NEIGHBOUR = re.compile(r"[ -][0-9][./]?[0-9]")
 HEX_GROUPS = re.compile(r"[0-9A-Fa-f:]*+")
 USER_AND_PASSWORD = re.compile(r"[^\s:/?#@]*+:[^\s/?#@]++(?=@)")
 HOUSE_AND_STREET_NAME = re.compile(r"(?<![\w.,-])[0-9]{1,5}[A-Za-z]?(?: [A-Z][a-z]+\.?){1,3}\Z")
@@ -100,6 +109,21 @@ def _phone_number(text: str, start: int, end: int, floor: int) -> Candidate | No
     return found and Candidate(*found.span(), 9 <= len(_digits(found[0])) <= 15)
 
 
+def _adjoined_card(text: str, start: int, end: int, floor: int) -> Candidate | None:
+    """A card number beside another number, such as its expiry date, with which `_card_number` reads it as one."""
+    found = PRINTED_CARD.match(text, start)
+    if not found or not passes_luhn(_digits(found[0])):
+        return None
+    leftwards = text[max(start - 4, 0) : start][::-1]
+    return Candidate(*found.span()) if NEIGHBOUR.match(leftwards) or NEIGHBOUR.match(text, found.end()) else None
+
+
+def _adjoined_phone(text: str, start: int, end: int, floor: int) -> Candidate | None:
+    """A phone number followed by another number, which makes it too long for `_phone_number`."""
+    found = LEADING_PHONE.match(text, start)
+    return found and Candidate(*found.span(), not _phone_number(text, start, end, floor).is_valid)
+
+
 def _ipv6_address(text: str, start: int, end: int, floor: int) -> Candidate:
     """Three groups at least must be written out, which tells an address from `a::b` in source code."""
     start, end = _reach_left(text, start, floor, IPV6_CHARACTERS), HEX_GROUPS.match(text, end).end()
@@ -150,6 +174,8 @@ BASE_KINDS = (
 
 KINDS = (
     *BASE_KINDS,
+    Kind("adjoined_card", list("3456"), _adjoined_card),
+    Kind("adjoined_phone", [f"+{digit}" for digit in DIGITS], _adjoined_phone),
     Kind("spelled_email", [" [at] ", "[at]", " (at) ", "(at)"], _mailbox_at(SPELLED_DOMAIN)),
     Kind("ipv6", [":"], _ipv6_address),
     Kind("url_credentials", ["://"], _url_credentials),
