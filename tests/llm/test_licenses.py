@@ -3,6 +3,7 @@
 from itertools import combinations, pairwise
 
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -46,6 +47,26 @@ def test_every_template_is_found_as_itself_with_its_span():
         assert text[match["start"] : match["end"]] == template.text.upper().strip(" \n.")
 
 
+def test_every_license_is_found_by_its_identifier_tag():
+    for name in {template.license for template in TEMPLATES}:
+        assert [match["license"] for match in scan(f"// SPDX-License-Identifier: {name}")] == [name]
+
+
+@pytest.mark.parametrize(
+    ("notice", "licenses"),
+    [
+        ("Licensed under GPLv3.", ["GPL-3.0"]),
+        ("the GNU LGPL v2.1 or later", ["LGPL-2.1"]),
+        ('{"license": "MIT"}', ["MIT"]),
+        ("released under the MIT Licence", ["MIT"]),
+        ("Licenced under Apache-2.0", ["Apache-2.0"]),
+        ("She studied at MIT, and ran Apache 2.0 on the ISC servers.", []),
+    ],
+)
+def test_short_notices_and_their_look_alikes(notice, licenses):
+    assert [match["license"] for match in scan(notice)] == licenses
+
+
 def test_coverage_counts_the_words_that_survive_edits():
     words = MIT.replace("/", " ").split()
     edited = [*words[:20], "Example", "Holdings", *words[20:60], *words[75:]]

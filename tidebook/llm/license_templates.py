@@ -87,10 +87,20 @@ CREATIVE_COMMONS = (
     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "restricted"),
 )
 
+# Identifiers that also name other things, with their family, and the words after which they name a license.
+CUED_IDENTIFIERS = (
+    ("MIT", "permissive"),
+    ("ISC", "permissive"),
+    ("Apache-2.0", "permissive"),
+    ("MPL-2.0", "copyleft"),
+    ("Unlicense", "public_domain"),
+)
+IDENTIFIER_CUES = ("SPDX-License-Identifier:", "License:", "licensed under")
+
 TEMPLATES = (
     Template("MIT", "permissive", MIT),
     Template("MIT", "permissive", "the MIT License"),
-    Template("MIT", "permissive", "SPDX-License-Identifier: MIT"),
+    Template("MIT", "permissive", "MIT License"),
     Template("ISC", "permissive", ISC),
     Template("ISC", "permissive", "the ISC License"),
     Template("BSD-2-Clause", "permissive", BSD.format(third_clause="")),
@@ -100,7 +110,6 @@ TEMPLATES = (
     Template("Apache-2.0", "permissive", APACHE),
     Template("Apache-2.0", "permissive", "Apache License, Version 2.0"),
     Template("Apache-2.0", "permissive", "Apache License 2.0"),
-    Template("Apache-2.0", "permissive", "SPDX-License-Identifier: Apache-2.0"),
     Template("MPL-2.0", "copyleft", MOZILLA),
     Template("MPL-2.0", "copyleft", "Mozilla Public License 2.0"),
     *(
@@ -111,9 +120,12 @@ TEMPLATES = (
             GNU.format(name=name, version=version),
             f"{name}, version {version}",
             f"{name} v{version}",
-            f"SPDX-License-Identifier: {short}-{float(version)}",
+            f"{short}v{version}",
+            f"{short} v{version}",
+            *(f"{cue} {short}-{float(version)}" for cue in IDENTIFIER_CUES),
         )
     ),
+    *(Template(name, family, f"{cue} {name}") for name, family in CUED_IDENTIFIERS for cue in IDENTIFIER_CUES),
     *(
         Template(f"CC-{code}-{version}", family, text)
         for code, name, family in CREATIVE_COMMONS

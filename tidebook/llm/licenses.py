@@ -63,7 +63,7 @@ class LicenseScanner:
         if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARACTERS:
             raise ValueError(f"templates are broadcast, and may hold {MAX_TEMPLATE_CHARACTERS} characters at most")
         tokens = split_words(pa.array([template.text for template in templates], pa.string()))
-        encoded = pc.utf8_lower(tokens.values).dictionary_encode()
+        encoded = _in_one_spelling(tokens.values).dictionary_encode()
         self.vocabulary = encoded.dictionary
         common = positions_in(self.vocabulary, pa.array(COMMON_WORDS))
         self.is_telling = np.append(~np.isin(np.arange(len(self.vocabulary)), common), False)
@@ -77,7 +77,7 @@ class LicenseScanner:
     def scan(self, texts: pa.Array) -> pa.Array:
         """The matches in each text, in the order of their place."""
         tokens = split_words(texts)
-        words = positions_in(self.vocabulary, pc.utf8_lower(tokens.values))
+        words = positions_in(self.vocabulary, _in_one_spelling(tokens.values))
         telling = np.flatnonzero(self.is_telling[words])
         owners, telling_words = np.searchsorted(tokens.bounds, telling, "right") - 1, words[telling]
         found: dict[int, list[_Match]] = {}
@@ -122,6 +122,10 @@ def scan_licenses(
     )
 
 
+def _in_one_spelling(words: pa.Array) -> pa.Array:
+    return pc.replace_substring(pc.utf8_lower(words), "licenc", "licens")
+
+
 def _matches(words: np.ndarray, wording: _Wording) -> Iterator[_Match]:
     """Align the template with every stretch of the text that has enough of its words for a match to be possible.
 
