@@ -43,6 +43,15 @@ def test_archives_round_trip(spark, tmp_path):
     assert [tuple(field) for field in first.headers] == [("x-long", "one two"), ("x-long", "é: 3")]
 
 
+def test_a_question_mark_inside_a_parameter_keeps_two_urls_apart(spark):
+    records = [
+        record("asked", "response", 1, "http://a.example/?q=why?", body=b"answer"),
+        record("other", "response", 2, "http://a.example/?q=why", body=b"another page"),
+        record("again", "revisit", 3, "http://a.example/?q=why?"),
+    ]
+    assert rows(resolve_revisits(captures(spark, records)), "original_record_id", "payload") == [("asked", b"answer")]
+
+
 def test_damaged_compression_is_reported_after_the_readable_records():
     good = record("a", "revisit", 1)
     assert list(split_records(gzip.compress(good) + gzip.compress(good)[:30])) == [good, b""]

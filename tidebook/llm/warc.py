@@ -103,7 +103,7 @@ def canonical_url(url: Column) -> Column:
     scheme, host, path, query = (F.regexp_extract(url, URL_PARTS, group) for group in range(1, 5))
     origin = F.regexp_replace(F.lower(F.concat(scheme, F.lit("://"), host)), r"^(http:.*):80$|^(https:.*):443$", "$1$2")
     parameters = F.filter(F.split(query, "&"), lambda pair: (pair != "") & ~pair.rlike(TRACKING_PARAMETER))
-    tail = F.rtrim(F.concat(F.lit("?"), F.array_join(F.sort_array(parameters), "&")), F.lit("?"))
+    tail = F.regexp_replace(F.array_join(F.sort_array(parameters), "&"), r"(?s)^(?=.)", "?")
     whole = F.concat(origin, F.lit("/"), F.substr(path, F.lit(2)), tail)
     return F.when(scheme != "", whole).when(url != "", url)
 
