@@ -6,7 +6,7 @@ THINGS = Replica("things", key={"id": "bigint"}, snapshot_columns={"name": "stri
 BIGINT, TEXT = 20, 25
 
 
-def relation(lsn, name="things", key=(), **types):
+def relation(lsn, /, name="things", key=(), **types):
     columns = [
         {"name": n, "type_id": t, "atttypmod": 655366, "part_of_pkey": int(n in key)}
         for n, t in (types or {"id": BIGINT, "name": TEXT}).items()

@@ -117,6 +117,25 @@ def test_any_table_in_the_log_is_replicated_or_reported(spark, store):
     ]
 
 
+def test_columns_named_like_the_replicas_own_are_kept_apart(spark, store):
+    messages = [
+        relation(1, key=("lsn",), lsn=BIGINT, op=TEXT, op_=TEXT, _is_deleted=16),
+        change(2, 1, "I", 7, "D", "underscored", "t"),
+        commit(3, 1),
+    ]
+    pages = [page("app_db", "changes", messages), page("app_db", "things_snapshot", [{"lsn": 8, "op": "first"}])]
+    assert replicate(pages_frame(spark, pages), store) == {}
+    pages.append(page("app_db", "changes", [change(4, 2, "I", 9, None, None, "f"), commit(5, 2)], 2))
+    assert replicate(pages_frame(spark, pages), store) == {}
+    assert rows(Replica("things").read(store), "lsn_", "op_", "op__", "_is_deleted_", "lsn") == [
+        (7, "D", "underscored", True, 2),
+        (8, "first", None, None, 0),
+        (9, None, None, False, 4),
+    ]
+    filled = by_key(replica_profile(store), "column_name", "is_key", "filled_rows")
+    assert filled == {"lsn": (True, 3), "op": (False, 2), "op_": (False, 1), "_is_deleted": (False, 2)}
+
+
 def test_a_small_batch_rewrites_nothing_until_the_replica_is_folded(land, store):
     first = [relation(1), change(2, 1, "U", 1, "first"), commit(3, 1)]
     land(*first, snapshot=[{"id": n} for n in range(50)])

@@ -24,7 +24,15 @@ from tidebook.operators.merge import stack, with_keys_in, without_keys_in
 from tidebook.operators.rows import latest_per_key, literal_rows, union_all
 from tidebook.replication.log import ChangeLog
 from tidebook.replication.messages import CONNECTOR, LOG_RESOURCE, log_entries
-from tidebook.replication.values import accepted, column_types, convert_cell, key_columns, rejected, typed_changes
+from tidebook.replication.values import (
+    accepted,
+    column_types,
+    convert_cell,
+    key_columns,
+    rejected,
+    source_name,
+    typed_changes,
+)
 from tidebook.session import map_concurrently, run_concurrently
 from tidebook.sources.pages import ARRIVAL_ORDER, latest_arrival, pages_of, typed_entries
 from tidebook.sources.scratch import cached
@@ -48,7 +56,8 @@ class Replica:
 
     `key` names and types the identifying columns. An `insert_only` table needs none, as nothing in it is merged.
     `snapshot_columns` types the columns of its snapshot, which lands as the resource `<name>_snapshot`.
-    `allowed_columns` keeps every other non-key column out of the replica.
+    `allowed_columns` keeps every other non-key column out of the replica. A source column named like one of the
+    replica's own, such as `lsn` or `op`, goes by that name with an underscore appended.
     """
 
     name: str
@@ -197,7 +206,7 @@ def replica_profile(store: Store) -> DataFrame:
             column = column_named(field.name)
             is_exact_number = isinstance(field.dataType, IntegralType | DecimalType)
             total = F.try_sum(column.try_cast("decimal(38,9)")) if is_exact_number else F.lit(None)
-            names = map(F.lit, (replica.name, field.name, field.name in key_columns(own)))
+            names = map(F.lit, (replica.name, source_name(field.name), field.name in key_columns(own)))
             return [*names, F.count("*"), F.count(column), F.count_distinct(column), total.cast("decimal(38,2)")]
 
         columns = (F.struct(*figures(rows.schema[name])) for name in column_types(own[-1:]) if name in rows.columns)
@@ -211,9 +220,9 @@ def snapshot_rows(pages: DataFrame, replica: Replica) -> DataFrame:
     """A table's state before any change: the latest snapshot item per key, typed, at log position 0."""
     allowed = replica.allowed_columns
     types = {**replica.key, **{n: t for n, t in replica.snapshot_columns.items() if allowed is None or n in allowed}}
-    fields = ", ".join(f"{quoted(name)} string" for name in types)
+    fields = ", ".join(f"{quoted(source_name(name))} string" for name in types)
     entries = typed_entries(pages, CONNECTOR, replica.snapshot_resource, fields)
-    cells = {name: convert_cell(F.col("item")[name], data_type).alias(name) for name, data_type in types.items()}
+    cells = {name: convert_cell(F.col("item")[source_name(name)], to).alias(name) for name, to in types.items()}
     key = [cells[name] for name in replica.key]
     rows = entries.where(F.isnotnull("position") & all_of(map(F.isnotnull, key))).select(
         F.struct(*cells.values()).alias("row"), F.struct(*key).alias("key"), *ARRIVAL_ORDER

@@ -30,7 +30,17 @@ NUMERIC_TYPE_ID = 1700
 UNCONSTRAINED_NUMERIC = "decimal(38,9)"
 MAX_PRECISION = 38
 # Changes and replicas have columns of their own under these names.
-RESERVED_COLUMNS = {"lsn", "op", "deleted_ts"}
+RESERVED_COLUMNS = {"lsn", "op", "deleted_ts", "_is_deleted", "_is_folded", "_origin", "_place", "_rejection"}
+
+
+def stored_name(name: str) -> str:
+    """A source column's name in a replica. `op` becomes `op_`, and `op_` becomes `op__` to stay apart from it."""
+    return f"{name}_" if name.lower().rstrip("_") in RESERVED_COLUMNS else name
+
+
+def source_name(name: str) -> str:
+    """The inverse of `stored_name`."""
+    return name.removesuffix("_") if name.lower().rstrip("_") in RESERVED_COLUMNS else name
 
 
 def column_type(type_id: int | None, modifier: int | None) -> str:
@@ -53,15 +63,15 @@ def convert_cell(text: Column, data_type: str) -> Column:
 
 
 def column_types(layouts: Sequence[Row]) -> dict[str, str]:
-    """Every column that a table's layouts name, with its newest type."""
+    """Every column that a table's layouts name, under its `stored_name` and with its newest type."""
     columns = (column for layout in layouts for column in layout.columns or () if column and column.name is not None)
-    return {column.name: column_type(column.type_id, column.atttypmod) for column in columns}
+    return {stored_name(column.name): column_type(column.type_id, column.atttypmod) for column in columns}
 
 
 def key_columns(layouts: Sequence[Row]) -> list[str]:
     """The columns of the primary key in a table's newest layout."""
     columns = (column for layout in layouts[-1:] for column in layout.columns or () if column)
-    return [column.name for column in columns if column.part_of_pkey and column.name is not None]
+    return [stored_name(column.name) for column in columns if column.part_of_pkey and column.name is not None]
 
 
 def typed_changes(
@@ -73,18 +83,17 @@ def typed_changes(
     """The committed changes of the table with these `layouts`, with every column it ever had under its newest type.
 
     `key` gives the name and type of the columns that identify a row. A change that lacks one, or has a cell that the
-    database didn't send, is `rejected`. The columns `lsn`, `op` and, for deletes, `deleted_ts` are added.
+    database didn't send, is `rejected`. The columns `lsn`, `op` and, for deletes, `deleted_ts` are added; the
+    table's own are named by `stored_name`, in the arguments too.
     """
     types = dict(key)
     places = defaultdict(lambda: defaultdict(list))
     for layout in layouts:
         for position, described in enumerate(layout.columns or ()):
-            name = described and described.name
+            name = described and described.name and stored_name(described.name)
             if name is not None and (name in key or allowed_columns is None or name in allowed_columns):
                 types[name] = column_type(described.type_id, described.atttypmod)
                 places[name][position, types[name]].append(layout.layout_from)
-    if clashing := RESERVED_COLUMNS.intersection(map(str.lower, types)):
-        raise ValueError(f"the column name {min(clashing)} is reserved")
 
     def cell(position: int, sent_as: str, data_type: str) -> Column:
         entry = F.get("cells", position)
