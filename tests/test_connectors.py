@@ -190,11 +190,19 @@ def test_a_dropped_column_comes_back_empty(spark, store):
     runs = [[company(1, a="x", b="y")], [company(2, a="z", c=None)], [company(3, a="w", b="back")]]
     pages = [page("crm", "companies", items, run) for run, items in enumerate(runs, 1)]
     for landed in (pages[:2], pages):
-        tables = load_evolving(crm.crm_items(pages_frame(spark, landed), "companies"), store)
+        tables = load_evolving(pages_frame(spark, landed), "companies", store)
     assert rows(tables["add"].read()) == [("1", "x", "y", None), ("2", "z", None, None), ("3", "w", "back", None)]
     assert rows(tables["sync"].read()) == [("1", "x", None), ("2", "z", None), ("3", "w", "back")]
 
 
+def test_a_late_page_brings_back_the_column_that_its_run_seemed_to_lack(spark, store):
+    arrivals = [(1, company(1, a="x", b="y")), (2, company(2, a="z")), (2, company(3, b="late"))]
+    pages = [page("crm", "companies", [item], run) for run, item in arrivals]
+    assert load_evolving(pages_frame(spark, pages[:2]), "companies", store)["sync"].schema.names == ["id", "a"]
+    for table in load_evolving(pages_frame(spark, pages), "companies", store).values():
+        assert rows(table.read()) == [("1", "x", "y"), ("2", "z", None), ("3", None, "late")]
+
+
 def test_a_failing_connector_does_not_stop_the_others(spark, store, monkeypatch):
     monkeypatch.setattr(runner, "SUPPORT", replace(SUPPORT, other=Resource((Load(Mode.REPLACE, keys=("absent",)),))))
     pages = pages_frame(spark, [page("support", "groups", [{"id": 1}]), page("crm", "owners", [{"id": 1}])])
@@ -290,7 +298,7 @@ def test_declared_list_keys_and_pages_that_are_one_item(spark, store):
 def test_a_property_named_only_by_a_superseded_item_keeps_its_column(spark, store):
     runs = [[company(1, a="x", b="y")], [company(2, a="old", b="old", c="old"), company(2, a="z")]]
     pages = pages_frame(spark, [page("crm", "companies", items, run) for run, items in enumerate(runs, 1)])
-    for table in load_evolving(crm.crm_items(pages, "companies"), store).values():
+    for table in load_evolving(pages, "companies", store).values():
         assert rows(table.read(), "id", "a", "b", "c") == [("1", "x", "y", None), ("2", "z", None, None)]
 
 

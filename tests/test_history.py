@@ -60,6 +60,31 @@ def test_folding_and_applying_agree_with_brute_force_across_a_stop(spark, store)
     assert sizes == [(run_time(run), len(snapshot)) for run, snapshot in enumerate(snapshots, 1)]
 
 
+def test_a_late_page_mends_the_gap_that_it_left(spark, store):
+    pages = company_pages([{"c": "a", "d": "a"}, {"c": "b"}])
+    snapshot_landed_runs(pages_frame(spark, pages), store, [COMPANY])
+    assert rows(History(store, COMPANY).read().where("company_id = 'd'"), "valid_to") == [(run_time(2),)]
+
+    landed = pages_frame(spark, [*pages, company_pages([{}, {"d": "a"}])[1]])
+    snapshot_landed_runs(landed, store, [COMPANY])
+    assert rows(History(store, COMPANY).read(), *COLUMNS) == [
+        ("c", run_time(1), run_time(2), "a"),
+        ("c", run_time(2), None, "b"),
+        ("d", run_time(1), None, "a"),
+    ]
+    version = store.table(COMPANY.raw_table).version
+    snapshot_landed_runs(landed, store, [COMPANY])
+    assert store.table(COMPANY.raw_table).version == version
+
+
+def test_a_late_page_is_reported_once_earlier_pages_are_gone(spark, store, caplog):
+    first, second = company_pages([{"c": "a"}, {"c": "b"}])
+    snapshot_landed_runs(pages_frame(spark, [first, second]), store, [COMPANY])
+    snapshot_landed_runs(pages_frame(spark, [second, company_pages([{}, {"d": "a"}])[1]]), store, [COMPANY])
+    assert rows(History(store, COMPANY).read(), "company_id", "lifecyclestage") == [("c", "a"), ("c", "b")]
+    assert f"lacks the late pages of {run_time(2).isoformat()}" in caplog.text
+
+
 def test_a_run_of_only_bad_or_archived_pages_is_no_snapshot(spark):
     first, _, third = company_pages([{"c": "a"}, {}, {"c": "a"}])
     between = [page("crm", "companies", "<html>", 2), page("crm", "companies", [{"id": "gone"}], 2, archived=True)]

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+import logging
+from collections import Counter, defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import astuple, dataclass
 from datetime import datetime
@@ -15,7 +16,9 @@ from tidebook.functions.logic import any_of
 from tidebook.functions.text import folder_name
 from tidebook.operators.rows import collect_few, literal_rows, union_all
 from tidebook.sources.pages import quarantined, run_summary
-from tidebook.sources.store import Store
+from tidebook.sources.store import State, Store, Table
+
+logger = logging.getLogger(__name__)
 
 # No resource's folder can have these names, because a hyphen in a resource name is followed by a hash.
 RUN_LOG_TABLE = "run-log"
@@ -133,6 +136,36 @@ class RunLog:
         return dict(found)
 
 
+class LandedRuns:
+    """The number of landed pages per run, for tables that take whole runs in order. No page body is read."""
+
+    def __init__(self, pages: DataFrame):
+        counts = collect_few(pages.groupBy(F.unix_micros("run_at")).count(), "landed runs")
+        self._landed = Counter({from_micros(run_at): count for run_at, count in counts})
+
+    def progress(self, table: Table, up_to: datetime) -> State:
+        """The state to record when `table` takes the run `up_to`."""
+        taken = Counter({run_at: count for run_at, count in self._landed.items() if run_at <= up_to})
+        return {"pages": {run_at.isoformat(): count for run_at, count in (_taken_by(table) | taken).items()}}
+
+    def call_for_replay(self, table: Table, built_from: Collection[datetime] = ()) -> bool:
+        """Whether `table` must take all runs again, because a page has landed for one that it is already past.
+
+        That takes every page it has had, and a run for each time it is `built_from`. If one is missing, a replay would
+        lose rows, so the late pages are logged as an error instead.
+        """
+        taken = _taken_by(table)
+        late = sorted(run_at.isoformat() for run_at in self._landed - taken if taken and run_at <= max(taken))
+        if late and (taken | Counter(built_from)) - self._landed:
+            logger.error("%s can't be rebuilt, and lacks the late pages of %s", table.path, ", ".join(late))
+            return False
+        return bool(late)
+
+
+def _taken_by(table: Table) -> Counter[datetime]:
+    return Counter({datetime.fromisoformat(run_at): count for run_at, count in table.state.get("pages", {}).items()})
+
+
 def quarantine(entries: DataFrame, store: Store, item_problem: Column) -> None:
     """Store the bad pages of some page entries, and the items that have an `item_problem`, each once."""
     reason = F.when(F.isnotnull("position"), item_problem).otherwise(F.col("problem"))

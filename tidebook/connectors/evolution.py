@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidebook.connectors.bookkeeping import LandedRuns
+from tidebook.connectors.crm import crm_items
 from tidebook.connectors.sync import item_rows
 from tidebook.functions import payload
 from tidebook.functions.logic import column_named
@@ -16,24 +17,29 @@ from tidebook.operators.merge import SCHEMA_MODES, upsert
 from tidebook.operators.rows import literal_rows
 from tidebook.operators.series import distinct_instants
 from tidebook.session import map_concurrently
-from tidebook.sources.pages import latest_arrival
+from tidebook.sources.pages import latest_arrival, pages_of
 from tidebook.sources.scratch import cached
-from tidebook.sources.store import Store, Table
+from tidebook.sources.store import State, Store, Table
 
 PROFILE_COLUMNS = {"column_name": "string", **dict.fromkeys(("table_rows", "filled_rows", "distinct_values"), "bigint")}
 
 
-def load_evolving(items: DataFrame, store: Store, modes: Sequence[str] = SCHEMA_MODES) -> dict[str, Table]:
-    """Merge CRM items run by run into one table per schema mode, with a text column per property.
+def load_evolving(
+    pages: DataFrame, resource: str, store: Store, modes: Sequence[str] = SCHEMA_MODES
+) -> dict[str, Table]:
+    """Merge a CRM resource run by run into one table per schema mode, with a text column per property.
 
     Mode 'add' keeps every column ever seen. Mode 'sync' follows the newest extract and drops the columns that none of
-    its items names, for good. Runs that a table already has are skipped.
+    its items names, for good. Runs that a table already has are skipped; a late page of one reloads the table.
     """
     tables = {mode: store.table(mode) for mode in modes}
-    loaded = [table.time_in_state("run_at") for table in tables.values()]
-    if all(loaded):
-        items = items.where(F.col("run_at") > min(loaded))
-    rows = item_rows(items, fields=payload.extract(F.col("item"), ("properties",), "variant"))
+    landed = LandedRuns(pages_of(pages, "crm").where(F.col("resource") == resource))
+    for table in filter(landed.call_for_replay, tables.values()):
+        table.record({"run_at": None, "columns": {}, "pages": {}})
+    loaded = {mode: table.time_in_state("run_at") for mode, table in tables.items()}
+    if all(loaded.values()):
+        pages = pages.where(F.col("run_at") > min(loaded.values()))
+    rows = item_rows(crm_items(pages, resource), fields=payload.extract(F.col("item"), ("properties",), "variant"))
 
     with cached(rows):
         extracts = {run_at: rows.where(F.col("run_at") == run_at) for run_at in distinct_instants(rows, "run_at")}
@@ -41,19 +47,21 @@ def load_evolving(items: DataFrame, store: Store, modes: Sequence[str] = SCHEMA_
 
         def load(mode: str) -> None:
             for (run_at, extract), named in zip(extracts.items(), properties, strict=True):
-                _merge_run(tables[mode], latest_arrival(extract).select("id", "fields"), named, run_at, mode)
+                if not loaded[mode] or run_at > loaded[mode]:
+                    progress = {"run_at": run_at.isoformat(), **landed.progress(tables[mode], run_at)}
+                    _merge_run(tables[mode], latest_arrival(extract).select("id", "fields"), named, progress, mode)
 
         map_concurrently(store.spark, load, modes)
     return tables
 
 
-def _merge_run(table: Table, extract: DataFrame, properties: FieldTypes, run_at: datetime, mode: str) -> None:
-    loaded = table.time_in_state("run_at")
-    if loaded and loaded >= run_at:
-        return
+def _merge_run(table: Table, extract: DataFrame, properties: FieldTypes, progress: State, mode: str) -> None:
     batch, columns = spread_fields(extract, properties, table.state.get("columns", {}))
-    state = {"run_at": run_at.isoformat(), "columns": columns}
-    table.merge(batch, ["id"], state, combine=lambda stored, new, keys: upsert(stored, new, keys, mode))
+    state = {**progress, "columns": columns}
+    if table.time_in_state("run_at"):
+        table.merge(batch, ["id"], state, combine=lambda stored, new, keys: upsert(stored, new, keys, mode))
+    else:
+        table.replace(batch, state)
 
 
 def column_profile(table: Table) -> DataFrame:

@@ -8,13 +8,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidebook.connectors.bookkeeping import LandedRuns
 from tidebook.models.history import ENTITIES, Entity
 from tidebook.operators.rows import literal_rows, union_all
 from tidebook.operators.series import distinct_instants
 from tidebook.operators.versions import apply_snapshot, first_versions, snapshot_effects
 from tidebook.session import map_concurrently
+from tidebook.sources.pages import pages_of
 from tidebook.sources.scratch import cached
-from tidebook.sources.store import Store
+from tidebook.sources.store import State, Store
 
 
 class History:
@@ -37,13 +39,13 @@ class History:
         tracked = {name: data_type for name, (_, data_type) in self.entity.tracked.items()}
         return literal_rows(self._table.spark, {self.entity.key: "string", **validity, **tracked})
 
-    def apply(self, snapshot: DataFrame, taken_at: datetime) -> None:
-        """Merge a full snapshot, unless the history has already reached its time."""
+    def apply(self, snapshot: DataFrame, taken_at: datetime, progress: State | None = None) -> None:
+        """Merge a full snapshot and record `progress` with it, unless the history has already reached its time."""
         applied = self.snapshot_times
         if applied and applied[-1] >= taken_at:
             return
         key, tracked = self.entity.key, list(self.entity.tracked)
-        state = {"snapshots": [time.isoformat() for time in (*applied, taken_at)]}
+        state = {"snapshots": [time.isoformat() for time in (*applied, taken_at)], **(progress or {})}
         flag = {"is_current": F.isnull("valid_to")}
 
         def advance(current: DataFrame) -> DataFrame:
@@ -54,19 +56,26 @@ class History:
         else:
             self._table.replace(first_versions(snapshot, key, tracked, taken_at).withColumns(flag), state)
 
+    def catch_up(self, pages: DataFrame) -> None:
+        """Apply each landed full extract that the history lacks, oldest first, with a commit after each.
 
-def snapshot_landed_runs(pages: DataFrame, store: Store, entities: Sequence[Entity] = ENTITIES) -> None:
-    """Apply each landed full extract that the histories lack, oldest first, with a commit after each."""
-
-    def catch_up(entity: Entity) -> None:
-        history = History(store, entity)
-        applied = history.snapshot_times
+        The ids on a page that came too late for its snapshot look deleted, so such a page starts the history anew.
+        """
+        entity = self.entity
+        landed = LandedRuns(pages_of(pages, entity.connector).where(F.col("resource") == entity.resource))
+        if landed.call_for_replay(self._table, self.snapshot_times):
+            self._table.record({"snapshots": [], "pages": {}})
+        applied = self.snapshot_times
         pending = pages.where(F.col("run_at") > applied[-1]) if applied else pages
         with cached(entity.landed_snapshots(pending)) as snapshots:
             for taken_at in distinct_instants(snapshots, "taken_at"):
-                history.apply(snapshots.where((F.col("taken_at") == taken_at) & F.isnotnull(entity.key)), taken_at)
+                snapshot = snapshots.where((F.col("taken_at") == taken_at) & F.isnotnull(entity.key))
+                self.apply(snapshot, taken_at, landed.progress(self._table, taken_at))
+
 
-    map_concurrently(store.spark, catch_up, entities)
+def snapshot_landed_runs(pages: DataFrame, store: Store, entities: Sequence[Entity] = ENTITIES) -> None:
+    """Bring the histories up to date with the landed full extracts, late pages included."""
+    map_concurrently(store.spark, lambda entity: History(store, entity).catch_up(pages), entities)
 
 
 def snapshot_raw_tables(read_raw: Callable[[str], DataFrame], store: Store, as_of: datetime) -> None:

@@ -146,6 +146,6 @@ def ticket_custom_fields(spark: SparkSession, data_dir: str, options: Options =
 
 def schema_evolution_load(spark: SparkSession, data_dir: str, options: Options = SAMPLE) -> DataFrame:
     """Load the company extracts once only adding columns and once following the newest; profile both tables."""
-    extracts = crm.crm_items(Extract(spark, data_dir).pages().where("NOT archived"), "companies")
-    tables = load_evolving(extracts, options.store(spark, "evolving_companies"))
+    pages = Extract(spark, data_dir).pages().where("NOT archived")
+    tables = load_evolving(pages, "companies", options.store(spark, "evolving_companies"))
     return union_all(column_profile(tables[mode]).select(F.lit(mode).alias("load_mode"), "*") for mode in tables)

@@ -83,7 +83,7 @@ class Table:
 
     def time_in_state(self, name: str) -> datetime | None:
         """An instant that was recorded in the state as ISO-8601 text, if it was."""
-        return datetime.fromisoformat(self.state[name]) if name in self.state else None
+        return datetime.fromisoformat(self.state[name]) if self.state.get(name) else None
 
     def partitions(self) -> list[str]:
         """The values, as sorted text, of the partitions that hold rows."""
