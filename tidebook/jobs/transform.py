@@ -7,12 +7,12 @@ from collections.abc import Callable, Collection
 from pyspark.sql import DataFrame
 
 from tidebook.jobs.refresh import REFRESHES
-from tidebook.plans.marts import BUILD_WAVES, adopt, mart_table
+from tidebook.plans.marts import BUILD_WAVES, WEEKLY_MARTS, adopt, mart_table
 from tidebook.plans.warehouse import Warehouse
 from tidebook.quality.checks import failures
 from tidebook.quality.mart_checks import KEY_CHECKS
 from tidebook.rules import Rules
-from tidebook.session import map_concurrently
+from tidebook.session import map_concurrently, run_concurrently
 from tidebook.sources.lookups import with_lookups
 from tidebook.sources.store import Store
 
@@ -49,10 +49,12 @@ def build_marts(
             table.replace(warehouse.model(name), state)
         return table.read()
 
-    for wave in BUILD_WAVES:
-        for name, stored in zip(wave, map_concurrently(store.spark, build, wave), strict=True):
-            adopt(warehouse, name, stored)
+    def build_in_turn(*waves: Collection[str]) -> None:
+        for wave in waves:
+            for name, stored in zip(wave, map_concurrently(store.spark, build, wave), strict=True):
+                adopt(warehouse, name, stored)
 
+    run_concurrently(store.spark, lambda: build_in_turn(*BUILD_WAVES), lambda: build_in_turn(WEEKLY_MARTS))
     warehouse.customer_success_accounts.createOrReplaceTempView(CUSTOMER_SUCCESS_VIEW)
     store.table(KEY_VIOLATIONS_TABLE).replace(failures(warehouse.model, KEY_CHECKS))
     return warehouse

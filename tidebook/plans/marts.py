@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,20 +46,19 @@ MARTS = {
     "sales_activities": PublishedMart(("activity_id",)),
 }
 
-# The marts that grow with every event or engagement are stored by the week of this column.
+# The marts that grow with every event or engagement are stored by the week of this column. No other model reads them,
+# so they are written beside all the waves and hold none of them up.
 WEEKLY_MARTS = {"weekly_feature_usage": "usage_week", "sales_activities": "activity_at"}
 
 # The models of one wave are written side by side and read only what earlier waves stored. Those that aren't marts
 # are stored because several marts need them.
 BUILD_WAVES = (
     (
-        "weekly_feature_usage",
         "product_summary",
         "user_identity",
         "mrr_waterfall",
         "account_spine",
         "current_subscriptions",
-        "sales_activities",
         "date_dimension",
         "time_spine",
     ),
@@ -104,10 +104,9 @@ def adopt(warehouse: Warehouse, name: str, stored: DataFrame) -> None:
 
 def adopt_built(warehouse: Warehouse, store: Store) -> Warehouse:
     """`warehouse`, reading whatever a build has stored in `store` instead of computing it."""
-    for wave in BUILD_WAVES:
-        for name in wave:
-            if (table := store.table(name)).exists:
-                adopt(warehouse, name, table.read())
+    for name in chain(WEEKLY_MARTS, *BUILD_WAVES):
+        if (table := store.table(name)).exists:
+            adopt(warehouse, name, table.read())
     return warehouse
 
 
