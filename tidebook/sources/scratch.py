@@ -36,10 +36,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder, for intermediate rows that are removed when the application ends."""
+    return Folder(spark, shared_root(spark)).new_temporary_path("step")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and read them back from the shared folder, where they outlive any executor."""
     spark = rows.sparkSession
-    path = Folder(spark, shared_root(spark)).new_temporary_path("step")
+    path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
