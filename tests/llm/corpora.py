@@ -23,6 +23,14 @@ def documents(spark, rows, clashing=True):
     return docs.withColumns({name: F.lit(name) for name in CLASHING_COLUMNS}) if clashing else docs
 
 
+def embeddings(spark, rows):
+    """A DataFrame of `(vec_id, embedding)` rows, which may have a `label`, with extra columns whose names clash."""
+    names = ("vec_id", "embedding", "label")
+    schema = pa.schema(zip(names, (pa.int64(), pa.list_(pa.float32()), pa.int32()), strict=True))
+    table = pa.Table.from_pylist([dict(zip(names, row, strict=False)) for row in rows], schema)
+    return spark.createDataFrame(table).withColumns({name: F.lit(name) for name in ("vector", "rank", "row", "block")})
+
+
 def prose(seed, n_words, vocabulary=5000):
     """Random words that are the same for the same seed."""
     rng = random.Random(seed)
@@ -44,12 +52,12 @@ def odd_rows(text):
     ]
 
 
-def stated_result(name, data_dir):
+def stated_result(name, data_dir, package="tidebook.llm"):
     """What DuckDB makes of the SQL that states a query's result."""
     connection = duckdb.connect()
     for table in ("documents", "embeddings"):
         connection.sql(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
-    return connection.sql((files("tidebook.llm") / f"{name}.sql").read_text()).to_arrow_table()
+    return connection.sql((files(package) / f"{name}.sql").read_text()).to_arrow_table()
 
 
 def plan_of(df):

@@ -5,16 +5,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidebook.llm import decontamination, licenses, mixing, pii, quality, simhash, substrings, top_k, toxicity
+from tidebook.llm import (
+    decontamination,
+    licenses,
+    merkle,
+    mixing,
+    pii,
+    quality,
+    quality_rules,
+    simhash,
+    substrings,
+    top_k,
+    toxicity,
+)
 from tidebook.llm.documents import read_table
 from tidebook.llm.examples import in_fold
+from tidebook.llm.hard_negatives import mine_hard_negatives
 from tidebook.llm.pii_parsers import BASE_KINDS
+from tidebook.llm.vectors import quantize
 
 # The number of folds, and the one whose labels a classifier never sees, so that it can be judged on them.
 QUALITY_HOLD_OUT = (3, 1)
 TOXICITY_HOLD_OUT = (4, 2)
 QUALITY_THRESHOLD = 0.5
 QUERY_SPACING = 100
+ANCHOR_SPACING = 50
+MINING_SCALE = 256
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +106,26 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return licenses.scan_licenses(read_table(spark, data_dir, "documents"))
 
 
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts of words, symbols, lines and repeats, and whether the quality rules keep it."""
+    checked = quality_rules.check_quality(read_table(spark, data_dir, "documents"))
+    base_failed = F.arrays_overlap("broken_rules", F.lit([rule.name for rule in quality_rules.BASE_RULES]))
+    leading = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+    others = checked.drop(*leading, "broken_rules").columns
+    return checked.withColumn("base_failed", base_failed).select(*leading, *others)
+
+
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """For each embedding whose id is divisible by 50, five positives with three hard negatives each."""
+    vectors = quantize(embeddings, MINING_SCALE, "label")
+    return mine_hard_negatives(vectors.where(F.col("vec_id") % ANCHOR_SPACING == 0), vectors)
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's digest, the roots of its source and of the whole corpus, and its proof of membership."""
+    return merkle.build_manifest(merkle.document_leaves(read_table(spark, data_dir, "documents")))
+
+
 def _training_labels(spark: SparkSession, data_dir: str, label: str, hold_out: tuple[int, int]) -> DataFrame:
     labels = read_table(spark, data_dir, "labels").where(~in_fold(*hold_out))
     return labels.select("doc_id", F.col(label).alias("label"))
