@@ -3,9 +3,9 @@
 import random
 from itertools import groupby
 
-from tests.helpers import at, frame, page, pages_frame, rows, run_time, stopping_before_commit, warehouse_of
+from tests.helpers import at, by_key, frame, page, pages_frame, rows, run_time, stopping_before_commit, warehouse_of
 from tidebook.jobs.snapshots import History, snapshot_landed_runs, snapshot_raw_tables, snapshot_report
-from tidebook.models.history import COMPANY, DEAL, SUBSCRIPTION, watched_transitions
+from tidebook.models.history import COMPANY, DEAL, SUBSCRIPTION, churn_warnings, watched_transitions
 from tidebook.operators.versions import fold_snapshots, versions_at, with_version_at
 
 COLUMNS = ("company_id", "valid_from", "valid_to", "lifecyclestage")
@@ -120,3 +120,24 @@ def test_raw_tables_as_snapshots(spark, store):
         snapshot_raw_tables(warehouse_of(spark, billing_subscriptions=records).raw, store, run_time(run))
     versions = rows(History(store, SUBSCRIPTION).read(), "valid_from", "valid_to", "cancel_at_period_end")
     assert versions == [(run_time(1), run_time(3), False), (run_time(3), None, True)]
+
+
+def test_only_a_signal_before_the_cancellation_is_a_warning(spark):
+    lives = {
+        "warned": [("past_due", False), ("active", True), ("canceled", True)],
+        "sudden": [("active", False), ("canceled", True), ("past_due", None)],
+        "flagged": [("PAST_DUE", None), (None, True), (None, True)],
+        "vanished": [("past_due", False)],
+    }
+    pages = [
+        page("billing", "Subscription", [{"id": name, "status": status, "cancel_at_period_end": flag}], run)
+        for name, life in lives.items()
+        for run, (status, flag) in enumerate(life, 1)
+    ]
+    found = churn_warnings(folded(spark, pages, SUBSCRIPTION))
+    assert by_key(found, "subscription_id", "warned_at", "notice_days", "current_status", "is_warning_now") == {
+        "warned": (run_time(1), 2, "canceled", False),
+        "sudden": (None, None, "past_due", True),
+        "flagged": (run_time(2), None, None, True),
+        "vanished": (run_time(1), None, None, False),
+    }

@@ -188,3 +188,29 @@ def conversion_times(company_history: DataFrame, companies: DataFrame) -> DataFr
     first_touches = companies.select("company_id", "utm_source", "utm_campaign")
     timed = lookup(company_history.groupBy("company_id").agg(*entered), first_touches, "company_id")
     return timed.select(*first_touches.columns, *(f"{name}_at" for name in LEAD_STAGES), *steps)
+
+
+def churn_warnings(subscription_history: DataFrame) -> DataFrame:
+    """When each subscription first fell past due or was flagged to cancel, and the days of notice before it churned.
+
+    A signal counts as a warning only if it was recorded before the cancellation. A subscription that has vanished from
+    the extracts has no current status, and is no warning now.
+    """
+    status, is_flagged, is_current = F.col("status"), F.col("cancel_at_period_end"), F.isnull("valid_to")
+    signals = {"past_due_at": status == "past_due", "cancel_flag_at": is_flagged, "canceled_at": status == "canceled"}
+    is_warning = (status == "past_due") | (is_flagged & ~status.eqNullSafe("canceled"))
+    firsts = subscription_history.groupBy("subscription_id").agg(
+        *(F.min(F.when(signal, F.col("valid_from"))).alias(name) for name, signal in signals.items()),
+        F.max(F.when(is_current, status)).alias("current_status"),
+        F.bool_or(holds(is_current & is_warning)).alias("is_warning_now"),
+    )
+    earliest = F.least("past_due_at", "cancel_flag_at")
+    warned_at = F.when(~holds(earliest >= F.col("canceled_at")), earliest)
+    return firsts.select(
+        "subscription_id",
+        *signals,
+        warned_at.alias("warned_at"),
+        days_between(warned_at, "canceled_at").alias("notice_days"),
+        "current_status",
+        "is_warning_now",
+    )

@@ -68,6 +68,11 @@ def lead_conversion_times(spark: SparkSession, data_dir: str, options: Options =
     return history.conversion_times(_versions(spark, data_dir, COMPANY), options.warehouse(spark, data_dir).companies)
 
 
+def subscription_churn_warnings(spark: SparkSession, data_dir: str, options: Options = SAMPLE) -> DataFrame:
+    """When each subscription first showed a sign of churning, and how many days of notice that gave."""
+    return history.churn_warnings(_versions(spark, data_dir, SUBSCRIPTION))
+
+
 def history_snapshot_job(spark: SparkSession, data_dir: str, options: Options = SAMPLE) -> DataFrame:
     """Apply each new full extract to the three stored histories, and report what every extract changed."""
     store = options.store(spark, "history")
