@@ -24,4 +24,5 @@ class Lake:
         self.streamed_replicas = root.area("streamed_replicas")
         self.quality = root.area("quality")
         self.writeback = root.area("writeback")
+        self.migration = root.area("migration")
         self.scores = root.area("scores")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -41,17 +42,21 @@ def write_back(
     outcomes, sent = store.table(OUTCOMES_TABLE), store.table(SENT_TABLE)
     _record_deliveries(outcomes, sent)
     earlier = outcomes.version
-    with cached(unsent(requests, sent)) as pending:
-        instalments = math.ceil(pending.count() / requests_per_instalment) or 1
-        queue = store.table(INSTALMENTS_TABLE, "instalment", F.pmod(F.xxhash64(*REQUEST_KEY), F.lit(instalments)))
-        queue.replace(pending)
-    for instalment in range(instalments):
-        delivered = deliver(queue.read([str(instalment)]), send, policy or DeliveryPolicy())
-        outcomes.append(delivered.withColumn("run_at", F.lit(as_of)))
+    for instalment in in_instalments(unsent(requests, sent), store, requests_per_instalment):
+        outcomes.append(deliver(instalment, send, policy or DeliveryPolicy()).withColumn("run_at", F.lit(as_of)))
     _record_deliveries(outcomes, sent)
     return outcomes.appended_since(earlier)
 
 
+def in_instalments(requests: DataFrame, store: Store, size: int) -> Iterator[DataFrame]:
+    """Store `requests` as a queue, and hand them out in at least one instalment of about `size`."""
+    with cached(requests) as pending:
+        instalments = math.ceil(pending.count() / size) or 1
+        queue = store.table(INSTALMENTS_TABLE, "instalment", F.pmod(F.xxhash64(*REQUEST_KEY), F.lit(instalments)))
+        queue.replace(pending)
+    return (queue.read([str(instalment)]) for instalment in range(instalments))
+
+
 def _record_deliveries(outcomes: Table, sent: Table) -> None:
     """Bring the sent record up to the stored outcomes, including those of a run that stopped in between."""
     recorded = sent.state.get("outcomes_version", 0)

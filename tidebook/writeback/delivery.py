@@ -1,7 +1,8 @@
 """Handing requests to a sender on the executors, with retries when the CRM asks for them.
 
 The library makes no network call itself. A sender is any picklable function from a batch of requests to their
-responses, in the same order. If Spark repeats a lost task its requests are sent again, which is harmless.
+responses, in the same order. If Spark repeats a lost task its requests are sent again, which is harmless for
+updates and links.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ OUTCOME_SCHEMA = pa.schema(
         ("last_status", pa.int32()),
         ("outcome", pa.string()),
         ("error", pa.string()),
+        ("record_id", pa.string()),
     ]
 )
 
@@ -47,11 +49,15 @@ class Request:
 
 @dataclass(frozen=True)
 class Response:
-    """The CRM's answer: its status, and the seconds it asks to wait. Without an answer there is only an `error`."""
+    """The CRM's answer: its status, the seconds it asks to wait, and the id of the record that it names, if any.
+
+    Without an answer there is only an `error`.
+    """
 
     status: int | None
     retry_after: float | None = None
     error: str | None = None
+    record_id: str | None = None
 
 
 Sender = Callable[[Sequence[Request]], Sequence[Response]]
@@ -65,9 +71,11 @@ class DeliveryPolicy:
     patch_attempts: int = 3
     default_wait_seconds: float = 2.0
     senders: int | None = None
+    # Each sender waits this long after every call.
+    pause_seconds: float = 0
 
     def may_repeat(self, request: Request) -> bool:
-        """Whether a request has an attempt left after this one. A PUT gets only one."""
+        """Whether a request has an attempt left after this one. A PUT or a POST gets only one."""
         return request.method == "PATCH" and request.attempt < self.patch_attempts
 
 
@@ -92,11 +100,18 @@ def send_batch(
 
     A request on its last attempt is sent alone, so that another's crash can't use that attempt up.
     """
+
+    def ask(call: Sequence[Request]) -> list[tuple[Request, Response]]:
+        answered = _ask(send, call)
+        if policy.pause_seconds:
+            sleep(policy.pause_seconds)
+        return answered
+
     while requests:
         together = [request for request in requests if policy.may_repeat(request)]
         calls = [together, *([request] for request in requests if not policy.may_repeat(request))]
         requests, waits = [], []
-        for request, response in (answered for call in calls if call for answered in _ask(send, call)):
+        for request, response in (answered for call in calls if call for answered in ask(call)):
             if response.status == TOO_MANY_REQUESTS and policy.may_repeat(request):
                 requests.append(replace(request, attempt=request.attempt + 1))
                 waits.append(policy.default_wait_seconds if response.retry_after is None else response.retry_after)
@@ -113,6 +128,7 @@ def _outcome(request: Request, response: Response) -> dict:
         "last_status": response.status,
         "outcome": OUTCOME_OF_STATUS.get(response.status, "failed"),
         "error": response.error,
+        "record_id": None if response.record_id is None else str(response.record_id),
     }
 
 
