@@ -152,3 +152,16 @@ def stopping_before_commit(table_name, after=0):
 
     with mock.patch.object(Table, "_publish", publish_or_stop), pytest.raises(Exception, match="stopped for the test"):
         yield
+
+
+@contextmanager
+def opened_paths():
+    """A list that gains the table name and path of every stored folder that the block opens."""
+    files, opened = Table._files, []
+
+    def note_and_open(table, schema, paths):
+        opened.extend((table.path.rpartition("/")[2], path) for path in paths)
+        return files(table, schema, paths)
+
+    with mock.patch.object(Table, "_files", note_and_open):
+        yield opened

@@ -6,16 +6,16 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import NOW, at, by_key, page, pages_frame, rows, run_time, stopping_before_commit
+from tests.helpers import NOW, at, by_key, opened_paths, page, pages_frame, rows, run_time, stopping_before_commit
 from tidebook import Extract
 from tidebook.connectors import crm, runner, ticket_fields
 from tidebook.connectors.billing import billing_connector
 from tidebook.connectors.bookkeeping import QUARANTINE_TABLE, RunLog
-from tidebook.connectors.evolution import load_evolving
-from tidebook.connectors.support import SUPPORT, VOICE_AND_LISTS
-from tidebook.connectors.sync import Load, Mode, Resource, stored_resources, sync
+from tidebook.connectors.evolution import column_profile, load_evolving
+from tidebook.connectors.support import KEYLESS_RESOURCES, SUPPORT, VOICE_AND_LISTS
+from tidebook.connectors.sync import Connector, Load, Mode, Resource, stored_resources, sync
 from tidebook.connectors.telemetry import TELEMETRY
-from tidebook.operators.fields import MAX_COLUMNS, column_name
+from tidebook.operators.fields import MAX_COLUMNS, OTHER_FIELDS, FieldColumns, column_name
 from tidebook.operators.series import distinct_instants
 
 JANUARY = int(at("2025-01-01").timestamp())
@@ -184,6 +184,8 @@ def test_custom_fields_use_first_seen_names(spark):
     assert [found[str(n)][0] for n in range(len(values))] == ["A", None, "B|zzz", "", "false", "0", None, "", None]
     unknown = {"entry_position": 1, "ticket_id": "more", "field_id": "9", "field_value": "a"}
     assert (found["more"], found["none"]) == ((None, "2.0", [unknown]), (None, None, []))
+    narrow = ticket_fields.pivot_entries(ticket_fields.field_entries(pages_frame(spark, pages), labels), labels, 1)
+    assert rows(narrow.where("ticket_id = 'more'"), "custom_fields.field_value") == [(["2.0", "a"],)]
 
 
 def test_a_dropped_column_comes_back_empty(spark, store):
@@ -237,9 +239,7 @@ def test_a_rival_spelling_blanks_no_column_however_runs_are_committed(spark, sto
 
 
 def test_free_form_keys_stay_in_one_column(spark, store):
-    events = [
-        {"id": n, "created": JANUARY, "data": {"object": {"metadata": {f"k{n}": n}}}} for n in range(MAX_COLUMNS + 1)
-    ]
+    events = [{"id": n, "created": JANUARY, "data": {"object": {"metadata": {f"k{n}": n}}}} for n in range(5001)]
     sync(pages_frame(spark, [page("billing", "Event", events)]), billing_connector(NOW), store)
     stored = by_key(store.read("Event"), "id", "data__object__metadata")
     assert (len(stored), stored["7"]) == (len(events), '{"k7":7}')
@@ -319,3 +319,94 @@ def test_an_assumed_property_type_is_reported_and_yields_to_the_catalog(spark, c
     typed = crm.typed_properties(items, {"seats": "string"}, [], assumed_types={"seats": "number", "vip": "bool"})
     assert rows(typed) == [("1", "2", True)]
     assert caplog.messages == ["the property catalog has no vip; reading it as bool"]
+
+
+def test_a_late_page_is_loaded_or_reported_after_its_run_was_purged(spark, store):
+    def both(name, run=1):
+        event = {"id": name, "occurredAt": f"2025-01-0{run}T00:00:00Z"}
+        return [page("crm", "companies", [company(name)], run), page("crm", "web_events", [event], run)]
+
+    sync(pages_frame(spark, both("a") + both("b")), crm.CRM, store)
+    after_purge = pages_frame(spark, both("late") + both("next", 2), first_id=4)
+    for _ in range(2):
+        with pytest.raises(ValueError, match="late pages of web_events can't be loaded"):
+            sync(after_purge, crm.CRM, store)
+    assert rows(store.read("companies"), "id") == [("a",), ("b",), ("late",), ("next",)]
+    assert rows(store.read("web_events"), "id") == [("a",), ("b",), ("next",)]
+    assert rows(RunLog(store).read().where("resource = 'companies'"), "pages") == [(1,), (3,)]
+
+
+def test_a_page_that_lands_between_a_stop_and_the_restart_is_loaded(spark, store):
+    pages = [page("crm", "owners", [{"id": name}]) for name in "ab"]
+    with stopping_before_commit("run-log"):
+        sync(pages_frame(spark, pages[:1]), crm.CRM_OBJECTS, store)
+    sync(pages_frame(spark, pages), crm.CRM_OBJECTS, store)
+    assert rows(store.read("owners"), "id") == [("a",), ("b",)]
+    assert rows(RunLog(store).read(), "pages") == [(2,)]
+
+
+def test_thousands_of_properties_load_and_every_value_reads_back(spark, store):
+    first = {f"p{n}": str(n) for n in range(5001)} | {"P1": "upper", "z.`q` ~/": "odd", "": "nameless"}
+    second = {"p0": "again", "p999": "again", "brand new": "x", "zone": "eu", "unset": None}
+    pages = [page("crm", "contacts", [company(1, **first)]), page("crm", "contacts", [company(2, **second)], 2)]
+    sync(pages_frame(spark, pages), crm.CRM_OBJECTS, store, runs_per_commit=1)
+    sent = [(key, *pair) for key, given in (("1", first), ("2", second)) for pair in given.items() if pair[1]]
+    assert rows(crm.stored_properties(store, "contacts").drop("run_at")) == sorted(sent)
+    assert len(store.table("contacts").state["columns"]) == MAX_COLUMNS
+    for name in ("P1", "p999", "never sent"):
+        found = crm.stored_property(store, "contacts", name)
+        assert by_key(found, "id", "value") == {"1": first.get(name), "2": second.get(name)}
+    assert rows(stored_resources(crm.CRM_OBJECTS, store, {"zone": "string"}), "zone") == [(None,), ("eu",)]
+
+
+def test_nested_fields_without_a_column_keep_their_paths_apart(spark, store):
+    load = Load(Mode.REPLACE, fields=FieldColumns(depth=2, omit=("id",), max_columns=1))
+    items = [{"id": 1, "size": 1, "a": {"b": 2, "c": {"d": 3}}, "a/b": 4}, {"id": 2, "size": 5}]
+    sync(pages_frame(spark, [page("billing", "Price", items)]), Connector("billing", {}, Resource((load,))), store)
+    assert by_key(store.read("Price"), "size", OTHER_FIELDS) == {
+        1: [("a/b", "2"), ("a/c", '{"d":3}'), ("a~1b", "4")],
+        5: [],
+    }
+
+
+def test_properties_without_a_column_follow_the_newest_extract_too(spark, store):
+    runs = [[company(1, a="x", b="y", c="z")], [company(2, a="x", c=None)]]
+    pages = pages_frame(spark, [page("crm", "companies", items, run) for run, items in enumerate(runs, 1)])
+    tables = load_evolving(pages, "companies", store, properties=FieldColumns(as_text=True, max_columns=1))
+    assert rows(column_profile(tables["add"])) == [("a", 2, 2, 1), ("b", 2, 1, 1), ("c", 2, 1, 1)]
+    assert rows(column_profile(tables["sync"])) == [("a", 2, 2, 1), ("c", 2, 1, 1)]
+
+
+def test_a_small_run_opens_and_rewrites_only_the_partitions_of_its_rows(spark, store):
+    runs = [[{"id": n, "name": "old"} for n in range(400)], [{"id": n, "name": "new"} for n in (7, 8, 400)]]
+    pages = [page("telemetry", "persons", items, run) for run, items in enumerate(runs, 1)]
+    sync(pages_frame(spark, pages[:1]), TELEMETRY, store)
+    before = set(store.read("persons").inputFiles())
+    with opened_paths() as opened:
+        sync(pages_frame(spark, pages), TELEMETRY, store)
+    read = [path for table, path in opened if table == "persons"]
+    assert len(before) == 16 and len(before - set(store.read("persons").inputFiles())) == len(read) <= 3
+    assert all("/key_hash" in path for path in read)
+    assert rows(store.read("persons").groupBy("name", "first_run_at").count()) == [
+        ("new", run_time(1), 2),
+        ("new", run_time(2), 1),
+        ("old", run_time(1), 398),
+    ]
+
+
+def test_single_objects_items_without_ids_and_empty_runs(spark, store):
+    pages = [
+        page("support", "settings", '{"settings": {"name": "voice"}}'),
+        page("support", "settings", '{"settings": 7}', 2),
+        page("support", "tags", [{"name": "vip"}, {"name": "vip"}]),
+        page("support", "agents_activity", [{"name": "left"}]),
+        page("support", "agents_activity", [], 2),
+        page("support", "job_status", '{"job_statuses": [{"id": 1, "name": "kept"}]}'),
+        page("support", "job_status", '{"job_statuses": []}', 2),
+        page("support", "job_status", '{"job_statuses": {"id": 2}}', 2),
+    ]
+    connector = KEYLESS_RESOURCES.extended(VOICE_AND_LISTS.resources)
+    sync(pages_frame(spark, pages), connector, store)
+    stored = rows(stored_resources(connector, store, {"name": "string"}))
+    assert stored == [("job_status", "kept"), ("settings", "voice"), ("tags", "vip"), ("tags", "vip")]
+    assert rows(store.read(QUARANTINE_TABLE), "page_id") == [(1,), (7,)]

@@ -132,6 +132,8 @@ def test_the_command_line_lists_and_runs_named_queries(spark, small_dir, command
         (["snapshot"], "history/crm_deals", 0),
         (["backfill", "support_tickets", "updated_at", "--start", "2025-05-01"], "backfills/support_tickets", 0),
         (["stream", "pql-alerts", "{data}/product_events.*"], "streams/pql_alerts", 0),
+        (["correct", "{data}/crm_engagements.parquet", "--batch-number", "1"], "marts/sales_activities", 0),
+        ("handover t {data}/app_users.parquet --key id --position 9".split(), "connectors/app_db/t-snapshot", 0),
         (["score"], "scores/churn_risk/scores", 0),
         (["check"], "quality/sources/failures", 1),
     ],
@@ -154,6 +156,8 @@ def test_the_activity_refresh_looks_back_three_days(spark, store):
         "old": "first",
         "in time": "first",
     }
+    refresh_activities(warehouse_of(spark, crm_engagements=[engagement("old", 1, "rescheduled")]), store)
+    assert by_key(store.read("sales_activities"), "activity_id", "owner_id")["old"] == "rescheduled"
 
 
 def test_the_usage_refresh_never_replaces_a_week_by_part_of_it(spark, store):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidebook.operators.joins import lookup
-from tidebook.operators.merge import MAX_SPANS, near_values_of, stored_matches
+from tidebook.operators.spans import MAX_SPANS, Spans
 from tidebook.queries import connectors, finance, identity, metrics, product, staging
 from tidebook.sources.scratch import cached
 from tidebook.streaming.events import stored_copies
@@ -42,11 +42,16 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, spark_setti
     assert "skew=true" in plan_of(result)
 
 
-def test_a_small_batch_is_matched_without_shuffling_the_table(spark, plan_of):
-    table = spark.range(10**10)
-    with cached(spark.range(10**7).where("id < 5")) as batch:
-        plan = plan_of(stored_matches(table, batch, ["id"]))
-    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+def test_a_batch_is_matched_without_shuffling_the_stored_keys(spark, store, spark_settings, plan_of):
+    table = store.table("t", indexed_keys=["id"])
+    table.replace(spark.range(5000).selectExpr("md5(string(id)) AS id"))
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "50"})
+    with cached(spark.range(4700, 5300).selectExpr("md5(string(id)) AS id")) as batch:
+        many, one = table.locate(batch, ["id"]), table.locate(batch.where("id = md5('4999')"), ["id"])
+        assert (len(many.collect()), len(one.collect())) == (300, 1)
+        above_scan = plan_of(many).split("FileScan parquet")[0]
+    assert re.search(r"(SortMerge|ShuffledHash)Join \[key", above_scan) and "Exchange" not in above_scan
+    assert "EqualTo(key," in plan_of(one) and "hashpartitioning" not in plan_of(one)
 
 
 def test_latest_rows_and_chart_cuts_are_reduced_before_the_shuffle(spark, small_dir, plan_of):
@@ -80,16 +85,17 @@ def test_one_old_repeat_does_not_draw_in_the_events_since(spark, store, plan_of)
     table = store.table("events", partition_by="p")
     table.replace(events.where("int(event_id) < 995"))
     with cached(events.where("int(event_id) >= 990 OR event_id = '3'")) as batch:
-        assert events.where(near_values_of(batch, F.col("loaded_at"), F.dayofyear("loaded_at"))).count() == 11
+        assert events.where(Spans.of(batch, "loaded_at").condition()).count() == 11
         copies = stored_copies(table, batch)
         assert len(copies.collect()) == 6
         plan = plan_of(copies)
-    assert "hashpartitioning" not in plan and "PushedFilters: [Or(And(GreaterThanOrEqual(loaded_at" in plan
+    assert "hashpartitioning" not in plan
+    assert re.search(r"PushedFilters: \[(Or\()+And\(GreaterThanOrEqual\(loaded_at", plan)
 
 
 def test_scattered_values_are_all_covered_by_a_bounded_filter(spark):
     squares = spark.range(100).selectExpr("id * id AS id")
-    nearby = near_values_of(squares, F.col("id"), F.col("id"))
+    nearby = Spans.of(squares, "id").condition()
     assert squares.where(nearby).count() == 100
     assert str(nearby).count(">=") == MAX_SPANS
 

@@ -6,6 +6,7 @@ from datetime import timedelta
 from pyspark.sql import functions as F
 
 from tests.helpers import NOW, RULES, by_key, frame, page, pages_frame, paying, rows, run_time, warehouse_of
+from tidebook.jobs.quality import check_models
 from tidebook.quality import checks, drift, monitors
 from tidebook.quality.mart_checks import check_account_rules, check_waterfall, mart_checks
 from tidebook.queries.quality import mart_quality_report
@@ -94,3 +95,19 @@ def test_drift_compares_each_run_with_the_last_one_that_had_items(spark):
         (run_time(3), "mixed", "retyped", "number", "number,string"),
         (run_time(3), "new", "added", None, "array"),
     ]
+
+
+def test_the_model_report_finds_a_planted_fault_of_each_kind(spark, store):
+    warehouse = warehouse_of(
+        spark,
+        crm_contacts=[{"hs_object_id": "versioned"}, {"hs_object_id": "versioned"}],
+        crm_deals=[{"hs_object_id": "doubled"}, {"hs_object_id": "doubled"}],
+        support_tickets=[{"status": "lost"}, {"status": "open", "priority": "low"}],
+        billing_subscriptions=[{"status": "paused", "quantity": 1}],
+    )
+    assert by_key(check_models(warehouse, store).where("failures > 0"), "check_name", "failures", "status") == {
+        "stage_contacts.email.not_null": (1, "error"),
+        "deals_enriched.deal_id.unique": (1, "error"),
+        "stage_tickets.ticket_status.accepted_values": (1, "error"),
+        "stage_subscriptions.subscription_status.accepted_values": (1, "warn"),
+    }

@@ -8,8 +8,9 @@ from functools import partial
 import pytest
 
 from tests.change_log import BIGINT, TEXT, THINGS, change, commit, relation
-from tests.helpers import at, by_key, page, pages_frame, rows, stopping_before_commit
+from tests.helpers import at, by_key, frame, opened_paths, page, pages_frame, rows, stopping_before_commit
 from tidebook.connectors.bookkeeping import QUARANTINE_TABLE
+from tidebook.replication.handover import hand_over, replicate_from_table
 from tidebook.replication.replicas import (
     REPORT_TABLE,
     Publication,
@@ -161,6 +162,67 @@ def test_late_pages_of_a_loaded_run_are_applied(spark, store):
         assert rows(THINGS.read(store), "id") == list(zip(ids))
 
 
+def test_late_pages_are_applied_after_the_earlier_ones_were_purged(spark, store):
+    first = [page("app_db", "changes", [relation(1)]), page("app_db", "changes", [change(2, 1, "I", 1, "waiting")])]
+    first.append(page("app_db", "things_snapshot", [{"id": 7}]))
+    late = [page("app_db", "changes", [commit(3, 1)]), page("app_db", "things_snapshot", [{"id": 8}])]
+    for landed in (pages_frame(spark, first), pages_frame(spark, late, first_id=3)):
+        replicate(landed, store, Publication.of(THINGS))
+    assert rows(THINGS.read(store), "id") == [(1,), (7,), (8,)]
+
+
+def test_a_later_batch_opens_no_more_than_an_early_one(spark, store):
+    def opened_by(n):
+        """Each batch commits the last one's open transaction, and opens one more and one that never commits."""
+        lsn, xid = 10 * n, 10 * n
+        messages = [relation(lsn), commit(lsn + 1, xid - 10), change(lsn + 2, xid, "I", n, "spans two batches")]
+        messages.append(change(lsn + 3, xid + 1, "I", -n, "abandoned"))
+        with opened_paths() as opened:
+            replicate(pages_frame(spark, [page("app_db", "changes", messages, n)], n), store, Publication.of(THINGS))
+        return len([table for table, _ in opened if table != "loaded-pages"])
+
+    _, second, *later = map(opened_by, range(1, 6))
+    assert max(later) <= second
+    assert rows(THINGS.read(store), "id") == [(1,), (2,), (3,), (4,)]
+
+
+def test_a_contradicted_message_rebuilds_only_its_own_table(spark, store):
+    tables = [relation(1, key=("id",)), relation(2, "others", ("id",))]
+    changes = [change(3, 1, "I", 1, "later copy"), commit(4, 1), change(5, 2, "I", 1, "x", table="others")]
+    replicate(pages_frame(spark, [page("app_db", "changes", [*tables, *changes, commit(6, 2)], 2)], 1), store)
+    files = set(Replica("others").table(store).read().inputFiles())
+    assert replicate(pages_frame(spark, [page("app_db", "changes", [change(3, 1, "I", 2, "first copy")])]), store) == {}
+    assert rows(Replica("things").read(store)) == [(2, "first copy", 3)]
+    assert files == set(Replica("others").table(store).read().inputFiles())
+
+
+def test_a_table_handed_over_and_the_rest_of_the_log_equal_a_full_replay(spark, store):
+    columns = {"id": BIGINT, "label": TEXT, "visits": 23}
+    first = [
+        relation(1, key=("id",), **columns),
+        *(change(2 + n, 1, "I", n, "secret", n) for n in (1, 2, 3)),
+        change(6, 2, "U", 1, "logged before the hand-over", 10),
+        *(commit(7, 1), commit(8, 2)),
+    ]
+    second = [relation(9, key=("id",), **columns, score=701), change(10, 3, "D", 2, None, None, None)]
+    second += [change(11, 3, "U", 4, "unknown id", None, 0.5), commit(12, 3)]
+    pages = pages_frame(spark, [page("app_db", "changes", first), page("app_db", "changes", second, 2)])
+    copied = [{"id": n, "label": "secret", "visits": n} for n in (1, 2, 3, None)]
+    source = frame(spark, "id bigint, label string, visits int", copied)
+
+    settings = ("things", ["id"], 7, ["visits", "score"], {"visits": "long"})
+    started = replicate_from_table(source, pages.where("page_id = 0"), store, *settings)
+    assert rows(started) == [(1, 10, 6), (2, 2, None), (3, 3, None)]
+    replica = hand_over(source.where("raise_error('read twice') IS NULL"), store, *settings)
+    require_replicated(replicate(pages, store))
+    require_replicated(replicate(pages, store.area("replayed")))
+    kept, replayed = ("id", "visits", "score"), replica.read(store.area("replayed"))
+    assert rows(replica.read(store), *kept) == rows(replayed, *kept) == [(1, 10, None), (3, 3, None), (4, None, 0.5)]
+    assert dict(replica.read(store).dtypes) == {"id": "bigint", "visits": "bigint", "score": "double", "lsn": "bigint"}
+    with pytest.raises(ValueError, match="lacks the key column uuid"):
+        hand_over(source, store, "things", ["uuid"], 7)
+
+
 def test_numeric_modifiers():
     modifiers = (655366, -1, (100 << 16) + 4)
     assert [column_type(1700, modifier) for modifier in modifiers] == ["decimal(10,2)", "decimal(38,9)", "string"]

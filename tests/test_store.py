@@ -1,6 +1,7 @@
 """Stored tables, scratch space and lookup files."""
 
 import json
+from collections import Counter
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -10,8 +11,10 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import RULES, frame, rows, stopping_before_commit
-from tidebook.sources import lookups
+from tests.helpers import RULES, frame, opened_paths, rows, stopping_before_commit
+from tidebook.operators.spans import Spans
+from tidebook.sources import key_index, lookups
+from tidebook.sources.files import Folder
 from tidebook.sources.scratch import materialize, shared_root
 
 
@@ -97,6 +100,58 @@ def test_a_commit_names_an_append_once_however_many_partitions_it_fills(spark, s
     assert rows(table.read(["7", "no such day"])) == [(7,)] * 3
 
 
+def test_a_key_that_moves_leaves_its_old_partition_and_no_other_is_opened(spark, store):
+    def merge(*moves):
+        with opened_paths() as opened:
+            batch = frame(spark, "id bigint, week bigint", ({"id": key, "week": week} for key, week in moves))
+            store.table("t", "week").merge(batch, ["id"])
+        return {path.partition("/")[2] for _, path in opened} - {""}
+
+    store.table("t", "week", indexed_keys=["id"]).replace(spark.range(50).selectExpr("id", "id div 10 AS week"))
+    with stopping_before_commit("t"):
+        merge((5, 2))
+    assert merge((5, 3), (99, 7)) == {"week=0", "week=3"}
+    assert merge((5, 4)) == {"week=3", "week=4"}
+    assert rows(store.read("t")) == sorted(({n: n // 10 for n in range(50)} | {5: 4, 99: 7}).items())
+
+
+def test_an_old_repeat_is_dropped_across_a_stop_and_a_new_index(spark, store, monkeypatch):
+    def append(*pairs):
+        batch = frame(spark, "a string, b string", ({"a": a, "b": b} for a, b in pairs))
+        store.table("t").append_new(batch, ["a", "b"])
+
+    monkeypatch.setattr(key_index, "MAX_ADDITIONS", 2)
+    first, second, third = [("x", None), ("x", "null")], [(None, "x"), ('x","y', None)], [("x", "y")]
+    append(*first)
+    append(*first, *third)
+    with stopping_before_commit("t"):
+        append(*second)
+    append(*first, *second, *third)
+    assert Counter(rows(store.read("t"))) == Counter(first + second + third)
+
+
+def test_a_hashed_table_gains_partitions_when_it_outgrows_them(spark, store, monkeypatch):
+    store.hashed_table("t", ["id"]).merge(spark.range(300), ["id"])
+    assert len(store.table("t").partitions()) == 16
+    monkeypatch.setattr("tidebook.sources.store.HASH_PARTITION_BYTES", store.table("t").size() // 32)
+    store.hashed_table("t", ["id"]).merge(spark.range(299, 301), ["id"], keys_move=False)
+    assert 48 < len(store.table("t").partitions()) <= 64
+    assert rows(store.read("t")) == list(zip(range(301)))
+
+
+def test_appends_are_gathered_and_found_by_their_spans_without_listing(spark, store, monkeypatch):
+    monkeypatch.setattr("tidebook.sources.store.FOLD_WRITES", 2)
+    for n in range(5):
+        table = store.table("t", "half", F.col("id") % 2)
+        table.append(spark.range(10 * n, 10 * n + 4), spans=[Spans("id", [(10 * n, 10 * n + 3)])])
+        table.fold(appends=2)
+    with opened_paths() as opened, mock.patch.object(Folder, "names", None):
+        assert rows(store.table("t").read(["1"], Spans("id", [(4, 9), (41, 99)]))) == [(41,), (43,)]
+        assert len(opened) == 1
+        assert store.read("t").count() == 20
+        assert len(opened) == 1 + 2
+
+
 def test_scratch_space_is_the_sessions_checkpoint_folder(spark):
     kept = materialize(spark.range(3))
     assert all(shared_root(spark).removeprefix("file:") in path for path in kept.inputFiles())

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidebook.connectors.crm import HISTORY_OBJECT_TYPES, history_connector
 from tidebook.connectors.runner import CONNECTOR_NAMES, LoadPlan, backfill_range, run_connectors
-from tidebook.connectors.support import VOICE_AND_LISTS
+from tidebook.connectors.support import KEYLESS_RESOURCES, VOICE_AND_LISTS
 from tidebook.functions.dates import GRAINS
-from tidebook.jobs import backfill, daily, ingest, quality, refresh, snapshots, transform, writeback
+from tidebook.jobs import backfill, daily, ingest, migration, quality, refresh, snapshots, transform, writeback
 from tidebook.jobs.layout import Lake
 from tidebook.metrics import catalog
 from tidebook.metrics.explore import Equals, InPastMonths, MetricQuery, explore
@@ -27,11 +27,12 @@ from tidebook.plans.warehouse import Warehouse
 from tidebook.quality.checks import ERROR, PASS
 from tidebook.queries.options import Options
 from tidebook.queries.registry import named_queries
+from tidebook.replication.handover import hand_over
 from tidebook.replication.replicas import AUDIT_LOG, Publication, Replica, fold_replicas
 from tidebook.rules import Rules
 from tidebook.session import get_session
 from tidebook.sources.lookups import with_lookups
-from tidebook.sources.raw import PAGES_TABLE, RAW_TABLES, Extract
+from tidebook.sources.raw import PAGES_TABLE, RAW_TABLES, Extract, raw_schema
 from tidebook.streaming import activities, changes, events
 from tidebook.streaming.runtime import read_landing
 from tidebook.writeback.delivery import DeliveryPolicy
@@ -115,7 +116,7 @@ def run_ingest(context: Context, args: Namespace) -> bool:
 
 def run_connect(context: Context, args: Namespace) -> bool:
     """Load the landed pages of some connectors, or of all."""
-    extensions = (history_connector(args.history), VOICE_AND_LISTS)
+    extensions = (history_connector(args.history), VOICE_AND_LISTS, KEYLESS_RESOURCES)
     plan = LoadPlan(args.start, args.end, args.runs_per_commit, extensions, context.publication)
     if args.backfill:
         stored = backfill_range(context.pages, context.lake.backfills.area("connectors"), plan, args.connector)
@@ -127,6 +128,14 @@ def run_connect(context: Context, args: Namespace) -> bool:
     return all(outcome.succeeded for outcome in outcomes)
 
 
+def run_handover(context: Context, args: Namespace) -> bool:
+    """Start a replica from a copy of its table; `connect` or `stream changes` then keeps it current."""
+    store = context.lake.streamed_replicas if args.streamed else context.lake.connectors.area("app_db")
+    source = context.spark.read.parquet(args.source)
+    hand_over(source, store, args.table, args.key, args.position, args.columns, dict(args.type))
+    return True
+
+
 def run_transform(context: Context, args: Namespace) -> bool:
     """Build every mart from the raw tables."""
     lake, read_raw = context.lake, context.sources.raw
@@ -142,6 +151,13 @@ def run_refresh(context: Context, args: Namespace) -> bool:
     return True
 
 
+def run_correct(context: Context, args: Namespace) -> bool:
+    """Merge edited engagements of any age into the stored sales activities."""
+    edited = context.spark.read.schema(raw_schema("crm_engagements")).parquet(args.engagements)
+    refresh.merge_activities(edited, context.sources.company_accounts, context.lake.marts, args.batch_number)
+    return True
+
+
 def run_fold(context: Context, args: Namespace) -> bool:
     """Settle what has been appended to replicas and streamed tables, so that they are quick to read."""
     fold_replicas(context.lake.connectors.area("app_db"))
@@ -190,6 +206,14 @@ def run_writeback(context: Context, args: Namespace) -> bool:
     return outcomes.where("outcome IN ('failed', 'gave_up')").isEmpty()
 
 
+def run_migrate(context: Context, args: Namespace) -> bool:
+    """Create every company, contact, deal and ticket in a new system, and store the tables under their new ids."""
+    send = pkgutil.resolve_name(context.required("sender"))
+    report = migration.migrate(context.sources, context.lake.migration, send, args.pause, args.senders)
+    context.show(report.groupBy("kind", "outcome").count())
+    return report.where("outcome = 'failed'").isEmpty()
+
+
 def run_stream(context: Context, args: Namespace) -> bool:
     """Process the Parquet files that have arrived in a landing folder."""
     store, every = context.lake.streams, args.every
@@ -302,8 +326,21 @@ COMMANDS = {
         _option("--history", nargs="*", default=HISTORY_OBJECT_TYPES, metavar="TYPE", help="CRM histories to keep"),
         *REPLICATED_TABLES,
     ),
+    run_handover: (
+        _option("table", help="the table's name in the change log"),
+        _option("source", help="Parquet copy of the table"),
+        _option("--position", type=int, required=True, help="log position of the last commit that the copy holds"),
+        _option("--key", nargs="*", required=True, metavar="COLUMN", help="name none for an insert-only table"),
+        _option("--columns", nargs="+", metavar="COLUMN", help="the other columns to keep; default all"),
+        _option("--type", nargs=2, action="append", default=[], metavar=("COLUMN", "TYPE")),
+        _option("--streamed", action="store_true", help="hand over to `stream changes` rather than to `connect`"),
+    ),
     run_transform: (RESUME, _option("--only", nargs="+", default=[], choices=MARTS, metavar="MART")),
     run_refresh: (),
+    run_correct: (
+        _option("engagements", help="Parquet rows in the shape of crm_engagements"),
+        _option("--batch-number", type=int, help="stored with each merged row as last_batch"),
+    ),
     run_fold: (),
     run_snapshot: (_option("--from-pages", action="store_true", help="apply the landed extracts, not the raw tables"),),
     run_backfill: (
@@ -320,6 +357,7 @@ COMMANDS = {
         *SENDING,
         _option("--dry-run", action="store_true", help="count what would be sent; send and record nothing"),
     ),
+    run_migrate: (*SENDING, _option("--pause", type=float, default=0, help="seconds between a sender's requests")),
     run_stream: (
         _option("stream", choices=("events", "feature-usage", "pql-alerts", "activities", "changes")),
         _option("landing"),

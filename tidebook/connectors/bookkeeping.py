@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import logging
-from collections import Counter, defaultdict
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass
 from datetime import datetime
 
@@ -14,16 +12,15 @@ from pyspark.sql import functions as F
 from tidebook.functions.dates import from_micros
 from tidebook.functions.logic import any_of
 from tidebook.functions.text import folder_name
-from tidebook.operators.rows import collect_few, literal_rows, union_all
+from tidebook.operators.rows import collect_few, literal_rows
 from tidebook.sources.pages import quarantined, run_summary
-from tidebook.sources.store import State, Store, Table
-
-logger = logging.getLogger(__name__)
+from tidebook.sources.store import Store
 
 # No resource's folder can have these names, because a hyphen in a resource name is followed by a hash.
 RUN_LOG_TABLE = "run-log"
 QUARANTINE_TABLE = "quarantined-pages"
 QUARANTINE_KEY = ("page_id", "position")
+RUN_KEY = ("connector", "resource", "run_at")
 
 RUN_LOG_COLUMNS = {
     "connector": "string",
@@ -76,11 +73,6 @@ def is_after_marks(marks: Mapping[str, datetime]) -> Column:
     return any_of(newer) | ~resource.isin(*marks)
 
 
-def in_runs(runs: Mapping[str, Collection[datetime]]) -> Column:
-    """Whether a page is of one of its resource's listed runs."""
-    return any_of((F.col("resource") == name) & F.col("run_at").isin(*times) for name, times in runs.items())
-
-
 class RunLog:
     """The runs that a connector has loaded completely. It is written last, so a stopped load is taken up again."""
 
@@ -102,14 +94,6 @@ class RunLog:
         logged = self._table.read() if self._table.exists else literal_rows(self._table.spark, RUN_LOG_COLUMNS)
         return logged.drop("folder")
 
-    def reopened(self, pages: DataFrame) -> dict[str, list[datetime]]:
-        """Each resource's loaded runs of which more pages have landed since. No page body is read."""
-        return self._runs_where(pages, "surplus > 0")
-
-    def purged(self, pages: DataFrame) -> dict[str, list[datetime]]:
-        """Each resource's loaded runs of which pages are no longer among `pages`."""
-        return self._runs_where(pages, "surplus < 0")
-
     def record(self, runs: Sequence[Run]) -> None:
         """Log `runs`; a run that was loaded again replaces its earlier entry."""
         if not runs:
@@ -121,53 +105,25 @@ class RunLog:
             "marks": {name: mark.isoformat() for name, mark in marks.items()},
             "folders": {**self.folders, **{run.resource: run.folder for run in runs}},
         }
-        rows = literal_rows(self._table.spark, RUN_LOG_COLUMNS, map(astuple, runs))
-        self._table.merge(rows, ("connector", "resource", "run_at"), state)
-
-    def _runs_where(self, pages: DataFrame, condition: str) -> dict[str, list[datetime]]:
-        if not self.marks:
-            return {}
-        landed = pages.where(~is_after_marks(self.marks)).selectExpr("resource", "run_at", "1L AS surplus")
-        counts = union_all([landed, self.read().selectExpr("resource", "run_at", "-pages AS surplus")])
-        runs = counts.groupBy("resource", F.unix_micros("run_at")).agg(F.sum("surplus").alias("surplus"))
-        found = defaultdict(list)
-        for resource, run_at, _ in collect_few(runs.where(condition), "runs whose pages have changed"):
-            found[resource].append(from_micros(run_at))
-        return dict(found)
-
-
-class LandedRuns:
-    """The number of landed pages per run, for tables that take whole runs in order. No page body is read."""
-
-    def __init__(self, pages: DataFrame):
-        counts = collect_few(pages.groupBy(F.unix_micros("run_at")).count(), "landed runs")
-        self._landed = Counter({from_micros(run_at): count for run_at, count in counts})
-
-    def progress(self, table: Table, up_to: datetime) -> State:
-        """The state to record when `table` takes the run `up_to`."""
-        taken = Counter({run_at: count for run_at, count in self._landed.items() if run_at <= up_to})
-        return {"pages": {run_at.isoformat(): count for run_at, count in (_taken_by(table) | taken).items()}}
+        self._table.merge(self._rows(runs), RUN_KEY, state)
 
-    def call_for_replay(self, table: Table, built_from: Collection[datetime] = ()) -> bool:
-        """Whether `table` must take all runs again, because a page has landed for one that it is already past.
+    def add(self, runs: Sequence[Run], ledger_version: int) -> None:
+        """Count further pages towards their runs, once for each version of the ledger that lacked them."""
 
-        That takes every page it has had, and a run for each time it is `built_from`. If one is missing, a replay would
-        lose rows, so the late pages are logged as an error instead.
-        """
-        taken = _taken_by(table)
-        late = sorted(run_at.isoformat() for run_at in self._landed - taken if taken and run_at <= max(taken))
-        if late and (taken | Counter(built_from)) - self._landed:
-            logger.error("%s can't be rebuilt, and lacks the late pages of %s", table.path, ", ".join(late))
-            return False
-        return bool(late)
+        def summed(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+            others = {name: kind for name, kind in RUN_LOG_COLUMNS.items() if name not in keys}
+            totals = ((F.sum if kind == "bigint" else F.max)(name).alias(name) for name, kind in others.items())
+            return stored.unionByName(new).groupBy(*keys).agg(*totals)
 
+        if runs and self._table.state.get("ledger_version") != ledger_version:
+            self._table.merge(self._rows(runs), RUN_KEY, {"ledger_version": ledger_version}, summed)
 
-def _taken_by(table: Table) -> Counter[datetime]:
-    return Counter({datetime.fromisoformat(run_at): count for run_at, count in table.state.get("pages", {}).items()})
+    def _rows(self, runs: Sequence[Run]) -> DataFrame:
+        return literal_rows(self._table.spark, RUN_LOG_COLUMNS, map(astuple, runs))
 
 
 def quarantine(entries: DataFrame, store: Store, item_problem: Column) -> None:
     """Store the bad pages of some page entries, and the items that have an `item_problem`, each once."""
     reason = F.when(F.isnotnull("position"), item_problem).otherwise(F.col("problem"))
     rejects = quarantined(entries, reason, F.coalesce("body", F.to_json("item")))
-    store.table(QUARANTINE_TABLE).append_new(rejects, QUARANTINE_KEY)
+    store.table(QUARANTINE_TABLE).append_new(rejects, QUARANTINE_KEY, growing="page_id")

@@ -7,17 +7,18 @@ from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.connectors.sync import Connector, Load, Mode, Resource, item_rows, stored_resources
 from tidebook.functions import payload
-from tidebook.functions.text import convert_text, folder_name
+from tidebook.functions.logic import first_match
+from tidebook.functions.text import convert_text, folder_name, plain_folder_name
 from tidebook.operators.cursors import Cursor
-from tidebook.operators.fields import MAX_COLUMNS, FieldColumns, assign_column_names
+from tidebook.operators.fields import MAX_COLUMNS, OTHER_FIELDS, FieldColumns, assign_column_names
 from tidebook.operators.graph import follow_chains
 from tidebook.operators.joins import lookup
-from tidebook.operators.rows import collect_few
+from tidebook.operators.rows import collect_few, literal_rows
 from tidebook.sources.pages import (
     ARRIVAL_ORDER,
     WHOLE_PAGE,
@@ -166,7 +167,7 @@ def web_events(items: DataFrame) -> DataFrame:
 def property_catalog(pages: DataFrame, resource: str = "deal_properties") -> dict[str, str]:
     """The latest type of each property in a landed catalog."""
     items = typed_items(pages, "crm", resource, "name: string, type: string").where("name IS NOT NULL")
-    entries = collect_few(latest_arrival(items, ["name"]).select("name", "type"), "catalog properties", MAX_COLUMNS)
+    entries = collect_few(latest_arrival(items, ["name"]).select("name", "type"), "catalog properties")
     return dict(sorted(map(tuple, entries)))
 
 
@@ -176,13 +177,15 @@ def typed_properties(
     wanted: Iterable[str] = DEAL_PROPERTIES,
     include_custom: bool = True,
     assumed_types: Mapping[str, str] | None = None,
+    max_columns: int = MAX_COLUMNS,
 ) -> DataFrame:
     """Each object's latest wanted and custom properties, as columns of their catalog types.
 
     A wanted property that the catalog lacks is refused: it is more likely a typo than a column of nulls. A custom one
-    that it lacks is still returned if `assumed_types` gives its type, and a warning says so.
+    that it lacks is still returned if `assumed_types` gives its type, and a warning says so. Custom properties beyond
+    `max_columns` are in `OTHER_FIELDS`, a map from name to a VARIANT of the catalog's type.
     """
-    names = list(wanted)
+    names, others = list(wanted), []
     if unknown := [name for name in names if name not in catalog]:
         raise ValueError(f"the property catalog has no {', '.join(unknown)}")
     if include_custom:
@@ -190,14 +193,49 @@ def typed_properties(
         for name, kind in assumed.items():
             logger.warning("the property catalog has no %s; reading it as %s", name, kind)
         catalog = {**catalog, **assumed}
-        custom = (name for name in catalog if not name.startswith(BUILT_IN_PREFIX) and name not in names)
-        names += sorted(custom, key=lambda name: (name != name.lower(), name))
-    columns = assign_column_names({name: name for name in names}, ["id"])
+        custom = [name for name in catalog if not name.startswith(BUILT_IN_PREFIX) and name not in names]
+        custom.sort(key=lambda name: (name not in (assumed_types or ()), name != name.lower(), name))
+        names, others = names + custom[:max_columns], custom[max_columns:]
+    columns = assign_column_names({name: name for name in names}, ["id", OTHER_FIELDS])
     types = {name: PROPERTY_TYPES.get(catalog[name], "string") for name in names}
-    values = (payload.typed(F.col("item"), "properties", n, data_type=types[n]).alias(columns[n]) for n in names)
+    values = [payload.typed(F.col("item"), "properties", n, data_type=types[n]).alias(columns[n]) for n in names]
+    if others:
+        values.append(_typed_map({name: catalog[name] for name in others}).alias(OTHER_FIELDS))
     return latest_arrival(items).select("id", *values)
 
 
+def _typed_map(catalog: Mapping[str, str]) -> Column:
+    def typed(name: Column, text: Column) -> Column:
+        cases = (
+            (name.isin([n for n in catalog if catalog[n] == kind]), convert_text(text, to).cast("variant"))
+            for kind, to in PROPERTY_TYPES.items()
+        )
+        return first_match(*cases, default=text.cast("variant"))
+
+    properties = payload.extract(F.col("item"), ("properties",), "map<string,string>")
+    return F.transform_values(F.map_filter(properties, lambda name, _: name.isin(list(catalog))), typed)
+
+
+def stored_properties(store: Store, resource: str) -> DataFrame:
+    """Every value of a loaded object type: the object's `id` and last `run_at`, `property_name` and `property_value`.
+
+    There may be any number of names. They are as the CRM sent them, whether or not they have a column of their own.
+    """
+    columns = {"id": "string", "run_at": "timestamp", "property_name": "string", "property_value": "string"}
+    table = OBJECTS.open(store, plain_folder_name(resource))
+    if not table.exists:
+        return literal_rows(store.spark, columns)
+    values = OBJECTS.fields.values(table.read(), table.state["columns"], "id", "run_at")
+    return values.toDF(*columns).where("property_value IS NOT NULL")
+
+
+def stored_property(store: Store, resource: str, name: str) -> DataFrame:
+    """The `id` of each loaded object with its `value` of one property, or null. Only those two columns are read."""
+    table = OBJECTS.open(store, plain_folder_name(resource))
+    rows = table.read()
+    return rows.select("id", OBJECTS.fields.value_of(rows, table.state["columns"], name).alias("value"))
+
+
 def merged_companies(pages: DataFrame) -> DataFrame:
     """Each absorbed `old_id`, who absorbed it, and the `surviving_id` at the end of the chain of merges.
 

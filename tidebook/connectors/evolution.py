@@ -3,29 +3,36 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.connectors.bookkeeping import LandedRuns
+from tidebook.connectors.arrivals import Arrivals
 from tidebook.connectors.crm import crm_items
 from tidebook.connectors.sync import item_rows
 from tidebook.functions import payload
-from tidebook.functions.logic import column_named
-from tidebook.operators.fields import FieldColumns, FieldTypes, field_paths, spread_fields
+from tidebook.operators.fields import OTHER_FIELDS, FieldColumns
+from tidebook.operators.joins import lookup
 from tidebook.operators.merge import SCHEMA_MODES, upsert
 from tidebook.operators.rows import literal_rows
 from tidebook.operators.series import distinct_instants
 from tidebook.session import map_concurrently
 from tidebook.sources.pages import latest_arrival, pages_of
 from tidebook.sources.scratch import cached
-from tidebook.sources.store import State, Store, Table
+from tidebook.sources.store import Store, Table
 
+PROPERTIES = FieldColumns(as_text=True)
 PROFILE_COLUMNS = {"column_name": "string", **dict.fromkeys(("table_rows", "filled_rows", "distinct_values"), "bigint")}
 
 
 def load_evolving(
-    pages: DataFrame, resource: str, store: Store, modes: Sequence[str] = SCHEMA_MODES
+    pages: DataFrame,
+    resource: str,
+    store: Store,
+    modes: Sequence[str] = SCHEMA_MODES,
+    properties: FieldColumns = PROPERTIES,
 ) -> dict[str, Table]:
     """Merge a CRM resource run by run into one table per schema mode, with a text column per property.
 
@@ -33,46 +40,56 @@ def load_evolving(
     its items names, for good. Runs that a table already has are skipped; a late page of one reloads the table.
     """
     tables = {mode: store.table(mode) for mode in modes}
-    landed = LandedRuns(pages_of(pages, "crm").where(F.col("resource") == resource))
-    for table in filter(landed.call_for_replay, tables.values()):
-        table.record({"run_at": None, "columns": {}, "pages": {}})
+    for mode, table in tables.items():
+        arrivals = Arrivals(pages_of(pages, "crm", resource), store.table(f"{mode}-pages"))
+        restart = partial(table.record, {"run_at": None, "columns": {}})
+        arrivals.replay_if_late(table, table.time_in_state("run_at"), restart)
     loaded = {mode: table.time_in_state("run_at") for mode, table in tables.items()}
     if all(loaded.values()):
         pages = pages.where(F.col("run_at") > min(loaded.values()))
     rows = item_rows(crm_items(pages, resource), fields=payload.extract(F.col("item"), ("properties",), "variant"))
 
     with cached(rows):
-        extracts = {run_at: rows.where(F.col("run_at") == run_at) for run_at in distinct_instants(rows, "run_at")}
-        properties = map_concurrently(store.spark, FieldColumns(as_text=True).discover, extracts.values())
+        times = distinct_instants(rows, "run_at")
 
         def load(mode: str) -> None:
-            for (run_at, extract), named in zip(extracts.items(), properties, strict=True):
+            for run_at in times:
                 if not loaded[mode] or run_at > loaded[mode]:
-                    progress = {"run_at": run_at.isoformat(), **landed.progress(tables[mode], run_at)}
-                    _merge_run(tables[mode], latest_arrival(extract).select("id", "fields"), named, progress, mode)
+                    _merge_run(tables[mode], rows.where(F.col("run_at") == run_at), run_at, mode, properties)
 
         map_concurrently(store.spark, load, modes)
     return tables
 
 
-def _merge_run(table: Table, extract: DataFrame, properties: FieldTypes, progress: State, mode: str) -> None:
-    batch, columns = spread_fields(extract, properties, table.state.get("columns", {}))
-    state = {**progress, "columns": columns}
+def _merge_run(table: Table, extract: DataFrame, run_at: datetime, mode: str, properties: FieldColumns) -> None:
+    latest = latest_arrival(extract).select("id", "fields")
+    batch, columns = properties.spread(latest, extract, table.state.get("columns", {}))
+    state = {"run_at": run_at.isoformat(), "columns": columns}
+
+    def combine(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+        if mode == "sync" and OTHER_FIELDS in stored.columns:
+            stored = _without_vanished_fields(stored, extract)
+        return upsert(stored, new, keys, mode)
+
     if table.time_in_state("run_at"):
-        table.merge(batch, ["id"], state, combine=lambda stored, new, keys: upsert(stored, new, keys, mode))
+        table.merge(batch, ["id"], state, combine)
     else:
         table.replace(batch, state)
 
 
+def _without_vanished_fields(stored: DataFrame, extract: DataFrame) -> DataFrame:
+    """Properties without a column go the way of those with one: they stay only if the extract names them."""
+    named = extract.select(F.explode(F.map_keys(payload.members(F.col("fields")))).alias("key")).distinct()
+    entries = lookup(stored.select("id", F.explode(OTHER_FIELDS)), named, "key", "left_semi")
+    kept = entries.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias(OTHER_FIELDS))
+    return stored.drop(OTHER_FIELDS).join(kept, "id", "left")
+
+
 def column_profile(table: Table) -> DataFrame:
-    """How full and how varied each property column of an evolving table is."""
-    paths = field_paths(table.state.get("columns", {}))
-    cells = [
-        F.struct(F.lit(paths[name][0]).alias("column_name"), column_named(name).alias("value"))
-        for name in table.schema.names
-        if name in paths
-    ]
-    if not cells:
+    """How full and how varied each property of an evolving table is."""
+    if not table.exists:
         return literal_rows(table.spark, PROFILE_COLUMNS)
-    by_column = table.read().select(F.inline(F.array(*cells))).groupBy("column_name")
-    return by_column.agg(F.count("*"), F.count("value"), F.count_distinct("value")).toDF(*PROFILE_COLUMNS)
+    rows = table.read()
+    by_name = PROPERTIES.values(rows, table.state["columns"]).groupBy("field_name")
+    figures = (F.lit(rows.count()).cast("bigint"), F.count("field_value"), F.count_distinct("field_value"))
+    return by_name.agg(*figures).toDF(*PROFILE_COLUMNS)

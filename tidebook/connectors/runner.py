@@ -11,8 +11,9 @@ from itertools import chain
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidebook.connectors.arrivals import LEDGER_TABLE, Arrivals
 from tidebook.connectors.billing import billing_connector
-from tidebook.connectors.bookkeeping import RunLog, in_runs, is_after_marks, quarantine, runs_in
+from tidebook.connectors.bookkeeping import RunLog, quarantine, runs_in
 from tidebook.connectors.crm import CRM
 from tidebook.connectors.support import SUPPORT
 from tidebook.connectors.sync import Connector, stored_tables, sync
@@ -88,11 +89,12 @@ def loaders(as_of: datetime, plan: LoadPlan) -> dict[str, Loader]:
 
 
 def _quarantine_unknown(pages: DataFrame, store: Store) -> None:
-    log, strays = RunLog(store), pages.where(~F.col("connector").isin(*CONNECTOR_NAMES))
-    entries = page_entries(strays.where(is_after_marks(log.marks) | in_runs(log.reopened(strays))))
+    arrivals = Arrivals(pages.where(~F.col("connector").isin(*CONNECTOR_NAMES)), store.table(LEDGER_TABLE))
+    entries = page_entries(arrivals.unseen())
     if runs := runs_in(entries):
         quarantine(entries, store, F.lit(None))
-        log.record(runs)
+        RunLog(store).add(runs, arrivals.version)
+        arrivals.note()
 
 
 def _chosen(names: Iterable[str], available: Collection[str]) -> list[str]:

@@ -11,6 +11,7 @@ from tidebook.connectors.sync import Connector, Load, Mode, Resource, item_rows
 from tidebook.functions import payload
 from tidebook.operators.cursors import Cursor
 from tidebook.operators.fields import FieldColumns
+from tidebook.sources.pages import ARRIVAL_ORDER
 
 TICKET_DATES = ("created_at", "updated_at", "due_at")
 CURSOR = Cursor("cursor_at", datetime(2000, 1, 1, tzinfo=UTC))
@@ -43,6 +44,13 @@ def voice_records(items: DataFrame) -> DataFrame:
     return item_rows(items, cursor_at=updated_at, updated_at=updated_at, fields=F.col("item"))
 
 
+def keyless_items(items: DataFrame) -> DataFrame:
+    """Items that have no id, with every field."""
+    return items.select(F.col("item").alias("fields"), *ARRIVAL_ORDER)
+
+
+FILLED_LIST = Load(Mode.REPLACE, needs_items=True)
+KEYLESS = Load(Mode.REPLACE, keyless_items, keys=(), fields=FieldColumns())
 VOICE = Load(Mode.MERGE, voice_records, cursor=CURSOR, fields=FieldColumns(omit=("id", "updated_at")))
 
 SUPPORT = Connector(
@@ -61,8 +69,17 @@ VOICE_AND_LISTS = Connector(
     {
         "calls_incremental": Resource((VOICE,), list_key="calls"),
         "legs_incremental": Resource((VOICE,), list_key="legs"),
-        "custom_agent_roles": Resource((Load(Mode.REPLACE),), list_key="custom_roles"),
-        "dynamic_content": Resource((Load(Mode.REPLACE),), list_key="items"),
-        "job_status": Resource((Load(Mode.REPLACE),), list_key="job_statuses"),
+        "custom_agent_roles": Resource((FILLED_LIST,), list_key="custom_roles"),
+        "dynamic_content": Resource((FILLED_LIST,), list_key="items"),
+        "job_status": Resource((FILLED_LIST,), list_key="job_statuses"),
     },
 )
+
+# The resources that describe the account as it is now. They answer with one object, or with a list without ids.
+KEYLESS_RESOURCES = Connector(
+    "support",
+    dict.fromkeys(
+        ("agents_activity", "current_queue_activity", "settings", "tags"),
+        Resource((KEYLESS,), id_field=None, may_be_single=True),
+    ),
+)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence, Set
 from dataclasses import dataclass, replace
 from datetime import datetime
 from enum import Enum, auto
@@ -12,12 +12,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidebook.connectors.arrivals import LEDGER_TABLE, Arrivals, RunKey, in_runs, resources_of
 from tidebook.connectors.bookkeeping import Run, RunLog, is_after_marks, quarantine, runs_in
 from tidebook.functions import payload
 from tidebook.functions.logic import column_named, first_match
+from tidebook.functions.text import plain_folder_name
 from tidebook.operators.cursors import Cursor
-from tidebook.operators.fields import FieldColumns, spread_fields
-from tidebook.operators.merge import stack
+from tidebook.operators.fields import FieldColumns, other_field
+from tidebook.operators.merge import stack, with_keys_in, without_keys_in
 from tidebook.operators.rows import literal_rows, union_all, with_columns_of
 from tidebook.operators.series import distinct_instants
 from tidebook.session import run_concurrently
@@ -35,6 +37,9 @@ from tidebook.sources.store import Store, Table
 
 logger = logging.getLogger(__name__)
 
+# A guess at a stored item's size, by which a merged table's first load is partitioned.
+ITEM_BYTES = 200
+
 
 class Mode(Enum):
     """What a run's rows do to the stored table."""
@@ -44,6 +49,14 @@ class Mode(Enum):
     APPEND = auto()  # The earliest row of a key stays; without keys, every row does.
 
 
+class Pass(Enum):
+    """Why pages are being loaded."""
+
+    ONWARD = auto()  # They are of runs that a table may lack.
+    LATE = auto()  # They are further pages of runs that it has.
+    ANEW = auto()  # They are all of a resource's pages, and replace what is stored.
+
+
 def item_rows(items: DataFrame, **columns: Column) -> DataFrame:
     """Items as rows of their `id`, the given columns and their place in the order of arrival."""
     return items.select("id", *(column.alias(name) for name, column in columns.items()), *ARRIVAL_ORDER)
@@ -59,7 +72,8 @@ class Load:
     """One table filled from a resource's items.
 
     `shape` turns items into rows with the `keys` and the arrival order. A `fields` column among them is spread into
-    one column per field. The table is named after the resource unless `table` says otherwise.
+    one column per field. The table is named after the resource unless `table` says otherwise. With `needs_items`, a
+    run whose pages are all empty counts as having brought nothing, rather than as saying that there are no items.
     """
 
     mode: Mode
@@ -69,22 +83,37 @@ class Load:
     fields: FieldColumns = FieldColumns(omit=("id",))
     table: str | None = None
     partition_by: str | None = None
+    needs_items: bool = False
+
+    @property
+    def takes_any_order(self) -> bool:
+        """Whether the table comes out the same in whatever order its pages are loaded, and however often."""
+        return self.mode is Mode.MERGE and not (self.cursor and self.cursor.advances)
 
     def open(self, store: Store, resource_folder: str) -> Table:
-        """The table that this load fills."""
-        return store.table(self.table or resource_folder, self.partition_by)
+        """The table that this load fills, for reading."""
+        return store.table(self.table or resource_folder)
+
+    def open_to_write(self, store: Store, runs: Sequence[Run]) -> Table:
+        """The table, laid out so that `runs` cost what they bring: by key hash if merged, with an index if appended."""
+        name = self.table or runs[0].folder
+        if self.mode is Mode.MERGE and not self.partition_by:
+            return store.hashed_table(name, self.keys, ITEM_BYTES * max(run.item_count for run in runs))
+        return store.table(name, self.partition_by, indexed_keys=() if self.mode is Mode.REPLACE else self.keys)
 
 
 @dataclass(frozen=True)
 class Resource:
     """The loads of a resource. Items without `id_field` are quarantined; the others get it as the column `id`.
 
-    `list_key` says where its pages keep their items, if that is not the connector's usual place.
+    `list_key` says where its pages keep their items, if that is not the connector's usual place. With `may_be_single`,
+    one object in that place counts as a list of one.
     """
 
     loads: tuple[Load, ...]
     id_field: str | None = "id"
     list_key: str | None = None
+    may_be_single: bool = False
 
     def item_problem(self) -> Column:
         """Why an item can't be loaded, or null."""
@@ -164,17 +193,20 @@ def sync(pages: DataFrame, connector: Connector, store: Store, runs_per_commit:
     the first run it hasn't got. The tables don't depend on `runs_per_commit`. By default all pending runs go into
     one commit, so that catching up rewrites a table once; a smaller number bounds the work that a stop can lose.
 
-    A page that lands after its run was loaded can change what every later run takes, so its resource is loaded anew
-    from all its pages. That is refused if some of them have been removed in the meantime.
+    A page that lands after its run was loaded is known by its id. A plain merge takes it in as it is. Otherwise it can
+    change what every later run takes, so its resource is loaded anew from all its pages. If some of those have been
+    removed, each call raises once everything else is loaded, until they are restored or the late page is removed too.
     """
-    log, own = RunLog(store), connector.own_pages(pages)
-    if late := sorted(log.reopened(own)):
-        if incomplete := sorted(log.purged(own).keys() & late):
-            raise ValueError(f"late pages of {', '.join(incomplete)} can't be loaded, as earlier pages are gone")
-        logger.warning("loading %s anew, as pages have landed late", ", ".join(late))
-        _load_pages(own.where(F.col("resource").isin(late)), connector, store, log, anew=True)
+    own = connector.own_pages(pages)
+    arrivals = Arrivals(own, store.table(LEDGER_TABLE))
+    late = arrivals.late(partial(_furthest_run, connector, store))
+    # Noting pages before they are loaded shows up one that lands between a stop and the restart.
+    arrivals.note(but=late)
+    refused, log = _load_late_pages(own, late, arrivals, connector, store), RunLog(store)
     for batch in _in_batches(own.where(is_after_marks(_loaded_marks(connector, store, log))), runs_per_commit):
-        _load_pages(batch, connector, store, log)
+        log.record(_load_pages(batch, connector, store, Pass.ONWARD))
+    if refused:
+        raise ValueError(f"late pages of {', '.join(sorted(refused))} can't be loaded, as earlier pages are gone")
 
 
 def stored_tables(connector: Connector, store: Store) -> Iterator[tuple[str, Load, Table]]:
@@ -188,12 +220,39 @@ def stored_tables(connector: Connector, store: Store) -> Iterator[tuple[str, Loa
 def stored_resources(connector: Connector, store: Store, columns: Mapping[str, str]) -> DataFrame:
     """The `resource` and the given columns (name to type) of each resource's first table, stacked."""
     stored = (
-        with_columns_of(table.read(), columns).select(F.lit(name).alias("resource"), "*")
+        with_columns_of(_with_fields(table.read(), columns), columns).select(F.lit(name).alias("resource"), "*")
         for name, _, table in stored_tables(connector, store)
     )
     return union_all([literal_rows(store.spark, {"resource": "string", **columns}), *stored])
 
 
+def _with_fields(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    return rows.withColumns({name: other_field(rows, name) for name in names if name not in rows.columns})
+
+
+def _furthest_run(connector: Connector, store: Store, resource: str) -> datetime | None:
+    """The newest run that any of a resource's tables has."""
+    tables = (load.open(store, plain_folder_name(resource)) for load in connector.loads_of(resource))
+    return max(filter(None, (table.time_in_state("run_at") for table in tables)), default=None)
+
+
+def _load_late_pages(
+    pages: DataFrame, late: Set[RunKey], arrivals: Arrivals, connector: Connector, store: Store
+) -> set[str]:
+    """Load the unseen pages of `late` runs, and return the resources for which that can't be done."""
+    mergeable = {run for run in late if all(load.takes_any_order for load in connector.loads_of(run[0]))}
+    if mergeable:
+        runs = _load_pages(arrivals.unseen().where(in_runs(mergeable)), connector, store, Pass.LATE)
+        RunLog(store).add(runs, arrivals.version)
+        arrivals.note(only=mergeable)
+    refused = resources_of(late - mergeable) & resources_of(arrivals.purged)
+    if names := sorted(resources_of(late - mergeable) - refused):
+        logger.warning("loading %s anew, as pages have landed late", ", ".join(names))
+        RunLog(store).record(_load_pages(pages.where(F.col("resource").isin(names)), connector, store, Pass.ANEW))
+        arrivals.note(only={run for run in late if run[0] in names})
+    return refused
+
+
 def _loaded_marks(connector: Connector, store: Store, log: RunLog) -> dict[str, datetime]:
     """The newest run that all of a resource's tables have. A table added since has none, which backfills it."""
     marks = {}
@@ -214,11 +273,12 @@ def _in_batches(pages: DataFrame, runs_per_commit: int | None) -> Iterator[DataF
         yield pages.where(F.col("run_at").between(batch[0], batch[-1]))
 
 
-def _load_pages(pages: DataFrame, connector: Connector, store: Store, log: RunLog, anew: bool = False) -> None:
+def _load_pages(pages: DataFrame, connector: Connector, store: Store, why: Pass) -> list[Run]:
     list_keys = {name: resource.list_key for name, resource in connector.resources.items() if resource.list_key}
-    with cached(page_entries(pages, list_keys)) as entries:
+    singles = [name for name, resource in connector.resources.items() if resource.may_be_single]
+    with cached(page_entries(pages, list_keys, singles)) as entries:
         if not (runs := runs_in(entries)):
-            return
+            return runs
         actions, problems = [], []
         for name in dict.fromkeys(run.resource for run in runs):
             resource = connector.resources.get(name, connector.other)
@@ -227,18 +287,19 @@ def _load_pages(pages: DataFrame, connector: Connector, store: Store, log: RunLo
             if resource.id_field:
                 items = with_ids(items, resource.id_field)
             problems.append((F.col("resource") == name, resource.item_problem()))
-            actions += [partial(_load_table, items, own_runs, load, store, anew) for load in resource.loads]
+            actions += [partial(_load_table, items, own_runs, load, store, why) for load in resource.loads]
         run_concurrently(store.spark, partial(quarantine, entries, store, first_match(*problems)), *actions)
-        log.record(runs)
+    return runs
 
 
-def _load_table(items: DataFrame, runs: Sequence[Run], load: Load, store: Store, anew: bool) -> None:
-    table = load.open(store, runs[0].folder)
-    loaded, mark = (None, None) if anew else map(table.time_in_state, ("run_at", "cursor"))
+def _load_table(items: DataFrame, runs: Sequence[Run], load: Load, store: Store, why: Pass) -> None:
+    table = load.open_to_write(store, runs)
+    loaded, mark = map(table.time_in_state, ("run_at", "cursor")) if why is Pass.ONWARD else (None, None)
     if loaded and loaded >= runs[-1].run_at:
         return
-    state = {"run_at": runs[-1].run_at.isoformat()}
-    good = [run.run_at for run in runs if run.has_good_page and (loaded is None or run.run_at > loaded)]
+    state = {} if why is Pass.LATE else {"run_at": runs[-1].run_at.isoformat()}
+    telling = (run for run in runs if (run.item_count if load.needs_items else run.has_good_page))
+    good = [run.run_at for run in telling if loaded is None or run.run_at > loaded]
     if not good:
         table.record(state)
         return
@@ -249,16 +310,23 @@ def _load_table(items: DataFrame, runs: Sequence[Run], load: Load, store: Store,
         state["cursor"] = mark.isoformat()
     batch = _one_per_key(rows, load) if load.keys else rows
     if "fields" in rows.columns:
-        batch, state["columns"] = spread_fields(batch, load.fields.discover(rows), table.state.get("columns", {}))
+        batch, state["columns"] = load.fields.spread(batch, rows, table.state.get("columns", {}))
 
-    if anew or load.mode is Mode.REPLACE:
+    if why is Pass.ANEW or load.mode is Mode.REPLACE:
         table.replace(batch, state)
     elif load.mode is Mode.MERGE:
-        table.merge(batch, load.keys, state, combine=lambda stored, new, keys: _newest(stack(stored, new), keys))
+        table.merge(batch, load.keys, state, _merge_by_arrival, keys_move=load.partition_by is not None)
     elif load.keys:
         table.append_new(batch, load.keys, state)
     else:
         table.append(batch, state)
+        table.fold()
+
+
+def _merge_by_arrival(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Only the stored rows with a key of the batch are regrouped."""
+    contested = stack(with_keys_in(stored, batch, keys), batch)
+    return stack(without_keys_in(stored, batch, keys), _newest(contested, keys))
 
 
 def _one_per_key(rows: DataFrame, load: Load) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.functions import payload
-from tidebook.functions.logic import any_of, first_match
+from tidebook.functions.logic import any_of, first_match, holds
 from tidebook.operators.fields import MAX_COLUMNS, assign_column_names
 from tidebook.operators.joins import lookup
-from tidebook.operators.rows import collect_few, first_per_key
+from tidebook.operators.rows import first_per_key
 from tidebook.sources.pages import ARRIVAL_ORDER, earliest_arrival, latest_arrival, typed_items
 
 FIELD_DEFINITION = "id: string, title: string, custom_field_options: array<struct<value: string, name: string>>"
@@ -82,15 +82,18 @@ def field_entries(pages: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def pivot_entries(entries: DataFrame, labels: DataFrame) -> DataFrame:
-    """One row per ticket with a column per known field; entries of unknown fields stay in a list."""
+def pivot_entries(entries: DataFrame, labels: DataFrame, max_columns: int = MAX_COLUMNS) -> DataFrame:
+    """One row per ticket, with a column for each of the first `max_columns` known fields by id.
+
+    The entries of all other fields, known or not, stay in a list.
+    """
     titles = labels.select("field_id", F.coalesce("title", "field_id")).distinct()
-    wanted = dict(sorted(collect_few(titles, "custom ticket fields", MAX_COLUMNS)))
+    wanted = dict(titles.orderBy("field_id").take(max_columns))
     columns = assign_column_names(wanted, ("ticket_id", UNKNOWN_FIELDS_COLUMN))
     known = (
         F.max_by("field_value", F.when(F.col("field_id") == field_id, F.col("entry_position"))).alias(column)
         for field_id, column in columns.items()
     )
-    is_unknown = F.expr("entry_position IS NOT NULL AND NOT is_known")
+    is_unknown = F.isnotnull("entry_position") & ~holds(F.col("field_id").isin(list(columns)))
     unknown = F.collect_list(F.when(is_unknown, F.struct("entry_position", "ticket_id", "field_id", "field_value")))
     return entries.groupBy("ticket_id").agg(*known, F.sort_array(unknown).alias(UNKNOWN_FIELDS_COLUMN))

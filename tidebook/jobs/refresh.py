@@ -9,12 +9,16 @@ from __future__ import annotations
 
 from datetime import UTC, datetime, timedelta
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.functions.dates import from_micros
-from tidebook.models import product
+from tidebook.models import product, staging
+from tidebook.models.sales import sales_activities
+from tidebook.operators.rows import latest_per_key
 from tidebook.plans.marts import mart_table
 from tidebook.plans.warehouse import Warehouse
+from tidebook.sources.raw import LOAD_STAMP, id_column
 from tidebook.sources.store import State, Store
 
 LOOKBACK = timedelta(days=3)
@@ -31,6 +35,21 @@ def refresh_activities(
     table.merge(activities, ["activity_id"], state)
 
 
+def merge_activities(
+    batch: DataFrame, known_companies: DataFrame, store: Store, batch_number: int | None = None
+) -> None:
+    """Merge new or edited raw engagements of any age on their id alone, with their accounts from `company_accounts`.
+
+    The batch's row wins whole. One that was rescheduled leaves its old week for its new one, and no other week is
+    rewritten. A `batch_number` is stored with each row as `last_batch`. Merging a batch again changes nothing.
+    """
+    engagements = staging.engagements(latest_per_key(batch, [id_column("crm_engagements")], [LOAD_STAMP]))
+    activities = sales_activities(engagements, known_companies)
+    if batch_number is not None:
+        activities = activities.withColumn("last_batch", F.lit(batch_number))
+    mart_table(store, "sales_activities").merge(activities, ["activity_id"])
+
+
 def refresh_feature_usage(
     warehouse: Warehouse, store: Store, state: State | None = None, lookback: timedelta = LOOKBACK
 ) -> None:
@@ -43,7 +62,7 @@ def refresh_feature_usage(
         reach = datetime.fromisoformat(weeks[-1]).replace(tzinfo=UTC) - lookback
         events = events.where(F.col("occurred_at") >= F.date_trunc("week", F.lit(reach)))
     usage = product.weekly_feature_usage(events, warehouse.workspace_segments, warehouse.rules)
-    table.merge(usage, ["usage_id"], state)
+    table.merge(usage, ["usage_id"], state, keys_move=False)
 
 
 REFRESHES = {"sales_activities": refresh_activities, "weekly_feature_usage": refresh_feature_usage}

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.connectors.bookkeeping import LandedRuns
+from tidebook.connectors.arrivals import Arrivals
 from tidebook.models.history import ENTITIES, Entity
 from tidebook.operators.rows import literal_rows, union_all
 from tidebook.operators.series import distinct_instants
@@ -16,7 +17,7 @@ from tidebook.operators.versions import apply_snapshot, first_versions, snapshot
 from tidebook.session import map_concurrently
 from tidebook.sources.pages import pages_of
 from tidebook.sources.scratch import cached
-from tidebook.sources.store import State, Store
+from tidebook.sources.store import Store
 
 
 class History:
@@ -25,6 +26,7 @@ class History:
     def __init__(self, store: Store, entity: Entity):
         self.entity = entity
         self._table = store.table(entity.raw_table, partition_by="is_current")
+        self._ledger = store.table(f"{entity.raw_table}-pages")
 
     @property
     def snapshot_times(self) -> list[datetime]:
@@ -39,13 +41,13 @@ class History:
         tracked = {name: data_type for name, (_, data_type) in self.entity.tracked.items()}
         return literal_rows(self._table.spark, {self.entity.key: "string", **validity, **tracked})
 
-    def apply(self, snapshot: DataFrame, taken_at: datetime, progress: State | None = None) -> None:
-        """Merge a full snapshot and record `progress` with it, unless the history has already reached its time."""
+    def apply(self, snapshot: DataFrame, taken_at: datetime) -> None:
+        """Merge a full snapshot, unless the history has already reached its time."""
         applied = self.snapshot_times
         if applied and applied[-1] >= taken_at:
             return
         key, tracked = self.entity.key, list(self.entity.tracked)
-        state = {"snapshots": [time.isoformat() for time in (*applied, taken_at)], **(progress or {})}
+        state = {"snapshots": [time.isoformat() for time in (*applied, taken_at)]}
         flag = {"is_current": F.isnull("valid_to")}
 
         def advance(current: DataFrame) -> DataFrame:
@@ -62,15 +64,15 @@ class History:
         The ids on a page that came too late for its snapshot look deleted, so such a page starts the history anew.
         """
         entity = self.entity
-        landed = LandedRuns(pages_of(pages, entity.connector).where(F.col("resource") == entity.resource))
-        if landed.call_for_replay(self._table, self.snapshot_times):
-            self._table.record({"snapshots": [], "pages": {}})
+        arrivals = Arrivals(pages_of(pages, entity.connector, entity.resource), self._ledger)
+        reached, restart = max(self.snapshot_times, default=None), partial(self._table.record, {"snapshots": []})
+        arrivals.replay_if_late(self._table, reached, restart, built_from=self.snapshot_times)
         applied = self.snapshot_times
         pending = pages.where(F.col("run_at") > applied[-1]) if applied else pages
         with cached(entity.landed_snapshots(pending)) as snapshots:
             for taken_at in distinct_instants(snapshots, "taken_at"):
                 snapshot = snapshots.where((F.col("taken_at") == taken_at) & F.isnotnull(entity.key))
-                self.apply(snapshot, taken_at, landed.progress(self._table, taken_at))
+                self.apply(snapshot, taken_at)
 
 
 def snapshot_landed_runs(pages: DataFrame, store: Store, entities: Sequence[Entity] = ENTITIES) -> None:

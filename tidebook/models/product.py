@@ -109,16 +109,27 @@ def usage_counters(events: DataFrame, rules: Rules, has_repeats: bool = True) ->
     events be added up later. Removing repeats is the one shuffle of all events, so they travel as narrow as they can,
     with a number for their category. It goes by event id, which spreads out a very busy workspace.
     """
+    days = usage_days(events, rules)
+    weeks = (days.distinct() if has_repeats else days).withColumn("usage_week", period_start("day", "week"))
+    return count_by_week(weeks, rules)
+
+
+def usage_days(events: DataFrame, rules: Rules, *carried: Column) -> DataFrame:
+    """The events of workspaces as `event_id`, `workspace_id`, the number of their `feature_category`, and `day`."""
     named = rules.feature_categories
     category = categorize(F.col("event_name"), dict(enumerate(named.values())), default=len(named))
-    narrow = events.where("workspace_id IS NOT NULL").select(
-        "event_id", "workspace_id", category.alias("feature_category"), F.to_date("occurred_at").alias("day")
+    return events.where("workspace_id IS NOT NULL").select(
+        "event_id", "workspace_id", category.alias("feature_category"), F.to_date("occurred_at").alias("day"), *carried
     )
-    weeks = (narrow.distinct() if has_repeats else narrow).withColumn("usage_week", period_start("day", "week"))
-    counters = weeks.groupBy(*USAGE_KEY).agg(
+
+
+def count_by_week(days: DataFrame, rules: Rules) -> DataFrame:
+    """The `usage_counters` of distinct `usage_days` that have a `usage_week`. Works on a stream or a table."""
+    counters = days.groupBy(*USAGE_KEY).agg(
         F.count("*").alias("total_events"), F.expr("bit_or(shiftleft(1, weekday(day))) AS weekday_bits")
     )
-    return counters.withColumn("feature_category", F.get(F.lit([*named, "General Usage"]), "feature_category"))
+    names = F.lit([*rules.feature_categories, "General Usage"])
+    return counters.withColumn("feature_category", F.get(names, "feature_category"))
 
 
 def with_active_days(counters: DataFrame) -> DataFrame:

@@ -5,19 +5,19 @@ from __future__ import annotations
 import hashlib
 import json
 import re
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.functions import payload
+from tidebook.functions.logic import column_named
 from tidebook.operators.nested import SEPARATOR
-from tidebook.operators.rows import collect_few
 
-# Field names become a schema, so their number is checked. More than this means that keys are being used as data,
-# and that their object should be declared `open_ended`.
-MAX_COLUMNS = 5_000
+# A table gives this many fields a column of their own. Any number of others share one map from name to text.
+MAX_COLUMNS = 256
+OTHER_FIELDS = "_other_fields"
 PLAIN_FIELD = re.compile(r"[a-z0-9]+(_[a-z0-9]+)*")
 
 FieldTypes = Mapping[tuple[str, ...], str]
@@ -38,9 +38,9 @@ def assign_column_names(wanted: Mapping[str, str], taken: Iterable[str]) -> dict
 
 
 def one_per_shape(rows: DataFrame, *by: str) -> DataFrame:
-    """One example of `fields` for each combination of names and types. Most objects look alike, so few remain."""
+    """One example of `fields` for each combination of names and types, with its `n_rows`. Most objects look alike."""
     shapes = rows.groupBy(*by, F.schema_of_variant("fields").alias("shape"))
-    return shapes.agg(F.any_value("fields").alias("fields")).drop("shape")
+    return shapes.agg(F.any_value("fields").alias("fields"), F.count("*").alias("n_rows")).drop("shape")
 
 
 @dataclass(frozen=True)
@@ -51,27 +51,92 @@ class FieldColumns:
     objects, whose keys are chosen by users, stay JSON text.
     A field is a boolean or a number if all its values are, else text. With `as_text` every field is text, and one
     that is always null still gets its column. Top-level fields in `omit` are left out.
+
+    Once `max_columns` fields have a column, the commonest first, all further ones go to the map `OTHER_FIELDS`. A
+    field never changes sides, and `value_of` and `values` read both alike. `assigned` is the record, kept with a
+    table, of which field has which column.
     """
 
     depth: int = 1
     as_text: bool = False
     omit: tuple[str, ...] = ()
     open_ended: tuple[str, ...] = ()
+    max_columns: int = MAX_COLUMNS
 
-    def discover(self, rows: DataFrame) -> FieldTypes:
-        """The column type of each field's path, from every row rather than a sample."""
-        members = one_per_shape(rows).select(F.explode(payload.members(F.col("fields"))))
-        leaves = members.where(~F.col("key").isin(*self.omit)).selectExpr("array(key) AS path", "value")
-        for _ in range(self.depth - 1):
-            children = F.when(~F.element_at("path", -1).isin(*self.open_ended), payload.members(F.col("value")))
-            nested = leaves.select("*", F.explode_outer(children).alias("key", "child"))
-            leaves = nested.selectExpr(
-                "if(key IS NULL, path, array_append(path, key)) AS path", "if(key IS NULL, value, child) AS value"
-            )
+    def discover(self, rows: DataFrame, assigned: Mapping[str, str] | None = None) -> FieldTypes:
+        """The path and type of each field of `rows` that has a column or gets one, from every row."""
+        known = [self.name_of(path) for path in field_paths(assigned or {}).values()]
+        leaves = one_per_shape(rows).select("n_rows", F.inline(self._leaves()))
         inferred = F.lit("STRING") if self.as_text else F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0)
-        seen = leaves.select("path", inferred.alias("type")).where("type != 'VOID'")
-        found = collect_few(seen.groupBy("path").agg(F.collect_set("type")), "distinct fields", MAX_COLUMNS)
-        return {tuple(path): _column_type(types) for path, types in found}
+        ranked = (
+            leaves.select("path", "n_rows", inferred.alias("type"))
+            .where("type != 'VOID'")
+            .groupBy("path")
+            .agg(F.collect_set("type").alias("types"), F.sum("n_rows").alias("n_rows"))
+            .withColumn("is_known", self._name(F.col("path")).isin(known))
+            .orderBy(F.desc("is_known"), F.desc("n_rows"), "path")
+        )
+        found = ranked.take(max(self.max_columns, len(known)))
+        room = sum(row.is_known for row in found) + max(self.max_columns - len(known), 0)
+        return {tuple(row.path): _column_type(row.types) for row in found[:room]}
+
+    def spread(self, rows: DataFrame, seen: DataFrame, assigned: Mapping[str, str]) -> tuple[DataFrame, dict[str, str]]:
+        """`rows` with columns for the fields that they or their other `seen` versions have, and the new `assigned`."""
+        types = self.discover(seen, assigned)
+        names = {self.name_of(path) for path in (*types, *field_paths(assigned).values())}
+        if len(names) >= self.max_columns:
+            pairs = F.transform(self._leaves(), lambda leaf: _pair(self._name(leaf.path), payload.text(leaf.value)))
+            others = F.filter(pairs, lambda pair: ~pair.key.isin(sorted(names)))
+            rows = rows.withColumn(OTHER_FIELDS, F.map_from_entries(others))
+        return spread_fields(rows, types, assigned)
+
+    def value_of(self, rows: DataFrame, assigned: Mapping[str, str], *path: str) -> Column:
+        """The field at `path` of spread `rows` as text, wherever it is kept; null if no row has it."""
+        if (column := assigned.get(json.dumps(path))) in rows.columns:
+            return column_named(column).cast("string")
+        return other_field(rows, self.name_of(path))
+
+    def values(self, rows: DataFrame, assigned: Mapping[str, str], *carried: str) -> DataFrame:
+        """Spread `rows` as their `carried` columns with each `field_name` and its `field_value` as text, or null."""
+        paths = field_paths(assigned)
+        columns = (name for name in rows.columns if name in paths)
+        pairs = F.array(*(_pair(F.lit(self.name_of(paths[n])), column_named(n).cast("string")) for n in columns))
+        pairs = pairs.cast("array<struct<key:string,value:string>>")
+        if OTHER_FIELDS in rows.columns:
+            pairs = F.concat(pairs, F.coalesce(F.map_entries(OTHER_FIELDS), F.array()))
+        return rows.select(*carried, F.inline(pairs).alias("field_name", "field_value"))
+
+    def name_of(self, path: Sequence[str]) -> str:
+        """What a field is called: its own name, or where objects are followed, its path spelled as a JSON pointer."""
+        return path[0] if self.depth == 1 else "/".join(step.replace("~", "~0").replace("/", "~1") for step in path)
+
+    def _name(self, path: Column) -> Column:
+        steps = F.transform(path, lambda step: F.regexp_replace(F.regexp_replace(step, "~", "~0"), "/", "~1"))
+        return path[0] if self.depth == 1 else F.array_join(steps, "/")
+
+    def _leaves(self) -> Column:
+        """The `path` and `value` of every field in `fields`."""
+
+        def children(value: Column, path: Column) -> Column:
+            return F.transform(
+                F.map_entries(payload.members(value)),
+                lambda member: F.struct(F.concat(path, F.array(member.key)).alias("path"), member.value.alias("value")),
+            )
+
+        def opened(leaf: Column) -> Column:
+            inner = children(leaf.value, leaf.path)
+            is_followed = ~F.element_at(leaf.path, -1).isin(*self.open_ended) & (F.size(inner) > 0)
+            return F.when(is_followed, inner).otherwise(F.array(leaf))
+
+        leaves = F.filter(children(F.col("fields"), F.array()), lambda leaf: ~leaf.path[0].isin(*self.omit))
+        for _ in range(self.depth - 1):
+            leaves = F.flatten(F.transform(leaves, opened))
+        return leaves
+
+
+def other_field(rows: DataFrame, name: str) -> Column:
+    """The text that `rows` keep under this name in `OTHER_FIELDS`; null if they have no such column."""
+    return F.try_element_at(OTHER_FIELDS, F.lit(name)) if OTHER_FIELDS in rows.columns else F.lit(None).cast("string")
 
 
 def column_name(path: tuple[str, ...], reserved: Collection[str]) -> str:
@@ -99,6 +164,10 @@ def field_paths(assigned: Mapping[str, str]) -> dict[str, list[str]]:
     return {name: json.loads(path) for path, name in assigned.items()}
 
 
+def _pair(key: Column, value: Column) -> Column:
+    return F.struct(key.alias("key"), value.alias("value"))
+
+
 def _column_type(inferred: Collection[str]) -> str:
     types = set(inferred)
     if types in ({"BOOLEAN"}, {"BIGINT"}):

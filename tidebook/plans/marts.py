@@ -49,6 +49,8 @@ MARTS = {
 # The marts that grow with every event or engagement are stored by the week of this column. No other model reads them,
 # so they are written beside all the waves and hold none of them up.
 WEEKLY_MARTS = {"weekly_feature_usage": "usage_week", "sales_activities": "activity_at"}
+# A row of these can move to another week, so they keep an index of where each key is.
+CORRECTED_MARTS = ("sales_activities",)
 
 # The models of one wave are written side by side and read only what earlier waves stored. Those that aren't marts
 # are stored because several marts need them.
@@ -86,7 +88,8 @@ COMMON_MODELS = (
 def mart_table(store: Store, name: str) -> Table:
     """The stored table of a model."""
     if name in WEEKLY_MARTS:
-        return store.table(name, "week", period_start(WEEKLY_MARTS[name], "week"))
+        indexed_keys = MARTS[name].key if name in CORRECTED_MARTS else ()
+        return store.table(name, "week", period_start(WEEKLY_MARTS[name], "week"), indexed_keys)
     return store.table(name)
 
 

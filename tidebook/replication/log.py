@@ -1,19 +1,27 @@
-"""The stored change log, in which changes wait for their commit and their table's definition."""
+"""The stored change log, in which changes wait for their commit and their table's definition.
+
+Most transactions arrive whole, and are never looked at again. What a later batch may need is kept apart, to be found by
+transaction id: the changes of `open` transactions, and the `commit`s that a straggler may belong to. A straggler can
+come any time, so neither may expire, as streaming state would have to. Instead each write records the log positions and
+transaction ids that it spans, and a batch opens only the writes that overlap its own.
+"""
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tidebook.connectors.bookkeeping import quarantine
+from tidebook.functions.logic import first_match
 from tidebook.operators.joins import lookup
-from tidebook.operators.merge import near_values_of
 from tidebook.operators.rows import collect_few
+from tidebook.operators.spans import Spans
 from tidebook.replication.messages import (
+    CHANGE_OPS,
     INTERNAL_PREFIX,
-    STRETCH_BITS,
     committed_changes,
     decode_messages,
     distinct_messages,
@@ -23,47 +31,49 @@ from tidebook.replication.messages import (
 from tidebook.session import run_concurrently
 from tidebook.sources.pages import ARRIVAL_ORDER
 from tidebook.sources.scratch import cached
-from tidebook.sources.store import Store
+from tidebook.sources.store import State, Store
 
 # Layouts decide the replicas' schemas, so they are collected, and their number is checked.
 MAX_LAYOUTS = 10_000
-# Transaction ids that agree above this many bits are looked up as one stretch of the log.
-XID_STRETCH_BITS = 16
+OPEN, COMMIT, CLOSED = "open", "commit", "closed"
 
 
 class ChangeLog:
-    """Every landed message. The few relation messages, which each catch-up needs, have a partition of their own."""
+    """Every landed message, with the `log_version` that brought it. Relation messages are also kept apart."""
 
     def __init__(self, store: Store):
         self._store = store
-        self._table = store.table("change-log", partition_by="is_relation")
+        self._table = store.table("change-log", partition_by="section")
+        self._definitions = store.table("table-definitions")
+        if self._table.exists and not self._definitions.exists:
+            raise ValueError(f"{self._table.path} has an older layout; replicate into a new folder")
 
     @property
     def version(self) -> int:
-        """A number that grows whenever messages are added."""
-        return self._table.version
-
-    @property
-    def revision(self) -> int:
-        """How often a stored message has been replaced by an earlier copy that says something else."""
-        return self._table.state.get("revision", 0)
+        """The number of batches added."""
+        return self._table.state.get("batches", 0)
 
     @property
     def last_commit_lsn(self) -> int:
         """The position of the newest commit."""
         return self._table.state.get("last_commit_lsn", 0)
 
+    def revision(self, layouts: Sequence[Row]) -> int:
+        """How often a transaction of a table has had a message replaced by an earlier copy that says something else."""
+        revisions = self._table.state.get("revisions", {})
+        return sum(revisions.get(relation_id, 0) for relation_id in {layout.relation_id for layout in layouts})
+
     def read(self) -> DataFrame:
         """The earliest copy of every message."""
         return distinct_messages(self._table.read())
 
     def committed_changes(self) -> DataFrame:
         """The inserts, updates and deletes of all committed transactions, with their table and their commit."""
-        return committed_changes(self.read(), self._layouts())
+        return committed_changes(self.read(), relation_layouts(self._definitions.read()))
 
     def layouts(self) -> dict[str, list[Row]]:
         """The `relation_layouts` of each application table, oldest first."""
-        found = collect_few(self._layouts(), "table definitions", MAX_LAYOUTS)
+        found = collect_few(relation_layouts(self._definitions.read()), "table definitions", MAX_LAYOUTS)
         by_table = defaultdict(list)
         for layout in sorted(found, key=lambda row: row.layout_from):
             if layout.relation_name is not None and not layout.relation_name.startswith(INTERNAL_PREFIX):
@@ -71,42 +81,82 @@ class ChangeLog:
         return dict(by_table)
 
     def transactions_since(self, version: int) -> DataFrame:
-        """All messages of the transactions that have gained one after `version`."""
-        return distinct_messages(self._sharing("xid", self._table.appended_since(version), XID_STRETCH_BITS))
+        """The messages added after `version`, with the open changes and the commits of their transactions."""
+        new = self._table.read(near=Spans("log_version", [(version + 1, self.version)]))
+        transactions = Spans.of(new.where(_is_transactional()), "xid")
+        waiting = self._table.read([OPEN, COMMIT], transactions).where(F.col("log_version") <= version)
+        return distinct_messages(new.unionByName(_sharing("xid", waiting, new)))
 
     def add(self, entries: DataFrame) -> None:
         """Store the messages among `log_entries`, and quarantine what is unusable. Later copies are dropped."""
-        messages = decode_messages(entries).withColumn("is_relation", F.expr("op <=> 'R'"))
         run_concurrently(
             self._store.spark,
-            lambda: self._add_messages(distinct_messages(messages)),
+            lambda: self._add_messages(distinct_messages(decode_messages(entries))),
             lambda: quarantine(entries, self._store, message_problem()),
         )
-
-    def _layouts(self) -> DataFrame:
-        return relation_layouts(distinct_messages(self._table.read(["true"])))
+        self._table.fold()
 
     def _add_messages(self, messages: DataFrame) -> None:
-        with cached(messages) as arrivals:
-            newest = arrivals.where("op = 'C'").agg(F.max("lsn")).first()[0]
-            state = {"last_commit_lsn": max(self.last_commit_lsn, newest or 0)}
+        version, order = self.version + 1, F.struct(*ARRIVAL_ORDER)
+        content = F.md5(F.to_json(F.struct(*messages.drop(*ARRIVAL_ORDER).columns)))
+        with cached(messages.withColumn("log_version", F.lit(version))) as arrivals:
+            newest, defines, spans = _overview(arrivals)
+            state = {"batches": version, "last_commit_lsn": max(self.last_commit_lsn, newest or 0)}
             if not self._table.exists:
-                self._table.replace(arrivals, state)
+                self._define(arrivals)
+                self._table.append(_in_sections(arrivals), state, spans)
                 return
-            order = F.struct(*ARRIVAL_ORDER)
-            content = F.md5(F.to_json(F.struct(*(name for name in arrivals.columns if name not in ARRIVAL_ORDER))))
-            copies = self._sharing("lsn", arrivals, STRETCH_BITS).groupBy("lsn")
-            stored = copies.agg(F.min(order).alias("stored_order"), F.min(content).alias("stored_content"))
-            is_earliest = F.isnull("stored_order") | (order < F.col("stored_order"))
-            with cached(arrivals.join(stored, "lsn", "left").where(is_earliest)) as earliest:
-                new = earliest.select(*arrivals.columns)
-                if earliest.where(content != F.col("stored_content")).isEmpty():
-                    self._table.append(new, state)
-                else:
-                    revised = distinct_messages(self._table.read().unionByName(new))
-                    self._table.replace(revised, state | {"revision": self.revision + 1})
-
-    def _sharing(self, column: str, arrivals: DataFrame, stretch_bits: int) -> DataFrame:
-        """The stored messages that share `column` with an arrival. Parquet statistics skip the rest of the log."""
-        nearby = self._table.read().where(near_values_of(arrivals, F.col(column), F.shiftright(column, stretch_bits)))
-        return lookup(nearby, arrivals.select(column).distinct(), column, "left_semi")
+            lsns = Spans.of(arrivals, "lsn")
+            copies = _sharing("lsn", self._table.read(near=lsns), arrivals).groupBy("lsn")
+            first = F.struct(order.alias("order"), content.alias("content"), "xid")
+            compared = arrivals.join(copies.agg(F.min(first).alias("stored")), "lsn", "left")
+            with cached(compared.where(F.isnull("stored") | (order < F.col("stored.order")))) as earliest:
+                new, disputed = earliest.select(arrivals.columns), earliest.where(content != F.col("stored.content"))
+                if not disputed.isEmpty():
+                    self._revise(new, disputed.selectExpr("explode(array(xid, stored.xid)) AS xid"), lsns, state)
+                    return
+                if defines:
+                    self._define(new)
+                self._table.append(_in_sections(new), state, spans)
+
+    def _define(self, new: DataFrame) -> None:
+        """Keep the relation messages that `new` brings or leaves standing. It is safe to repeat, so it comes first."""
+        known = self._definitions.read().unionByName(new) if self._definitions.exists else new.where("op = 'R'")
+        self._definitions.replace(distinct_messages(known).where("op = 'R'"))
+
+    def _revise(self, new: DataFrame, transactions: DataFrame, lsns: Spans, state: State) -> None:
+        """Rewrite the stretch of the log that `new` contradicts, and mark the tables of those `transactions`."""
+        nearby = self._table.read(near=Spans.of(transactions, "xid"))
+        tables = _sharing("xid", nearby, transactions).select("relation_id").dropna().distinct()
+        revised = Counter(relation_id for (relation_id,) in collect_few(tables, "tables"))
+        self._define(new)
+        self._table.update(
+            None,
+            lambda stored: _in_sections(distinct_messages(stored.drop("section").unionByName(new))),
+            {**state, "revisions": dict(Counter(self._table.state.get("revisions")) + revised)},
+            near=lsns,
+        )
+
+
+def _is_transactional() -> Column:
+    return F.col("op").isin(*CHANGE_OPS, "C")
+
+
+def _overview(messages: DataFrame) -> tuple[int | None, bool, list[Spans]]:
+    """A batch's newest commit, whether it has a relation message, and the spans by which it will be found again."""
+    values = {"lsn": "lsn", "xid": F.when(_is_transactional(), F.col("xid")), "log_version": "log_version"}
+    ranges = (F.array_compact(F.array(F.min(value), F.max(value))) for value in values.values())
+    figures = map(F.expr, ("max(if(op = 'C', lsn, NULL))", "any(op = 'R')"))
+    newest, defines, *ends = messages.agg(*figures, *ranges).first()
+    return newest, bool(defines), [Spans(name, [own] if own else []) for name, own in zip(values, ends, strict=True)]
+
+
+def _sharing(column: str, stored: DataFrame, others: DataFrame) -> DataFrame:
+    return lookup(stored, others.select(column).distinct(), column, "left_semi")
+
+
+def _in_sections(messages: DataFrame) -> DataFrame:
+    commits = messages.where("op = 'C'").selectExpr("xid", "true AS is_committed").distinct()
+    is_open = F.col("op").isin(*CHANGE_OPS) & F.isnull("is_committed")
+    section = first_match((is_open, OPEN), (F.col("op") == "C", COMMIT), default=CLOSED)
+    return lookup(messages, commits, "xid").withColumn("section", section).drop("is_committed")

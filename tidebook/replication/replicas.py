@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType, StructField
 
-from tidebook.connectors.bookkeeping import QUARANTINE_KEY, RunLog, in_runs, is_after_marks, runs_in
+from tidebook.connectors.arrivals import LEDGER_TABLE, Arrivals, resources_of
+from tidebook.connectors.bookkeeping import QUARANTINE_KEY, RunLog, runs_in
 from tidebook.functions.logic import all_of, column_named, quoted
 from tidebook.functions.text import plain_folder_name
 from tidebook.operators.merge import stack, with_keys_in, without_keys_in
 from tidebook.operators.rows import latest_per_key, literal_rows, union_all
 from tidebook.replication.log import ChangeLog
-from tidebook.replication.messages import CONNECTOR, LOG_RESOURCE, log_entries
+from tidebook.replication.messages import CONNECTOR, log_entries
 from tidebook.replication.values import (
     accepted,
     column_types,
@@ -34,7 +35,7 @@ from tidebook.replication.values import (
     typed_changes,
 )
 from tidebook.session import map_concurrently, run_concurrently
-from tidebook.sources.pages import ARRIVAL_ORDER, latest_arrival, pages_of, typed_entries
+from tidebook.sources.pages import ARRIVAL_ORDER, pages_of, typed_entries
 from tidebook.sources.scratch import cached
 from tidebook.sources.store import State, Store, Table
 
@@ -57,14 +58,17 @@ class Replica:
     `key` names and types the identifying columns. An `insert_only` table needs none, as nothing in it is merged.
     `snapshot_columns` types the columns of its snapshot, which lands as the resource `<name>_snapshot`.
     `allowed_columns` keeps every other non-key column out of the replica. A source column named like one of the
-    replica's own, such as `lsn` or `op`, goes by that name with an underscore appended.
+    replica's own, such as `lsn` or `op`, goes by that name with an underscore appended. `type_overrides` and
+    `committed_after` are set by a hand-over; see `tidebook.replication.handover`.
     """
 
     name: str
     key: Mapping[str, str] | None = None
     insert_only: bool = False
     snapshot_columns: Mapping[str, str] | None = None
-    allowed_columns: tuple[str, ...] | None = None
+    allowed_columns: Collection[str] | None = None
+    type_overrides: Mapping[str, str] | None = None
+    committed_after: int | None = None
 
     @property
     def snapshot_resource(self) -> str:
@@ -140,12 +144,17 @@ def replicate(pages: DataFrame, store: Store, publication: Publication = ALL_TAB
 
     Returns the reason for each chosen table that could not be replicated; such a table doesn't stop the others.
     """
-    run_log, pages = RunLog(store), pages_of(pages, CONNECTOR)
-    reopened = run_log.reopened(pages)
-    with cached(log_entries(pages.where(is_after_marks(run_log.marks) | in_runs(reopened)))) as entries:
+    pages = pages_of(pages, CONNECTOR)
+    arrivals = Arrivals(pages, store.table(LEDGER_TABLE))
+    with cached(log_entries(arrivals.unseen())) as entries:
         runs, _ = run_concurrently(store.spark, lambda: runs_in(entries), lambda: ChangeLog(store).add(entries))
-    problems = apply_log(pages, store, publication, stale_snapshots=reopened.keys() - {LOG_RESOURCE})
-    run_log.record(runs)
+    late = resources_of(arrivals.late(arrivals.newest_known))
+    problems, _ = run_concurrently(
+        store.spark,
+        lambda: apply_log(pages, store, publication, stale_snapshots=late),
+        lambda: RunLog(store).add(runs, arrivals.version),
+    )
+    arrivals.note()
     return problems
 
 
@@ -159,10 +168,11 @@ def apply_log(
     def attempt(replica: Replica) -> tuple[str, str | None]:
         own_layouts = layouts.get(replica.name, [])
         try:
-            replica = replica.described_by(own_layouts)
             snapshot = replica.snapshot(store)
-            if replica.snapshot_columns and (not snapshot.exists or replica.snapshot_resource in stale_snapshots):
-                snapshot.replace(snapshot_rows(snapshot_pages, replica))
+            replica = replace(replica, **snapshot.state.get("handover", {})).described_by(own_layouts)
+            is_due = not snapshot.exists or replica.snapshot_resource in stale_snapshots
+            if is_due and replica.snapshot_columns and replica.committed_after is None:
+                _add_to_snapshot(snapshot, snapshot_rows(snapshot_pages, replica), replica)
             _catch_up(log, store, replica, own_layouts)
         except Exception as error:
             logger.exception("table %s could not be replicated", replica.name)
@@ -217,17 +227,22 @@ def replica_profile(store: Store) -> DataFrame:
 
 
 def snapshot_rows(pages: DataFrame, replica: Replica) -> DataFrame:
-    """A table's state before any change: the latest snapshot item per key, typed, at log position 0."""
+    """The items of a table's snapshot that have a key, typed, at log position 0, with their place of `_origin`."""
     allowed = replica.allowed_columns
     types = {**replica.key, **{n: t for n, t in replica.snapshot_columns.items() if allowed is None or n in allowed}}
     fields = ", ".join(f"{quoted(source_name(name))} string" for name in types)
     entries = typed_entries(pages, CONNECTOR, replica.snapshot_resource, fields)
     cells = {name: convert_cell(F.col("item")[source_name(name)], to).alias(name) for name, to in types.items()}
     key = [cells[name] for name in replica.key]
-    rows = entries.where(F.isnotnull("position") & all_of(map(F.isnotnull, key))).select(
-        F.struct(*cells.values()).alias("row"), F.struct(*key).alias("key"), *ARRIVAL_ORDER
-    )
-    return (latest_arrival(rows, ["key"]) if key else rows).selectExpr("row.*", "0L AS lsn", "false AS _is_deleted")
+    items = entries.where(F.isnotnull("position") & all_of(map(F.isnotnull, key)))
+    own = (F.struct(*ARRIVAL_ORDER).alias("_origin"), F.expr("0L AS lsn"), F.expr("false AS _is_deleted"))
+    return items.select(*cells.values(), *own)
+
+
+def _add_to_snapshot(snapshot: Table, items: DataFrame, replica: Replica) -> None:
+    """Keep the latest item per key. Those already stored take part, as their pages may have been purged since."""
+    items = stack(snapshot.read(), items) if snapshot.exists else items
+    snapshot.replace(latest_per_key(items, [*map(quoted, replica.key)] or ["_origin"], ["_origin"]))
 
 
 def _catch_up(log: ChangeLog, store: Store, replica: Replica, layouts: Sequence[Row]) -> None:
@@ -244,28 +259,30 @@ def _catch_up(log: ChangeLog, store: Store, replica: Replica, layouts: Sequence[
         return {
             "key": list(replica.key),
             "definitions": _definitions_before(layouts, up_to),
-            "log_revision": log.revision,
+            "log_revision": log.revision(layouts),
             "snapshot_version": replica.snapshot(store).version,
         }
 
     types = column_types(layouts)
-    is_sound = all(table.state.get(name) == value for name, value in premises(position).items()) and all(
-        types.get(column.name) in (None, column.dataType.simpleString()) for column in table.schema
+    is_sound = table.state.get("types", {}).items() <= types.items() and all(
+        table.state.get(name) == value for name, value in premises(position).items()
     )
     if is_sound and applied_version == log.version:
         return
-    state = {"log_version": log.version, "commit_lsn": log.last_commit_lsn, **premises(log.last_commit_lsn)}
+    reached = log.last_commit_lsn
+    state = {"log_version": log.version, "commit_lsn": reached, "types": types, **premises(reached)}
     due = log.transactions_since(applied_version) if is_sound else log.read()
-    with cached(typed_changes(due, layouts, replica.key, replica.allowed_columns)) as changes:
+    shape = (replica.key, replica.allowed_columns, replica.type_overrides)
+    with cached(typed_changes(due, layouts, *shape, replica.committed_after)) as changes:
         applied = accepted(changes).where("op = 'I'") if replica.insert_only else accepted(changes)
         images = applied.withColumn("_is_deleted", F.expr("op = 'D'")).drop("op", "deleted_ts")
         if is_sound:
-            replica.rejects(store).append_new(rejected(changes), QUARANTINE_KEY)
-            table.append_new(images.withColumn("_is_folded", F.lit(False)), ["lsn"], state)
+            replica.rejects(store).append_new(rejected(changes), QUARANTINE_KEY, growing="page_id")
+            table.append_new(images.withColumn("_is_folded", F.lit(False)), ["lsn"], state, growing="lsn")
         else:
             replica.rejects(store).replace(rejected(changes))
-            if replica.snapshot_columns:
-                images = stack(replica.snapshot(store).read(), images)
+            if (snapshot := replica.snapshot(store)).exists:
+                images = stack(snapshot.read().drop("_origin"), images)
             table.replace(_newest(images, list(replica.key)).withColumn("_is_folded", F.lit(True)), state)
 
 

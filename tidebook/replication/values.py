@@ -62,6 +62,11 @@ def convert_cell(text: Column, data_type: str) -> Column:
     return convert_text(text, data_type)
 
 
+def retyped(value: Column, own_type: str, data_type: str) -> Column:
+    """A value as another type, by way of its text; null if it doesn't convert."""
+    return value if own_type == data_type else value.cast("string").try_cast(data_type)
+
+
 def column_types(layouts: Sequence[Row]) -> dict[str, str]:
     """Every column that a table's layouts name, under its `stored_name` and with its newest type."""
     columns = (column for layout in layouts for column in layout.columns or () if column and column.name is not None)
@@ -79,12 +84,15 @@ def typed_changes(
     layouts: Sequence[Row],
     key: Mapping[str, str],
     allowed_columns: Collection[str] | None = None,
+    type_overrides: Mapping[str, str] | None = None,
+    committed_after: int | None = None,
 ) -> DataFrame:
     """The committed changes of the table with these `layouts`, with every column it ever had under its newest type.
 
     `key` gives the name and type of the columns that identify a row. A change that lacks one, or has a cell that the
     database didn't send, is `rejected`. The columns `lsn`, `op` and, for deletes, `deleted_ts` are added; the
-    table's own are named by `stored_name`, in the arguments too.
+    table's own are named by `stored_name`, in the arguments too. Transactions whose commit is not past the log
+    position `committed_after` are left out.
     """
     types = dict(key)
     places = defaultdict(lambda: defaultdict(list))
@@ -94,11 +102,12 @@ def typed_changes(
             if name is not None and (name in key or allowed_columns is None or name in allowed_columns):
                 types[name] = column_type(described.type_id, described.atttypmod)
                 places[name][position, types[name]].append(layout.layout_from)
+    types = {name: (type_overrides or {}).get(name, own) for name, own in types.items()}
 
     def cell(position: int, sent_as: str, data_type: str) -> Column:
         entry = F.get("cells", position)
         value = convert_cell(F.when(entry["col_data_category"] == "t", entry["col_data"]), sent_as)
-        return value if sent_as == data_type else value.cast("string").try_cast(data_type)
+        return retyped(value, sent_as, data_type)
 
     def column(name: str) -> Column:
         cases = [(F.col("layout_from").isin(*at), cell(*place, types[name])) for place, at in places[name].items()]
@@ -106,7 +115,10 @@ def typed_changes(
 
     has_unsent_cell = F.exists("cells", lambda entry: ~holds(entry["col_data_category"].isin("t", "n")))
     known = literal_rows(messages.sparkSession, LAYOUT_COLUMNS, (row.asDict(True).values() for row in layouts))
-    typed = committed_changes(messages, F.broadcast(known)).select(
+    changes = committed_changes(messages, F.broadcast(known))
+    if committed_after is not None:
+        changes = changes.where(F.col("commit_lsn") > committed_after)
+    typed = changes.select(
         *map(column, types),
         "lsn",
         "op",

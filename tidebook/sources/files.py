@@ -25,6 +25,10 @@ class Folder:
         """The last part of each path inside that matches a glob pattern."""
         return [status.getPath().getName() for status in self._fs.globStatus(self._child(pattern))]
 
+    def size(self, name: str) -> int:
+        """The bytes in all files of a folder inside."""
+        return self._fs.getContentSummary(self._child(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The whole of a small UTF-8 file."""
         stream = self._fs.open(self._child(name))

@@ -6,7 +6,7 @@ items. `page_items` gives each as a VARIANT, from which any field can be read; `
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,16 +80,22 @@ def _entries(parsed: DataFrame, header: Column, *page_columns: str) -> DataFrame
     return judged.selectExpr(*page_columns, "problem", "posexplode_outer(_items) AS (position, item)")
 
 
-def page_entries(pages: DataFrame, list_keys: Mapping[str, str] | None = None) -> DataFrame:
+def page_entries(
+    pages: DataFrame, list_keys: Mapping[str, str] | None = None, singles: Collection[str] = ()
+) -> DataFrame:
     """One row per `item`, plus one with a null `position` for each bad or empty page.
 
     A bad page has a `problem` and keeps its `body`. Pages that hold rows of bare values name them once, in
-    `columns`; those names are added as `value_names`. `list_keys` overrides the usual key for some resources.
+    `columns`; those names are added as `value_names`. `list_keys` overrides the usual key for some resources. For
+    the resources among `singles`, one object under the key is an item too.
     """
     framed, declared = F.col("_framed"), translate(F.col("resource"), list_keys or {})
-    items = F.when(declared == WHOLE_PAGE, F.when(_header(framed).isNotNull(), _page_as_item(framed))).otherwise(
-        _items(framed, F.coalesce(declared, _list_key()), "array<variant>")
-    )
+    key = F.coalesce(declared, _list_key())
+    listed = _items(framed, key, "array<variant>")
+    if singles:
+        value = _items(framed, key, "variant")
+        listed = F.coalesce(listed, F.when(F.col("resource").isin(*singles) & payload.is_object(value), F.array(value)))
+    items = F.when(declared == WHOLE_PAGE, F.when(_header(framed).isNotNull(), _page_as_item(framed))).otherwise(listed)
     contents = {"_items": items, "value_names": _header(framed)["columns"]}
     parsed = pages.withColumn("_framed", _framed_body()).withColumns(contents)
     return _entries(parsed, _header(framed), *pages.columns, "value_names")

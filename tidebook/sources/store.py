@@ -4,8 +4,8 @@ Overwriting a Parquet folder destroys the old rows before the new ones exist. He
 own and is then published by a small numbered commit file, which names the table's live folders together with the job's
 progress (`state`). A job that stops anywhere leaves the previous table and the matching progress in place.
 
-The unit of change is a partition, or the whole table if it has none. Nothing is ever deleted, and each table expects
-one writer at a time.
+The unit of change is a partition, or the whole table if it has none. Nothing is ever deleted. Of two writers that start
+from the same version, the second to finish gets a `FileExistsError` and has changed nothing.
 """
 
 from __future__ import annotations
@@ -13,8 +13,9 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
+from itertools import chain, count
 from posixpath import dirname
 from typing import Any
 
@@ -23,19 +24,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from tidebook.functions.logic import quoted
-from tidebook.operators.merge import stack, stored_matches, upsert, without_keys_in
-from tidebook.operators.rows import collect_few
+from tidebook.operators.merge import stack, upsert, with_keys_in, without_keys_in
+from tidebook.operators.rows import collect_few, literal_rows
+from tidebook.operators.spans import Bounds, Spans, joined
 from tidebook.session import configure
 from tidebook.sources.files import Folder
+from tidebook.sources.key_index import KeyIndex, key_text
 from tidebook.sources.scratch import cached
 
 WRITE_COLUMN = "_write"
+# This many appends are gathered into one write, and as many of those into one again.
+FOLD_WRITES = 16
+# A table partitioned by key hash gets the least of these numbers of partitions that keeps each under the size below.
+HASH_PARTITIONS = (16, 64, 256, 1024, 4096, 16384, 65536)
+HASH_PARTITION_BYTES = 128 * 2**20
 
 State = Mapping[str, Any]
 Change = Callable[[DataFrame], DataFrame]
 Combine = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
 
+@dataclass(frozen=True)
+class Write:
+    """What is known of a write without opening it. Only appends have `folds`: how often they have been gathered."""
+
+    partitions: list[str] = field(default_factory=list)
+    spans: dict[str, Bounds] = field(default_factory=dict)
+    folds: int | None = None
+
+
 @dataclass(frozen=True)
 class Commit:
     """One version of a table. Its `paths` under `data` are whole writes, or the partitions that are left of one."""
@@ -44,23 +61,32 @@ class Commit:
     paths: list[str] = field(default_factory=list)
     state: dict[str, Any] = field(default_factory=dict)
     partition_by: str | None = None
+    writes: dict[str, Write] = field(default_factory=dict)
+    index: KeyIndex | None = None
 
 
 class Table:
     """A stored table as of the moment it was opened, plus the writes made through this object.
 
     `partition_by` names a non-null column whose values are safe as folder names: dates, numbers or plain words. With
-    `partition_value` that column is computed for the folders only, and readers don't see it. Each write takes a
-    `state` to record with its rows; entries that it doesn't mention are kept.
+    `partition_value` that column is computed for the folders only, and readers don't see it. With `indexed_keys`, the
+    `KeyIndex` that merges and keyed appends use is kept from the first write on, instead of being built when one first
+    needs it. Each write takes a `state` to record with its rows; entries that it doesn't mention are kept.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, partition_by: str | None = None, partition_value: Column | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        partition_value: Column | None = None,
+        indexed_keys: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = partition_by
         self._derived = {} if partition_value is None else {partition_by: partition_value}
+        self._indexed_keys = indexed_keys
         self._folder = Folder(spark, self.path)
         self._data = f"{self.path}/data"
         self.version = self._newest_version()
@@ -87,48 +113,77 @@ class Table:
 
     def partitions(self) -> list[str]:
         """The values, as sorted text, of the partitions that hold rows."""
-        return sorted({folder.rpartition("=")[2] for folder in self._partition_folders()})
+        return sorted({_value_of(folder) for folder in self._folders() if dirname(folder)})
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The values, as text, of the partitions to which `rows` belong."""
         values = rows.withColumns(self._derived).select(F.col(self.partition_by).cast("string")).distinct()
         return [value for (value,) in collect_few(values, "partitions in one batch")]
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """All rows, or those of the partitions with the given values (as text) without opening the others."""
-        if partitions is None:
-            return self._scan(self._current.paths)
-        return self._scan(_among(self._partition_folders(), partitions))
+    def size(self, partitions: Collection[str] | None = None) -> int:
+        """The bytes in the table's files, or in those of some partitions."""
+        return sum(self._folder.size(f"data/{path}") for path in self._select(partitions))
+
+    def read(self, partitions: Collection[str] | None = None, near: Spans | None = None) -> DataFrame:
+        """All rows, or those in some partitions (by their values as text) and spans, without opening the others."""
+        rows = self._scan(self._select(partitions, near))
+        return rows.where(near.condition()) if near else rows
 
     def appended_since(self, version: int) -> DataFrame:
-        """The rows that the table gained after `version`, if it has only been appended to since."""
+        """The rows that the table gained after `version`, if it has only been appended to since, and not folded."""
         return self._scan(set(self._current.paths) - set(self._read_commit(version).paths))
 
+    def locate(self, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The `key`, as `key_text`, and the `folder` of each stored row that has a key of a cached batch."""
+        self._current = replace(self._current, index=self._index_on(keys, self._current))
+        live = literal_rows(self.spark, {"folder": "string"}, zip(self._folders()))
+        return self._current.index.find(self.path, batch).join(F.broadcast(live), "folder", "left_semi")
+
     def replace(self, rows: DataFrame, state: State | None = None) -> None:
         """Make `rows` the whole table."""
-        self._write(rows, (), state)
+        self._write(rows, (), state, Write())
 
-    def append(self, rows: DataFrame, state: State | None = None) -> None:
-        """Add `rows`. New columns are null in older rows."""
+    def append(self, rows: DataFrame, state: State | None = None, spans: Iterable[Spans] = ()) -> None:
+        """Add `rows`. New columns are null in older rows. A read near other values than their `spans` skips them."""
+        write = Write(spans={each.column: each.bounds for each in spans}, folds=0)
         if self.exists:
-            self._rewrite((), self._current.paths, lambda stored: stack(stored, rows), state)
+            self._rewrite((), lambda stored: stack(stored, rows), state, write)
         else:
-            self.replace(rows, state)
+            self._write(rows, (), state, write)
+
+    def append_new(
+        self, rows: DataFrame, keys: Sequence[str], state: State | None = None, growing: str | None = None
+    ) -> None:
+        """Add those of `rows` (unique by `keys`) whose key the table lacks, so that a replay adds nothing.
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str], state: State | None = None) -> None:
-        """Add those of `rows` (unique by `keys`) whose key the table lacks, so that a replay adds nothing."""
+        Keys are looked up in the table's index. A key that includes a number that keeps `growing`, such as a log
+        position, needs none: only the rows near the batch's own values are read.
+        """
         if not self.exists:
             self.replace(rows, state)
             return
         with cached(rows) as batch:
-            self.append(without_keys_in(batch, stored_matches(self.read(), batch, keys), keys), state)
+            if growing:
+                near = Spans.of(batch, growing)
+                held = with_keys_in(self.read(near=near), batch, keys)
+                self.append(without_keys_in(batch, held, keys), state, [near])
+            else:
+                held = self.locate(batch, keys).selectExpr("key AS _held")
+                self.append(batch.join(held, key_text(keys) == F.col("_held"), "left_anti"), state)
+        self.fold()
 
     def merge(
-        self, rows: DataFrame, keys: Sequence[str], state: State | None = None, combine: Combine = upsert
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        state: State | None = None,
+        combine: Combine = upsert,
+        keys_move: bool = True,
     ) -> None:
-        """Merge `rows` (unique by `keys`) into the partitions that they belong to. A key must keep its partition.
+        """Merge `rows` (unique by `keys`) into the partitions that they belong to and those that hold their keys now.
 
         `combine(stored, batch, keys)` decides what those partitions and the batch become; by default the batch wins.
+        No other partition is read. Where a key decides its partition, `keys_move=False` spares the search for it.
         """
         if not self.exists:
             self.replace(rows, state)
@@ -136,57 +191,121 @@ class Table:
             self.replace(combine(self.read(), rows, keys), state)
         else:
             with cached(rows) as batch:
-                self.update(self.partitions_of(batch), lambda stored: combine(stored, batch, keys), state)
-
-    def update(self, partitions: Collection[str], change: Change, state: State | None = None) -> None:
-        """Replace the rows of some partitions by `change` of them. The result may add rows to any partition."""
-        folders = self._partition_folders()
-        replaced = _among(folders, partitions)
-        split = set(map(dirname, replaced))
-        kept = (set(self._current.paths) - split) | {folder for folder in folders if dirname(folder) in split}
-        self._rewrite(replaced, kept - replaced, change, state)
+                touched = self.partitions_of(batch)
+                if keys_move:
+                    holding = collect_few(self.locate(batch, keys).select("folder").distinct(), "partitions")
+                    touched += [_value_of(folder) for (folder,) in holding]
+                self.update(touched, lambda stored: combine(stored, batch, keys), state)
+
+    def update(
+        self, partitions: Collection[str] | None, change: Change, state: State | None = None, near: Spans | None = None
+    ) -> None:
+        """Replace the rows of the folders that `read` would open by `change` of them. They may go to any partition."""
+        self._rewrite(self._select(partitions, near), change, state, Write())
+
+    def fold(self, appends: int = FOLD_WRITES) -> None:
+        """Gather the latest appends into one write once there are that many, so that the table's folders stay few."""
+        for folds in count():
+            due = {name: write for name, write in self._current.writes.items() if write.folds == folds}
+            if len(due) < (FOLD_WRITES if folds else appends):
+                return
+            columns = set.intersection(*(set(write.spans) for write in due.values()))
+            spans = {name: joined(chain(*(write.spans[name] for write in due.values()))) for name in columns}
+            paths = [path for path in self._current.paths if _write_of(path) in due]
+            self._rewrite(paths, lambda rows: rows, None, Write(spans=spans, folds=folds + 1))
 
     def record(self, state: State) -> None:
         """Record progress that changed no rows."""
-        self._publish(self._current.schema, self._current.paths, state, self._current.partition_by)
+        self._publish(self._current, state)
+
+    def _folders(self, paths: Iterable[str] | None = None) -> set[str]:
+        """The folders that directly hold the files of some live paths, or of all."""
 
-    def _partition_folders(self) -> set[str]:
-        whole = {path for path in self._current.paths if not dirname(path)}
-        listed = {f"{write}/{name}" for write in whole for name in self._folder.names(f"data/{write}/*=*")}
-        return (set(self._current.paths) - whole) | listed
+        def inside(path: str) -> list[str]:
+            return [] if dirname(path) else [f"{path}/{name}" for name in self._current.writes[path].partitions]
 
-    def _rewrite(self, replaced: Iterable[str], kept: Iterable[str], change: Change, state: State | None) -> None:
-        """Write `change` of the `replaced` paths' rows. If a column goes or changes type, no path can be `kept`."""
-        rows = change(self._scan(replaced))
+        return {f for path in (self._current.paths if paths is None else paths) for f in inside(path) or [path]}
+
+    def _select(self, partitions: Collection[str] | None, near: Spans | None = None) -> Collection[str]:
+        paths, writes = self._current.paths, self._current.writes
+        if near:
+            paths = [path for path in paths if near.overlaps(writes[_write_of(path)].spans.get(near.column))]
+        if partitions is None:
+            return paths
+        wanted = set(partitions)
+        return {folder for folder in self._folders(paths) if _value_of(folder) in wanted}
+
+    def _rewrite(self, replaced: Collection[str], change: Change, state: State | None, write: Write) -> None:
+        """Write `change` of the `replaced` paths' rows, or of all rows if a column goes or changes type."""
+        paths, rows = set(self._current.paths), change(self._scan(replaced))
+        split = paths & set(map(dirname, replaced))
+        kept = ((paths - split) | self._folders(split)) - set(replaced)
         new_types = dict(rows.dtypes)
         if any(new_types.get(column.name) != column.dataType.simpleString() for column in self.schema):
-            rows, kept = change(self.read()), ()
-        self._write(rows, kept, state)
+            rows, kept, write = change(self.read()), (), Write()
+        self._write(rows, kept, state, write)
+
+    def _files(self, schema: StructType, paths: Iterable[str]) -> DataFrame:
+        reader = self.spark.read.schema(schema).option("basePath", self._data)
+        return reader.parquet(*(f"{self._data}/{path}" for path in sorted(paths)))
 
     def _scan(self, paths: Iterable[str]) -> DataFrame:
         if not self.exists:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        reader = self.spark.read.schema(self.schema).option("basePath", self._data)
-        rows = reader.parquet(*(f"{self._data}/{path}" for path in sorted(paths)))
-        return rows.selectExpr(*map(quoted, self.schema.names))
+        return self._files(self.schema, paths).selectExpr(*map(quoted, self.schema.names))
 
-    def _write(self, rows: DataFrame, kept: Iterable[str], state: State | None) -> None:
+    def _write(self, rows: DataFrame, kept: Collection[str], state: State | None, write: Write) -> None:
         name = f"{WRITE_COLUMN}=version-{self.version + 1}-{uuid.uuid4().hex}"
         arranged = rows.withColumns(self._derived)
         if self.partition_by and arranged.schema[self.partition_by].dataType != BooleanType():
             # Otherwise every task writes a file into every partition. A large partition is still split over tasks.
             arranged = arranged.hint("rebalance", self.partition_by)
         arranged.write.parquet(f"{self._data}/{name}", partitionBy=self.partition_by)
-        self._publish(rows.schema.jsonValue(), sorted([*kept, name]), state, self.partition_by)
 
-    def _publish(self, schema: dict | None, paths: list[str], state: State | None, partition_by: str | None) -> None:
-        commit = Commit(schema, paths, {**self.state, **(state or {})}, partition_by)
+        write = replace(write, partitions=self._list_partitions(name) if self.partition_by else [])
+        added = [name] if write.partitions or not self.partition_by else []
+        paths, known = sorted([*kept, *added]), self._current.writes | {name: write}
+        writes = {live: known[live] for live in map(_write_of, paths)}
+        commit = Commit(rows.schema.jsonValue(), paths, {}, self.partition_by, writes)
+        index = self._current.index if kept else None
+        if keys := self._indexed_keys or (index and index.keys):
+            commit = replace(commit, index=self._index_on(keys, replace(commit, index=index), added))
+        self._publish(commit, state)
+
+    def _index_on(self, keys: Sequence[str], commit: Commit, lacking: Sequence[str] = ()) -> KeyIndex:
+        """The commit's index with the paths that it is still `lacking`, or a new one if it doesn't serve."""
+
+        def entries(paths: Sequence[str]) -> DataFrame:
+            folder = F.regexp_extract("_metadata.file_path", f".*/({WRITE_COLUMN}=.*)/", 1)
+            files = self._files(StructType.fromJson(commit.schema), paths)
+            return files.select(key_text(keys).alias("key"), folder.alias("folder"))
+
+        if not (commit.index and commit.index.serves(keys)):
+            return KeyIndex.build(self.path, keys, entries(commit.paths))
+        if not lacking:
+            return commit.index
+        new = entries(lacking)
+        return commit.index.add(self.path, new, n_new) if (n_new := new.count()) else commit.index
+
+    def _list_partitions(self, write: str) -> list[str]:
+        return self._folder.names(f"data/{write}/*=*")
+
+    def _publish(self, commit: Commit, state: State | None) -> None:
+        commit = replace(commit, state={**self.state, **(state or {})})
         self._folder.create_text(_commit_name(self.version + 1), json.dumps(asdict(commit)))
         self.version += 1
         self._current = commit
 
     def _read_commit(self, version: int) -> Commit:
-        return Commit(**json.loads(self._folder.read_text(_commit_name(version)))) if version else Commit()
+        if not version:
+            return Commit()
+        stored = json.loads(self._folder.read_text(_commit_name(version)))
+        noted, index = stored.get("writes", {}), stored.get("index")
+        writes = {
+            name: Write(**noted[name]) if name in noted else Write(self._list_partitions(name))
+            for name in dict.fromkeys(map(_write_of, stored["paths"]))
+        }
+        return Commit(**stored | {"writes": writes, "index": index and KeyIndex(**index)})
 
     def _newest_version(self) -> int:
         """Versions have no gaps, so the newest is found in a few probes instead of by listing them all."""
@@ -203,9 +322,12 @@ def _commit_name(version: int) -> str:
     return f"commits/{version:010d}.json"
 
 
-def _among(folders: Iterable[str], partitions: Collection[str]) -> set[str]:
-    wanted = set(partitions)
-    return {folder for folder in folders if folder.rpartition("=")[2] in wanted}
+def _write_of(path: str) -> str:
+    return path.partition("/")[0]
+
+
+def _value_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
 
 
 class Store:
@@ -215,9 +337,28 @@ class Store:
         self.spark = configure(spark)
         self.path = path.rstrip("/")
 
-    def table(self, name: str, partition_by: str | None = None, partition_value: Column | None = None) -> Table:
+    def table(
+        self,
+        name: str,
+        partition_by: str | None = None,
+        partition_value: Column | None = None,
+        indexed_keys: Sequence[str] = (),
+    ) -> Table:
         """Open the table of this name, which need not exist yet."""
-        return Table(self.spark, f"{self.path}/{name}", partition_by, partition_value)
+        return Table(self.spark, f"{self.path}/{name}", partition_by, partition_value, indexed_keys)
+
+    def hashed_table(self, name: str, keys: Sequence[str], expected_bytes: int = 0) -> Table:
+        """Open a table that is partitioned by a hash of `keys`, so a merge rewrites at most a partition per row.
+
+        The number of partitions follows the table's size, or `expected_bytes` if that is more. The merge that finds
+        the table outgrown rewrites it once, into four times as many.
+        """
+        stored = self.table(name)
+        filled = stored.partitions()
+        size = max(expected_bytes, stored.size(filled[:1]) * len(filled))
+        needed = max(size / HASH_PARTITION_BYTES, 1 + max(map(int, filled), default=0))
+        modulus = next((n for n in HASH_PARTITIONS if n >= needed), HASH_PARTITIONS[-1])
+        return self.table(name, f"key_hash_of_{modulus}_", F.pmod(F.xxhash64(key_text(keys)), F.lit(modulus)))
 
     def area(self, name: str) -> Store:
         """The folder of tables with this name inside this one."""

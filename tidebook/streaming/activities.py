@@ -4,11 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tidebook.models import staging
-from tidebook.models.sales import sales_activities
-from tidebook.operators.rows import latest_per_key
-from tidebook.plans.marts import mart_table
-from tidebook.sources.raw import LOAD_STAMP, id_column
+from tidebook.jobs.refresh import merge_activities
 from tidebook.sources.scratch import cached
 from tidebook.sources.store import Store
 from tidebook.streaming.runtime import run_stream
@@ -16,13 +12,7 @@ from tidebook.streaming.runtime import run_stream
 ACTIVITIES_TABLE = "sales_activities"
 
 
-def merge_activities(batch: DataFrame, known_companies: DataFrame, store: Store) -> None:
-    """Merge a batch of raw engagements into their weeks, with the account of each from `company_accounts`."""
-    engagements = staging.engagements(latest_per_key(batch, [id_column("crm_engagements")], [LOAD_STAMP]))
-    mart_table(store, ACTIVITIES_TABLE).merge(sales_activities(engagements, known_companies), ["activity_id"])
-
-
 def track_activities(stream: DataFrame, known_companies: DataFrame, store: Store, every: str | None = None) -> None:
     """Keep the table `sales_activities` current. The companies are read once, when the stream starts."""
     with cached(known_companies) as companies:
-        run_stream(stream, store, ACTIVITIES_TABLE, lambda batch: merge_activities(batch, companies, store), every)
+        run_stream(stream, store, ACTIVITIES_TABLE, lambda batch, _: merge_activities(batch, companies, store), every)

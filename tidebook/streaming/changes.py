@@ -32,7 +32,7 @@ def track_changes(
             ChangeLog(store).add(entries)
         apply_log(snapshot_pages, store, publication)
 
-    run_stream(pages_of(stream, *CHANGE_LOG), store, LOG_RESOURCE, apply_batch, every)
+    run_stream(pages_of(stream, *CHANGE_LOG), store, LOG_RESOURCE, lambda pages, _: apply_batch(pages), every)
     if not ChangeLog(store).version:
         # No page has arrived yet, and the replicas should still show their snapshots.
         apply_batch(snapshot_pages.limit(0))
