@@ -3,7 +3,8 @@
 Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the corpus folder with `documents`, `labels` and
 `benchmark`. All but the last return the columns that they were given, whatever their names. Null and empty texts count
 as copies of each other and pass the other filters; repeated rows are treated alike until the second stage leaves one of
-them; rows without an id take part like any other; and no rows in gives no rows out.
+them; rows without an id take part like any other; and no rows in gives no rows out. Every stage takes a text whole,
+however long: none is cut, and none is dropped for its length.
 """
 
 from __future__ import annotations
