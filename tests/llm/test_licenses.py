@@ -1,7 +1,10 @@
 """Patience alignment, and the license scan built on it."""
 
+import random
+import re
 from itertools import combinations, pairwise
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given
@@ -9,7 +12,7 @@ from hypothesis import strategies as st
 
 from tests.helpers import by_key, rows
 from tests.llm.corpora import documents, odd_rows, prose
-from tidebook.llm.license_templates import MIT, TEMPLATES
+from tidebook.llm.license_templates import MIT, TEMPLATES, WHOLE_TEXTS
 from tidebook.llm.licenses import LicenseScanner, scan_licenses
 from tidebook.llm.patience import align, longest_rising
 
@@ -60,6 +63,13 @@ def test_every_license_is_found_by_its_identifier_tag():
         ('{"license": "MIT"}', ["MIT"]),
         ("released under the MIT Licence", ["MIT"]),
         ("Licenced under Apache-2.0", ["Apache-2.0"]),
+        ("Creative Commons Attribution-NoDerivs 3.0 Unported", ["CC-BY-ND-3.0"]),
+        ("Creative Commons Attribution Non-Commercial 4.0", ["CC-BY-NC-4.0"]),
+        ("Creative Commons Attribution-Share Alike 3.0", ["CC-BY-SA-3.0"]),
+        ("Creative Commons Attribution-Unheard-Of 3.0", []),
+        ("CC BY-NC 2.0", ["CC-BY-NC-2.0"]),
+        ("https://creativecommons.org/licenses/by-nc-nd/2.5/", ["CC-BY-NC-ND-2.5"]),
+        ("MIT driving license", []),
         ("She studied at MIT, and ran Apache 2.0 on the ISC servers.", []),
     ],
 )
@@ -76,6 +86,25 @@ def test_coverage_counts_the_words_that_survive_edits():
     assert scan(f" {prose(1, 3)} ".join(words)) == []
 
 
+def test_edited_whole_licenses_are_found_with_the_coverage_of_a_longest_common_subsequence():
+    def common_length(text, template):
+        lengths, words = np.zeros(len(template) + 1, int), np.array(list(map(hash, template)))
+        for word in text:
+            lengths[1:] = np.maximum.accumulate(np.maximum(lengths[1:], lengths[:-1] + (words == hash(word))))
+        return lengths[-1]
+
+    rng = random.Random(0)
+    whole = [each for each in TEMPLATES if len(each.text) > 2000 or each.text == MIT]
+    assert {template.license for template in whole} == {*WHOLE_TEXTS, "MIT"}
+    for template in whole * 2:
+        words = re.findall("[a-z0-9]+", template.text.lower())
+        edited = [new for word in words for new in rng.choices([[word], [], ["zz"], [word, "zz"]], [85, 5, 5, 5])[0]]
+        found = scan(f"{prose(1, 50)} the {' '.join(edited)} {prose(2, 50)}")
+        match = max(found, key=lambda match: match["end"] - match["start"])
+        assert match["license"] == template.license
+        assert 0 <= common_length(edited, words) / len(words) - match["coverage"] < 0.01
+
+
 def test_a_license_is_found_as_often_as_it_stands():
     assert [match["coverage"] for match in scan(MIT * 3 + " All rights reserved." * 2)] == [1] * 5
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import string
+from importlib.resources import files
+from itertools import product
 from typing import NamedTuple
 
 # Families of licenses, from the fewest conditions on reuse to the most.
@@ -72,31 +75,57 @@ UNLICENSE = """
 
 # Short name, full name and versions.
 GNU_LICENSES = (
-    ("GPL", "GNU General Public License", ("2", "3")),
+    ("GPL", "GNU General Public License", ("1", "2", "3")),
     ("LGPL", "GNU Lesser General Public License", ("2.1", "3")),
+    ("LGPL", "GNU Library General Public License", ("2",)),
     ("AGPL", "GNU Affero General Public License", ("3",)),
+    ("GFDL", "GNU Free Documentation License", ("1.1", "1.2", "1.3")),
 )
 
-# Code, full name and family.
-CREATIVE_COMMONS = (
-    ("BY", "Attribution", "permissive"),
-    ("BY-SA", "Attribution-ShareAlike", "copyleft"),
-    ("BY-ND", "Attribution-NoDerivatives", "restricted"),
-    ("BY-NC", "Attribution-NonCommercial", "restricted"),
-    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike", "restricted"),
-    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "restricted"),
-)
+# The family of each combination of conditions, the ways in which a condition is spelled out, and the versions.
+CREATIVE_COMMONS = {
+    "BY": "permissive",
+    "BY-SA": "copyleft",
+    **dict.fromkeys(("BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"), "restricted"),
+}
+CREATIVE_COMMONS_CONDITIONS = {
+    "BY": ("Attribution",),
+    "NC": ("NonCommercial", "Non-Commercial"),
+    "ND": ("NoDerivatives", "No Derivatives", "NoDerivs", "No Derivs", "No Derivative Works"),
+    "SA": ("ShareAlike", "Share Alike"),
+}
+CREATIVE_COMMONS_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
 
 # Identifiers that also name other things, with their family, and the words after which they name a license.
 CUED_IDENTIFIERS = (
     ("MIT", "permissive"),
     ("ISC", "permissive"),
     ("Apache-2.0", "permissive"),
+    ("MPL-1.1", "copyleft"),
     ("MPL-2.0", "copyleft"),
     ("Unlicense", "public_domain"),
 )
 IDENTIFIER_CUES = ("SPDX-License-Identifier:", "License:", "licensed under")
 
+# The long licenses whose published texts lie in the folder `license_texts`, with their families.
+WHOLE_TEXTS = {
+    "CC0-1.0": "public_domain",
+    "Apache-2.0": "permissive",
+    **dict.fromkeys(("GFDL-1.3", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-1.1", "MPL-2.0"), "copyleft"),
+}
+
+
+def _whole_text(name: str) -> str:
+    text = (files("tidebook.llm") / "license_texts" / f"{name}.txt").read_text("utf-8")
+    return text.strip(string.whitespace + string.punctuation)
+
+
+def _creative_commons_names(code: str) -> list[str]:
+    spellings = product(*(CREATIVE_COMMONS_CONDITIONS[condition] for condition in code.split("-")))
+    spelled_out = (f"Creative Commons {'-'.join(words)}" for words in spellings)
+    return [f"CC {code}", f"Creative Commons {code}", f"creativecommons.org/licenses/{code}", *spelled_out]
+
+
 TEMPLATES = (
     Template("MIT", "permissive", MIT),
     Template("MIT", "permissive", "the MIT License"),
@@ -111,7 +140,10 @@ TEMPLATES = (
     Template("Apache-2.0", "permissive", "Apache License, Version 2.0"),
     Template("Apache-2.0", "permissive", "Apache License 2.0"),
     Template("MPL-2.0", "copyleft", MOZILLA),
-    Template("MPL-2.0", "copyleft", "Mozilla Public License 2.0"),
+    *(
+        Template(f"MPL-{version}", "copyleft", f"Mozilla Public License {word} {version}")
+        for version, word in product(("1.1", "2.0"), ("", "version", "v."))
+    ),
     *(
         Template(f"{short}-{float(version)}", "copyleft", text)
         for short, name, versions in GNU_LICENSES
@@ -128,10 +160,10 @@ TEMPLATES = (
     *(Template(name, family, f"{cue} {name}") for name, family in CUED_IDENTIFIERS for cue in IDENTIFIER_CUES),
     *(
         Template(f"CC-{code}-{version}", family, text)
-        for code, name, family in CREATIVE_COMMONS
-        for version in ("3.0", "4.0")
-        for text in (f"CC {code} {version}", f"Creative Commons {name} {version}")
+        for (code, family), version in product(CREATIVE_COMMONS.items(), CREATIVE_COMMONS_VERSIONS)
+        for text in (f"{name} {version}" for name in _creative_commons_names(code))
     ),
+    *(Template(name, family, _whole_text(name)) for name, family in WHOLE_TEXTS.items()),
     Template("CC0-1.0", "public_domain", "CC0 1.0"),
     Template("Unlicense", "public_domain", UNLICENSE),
     Template("LicenseRef-All-Rights-Reserved", "proprietary", "All rights reserved"),

@@ -16,14 +16,16 @@ from pyspark.sql import functions as F
 from tidebook.llm.batches import bytes_of, offsets_of, text_function
 from tidebook.llm.documents import ids_and_texts
 from tidebook.llm.license_templates import FAMILIES, TEMPLATES, Template
-from tidebook.llm.patience import align
+from tidebook.llm.patience import Pair, align
 from tidebook.llm.tokens import positions_in, split_words
 
 MIN_COVERAGE = 0.8
-# In a template with fewer words than this every word tells licenses apart, so all must be found.
+# In a template with fewer words than this every word tells licenses apart, so none may be missing or added.
 SHORT_TEMPLATE_WORDS = 12
 # A match may be this many times as long as its template, to leave room for names and added clauses.
 MAX_STRETCH = 1.5
+# A template of more words than this is aligned from a start every eighth of its length, not from every possible one.
+LONG_TEMPLATE_WORDS = 256
 MAX_TEMPLATE_CHARACTERS = 20_000_000
 
 # Words so common that finding them says nothing about where to look.
@@ -81,7 +83,8 @@ class LicenseScanner:
         telling = np.flatnonzero(self.is_telling[words])
         owners, telling_words = np.searchsorted(tokens.bounds, telling, "right") - 1, words[telling]
         found: dict[int, list[_Match]] = {}
-        for wording in self.wordings:
+        is_absent = np.bincount(telling_words, minlength=len(self.vocabulary)) == 0
+        for wording in (each for each in self.wordings if is_absent[each.telling].sum() <= each.may_lack):
             counts = np.bincount(owners[np.isin(telling_words, wording.telling)], minlength=len(texts))
             for row in np.flatnonzero(counts >= len(wording.telling) - wording.may_lack):
                 for match in _matches(words[tokens.bounds[row] : tokens.bounds[row + 1]], wording):
@@ -105,6 +108,8 @@ def scan_licenses(
     """For each row its `doc_id`, its governing `license` with `family` and `coverage`, and all its `matches`.
 
     A match covers at least `min_coverage` of a template's words in order, and has its `start` and `end` in code points.
+    A license's mere name must match word for word, as one word more can make it another license's.
+
     Where matches overlap the closest one stays; a tie goes to the earlier place, then to the earlier identifier. The
     governing license is the first of the most restrictive family found. "All rights reserved" governs only if nothing
     else is found, as it also heads texts that go on to grant a license. A text without a match, such as a null or
@@ -131,16 +136,20 @@ def _matches(words: np.ndarray, wording: _Wording) -> Iterator[_Match]:
 
     Aligning stretch by stretch keeps the template's words unique even if the text holds the license many times.
     """
-    size, reach = len(wording.words), int(len(wording.words) * MAX_STRETCH)
+    size = len(wording.words)
+    reach = size if size < SHORT_TEMPLATE_WORDS else int(size * MAX_STRETCH)
+    stride = size // 8 if size > LONG_TEMPLATE_WORDS else 1
     starts = np.flatnonzero(np.isin(words, wording.words[: wording.may_lack + 1]))
     telling = np.flatnonzero(np.isin(words, wording.telling))
     within_reach = np.searchsorted(telling, starts + reach) - np.searchsorted(telling, starts)
     wanted, done = Counter(wording.words), 0
     for start in starts[within_reach >= len(wording.telling) - wording.may_lack].tolist():
-        stretch = words[start : start + reach].tolist()
-        if start < done or (wanted - Counter(stretch)).total() > wording.may_lack:
+        if start < done:
+            continue
+        stretch, done = words[start : start + reach].tolist(), start + stride
+        if (wanted - Counter(stretch)).total() > wording.may_lack:
             continue
-        pairs = align(stretch, wording.words)
+        pairs = _drawn_together(align(stretch, wording.words), stretch)
         lacking = size - len(pairs)
         if lacking <= wording.may_lack:
             first, last = start + pairs[0][0], start + pairs[-1][0]
@@ -150,6 +159,14 @@ def _matches(words: np.ndarray, wording: _Wording) -> Iterator[_Match]:
                 done = last + 1
 
 
+def _drawn_together(pairs: list[Pair], text: Sequence[int]) -> list[Pair]:
+    """The same alignment, with first words that were matched to strays before the license moved up to the rest."""
+    for n in reversed(range(min(len(pairs) - 1, SHORT_TEMPLATE_WORDS))):
+        if text[neighbour := pairs[n + 1][0] - 1] == text[pairs[n][0]]:
+            pairs[n] = (neighbour, pairs[n][1])
+    return pairs
+
+
 def _best_apart(matches: list[_Match]) -> list[_Match]:
     is_taken = np.zeros(max(match.last for match in matches) + 1, bool)
     kept = []
