@@ -1,9 +1,12 @@
 """Finding benchmark items as they are and with other parameters."""
 
+import random
+
 import pytest
 
 from tests.helpers import by_key, frame, rows
 from tests.llm.corpora import documents, odd_rows, plan_of, prose
+from tidebook.llm import decontamination
 from tidebook.llm.decontamination import Matching, contamination_report, drop_contaminated
 from tidebook.llm.documents import read_table
 from tidebook.llm.queries import benchmark_contamination
@@ -72,6 +75,58 @@ def test_empty_tables_and_items_without_an_id(spark, items):
     ]
 
 
+def test_short_items_and_unspaced_scripts(spark):
+    listed = ["Who wrote Pale Fire?", "太阳系中哪一颗行星拥有最高的火山？"]
+    benchmark = frame(spark, "item_id long, text string", ({"item_id": n, "text": t} for n, t in enumerate(listed)))
+    texts = {
+        listed[0]: [0],
+        "Question: who wrote PALE FIRE? Think first.": [0],
+        "Nobody who wrote Pale Fire off has read it": [],
+        f"我们想知道{listed[1]}答案是火星。": [1],
+        "太阳系中有八颗行星。": [],
+    }
+    report = contamination_report(documents(spark, list(enumerate(texts))), benchmark)
+    assert by_key(report, "doc_id", "item_ids") == dict(enumerate(texts.values()))
+
+
+@pytest.mark.parametrize("stem_words", [10, 20])
+def test_a_shared_stem_pairs_no_clean_document_with_its_items(spark, monkeypatch, stem_words):
+    stem, joined, join = prose("stem", stem_words), [], decontamination._join_windows
+    monkeypatch.setattr(decontamination, "_join_windows", lambda *args: joined.append(join(*args)) or joined[0])
+    listed = [{"item_id": n, "text": f"{stem} {prose(n, 9, 10**9)}"} for n in range(200)]
+    docs = documents(spark, [(0, listed[7]["text"]), *((n, f"{stem} {prose(f'doc {n}', 30)}") for n in range(1, 100))])
+    report = contamination_report(docs, frame(spark, "item_id long, text string", listed))
+    assert rows(report.where("contaminated"), "doc_id", "item_ids", "coverage") == [(0, [7], 1)]
+    assert rows(joined[0].select("doc_id", "item.item_id").distinct()) == [(0, 7)]
+
+
+def test_generated_variants_against_a_plain_check_of_their_slots(spark):
+    rng = random.Random(0)
+    pools = {"name": ["Ada", "Boris", "Carl"], "number": ["3", "12.5", "seven"], "unit": ["km", "miles"]}
+    slots = [rng.choices(list(pools), k=3) for _ in range(20)]
+
+    def drawn(n):
+        values = [rng.choice(pools[kind]) for kind in slots[n]]
+        return values, " ".join(f"{prose(f'{n} {place}', 4)} {value}" for place, value in enumerate([*values, ""]))
+
+    def is_consistent(n, values):
+        pairs = set(zip(slots[n], originals[n][0], values, strict=True))
+        names = [new for kind, _, new in pairs if kind == "name"]
+        return len(pairs) == len({old for _, old, _ in pairs}) and len(names) == len(set(names))
+
+    def is_quoted(n, values):
+        """Any two unchanged slots leave at least fourteen tokens in windows that match word for word."""
+        return sum(map(str.__eq__, values, originals[n][0])) >= 2
+
+    originals, variants = list(map(drawn, range(20))), [(n % 20, *drawn(n % 20)) for n in range(400)]
+    listed = ({"item_id": n, "text": text} for n, (_, text) in enumerate(originals))
+    docs = documents(spark, [(doc_id, f"Quiz. {text}.") for doc_id, (_, _, text) in enumerate(variants)])
+    expected = [[n] if is_consistent(n, values) or is_quoted(n, values) else [] for n, values, _ in variants]
+    assert 50 < sum(map(len, expected)) < 350
+    report = contamination_report(docs, frame(spark, "item_id long, text string", listed))
+    assert by_key(report, "doc_id", "item_ids") == dict(enumerate(expected))
+
+
 def test_the_sample_corpus_against_a_plain_search(spark, data_root):
     folder = str(data_root / "sf0.01")
 

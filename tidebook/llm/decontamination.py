@@ -11,15 +11,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidebook.llm.documents import document_key, ids_and_texts, unused_name
 from tidebook.operators.joins import lookup
 from tidebook.sources.scratch import materialize
 
-# A number with its separators, a word, or a currency, percent or degree sign. Other punctuation is ignored.
-TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+|[\p{Sc}%°]"
+# The scripts that put no spaces between words: Thai and Lao, Myanmar, Khmer, kana, and the Han ideographs.
+UNSPACED = r"฀-໿က-႟ក-៿぀-ヿ㐀-鿿豈-﫿\x{20000}-\x{3FFFF}"
+# A word, a number with its separators, one letter of such a script, or a currency, percent or degree sign.
+TOKEN = rf"(?:[A-Za-z]++|[\p{{L}}\p{{M}}&&[^{UNSPACED}]])++|[0-9]++(?:[.,][0-9]++)*+|[\p{{L}}\p{{Sc}}%°]"
+SENTENCE_END = r"[\n\r。？！]|[.?!:]\s"
 
 NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
@@ -59,8 +62,10 @@ class Matching:
     # An item is held if this many of its tokens are matched, or else this share of them.
     min_tokens: int = 13
     min_share: float = 0.8
-    # Shorter items are everyday phrases, and match nothing.
+    # A shorter item could be an everyday phrase, so it must make up a whole sentence or line, word for word.
     min_item_tokens: int = 5
+    # Wording in over this many times as many items as an item's rarest is a stem, like an exam's opening instruction.
+    stem_ratio: int = 16
     # With more windows than this, the benchmark is joined through a shuffle instead of being broadcast.
     max_broadcast_windows: int = 2_000_000
 
@@ -70,19 +75,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 
     The columns are the document's `key` and `doc_id`, `item_id`, `matched_tokens`, `coverage` of the item, and
     `is_reparameterised`. Case, punctuation and spacing are ignored. An item shorter than the window must match
-    whole. Null and empty texts match nothing, repeated rows count once, and items that share an id are matched apart.
+    whole. A stem counts towards an item, but is no leak on its own unless it makes up the item's `min_share`. Texts
+    without a token match nothing, repeated rows count once, and items that share an id are matched apart.
     """
-    windows = materialize(_item_windows(benchmark, matching))
+    items = materialize(benchmark.select("item_id", _tokens().alias("tokens")).distinct())
+    windows = materialize(_mark_telling(_item_windows(items, matching), matching))
     counts = dict(windows.groupBy("width").count().collect())
     tokens = ids_and_texts(docs).select(document_key().alias("key"), "doc_id", _tokens().alias("tokens"))
     templates = tokens.withColumn("template", _template(F.lit(True)))
     sized = templates.withColumn("width", F.explode(F.lit(sorted(counts) or [matching.window])))
     found = _windows(sized, matching).select("key", "doc_id", F.col("start").alias("found_at"), "window_hash", "words")
-    if sum(counts.values()) <= matching.max_broadcast_windows:
-        windows = F.broadcast(windows)
-    else:
-        found = _sieve(found, windows)
-    hits = found.join(windows, "window_hash").selectExpr(
+    hits = _join_windows(found, windows, sum(counts.values()) <= matching.max_broadcast_windows).selectExpr(
         "key",
         "doc_id",
         "item",
@@ -104,9 +107,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
         .withColumn("coverage", F.expr("matched_tokens / item.n_tokens"))
     )
     is_held = (F.col("matched_tokens") >= matching.min_tokens) | (F.col("coverage") >= matching.min_share)
-    return leaks.where(is_held).select(
+    held = leaks.where(is_held).select(
         "key", "doc_id", "item.item_id", "matched_tokens", "coverage", "is_reparameterised"
     )
+    short = items.where(F.size("tokens").between(1, matching.min_item_tokens - 1))
+    return held if short.isEmpty() else held.unionByName(_whole_sentences(docs, short, matching))
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -167,9 +172,8 @@ def _windows(templates: DataFrame, matching: Matching) -> DataFrame:
     )
 
 
-def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
+def _item_windows(items: DataFrame, matching: Matching) -> DataFrame:
     """Each item's windows, with names as slots and again as plain words, for copies that have lost their case."""
-    items = benchmark.select("item_id", _tokens().alias("tokens")).distinct()
     templates = (
         items.where(F.size("tokens") >= matching.min_item_tokens)
         .withColumn("has_names", F.explode(F.lit([True, False])))
@@ -189,6 +193,50 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     )
 
 
+def _mark_telling(windows: DataFrame, matching: Matching) -> DataFrame:
+    """Add `is_telling`, so that a document that holds an item has at least one of the item's telling windows.
+
+    An item's most widely shared windows are set aside for as long as all of them together can't make a leak. The
+    tokens that they cover are overestimated: a window adds one if the window before it was set aside first.
+    """
+    sharers = windows.groupBy("window_hash").agg(F.count_distinct("item").alias("sharers"))
+    places = windows.join(sharers, "window_hash").groupBy("item", "start", "width").agg(F.max("sharers").alias("n"))
+    item, n = Window.partitionBy("item"), F.col("n")
+    gain = F.when(F.lag(n).over(item.orderBy("start")) >= n, 1).otherwise(F.col("width"))
+    covered = F.sum("gain").over(item.orderBy(F.desc("n"), "start"))
+    is_stem = n > matching.stem_ratio * F.min(n).over(item)
+    could_leak = (covered / F.col("item.n_tokens") >= matching.min_share) | (covered >= matching.min_tokens) & ~is_stem
+    marks = places.withColumn("gain", gain).select("item", "start", ((n == 1) | could_leak).alias("is_telling"))
+    return windows.join(marks, ["item", "start"])
+
+
+def _join_windows(found: DataFrame, windows: DataFrame, are_few: bool) -> DataFrame:
+    """The documents' windows with the items' equal ones.
+
+    A window that is not telling is joined only for the items that a telling one has named for the document. So a stem
+    that a thousand items share costs a document that has it one row, not a thousand.
+    """
+    side, found = (F.broadcast, found) if are_few else (lambda rows: rows, _sieve(found, windows))
+    telling, shared = windows.where("is_telling"), windows.where("NOT is_telling")
+    if shared.isEmpty():
+        return found.join(side(windows), "window_hash")
+    found = materialize(found.join(side(windows.select("window_hash").distinct()), "window_hash", "left_semi"))
+    named = found.join(side(telling), "window_hash")
+    candidates = named.select("key", "item").distinct()
+    return named.unionByName(candidates.join(side(shared), "item").join(found, ["key", "window_hash"]))
+
+
+def _whole_sentences(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """The leaks of items that are too short for windows."""
+    phrase = F.lower(F.array_join("tokens", " ")).alias("phrase")
+    pieces = F.explode(F.array_union(F.split("text", SENTENCE_END), F.split("text", "\n"))).alias("text")
+    sentences = ids_and_texts(docs).withColumn("key", document_key()).select("key", "doc_id", pieces)
+    short = sentences.withColumn("tokens", _tokens()).where(F.size("tokens").between(1, matching.min_item_tokens - 1))
+    phrases = items.select("item_id", F.size("tokens").alias("matched_tokens"), phrase)
+    leaks = short.select("key", "doc_id", phrase).join(phrases, "phrase").distinct().drop("phrase")
+    return leaks.withColumns({"coverage": F.lit(1.0), "is_reparameterised": F.lit(False)})
+
+
 def _sieve(found: DataFrame, windows: DataFrame) -> DataFrame:
     """The `found` windows whose bit is set in a bitmap of the benchmark's, so that few others have to be shuffled."""
     word = F.shiftrightunsigned("window_hash", 64 - SIEVE_BITS)
