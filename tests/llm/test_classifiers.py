@@ -1,5 +1,7 @@
 """The quality and toxicity classifiers: accuracy on held-out labels, and their searches against brute force."""
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -7,13 +9,13 @@ from pyspark.sql import functions as F
 
 from tests.helpers import by_key, frame, rows
 from tests.llm.corpora import documents, odd_rows, prose
-from tidebook.llm import queries
+from tidebook.llm import queries, toxicity
 from tidebook.llm.batches import offsets_of
 from tidebook.llm.block_max import BlockMaxIndex, build_index
 from tidebook.llm.documents import read_table
 from tidebook.llm.examples import in_fold, labelled_examples
 from tidebook.llm.quality import fit_quality_model, score_quality
-from tidebook.llm.terms import OTHER_TERMS, SparseRows, term_space
+from tidebook.llm.terms import SparseRows, term_space
 from tidebook.llm.toxicity import drop_toxic, fit_toxicity_model, isotonic_curve, score_toxicity
 from tidebook.sources.scratch import materialize
 
@@ -58,11 +60,18 @@ def test_toxic_documents_of_any_quality_are_recognised_among_those_held_out(judg
     assert recall_by_class(judged_for_toxicity, "toxic")[1] > 0.95
 
 
-def test_held_out_labels_change_no_score(spark, small_dir, tmp_path):
+@pytest.mark.parametrize(
+    ("query", "label", "hold_out"),
+    [
+        (queries.quality_scores, "quality", queries.QUALITY_HOLD_OUT),
+        (queries.toxicity_scores, "toxic", queries.TOXICITY_HOLD_OUT),
+    ],
+)
+def test_held_out_labels_change_no_score(spark, small_dir, tmp_path, query, label, hold_out):
     read_table(spark, small_dir, "documents").write.parquet(f"{tmp_path}/documents.parquet")
-    flipped = F.when(in_fold(*queries.QUALITY_HOLD_OUT), 1 - F.col("quality")).otherwise(F.col("quality"))
-    read_table(spark, small_dir, "labels").withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
-    assert rows(queries.quality_scores(spark, str(tmp_path))) == rows(queries.quality_scores(spark, small_dir))
+    flipped = F.when(in_fold(*hold_out), 1 - F.col(label)).otherwise(F.col(label))
+    read_table(spark, small_dir, "labels").withColumn(label, flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    assert rows(query(spark, str(tmp_path))) == rows(query(spark, small_dir))
 
 
 def test_the_sample_is_bounded_and_holds_one_of_many_near_copies(spark):
@@ -78,9 +87,17 @@ def test_the_sample_is_bounded_and_holds_one_of_many_near_copies(spark):
 
 def test_document_frequencies_count_every_document(spark):
     space = term_space(documents(spark, [(1, "Cat cat dog"), (2, "cat!"), (3, None)]), ["dog", "cat", "emu"])
-    assert space.idf == pytest.approx(1 + np.log([4 / 3, 4 / 2, 4 / 1]))
-    weights = np.array([(1 + np.log(2)) * space.idf[0], space.idf[1], 0])
-    assert space.vectors(pa.array(["dog CAT, cat"])).dense(3)[0] == pytest.approx(weights / np.linalg.norm(weights))
+    assert space.idf == pytest.approx(1 + np.log([4 / 3, 4 / 2, 4 / 1, 4 / 2]))
+    cat, dog, comma = (1 + np.log(2)) * space.idf[0], space.idf[1], space.idf[3]
+    expected = np.array([cat, dog, 0]) / np.linalg.norm([cat, dog, comma])
+    assert space.vectors(pa.array(["dog CAT, cat"])).dense(3)[0] == pytest.approx(expected)
+
+
+def test_rare_and_overlong_terms_count_in_the_tail(spark):
+    texts = ["cat zqxj " + "y" * 500, prose(1, 99)]
+    space = term_space(documents(spark, list(enumerate(texts))), ["cat"], tail_buckets=16)
+    assert space.counts(pa.array(texts)).dense(space.width).sum(axis=1).tolist() == [3, 99]
+    assert np.linalg.norm(space.vectors(pa.array(["y" * 500])).weights) == pytest.approx(1)
 
 
 def test_quality_is_the_weighted_vote_of_the_nearest_examples(spark):
@@ -103,20 +120,21 @@ def test_quality_is_the_weighted_vote_of_the_nearest_examples(spark):
 @pytest.mark.parametrize("k", [1, 5, 1000])
 def test_the_block_max_index_finds_the_exact_neighbours(k):
     rng = np.random.default_rng(k)
-    matrix = rng.integers(1, 4, (400, 30)) * (rng.random((400, 30)) < 0.1) / 4
+    matrix = rng.integers(1, 4, (400, 30)) * (rng.random((400, 30)) < np.geomspace(0.01, 0.3, 30)) / 4
     index = build_index(sparse(matrix), 30, block_rows=8)
-    for query in matrix[:100]:
-        products, terms = matrix @ query, np.flatnonzero(query)
+    assert 0 < np.count_nonzero(index.full_places >= 0) < 30
+    answers = index.nearest(sparse(matrix[:100]), k)
+    for n, products in enumerate(matrix[:100] @ matrix.T):
         expected = [row for row in np.argsort(-products, kind="stable")[:k] if products[row] > 0]
-        nearest, found = index.nearest(terms, query[terms], k)
+        _, nearest, found = answers.rows(n, n + 1)
         assert (nearest.tolist(), found.tolist()) == (expected, products[expected].tolist())
 
 
 def test_the_block_max_index_skips_blocks_that_cannot_win(monkeypatch):
     index = build_index(sparse(np.arange(1, 801)[:, None] / 800), 1, block_rows=8)
     read, products = [], BlockMaxIndex._products
-    monkeypatch.setattr(BlockMaxIndex, "_products", lambda *args: read.extend(args[-1]) or products(*args))
-    assert index.nearest(np.array([0]), np.ones(1), 3)[0].tolist() == [799, 798, 797]
+    monkeypatch.setattr(BlockMaxIndex, "_products", lambda *args: read.append(args[-1]) or products(*args))
+    assert index.nearest(sparse(np.ones((1, 1))), 3).columns.tolist() == [799, 798, 797]
     assert len(read) == 1
 
 
@@ -125,11 +143,37 @@ def test_calibration_pools_votes_that_contradict_their_order():
     assert np.interp([0, 0.4, 0.6, 1], *curve).tolist() == [0.25, 0.5, 0.5, 1]
 
 
+def test_toxicity_equals_a_dense_vote_over_all_terms(spark):
+    known = [(n, prose(n, 40, 400) + (f" {INSULTS[n % 3]}" if n % 5 == 0 else "")) for n in range(600)]
+    labels = np.array([n % 5 == 0 or n % 41 == 0 for n, _ in known], int)
+    given = [*known, *((n, prose(n, 30, 900) + " dolt" * (n % 2)) for n in range(600, 640))]
+    docs = documents(spark, given)
+    found = score_toxicity(docs, fit_toxicity_model(docs, labels_of(spark, enumerate(labels.tolist()))))
+
+    bags = [Counter(text.split()) for _, text in given]
+    terms = sorted(set().union(*bags))
+    counts = np.array([[bag[term] for term in terms] for bag in bags])
+    idf = 1 + np.log((1 + len(given)) / (1 + np.where(counts[:600].any(axis=0), np.count_nonzero(counts, axis=0), 1)))
+    matrix = np.log(np.maximum(counts * np.e, 1)) * idf * np.where(np.isin(terms, INSULTS), toxicity.TELLING_WEIGHT, 1)
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    cosines = matrix @ matrix[:600].T
+    order = np.argsort(-cosines, axis=1)
+
+    def votes(nearest):
+        near = np.take_along_axis(cosines[: len(nearest)], nearest, axis=1)
+        weights = near / (1 - near + toxicity.DISTANCE_FLOOR)
+        return np.average(labels[nearest], axis=1, weights=weights).round(9)
+
+    _, scores, evidence = zip(*rows(found, "doc_id", "score", "evidence.example_id"), strict=True)
+    assert list(evidence) == order[:, :9].tolist()
+    assert scores == pytest.approx(np.interp(votes(order[:, :9]), *isotonic_curve(votes(order[:600, 1:10]), labels)))
+
+
 def test_toxic_texts_come_with_evidence_and_others_are_left_alone(spark):
     known = [(n, prose(n, 80, 300) + (f" {INSULTS[n % 3]}!" if n % 5 == 0 else "")) for n in range(300)]
     docs = documents(spark, [*known, (1000, prose("clean", 80, 300)), *odd_rows("You NINNY.")])
     model = fit_toxicity_model(docs, labels_of(spark, ((n, int(n % 5 == 0)) for n, _ in known)))
-    assert model.space.terms.to_pylist() == ["!", OTHER_TERMS, *sorted(INSULTS)]
+    assert model.space.terms.filter(model.is_telling).to_pylist() == ["!", *sorted(INSULTS)]
 
     fresh = docs.where("doc_id IS NULL OR doc_id >= 1000")
     found = rows(score_toxicity(fresh, model), "doc_id", "score", "terms")
@@ -137,7 +181,7 @@ def test_toxic_texts_come_with_evidence_and_others_are_left_alone(spark):
     assert [doc_id for doc_id, score, terms in found if (score, terms) == (0, [])] == clean
     assert [doc_id for doc_id, score, terms in found if score > 0.9 and terms == ["ninny"]] == toxic
     evidence = score_toxicity(fresh.where("doc_id = 9003"), model).first().evidence
-    assert [(example.example_id, example.label) for example in evidence] == [(5 + 15 * n, 1) for n in range(9)]
+    assert [(example.example_id % 15, example.label) for example in evidence] == [(5, 1)] * 9
     kept = drop_toxic(fresh, model)
     assert (kept.columns, rows(kept, "doc_id")) == (docs.columns, [(doc_id,) for doc_id in clean])
 

@@ -8,60 +8,101 @@ import numpy as np
 
 from tidebook.llm.batches import offsets_of, ranges
 from tidebook.llm.terms import SparseRows
+from tidebook.llm.vectors import Leaders
 
-BLOCK_ROWS = 64
-# Products are rounded to this many places, so that equal ones tie whatever the order of their terms.
-DECIMALS = 12
+BLOCK_ROWS = 256
+# A term that at least this share of the rows has is stored as a full list, which is multiplied faster than walked.
+FULL_LIST_SHARE = 1 / 24
+# Products are counted in whole units of this size, so that equal ones tie whatever the order of their terms.
+UNIT = 2.0**-40
+# Maxima are kept in single precision, so bounds are widened by far more than that can lose.
+BOUND_SLACK = 1 + 1e-5
+QUERIES_AT_ONCE = 1024
 
 
 class BlockMaxIndex(NamedTuple):
     """Posting lists cut into blocks of rows, with the highest weight of each term in each block."""
 
     block_max: np.ndarray
-    # Where the postings of each (term, block) start, in the order of `block_max` flattened.
-    starts: np.ndarray
+    # The row in each seat of each block.
     rows: np.ndarray
+    # Each term's place among the full lists, or -1, and those lists by block, place and seat.
+    full_places: np.ndarray
+    full_lists: np.ndarray
+    # The other terms' postings. Those of each (term, block) start at `starts`, in the order of `block_max` flattened.
+    starts: np.ndarray
+    seats: np.ndarray
     weights: np.ndarray
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The `k` rows with the highest positive products with a query, and those products; ties go to earlier rows.
+    def nearest(self, queries: SparseRows, k: int) -> SparseRows:
+        """For each query the `k` rows with the highest positive products, best first; ties go to earlier rows.
 
-        The block maxima bound the product of any row in a block. Blocks are read from the highest bound down, and
-        those whose bound is below the `k`-th product so far are never read.
+        The block maxima bound the product of any row in a block. A query reads the block with its highest bound first,
+        and then only those whose bound reaches its `k`-th product so far. Queries that read a block do so together.
         """
-        bounds = (weights @ self.block_max[terms]).round(DECIMALS)
-        waiting = np.argsort(-bounds)[: np.count_nonzero(bounds)]
-        rows, products, step = self.rows[:0], self.weights[:0], 1
-        while len(waiting):
-            more_rows, more_products = self._products(terms, weights, waiting[:step])
-            rows, products = np.concatenate([rows, more_rows]), np.concatenate([products, more_products])
-            best = np.lexsort((rows, -products))[:k]
-            rows, products, waiting, step = rows[best], products[best], waiting[step:], 2 * step
-            if len(rows) == k:
-                waiting = waiting[bounds[waiting] >= products[-1] - 2 * 10.0**-DECIMALS]
-        return rows, products
-
-    def _products(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        cells = terms[:, None].astype(np.int64) * self.block_max.shape[1] + blocks
+        leaders = Leaders.empty(queries.height, k)
+        for start in range(0, queries.height, QUERIES_AT_ONCE):
+            own = slice(start, start + QUERIES_AT_ONCE)
+            self._search(queries.rows(own.start, own.stop), Leaders(leaders.scores[own], leaders.ids[own]), k)
+        owners, rows, units = leaders.found()
+        return SparseRows(offsets_of(np.bincount(owners, minlength=queries.height)), rows, units * UNIT)
+
+    def _search(self, queries: SparseRows, leaders: Leaders, k: int) -> None:
+        if not len(self.rows):
+            return
+        everyone, places = np.arange(queries.height), self.full_places[queries.columns]
+        full = queries._replace(columns=places).only(places >= 0).dense(self.full_lists.shape[1])
+        listed, filled = queries.only(places < 0), np.flatnonzero(np.diff(queries.bounds))
+        bounds = np.zeros((queries.height, len(self.rows)))
+        parts = self.block_max[queries.columns] * queries.weights[:, None].astype(np.float32)
+        bounds[filled] = np.add.reduceat(parts, queries.bounds[filled], dtype=float) * (BOUND_SLACK / UNIT)
+        is_best = np.arange(len(self.rows)) == bounds.argmax(axis=1)[:, None]
+        for is_due in (is_best, ~is_best):
+            for block, rows in enumerate(self.rows):
+                floors = np.maximum(leaders.floors(everyone), 1)
+                readers = np.flatnonzero(is_due[:, block] & (bounds[:, block] >= floors))
+                if len(readers):
+                    units = np.rint(self._products(full[readers], listed.take(readers), block) / UNIT).astype(np.int64)
+                    last = min(k, len(rows))
+                    floors = np.maximum(floors[readers], np.partition(units, -last, axis=1)[:, -last])
+                    who, seats = np.nonzero(units >= floors[:, None])
+                    leaders.offer(readers[who], rows[seats], units[who, seats])
+
+    def _products(self, full: np.ndarray, listed: SparseRows, block: int) -> np.ndarray:
+        products = full @ self.full_lists[block]
+        cells = listed.columns.astype(np.int64) * len(self.rows) + block
         lengths = self.starts[cells + 1] - self.starts[cells]
-        postings = ranges(self.starts[cells].ravel(), lengths.ravel())
-        rows, places = np.unique(self.rows[postings], return_inverse=True)
-        parts = self.weights[postings] * np.repeat(weights, lengths.sum(axis=1))
-        return rows, np.bincount(places, parts).round(DECIMALS)
+        postings = ranges(self.starts[cells], lengths)
+        targets = np.repeat(listed.owners() * products.shape[1], lengths) + self.seats[postings]
+        parts = np.repeat(listed.weights, lengths) * self.weights[postings]
+        return products + np.bincount(targets, parts, products.size).reshape(products.shape)
 
 
 def build_index(vectors: SparseRows, width: int, block_rows: int = BLOCK_ROWS) -> BlockMaxIndex:
-    """Index vectors of `width` terms. Rows with the same strongest term share blocks, which keeps the bounds tight."""
-    owners = vectors.owners()
-    filled = np.flatnonzero(np.diff(vectors.bounds))
-    strongest = np.lexsort((-vectors.weights, owners))[vectors.bounds[filled]]
-    blocks = np.zeros(vectors.height, np.int64)
-    blocks[filled[np.lexsort((vectors.weights[strongest], vectors.columns[strongest]))]] = np.arange(len(filled))
-    n_blocks = -(-len(filled) // block_rows)
-
-    cells = vectors.columns.astype(np.int64) * n_blocks + blocks[owners] // block_rows
-    block_max = np.zeros(width * n_blocks)
-    np.maximum.at(block_max, cells, vectors.weights)
-    order = np.argsort(cells, kind="stable")
-    starts = offsets_of(np.bincount(cells, minlength=block_max.size))
-    return BlockMaxIndex(block_max.reshape(width, n_blocks), starts, owners[order], vectors.weights[order])
+    """Index vectors of `width` terms.
+
+    Bounds are tight if a block's rows are alike. So rows are ordered by the term that ties them most to other rows,
+    such as their language's commonest word, and those terms by their greatest weight.
+    """
+    owners, columns, weights = vectors.owners(), vectors.columns, vectors.weights
+    filled, peaks = np.flatnonzero(np.diff(vectors.bounds)), np.zeros(width)
+    np.maximum.at(peaks, columns, weights)
+    ties = weights * np.bincount(columns, weights, width)[columns]
+    leading = np.lexsort((-ties, owners))[vectors.bounds[filled]]
+    ordered = filled[np.lexsort((weights[leading], columns[leading], peaks[columns[leading]]))]
+    n_blocks, places = -(-len(filled) // block_rows), np.zeros(vectors.height, np.int64)
+    places[ordered] = np.arange(len(ordered))
+    blocks, seats = np.divmod(places[owners], block_rows)
+
+    block_max = np.zeros((width, n_blocks), np.float32)
+    np.maximum.at(block_max, (columns, blocks), weights.astype(np.float32))
+    is_full = np.bincount(columns, minlength=width) > max(FULL_LIST_SHARE * len(filled), block_rows / 8)
+    full_places, in_full = np.where(is_full, np.cumsum(is_full) - 1, -1).astype(np.int32), is_full[columns]
+    full_lists = np.zeros((n_blocks, is_full.sum(), block_rows))
+    full_lists[blocks[in_full], full_places[columns[in_full]], seats[in_full]] = weights[in_full]
+
+    cells = columns.astype(np.int64) * n_blocks + blocks
+    listed = np.flatnonzero(~in_full)[np.argsort(cells[~in_full])]
+    starts = offsets_of(np.bincount(cells[listed], minlength=block_max.size)).astype(np.int32)
+    rows = np.resize(ordered, (n_blocks, block_rows))
+    return BlockMaxIndex(block_max, rows, full_places, full_lists, starts, np.int32(seats[listed]), weights[listed])

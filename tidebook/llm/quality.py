@@ -16,6 +16,8 @@ from tidebook.llm.examples import labelled_examples
 from tidebook.llm.terms import SparseRows, TermSpace, example_vectors, label_counts, term_space
 
 BLOCK_ROWS = 128
+# Longer runs are encoded data rather than words. They count in the tail, which bounds the size of the vocabulary.
+MAX_TERM_LENGTH = 64
 POWER_ITERATIONS = 3
 # Cosines this close count as tied, so that rounding cannot make a score depend on the text's place in its block.
 TIE_MARGIN = 1e-9
@@ -31,7 +33,7 @@ class QualityModel(NamedTuple):
     neighbours: int
 
     def embed(self, texts: pa.Array) -> np.ndarray:
-        """The texts as unit vectors of the latent space; zero for a text without a known term."""
+        """The texts as unit vectors of the latent space; zero for a text without a term."""
         return _project(self.space.vectors(texts), self.basis)
 
     def scores(self, texts: pa.Array) -> pa.Array:
@@ -58,20 +60,23 @@ def fit_quality_model(
     labels: DataFrame,
     max_examples: int = 10_000,
     max_terms: int = 4096,
+    tail_buckets: int = 1024,
     dimensions: int = 32,
     neighbours: int = 7,
 ) -> QualityModel:
     """Learn from `labels` (`doc_id`, `label`), where 1 marks a good document.
 
-    The vocabulary is the `max_terms` commonest terms of at most `max_examples` labelled documents, and the latent space
-    is spanned by the leading singular vectors of their TF-IDF matrix. Document frequencies are counted over all `docs`.
-    The model has at most `(max_examples + max_terms) * dimensions` numbers, which is what makes it safe to broadcast.
+    The `max_terms` commonest terms of at most `max_examples` labelled documents get a dimension each, and every other
+    term is hashed into one of `tail_buckets` more. The latent space is spanned by the leading singular vectors of the
+    examples' TF-IDF matrix. Document frequencies are counted over all `docs`. The model has `dimensions` numbers for
+    each example, term and bucket, which is what makes it safe to broadcast.
     """
     examples = labelled_examples(docs, labels, max_examples)
-    commonest = label_counts(examples, with_style=True).orderBy(F.desc("holders"), "term").limit(max_terms)
-    space = term_space(docs, [row.term for row in commonest.collect()], with_style=True)
+    words = label_counts(examples, with_style=True).where(F.length("term") <= MAX_TERM_LENGTH)
+    commonest = [row.term for row in words.orderBy(F.desc("holders"), "term").take(max_terms)]
+    space = term_space(docs, commonest, with_style=True, tail_buckets=tail_buckets)
     _, votes, vectors = example_vectors(examples, space)
-    basis = _latent_basis(vectors, len(space.terms), dimensions)
+    basis = _latent_basis(vectors, space.width, dimensions)
     return QualityModel(space, basis, _project(vectors, basis), votes, neighbours)
 
 

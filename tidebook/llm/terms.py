@@ -1,7 +1,9 @@
-"""TF-IDF vectors of texts over a bounded vocabulary."""
+"""TF-IDF vectors of texts, in which every term counts although the vocabulary is bounded."""
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -11,15 +13,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.llm.batches import map_slices, offsets_of, text_function
+from tidebook.llm.batches import map_slices, offsets_of, ranges, slices, text_function
 from tidebook.llm.documents import ids_and_texts
 from tidebook.llm.tokens import positions_in, split_words
 
-# Longer runs are encoded data rather than words. Leaving them out bounds the size of a vocabulary.
-MAX_TERM_LENGTH = 64
-# If a vocabulary has this term, it stands for all the terms that the vocabulary lacks.
-OTHER_TERMS = "<other>"
-
 
 class SparseRows(NamedTuple):
     """Sparse vectors. Row `n` has `weights` at `columns`, both sliced by `bounds[n]:bounds[n + 1]`."""
@@ -43,6 +40,16 @@ class SparseRows(NamedTuple):
         entries = slice(bounds[0], bounds[-1])
         return SparseRows(bounds - bounds[0], self.columns[entries], self.weights[entries])
 
+    def take(self, rows: np.ndarray) -> SparseRows:
+        """The listed rows."""
+        lengths = np.diff(self.bounds)[rows]
+        entries = ranges(self.bounds[rows], lengths)
+        return SparseRows(offsets_of(lengths), self.columns[entries], self.weights[entries])
+
+    def only(self, is_kept: np.ndarray) -> SparseRows:
+        """All rows, with only the marked entries."""
+        return SparseRows(offsets_of(is_kept)[self.bounds], self.columns[is_kept], self.weights[is_kept])
+
     def dense(self, width: int) -> np.ndarray:
         """The rows as a full matrix."""
         matrix = np.zeros((self.height, width))
@@ -51,41 +58,67 @@ class SparseRows(NamedTuple):
 
 
 class TermSpace(NamedTuple):
-    """A vocabulary with each term's inverse document frequency."""
+    """A dimension for each of `terms`, then `tail_buckets` more that all other terms are hashed into.
+
+    Without buckets, each other term is taken to be in this one document. Nothing else can then share its dimension,
+    so it only adds to the vector's length. `idf` has an entry per dimension, and a last one for such terms.
+    """
 
     terms: pa.Array
     idf: np.ndarray
     with_style: bool
+    tail_buckets: int
+
+    @property
+    def width(self) -> int:
+        """The number of dimensions."""
+        return len(self.terms) + self.tail_buckets
 
     def vectors(self, texts: pa.Array) -> SparseRows:
-        """Unit vectors of `(1 + ln(count)) * idf`. A text with no term but `OTHER_TERMS` has an empty row."""
-        owners, columns, counts = _count(self.terms, texts, self.with_style)
-        has_terms = np.isin(owners, owners[columns != self.terms.index(OTHER_TERMS).as_py()])
-        owners, columns, counts = owners[has_terms], columns[has_terms], counts[has_terms]
-        weights = (1 + np.log(counts)) * self.idf[columns]
+        """Unit vectors of `(1 + ln(count)) * idf`."""
+        _, columns, counts = counted = self.counts(texts)
+        weights, owners = (1 + np.log(counts)) * self.idf[np.minimum(columns, self.width)], counted.owners()
         weights /= np.sqrt(np.bincount(owners, weights**2))[owners]
-        return SparseRows(offsets_of(np.bincount(owners, minlength=len(texts))), columns, weights)
-
-
-def term_space(docs: DataFrame, vocabulary: list[str], with_style: bool = False) -> TermSpace:
-    """Count in how many of all `docs` each term of `vocabulary` occurs, for a smoothed inverse document frequency."""
-    terms = pa.array(sorted(vocabulary), pa.string())
-    count = partial(_document_frequencies, terms=terms, with_style=with_style)
-    totals = map_slices(ids_and_texts(docs).select("text"), count, "place long, n long").groupBy("place").sum("n")
+        return counted._replace(weights=weights).only(columns < self.width)
+
+    def counts(self, texts: pa.Array) -> SparseRows:
+        """How often each text has each term. Those without a dimension are numbered on from `width`."""
+        owners, terms = _terms(texts, self.with_style)
+        encoded = terms.dictionary_encode()
+        columns = positions_in(self.terms, encoded.dictionary).copy()
+        tail = np.flatnonzero(columns < 0)
+        columns[tail] = len(self.terms) + (self._buckets(encoded.dictionary.take(tail)) if self.tail_buckets else tail)
+        owners, columns, counts = _count_pairs(owners, columns[encoded.indices.to_numpy()])
+        return SparseRows(offsets_of(np.bincount(owners, minlength=len(texts))), columns, counts)
+
+    def _buckets(self, terms: pa.Array) -> np.ndarray:
+        spellings = terms.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        return np.fromiter(map(zlib.crc32, spellings), np.int64, len(terms)) % self.tail_buckets
+
+
+def term_space(docs: DataFrame, vocabulary: list[str], with_style: bool = False, tail_buckets: int = 0) -> TermSpace:
+    """Count in how many of all `docs` each dimension occurs, for a smoothed inverse document frequency."""
+    space = TermSpace(pa.array(sorted(vocabulary), pa.string()), np.zeros(0), with_style, tail_buckets)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The number of a task's texts with each dimension and, one place further, the number of all its texts."""
+        totals = np.zeros(space.width + 1, np.int64)
+        for texts in (batch["text"][part] for batch in batches for part in slices(batch["text"])):
+            totals += np.append(np.bincount(space.counts(texts).columns, None, space.width)[: space.width], len(texts))
+        yield pa.record_batch({"place": np.flatnonzero(totals), "n": totals[totals > 0]})
+
+    totals = ids_and_texts(docs).select("text").mapInArrow(count, "place long, n long").groupBy("place").sum("n")
     places, sums = (column.to_numpy() for column in totals.toArrow().columns)
-    frequencies = np.zeros(len(terms) + 1)
+    frequencies = np.zeros(space.width + 1)
     frequencies[places] = sums
-    return TermSpace(terms, 1 + np.log((1 + frequencies[-1]) / (1 + frequencies[:-1])), with_style)
+    n_docs, frequencies[-1] = max(frequencies[-1], 1), 1
+    return space._replace(idf=1 + np.log((1 + n_docs) / (1 + frequencies)))
 
 
 def label_counts(examples: DataFrame, with_style: bool = False) -> DataFrame:
     """Each `term` of the examples, with how many hold it (`holders`) and how many of those are `positives`."""
     counts = map_slices(examples, partial(_label_counts, with_style=with_style), "term string, n long, ones long")
-    return (
-        counts.where(F.length("term") <= MAX_TERM_LENGTH)
-        .groupBy("term")
-        .agg(F.sum("n").alias("holders"), F.sum("ones").alias("positives"))
-    )
+    return counts.groupBy("term").agg(F.sum("n").alias("holders"), F.sum("ones").alias("positives"))
 
 
 def example_vectors(examples: DataFrame, space: TermSpace) -> tuple[np.ndarray, np.ndarray, SparseRows]:
@@ -122,24 +155,11 @@ def _terms(texts: pa.Array, with_style: bool) -> tuple[np.ndarray, pa.Array]:
     )
 
 
-def _count(vocabulary: pa.Array, texts: pa.Array, with_style: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    owners, terms = _terms(texts, with_style)
-    columns = positions_in(vocabulary, terms)
-    return _count_pairs(owners, np.where(columns < 0, vocabulary.index(OTHER_TERMS).as_py(), columns))
-
-
 def _count_pairs(owners: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    pairs, counts = np.unique((owners << 32 | columns)[columns >= 0], return_counts=True)
+    pairs, counts = np.unique(owners << 32 | columns, return_counts=True)
     return pairs >> 32, pairs.astype(np.int32), counts
 
 
-def _document_frequencies(batch: pa.RecordBatch, terms: pa.Array, with_style: bool) -> pa.RecordBatch:
-    """The number of texts with each term and, one place further, the number of all texts."""
-    _, columns, _ = _count(terms, batch["text"], with_style)
-    counts = np.append(np.bincount(columns, minlength=len(terms)), len(batch))
-    return pa.record_batch({"place": np.flatnonzero(counts), "n": counts[counts > 0]})
-
-
 def _label_counts(batch: pa.RecordBatch, with_style: bool) -> pa.RecordBatch:
     owners, terms = _terms(batch["text"], with_style)
     encoded = terms.dictionary_encode()

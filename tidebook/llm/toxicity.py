@@ -9,30 +9,31 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.llm.batches import offsets_of, text_function
+from tidebook.llm.batches import text_function
 from tidebook.llm.block_max import BlockMaxIndex, build_index
 from tidebook.llm.documents import ids_and_texts
 from tidebook.llm.examples import labelled_examples
-from tidebook.llm.terms import OTHER_TERMS, TermSpace, example_vectors, label_counts, term_space
+from tidebook.llm.terms import SparseRows, TermSpace, example_vectors, label_counts, term_space
+from tidebook.llm.tokens import positions_in
 from tidebook.sources.scratch import materialize
 
 THRESHOLD = 0.3
 # Added to every cosine distance, so that an identical example has a large weight rather than an infinite one.
 DISTANCE_FLOOR = 0.1
-# The weight of "no evidence" in each vote, which keeps a few distant neighbours from deciding it.
-ABSTENTION = 0.5
-# A bound on the expected share of the vocabulary that is there by chance.
+# A bound on the expected share of the telling terms that go with the label by chance.
 FALSE_DISCOVERY_RATE = 0.2
+# A telling term weighs this many times its TF-IDF, so that one of them counts for more than a long text's topic.
+TELLING_WEIGHT = 100
 
 ASSESSMENT = """struct<score double, terms array<string>,
     evidence array<struct<example_id long, label int, similarity double>>>"""
-EVIDENCE_TYPE = pa.list_(pa.struct({"example_id": pa.int64(), "label": pa.int32(), "similarity": pa.float64()}))
 
 
 class ToxicityModel(NamedTuple):
     """The indexed examples, and the curve that turns their votes into probabilities."""
 
     space: TermSpace
+    is_telling: np.ndarray
     index: BlockMaxIndex
     example_ids: np.ndarray
     labels: np.ndarray
@@ -42,50 +43,53 @@ class ToxicityModel(NamedTuple):
     def assess(self, texts: pa.Array) -> pa.Array:
         """Each text's score, the telling terms in it, and its nearest examples."""
         vectors = self.space.vectors(texts)
-        votes, evidence = np.zeros(len(texts)), [()] * len(texts)
-        for row in np.flatnonzero(np.diff(vectors.bounds)):
-            _, terms, weights = vectors.rows(row, row + 1)
-            nearest, cosines = self.index.nearest(terms, weights, self.neighbours)
-            votes[row] = _vote(self.labels[nearest], cosines)
-            evidence[row] = list(zip(self.example_ids[nearest], self.labels[nearest], cosines, strict=True))
-        scores = pa.array(np.interp(votes, *self.calibration))
-        is_telling = vectors.columns != self.space.terms.index(OTHER_TERMS).as_py()
-        bounds = offsets_of(is_telling)[vectors.bounds].astype(np.int32)
-        found = pa.ListArray.from_arrays(bounds, self.space.terms.take(vectors.columns[is_telling]))
-        fields = {"score": scores, "terms": found, "evidence": pa.array(evidence, EVIDENCE_TYPE)}
+        nearest, telling = self.index.nearest(vectors, self.neighbours), vectors.only(self.is_telling[vectors.columns])
+        examples = (self.example_ids[nearest.columns], self.labels[nearest.columns], nearest.weights)
+        evidence = pa.StructArray.from_arrays(examples, ["example_id", "label", "similarity"])
+        fields = {
+            "score": pa.array(np.interp(_votes(nearest, self.labels), *self.calibration)),
+            "terms": pa.ListArray.from_arrays(telling.bounds.astype(np.int32), self.space.terms.take(telling.columns)),
+            "evidence": pa.ListArray.from_arrays(nearest.bounds.astype(np.int32), evidence),
+        }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_terms: int = 4096, neighbours: int = 9
+    docs: DataFrame,
+    labels: DataFrame,
+    max_examples: int = 20_000,
+    max_indexed: int = 3072,
+    neighbours: int = 9,
 ) -> ToxicityModel:
     """Learn from at most `max_examples` of `labels` (`doc_id`, `label`), where 1 marks a toxic document.
 
-    A few words make a text toxic, but a cosine over all words measures its topic. So only the telling terms, which go
-    with label 1 too strongly for chance, get a dimension each, `max_terms` at most. All others share one, which sets a
-    stray word in a long text apart from the same word in a short one. Document frequencies are counted over all
-    `docs`. The two limits bound the index, which is broadcast. Votes are calibrated by isotonic regression on the vote
-    that each example gets from the others.
+    Every term has a dimension, with its document frequency in all `docs`. A few words make a text toxic, though, and a
+    plain cosine measures its topic. So the telling terms, which go with label 1 too strongly for chance, weigh more.
+
+    At most `max_indexed` of the examples, drawn by a hash of their id, go into the index, which is broadcast. Votes are
+    calibrated by isotonic regression on the vote that each of those gets from the others.
     """
     examples = labelled_examples(docs, labels, max_examples)
-    space = term_space(docs, [OTHER_TERMS, *_telling_terms(examples, max_terms)])
-    ids, known, vectors = example_vectors(examples, space)
-    index = build_index(vectors, len(space.terms))
-    votes = np.zeros(len(ids))
-    for row in np.flatnonzero(np.diff(vectors.bounds)):
-        _, terms, weights = vectors.rows(row, row + 1)
-        nearest, cosines = index.nearest(terms, weights, neighbours + 1)
-        others = np.flatnonzero(nearest != row)[:neighbours]
-        votes[row] = _vote(known[nearest[others]], cosines[others])
-    return ToxicityModel(space, index, ids, known, neighbours, isotonic_curve(votes, known))
+    drawn = examples.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_indexed)
+    indexed = materialize(examples.join(F.broadcast(drawn), "doc_id", "left_semi"))
+    telling = _telling_terms(examples)
+    space = term_space(docs, list({*telling, *label_counts(indexed).select("term").toArrow()["term"].to_pylist()}))
+    is_telling = positions_in(pa.array(telling, pa.string()), space.terms) >= 0
+    space = space._replace(idf=space.idf * np.where(np.append(is_telling, False), TELLING_WEIGHT, 1))
+
+    ids, known, vectors = example_vectors(indexed, space)
+    index = build_index(vectors, space.width)
+    nearest = index.nearest(vectors, neighbours + 1)
+    votes = _votes(nearest.only(nearest.columns != nearest.owners()), known)
+    return ToxicityModel(space, is_telling, index, ids, known, neighbours, isotonic_curve(votes, known))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """For each row its `doc_id`, a `score` from 0 to 1, the `terms` behind it, and the nearest examples as `evidence`.
 
     A score depends on the text alone, and nothing is shuffled. Of equally near examples those with smaller ids are
-    taken. A text without a telling term, such as a null or empty one, has no evidence and gets the rate of toxicity
-    among examples of that kind. A model without examples scores everything 0.
+    taken. A text that shares no term with any example, such as a null or empty one, has no evidence and scores like
+    one whose neighbours are all clean. A model without examples scores everything 0.
     """
     return ids_and_texts(docs).select("doc_id", _assessment(docs, model).alias("found")).select("doc_id", "found.*")
 
@@ -115,7 +119,7 @@ def _assessment(docs: DataFrame, model: ToxicityModel) -> Column:
     return text_function(docs.sparkSession, model.assess, ASSESSMENT)(F.col("text").cast("string"))
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
+def _telling_terms(examples: DataFrame) -> list[str]:
     """The terms whose holders are mostly toxic, and that pass Benjamini and Hochberg's test against chance.
 
     `exp(-surprise)` is Chernoff's bound on the chance that a term unrelated to the label has that many positives.
@@ -130,12 +134,14 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
 
     surprise = excess(F.col("positives"), base_rate) + excess(F.expr("holders - positives"), 1 - base_rate)
     leaning = candidates.where(F.col("positives") > F.col("holders") * max(0.5, base_rate))
-    ranked = leaning.select("term", surprise.alias("surprise")).orderBy(F.desc("surprise"), "term").take(max_terms)
+    ranked = leaning.select("term", surprise.alias("surprise")).orderBy(F.desc("surprise"), "term").collect()
     by_chance = candidates.count() * np.exp([-row.surprise for row in ranked])
     passing = np.flatnonzero(by_chance <= FALSE_DISCOVERY_RATE * np.arange(1, len(ranked) + 1))
     return [row.term for row in ranked[: passing.max(initial=-1) + 1]]
 
 
-def _vote(labels: np.ndarray, cosines: np.ndarray) -> float:
-    weights = cosines / (1 - cosines + DISTANCE_FLOOR)
-    return weights @ labels / (weights.sum() + ABSTENTION)
+def _votes(nearest: SparseRows, labels: np.ndarray) -> np.ndarray:
+    """The weighted share of label 1 among each text's neighbours; 0 without any."""
+    owners, weights = nearest.owners(), nearest.weights / (1 - nearest.weights + DISTANCE_FLOOR)
+    shares = weights / np.bincount(owners, weights)[owners]
+    return np.bincount(owners, shares * labels[nearest.columns], nearest.height).round(9)
