@@ -1,6 +1,8 @@
 """The fair schedule and its tiling over documents."""
 
+import math
 from collections import Counter
+from fractions import Fraction
 
 import pytest
 from hypothesis import given, settings
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import rows
 from tests.llm.corpora import CLASHING_COLUMNS, MANY_PARTITIONS, documents, odd_rows, plan_of
-from tidebook.llm.mixing import MAX_PERIOD, fair_period, mix_sources, tempered_weights
+from tidebook.llm.mixing import fair_period, mix_sources, tempered_weights
 
 WEIGHTS = {"web": 50, "books": 30, "code": 15, None: 5, "spam": 0}
 
@@ -61,12 +63,17 @@ def test_the_order_follows_the_seed_and_not_the_partitioning(docs):
 
 def test_tempered_weights(docs):
     roots = {"web": 30, "code": 15, "books": 10, None: 3, "spam": 2, "unlisted": 1}
-    assert tempered_weights(docs, resolution=61) == roots
+    assert tempered_weights(docs, least=1) == roots
 
 
-def test_a_tiny_source_is_not_rounded_out_of_the_mix(docs):
-    weights = tempered_weights(docs, resolution=10)
-    assert weights == {"web": 5, "code": 2, "books": 2, None: 1, "spam": 1, "unlisted": 1}
+def test_thirty_thousand_sources_keep_their_weights_within_a_block(spark, monkeypatch):
+    monkeypatch.setattr("tidebook.llm.mixing.PIECE_SLOTS", 20_000)
+    many = spark.range(129_000).selectExpr("id AS doc_id", "string(if(id < 100000, id div 100, id)) AS source")
+    weights = tempered_weights(many)
+    assert (len(weights), weights["0"]) == (30_000, 10 * weights["100000"])
+    taken = dict(mix_sources(many, weights).where("in_mix").groupBy("source").count().collect())
+    docs_per_weight = 129_000 / sum(weights.values())
+    assert all(abs(taken.get(source, 0) - weight * docs_per_weight) < 8 for source, weight in weights.items())
 
 
 def test_rows_that_share_an_id_are_numbered_by_several_tasks(spark, spark_settings):
@@ -89,6 +96,14 @@ def test_odd_rows_and_no_rows(spark):
     assert mix_sources(odd.limit(0), tempered_weights(odd.limit(0))).count() == 0
 
 
-def test_an_unbounded_period_is_refused(docs):
-    with pytest.raises(ValueError, match="round them"):
-        mix_sources(docs, {"web": MAX_PERIOD, "books": 1})
+def test_fine_weights_equal_a_slot_by_slot_scheduler(docs):
+    weights = {"books": 141_421_356, "code": 271_828_183, "web": 1_000_000_007}
+    shares = {source: Fraction(weight, sum(weights.values())) for source, weight in weights.items()}
+    taken, expected = Counter(), []
+    for slot in range(300):
+        released = (source for source in shares if taken[source] // shares[source] <= slot)
+        source = min(released, key=lambda name: (math.ceil((taken[name] + 1) / shares[name]), name))
+        expected.append((slot, source, taken[source]))
+        taken[source] += 1
+    mix = mix_sources(docs, weights, block_docs=1, n_blocks=300).where("in_mix")
+    assert rows(mix, "slot", "source", "block") == expected

@@ -4,8 +4,8 @@ Each source is a shuffled stream of blocks of documents. With weight `w`, its bl
 `floor(j / w)` and due by slot `ceil((j + 1) / w)`. Every slot takes the released block with the earliest deadline. No
 deadline is missed, so after any `t` slots each source has had within less than one block of `w * t`.
 
-With whole-number weights the schedule repeats after their sum. One period follows from the weights alone; Spark tiles
-it over the documents with built-in expressions.
+With whole-number weights the schedule repeats after their sum. One period follows from the weights alone, and only as
+much of it is worked out as the documents reach. Spark tiles it over them with built-in expressions.
 """
 
 from __future__ import annotations
@@ -15,18 +15,22 @@ import math
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from itertools import islice
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from tidebook.operators.rows import collect_few, literal_rows
+from tidebook.operators.rows import collect_few, literal_rows, union_all
 from tidebook.sources.scratch import materialize
 
 BLOCK_DOCS = 8
-RESOLUTION = 10_000
-# The longest period, and so the most sources, that a schedule may have. It bounds both tables that are broadcast.
-MAX_PERIOD = 100_000
+# The smallest source's weight. Every other is a whole number too, and so within half a part in this many of its target.
+LEAST_WEIGHT = 1000
+# Each source has a row in a table that is broadcast, so their number is checked.
+MAX_SOURCES = 1_000_000
+# A longer schedule is stored in pieces of this many slots, instead of entering the plan whole.
+PIECE_SLOTS = 500_000
 # A source is numbered in shards of about this many rows, and in no fewer shards than these bits give.
 SHARD_ROWS = 20_000
 MIN_SHARD_BITS = 8
@@ -36,25 +40,27 @@ MAX_SHARD_ROWS = 100_000
 SCHEDULE_COLUMNS = ("target_weight", "epoch", "block", "release", "deadline", "slot", "position", "in_mix")
 
 
-def tempered_weights(docs: DataFrame, exponent: float = 0.5, resolution: int = RESOLUTION) -> dict[str | None, int]:
-    """Weights in proportion to each source's number of rows raised to `exponent`, rounded to parts of `resolution`.
+def tempered_weights(docs: DataFrame, exponent: float = 0.5, least: int = LEAST_WEIGHT) -> dict[str | None, int]:
+    """Weights in proportion to each source's number of rows raised to `exponent`, scaled so that the least is `least`.
 
-    An exponent of 1 keeps the natural mix, and 0 gives all sources the same weight. However small a source is, it
-    gets at least one part.
+    An exponent of 1 keeps the natural mix, and 0 gives all sources the same weight. How closely two weights keep their
+    ratio doesn't depend on the number of sources.
     """
-    sizes = docs.groupBy(F.col("source").cast("string")).count()
-    strengths = {source: size**exponent for source, size in collect_few(sizes, "sources", MAX_PERIOD)}
-    total = math.fsum(strengths.values())
-    return {source: max(1, round(resolution * strength / total)) for source, strength in strengths.items()}
+    strengths = {source: size**exponent for source, size in _source_sizes(docs).items()}
+    weakest = min(strengths.values(), default=1)
+    return {source: round(least * strength / weakest) for source, strength in strengths.items()}
 
 
-def fair_period(weights: Sequence[int]) -> list[list[int]]:
-    """The slots of one period that each positive weight gets. Equal deadlines go to the earlier of the list."""
+def fair_period(weights: Sequence[int], n_slots: int | None = None) -> list[list[int]]:
+    """The slots of one period, or of its first `n_slots`, that each positive weight gets.
+
+    Equal deadlines go to the earlier of the list.
+    """
     period = sum(weights)
     slots: list[list[int]] = [[] for _ in weights]
     released_at = defaultdict(list, {0: list(range(len(weights)))})
     ready: list[tuple[int, int]] = []
-    for slot in range(period):
+    for slot in range(period if n_slots is None else min(period, n_slots)):
         for stream in released_at.pop(slot, ()):
             deadline = -(-(len(slots[stream]) + 1) * period // weights[stream])
             heapq.heappush(ready, (deadline, stream))
@@ -87,11 +93,13 @@ def mix_sources(
     divisor = math.gcd(*(weights[name] for name in sources))
     shares = [weights[name] // divisor for name in sources]
     period = max(sum(shares), 1)
-    if period > MAX_PERIOD:
-        raise ValueError(f"the weights sum to more than {MAX_PERIOD}; round them more coarsely")
-    n_rows = docs.count()
-    whole_periods, rest = divmod(-(-n_rows // block_docs) if n_blocks is None else n_blocks, period)
-    slots = fair_period(shares)
+    sizes = _source_sizes(docs)
+    n_rows = sum(sizes.values())
+    n_blocks = -(-n_rows // block_docs) if n_blocks is None else n_blocks
+    whole_periods, rest = divmod(n_blocks, period)
+    blocks = (-(-sizes.get(name, 0) // block_docs) for name in sources)
+    last_deadlines = (-(-own * period // share) for own, share in zip(blocks, shares, strict=True))
+    slots = fair_period(shares, max([n_blocks, *last_deadlines]))
 
     spark = docs.sparkSession
     quotas = (block_docs * (whole_periods * len(own) + bisect_left(own, rest)) for own in slots)
@@ -100,10 +108,6 @@ def mix_sources(
         {"name": "string", "stream": "long", "share": "long", "quota": "long"},
         zip(sources, range(len(sources)), shares, quotas, strict=True),
     )
-    turns = literal_rows(spark, {"stream": "long", "slots": "array<long>"}, enumerate(slots)).select(
-        "stream", F.posexplode("slots").alias("turn", "offset")
-    )
-
     rows = docs.drop(*SCHEDULE_COLUMNS).select(F.struct("*").alias("row"))
     rows = rows.join(F.broadcast(streams), F.expr("string(row.source) <=> name"), "left")
     draws = (
@@ -111,23 +115,39 @@ def mix_sources(
         .selectExpr("*", "explode(sequence(0L, greatest(0L, (quota - 1 - number) div size))) AS epoch")
         .selectExpr("*", "epoch * size + number AS draw")
         .selectExpr("*", f"draw div {block_docs} AS block")
-        .selectExpr("*", "int(block % share) AS turn")
-        .join(F.broadcast(turns), ["stream", "turn"], "left")
-        .selectExpr("*", f"(block div share) * {period} + offset AS slot")
+        .selectExpr("*", "block % share AS turn", f"(block div share) * {period} AS period_start")
+        .join(_turns(spark, slots), ["stream", "turn"], "left")
+        .selectExpr("*", "period_start + offset AS slot")
     )
     return draws.selectExpr(
         "row.*",
         f"coalesce(share / {period}, 0D) AS target_weight",
         "nvl2(slot, epoch, NULL) AS epoch",
         "nvl2(slot, block, NULL) AS block",
-        f"block * {period} div share AS release",
-        f"((block + 1) * {period} + share - 1) div share AS deadline",
+        f"period_start + turn * {period} div share AS release",
+        f"period_start + ((turn + 1) * {period} + share - 1) div share AS deadline",
         "slot",
         f"slot * {block_docs} + draw % {block_docs} AS position",
         "coalesce(draw < quota, false) AS in_mix",
     )
 
 
+def _source_sizes(docs: DataFrame) -> dict[str | None, int]:
+    return dict(collect_few(docs.groupBy(F.col("source").cast("string")).count(), "sources", MAX_SOURCES))
+
+
+def _turns(spark: SparkSession, slots: Sequence[Sequence[int]]) -> DataFrame:
+    """The `offset` in the period of each `turn` of each `stream`. One piece is broadcast; more are stored."""
+    turns = ((stream, turn, offset) for stream, own in enumerate(slots) for turn, offset in enumerate(own))
+
+    def piece() -> DataFrame:
+        listed = literal_rows(spark, {"turns": "array<array<long>>"}, [[list(islice(turns, PIECE_SLOTS))]])
+        return listed.selectExpr("explode(turns) AS t").selectExpr("t[0] AS stream", "t[1] AS turn", "t[2] AS offset")
+
+    n_pieces = -(-sum(map(len, slots)) // PIECE_SLOTS)
+    return F.broadcast(piece()) if n_pieces < 2 else union_all(materialize(piece()) for _ in range(n_pieces))
+
+
 def _number_within_streams(rows: DataFrame, seed: int, n_rows: int, max_shard_rows: int) -> DataFrame:
     """Add each row's `number` from 0 in its stream's shuffled order, and the stream's `size`.
 
