@@ -10,19 +10,14 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from tests.helpers import assert_same_rows, rows
-from tests.llm.corpora import stated_result
+from tests.llm.corpora import embeddings, stated_result
 from tidebook.llm import queries
-from tidebook.llm.top_k import SortedLists, quantize, top_inner_products
+from tidebook.llm.top_k import SortedLists, _search, top_inner_products
+from tidebook.llm.vectors import quantize
 
 MATRICES = arrays(np.int64, st.tuples(st.integers(1, 60), st.integers(1, 4)), elements=st.integers(-3, 3))
 
 
-def embeddings(spark, pairs):
-    records = [{"vec_id": vec_id, "embedding": vector, "vector": "x", "rank": "x"} for vec_id, vector in pairs]
-    types = {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "vector": pa.string(), "rank": pa.string()}
-    return spark.createDataFrame(pa.Table.from_pylist(records, pa.schema(types)))
-
-
 @settings(deadline=None)
 @given(MATRICES, st.integers(1, 5))
 def test_a_search_equals_sorting_all_scores(vectors, k):
@@ -37,6 +32,12 @@ def test_a_search_stops_once_the_threshold_cannot_win():
     assert depth < len(vectors) / 10
 
 
+def test_a_shard_of_short_vectors_is_skipped_once_a_query_has_its_bound():
+    longer = {"vec_id": np.array([1, 2]), "vector": np.array([[30, 40], [40, 30]]), "longest": 50.0}
+    found = _search(pa.table({"vec_id": [0], "vector": [[1, 1]]}), iter([longer, {"longest": 49.0}]), k=2)
+    assert found.to_pydict() == {"query_id": [0, 0], "vec_id": [1, 2], "score": [70, 70]}
+
+
 def test_shards_and_blocks_with_ties_and_odd_vectors(spark):
     rng = np.random.default_rng(1)
     usable = dict(enumerate((rng.integers(-2, 3, (90, 3)) / 4).tolist(), -5))
@@ -52,7 +53,7 @@ def test_shards_and_blocks_with_ties_and_odd_vectors(spark):
         for query in usable
         for rank, other in enumerate(sorted(usable.keys() - {query}, key=lambda c: (-score(query, c), c))[:10], 1)
     ]
-    assert rows(top_inner_products(vectors, vectors, shard_rows=20, block_queries=40)) == expected
+    assert rows(top_inner_products(vectors, vectors, shard_rows=20, block_components=160)) == expected
 
 
 def test_few_or_no_candidates(spark):
@@ -65,6 +66,8 @@ def test_scores_never_wrap_around(spark):
     huge = quantize(embeddings(spark, [(1, [1e9]), (2, [1e9])]))
     with pytest.raises(Exception, match="exceed 64 bits"):
         top_inner_products(huge, huge).collect()
+    with pytest.raises(Exception, match="exceed 64 bits"):
+        quantize(embeddings(spark, [(1, [1e30])]))
 
 
 def test_the_query_matches_its_sql(spark, small_dir):

@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tidebook.llm.vectors import Leaders, for_exact_products
+from tidebook.llm.vectors import Leaders, for_exact_products, norms_of
 
 # The covering radius of level `n` is a half turn divided by `n` powers of this.
 LEVEL_RATIO = 1.3
@@ -77,7 +77,7 @@ class CoverTree(NamedTuple):
         """
         queries, exact = for_exact_products(windows.vectors[searches], vectors)
         low, high = windows.low[searches], windows.high[searches]
-        reach = _norms(windows.vectors[searches]) * _norms(vectors).max()
+        reach = norms_of(windows.vectors[searches]) * norms_of(vectors).max()
         waiting, verified = [], 0
 
         def enqueue(nodes: np.ndarray, active: np.ndarray) -> None:
@@ -107,17 +107,13 @@ class CoverTree(NamedTuple):
         return verified
 
 
-def _norms(vectors: np.ndarray) -> np.ndarray:
-    return np.linalg.norm(vectors.astype(float), axis=1)
-
-
 def _angles(cosines: np.ndarray) -> np.ndarray:
     return np.arccos(np.clip(cosines, -1, 1))
 
 
 def _on_unit_sphere(vectors: np.ndarray) -> np.ndarray:
-    scaled = vectors / max(_norms(vectors).max(), 1)
-    return np.column_stack([scaled, np.sqrt(np.maximum(1 - _norms(scaled) ** 2, 0))])
+    scaled = vectors / max(norms_of(vectors).max(), 1)
+    return np.column_stack([scaled, np.sqrt(np.maximum(1 - norms_of(scaled) ** 2, 0))])
 
 
 def _cover(points: np.ndarray, radius: float) -> np.ndarray:

@@ -65,7 +65,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each embedding whose id is divisible by 100, the ten others with the highest inner product."""
-    vectors = top_k.quantize(read_table(spark, data_dir, "embeddings"))
+    vectors = quantize(read_table(spark, data_dir, "embeddings"))
     return top_k.top_inner_products(vectors.where(F.col("vec_id") % QUERY_SPACING == 0), vectors)
 
 

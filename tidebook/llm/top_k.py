@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -9,10 +11,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidebook.sources.scratch import materialize
+from tidebook.llm.vectors import (
+    BLOCK_COMPONENTS,
+    LOWEST,
+    Leaders,
+    Shard,
+    for_exact_products,
+    matrix_of,
+    norms_of,
+    search_in_blocks,
+    store_shards,
+)
 
 SHARD_ROWS = 8192
-BLOCK_QUERIES = 4096
+# The product of two norms is widened by this factor, far more than rounding can take from it.
+NORM_SLACK = 1 + 1e-9
 
 
 class SortedLists(NamedTuple):
@@ -25,15 +38,18 @@ class SortedLists(NamedTuple):
     @classmethod
     def of(cls, vectors: np.ndarray) -> SortedLists:
         """Sort the rows of a matrix by every one of its columns."""
-        ascending = np.argsort(vectors.T, axis=1).astype(np.int32)
+        ascending = np.argsort(vectors.T, axis=1)
         return cls(vectors, np.stack([ascending[:, ::-1], ascending]))
 
-    def search(self, query: np.ndarray, k: int, excluded: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    def search(
+        self, query: np.ndarray, k: int, excluded: np.ndarray, floor: int = LOWEST
+    ) -> tuple[np.ndarray, np.ndarray, int]:
         """The best `k` rows outside the mask `excluded`, their scores, and how deep the lists had to be read.
 
         All lists are read side by side from the end that favours the query, and each row met is scored in full. A row
         not yet met scores at most the threshold: the query times the values at the current depth. The search stops
-        once that is below the `k`-th score; on a tie it goes on, as an unmet row may have the smaller id.
+        once that is below the `k`-th score, or the `floor` that other shards have set. On a tie it goes on, as an unmet
+        row may have the smaller id.
         """
         dimensions = np.flatnonzero(query) if query.any() else np.zeros(1, int)
         directions = (query[dimensions] < 0).astype(int)
@@ -52,85 +68,52 @@ class SortedLists(NamedTuple):
             best = np.lexsort((rows, -scores))[:k]
             rows, scores = rows[best], scores[best]
             threshold = self.vectors[heads[:, -1], dimensions] @ query[dimensions]
-            if len(rows) == k and threshold < scores[-1]:
+            if threshold < floor or (len(rows) == k and threshold < scores[-1]):
                 break
         return rows, scores, depth
 
 
-def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
-    """`vec_id` and the integer `vector` of `floor(scale * x)` for each `embedding`.
-
-    Rows take no part if their id or embedding is null, or a component is null, not finite or too large for a long.
-    An id that is repeated keeps the least of its vectors.
-    """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    return (
-        embeddings.select(F.col("vec_id").cast("long"), scaled.alias("scaled"))
-        .where(F.col("vec_id").isNotNull() & F.forall("scaled", lambda x: F.abs(x) < 2.0**63))
-        .groupBy("vec_id")
-        .agg(F.min(F.transform("scaled", lambda x: F.floor(x))).alias("vector"))
-        .transform(materialize)
-    )
-
-
 def top_inner_products(
     queries: DataFrame,
     candidates: DataFrame,
     k: int = 10,
     shard_rows: int = SHARD_ROWS,
-    block_queries: int = BLOCK_QUERIES,
+    block_components: int = BLOCK_COMPONENTS,
 ) -> DataFrame:
     """Each query's `k` best candidates, or all if fewer: `query_id`, `rank` from 1, `vec_id` and `score`.
 
-    Both inputs are shaped as `quantize` returns them. A candidate with the query's own id is left out, ties go to the
-    smaller id, and a shorter vector is padded with zeros. Scores that might not fit in a long are an error.
+    Both inputs are shaped as `quantize` returns them, and other columns are ignored. A candidate with the query's own
+    id is left out, ties go to the smaller id, and a shorter vector is padded with zeros. If either input is empty, so
+    is the result. Scores that might not fit in a long are an error.
 
-    Candidates are hashed into shards and queries into blocks. A task searches one shard for one block, so it holds
-    about `shard_rows + block_queries` vectors and passes on `k` rows per query. Nothing is broadcast.
+    Candidates are stored once, in shards of falling norm, and are not shuffled. A query carries its `k`-th score from
+    shard to shard, and skips those whose longest vector can't reach it.
     """
 
-    def spread(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-        return rows.select(
-            "vec_id",
-            "vector",
-            F.pmod(F.xxhash64("vec_id"), F.lit(n_own)).cast("int").alias(own),
-            F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other),
-        )
-
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return _search_shard(block, shard, k)
-
-    n_shards, n_blocks = candidates.count() // shard_rows + 1, queries.count() // block_queries + 1
-    blocks = spread(queries, "block", n_blocks, "shard", n_shards).toDF("query_id", "query", "block", "shard")
-    shards = spread(candidates, "shard", n_shards, "block", n_blocks)
-    found = (
-        blocks.groupBy("shard", "block")
-        .cogroup(shards.groupBy("shard", "block"))
-        .applyInArrow(search, "query_id long, vec_id long, score long")
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-
-
-def _search_shard(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
-    shard = shard.sort_by("vec_id")
-    ids = shard["vec_id"].to_numpy()
-    queries, vectors = _padded(block["query"].combine_chunks(), shard["vector"].combine_chunks())
-    if (np.abs(queries, dtype=float) @ np.abs(vectors).max(axis=0, initial=0) >= 2.0**63).any():
-        raise OverflowError("inner products may exceed 64 bits; quantize with a smaller scale")
-    lists = SortedLists.of(vectors)
-    found = [np.zeros((3, 0), np.int64)]
-    for query_id, query in zip(block["query_id"].to_numpy(), queries, strict=True):
-        rows, scores, _ = lists.search(query, k, ids == query_id)
-        found.append(np.stack([np.full(len(rows), query_id), ids[rows], scores]))
-    return pa.table(list(np.hstack(found)), names=["query_id", "vec_id", "score"])
-
-
-def _padded(*columns: pa.ListArray) -> list[np.ndarray]:
-    """Columns of lists as matrices of one width, filled up with zeros."""
-    lengths = [column.value_lengths().to_numpy() for column in columns]
-    width = max(sizes.max(initial=1) for sizes in lengths)
-    matrices = [np.zeros((len(column), width), np.int64) for column in columns]
-    for matrix, column, sizes in zip(matrices, columns, lengths, strict=True):
-        matrix[np.arange(width) < sizes[:, None]] = column.flatten().to_numpy()
-    return matrices
+    def best(found: DataFrame) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+    squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+    ordered = candidates.select("vec_id", "vector", squared_norm.alias("norm")).sortWithinPartitions(F.desc("norm"))
+    shards = store_shards(ordered.drop("norm"), lambda vectors: {"longest": norms_of(vectors).max()}, shard_rows)
+    search, returns = partial(_search, k=k), "query_id long, vec_id long, score long"
+    return search_in_blocks(queries.select("vec_id", "vector"), shards, search, returns, best, block_components)
+
+
+def _search(block: pa.Table, shards: Iterator[Shard], k: int) -> pa.RecordBatch:
+    query_ids, matrix = block["vec_id"].to_numpy(), matrix_of(block["vector"].combine_chunks())
+    leaders, norms = Leaders.empty(len(block), k), norms_of(matrix) * NORM_SLACK
+    for shard in shards:
+        floors = leaders.floors(np.arange(len(block)))
+        if not len(hopeful := np.flatnonzero(norms * shard["longest"] >= floors)):
+            continue
+        by_id = np.argsort(shard["vec_id"])
+        ids, (queries, vectors) = shard["vec_id"][by_id], for_exact_products(matrix, shard["vector"][by_id])
+        lists, found = SortedLists.of(vectors), []
+        for n in hopeful:
+            rows, scores, _ = lists.search(queries[n], k, ids == query_ids[n], floors[n])
+            found.append(np.stack([np.full(len(rows), n), ids[rows], scores.astype(np.int64)]))
+        leaders.offer(*np.hstack(found))
+    searches, ids, scores = leaders.found()
+    return pa.record_batch({"query_id": query_ids[searches], "vec_id": ids, "score": scores})

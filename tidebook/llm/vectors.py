@@ -137,6 +137,11 @@ def matrix_of(vectors: pa.ListArray) -> np.ndarray:
     return matrix
 
 
+def norms_of(vectors: np.ndarray) -> np.ndarray:
+    """The length of each row of a matrix."""
+    return np.linalg.norm(vectors.astype(float), axis=1)
+
+
 def for_exact_products(queries: np.ndarray, candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Both matrices at a common width, in the fastest type that holds all their inner products exactly."""
     width = min(queries.shape[1], candidates.shape[1])
