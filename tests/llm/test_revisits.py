@@ -62,6 +62,9 @@ def test_canonical_urls(spark):
         " HTTP://jo:pw@A.Example:80#top": "http://a.example/",
         "https://a.example:443/Path/?b=2&utm_source=x&a=1&": "https://a.example/Path/?a=1&b=2",
         "https://a.example:80?utm_medium=x": "https://a.example:80/",
+        "http://a.example/%7Ea/%c3%a9%2f%zz%?q=%41%3d": "http://a.example/~a/%C3%A9%2F%zz%?q=A%3D",
+        "http://a.example/d/../c/./.e//f/%2E%2E": "http://a.example/c/.e//",
+        "http://a.example/../..": "http://a.example/",
         "dns:a.example": "dns:a.example",
         " ": None,
     }

@@ -35,6 +35,7 @@ def resolve_revisits(
 
     The other columns are `record_id`, `url`, `canonical_url`, `captured_at`, `original_record_id` and
     `original_captured_at`. A repeated revisit comes back as often as it went in, and a repeated response counts once.
+    Payloads are passed on whole, however long. Other columns are ignored, and no captures in gives no rows out.
     """
     with releasing_shuffles(captures.sparkSession):
         index = materialize(_index(captures))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidebook.functions.logic import holds
 from tidebook.llm.batches import SLICE_BYTES
+from tidebook.llm.expressions import let
 
 BLANK_LINE = "\r\n\r\n"
 GZIP_MAGIC = b"\x1f\x8b"
@@ -21,6 +22,8 @@ CONTENT_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*([0-9]{1,10})[ \t]*\r\n"
 
 # Scheme, host with its port, path and query; credentials and the fragment are left out.
 URL_PARTS = r"(?s)^([A-Za-z][A-Za-z0-9+.-]*)://(?:[^/?#]*@)?([^/?#]*)([^?#]*)\??([^#]*)"
+# The escape of a letter, a digit, "-", ".", "_" or "~", which means the same as the character itself.
+NEEDLESS_ESCAPE = r"(?i)^%(2[DE]|3[0-9]|[46][1-9A-F]|[57][0-9A]|5F|7E)"
 # Query parameters that say where a visitor came from and not what was asked for.
 TRACKING_PARAMETER = r"(?i)^(utm_[a-z]+|gclid|fbclid)(=|$)"
 
@@ -97,10 +100,12 @@ def canonical_url(url: Column) -> Column:
     """One spelling for the URLs that name the same resource.
 
     Scheme and host are lower-cased; credentials, a default port, the fragment and tracking parameters go; an empty path
-    becomes `/`; and the other parameters are sorted. What is no absolute URL is only trimmed, and blank becomes null.
+    becomes `/`; and the other parameters are sorted. Percent-escapes and the path's `.` and `..` are normalised as in
+    RFC 3986. What is no absolute URL is only trimmed, and blank becomes null.
     """
     url = F.trim(url)
     scheme, host, path, query = (F.regexp_extract(url, URL_PARTS, group) for group in range(1, 5))
+    path, query = let(let(path, _in_one_escaping), _without_dot_segments), let(query, _in_one_escaping)
     origin = F.regexp_replace(F.lower(F.concat(scheme, F.lit("://"), host)), r"^(http:.*):80$|^(https:.*):443$", "$1$2")
     parameters = F.filter(F.split(query, "&"), lambda pair: (pair != "") & ~pair.rlike(TRACKING_PARAMETER))
     tail = F.regexp_replace(F.array_join(F.sort_array(parameters), "&"), r"(?s)^(?=.)", "?")
@@ -108,6 +113,25 @@ def canonical_url(url: Column) -> Column:
     return F.when(scheme != "", whole).when(url != "", url)
 
 
+def _in_one_escaping(text: Column) -> Column:
+    def respelled(piece: Column) -> Column:
+        escape = F.left(piece, F.lit(3))
+        plain = F.when(piece.rlike(NEEDLESS_ESCAPE), F.url_decode(escape))
+        spelling = plain.when(piece.rlike("^%[0-9A-Fa-f]{2}"), F.upper(escape)).otherwise(escape)
+        return F.concat(spelling, F.substr(piece, F.lit(4)))
+
+    return F.when(text.contains("%"), F.array_join(F.transform(F.split(text, "(?=%)"), respelled), "")).otherwise(text)
+
+
+def _without_dot_segments(path: Column) -> Column:
+    def follow(kept: Column, segment: Column) -> Column:
+        parent = F.regexp_replace(kept, r"/[^/]*\z", "")
+        return F.when(segment == "/..", parent).when(segment == "/.", kept).otherwise(F.concat(kept, segment))
+
+    segments = F.regexp_extract_all(F.regexp_replace(path, r"/\.\.?\z", "$0/"), F.lit("/[^/]*"), 0)
+    return F.when(path.contains("/."), F.aggregate(segments, F.lit(""), follow)).otherwise(path)
+
+
 def _head(message: Column) -> Column:
     """Everything before the first blank line. The cast only relabels the bytes, so offsets stay right."""
     return F.substring_index(message.cast("string"), BLANK_LINE, 1)
