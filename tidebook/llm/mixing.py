@@ -25,8 +25,9 @@ from tidebook.operators.rows import collect_few, literal_rows, union_all
 from tidebook.sources.scratch import materialize
 
 BLOCK_DOCS = 8
-# The smallest source's weight. Every other is a whole number too, and so within half a part in this many of its target.
+# The smallest source gets this weight, or a lower one if that keeps the sum of all weights near `LONG_PERIOD`.
 LEAST_WEIGHT = 1000
+LONG_PERIOD = 500_000
 # Each source has a row in a table that is broadcast, so their number is checked.
 MAX_SOURCES = 1_000_000
 # A longer schedule is stored in pieces of this many slots, instead of entering the plan whole.
@@ -40,14 +41,16 @@ MAX_SHARD_ROWS = 100_000
 SCHEDULE_COLUMNS = ("target_weight", "epoch", "block", "release", "deadline", "slot", "position", "in_mix")
 
 
-def tempered_weights(docs: DataFrame, exponent: float = 0.5, least: int = LEAST_WEIGHT) -> dict[str | None, int]:
-    """Weights in proportion to each source's number of rows raised to `exponent`, scaled so that the least is `least`.
+def tempered_weights(docs: DataFrame, exponent: float = 0.5, least: int | None = None) -> dict[str | None, int]:
+    """Whole weights in proportion to each source's number of rows raised to `exponent`.
 
-    An exponent of 1 keeps the natural mix, and 0 gives all sources the same weight. How closely two weights keep their
-    ratio doesn't depend on the number of sources.
+    An exponent of 1 keeps the natural mix, and 0 gives all sources the same weight. The scale is set by the smallest
+    source, which gets `least`, so no source is ever lifted to a minimum: rounding moves each by at most half a block
+    per period. A larger `least` gives finer weights and a longer period to work out.
     """
     strengths = {source: size**exponent for source, size in _source_sizes(docs).items()}
-    weakest = min(strengths.values(), default=1)
+    weakest, total = min(strengths.values(), default=1), math.fsum(strengths.values()) or 1
+    least = least or min(LEAST_WEIGHT, math.ceil(LONG_PERIOD * weakest / total))
     return {source: round(least * strength / weakest) for source, strength in strengths.items()}
 
 
