@@ -118,11 +118,11 @@ def test_generated_variants_against_a_plain_check_of_their_slots(spark):
         """Any two unchanged slots leave at least fourteen tokens in windows that match word for word."""
         return sum(map(str.__eq__, values, originals[n][0])) >= 2
 
-    originals, variants = list(map(drawn, range(20))), [(n % 20, *drawn(n % 20)) for n in range(400)]
+    originals, variants = list(map(drawn, range(20))), [(n % 20, *drawn(n % 20)) for n in range(600)]
     listed = ({"item_id": n, "text": text} for n, (_, text) in enumerate(originals))
     docs = documents(spark, [(doc_id, f"Quiz. {text}.") for doc_id, (_, _, text) in enumerate(variants)])
     expected = [[n] if is_consistent(n, values) or is_quoted(n, values) else [] for n, values, _ in variants]
-    assert 50 < sum(map(len, expected)) < 350
+    assert 50 < sum(map(len, expected)) < len(expected) - 50
     report = contamination_report(docs, frame(spark, "item_id long, text string", listed))
     assert by_key(report, "doc_id", "item_ids") == dict(enumerate(expected))
 
