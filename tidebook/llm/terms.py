@@ -96,9 +96,11 @@ class TermSpace(NamedTuple):
         return np.fromiter(map(zlib.crc32, spellings), np.int64, len(terms)) % self.tail_buckets
 
 
-def term_space(docs: DataFrame, vocabulary: list[str], with_style: bool = False, tail_buckets: int = 0) -> TermSpace:
+def term_space(
+    docs: DataFrame, vocabulary: list[str] | pa.Array, with_style: bool = False, tail_buckets: int = 0
+) -> TermSpace:
     """Count in how many of all `docs` each dimension occurs, for a smoothed inverse document frequency."""
-    space = TermSpace(pa.array(sorted(vocabulary), pa.string()), np.zeros(0), with_style, tail_buckets)
+    space = TermSpace(pa.array(vocabulary, pa.string()).sort(), np.zeros(0), with_style, tail_buckets)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The number of a task's texts with each dimension and, one place further, the number of all its texts."""

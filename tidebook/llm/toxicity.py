@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.llm.batches import text_function
+from tidebook.llm.batches import offsets_of, text_function
 from tidebook.llm.block_max import BlockMaxIndex, build_index
 from tidebook.llm.documents import ids_and_texts
 from tidebook.llm.examples import labelled_examples
@@ -29,17 +30,23 @@ ASSESSMENT = """struct<score double, terms array<string>,
     evidence array<struct<example_id long, label int, similarity double>>>"""
 
 
-class ToxicityModel(NamedTuple):
-    """The indexed examples, and the curve that turns their votes into probabilities."""
+@dataclass(frozen=True)
+class ToxicityModel:
+    """The examples as vectors, and the curve that turns their votes into probabilities."""
 
     space: TermSpace
     is_telling: np.ndarray
-    index: BlockMaxIndex
+    examples: SparseRows
     example_ids: np.ndarray
     labels: np.ndarray
     neighbours: int
     calibration: tuple[np.ndarray, np.ndarray]
 
+    @cached_property
+    def index(self) -> BlockMaxIndex:
+        """The examples' index. It is several times their size, so each task builds it rather than being sent it."""
+        return build_index(self.examples, self.space.width)
+
     def assess(self, texts: pa.Array) -> pa.Array:
         """Each text's score, the telling terms in it, and its nearest examples."""
         vectors = self.space.vectors(texts)
@@ -66,22 +73,21 @@ def fit_toxicity_model(
     Every term has a dimension, with its document frequency in all `docs`. A few words make a text toxic, though, and a
     plain cosine measures its topic. So the telling terms, which go with label 1 too strongly for chance, weigh more.
 
-    At most `max_indexed` of the examples, drawn by a hash of their id, go into the index, which is broadcast. Votes are
+    At most `max_indexed` of the examples, drawn by a hash of their id, are broadcast to be indexed. Votes are
     calibrated by isotonic regression on the vote that each of those gets from the others.
     """
     examples = labelled_examples(docs, labels, max_examples)
     drawn = examples.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_indexed)
     indexed = materialize(examples.join(F.broadcast(drawn), "doc_id", "left_semi"))
-    telling = _telling_terms(examples)
-    space = term_space(docs, list({*telling, *label_counts(indexed).select("term").toArrow()["term"].to_pylist()}))
-    is_telling = positions_in(pa.array(telling, pa.string()), space.terms) >= 0
+    telling = pa.array(_telling_terms(examples), pa.string())
+    held = label_counts(indexed).select("term").toArrow()["term"]
+    space = term_space(docs, pa.concat_arrays([telling, *held.chunks]).unique())
+    is_telling = positions_in(telling, space.terms) >= 0
     space = space._replace(idf=space.idf * np.where(np.append(is_telling, False), TELLING_WEIGHT, 1))
 
     ids, known, vectors = example_vectors(indexed, space)
-    index = build_index(vectors, space.width)
-    nearest = index.nearest(vectors, neighbours + 1)
-    votes = _votes(nearest.only(nearest.columns != nearest.owners()), known)
-    return ToxicityModel(space, is_telling, index, ids, known, neighbours, isotonic_curve(votes, known))
+    model = ToxicityModel(space, is_telling, vectors, ids, known, neighbours, calibration=(np.arange(2),) * 2)
+    return replace(model, calibration=isotonic_curve(_votes_of_others(indexed, model), known))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -140,6 +146,15 @@ def _telling_terms(examples: DataFrame) -> list[str]:
     return [row.term for row in ranked[: passing.max(initial=-1) + 1]]
 
 
+def _votes_of_others(indexed: DataFrame, model: ToxicityModel) -> np.ndarray:
+    """The vote that each of the model's own examples gets when it is left out."""
+    scored = score_toxicity(indexed, replace(model, neighbours=model.neighbours + 1))
+    evidence = scored.toArrow().sort_by("doc_id")["evidence"].combine_chunks()
+    ids, _, cosines = (field.to_numpy() for field in evidence.flatten().flatten())
+    nearest = SparseRows(offsets_of(evidence.value_lengths().to_numpy()), model.example_ids.searchsorted(ids), cosines)
+    return _votes(nearest.only(nearest.columns != nearest.owners()), model.labels)
+
+
 def _votes(nearest: SparseRows, labels: np.ndarray) -> np.ndarray:
     """The weighted share of label 1 among each text's neighbours; 0 without any."""
     owners, weights = nearest.owners(), nearest.weights / (1 - nearest.weights + DISTANCE_FLOOR)
