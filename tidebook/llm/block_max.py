@@ -17,23 +17,27 @@ FULL_LIST_SHARE = 1 / 24
 UNIT = 2.0**-40
 # Maxima are kept in single precision, so bounds are widened by far more than that can lose.
 BOUND_SLACK = 1 + 1e-5
-QUERIES_AT_ONCE = 1024
+QUERIES_AT_ONCE = 256
 
 
-class BlockMaxIndex(NamedTuple):
-    """Posting lists cut into blocks of rows, with the highest weight of each term in each block."""
+class Block(NamedTuple):
+    """The postings of some `rows`, each of which has a seat. Those of a term without a full list begin at `starts`."""
 
-    block_max: np.ndarray
-    # The row in each seat of each block.
     rows: np.ndarray
-    # Each term's place among the full lists, or -1, and those lists by block, place and seat.
-    full_places: np.ndarray
     full_lists: np.ndarray
-    # The other terms' postings. Those of each (term, block) start at `starts`, in the order of `block_max` flattened.
     starts: np.ndarray
     seats: np.ndarray
     weights: np.ndarray
 
+
+class BlockMaxIndex(NamedTuple):
+    """Posting lists cut into blocks of rows, with the highest weight of each term in each block."""
+
+    block_max: np.ndarray
+    # Each term's place among the full lists, or -1.
+    full_places: np.ndarray
+    blocks: list[Block]
+
     def nearest(self, queries: SparseRows, k: int) -> SparseRows:
         """For each query the `k` rows with the highest positive products, best first; ties go to earlier rows.
 
@@ -48,17 +52,17 @@ class BlockMaxIndex(NamedTuple):
         return SparseRows(offsets_of(np.bincount(owners, minlength=queries.height)), rows, units * UNIT)
 
     def _search(self, queries: SparseRows, leaders: Leaders, k: int) -> None:
-        if not len(self.rows):
+        if not self.blocks:
             return
         everyone, places = np.arange(queries.height), self.full_places[queries.columns]
-        full = queries._replace(columns=places).only(places >= 0).dense(self.full_lists.shape[1])
+        full = queries._replace(columns=places).only(places >= 0).dense(len(self.blocks[0].full_lists))
         listed, filled = queries.only(places < 0), np.flatnonzero(np.diff(queries.bounds))
-        bounds = np.zeros((queries.height, len(self.rows)))
+        bounds = np.zeros((queries.height, len(self.blocks)))
         parts = self.block_max[queries.columns] * queries.weights[:, None].astype(np.float32)
         bounds[filled] = np.add.reduceat(parts, queries.bounds[filled], dtype=float) * (BOUND_SLACK / UNIT)
-        is_best = np.arange(len(self.rows)) == bounds.argmax(axis=1)[:, None]
+        is_best = np.arange(len(self.blocks)) == bounds.argmax(axis=1)[:, None]
         for is_due in (is_best, ~is_best):
-            for block, rows in enumerate(self.rows):
+            for block, (rows, *_) in enumerate(self.blocks):
                 floors = np.maximum(leaders.floors(everyone), 1)
                 readers = np.flatnonzero(is_due[:, block] & (bounds[:, block] >= floors))
                 if len(readers):
@@ -69,40 +73,41 @@ class BlockMaxIndex(NamedTuple):
                     leaders.offer(readers[who], rows[seats], units[who, seats])
 
     def _products(self, full: np.ndarray, listed: SparseRows, block: int) -> np.ndarray:
-        products = full @ self.full_lists[block]
-        cells = listed.columns.astype(np.int64) * len(self.rows) + block
-        lengths = self.starts[cells + 1] - self.starts[cells]
-        postings = ranges(self.starts[cells], lengths)
-        targets = np.repeat(listed.owners() * products.shape[1], lengths) + self.seats[postings]
-        parts = np.repeat(listed.weights, lengths) * self.weights[postings]
+        _, full_lists, starts, seats, weights = self.blocks[block]
+        products, lengths = full @ full_lists, starts[listed.columns + 1] - starts[listed.columns]
+        postings = ranges(starts[listed.columns], lengths)
+        targets = np.repeat(listed.owners() * products.shape[1], lengths) + seats[postings]
+        parts = np.repeat(listed.weights, lengths) * weights[postings]
         return products + np.bincount(targets, parts, products.size).reshape(products.shape)
 
 
 def build_index(vectors: SparseRows, width: int, block_rows: int = BLOCK_ROWS) -> BlockMaxIndex:
-    """Index vectors of `width` terms.
-
-    Bounds are tight if a block's rows are alike. So rows are ordered by the term that ties them most to other rows,
-    such as their language's commonest word, and those terms by their greatest weight.
+    """Index vectors of `width` terms, one block at a time."""
+    ordered = _by_likeness(vectors, width)
+    is_full = np.bincount(vectors.columns, minlength=width) > max(FULL_LIST_SHARE * len(ordered), block_rows / 8)
+    full_places = np.where(is_full, np.cumsum(is_full) - 1, -1).astype(np.int32)
+    members = [ordered[start : start + block_rows] for start in range(0, len(ordered), block_rows)]
+    block_max, blocks = np.zeros((width, len(members)), np.float32), []
+    for number, rows in enumerate(members):
+        _, terms, weights = own = vectors.take(rows)
+        np.maximum.at(block_max[:, number], terms, weights.astype(np.float32))
+        full_lists = own._replace(columns=full_places[terms]).only(is_full[terms]).dense(is_full.sum()).T
+        listed = own.only(~is_full[terms])
+        starts, by_term = offsets_of(np.bincount(listed.columns, minlength=width)), np.argsort(listed.columns)
+        seats = listed.owners()[by_term].astype(np.int32)
+        blocks.append(Block(rows, full_lists, starts.astype(np.int32), seats, listed.weights[by_term]))
+    return BlockMaxIndex(block_max, full_places, blocks)
+
+
+def _by_likeness(vectors: SparseRows, width: int) -> np.ndarray:
+    """The rows that have a term, in an order that makes a block's rows alike and so its bounds tight.
+
+    They go by the term that ties them most to other rows, such as their language's commonest word, and those terms by
+    their greatest weight.
     """
-    owners, columns, weights = vectors.owners(), vectors.columns, vectors.weights
-    filled, peaks = np.flatnonzero(np.diff(vectors.bounds)), np.zeros(width)
-    np.maximum.at(peaks, columns, weights)
-    ties = weights * np.bincount(columns, weights, width)[columns]
-    leading = np.lexsort((-ties, owners))[vectors.bounds[filled]]
-    ordered = filled[np.lexsort((weights[leading], columns[leading], peaks[columns[leading]]))]
-    n_blocks, places = -(-len(filled) // block_rows), np.zeros(vectors.height, np.int64)
-    places[ordered] = np.arange(len(ordered))
-    blocks, seats = np.divmod(places[owners], block_rows)
-
-    block_max = np.zeros((width, n_blocks), np.float32)
-    np.maximum.at(block_max, (columns, blocks), weights.astype(np.float32))
-    is_full = np.bincount(columns, minlength=width) > max(FULL_LIST_SHARE * len(filled), block_rows / 8)
-    full_places, in_full = np.where(is_full, np.cumsum(is_full) - 1, -1).astype(np.int32), is_full[columns]
-    full_lists = np.zeros((n_blocks, is_full.sum(), block_rows))
-    full_lists[blocks[in_full], full_places[columns[in_full]], seats[in_full]] = weights[in_full]
-
-    cells = columns.astype(np.int64) * n_blocks + blocks
-    listed = np.flatnonzero(~in_full)[np.argsort(cells[~in_full])]
-    starts = offsets_of(np.bincount(cells[listed], minlength=block_max.size)).astype(np.int32)
-    rows = np.resize(ordered, (n_blocks, block_rows))
-    return BlockMaxIndex(block_max, rows, full_places, full_lists, starts, np.int32(seats[listed]), weights[listed])
+    bounds, terms, weights = vectors
+    filled, peaks, totals = np.flatnonzero(np.diff(bounds)), np.zeros(width), np.bincount(terms, weights, width)
+    np.maximum.at(peaks, terms, weights)
+    entries = (slice(bounds[row], bounds[row + 1]) for row in filled)
+    leading = np.fromiter((own.start + np.argmax(weights[own] * totals[terms[own]]) for own in entries), int)
+    return filled[np.lexsort((weights[leading], terms[leading], peaks[terms[leading]]))]
