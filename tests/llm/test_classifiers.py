@@ -55,7 +55,7 @@ def test_clean_and_intact_toxic_documents_are_recognised_among_those_held_out(ju
     assert recall_by_class(judged_for_toxicity.where("quality = 1"), "toxic")[1] > 0.95
 
 
-@pytest.mark.xfail(strict=True, reason="113 of 120 are found; six of the others are junk pages that show no insult")
+@pytest.mark.xfail(strict=True, reason="112 of 120 are found; six of the 120 are junk pages that show no insult")
 def test_toxic_documents_of_any_quality_are_recognised_among_those_held_out(judged_for_toxicity):
     assert recall_by_class(judged_for_toxicity, "toxic")[1] > 0.95
 

@@ -100,7 +100,7 @@ def test_a_shared_stem_pairs_no_clean_document_with_its_items(spark, monkeypatch
     assert rows(joined[0].select("doc_id", "item.item_id").distinct()) == [(0, 7)]
 
 
-def test_generated_variants_against_a_plain_check_of_their_slots(spark):
+def test_generated_variants_against_a_plain_matcher(spark):
     rng = random.Random(0)
     pools = {"name": ["Ada", "Boris", "Carl"], "number": ["3", "12.5", "seven"], "unit": ["km", "miles"]}
     slots = [rng.choices(list(pools), k=3) for _ in range(20)]
@@ -109,19 +109,23 @@ def test_generated_variants_against_a_plain_check_of_their_slots(spark):
         values = [rng.choice(pools[kind]) for kind in slots[n]]
         return values, " ".join(f"{prose(f'{n} {place}', 4)} {value}" for place, value in enumerate([*values, ""]))
 
-    def is_consistent(n, values):
-        pairs = set(zip(slots[n], originals[n][0], values, strict=True))
-        names = [new for kind, _, new in pairs if kind == "name"]
-        return len(pairs) == len({old for _, old, _ in pairs}) and len(names) == len(set(names))
-
-    def is_quoted(n, values):
-        """Any two unchanged slots leave at least fourteen tokens in windows that match word for word."""
-        return sum(map(str.__eq__, values, originals[n][0])) >= 2
+    def is_held(n, values):
+        """Try every window of the nineteen tokens, once with names as slots and once as plain words."""
+        bindings = dict(zip((4, 9, 14), zip(slots[n], originals[n][0], values, strict=True), strict=True))
+        windows = {start: {bindings[at] for at in bindings if start <= at < start + 8} for start in range(12)}
+        changed = {start: {kind for kind, old, new in own if old != new} for start, own in windows.items()}
+        counted = {start for start in windows if not changed[start]}
+        for starts in (set(windows), {start for start in windows if "name" not in changed[start]}):
+            pairs = set().union(*(windows[start] for start in starts))
+            names = [new for kind, _, new in pairs if kind == "name"]
+            if len(pairs) == len({old for _, old, _ in pairs}) and len(names) == len(set(names)):
+                counted |= starts
+        return len({start + step for start in counted for step in range(8)}) >= 13
 
     originals, variants = list(map(drawn, range(20))), [(n % 20, *drawn(n % 20)) for n in range(600)]
     listed = ({"item_id": n, "text": text} for n, (_, text) in enumerate(originals))
     docs = documents(spark, [(doc_id, f"Quiz. {text}.") for doc_id, (_, _, text) in enumerate(variants)])
-    expected = [[n] if is_consistent(n, values) or is_quoted(n, values) else [] for n, values, _ in variants]
+    expected = [[n] if is_held(n, values) else [] for n, values, _ in variants]
     assert 50 < sum(map(len, expected)) < len(expected) - 50
     report = contamination_report(docs, frame(spark, "item_id long, text string", listed))
     assert by_key(report, "doc_id", "item_ids") == dict(enumerate(expected))
