@@ -12,6 +12,7 @@ import pytest
 from tests.helpers import NOW, at, by_key, duckdb_over, raw_table, rows, stopping_before_commit, warehouse_of
 from tidebook import Store, cli
 from tidebook.jobs.backfill import Backfill
+from tidebook.jobs.daily import run_day
 from tidebook.jobs.ingest import ingest_exports
 from tidebook.jobs.layout import Lake
 from tidebook.jobs.refresh import refresh_activities, refresh_feature_usage
@@ -20,7 +21,8 @@ from tidebook.plans.marts import WEEKLY_MARTS, control_totals, mart_table
 from tidebook.queries.options import SAMPLE
 from tidebook.queries.specification import specifications
 from tidebook.sources.lookups import seed_lookups
-from tidebook.sources.raw import RAW_TABLES
+from tidebook.sources.raw import RAW_TABLES, Extract
+from tidebook.writeback.delivery import Response
 
 
 @pytest.fixture
@@ -107,6 +109,20 @@ def test_a_day_that_is_stopped_resumes_and_serves_the_other_commands(spark, smal
     assert rows(control_totals(lake.marts.read)) == sorted(expected)
 
 
+def test_a_second_day_sends_only_what_the_crm_refused(spark, small_dir, lake):
+    def refuse_companies(requests):
+        """Answers made up for the test."""
+        return [Response(500 if request.kind == "company" else 200) for request in requests]
+
+    def day():
+        run = run_day(Extract(spark, small_dir), lake, SAMPLE.rules, incremental=True, send=refuse_companies)
+        return by_key(run.outputs.where("stage IN ('mart', 'sync', 'send')"), "output_name", "row_count")
+
+    first, second = day(), day()
+    assert first["failed"] == first["company"] > 0 and first["sent"] == first["contact"] + first["link"] > 0
+    assert second == first | {"contact": 0, "link": 0, "sent": 0}
+
+
 def test_stale_sources_end_the_day_after_the_load(small_dir, lake, command):
     assert command("daily", "--data", small_dir, as_of=NOW + timedelta(hours=7)) == 1
     assert lake.raw.table("product_events").exists

@@ -52,6 +52,12 @@ def test_changes_wait_for_their_commit_and_a_delete_is_final(land, store):
     assert rows(land(change(50, 5, "I", 1, None), commit(51, 5))) == [(1, None, 50), (2, "unknown id", 21)]
 
 
+def test_a_first_batch_that_stops_before_its_definitions_is_completed(land):
+    with stopping_before_commit("table-definitions"):
+        land(relation(1), change(2, 1, "I", 1, "kept"), commit(3, 1))
+    assert rows(land()) == [(1, "kept", 2)]
+
+
 def test_a_late_definition_corrects_changes_already_applied(land):
     assert rows(land(relation(1), change(10, 1, "I", 7, 8, 0.5), commit(11, 1))) == [(7, "8", 10)]
     corrected = land(relation(5, name="things", label=TEXT, id=BIGINT, score=701))

@@ -34,7 +34,7 @@ from tidebook.session import get_session
 from tidebook.sources.lookups import with_lookups
 from tidebook.sources.raw import PAGES_TABLE, RAW_TABLES, Extract, raw_schema
 from tidebook.streaming import activities, changes, events
-from tidebook.streaming.runtime import read_landing
+from tidebook.streaming.runtime import read_landing, until_committed
 from tidebook.writeback.delivery import DeliveryPolicy
 from tidebook.writeback.requests import KINDS, build_requests
 
@@ -161,7 +161,7 @@ def run_correct(context: Context, args: Namespace) -> bool:
 def run_fold(context: Context, args: Namespace) -> bool:
     """Settle what has been appended to replicas and streamed tables, so that they are quick to read."""
     fold_replicas(context.lake.connectors.area("app_db"))
-    fold_replicas(context.lake.streamed_replicas)
+    until_committed(lambda: fold_replicas(context.lake.streamed_replicas))
     events.fold_tables(context.lake.streams)
     return True
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -45,7 +46,7 @@ class ChangeLog:
         self._store = store
         self._table = store.table("change-log", partition_by="section")
         self._definitions = store.table("table-definitions")
-        if self._table.exists and not self._definitions.exists:
+        if self._table.exists and not self.version:
             raise ValueError(f"{self._table.path} has an older layout; replicate into a new folder")
 
     @property
@@ -103,9 +104,12 @@ class ChangeLog:
             newest, defines, spans = _overview(arrivals)
             state = {"batches": version, "last_commit_lsn": max(self.last_commit_lsn, newest or 0)}
             if not self._table.exists:
-                self._define(arrivals)
-                self._table.append(_in_sections(arrivals), state, spans)
+                start_log = partial(self._table.append, _in_sections(arrivals), state, spans)
+                run_concurrently(self._store.spark, start_log, partial(self._define, arrivals))
                 return
+            if not self._definitions.exists:
+                # The first batch was stopped between its two writes.
+                self._define(self._table.read().drop("section"))
             lsns = Spans.of(arrivals, "lsn")
             copies = _sharing("lsn", self._table.read(near=lsns), arrivals).groupBy("lsn")
             first = F.struct(order.alias("order"), content.alias("content"), "xid")
