@@ -251,8 +251,6 @@ def test_a_late_page_is_loaded_as_if_it_had_come_in_time(spark, store):
 
     pages, connector = [event("first", 1, 1), event("overtaken", 5, 2), event("late", 9, 1)], billing_connector(NOW)
     sync(pages_frame(spark, pages[:2]), connector, store)
-    with pytest.raises(ValueError, match="earlier pages are gone"):
-        sync(pages_frame(spark, pages).where("page_id != 1"), connector, store)
     sync(pages_frame(spark, pages), connector, store)
     assert rows(store.read("Event"), "id") == [("first",), ("late",)]
     assert by_key(RunLog(store).read(), "run_at", "pages") == {run_time(1): 2, run_time(2): 1}
@@ -321,7 +319,7 @@ def test_an_assumed_property_type_is_reported_and_yields_to_the_catalog(spark, c
     assert caplog.messages == ["the property catalog has no vip; reading it as bool"]
 
 
-def test_a_late_page_is_loaded_or_reported_after_its_run_was_purged(spark, store):
+def test_a_late_page_is_loaded_and_reported_after_its_run_was_purged(spark, store, caplog):
     def both(name, run=1):
         event = {"id": name, "occurredAt": f"2025-01-0{run}T00:00:00Z"}
         return [page("crm", "companies", [company(name)], run), page("crm", "web_events", [event], run)]
@@ -329,10 +327,10 @@ def test_a_late_page_is_loaded_or_reported_after_its_run_was_purged(spark, store
     sync(pages_frame(spark, both("a") + both("b")), crm.CRM, store)
     after_purge = pages_frame(spark, both("late") + both("next", 2), first_id=4)
     for _ in range(2):
-        with pytest.raises(ValueError, match="late pages of web_events can't be loaded"):
-            sync(after_purge, crm.CRM, store)
+        sync(after_purge, crm.CRM, store)
+    assert caplog.text.count("late pages of web_events without a replay") == 1
     assert rows(store.read("companies"), "id") == [("a",), ("b",), ("late",), ("next",)]
-    assert rows(store.read("web_events"), "id") == [("a",), ("b",), ("next",)]
+    assert rows(store.read("web_events"), "id") == [("a",), ("b",), ("late",), ("next",)]
     assert rows(RunLog(store).read().where("resource = 'companies'"), "pages") == [(1,), (3,)]
 
 

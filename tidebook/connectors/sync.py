@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from tidebook.connectors.arrivals import LEDGER_TABLE, Arrivals, RunKey, in_runs, resources_of
 from tidebook.connectors.bookkeeping import Run, RunLog, is_after_marks, quarantine, runs_in
 from tidebook.functions import payload
+from tidebook.functions.dates import to_micros
 from tidebook.functions.logic import column_named, first_match
 from tidebook.functions.text import plain_folder_name
-from tidebook.operators.cursors import Cursor
+from tidebook.operators.cursors import Cursor, Trail
 from tidebook.operators.fields import FieldColumns, other_field
 from tidebook.operators.merge import stack, with_keys_in, without_keys_in
 from tidebook.operators.rows import literal_rows, union_all, with_columns_of
@@ -33,7 +34,7 @@ from tidebook.sources.pages import (
     with_ids,
 )
 from tidebook.sources.scratch import cached
-from tidebook.sources.store import Store, Table
+from tidebook.sources.store import State, Store, Table
 
 logger = logging.getLogger(__name__)
 
@@ -86,9 +87,18 @@ class Load:
     needs_items: bool = False
 
     @property
-    def takes_any_order(self) -> bool:
-        """Whether the table comes out the same in whatever order its pages are loaded, and however often."""
-        return self.mode is Mode.MERGE and not (self.cursor and self.cursor.advances)
+    def moves_cursor(self) -> bool:
+        """Whether a page can change which rows later runs take."""
+        return bool(self.cursor and self.cursor.advances)
+
+    def telling(self, runs: Sequence[Run]) -> list[datetime]:
+        """The times of the runs that say anything about the table."""
+        return [run.run_at for run in runs if (run.item_count if self.needs_items else run.has_good_page)]
+
+    def rows_of(self, items: DataFrame, times: Sequence[datetime]) -> DataFrame:
+        """The rows that the runs at these ascending `times` offer the table."""
+        first = times[-1] if self.mode is Mode.REPLACE else times[0]
+        return self.shape(items.where(F.col("run_at").between(first, times[-1])))
 
     def open(self, store: Store, resource_folder: str) -> Table:
         """The table that this load fills, for reading."""
@@ -193,20 +203,19 @@ def sync(pages: DataFrame, connector: Connector, store: Store, runs_per_commit:
     the first run it hasn't got. The tables don't depend on `runs_per_commit`. By default all pending runs go into
     one commit, so that catching up rewrites a table once; a smaller number bounds the work that a stop can lose.
 
-    A page that lands after its run was loaded is known by its id. A plain merge takes it in as it is. Otherwise it can
-    change what every later run takes, so its resource is loaded anew from all its pages. If some of those have been
-    removed, each call raises once everything else is loaded, until they are restored or the late page is removed too.
+    A page that lands after its run was loaded is known by its id, and the tables come out as if it had come in time.
+    Under a cursor it can change what every later run takes, so that needs all the resource's pages. If some have been
+    removed, its rows are judged by the mark that its run started from, and later runs keep all that they took.
     """
     own = connector.own_pages(pages)
     arrivals = Arrivals(own, store.table(LEDGER_TABLE))
     late = arrivals.late(partial(_furthest_run, connector, store))
     # Noting pages before they are loaded shows up one that lands between a stop and the restart.
     arrivals.note(but=late)
-    refused, log = _load_late_pages(own, late, arrivals, connector, store), RunLog(store)
+    _load_late_pages(own, late, arrivals, connector, store)
+    log = RunLog(store)
     for batch in _in_batches(own.where(is_after_marks(_loaded_marks(connector, store, log))), runs_per_commit):
         log.record(_load_pages(batch, connector, store, Pass.ONWARD))
-    if refused:
-        raise ValueError(f"late pages of {', '.join(sorted(refused))} can't be loaded, as earlier pages are gone")
 
 
 def stored_tables(connector: Connector, store: Store) -> Iterator[tuple[str, Load, Table]]:
@@ -238,19 +247,20 @@ def _furthest_run(connector: Connector, store: Store, resource: str) -> datetime
 
 def _load_late_pages(
     pages: DataFrame, late: Set[RunKey], arrivals: Arrivals, connector: Connector, store: Store
-) -> set[str]:
-    """Load the unseen pages of `late` runs, and return the resources for which that can't be done."""
-    mergeable = {run for run in late if all(load.takes_any_order for load in connector.loads_of(run[0]))}
-    if mergeable:
-        runs = _load_pages(arrivals.unseen().where(in_runs(mergeable)), connector, store, Pass.LATE)
+) -> None:
+    """Load the unseen pages of `late` runs: by a replay where order matters and all pages are left, else alone."""
+    ordered = {name for name in resources_of(late) if any(load.moves_cursor for load in connector.loads_of(name))}
+    replayed = sorted(ordered - resources_of(arrivals.purged))
+    if names := sorted(ordered.difference(replayed)):
+        logger.warning("adding late pages of %s without a replay, as earlier pages are gone", ", ".join(names))
+    if added := {run for run in late if run[0] not in replayed}:
+        runs = _load_pages(arrivals.unseen().where(in_runs(added)), connector, store, Pass.LATE)
         RunLog(store).add(runs, arrivals.version)
-        arrivals.note(only=mergeable)
-    refused = resources_of(late - mergeable) & resources_of(arrivals.purged)
-    if names := sorted(resources_of(late - mergeable) - refused):
-        logger.warning("loading %s anew, as pages have landed late", ", ".join(names))
-        RunLog(store).record(_load_pages(pages.where(F.col("resource").isin(names)), connector, store, Pass.ANEW))
-        arrivals.note(only={run for run in late if run[0] in names})
-    return refused
+        arrivals.note(only=added)
+    if replayed:
+        logger.warning("loading %s anew, as pages have landed late", ", ".join(replayed))
+        RunLog(store).record(_load_pages(pages.where(F.col("resource").isin(replayed)), connector, store, Pass.ANEW))
+        arrivals.note(only=late - added)
 
 
 def _loaded_marks(connector: Connector, store: Store, log: RunLog) -> dict[str, datetime]:
@@ -294,28 +304,31 @@ def _load_pages(pages: DataFrame, connector: Connector, store: Store, why: Pass)
 
 def _load_table(items: DataFrame, runs: Sequence[Run], load: Load, store: Store, why: Pass) -> None:
     table = load.open_to_write(store, runs)
+    if why is Pass.LATE:
+        _add_late_items(items, runs, load, table)
+        return
     loaded, mark = map(table.time_in_state, ("run_at", "cursor")) if why is Pass.ONWARD else (None, None)
     if loaded and loaded >= runs[-1].run_at:
         return
-    state = {} if why is Pass.LATE else {"run_at": runs[-1].run_at.isoformat()}
-    telling = (run for run in runs if (run.item_count if load.needs_items else run.has_good_page))
-    good = [run.run_at for run in telling if loaded is None or run.run_at > loaded]
-    if not good:
+    state = {"run_at": runs[-1].run_at.isoformat()}
+    if why is Pass.ANEW:
+        state["replayed_in"] = table.version + 1
+    if not (good := [run_at for run_at in load.telling(runs) if loaded is None or run_at > loaded]):
         table.record(state)
         return
 
-    rows = load.shape(items.where(F.col("run_at") >= (good[-1] if load.mode is Mode.REPLACE else good[0])))
+    rows = load.rows_of(items, good)
+    state["told_at"] = good[-1].isoformat()
     if load.cursor:
-        rows, mark = load.cursor.take(rows, mark)
-        state["cursor"] = mark.isoformat()
-    batch = _one_per_key(rows, load) if load.keys else rows
-    if "fields" in rows.columns:
-        batch, state["columns"] = load.fields.spread(batch, rows, table.state.get("columns", {}))
+        rows, trail = load.cursor.take(rows, mark)
+        state |= {"cursor": trail.reached.isoformat(), "trail": list(trail)}
+    batch, columns = _batch_of(rows, load, table)
+    state |= columns
 
     if why is Pass.ANEW or load.mode is Mode.REPLACE:
         table.replace(batch, state)
     elif load.mode is Mode.MERGE:
-        table.merge(batch, load.keys, state, _merge_by_arrival, keys_move=load.partition_by is not None)
+        _merge(batch, load, table, state)
     elif load.keys:
         table.append_new(batch, load.keys, state)
     else:
@@ -323,16 +336,70 @@ def _load_table(items: DataFrame, runs: Sequence[Run], load: Load, store: Store,
         table.fold()
 
 
-def _merge_by_arrival(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Only the stored rows with a key of the batch are regrouped."""
-    contested = stack(with_keys_in(stored, batch, keys), batch)
-    return stack(without_keys_in(stored, batch, keys), _newest(contested, keys))
+def _add_late_items(items: DataFrame, runs: Sequence[Run], load: Load, table: Table) -> None:
+    """Put further items of loaded runs in their place in the order of arrival. Doing so twice changes nothing."""
+    loaded = table.time_in_state("run_at")
+    # The newest run that said anything of the resource, which is the run that a replaced table shows.
+    told = table.time_in_state("told_at") or (loaded if table.exists else None)
+    good = [run_at for run_at in load.telling(runs) if loaded and run_at <= loaded]
+    if not good or (load.mode is Mode.REPLACE and told and good[-1] < told):
+        return
+
+    rows, state = load.rows_of(items, good), {"told_at": max(good[-1], told or good[-1]).isoformat()}
+    if load.moves_cursor:
+        rows, greatest = load.cursor.take_late(rows, partial(_trail_of, table, load.cursor))
+        state["cursor"] = max(greatest, table.time_in_state("cursor") or greatest).isoformat()
+    elif load.cursor:
+        rows, _ = load.cursor.take(rows)
+    batch, columns = _batch_of(rows, load, table)
+    state |= columns
+
+    if not table.exists or (load.mode is Mode.REPLACE and good[-1] > told):
+        table.replace(batch, state)
+    elif load.keys:
+        _merge(batch, load, table, state)
+    else:
+        held = table.read().where(F.col("run_at").between(good[0], good[-1])).select("page_id").distinct()
+        table.append(without_keys_in(batch, held, ["page_id"]), state)
+        table.fold()
+
+
+def _trail_of(table: Table, cursor: Cursor, run: int) -> Trail:
+    """A commit keeps only its own runs' marks, so that it stays small. Those of an old run are in an old commit."""
+
+    def has_run(state: State) -> bool:
+        return "run_at" in state and to_micros(datetime.fromisoformat(state["run_at"])) >= run
+
+    state = table.first_state(has_run, since=table.state.get("replayed_in", 1))
+    return Trail(*state.get("trail", ([], [to_micros(cursor.start)])))
+
+
+def _batch_of(rows: DataFrame, load: Load, table: Table) -> tuple[DataFrame, State]:
+    """One row per key with a column per field, and the state that records those columns."""
+    batch = rows.withColumn("first_run_at", F.col("run_at")) if load.mode is Mode.MERGE else rows
+    if load.keys:
+        batch = _one_per_key(batch, load)
+    if "fields" not in rows.columns:
+        return batch, {}
+    batch, columns = load.fields.spread(batch, rows, table.state.get("columns", {}))
+    return batch, {"columns": columns}
+
+
+def _merge(rows: DataFrame, load: Load, table: Table, state: State) -> None:
+    def by_arrival(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Only the stored rows with a key of the batch are regrouped."""
+        contested = stack(with_keys_in(stored, batch, keys), batch)
+        return stack(without_keys_in(stored, batch, keys), _one_per_key(contested, load))
+
+    if load.mode is Mode.APPEND:
+        table.amend(rows, load.keys, state, by_arrival)
+    else:
+        table.merge(rows, load.keys, state, by_arrival, keys_move=load.partition_by is not None)
 
 
 def _one_per_key(rows: DataFrame, load: Load) -> DataFrame:
-    if load.mode is Mode.MERGE:
-        return _newest(rows.withColumn("first_run_at", F.col("run_at")), load.keys)
-    return earliest_arrival(rows, load.keys) if load.mode is Mode.APPEND else latest_arrival(rows, load.keys)
+    choose = {Mode.REPLACE: latest_arrival, Mode.MERGE: _newest, Mode.APPEND: earliest_arrival}[load.mode]
+    return choose(rows, load.keys)
 
 
 def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

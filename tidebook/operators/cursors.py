@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.functions.dates import from_micros, to_micros
@@ -13,6 +17,22 @@ from tidebook.functions.logic import translate
 from tidebook.operators.rows import collect_few
 
 
+class Trail(NamedTuple):
+    """How a load moved a cursor, in microseconds: the mark before each of its `runs`, and then the one it left."""
+
+    runs: list[int]
+    marks: list[int]
+
+    @property
+    def reached(self) -> datetime:
+        """The mark after the last run."""
+        return from_micros(self.marks[-1])
+
+    def before(self, run: int) -> int:
+        """The mark from which a run started, or would have if it had brought any rows."""
+        return self.marks[bisect_left(self.runs, run)]
+
+
 @dataclass(frozen=True)
 class Cursor:
     """A run takes the rows whose `column` has reached the greatest value taken so far, or `start` at first.
@@ -28,21 +48,39 @@ class Cursor:
     inclusive: bool = True
     advances: bool = True
 
-    def take(self, rows: DataFrame, mark: datetime | None = None) -> tuple[DataFrame, datetime]:
-        """The rows that their runs (`run_at`) take, one run after the other from `mark`, and the mark afterwards.
+    def take(self, rows: DataFrame, mark: datetime | None = None) -> tuple[DataFrame, Trail]:
+        """The rows that their runs (`run_at`) take, one run after the other from `mark`, and how the mark moved.
 
         A run's greatest value is either taken or below the mark, so the mark before each run is a running maximum
         over one number per run. Any number of runs is therefore filtered in a single pass.
         """
-        run, value = F.unix_micros("run_at"), F.unix_micros(self.column)
-        if self.end:
-            rows = rows.where(F.col(self.column) < self.end)
-        threshold = reached = to_micros(self.start)
-        if self.advances:
-            peaks = collect_few(rows.where(value.isNotNull()).groupBy(run).agg(F.max(value)), "pending runs")
-            reached, mark_before = max(reached, to_micros(mark or self.start)), {}
-            for run_at, peak in sorted(peaks):
-                mark_before[run_at] = reached
-                reached = max(reached, peak)
-            threshold = translate(run, mark_before)
-        return rows.where(value >= threshold if self.inclusive else value > threshold), from_micros(reached)
+        if not self.advances:
+            return self._from(rows, F.lit(to_micros(self.start))), Trail([], [to_micros(self.start)])
+        peaks, first = self._peaks(rows), to_micros(max(self.start, mark or self.start))
+        trail = Trail(list(peaks), list(accumulate(peaks.values(), max, initial=first)))
+        return self._from(rows, _by_run(peaks, trail.before)), trail
+
+    def take_late(self, rows: DataFrame, trail_of: Callable[[int], Trail]) -> tuple[DataFrame, datetime]:
+        """Further rows of runs that are loaded, each judged by the mark its run started from, and their greatest value.
+
+        `trail_of` gives the trail that was left by the load of a run, named in microseconds.
+        """
+        peaks = self._peaks(rows)
+        greatest = max([to_micros(self.start), *peaks.values()])
+        return self._from(rows, _by_run(peaks, lambda run: trail_of(run).before(run))), from_micros(greatest)
+
+    def _from(self, rows: DataFrame, threshold: Column) -> DataFrame:
+        value = F.unix_micros(self.column)
+        return self._before_end(rows).where(value >= threshold if self.inclusive else value > threshold)
+
+    def _before_end(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col(self.column) < self.end if self.end else F.isnotnull(self.column))
+
+    def _peaks(self, rows: DataFrame) -> dict[int, int]:
+        """Each run's greatest value, oldest run first."""
+        peaks = self._before_end(rows).groupBy(F.unix_micros("run_at")).agg(F.max(F.unix_micros(self.column)))
+        return dict(sorted(collect_few(peaks, "pending runs")))
+
+
+def _by_run(runs: Iterable[int], mark_before: Callable[[int], int]) -> Column:
+    return translate(F.unix_micros("run_at"), {run: mark_before(run) for run in runs})

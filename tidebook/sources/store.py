@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
@@ -111,6 +112,11 @@ class Table:
         """An instant that was recorded in the state as ISO-8601 text, if it was."""
         return datetime.fromisoformat(self.state[name]) if self.state.get(name) else None
 
+    def first_state(self, holds: Callable[[State], bool], since: int = 1) -> State:
+        """The earliest state, from version `since` on, that `holds`. It must hold from then on, and so hold now."""
+        version = bisect_left(range(self.version), True, since, key=lambda each: holds(self._read_commit(each).state))
+        return self._read_commit(version).state
+
     def partitions(self) -> list[str]:
         """The values, as sorted text, of the partitions that hold rows."""
         return sorted({_value_of(folder) for folder in self._folders() if dirname(folder)})
@@ -183,20 +189,36 @@ class Table:
         """Merge `rows` (unique by `keys`) into the partitions that they belong to and those that hold their keys now.
 
         `combine(stored, batch, keys)` decides what those partitions and the batch become; by default the batch wins.
-        No other partition is read. Where a key decides its partition, `keys_move=False` spares the search for it.
+        No other partition is read. Where a key decides its partition, `keys_move=False` spares the search for it. A
+        table without partitions is amended if it keeps an index, and otherwise rewritten.
         """
         if not self.exists:
             self.replace(rows, state)
+        elif self._indexed_keys and not (self.partition_by or self._current.partition_by):
+            self.amend(rows, keys, state, combine)
         elif not self.partition_by or self.partition_by != self._current.partition_by:
             self.replace(combine(self.read(), rows, keys), state)
         else:
             with cached(rows) as batch:
                 touched = self.partitions_of(batch)
                 if keys_move:
-                    holding = collect_few(self.locate(batch, keys).select("folder").distinct(), "partitions")
-                    touched += [_value_of(folder) for (folder,) in holding]
+                    touched += map(_value_of, self._holding(batch, keys))
                 self.update(touched, lambda stored: combine(stored, batch, keys), state)
 
+    def amend(
+        self, rows: DataFrame, keys: Sequence[str], state: State | None = None, combine: Combine = upsert
+    ) -> None:
+        """Merge `rows` into a table that grows by appends, rewriting only the folders that hold one of their keys."""
+        if not self.exists:
+            self.replace(rows, state)
+            return
+        with cached(rows) as batch:
+            holding = self._holding(batch, keys)
+            folds = {self._current.writes[_write_of(folder)].folds for folder in holding}
+            write = Write(folds=None if None in folds else max(folds, default=0))
+            self._rewrite(holding, lambda stored: combine(stored, batch, keys), state, write)
+        self.fold()
+
     def update(
         self, partitions: Collection[str] | None, change: Change, state: State | None = None, near: Spans | None = None
     ) -> None:
@@ -218,6 +240,11 @@ class Table:
         """Record progress that changed no rows."""
         self._publish(self._current, state)
 
+    def _holding(self, batch: DataFrame, keys: Sequence[str]) -> list[str]:
+        """The folders that hold a key of a cached batch."""
+        folders = collect_few(self.locate(batch, keys).select("folder").distinct(), "folders with a batch's keys")
+        return [folder for (folder,) in folders]
+
     def _folders(self, paths: Iterable[str] | None = None) -> set[str]:
         """The folders that directly hold the files of some live paths, or of all."""
 
