@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -56,6 +58,15 @@ class Folder:
         self._fs.deleteOnExit(self._child(name))
         return f"{self.path}/{name}/rows"
 
+    @contextmanager
+    def passing_path(self, prefix: str) -> Iterator[str]:
+        """A `new_temporary_path` whose folder is already removed when the block ends."""
+        path = self.new_temporary_path(prefix)
+        try:
+            yield path
+        finally:
+            self._fs.delete(self._to_path(path).getParent(), True)
+
     def _child(self, name: str):
         return self._to_path(self._location, name)
 

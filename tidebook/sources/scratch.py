@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,10 +43,25 @@ def scratch_path(spark: SparkSession) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and read them back from the shared folder, where they outlive any executor."""
-    spark = rows.sparkSession
-    path = scratch_path(spark)
+    return _stored_at(rows, scratch_path(rows.sparkSession))
+
+
+def materialize_stages(rows: DataFrame, stages: Sequence[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply one or more `stages` in turn and `materialize` each result, freeing it once the next one is written."""
+    shared = Folder(rows.sparkSession, shared_root(rows.sparkSession))
+    *earlier, last = stages
+    with ExitStack() as previous:
+        for stage in earlier:
+            with ExitStack() as current:
+                rows = _stored_at(stage(rows), current.enter_context(shared.passing_path("stage")))
+                previous.close()
+                previous.push(current.pop_all())
+        return materialize(last(rows))
+
+
+def _stored_at(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
