@@ -10,6 +10,7 @@ however long: none is cut, and none is dropped for its length.
 from __future__ import annotations
 
 from argparse import ArgumentParser
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from tidebook.llm import decontamination, mixing, pii, simhash, toxicity
 from tidebook.llm.documents import read_table
 from tidebook.llm.queries import toxicity_model
 from tidebook.session import get_session
-from tidebook.sources.scratch import materialize, releasing_shuffles
+from tidebook.sources.scratch import materialize_stages, releasing_shuffles
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,12 +61,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to the folder's documents. Each result stays in the shared folder until the next is there."""
+    stages = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
     with releasing_shuffles(spark):
-        for _, stage in STAGES:
-            docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+        return materialize_stages(read_table(spark, sf_dir, "documents"), stages)
 
 
 def main(arguments: list[str] | None = None) -> None:
