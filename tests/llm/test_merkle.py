@@ -10,7 +10,14 @@ from tests.llm.corpora import MANY_PARTITIONS, odd_rows
 from tests.llm.plain_merkle import leaf_of, manifest_of
 from tidebook.llm import queries
 from tidebook.llm.documents import read_table
-from tidebook.llm.merkle import LEAF_FIELDS, TreeShape, build_manifest, document_leaves, verify_documents
+from tidebook.llm.merkle import (
+    LEAF_FIELDS,
+    TreeShape,
+    build_manifest,
+    document_leaves,
+    manifest_changes,
+    verify_documents,
+)
 
 SCHEMA = "doc_id long, source string, lang string, n_chars long, text string"
 
@@ -49,3 +56,24 @@ def test_only_unchanged_rows_verify_even_with_a_forged_manifest(spark, small_dir
     checked = verify_documents(edited, forged, root)
     assert checked.columns == [*edited.columns, "verified"]
     assert by_key(checked, "doc_id", "verified") == {doc_id: doc_id != 5 for (doc_id,) in rows(docs, "doc_id")}
+
+
+def test_two_manifests_tell_what_was_added_removed_and_edited(spark):
+    def manifest(triples):
+        plain = manifest_of([(doc_id, source, "en", 1, text) for doc_id, source, text in triples], 3)
+        records = (dict(zip(("doc_id", "source", "leaf", "subroot"), row[:4], strict=True)) for row in plain)
+        return frame(spark, "doc_id long, source string, leaf string, subroot string, tree int, change int", records)
+
+    same = [(1, "still", "a"), (1, "still", "a"), (2, None, ""), (3, "web", None)]
+    before = manifest([*same, (4, None, "gone"), (5, "web", "long " * 50_000), (6, "web", "twice"), (7, "old", "x")])
+    after = manifest([*same, (None, "web", "new"), (5, "web", "long"), *[(6, "web", "twice")] * 2, (7, "", "x")])
+    assert rows(manifest_changes(before, after), "source", "doc_id", "change") == [
+        (None, 4, "removed"),
+        ("", 7, "added"),
+        ("old", 7, "removed"),
+        ("web", None, "added"),
+        ("web", 5, "edited"),
+        ("web", 6, "edited"),
+    ]
+    assert rows(manifest_changes(after, after)) == []
+    assert rows(manifest_changes(before, after.limit(0)), "change") == [("removed",)] * 7

@@ -20,6 +20,7 @@ from tidebook.functions.logic import column_named
 from tidebook.llm.documents import unused_name
 from tidebook.llm.expressions import let
 from tidebook.operators.joins import lookup
+from tidebook.operators.rows import union_all
 from tidebook.sources.scratch import materialize
 
 LEAF_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -101,6 +102,25 @@ def verify_documents(
     return checked.withColumn("verified", F.isnotnull(proven)).drop(leaf, proven)
 
 
+def manifest_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each `source` and `doc_id` whose rows differ between two manifests, as `change`: added, removed or edited.
+
+    Proofs show that rows belong to a dataset, but not that none is missing; this does. Sources whose subroots agree
+    are settled by them, and their leaves are not compared. Null is a source and an id like any other, a row that is
+    repeated more or less often counts as edited, and an empty manifest lacks every row. Other columns are ignored.
+    """
+    sides = (
+        manifest.select(F.struct("source").alias("tree"), "subroot", "doc_id", "leaf", F.lit(is_new).alias("is_new"))
+        for manifest, is_new in ((before, False), (after, True))
+    )
+    both, copies = union_all(sides), (F.expr("count_if(NOT is_new) AS old"), F.expr("count_if(is_new) AS new"))
+    differing = both.groupBy("tree", "subroot").agg(*copies).where("old != new").select("tree").distinct()
+    leaves = lookup(both, differing, "tree", "left_semi").groupBy("tree", "doc_id", "leaf").agg(*copies)
+    change = F.expr("""CASE WHEN sum(old) = 0 THEN 'added' WHEN sum(new) = 0 THEN 'removed'
+                            WHEN any(old != new) THEN 'edited' END AS change""")
+    return leaves.groupBy("tree.source", "doc_id").agg(change).where("change IS NOT NULL")
+
+
 def _digest(*texts: Column) -> Column:
     return F.sha2(F.concat_ws("", *texts), 256)
 
