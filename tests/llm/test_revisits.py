@@ -43,6 +43,34 @@ def test_archives_round_trip(spark, tmp_path):
     assert [tuple(field) for field in first.headers] == [("x-long", "one two"), ("x-long", "é: 3")]
 
 
+@pytest.mark.parametrize("max_held_bytes", [1000, 2**30])
+def test_archives_beyond_what_spark_can_hold_give_the_same_records(spark, spark_settings, tmp_path, max_held_bytes):
+    spark_settings({"spark.sql.sources.binaryFile.maxLength": str(max_held_bytes)})
+    noise = random.Random(1)
+    records = [record(f"r{n}", "response", n, body=noise.randbytes(n * 997) + b"\r\r\n\r" * n) for n in range(40)]
+    records.append(record("an archive in an archive", "response", 40, body=b"\r\n\r\n".join(records[:3])))
+    members = [gzip.compress(each + b"\r\n\r\n") for each in records]
+    # The cut-off file is made up for the test.
+    files = {
+        "no last line end, 100%é.warc": (b"\r\n\r\n".join(records), records),
+        "members.warc.gz": (b"".join(members), records),
+        "cut.warc.gz": (b"".join(members[:21])[:-500], [*records[:20], b""]),
+        "empty.warc": (b"", []),
+    }
+    for name, (content, _) in files.items():
+        (tmp_path / name).write_bytes(content)
+    read = read_records(spark, str(tmp_path), max_held_bytes).selectExpr("substring_index(file, '/', -1)", "record")
+    assert rows(read) == sorted((name, each) for name, (_, expected) in files.items() for each in expected)
+
+
+def test_records_come_before_the_rest_of_their_archive_is_read():
+    one = record("a", "response", 1, body=b"again and again")
+    archive = pa.BufferReader(gzip.compress(one + b"\r\n\r\n") * 100_000)
+    records = split_records(archive)
+    assert [next(records), next(records)] == [one, one]
+    assert archive.tell() < archive.size() / 4
+
+
 def test_a_question_mark_inside_a_parameter_keeps_two_urls_apart(spark):
     records = [
         record("asked", "response", 1, "http://a.example/?q=why?", body=b"answer"),

@@ -7,8 +7,10 @@ import io
 import re
 import zlib
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from tidebook.functions.logic import holds
 from tidebook.llm.batches import SLICE_BYTES
 from tidebook.llm.expressions import let
 
+MAX_HELD_BYTES = 128 * 2**20
+HADOOP_PATH = re.compile(r"([^:/]+):(//[^/]*)?(.*)", re.DOTALL)
 BLANK_LINE = "\r\n\r\n"
 GZIP_MAGIC = b"\x1f\x8b"
 CONTENT_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*([0-9]{1,10})[ \t]*\r\n", re.IGNORECASE)
@@ -28,19 +32,22 @@ NEEDLESS_ESCAPE = r"(?i)^%(2[DE]|3[0-9]|[46][1-9A-F]|[57][0-9A]|5F|7E)"
 TRACKING_PARAMETER = r"(?i)^(utm_[a-z]+|gclid|fbclid)(=|$)"
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Each raw `record` of the plain or gzipped archives under `path`, with its `file`.
+def read_records(spark: SparkSession, path: str, max_held_bytes: int = MAX_HELD_BYTES) -> DataFrame:
+    """Each raw `record` of the plain or gzipped archives under `path`, with its `file`. An empty file has none.
 
-    A task holds one file's bytes, up to Spark's limit of 2 GB, and unpacks them a record at a time.
+    Spark hands a task the bytes of a file of up to `max_held_bytes`. A larger one, of any size, is streamed by the task
+    a record at a time, so Arrow must be able to open it: on a shared disk, HDFS, S3, GCS or Azure. The records are the
+    same either way.
     """
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(_split_files, "file string, record binary")
+    files, is_held = spark.read.format("binaryFile").load(path), F.col("length") <= max_held_bytes
+    held, streamed = files.where(is_held).select("path", "content"), files.where(~is_held).select("path")
+    return held.unionByName(streamed, allowMissingColumns=True).mapInArrow(_split_files, "file string, record binary")
 
 
-def split_records(content: bytes) -> Iterator[bytes]:
+def split_records(archive: bytes | pa.NativeFile) -> Iterator[bytes]:
     """The records of one archive. Stray lines are skipped; if the compression is damaged, an empty record ends them."""
-    stream = io.BytesIO(content)
-    if content.startswith(GZIP_MAGIC):
+    stream = io.BufferedReader(io.BytesIO(archive) if isinstance(archive, bytes) else archive, SLICE_BYTES)
+    if stream.peek().startswith(GZIP_MAGIC):
         stream = gzip.GzipFile(fileobj=stream)
     try:
         while first := stream.readline():
@@ -156,10 +163,22 @@ def _fields(head: Column) -> Column:
 def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"], strict=True):
-            for records in _bundles(split_records(content.as_py())):
+            for records in _bundles(_file_records(path.as_py(), content.as_buffer())):
                 yield pa.record_batch({"file": pa.repeat(path, len(records)), "record": pa.array(records, pa.binary())})
 
 
+def _file_records(path: str, content: pa.Buffer | None) -> Iterator[bytes]:
+    with _open(path) if content is None else pa.BufferReader(content) as archive:
+        yield from split_records(archive)
+
+
+def _open(path: str) -> pa.NativeFile:
+    """Hadoop spells a path without escapes, and calls S3 by the name of its own connector."""
+    scheme, authority, rest = HADOOP_PATH.fullmatch(path).groups("//")
+    files, name = FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{authority}{quote(rest)}")
+    return files.open_input_file(name)
+
+
 def _bundles(records: Iterator[bytes]) -> Iterator[list[bytes]]:
     bundle, size = [], 0
     for record in records:
