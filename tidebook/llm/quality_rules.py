@@ -107,6 +107,25 @@ def drop_low_quality(
     return docs.where(F.size(_assessment(F.col("text").cast("string"), rules, stop_words)["broken_rules"]) == 0)
 
 
+def rule_report(docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Collection[str] = STOP_WORDS) -> DataFrame:
+    """What each `rule` costs each `source`, for tuning a table before it drops anything.
+
+    Of the source's `n_docs` rows, `n_broken` break the rule, and `n_only` break no other: those rows, with their
+    `words_only`, would be kept without it. Null is a source like any other, and texts count as in `check_quality`. Rows
+    are summed per set of broken rules before the shuffle, so a large source is no hot key. No rows in gives none out.
+    """
+    found = _assessment(F.col("text").cast("string"), rules, stop_words)
+    judged = docs.select(F.col("source").cast("string"), F.inline(F.array(found)))
+    sizes = F.count("*").alias("n"), F.sum("counts.n_words").alias("words")
+    sets = judged.groupBy("source", "broken_rules").agg(*sizes)
+    names = F.lit(sorted({rule.name for rule in rules})).cast("array<string>")
+    is_broken = F.array_contains("broken_rules", F.col("rule"))
+    is_only = is_broken & (F.size(F.array_distinct("broken_rules")) == 1)
+    totals = {"n_broken": (is_broken, "n"), "n_only": (is_only, "n"), "words_only": (is_only, "words")}
+    sums = (F.sum(F.when(holds, F.col(amount)).otherwise(0)).alias(name) for name, (holds, amount) in totals.items())
+    return sets.withColumn("rule", F.explode(names)).groupBy("source", "rule").agg(F.sum("n").alias("n_docs"), *sums)
+
+
 def text_counts(text: Column, stop_words: Collection[str] = STOP_WORDS) -> Column:
     """A struct of the `COUNTS`. Words are the runs between ASCII whitespace, and only lines with a word count.
 
