@@ -77,12 +77,50 @@ def test_a_late_page_mends_the_gap_that_it_left(spark, store):
     assert store.table(COMPANY.raw_table).version == version
 
 
-def test_a_late_page_is_reported_once_earlier_pages_are_gone(spark, store, caplog):
+def test_a_late_page_is_backdated_once_earlier_pages_are_gone(spark, store):
     first, second = company_pages([{"c": "a"}, {"c": "b"}])
-    snapshot_landed_runs(pages_frame(spark, [first, second]), store, [COMPANY])
-    snapshot_landed_runs(pages_frame(spark, [second, company_pages([{}, {"d": "a"}])[1]]), store, [COMPANY])
-    assert rows(History(store, COMPANY).read(), "company_id", "lifecyclestage") == [("c", "a"), ("c", "b")]
-    assert f"lacks the late pages of {run_time(2).isoformat()}" in caplog.text
+    snapshot_landed_runs(pages_frame(spark, [first, second], first_id=1), store, [COMPANY])
+    # The late page has the lowest id, so on `c` it yields to the page of its run that is still there.
+    late = pages_frame(spark, [company_pages([{}, {"c": "stale", "d": "a"}])[1]])
+    snapshot_landed_runs(late.union(pages_frame(spark, [second], first_id=2)), store, [COMPANY])
+    assert rows(History(store, COMPANY).read(), *COLUMNS) == versions_by_brute_force([{"c": "a"}, {"c": "b", "d": "a"}])
+
+
+def test_late_pages_and_runs_after_a_purge_agree_with_brute_force_across_a_stop(spark, store):
+    rng = random.Random(5)
+    snapshots = [
+        {f"c{n}": rng.choice(["a", "a", "a", "b", None]) for n in range(200) if rng.random() < 0.85} for _ in range(6)
+    ]
+    missed = [{key: stage for key, stage in snapshot.items() if rng.random() < 0.3} for snapshot in snapshots]
+    timely = [
+        {key: "stale" if key in late else stage for key, stage in whole.items() if key not in late or key < "c13"}
+        for whole, late in zip(snapshots, missed, strict=True)
+    ]
+    # Nothing of the first and third run comes in time, and the sixth is new.
+    partly = (1, 3, 4)
+    snapshot_landed_runs(pages_frame(spark, [company_pages(timely)[run] for run in partly]), store, [COMPANY])
+    rest = company_pages([missed[run] if run in partly else whole for run, whole in enumerate(snapshots)])
+    landed = pages_frame(spark, rest, first_id=10)
+    with stopping_before_commit("crm_companies", after=3):
+        snapshot_landed_runs(landed, store, [COMPANY])
+    snapshot_landed_runs(landed, store, [COMPANY])
+
+    history, version = History(store, COMPANY), store.table(COMPANY.raw_table).version
+    assert rows(history.read(), *COLUMNS) == versions_by_brute_force(snapshots)
+    assert rows(history.read()) == rows(folded(spark, company_pages(snapshots)))
+    assert history.snapshot_times == [run_time(run) for run in range(1, 7)]
+    snapshot_landed_runs(landed, store, [COMPANY])
+    assert store.table(COMPANY.raw_table).version == version
+
+
+def test_a_late_empty_run_opens_a_gap_and_a_late_bad_one_does_not(spark, store):
+    first, empty, third, _, fifth = company_pages([{"c": "a"}, {}, {"c": "a"}, {}, {"c": "a"}])
+    snapshot_landed_runs(pages_frame(spark, [first, third, fifth]), store, [COMPANY])
+    # The broken page is made up for the test.
+    late = pages_frame(spark, [empty, page("crm", "companies", "<html>", 4)], first_id=10)
+    snapshot_landed_runs(late, store, [COMPANY])
+    found = rows(History(store, COMPANY).read(), "valid_from", "valid_to")
+    assert found == [(run_time(1), run_time(2)), (run_time(3), None)]
 
 
 def test_a_run_of_only_bad_or_archived_pages_is_no_snapshot(spark):

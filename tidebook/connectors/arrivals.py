@@ -91,22 +91,33 @@ class Arrivals:
         self._ledger.fold()
 
     def replay_if_late(
-        self, table: Table, reached: datetime | None, restart: Callable[[], None], built_from: Collection[datetime] = ()
+        self,
+        table: Table,
+        reached: datetime | None,
+        restart: Callable[[], None],
+        built_from: Collection[datetime] = (),
+        amend: Callable[[DataFrame], None] | None = None,
     ) -> None:
         """Note the pages of a table that takes whole runs in order, after a `restart` if one of them is late.
 
         A replay takes every page that the table has had, and a run for each time it is `built_from`. If one is missing
-        it would lose rows, so the late pages are logged as an error instead, and are again by the next call.
+        it would lose rows, so `amend` gets the late runs instead: whole where none of their pages was purged, else
+        only the unseen ones. Without `amend` they are logged as an error, and are again by the next call.
         """
         late = self.late(lambda _: reached)
-        if late and (self.purged or set(built_from) - {run_at for _, run_at in self.known}):
+        if not late:
+            self.note()
+        elif not self.purged and set(built_from) <= {run_at for _, run_at in self.known}:
+            restart()
+            self.note()
+        elif amend:
+            intact = self._pages.where(in_runs(late - self.purged))
+            amend(intact.unionByName(self.unseen().where(in_runs(late & self.purged))))
+            self.note()
+        else:
             times = ", ".join(sorted(run_at.isoformat() for _, run_at in late))
             logger.error("%s can't be rebuilt, and lacks the late pages of %s", table.path, times)
             self.note(but=late)
-            return
-        if late:
-            restart()
-        self.note()
 
 
 def _digests(pages: DataFrame) -> dict[RunKey, tuple[int, int]]:

@@ -13,11 +13,17 @@ from tidebook.connectors.arrivals import Arrivals
 from tidebook.models.history import ENTITIES, Entity
 from tidebook.operators.rows import literal_rows, union_all
 from tidebook.operators.series import distinct_instants
-from tidebook.operators.versions import apply_snapshot, first_versions, snapshot_effects
+from tidebook.operators.versions import (
+    amend_snapshot,
+    apply_snapshot,
+    first_versions,
+    insert_snapshot,
+    snapshot_effects,
+)
 from tidebook.session import map_concurrently
 from tidebook.sources.pages import pages_of
 from tidebook.sources.scratch import cached
-from tidebook.sources.store import Store
+from tidebook.sources.store import State, Store
 
 
 class History:
@@ -47,32 +53,53 @@ class History:
         if applied and applied[-1] >= taken_at:
             return
         key, tracked = self.entity.key, list(self.entity.tracked)
-        state = {"snapshots": [time.isoformat() for time in (*applied, taken_at)]}
-        flag = {"is_current": F.isnull("valid_to")}
+        state = _state_of([*applied, taken_at])
 
         def advance(current: DataFrame) -> DataFrame:
-            return apply_snapshot(current, snapshot, key, tracked, taken_at).withColumns(flag)
+            return _flagged(apply_snapshot(current, snapshot, key, tracked, taken_at))
 
         if applied:
             self._table.update(["true"], advance, state)
         else:
-            self._table.replace(first_versions(snapshot, key, tracked, taken_at).withColumns(flag), state)
+            self._table.replace(_flagged(first_versions(snapshot, key, tracked, taken_at)), state)
+
+    def backdate(self, rows: DataFrame, taken_at: datetime) -> None:
+        """Work in `rows` that were seen at a time which the history may have passed. Doing so twice changes nothing.
+
+        If it has a snapshot of that time they join it, and win over what it said of their keys. Otherwise they are a
+        full snapshot of their own, so a key that they lack has no version until the next one.
+        """
+        applied = self.snapshot_times
+        span = taken_at, min((time for time in applied if time > taken_at), default=None)
+        restate = amend_snapshot if taken_at in applied else insert_snapshot
+        versions = restate(self.read(), rows, self.entity.key, list(self.entity.tracked), span)
+        self._table.replace(_flagged(versions), _state_of([*applied, taken_at]))
 
     def catch_up(self, pages: DataFrame) -> None:
         """Apply each landed full extract that the history lacks, oldest first, with a commit after each.
 
         The ids on a page that came too late for its snapshot look deleted, so such a page starts the history anew.
+        Once earlier pages have been purged that would lose versions, and the page is backdated instead.
         """
         entity = self.entity
         arrivals = Arrivals(pages_of(pages, entity.connector, entity.resource), self._ledger)
-        reached, restart = max(self.snapshot_times, default=None), partial(self._table.record, {"snapshots": []})
-        arrivals.replay_if_late(self._table, reached, restart, built_from=self.snapshot_times)
+        reached, restart = max(self.snapshot_times, default=None), partial(self._table.record, _state_of([]))
+        arrivals.replay_if_late(self._table, reached, restart, self.snapshot_times, partial(self._take, self.backdate))
         applied = self.snapshot_times
-        pending = pages.where(F.col("run_at") > applied[-1]) if applied else pages
-        with cached(entity.landed_snapshots(pending)) as snapshots:
+        self._take(self.apply, pages.where(F.col("run_at") > applied[-1]) if applied else pages)
+
+    def _take(self, step: Callable[[DataFrame, datetime], None], pages: DataFrame) -> None:
+        with cached(self.entity.landed_snapshots(pages)) as snapshots:
             for taken_at in distinct_instants(snapshots, "taken_at"):
-                snapshot = snapshots.where((F.col("taken_at") == taken_at) & F.isnotnull(entity.key))
-                self.apply(snapshot, taken_at)
+                step(snapshots.where((F.col("taken_at") == taken_at) & F.isnotnull(self.entity.key)), taken_at)
+
+
+def _flagged(versions: DataFrame) -> DataFrame:
+    return versions.withColumn("is_current", F.isnull("valid_to"))
+
+
+def _state_of(snapshot_times: Sequence[datetime]) -> State:
+    return {"snapshots": [time.isoformat() for time in sorted(set(snapshot_times))]}
 
 
 def snapshot_landed_runs(pages: DataFrame, store: Store, entities: Sequence[Entity] = ENTITIES) -> None:

@@ -19,6 +19,9 @@ from tidebook.operators.joins import lookup
 from tidebook.operators.rows import literal_rows, union_all
 from tidebook.operators.series import distinct_instants
 
+# When a snapshot was taken, and when the next one was.
+Span = tuple[datetime, datetime | None]
+
 
 def _as_versions(rows: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
     return rows.select(key, "valid_from", "valid_to", surrogate_key(key, "valid_from").alias("version_id"), *tracked)
@@ -54,11 +57,40 @@ def fold_snapshots(snapshots: DataFrame, key: str, tracked: Sequence[str]) -> Da
     snapshots. A row with a null key only records that its snapshot was taken, which matters if it was empty.
     The snapshots' times are listed first, so pass rows that are cheap to read twice.
     """
-    taken_at, columns = F.col("taken_at"), {"taken_at": "timestamp", "valid_to": "timestamp"}
+    columns = {"taken_at": "timestamp", "valid_to": "timestamp"}
     spans = literal_rows(snapshots.sparkSession, columns, pairwise([*distinct_instants(snapshots, "taken_at"), None]))
-    sightings = snapshots.where(F.isnotnull(key)).join(F.broadcast(spans), "taken_at")
+    return _join_sightings(snapshots.where(F.isnotnull(key)).join(F.broadcast(spans), "taken_at"), key, tracked)
+
+
+def insert_snapshot(history: DataFrame, snapshot: DataFrame, key: str, tracked: Sequence[str], span: Span) -> DataFrame:
+    """The history in which a full `snapshot` holds for a `span`, from its own time up to that of the next, if any.
+
+    The span is cut out of every version and filled from the snapshot, and equal neighbours are joined again. No other
+    snapshot is needed, and a key's window holds at most two rows more than it has versions.
+    """
+    start, end = (F.lit(edge).cast("timestamp") for edge in span)
+    valid_from, valid_to = F.col("valid_from"), F.col("valid_to")
+
+    def piece(opens: Column, closes: Column) -> Column:
+        return F.struct(opens.alias("taken_at"), closes.alias("valid_to"))
+
+    outlasts = end.isNotNull() & (valid_to.isNull() | (valid_to > end))
+    earlier = F.when(valid_from < start, piece(valid_from, F.least(valid_to, start)))
+    later = F.when(outlasts, piece(F.greatest(valid_from, end), valid_to))
+    around = history.select(key, *tracked, F.inline(F.array_compact(F.array(earlier, later))))
+    within = snapshot.select(key, *tracked, start.alias("taken_at"), end.alias("valid_to"))
+    return _join_sightings(around.unionByName(within), key, tracked)
+
+
+def amend_snapshot(history: DataFrame, missed: DataFrame, key: str, tracked: Sequence[str], span: Span) -> DataFrame:
+    """The history in which the snapshot of a `span` also showed the `missed` rows. Other keys stay as they are."""
+    amended = insert_snapshot(history.join(missed, key, "left_semi"), missed, key, tracked, span)
+    return history.join(missed, key, "left_anti").select(amended.columns).unionByName(amended)
+
 
-    # A sighting continues the one before it if that one ends where this one starts, with the same values.
+def _join_sightings(sightings: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
+    """A sighting continues the one before it if that one ends where this one starts, with the same values."""
+    taken_at = F.col("taken_at")
     timeline = Window.partitionBy(key).orderBy(taken_at)
     at_start, at_end = (F.struct(F.col(edge).alias("at"), *tracked) for edge in ("taken_at", "valid_to"))
     marked = sightings.withColumns(
