@@ -85,5 +85,13 @@ def test_exactly_one_row_of_each_group_stays_after_one_shuffle_of_the_texts(spar
     assert rows(kept, "doc_id", "key") == [(doc_id, "key") for doc_id in (None, 5, 5, 9000, 9003, 9004)]
 
 
+def test_no_text_is_shuffled_to_drop_a_few_rows(spark):
+    docs = documents(spark, [(7, "a b c"), (7, "a b c"), (5, "A b  c"), (None, "no id"), (8, None), (9, "")])
+    kept = drop_near_duplicates(docs)
+    assert "hashpartitioning" not in plan_of(kept)
+    assert kept.columns == docs.columns
+    assert rows(kept, "doc_id") == [(None,), (5,), (8,)]
+
+
 def test_no_documents(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0

@@ -40,17 +40,23 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Exactly one row of each near-duplicate group: that with the smallest id, and one of them if it is repeated."""
+    """Exactly one row of each near-duplicate group: that with the smallest id, and one of them if it is repeated.
+
+    Texts meet only the keys that lose. Those are stored first, so Spark knows their size. No text is shuffled while
+    they are few enough to broadcast and no staying row is repeated; otherwise the texts are shuffled once.
+    """
     *key, copy = (unused_name(docs, name) for name in ("id", "text_hash", "copy"))
-    leaders = _with_leaders(docs, shingle_words, max_distance, PAGE_SIZE).where("key = leader").select("key.*")
+    by_key = _with_leaders(docs, shingle_words, max_distance, PAGE_SIZE).groupBy("key.id", "key.text_hash")
+    judged = by_key.agg(F.expr("any(key = leader) AS leads"), F.count("*").alias("n_rows"))
+    contested = materialize(judged.where("NOT leads OR n_rows > 1").drop("n_rows"))
+    losers = contested.where("NOT leads").drop("leads")
+
     # As two plain columns the key needs no cast, so the join reuses the window's shuffle of the texts.
-    return (
-        docs.withColumns(dict(zip(key, (document_key()[part] for part in leaders.columns), strict=True)))
-        .withColumn(copy, F.row_number().over(Window.partitionBy(*key).orderBy("doc_id")))
-        .where(F.col(copy) == 1)
-        .join(leaders.toDF(*key).distinct(), key, "left_semi")
-        .drop(*key, copy)
-    )
+    keyed = docs.withColumns(dict(zip(key, (document_key()[part] for part in losers.columns), strict=True)))
+    if not contested.where("leads").isEmpty():
+        numbered = keyed.withColumn(copy, F.row_number().over(Window.partitionBy(*key).orderBy("doc_id")))
+        keyed = numbered.where(F.col(copy) == 1).drop(copy)
+    return keyed.join(losers.toDF(*key), key, "left_anti").drop(*key)
 
 
 def fingerprints(texts: pa.Array, shingle_words: int = SHINGLE_WORDS) -> pa.Array:
