@@ -5,6 +5,7 @@ from __future__ import annotations
 import pickle
 from collections.abc import Callable, Iterator
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,24 @@ from pyspark.sql import functions as F
 
 SLICE_BYTES = 2_000_000
 
+Batch = TypeVar("Batch")
+
+
+def releasing_memory(results: Iterator[Batch]) -> Iterator[Batch]:
+    """A task's lazy `results`, after which the memory that they took goes back to the operating system.
+
+    Spark keeps its Python workers for later tasks, and they would sit beside the JVM at their greatest size. Arrow's
+    own allocator holds on to much of what is freed, so the task uses the system's.
+    """
+    usual, system = pa.default_memory_pool(), pa.system_memory_pool()
+    pa.set_memory_pool(system)
+    try:
+        yield from results
+    finally:
+        pa.set_memory_pool(usual)
+        usual.release_unused()
+        system.release_unused()
+
 
 def slices(values: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of strings that hold about `slice_bytes` each. A string is never cut."""
@@ -30,11 +49,14 @@ def text_function(spark: SparkSession, compute: Callable[[pa.Array], pa.Array],
     """
     shared = spark.sparkContext.broadcast(cloudpickle.dumps(compute))
 
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = pickle.loads(shared.value)
         for texts in batches:
             yield from (function(texts[part].fill_null("")) for part in slices(texts))
 
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return releasing_memory(results(batches))
+
     return F.arrow_udf(apply, returns)
 
 
@@ -47,8 +69,8 @@ def map_slices(
     """The rows that `compute` makes of each slice of `rows`, sliced by the size of `text`."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from (compute(batch[part]) for part in slices(batch["text"], slice_bytes))
+        parts = (batch[part] for batch in batches for part in slices(batch["text"], slice_bytes))
+        return releasing_memory(map(compute, parts))
 
     return rows.mapInArrow(apply, returns)
 

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.llm.batches import map_slices, offsets_of, ranges, slices, text_function
+from tidebook.llm.batches import map_slices, offsets_of, ranges, releasing_memory, slices, text_function
 from tidebook.llm.documents import ids_and_texts
 from tidebook.llm.tokens import positions_in, split_words
 
@@ -109,7 +109,9 @@ def term_space(
             totals += np.append(np.bincount(space.counts(texts).columns, None, space.width)[: space.width], len(texts))
         yield pa.record_batch({"place": np.flatnonzero(totals), "n": totals[totals > 0]})
 
-    totals = ids_and_texts(docs).select("text").mapInArrow(count, "place long, n long").groupBy("place").sum("n")
+    texts = ids_and_texts(docs).select("text")
+    counted = texts.mapInArrow(lambda batches: releasing_memory(count(batches)), "place long, n long")
+    totals = counted.groupBy("place").sum("n")
     places, sums = (column.to_numpy() for column in totals.toArrow().columns)
     frequencies = np.zeros(space.width + 1)
     frequencies[places] = sums
