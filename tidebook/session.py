@@ -24,6 +24,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Size the partitions of a cached batch by its data, as for any other shuffle.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A batch of long texts is held several times over, in the JVM and in its Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 MIN_LISTING_TASKS = 16
 
