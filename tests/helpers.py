@@ -11,6 +11,7 @@ from unittest import mock
 
 import duckdb
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tidebook import Rules, Warehouse
@@ -165,3 +166,16 @@ def opened_paths():
 
     with mock.patch.object(Table, "_files", note_and_open):
         yield opened
+
+
+@contextmanager
+def written_plans():
+    """A dict that gains, by table name, the physical plan of the rows that the block last stored there."""
+    parquet, plans = DataFrameWriter.parquet, {}
+
+    def note_and_write(writer, path, **options):
+        plans[Path(path).parents[1].name] = writer._df._jdf.queryExecution().executedPlan().toString()
+        parquet(writer, path, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", note_and_write):
+        yield plans

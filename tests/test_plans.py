@@ -5,8 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.helpers import written_plans
 from tidebook.operators.joins import lookup
 from tidebook.operators.spans import MAX_SPANS, Spans
+from tidebook.plans.marts import mart_table
 from tidebook.queries import connectors, finance, identity, metrics, product, staging
 from tidebook.sources.scratch import cached
 from tidebook.streaming.events import stored_copies
@@ -124,3 +126,21 @@ def test_only_users_without_a_workspace_are_joined_on_their_domain(spark, small_
     joins = [line for line in plan.splitlines() if "Join " in line]
     domain_join = next(n for n, line in enumerate(joins) if "email_domain" in line)
     assert "Join LeftAnti, (workspace_id" in joins[domain_join + 1]
+
+
+def test_stored_usage_is_counted_in_one_shuffle_and_its_ids_never_travel(spark, small_dir, store, spark_settings):
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    usage = product.weekly_feature_usage(spark, small_dir)
+    with written_plans() as plans:
+        mart_table(store, "weekly_feature_usage").replace(usage)
+    plan = plans["weekly_feature_usage"]
+    assert len(re.findall(r"Exchange .*feature_category", plan)) == 1
+    assert "usage_id" not in plan.partition("Exchange")[2]
+    assert sorted(store.read("weekly_feature_usage").collect()) == sorted(usage.collect())
+
+
+def test_users_are_shuffled_by_workspace_once(spark, small_dir, spark_settings):
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    users = identity.user_identity(spark, small_dir)
+    users.collect()
+    assert re.search(r"ReusedExchange \[user_id", users._jdf.queryExecution().executedPlan().toString())

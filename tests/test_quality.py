@@ -32,6 +32,15 @@ def test_every_check_is_reported_and_its_failing_rows_stored(spark, store):
     assert json.loads(stored["t.kind.accepted_values"]) == {"id": 1, "kind": "A", "severity": "own"}
 
 
+def test_comparing_hashes_first_finds_exactly_the_repeated_keys(spark):
+    repeated = checks.unique("t", "a", "b", hashes_first=True).violations
+    # A null part leaves a hash unchanged, so the first two keys differ and share one.
+    records = [{"a": "x"}, {"b": "x"}, {"a": "x", "b": "y"}, {}, {}]
+    assert rows(repeated(frame(spark, "a string, b string", records[1:]))) == []
+    assert rows(repeated(frame(spark, "a string, b string", records))) == []
+    assert rows(repeated(frame(spark, "a string, b string", records + records[1:]))) == [(None, "x", 2), ("x", "y", 2)]
+
+
 def test_each_account_rule_catches_its_fault(spark, store):
     healthy = {"workspace_id": "w", "health_status": "Healthy", "icp_score": 100, "mrr": 1, "arr": 13, "seats_used": 9}
     faults = {

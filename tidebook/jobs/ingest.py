@@ -23,9 +23,9 @@ MONTHLY_TABLES = {"product_events": "occurred_at", "crm_engagements": "created_a
 
 
 def raw_table(store: Store, name: str) -> Table:
-    """The stored raw table of this name."""
+    """The stored raw table of this name. Each load replaces the last, so fewer files aren't worth a shuffle."""
     if name in MONTHLY_TABLES:
-        return store.table(name, "month", period_start(MONTHLY_TABLES[name], "month"))
+        return store.table(name, "month", period_start(MONTHLY_TABLES[name], "month"), rebalance=False)
     return store.table(name)
 
 

@@ -98,7 +98,9 @@ def user_accounts(users: DataFrame, links: DataFrame, companies: DataFrame, rule
     )
     keyed = users.withColumn("normalized_email", email_key("email", rules.trim_emails))
     direct = lookup(keyed, links.withColumnRenamed("company_id", "stitched_company_id"), "workspace_id", "inner")
-    strays = lookup(keyed, links, "workspace_id", "left_anti")
+    # The inner join drops null keys before its shuffle. Doing so here too lets both joins share that shuffle.
+    unknown = lookup(keyed.where("workspace_id IS NOT NULL"), links, "workspace_id", "left_anti")
+    strays = unknown.unionByName(keyed.where("workspace_id IS NULL"))
     by_domain = lookup(strays.withColumn("email_domain", email_domain("normalized_email")), owners, "email_domain")
     method = F.when(F.isnotnull("stitched_company_id"), DOMAIN_MATCH).otherwise(UNMATCHED)
     return direct.withColumn("match_method", F.lit(DIRECT_MATCH)).unionByName(

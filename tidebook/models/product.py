@@ -107,11 +107,11 @@ def usage_counters(events: DataFrame, rules: Rules, has_repeats: bool = True) ->
 
     The bits replace a second distinct count, which would double the rows shuffled, and let counters of disjoint
     events be added up later. Removing repeats is the one shuffle of all events, so they travel as narrow as they can,
-    with a number for their category. It goes by event id, which spreads out a very busy workspace.
+    with a number for their category. It goes by the counters' own key, so counting needs no second one, and a very
+    busy workspace is spread over its weeks and categories.
     """
-    days = usage_days(events, rules)
-    weeks = (days.distinct() if has_repeats else days).withColumn("usage_week", period_start("day", "week"))
-    return count_by_week(weeks, rules)
+    weeks = usage_days(events, rules).withColumn("usage_week", period_start("day", "week"))
+    return count_by_week(weeks.repartition(*USAGE_KEY).distinct() if has_repeats else weeks, rules)
 
 
 def usage_days(events: DataFrame, rules: Rules, *carried: Column) -> DataFrame:
@@ -137,10 +137,15 @@ def with_active_days(counters: DataFrame) -> DataFrame:
     return counters.select(*USAGE_KEY, "total_events", F.bit_count("weekday_bits").cast("bigint").alias("active_days"))
 
 
+def usage_id() -> Column:
+    """The id of a row of `weekly_feature_usage`."""
+    return surrogate_key(*USAGE_KEY)
+
+
 def weekly_feature_usage(events: DataFrame, segments: DataFrame, rules: Rules) -> DataFrame:
     """Events and active days per workspace, feature category and week, with the `workspace_segments`."""
-    usage = with_active_days(usage_counters(events, rules)).select(surrogate_key(*USAGE_KEY).alias("usage_id"), "*")
-    return lookup(usage, segments, "workspace_id")
+    usage = lookup(with_active_days(usage_counters(events, rules)), segments, "workspace_id")
+    return usage.select(usage_id().alias("usage_id"), "*")
 
 
 def approximate_active_users(events: DataFrame, grains: tuple[str, ...] = ("day", "week", "month")) -> DataFrame:

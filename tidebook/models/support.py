@@ -40,8 +40,8 @@ def support_summary(tickets: DataFrame, stitched_users: DataFrame, rules: Rules)
         F.count(hours).alias("resolved"),
         F.max("created_at").alias("last_ticket_at"),
     )
-    addresses = stitched_users.where("account_id IS NOT NULL").select("normalized_email", "account_id").distinct()
-    by_account = lookup(addresses, per_email, "normalized_email", "inner").groupBy("account_id")
+    addresses = stitched_users.where("account_id IS NOT NULL").select("normalized_email", "account_id")
+    by_account = lookup(addresses, per_email, "normalized_email", "inner").distinct().groupBy("account_id")
     return by_account.agg(
         *(F.sum(total).alias(total) for total in TICKET_TOTALS),
         F.try_divide(F.sum("hours"), F.sum("resolved")).alias("avg_resolution_hours"),

@@ -9,6 +9,7 @@ from itertools import chain
 from pyspark.sql import DataFrame, SparkSession
 
 from tidebook.functions.dates import period_start
+from tidebook.models.product import usage_id
 from tidebook.operators.rows import union_all
 from tidebook.plans.warehouse import Warehouse
 from tidebook.session import map_concurrently
@@ -89,7 +90,8 @@ def mart_table(store: Store, name: str) -> Table:
     """The stored table of a model."""
     if name in WEEKLY_MARTS:
         indexed_keys = MARTS[name].key if name in CORRECTED_MARTS else ()
-        return store.table(name, "week", period_start(WEEKLY_MARTS[name], "week"), indexed_keys)
+        formulas = {"usage_id": usage_id()} if name == "weekly_feature_usage" else None
+        return store.table(name, "week", period_start(WEEKLY_MARTS[name], "week"), indexed_keys, formulas)
     return store.table(name)
 
 

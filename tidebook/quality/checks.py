@@ -49,12 +49,19 @@ def accepted_values(table: str, column: str, values: Sequence[str], severity: st
     return RowCheck(f"{table}.{column}.accepted_values", table, f"{column} NOT IN ({listed})", severity)
 
 
-def unique(table: str, *key: str, severity: str = ERROR) -> TableCheck:
-    """No key occurs twice; each repeated key is one failure. A key that is entirely null is not compared."""
+def unique(table: str, *key: str, severity: str = ERROR, hashes_first: bool = False) -> TableCheck:
+    """No key occurs twice; each repeated key is one failure. A key that is entirely null is not compared.
+
+    `hashes_first` suits long keys that hardly ever repeat: their hashes are shuffled, and the keys themselves only if
+    two hashes are equal. The failures are the same.
+    """
 
     def repeated(rows: DataFrame) -> DataFrame:
-        counted = rows.dropna("all", subset=key).groupBy(*key).agg(F.count("*").alias("occurrences"))
-        return counted.where("occurrences > 1")
+        keyed = rows.dropna("all", subset=key)
+        if hashes_first:
+            shared_hashes = keyed.groupBy(F.xxhash64(*key)).count().where("count > 1")
+            keyed = keyed.where(shared_hashes.agg(F.count("*")).scalar() > 0)
+        return keyed.groupBy(*key).agg(F.count("*").alias("occurrences")).where("occurrences > 1")
 
     return TableCheck(f"{table}.{'+'.join(key)}.unique", table, repeated, severity)
 

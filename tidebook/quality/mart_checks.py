@@ -34,7 +34,9 @@ from tidebook.sources.store import Store
 BALANCE_TOLERANCE = 100
 ARR_TOLERANCE = 1
 
-KEY_CHECKS = tuple(unique(name, *mart.key) for name, mart in MARTS.items())
+# These have many rows per account, and a digest in their key.
+LONG_KEYED_MARTS = ("weekly_feature_usage", "mrr_waterfall", "arr_movements")
+KEY_CHECKS = tuple(unique(name, *mart.key, hashes_first=name in LONG_KEYED_MARTS) for name, mart in MARTS.items())
 
 
 def account_rules(rules: Rules) -> list[RowCheck]:
@@ -70,7 +72,7 @@ def mart_checks(rules: Rules) -> list[Check]:
         accepted_values("pql_signals", "gtm_priority", PRIORITIES),
         *(not_null("mrr_waterfall", column) for column in ("account_id", "month_date", "mrr")),
         accepted_values("mrr_waterfall", "mrr_movement_type", MOVEMENT_TYPES),
-        unique("mrr_waterfall", "waterfall_id"),
+        unique("mrr_waterfall", "waterfall_id", hashes_first=True),
         TableCheck("waterfall_balance", "mrr_waterfall", lambda rows: waterfall_balance(rows).where("is_imbalanced")),
     ]
 

@@ -34,6 +34,8 @@ from tidebook.sources.key_index import KeyIndex, key_text
 from tidebook.sources.scratch import cached
 
 WRITE_COLUMN = "_write"
+# Every version of a table is kept, and Snappy, Spark's default, hardly shrinks ids and hashes.
+COMPRESSION = "zstd"
 # This many appends are gathered into one write, and as many of those into one again.
 FOLD_WRITES = 16
 # A table partitioned by key hash gets the least of these numbers of partitions that keeps each under the size below.
@@ -73,6 +75,10 @@ class Table:
     `partition_value` that column is computed for the folders only, and readers don't see it. With `indexed_keys`, the
     `KeyIndex` that merges and keyed appends use is kept from the first write on, instead of being built when one first
     needs it. Each write takes a `state` to record with its rows; entries that it doesn't mention are kept.
+
+    Rows are shuffled to their partitions, which keeps the files few. Columns that have `formulas` over the others are
+    computed on arrival instead of travelling. Without `rebalance` nothing is shuffled, and each task writes a file into
+    every partition that it has rows for.
     """
 
     def __init__(
@@ -82,12 +88,16 @@ class Table:
         partition_by: str | None = None,
         partition_value: Column | None = None,
         indexed_keys: Sequence[str] = (),
+        formulas: Mapping[str, Column] | None = None,
+        rebalance: bool = True,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = partition_by
         self._derived = {} if partition_value is None else {partition_by: partition_value}
         self._indexed_keys = indexed_keys
+        self._formulas = dict(formulas or {})
+        self._rebalance = rebalance
         self._folder = Folder(spark, self.path)
         self._data = f"{self.path}/data"
         self.version = self._newest_version()
@@ -284,10 +294,10 @@ class Table:
     def _write(self, rows: DataFrame, kept: Collection[str], state: State | None, write: Write) -> None:
         name = f"{WRITE_COLUMN}=version-{self.version + 1}-{uuid.uuid4().hex}"
         arranged = rows.withColumns(self._derived)
-        if self.partition_by and arranged.schema[self.partition_by].dataType != BooleanType():
+        if self._rebalance and self.partition_by and arranged.schema[self.partition_by].dataType != BooleanType():
             # Otherwise every task writes a file into every partition. A large partition is still split over tasks.
-            arranged = arranged.hint("rebalance", self.partition_by)
-        arranged.write.parquet(f"{self._data}/{name}", partitionBy=self.partition_by)
+            arranged = arranged.hint("rebalance", self.partition_by).withColumns(self._formulas)
+        arranged.write.parquet(f"{self._data}/{name}", partitionBy=self.partition_by, compression=COMPRESSION)
 
         write = replace(write, partitions=self._list_partitions(name) if self.partition_by else [])
         added = [name] if write.partitions or not self.partition_by else []
@@ -370,9 +380,12 @@ class Store:
         partition_by: str | None = None,
         partition_value: Column | None = None,
         indexed_keys: Sequence[str] = (),
+        formulas: Mapping[str, Column] | None = None,
+        rebalance: bool = True,
     ) -> Table:
         """Open the table of this name, which need not exist yet."""
-        return Table(self.spark, f"{self.path}/{name}", partition_by, partition_value, indexed_keys)
+        path = f"{self.path}/{name}"
+        return Table(self.spark, path, partition_by, partition_value, indexed_keys, formulas, rebalance)
 
     def hashed_table(self, name: str, keys: Sequence[str], expected_bytes: int = 0) -> Table:
         """Open a table that is partitioned by a hash of `keys`, so a merge rewrites at most a partition per row.
