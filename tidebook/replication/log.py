@@ -44,7 +44,8 @@ class ChangeLog:
 
     def __init__(self, store: Store):
         self._store = store
-        self._table = store.table("change-log", partition_by="section")
+        # Most of the log is in one section, so a shuffle by section would only gather it in a few tasks.
+        self._table = store.table("change-log", partition_by="section", rebalance=False)
         self._definitions = store.table("table-definitions")
         if self._table.exists and not self.version:
             raise ValueError(f"{self._table.path} has an older layout; replicate into a new folder")

@@ -40,9 +40,14 @@ LAYOUT_COLUMNS = {
 
 
 def log_entries(pages: DataFrame) -> DataFrame:
-    """The entries of all the application database's pages. Only those of the log have an `item`."""
-    others = page_entries(pages_of(pages, CONNECTOR).where(F.col("resource") != LOG_RESOURCE))
-    return union_all([typed_entries(pages, *CHANGE_LOG, MESSAGE_FIELDS), others.drop("item", "value_names")])
+    """The entries of all the application database's pages. Only those of the log have an `item`.
+
+    Log pages land together and compress well, so one file split can hold gigabytes of messages. The pages are therefore
+    dealt out over tasks of bounded size before they are parsed.
+    """
+    spread = pages_of(pages, CONNECTOR).hint("rebalance", "page_id")
+    others = page_entries(spread.where(F.col("resource") != LOG_RESOURCE))
+    return union_all([typed_entries(spread, *CHANGE_LOG, MESSAGE_FIELDS), others.drop("item", "value_names")])
 
 
 def message_problem() -> Column:
