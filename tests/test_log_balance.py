@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from tests.change_log import BIGINT, TEXT, change, commit, relation
 from tests.helpers import page, pages_frame, rows
+from tidebook.queries.options import SAMPLE, Options
+from tidebook.queries.replication import cdc_typed_rows
+from tidebook.replication.log import ChangeLog
 from tidebook.replication.messages import log_entries
 from tidebook.sources.raw import Extract
 from tidebook.sources.scratch import cached
@@ -37,3 +40,16 @@ def test_the_pages_of_one_file_are_parsed_by_many_tasks(spark, landed):
         shares = rows_per_task(entries)
     assert sum(shares) == 1 + 2 * len(TRANSACTIONS)
     assert max(shares) < sum(shares) / 3
+
+
+def test_typed_rows_are_whole_although_no_task_holds_the_log(spark, landed, tmp_path, monkeypatch):
+    add, shares = ChangeLog.add, []
+
+    def count_and_add(log, entries):
+        shares.extend(rows_per_task(entries))
+        add(log, entries)
+
+    monkeypatch.setattr(ChangeLog, "add", count_and_add)
+    typed = cdc_typed_rows(spark, landed, Options(SAMPLE.rules, str(tmp_path / "out")))
+    assert rows(typed, "id", "seat_role", "lsn") == [(n, "member", 2 * n) for n in TRANSACTIONS]
+    assert max(shares) < sum(shares) / 3
